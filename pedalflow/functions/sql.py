@@ -1,0 +1,28 @@
+"""Glue between SQL text and the DataFrame API."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def listed(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list of identifiers."""
+    return ", ".join(map(quoted, names))
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``agg`` and ``select``: ``named(hires="count(rental_id)")``."""
+    return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
+
+
+def over(keys: Iterable[str], order: str = "", frame: str = "") -> str:
+    """An ``OVER`` clause partitioned by ``keys``."""
+    partition = listed(keys)
+    clauses = [partition and f"PARTITION BY {partition}", order and f"ORDER BY {order}", frame]
+    return f"OVER ({' '.join(filter(None, clauses))})"

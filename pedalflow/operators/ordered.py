@@ -1,0 +1,42 @@
+"""Window logic for groups that may be too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from pedalflow.functions.sql import listed, over
+from pedalflow.runtime import checkpointed
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str, columns: Sequence[str]
+) -> DataFrame:
+    """Add the struct ``previous``: the given columns of the preceding row of the group, or null.
+
+    Each group is cut into slices by ``slice_by``, a SQL expression that never decreases along ``order``, and
+    slices are sorted in parallel. Only their first and last rows meet in a second window, which hands each
+    slice the end of the one before.
+    """
+    in_slice = over([*keys, "slice"], listed(order))
+    previous = f"lag(struct({listed(columns)}))"
+    sliced = rows.selectExpr("*", f"{slice_by} AS slice").selectExpr(
+        "*",
+        f"{previous} {in_slice} AS previous",
+        f"lag(false, 1, true) {in_slice} AS opens_slice",
+        f"lead(false, 1, true) {in_slice} AS closes_slice",
+    )
+    openers = (
+        sliced.where("opens_slice OR closes_slice")
+        .selectExpr("* EXCEPT (previous)", f"{previous} {over(keys, 'slice, closes_slice')} AS previous")
+        .where("opens_slice")
+    )
+    return sliced.where("NOT opens_slice").unionByName(openers).drop("slice", "opens_slice", "closes_slice")
+
+
+def with_overall(summary: DataFrame, name: str, aggregate: str) -> DataFrame:
+    """Add one aggregate over all rows as a column, without gathering the rows in one partition.
+
+    ``summary`` is read twice, so it is checkpointed and whatever it summarises is scanned only once.
+    """
+    summary = checkpointed(summary)
+    return summary.withColumn(name, summary.selectExpr(aggregate).scalar())
