@@ -1,0 +1,19 @@
+"""Flaws in the weather file, weighed by the hires they affect."""
+
+from pyspark.sql import DataFrame
+
+from pedalflow.functions.sql import named
+from pedalflow.runtime import broadcast_if_small
+
+
+def flawed_weather_days(dated_trips: DataFrame, weather_days: DataFrame) -> DataFrame:
+    """The trip days that the daily table loses ('missing'), doubles ('repeated') or zero-fills ('incomplete')."""
+    problem = """CASE WHEN weather_rows IS NULL THEN 'missing' WHEN weather_rows > 1 THEN 'repeated'
+        WHEN prcp IS NULL OR tavg IS NULL THEN 'incomplete' END"""
+    return (
+        dated_trips.selectExpr("date(start_date) AS ds", "rental_id", "start_station_id")
+        .join(broadcast_if_small(weather_days), "ds", "left")
+        .where(f"{problem} IS NOT NULL")
+        .groupBy(*named(start_date="ds", problem=problem, weather_rows="coalesce(weather_rows, 0)"))
+        .agg(*named(hire_count="count(rental_id)", station_count="count(DISTINCT start_station_id)"))
+    )
