@@ -1,58 +1,62 @@
 """Group stations by the daily rhythm of their hires, such as commuter, leisure and night use."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.dates import is_weekend
-from pedalflow.functions.sql import named
 from pedalflow.runtime import checkpointed
 from pedalflow.schemas import STATION
 
-SLOTS = 48
+HOURS = 24
 
 
 def usage_profiles(dated_trips: DataFrame, min_trips: int = 100) -> DataFrame:
     """Each busy enough station's shares of trips by start hour: 24 for weekdays, then 24 for weekends."""
+    slot = F.hour("start_date") + F.when(is_weekend("start_date"), HOURS).otherwise(0)
+    counts = F.map_from_entries(F.collect_list(F.struct("slot", "count")))
+    slots = F.sequence(F.lit(0), F.lit(2 * HOURS - 1))
+    shares = F.transform(slots, lambda each: F.zeroifnull(F.col("counts")[each]) / F.col("trip_rows"))
     return (
-        dated_trips.groupBy(*STATION, *named(slot=f"hour(start_date) + if({is_weekend('start_date')}, 24, 0)"))
+        dated_trips.groupBy(*STATION, slot.alias("slot"))
         .count()
         .groupBy(*STATION)
-        .agg(*named(trip_rows="sum(count)", counts="map_from_entries(collect_list(struct(slot, count)))"))
-        .where(f"trip_rows >= {min_trips}")
-        .selectExpr(
-            *STATION,
-            "trip_rows",
-            f"transform(sequence(0, {SLOTS - 1}), slot -> coalesce(counts[slot], 0) / trip_rows) AS profile",
-        )
+        .agg(F.sum("count").alias("trip_rows"), counts.alias("counts"))
+        .where(F.col("trip_rows") >= min_trips)
+        .select(*STATION, "trip_rows", shares.alias("profile"))
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 2) -> DataFrame:
     """Add ``cluster_id`` and the ``distance`` to the cluster's mean profile, by k-means run to convergence.
 
     The tightest of several seeded runs is kept. Clusters are numbered by their least station id, so the
     numbers do not depend on the run.
     """
-    points = checkpointed(profiles.sort(*STATION).withColumn("features", array_to_vector("profile")))
-    distinct = points.select("profile").distinct().limit(clusters).count()
-    if distinct < 2:
-        return points.selectExpr("* EXCEPT (features)", "0 AS cluster_id", "0D AS distance")
-    runs = [KMeans(k=distinct, seed=seed, tol=0.0, maxIter=300).fit(points) for seed in range(restarts)]
-    best = min(runs, key=lambda run: (-sum(size > 0 for size in run.summary.clusterSizes), run.summary.trainingCost))
+    points = checkpointed(profiles.sort(*STATION))
+    wanted = points.select("profile").distinct().limit(clusters).count()
+    if wanted < 2:
+        return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+    points = points.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=wanted, initSteps=3, tol=0.0, maxIter=300)
+    best = min((k_means.setSeed(seed).fit(points) for seed in range(restarts)), key=_looseness)
     assigned = best.transform(points)
-    order = [row.prediction for row in assigned.groupBy("prediction").agg(*named(least="min(start_station_id)")).sort("least").collect()]
-    centres = [centre.tolist() for centre in best.clusterCenters()]
-    return assigned.withColumns({"order": F.lit(order), "centres": F.expr(_array_literal(centres))}).select(
+    leaders = assigned.groupBy("prediction").agg(F.min("start_station_id").alias("least")).collect()
+    order = [row.prediction for row in sorted(leaders, key=lambda row: row.least)]
+    centres = F.array(*map(F.lit, best.clusterCenters()))
+    return assigned.select(
         *profiles.columns,
-        *named(
-            cluster_id="int(array_position(order, prediction)) - 1",
-            distance="""sqrt(aggregate(zip_with(profile, centres[prediction], (a, b) -> pow(a - b, 2)),
-                0D, (total, square) -> total + square))""",
-        ),
+        (F.array_position(F.lit(order), F.col("prediction")) - 1).cast("int").alias("cluster_id"),
+        _distance(F.col("profile"), F.get(centres, "prediction")).alias("distance"),
     )
 
 
-def _array_literal(rows: list[list[float]]) -> str:
-    return "array(" + ", ".join("array(" + ", ".join(f"{value!r}D" for value in row) + ")" for row in rows) + ")"
+def _looseness(run: KMeansModel) -> tuple[int, float]:
+    """Runs that leave a cluster empty rank behind all others."""
+    return -sum(size > 0 for size in run.summary.clusterSizes), run.summary.trainingCost
+
+
+def _distance(first: Column, second: Column) -> Column:
+    squares = F.zip_with(first, second, lambda a, b: F.pow(a - b, 2))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -1,39 +1,43 @@
 """Demand by station, calendar period, hour and weather. Windows only ever see aggregated rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from pedalflow.functions.dates import month_start, month_text, year_text
 from pedalflow.functions.geo import latitude_of, longitude_of
-from pedalflow.functions.sql import named, over
-from pedalflow.operators.ordered import with_overall
+from pedalflow.operators.groups import with_overall
 from pedalflow.operators.rollup import daily_totals
 from pedalflow.operators.series import first_rows, last_rows
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import STATION
 
+# Degrees per temperature band, and the millimetres of rain from which a day is 'light' or 'heavy'.
+BAND_DEGREES = 5
+LIGHT_RAIN_MM = 1
+HEAVY_RAIN_MM = 5
+
 
 def map_points(daily: DataFrame) -> DataFrame:
     """One positioned point per station with its totals from the daily table and its share of all hires."""
+    location = F.max("start_location")
     totals = daily.groupBy(*STATION).agg(
-        *named(
-            start_station_name="max(start_station_name)",
-            latitude=latitude_of("max(start_location)"),
-            longitude=longitude_of("max(start_location)"),
-            hire_count="sum(hire_count)",
-            total_duration="sum(total_duration)",
-            active_days="count(DISTINCT start_date)",
-        )
-    )
-    return with_overall(totals, "all_hires", "sum(hire_count)").selectExpr(
-        "* EXCEPT (all_hires)", "try_divide(hire_count, all_hires) AS hire_share"
+        F.max("start_station_name").alias("start_station_name"),
+        latitude_of(location).alias("latitude"),
+        longitude_of(location).alias("longitude"),
+        F.sum("hire_count").alias("hire_count"),
+        F.sum("total_duration").alias("total_duration"),
+        F.count_distinct("start_date").alias("active_days"),
     )
+    share = F.try_divide("hire_count", "all_hires").alias("hire_share")
+    return with_overall(totals, "all_hires", F.sum("hire_count")).select(*totals.columns, share)
 
 
 def latest_days(dated_trips: DataFrame, days: int = 5) -> DataFrame:
     """Each station's latest days with a trip, and how far each lies behind the latest day of any station."""
     latest = last_rows(daily_totals(dated_trips, STATION), STATION, days, "start_date")
-    return with_overall(latest, "newest", "max(start_date)").selectExpr(
-        *STATION, "start_date", "recency", "hire_count", "total_duration", "datediff(newest, start_date) AS days_behind"
+    days_behind = F.datediff("newest", "start_date").alias("days_behind")
+    return with_overall(latest, "newest", F.max("start_date")).select(
+        *STATION, "start_date", "recency", "hire_count", "total_duration", days_behind
     )
 
 
@@ -42,76 +46,84 @@ def calendar_totals(dated_trips: DataFrame) -> DataFrame:
 
     Trips shrink to one row per month, station and bike before they are expanded into the six groupings.
     """
-    by_bike = dated_trips.groupBy(*named(month=month_start("start_date")), *STATION, "bike_id").agg(
-        *named(hires="count(rental_id)", seconds="sum(duration)", timed="count(duration)")
-    )
+    by_bike = dated_trips.groupBy(month_start("start_date").alias("month"), *STATION, "bike_id").agg(*_sums())
     groupings = [[*period, *place] for period in (["month"], ["year"], []) for place in (STATION, ())]
+    period = F.coalesce(month_text("month"), year_text("year"), F.lit("all"))
     return (
-        by_bike.selectExpr("*", "trunc(month, 'year') AS year")
+        by_bike.withColumn("year", F.trunc("month", "year"))
         .groupingSets(groupings, "month", "year", *STATION)
         .agg(
-            *named(
-                hire_count="sum(hires)",
-                total_duration="sum(seconds)",
-                mean_duration="try_divide(sum(seconds), sum(timed))",
-                bike_count="count(DISTINCT bike_id)",
-            )
+            F.sum("hires").alias("hire_count"),
+            F.sum("seconds").alias("total_duration"),
+            _mean_duration(),
+            F.count_distinct("bike_id").alias("bike_count"),
         )
-        .selectExpr(f"coalesce({month_text('month')}, {year_text('year')}, 'all') AS period", "* EXCEPT (month, year)")
+        .select(period.alias("period"), "*")
+        .drop("month", "year")
     )
 
 
 def top_stations_by_month(dated_trips: DataFrame, places: int = 10) -> DataFrame:
     """The busiest start stations of each month, with their growth since the same month a year earlier."""
+    year_ago = Window.partitionBy(*STATION, F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
     counts = (
         dated_trips.where("rental_id IS NOT NULL")
-        .groupBy(*named(month=month_start("start_date")), *STATION)
-        .agg(*named(hire_count="count(*)"))
+        .groupBy(month_start("start_date").alias("month"), *STATION)
+        .agg(F.count("*").alias("hire_count"))
+        .withColumn("year_ago_count", F.coalesce(F.sum("hire_count").over(year_ago), F.lit(0)))
     )
-    year_ago = over(STATION, "year(month) * 12 + month(month)", "RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING")
-    compared = counts.selectExpr("*", f"coalesce(sum(hire_count) {year_ago}, 0) AS year_ago_count")
-    return first_rows(compared, ["month"], places, "hire_count DESC, start_station_id", "place").selectExpr(
-        f"{month_text('month')} AS start_month",
+    return first_rows(counts, ["month"], places, [F.desc("hire_count"), *STATION], "place").select(
+        month_text("month").alias("start_month"),
         "place",
         *STATION,
         "hire_count",
         "year_ago_count",
-        "try_divide(hire_count - year_ago_count, year_ago_count) AS growth",
+        F.try_divide(F.col("hire_count") - F.col("year_ago_count"), "year_ago_count").alias("growth"),
     )
 
 
 def hourly_profile(dated_trips: DataFrame) -> DataFrame:
     """Each station's hires by weekday (1 is Monday) and hour, with their share and the earliest peak."""
-    counts = (
+    station = Window.partitionBy(*STATION)
+    busiest_first = station.orderBy(F.desc("hire_count"), "day_of_week", "hour_of_day")
+    return (
         dated_trips.where("rental_id IS NOT NULL")
-        .groupBy(*STATION, *named(day_of_week="weekday(start_date) + 1", hour_of_day="hour(start_date)"))
-        .agg(*named(hire_count="count(*)"))
-    )
-    return counts.selectExpr(
-        "*",
-        f"hire_count / sum(hire_count) {over(STATION)} AS station_share",
-        f"row_number() {over(STATION, 'hire_count DESC, day_of_week, hour_of_day')} = 1 AS is_peak",
+        .withColumns({"day_of_week": F.weekday("start_date") + 1, "hour_of_day": F.hour("start_date")})
+        .groupBy(*STATION, "day_of_week", "hour_of_day")
+        .agg(F.count("*").alias("hire_count"))
+        .withColumn("station_share", F.col("hire_count") / F.sum("hire_count").over(station))
+        .withColumn("is_peak", F.row_number().over(busiest_first) == 1)
     )
 
 
 def demand_by_weather(dated_trips: DataFrame, weather_days: DataFrame) -> DataFrame:
-    """Hires per day and ride length by five-degree band and rain band. Days without both readings are skipped."""
-    bands = weather_days.where("tavg IS NOT NULL AND prcp IS NOT NULL").selectExpr(
-        "ds",
-        "try_cast(floor(tavg / 5) * 5D AS int) AS temp_band",
-        "CASE WHEN prcp < 1 THEN 'dry' WHEN prcp < 5 THEN 'light' ELSE 'heavy' END AS rain_band",
-    )
+    """Hires per day and ride length by temperature and rain band. Days without both readings are skipped."""
+    rain = F.col("prcp")
+    rain_band = F.when(rain < LIGHT_RAIN_MM, "dry").when(rain < HEAVY_RAIN_MM, "light").otherwise("heavy")
+    temp_band = (F.floor(F.col("tavg") / BAND_DEGREES) * float(BAND_DEGREES)).try_cast("int")
+    bands = weather_days.dropna().select("ds", temp_band.alias("temp_band"), rain_band.alias("rain_band"))
     return (
-        dated_trips.groupBy(*named(ds="date(start_date)"))
-        .agg(*named(hires="count(rental_id)", seconds="sum(duration)", timed="count(duration)"))
+        dated_trips.groupBy(F.to_date("start_date").alias("ds"))
+        .agg(*_sums())
         .join(broadcast_if_small(bands), "ds")
         .groupBy("temp_band", "rain_band")
         .agg(
-            *named(
-                day_count="count(*)",
-                hire_count="sum(hires)",
-                hires_per_day="avg(hires)",
-                mean_duration="try_divide(sum(seconds), sum(timed))",
-            )
+            F.count("*").alias("day_count"),
+            F.sum("hires").alias("hire_count"),
+            F.avg("hires").alias("hires_per_day"),
+            _mean_duration(),
         )
     )
+
+
+def _sums() -> list[Column]:
+    """Measures of trips that can be added up again at any coarser level."""
+    return [
+        F.count("rental_id").alias("hires"),
+        F.sum("duration").alias("seconds"),
+        F.count("duration").alias("timed_trips"),
+    ]
+
+
+def _mean_duration() -> Column:
+    return F.try_divide(F.sum("seconds"), F.sum("timed_trips")).alias("mean_duration")

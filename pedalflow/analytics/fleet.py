@@ -1,43 +1,44 @@
 """How the fleet is used: bikes moved between rides, and bikes under way at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pedalflow.functions.dates import MINUTES_PER_DAY, epoch_minute
+from pedalflow.functions.dates import MINUTES_PER_DAY, epoch_minute, time_of_minute
 from pedalflow.functions.parsing import readable_time
-from pedalflow.functions.sql import named, over
-from pedalflow.operators.ordered import with_previous
+from pedalflow.operators.groups import CROWDED_ROWS, distinct_with_previous, frequent_keys
 from pedalflow.operators.trips import station_listings, where_readable
 from pedalflow.schemas import ROUTE
 
 # A longer ride is taken for a clock fault.
-LONGEST_RIDE_DAYS = 7
+LONGEST_RIDE_MINUTES = 7 * MINUTES_PER_DAY
 
 
-def relocations(hires: DataFrame, stations: DataFrame) -> DataFrame:
+def relocations(hires: DataFrame, stations: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Moves between stations, inferred from rides that start away from where their bike last docked.
 
-    A placeholder bike id can stand for a large share of all rides, so each bike is ordered day by day.
+    A placeholder bike id can stand for a large share of all rides. An id with ``crowded_rows`` or more is
+    therefore ordered hour by hour, in parallel.
     """
     known = hires.where("bike_id IS NOT NULL")
     listed_ids = station_listings(stations).select("id")
     for station in ROUTE:
         known = known.join(listed_ids.toDF(station), station, "left_semi")
-    rides = with_previous(
-        _timed(known, "bike_id", *ROUTE).distinct(),
-        keys=["bike_id"],
+    rides = distinct_with_previous(
+        _timed(known, "bike_id", *ROUTE),
+        key="bike_id",
         order=["started", "ended", *ROUTE],
-        slice_by=_day_of("started"),
-        columns=["ended", "end_station_id"],
+        crowded=frequent_keys(hires, "bike_id", at_least=crowded_rows),
+        slice_by=F.floor(F.col("started") / 60),
     )
+    gap_minutes = F.greatest(F.col("started") - F.col("previous.ended"), F.lit(0))
+    origin, destination = F.col("previous.end_station_id"), F.col("start_station_id")
     return (
-        rides.where("previous.end_station_id != start_station_id")
-        .groupBy(*named(from_station_id="previous.end_station_id", to_station_id="start_station_id"))
+        rides.where(origin != destination)
+        .groupBy(origin.alias("from_station_id"), destination.alias("to_station_id"))
         .agg(
-            *named(
-                moves="count(*)",
-                bike_count="count(DISTINCT bike_id)",
-                total_gap_minutes="sum(greatest(started - previous.ended, 0))",
-            )
+            F.count("*").alias("moves"),
+            F.count_distinct("bike_id").alias("bike_count"),
+            F.sum(gap_minutes).alias("total_gap_minutes"),
         )
     )
 
@@ -48,42 +49,39 @@ def daily_peak_use(hires: DataFrame) -> DataFrame:
     A ride is cut at midnight, and each piece raises the count when it starts and lowers it when it ends.
     Days are then independent, and each one's running sum covers at most 1,441 rows.
     """
-    rides = (
+    started, ended, minute = F.col("started"), F.col("ended"), F.col("minute")
+    midnight = F.col("day") * MINUTES_PER_DAY
+    piece = {"started": F.greatest(started, midnight), "ended": F.least(ended, midnight + MINUTES_PER_DAY)}
+    changes = (
         _timed(hires, "rental_id")
-        .where(f"ended - started BETWEEN 1 AND {LONGEST_RIDE_DAYS * MINUTES_PER_DAY}")
+        .where((ended - started).between(1, LONGEST_RIDE_MINUTES))
         .distinct()
-    )
-    changes = (
-        rides.selectExpr("*", f"explode(sequence({_day_of('started')}, {_day_of('(ended - 1)')})) AS day")
-        .selectExpr(
-            "day",
-            f"""inline(array(
-                struct(greatest(started - day * {MINUTES_PER_DAY}, 0) AS minute, 1 AS change),
-                struct(least(ended - day * {MINUTES_PER_DAY}, {MINUTES_PER_DAY}) AS minute, -1 AS change)))""",
-        )
+        .withColumn("day", F.explode(F.sequence(_day_of(started), _day_of(ended - 1))))
+        .withColumns(piece)
+        .selectExpr("day", "stack(2, started, 1, ended, -1) AS (minute, change)")
         .groupBy("day", "minute")
-        .agg(*named(change="sum(change)"))
+        .agg(F.sum("change").alias("change"))
     )
-    days = (
-        changes.selectExpr("*", f"sum(change) {over(['day'], 'minute', 'ROWS UNBOUNDED PRECEDING')} AS under_way")
+    peak_time = time_of_minute(F.max_by(minute, F.struct("under_way", -minute)))
+    return (
+        changes.withColumn("under_way", F.sum("change").over(Window.partitionBy("day").orderBy(minute)))
         .groupBy("day")
-        .agg(*named(peak="max(struct(under_way, -minute AS earliness))", ride_minutes="-sum(change * minute)"))
-    )
-    return days.select(
-        *named(
-            ride_date="date_from_unix_date(int(day))",
-            peak_rides="peak.under_way",
-            peak_time="timestampadd(MINUTE, -peak.earliness, CAST(date_from_unix_date(int(day)) AS timestamp_ntz))",
-        ),
-        "ride_minutes",
+        .agg(
+            F.to_date(peak_time).alias("ride_date"),
+            F.max("under_way").alias("peak_rides"),
+            peak_time.alias("peak_time"),
+            F.sum(-minute * F.col("change")).alias("ride_minutes"),
+        )
+        .drop("day")
     )
 
 
 def _timed(hires: DataFrame, *columns: str) -> DataFrame:
     """The given columns of raw trips with two readable times, as the minutes ``started`` and ``ended``."""
-    times = named(started=epoch_minute(readable_time("start_date")), ended=epoch_minute(readable_time("end_date")))
-    return where_readable(hires.select(*columns, *times), "started", "ended")
+    minutes = (epoch_minute(readable_time(time)) for time in ("start_date", "end_date"))
+    timed = hires.select(*columns, *minutes).toDF(*columns, "started", "ended")
+    return where_readable(timed, "started", "ended")
 
 
-def _day_of(minute: str) -> str:
-    return f"floor({minute} / {MINUTES_PER_DAY})"
+def _day_of(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)

@@ -1,9 +1,9 @@
 """Where riders take the bikes: routes, and the balance they leave at each station."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named, over
-from pedalflow.operators.ordered import with_overall
+from pedalflow.operators.groups import with_overall
 from pedalflow.operators.profile import exact_quantile, rank_values
 from pedalflow.operators.trips import with_distance
 from pedalflow.schemas import ROUTE
@@ -11,13 +11,15 @@ from pedalflow.schemas import ROUTE
 
 def route_table(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Hires, exact median ride time and distance for each ordered pair of stations."""
-    counts = trips.groupBy(*ROUTE, *named(value="duration", is_hire="rental_id IS NOT NULL")).count()
+    is_hire = F.isnotnull("rental_id").alias("is_hire")
+    counts = trips.groupBy(*ROUTE, F.col("duration").alias("value"), is_hire).count()
+    hires = F.sum(F.when(F.col("is_hire"), F.col("count")).otherwise(0))
     routes = (
         rank_values(counts, ROUTE)
         .groupBy(*ROUTE)
-        .agg(*named(hire_count="sum(if(is_hire, count, 0))", median_duration=exact_quantile(0.5)))
+        .agg(hires.alias("hire_count"), exact_quantile(0.5).alias("median_duration"))
     )
-    return with_distance(routes, stations).select(*ROUTE, "hire_count", "median_duration", "distance_km")
+    return with_distance(routes, stations)
 
 
 def busy_routes(trips: DataFrame, one_in: int = 5000) -> DataFrame:
@@ -26,8 +28,9 @@ def busy_routes(trips: DataFrame, one_in: int = 5000) -> DataFrame:
     Each task's counts are bounded by the pairs of listed stations, so plain counting is as cheap as a
     heavy-hitter sketch, merges in parallel, and makes ``trip_estimate`` exact.
     """
-    counts = trips.groupBy(*ROUTE).agg(*named(trip_estimate="count(*)"))
-    return with_overall(counts, "total_trips", "sum(trip_estimate)").where(f"trip_estimate * {one_in} >= total_trips")
+    counts = trips.groupBy(*ROUTE).agg(F.count("*").alias("trip_estimate"))
+    is_busy = F.col("trip_estimate") * one_in >= F.col("total_trips")
+    return with_overall(counts, "total_trips", F.sum("trip_estimate")).where(is_busy)
 
 
 def net_flow(trips: DataFrame) -> DataFrame:
@@ -35,25 +38,26 @@ def net_flow(trips: DataFrame) -> DataFrame:
 
     Events are netted per minute first, so the running sum sees at most 1,440 rows per station and day.
     """
-    events = trips.selectExpr(
-        """inline(array(
-            struct(start_station_id AS station_id, start_date AS time, 1 AS departure),
-            struct(end_station_id AS station_id, end_date AS time, 0 AS departure)))"""
-    ).where("time IS NOT NULL")
-    station_day = ["station_id", "flow_date"]
+    events = """stack(2,
+        start_station_id, start_date, 1, 0,
+        end_station_id, end_date, 0, 1
+    ) AS (station_id, time, departures, arrivals)"""
+    counts = [F.sum(name).alias(name) for name in ("departures", "arrivals")]
+    gain = F.sum(F.col("arrivals") - F.col("departures"))
+    station_day = ("station_id", "flow_date")
+    so_far = Window.partitionBy(*station_day).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.groupBy("station_id", "time")
-        .agg(*named(departures="sum(departure)", arrivals="sum(1 - departure)"))
-        .selectExpr("*", "date(time) AS flow_date")
-        .selectExpr("*", f"sum(arrivals - departures) {over(station_day, 'time', 'ROWS UNBOUNDED PRECEDING')} AS balance")
+        trips.selectExpr(events)
+        .where("time IS NOT NULL")
+        .groupBy("station_id", "time")
+        .agg(*counts)
+        .withColumn("flow_date", F.to_date("time"))
+        .withColumn("balance", gain.over(so_far))
         .groupBy(*station_day)
         .agg(
-            *named(
-                departures="sum(departures)",
-                arrivals="sum(arrivals)",
-                net_flow="sum(arrivals) - sum(departures)",
-                bikes_needed="greatest(-min(balance), 0)",
-                docks_needed="greatest(max(balance), 0)",
-            )
+            *counts,
+            gain.alias("net_flow"),
+            F.greatest(-F.min("balance"), F.lit(0)).alias("bikes_needed"),
+            F.greatest(F.max("balance"), F.lit(0)).alias("docks_needed"),
         )
     )

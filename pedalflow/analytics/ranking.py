@@ -2,67 +2,76 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named, over
-from pedalflow.runtime import checkpointed
+from pedalflow.runtime import cached, checkpointed, task_count
 from pedalflow.schemas import ROUTE
 
-STEPS_PER_CHECK = 8
-# Up to this many nodes, the scores are broadcast and a step shuffles nothing.
-BROADCAST_NODES = 100_000
-# Stations without departures hand their bikes to this extra node, which spreads them over all stations.
-_POOL = -1
+STEPS_PER_CHECK = 5
+EDGES_PER_TASK = 100_000
+# Up to this many stations, the scores are broadcast and a step shuffles nothing.
+BROADCAST_STATIONS = 100_000
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def flow_rank(
+    trips: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    broadcast_stations: int = BROADCAST_STATIONS,
+) -> DataFrame:
     """Each station's ``departures``, ``arrivals`` and long-run ``flow_share``.
 
     With probability ``damping`` a bike follows one of its station's departing trips; otherwise, or if there
     are none, it goes to any station. Trips are reduced to weighted edges once, and power iteration runs on
-    those until no score is off by more than the relative ``tolerance``.
+    those until a step changes no score by more than the relative ``tolerance``.
     """
     routes = checkpointed(trips.groupBy(*ROUTE).count())
-    stations = checkpointed(
-        routes.selectExpr("stack(2, start_station_id, count, 0L, end_station_id, 0L, count) AS (station_id, out, in)")
-        .groupBy("station_id")
-        .agg(*named(departures="sum(out)", arrivals="sum(in)"))
-        .selectExpr("*", "monotonically_increasing_id() AS node")
-    )
-    station_count = stations.count()
-    edges = _edges(routes, stations, station_count).repartition("target")
-    scores = stations.selectExpr("node", "1D AS score")
+    stations = checkpointed(_station_totals(routes))
+    station_count, route_count = stations.agg(F.count("*"), F.zeroifnull(F.sum("routes"))).first()
+    tasks = min(route_count // EDGES_PER_TASK + 1, task_count(trips.sparkSession))
+    scores = stations.selectExpr("array(station_id) AS node", "1D AS score")
     # Every step shrinks the summed error by the damping factor, which bounds the number of steps.
-    most_steps = math.log(tolerance * (1 - damping) / (2 * station_count + 2)) / math.log(damping)
-    for _ in range(math.ceil(most_steps / STEPS_PER_CHECK)):
-        for _ in range(STEPS_PER_CHECK):
-            scores = _step(edges, scores.hint("broadcast") if station_count <= BROADCAST_NODES else scores, damping)
-        scores = checkpointed(scores)
-        if scores.where(f"abs(score - before) > {tolerance * (1 - damping)}D * score").isEmpty():
-            break
-    ranked = stations.join(scores, "node")
-    return ranked.withColumn("total", ranked.selectExpr("sum(score)").scalar()).selectExpr(
-        "station_id", "departures", "arrivals", "score / total AS flow_share"
-    )
+    most_steps = math.log(tolerance * (1 - damping) / (2 * station_count + 2), damping)
+    with cached(_edges(routes, stations, station_count).repartition(tasks, "target")) as edges:
+        for _ in range(math.ceil(most_steps / STEPS_PER_CHECK)):
+            scores = checkpointed(_iterate(edges, scores, damping, station_count <= broadcast_stations))
+            if scores.where(F.abs(F.col("before") / F.col("score") - 1) > tolerance).isEmpty():
+                break
+    ranked = stations.join(scores, F.array("station_id") == F.col("node"))
+    share = F.col("score") / ranked.agg(F.sum("score")).scalar()
+    return ranked.select("station_id", "departures", "arrivals", share.alias("flow_share"))
+
+
+def _station_totals(routes: DataFrame) -> DataFrame:
+    ends = """stack(2,
+        start_station_id, count, 0L, 1,
+        end_station_id, 0L, count, 0
+    ) AS (station_id, departures, arrivals, routes)"""
+    totals = (F.sum(name).alias(name) for name in ("departures", "arrivals", "routes"))
+    return routes.selectExpr(ends).groupBy("station_id").agg(*totals)
 
 
 def _edges(routes: DataFrame, stations: DataFrame, station_count: int) -> DataFrame:
-    """Transition probabilities as ``node``, ``target`` and ``share``, with an empty loop at every station."""
-    ridden = (
-        routes.join(stations.selectExpr("station_id AS start_station_id", "node", "departures"), "start_station_id")
-        .join(stations.selectExpr("station_id AS end_station_id", "node AS target"), "end_station_id")
-        .selectExpr("node", "target", "count / departures AS share")
-    )
-    fixed = stations.selectExpr(
-        f"""stack(3, node, node, 0D, node, {_POOL}L, double(departures = 0),
-            {_POOL}L, node, {1 / max(station_count, 1)}D)"""
-    )
-    return checkpointed(ridden.union(fixed))
+    """Transition probabilities as ``node``, ``target`` and ``share``.
+
+    A node is an array of one station id. The empty array is a pool: stations without departures hand their
+    bikes to it, and it spreads them over all stations, which avoids an edge for every such pair. An unused
+    loop at every station lets a step see the station's own earlier score.
+    """
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("start_station_id"))
+    ridden = routes.select(*map(F.array, ROUTE), share)
+    station, pool = F.array("station_id"), F.array().cast("array<string>")
+    loops = stations.select(station, station, F.lit(0.0))
+    to_pool = stations.select(station, pool, (F.col("departures") == 0).cast("double"))
+    from_pool = stations.select(pool, station, F.lit(1 / max(station_count, 1)))
+    return ridden.union(loops).union(to_pool).union(from_pool).toDF("node", "target", "share")
 
 
-def _step(edges: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
-    return (
-        edges.join(scores, "node")
-        .groupBy(*named(node="target"))
-        .agg(*named(score=f"{1 - damping}D + {damping}D * sum(share * score)", before="max(if(node = target, score, NULL))"))
-    )
+def _iterate(edges: DataFrame, scores: DataFrame, damping: float, broadcast: bool) -> DataFrame:
+    score = (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
+    before = F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("before")
+    for _ in range(STEPS_PER_CHECK):
+        joined = edges.join(scores.hint("broadcast") if broadcast else scores, "node")
+        scores = joined.groupBy("target").agg(score, before).withColumnRenamed("target", "node")
+    return scores

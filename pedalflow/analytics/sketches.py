@@ -1,38 +1,41 @@
 """Approximate answers from summaries of bounded size, for tables where exact ones cost too much."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.functions.dates import month_start, year_text
-from pedalflow.functions.sql import named
 from pedalflow.schemas import STATION
 
 PERCENTILES = (25, 50, 75, 99)
 
 
 def duration_quantiles(dated_trips: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Ride time quartiles and the long tail per station and year, within ``1 / accuracy`` of the true rank."""
-    shares = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
+    """Ride time quartiles and the long tail per station and year, within ``1 / accuracy`` of their rank."""
+    found = F.percentile_approx("duration", [percent / 100 for percent in PERCENTILES], accuracy)
+    quantiles = (found[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES))
     return (
-        dated_trips.groupBy(*STATION, *named(start_year="year(start_date)"))
-        .agg(*named(value_count="count(duration)", found=f"percentile_approx(duration, array({shares}), {accuracy})"))
+        dated_trips.groupBy(*STATION, F.year("start_date").alias("start_year"))
+        .agg(F.count("duration").alias("value_count"), *quantiles)
         .where("value_count > 0")
-        .selectExpr("* EXCEPT (found)", *(f"found[{index}] AS p{percent}" for index, percent in enumerate(PERCENTILES)))
     )
 
 
 def monthly_bike_sketches(dated_trips: DataFrame, precision: int = 13) -> DataFrame:
-    """One HyperLogLog sketch of bike ids per station and month: at most 4 KB, with about 1% error."""
+    """One HyperLogLog sketch of bike ids per station and month: about 4 KB at most, with about 1% error."""
+    # Ids are hashed first because the sketch would skip an empty text.
+    bikes = F.hll_sketch_agg(F.xxhash64("bike_id"), precision)
     return (
         dated_trips.where("bike_id IS NOT NULL")
-        .groupBy(*STATION, *named(month=month_start("start_date")))
-        .agg(*named(trip_rows="count(*)", bikes=f"hll_sketch_agg(xxhash64(bike_id), {precision})"))
+        .groupBy(*STATION, month_start("start_date").alias("month"))
+        .agg(F.count("*").alias("trip_rows"), bikes.alias("bikes"))
     )
 
 
 def distinct_bikes(sketches: DataFrame) -> DataFrame:
     """Distinct bikes per station for each year and for 'all', from the monthly sketches alone."""
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("bikes"))
     return (
-        sketches.selectExpr("*", f"explode(array({year_text('month')}, 'all')) AS period")
+        sketches.withColumn("period", F.explode(F.array(year_text("month"), F.lit("all"))))
         .groupBy(*STATION, "period")
-        .agg(*named(trip_rows="sum(trip_rows)", bike_estimate="hll_sketch_estimate(hll_union_agg(bikes))"))
+        .agg(F.sum("trip_rows").alias("trip_rows"), estimate.alias("bike_estimate"))
     )

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named, over
+from pedalflow.operators.series import in_date_order
 from pedalflow.runtime import broadcast_if_small
 
 
@@ -13,28 +14,26 @@ def anomalies(series: DataFrame, keys: Sequence[str], weeks: int = 12, threshold
 
     A day is judged only after ``weeks`` such rows that are not all equal, and never by later days.
     """
-    before = over([*keys, "weekday"], "ds", f"ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING")
+    before = in_date_order([*keys, "weekday"]).rowsBetween(-weeks, -1)
+    history = {"expected": F.avg("y"), "spread": F.stddev_samp("y"), "weeks_seen": F.count("y")}
+    z_score = F.try_divide(F.col("y") - F.col("expected"), "spread")
     return (
-        series.selectExpr("*", "weekday(ds) AS weekday")
-        .select(
-            *keys,
-            "ds",
-            "y",
-            *named(expected=f"avg(y) {before}", spread=f"stddev_samp(y) {before}", seen=f"count(y) {before}"),
-        )
-        .where(f"seen = {weeks}")
-        .selectExpr("* EXCEPT (spread, seen)", "try_divide(y - expected, spread) AS z_score")
-        .where(f"round(abs(z_score), 6) > {threshold}")
+        series.withColumn("weekday", F.weekday("ds"))
+        .withColumns({name: aggregate.over(before) for name, aggregate in history.items()})
+        .where((F.col("weeks_seen") == weeks) & (F.round(F.abs(z_score), 6) > threshold))
+        .select(*keys, "ds", "y", "expected", z_score.alias("z_score"))
     )
 
 
 def holiday_effects(series: DataFrame, holidays: DataFrame, keys: Sequence[str], weeks: int = 2) -> DataFrame:
     """Demand on each holiday against the ordinary days exactly one to ``weeks`` weeks before and after."""
     days = 7 * weeks
-    around = over([*keys, "weekday"], "unix_date(ds)", f"RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING")
+    around = Window.partitionBy(*keys, "weekday").orderBy("day").rangeBetween(-days, days)
+    ordinary_y = F.when(F.col("holiday") == 0, F.col("y"))
+    comparison = {"comparison_days": F.count(ordinary_y), "usual_y": F.avg(ordinary_y)}
     return (
-        series.selectExpr("*", "weekday(ds) AS weekday", "if(holiday = 0, y, NULL) AS ordinary_y")
-        .select("*", *named(comparison_days=f"count(ordinary_y) {around}", usual_y=f"avg(ordinary_y) {around}"))
+        series.withColumns({"weekday": F.weekday("ds"), "day": F.unix_date("ds")})
+        .withColumns({name: aggregate.over(around) for name, aggregate in comparison.items()})
         .join(broadcast_if_small(holidays.withColumnRenamed("holiday_date", "ds")), "ds")
-        .select(*keys, "ds", "holiday_name", "y", "comparison_days", "usual_y", *named(ratio="try_divide(y, usual_y)"))
+        .select(*keys, "ds", "holiday_name", "y", *comparison, F.try_divide("y", "usual_y").alias("ratio"))
     )

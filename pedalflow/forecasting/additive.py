@@ -2,67 +2,37 @@
 
 The model family is that of Taylor and Letham, "Forecasting at Scale" (2018): a continuous piecewise-linear
 trend whose slope changes have a sparse prior, Fourier seasonality and linear regressors. Series are fitted in
-parallel into a model table with one self-contained row each. Prediction is a join to that table followed by
-built-in expressions, so it needs neither Python nor the training rows.
+parallel into a model table with one self-contained row each. Prediction pairs those rows with dates and
+evaluates built-in expressions, so it needs neither Python nor the training rows.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+import math
+from collections.abc import Mapping, Sequence
 from functools import partial
 from statistics import NormalDist
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.forecasting.grouped import Columns, fit_each_series
-from pedalflow.forecasting.solvers import lasso
-from pedalflow.functions.sql import named, quoted
-from pedalflow.schemas import REGRESSORS
+from pedalflow.forecasting.estimation import fit_specs
+from pedalflow.forecasting.grouped import fit_each_series
+from pedalflow.forecasting.spec import YEAR_DAYS, ModelSpec
+from pedalflow.functions import ColumnOrName
+from pedalflow.operators.series import attach_regressors
+from pedalflow.runtime import broadcast_if_small
 
-EPOCH = date(1970, 1, 1)
-YEAR_DAYS = 365.25
-MIN_TRAIN_DAYS = 2
-# Yearly terms need this many days between the first and last training day.
-MIN_YEARLY_SPAN = 730
-# Changepoints lie in this first share of the history, so that the final slope rests on the rest.
-CHANGEPOINT_RANGE = 0.8
+INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
 
-MODEL_SCHEMA = """variant string, train_days bigint, first_ds date, last_ds date, y_mean double, y_std double,
+# A model row also has <regressor>_coef and <regressor>_centre. Days are counted from first_ds, and
+# slope_drift is the variance that the slope gained per day during training.
+MODEL_SCHEMA = """
+    variant string, train_days bigint, first_ds date, last_ds date, y_mean double, y_std double,
     train_rmse double, noise_std double, level double, slope double, slope_std double, slope_drift double,
-    bends array<struct<day: double, change: double>>, weekday_effects array<double>,
+    bends array<struct<day: double, change: double>>,
+    weekday_effects array<double>,
     yearly_waves array<struct<cycles: int, amplitude: double, phase: double>>"""
 
 
-@dataclass(frozen=True)
-class ModelSpec:
-    """The settings of an additive model.
-
-    Priors are in units of the series' mean demand, so that one setting suits busy and quiet series alike,
-    and a short series falls back on its mean instead of extrapolating noise.
-
-    Attributes:
-        regressors: Columns with a linear effect. One that is constant in a series gets 0.
-        changepoints: Evenly spaced days on which the trend may bend.
-        weekly_harmonics: Fourier order of the weekly pattern, at most 3.
-        yearly_harmonics: Fourier order of the yearly pattern.
-        train_before: Rows from this day on are ignored.
-        slope_prior: Standard deviation of the starting growth per year.
-        changepoint_prior: Laplace scale of each change in the growth per year.
-        effect_prior: Standard deviation of a weekly term, of the first yearly harmonic (the k-th gets a
-            k-th of it), and of the effect of a flag or of one deviation of any other regressor.
-    """
-
-    regressors: tuple[str, ...] = REGRESSORS
-    changepoints: int = 25
-    weekly_harmonics: int = 3
-    yearly_harmonics: int = 10
-    train_before: date = date.max
-    slope_prior: float = 0.3
-    changepoint_prior: float = 0.1
-    effect_prior: float = 0.2
-
-
 def fit(series: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSpec()) -> DataFrame:
     """The model table: one row per series with at least two training days."""
     return fit_variants(series, keys, {"only": spec}).drop("variant")
@@ -71,147 +41,75 @@ def fit(series: DataFrame, keys: Sequence[str], spec: ModelSpec = ModelSpec()) -
 def fit_variants(series: DataFrame, keys: Sequence[str], specs: Mapping[str, ModelSpec]) -> DataFrame:
     """One model per series and named ``variant``. Each series is shuffled and sent to Python only once.
 
-    Rows without a ``y`` are skipped and a missing regressor counts as 0, as it does in prediction.
+    Rows without a ``y`` are skipped and a missing regressor counts as 0.
     """
     regressors = list(dict.fromkeys(name for spec in specs.values() for name in spec.regressors))
-    effects = "".join(f", {quoted(f'{name}_{part}')} double" for name in regressors for part in ("coef", "centre"))
-    fit_specs = partial(_fit_specs, specs=dict(specs), regressors=regressors)
-    return fit_each_series(series, keys, ["y", *regressors], fit_specs, MODEL_SCHEMA + effects)
+    effects = "".join(f", `{name}_coef` double, `{name}_centre` double" for name in regressors)
+    fit_all = partial(fit_specs, specs=dict(specs), regressors=regressors)
+    return fit_each_series(series, keys, ["y", *regressors], fit_all, MODEL_SCHEMA + effects)
 
 
-def component_names(spec: ModelSpec) -> list[str]:
-    """The columns of a prediction that add up to ``yhat``."""
-    return ["trend", "weekly", "yearly", *(f"{name}_effect" for name in spec.regressors)]
-
+def predict(models: DataFrame, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Predict each row of ``frame`` (``keys``, ``ds`` and the regressors) with every model of its series.
 
-def horizon_dates(models: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """The ``horizon`` calendar days ``ds`` after each model's last training day."""
-    return models.selectExpr(*map(quoted, keys), "last_ds", f"explode(sequence(1, {horizon}, 1)) AS ahead").selectExpr(
-        *map(quoted, keys), "date_add(last_ds, ahead) AS ds"
-    )
+    Adds the model's columns, the components ``trend``, ``weekly``, ``yearly`` and ``<regressor>_effect``, and
+    their sum ``yhat``. Without keys there can be only one model.
+    """
+    if keys:
+        return _evaluate(frame.join(broadcast_if_small(models), list(keys)))
+    paired = frame.withColumn("model", models.select(F.struct("*")).scalar())
+    return _evaluate(paired.where("model IS NOT NULL").select(*frame.columns, "model.*"))
 
 
-def predict(
-    models: DataFrame, frame: DataFrame, keys: Sequence[str], coverage: float = 0.8, trend_uncertainty: bool = False
+def forecast(
+    models: DataFrame, regressors: DataFrame, horizon: int, after: ColumnOrName = "last_ds"
 ) -> DataFrame:
-    """Predict each row of ``frame`` (``keys``, ``ds`` and the regressors) with every model of its series.
+    """Like ``predict``, for the ``horizon`` days that follow ``after``, numbered by ``days_ahead``.
 
-    Adds the model's columns; the components ``trend``, ``weekly``, ``yearly`` and ``<regressor>_effect``; their
-    sum ``yhat``; and an interval ``yhat_lower`` to ``yhat_upper`` for daily noise. With ``trend_uncertainty``
-    the interval also covers ``trend_std``, which grows after the last training day: the final slope is only an
-    estimate, and it goes on changing as much as it did in the past.
+    ``regressors`` has one row per ``ds``. Values and dates that it lacks count as 0.
     """
-    regressors = [name.removesuffix("_coef") for name in models.columns if name.endswith("_coef")]
-    age, ahead = "datediff(ds, first_ds)", "greatest(datediff(ds, last_ds), 0)"
-    wave = f"wave.amplitude * cos(2 * pi() * wave.cycles * unix_date(ds) / {YEAR_DAYS}D - wave.phase)"
-    components = {
-        "trend": f"aggregate(bends, level + slope * {age}, (sum, bend) -> sum + bend.change * greatest({age} - bend.day, 0))",
-        "weekly": "weekday_effects[weekday(ds)]",
-        "yearly": f"aggregate(yearly_waves, 0D, (sum, wave) -> sum + {wave})",
-        **{
-            f"{name}_effect": f"{quoted(f'{name}_coef')} * ({quoted(name)} - {quoted(f'{name}_centre')})"
-            for name in regressors
-        },
-    }
-    trend_std = f"sqrt(pow(slope_std * {ahead}, 2) + slope_drift * pow({ahead}, 3) / 3)"
-    deviation = "hypot(noise_std, trend_std)" if trend_uncertainty else "noise_std"
-    margin = f"{NormalDist().inv_cdf(0.5 + coverage / 2)}D * {deviation}"
-    return (
-        frame.join(models, list(keys))
-        .select("*", *named(**components, trend_std=trend_std))
-        .selectExpr("*", f"{' + '.join(map(quoted, components))} AS yhat")
-        .selectExpr("*", f"yhat - {margin} AS yhat_lower", f"yhat + {margin} AS yhat_upper")
-    )
-
-
-def _fit_specs(series: Columns, specs: dict[str, ModelSpec], regressors: list[str]) -> Iterator[dict]:
-    unused = {f"{name}_{part}": 0.0 for name in regressors for part in ("coef", "centre")}
-    for variant, spec in specs.items():
-        rows = (series["day"] < (spec.train_before - EPOCH).days) & ~np.isnan(series["y"])
-        if rows.sum() >= MIN_TRAIN_DAYS:
-            values = {name: np.nan_to_num(series[name][rows]) for name in spec.regressors}
-            yield {"variant": variant} | unused | _fit_series(series["day"][rows], series["y"][rows], values, spec)
-
-
-def _fit_series(days: np.ndarray, y: np.ndarray, regressors: Columns, spec: ModelSpec) -> dict:
-    """The most probable coefficients under the priors, in hires and days."""
-    age = (days - days[0]).astype(float)
-    last_knot = min(CHANGEPOINT_RANGE * age[-1], age[int(CHANGEPOINT_RANGE * (len(age) - 1))])
-    knots = np.linspace(0, last_knot, min(spec.changepoints, len(age) - 2) + 1)[1:]
-    weekly = np.arange(1, spec.weekly_harmonics + 1)
-    yearly = np.arange(1, spec.yearly_harmonics + 1 if age[-1] >= MIN_YEARLY_SPAN else 1)
-    varying = {name: values for name, values in regressors.items() if values.min() < values.max()}
-    is_flag = {name: ((values == 0) | (values == 1)).all() for name, values in varying.items()}
-    centres = {name: 0.0 if is_flag[name] else values.mean() for name, values in varying.items()}
-
-    # Each block of the design matrix with the prior scale of its coefficients.
-    blocks = [
-        (np.ones((len(age), 1)), np.inf),
-        (age[:, None], spec.slope_prior / YEAR_DAYS),
-        (np.maximum(age[:, None] - knots, 0), spec.changepoint_prior / YEAR_DAYS),
-        (_waves(days / 7, weekly), spec.effect_prior),
-        (_waves(days / YEAR_DAYS, yearly), spec.effect_prior / np.tile(yearly, 2)),
-        *(
-            ((values - centres[name])[:, None], spec.effect_prior / (1 if is_flag[name] else values.std()))
-            for name, values in varying.items()
-        ),
-    ]
-    widths = [columns.shape[1] for columns, _ in blocks]
-    priors = np.concatenate([np.broadcast_to(prior, width) for (_, prior), width in zip(blocks, widths)])
-    is_bend = np.repeat(np.arange(len(blocks)) == 2, widths)
-    design = np.hstack([columns for columns, _ in blocks])
-    beta, covariance, noise_std = _posterior(design, y, priors * (np.abs(y).mean() or 1.0), is_bend)
-
-    (level,), (slope,), changes, weekly_terms, yearly_terms, *effects = np.split(beta, np.cumsum(widths)[:-1])
-    slopes = slice(1, 2 + len(knots))
-    monday_first = np.arange(7) - EPOCH.weekday()
-    return {
-        "train_days": len(y),
-        "first_ds": EPOCH + timedelta(int(days[0])),
-        "last_ds": EPOCH + timedelta(int(days[-1])),
-        "y_mean": y.mean(),
-        "y_std": y.std(),
-        "train_rmse": np.sqrt(np.mean((y - design @ beta) ** 2)),
-        "noise_std": noise_std,
-        "level": level,
-        "slope": slope,
-        "slope_std": np.sqrt(max(covariance[slopes, slopes].sum(), 0)),
-        "slope_drift": changes @ changes / max(last_knot, 1),
-        "bends": [{"day": day, "change": change} for day, change in zip(knots, changes) if change],
-        "weekday_effects": _waves(monday_first / 7, weekly) @ weekly_terms,
-        "yearly_waves": [
-            {"cycles": cycles, "amplitude": np.hypot(sine, cosine), "phase": np.arctan2(sine, cosine)}
-            for cycles, sine, cosine in zip(yearly, *np.split(yearly_terms, 2))
-        ],
-        **{f"{name}_coef": coef for name, (coef,) in zip(varying, effects)},
-        **{f"{name}_centre": centre for name, centre in centres.items()},
-    }
-
-
-def _waves(periods: np.ndarray, harmonics: np.ndarray) -> np.ndarray:
-    """The sines and then the cosines of the given harmonics."""
-    angles = 2 * np.pi * np.outer(periods % 1, harmonics)
-    return np.hstack([np.sin(angles), np.cos(angles)])
-
-
-def _posterior(
-    design: np.ndarray, y: np.ndarray, priors: np.ndarray, is_sparse: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Coefficients, their covariance and the noise deviation. The first column must be the intercept.
-
-    A fit with Gaussian priors throughout estimates the noise, which sets the weight of the priors against the
-    data. The final fit then gives the sparse columns their Laplace prior.
+    days_ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon), F.lit(1)))
+    days = models.withColumn("days_ahead", days_ahead).withColumn("ds", F.date_add(after, "days_ahead"))
+    return _evaluate(attach_regressors(days, regressors))
+
+
+def with_interval(predicted: DataFrame, coverage: float = 0.8, trend_uncertainty: bool = False) -> DataFrame:
+    """Add ``yhat_lower`` and ``yhat_upper``, which cover the daily noise.
+
+    With ``trend_uncertainty`` they also cover ``trend_std``, which grows after the last training day: the
+    final slope is only an estimate, and it goes on changing as much as it did in the past.
     """
-    if y.min() == y.max():
-        return np.eye(len(priors))[0] * y[0], np.zeros((len(priors), len(priors))), 0.0
-    gram, moment = design.T @ design, design.T @ y
-    precision = 1 / np.where(is_sparse, 2 * priors**2, priors**2)
-    variance = y.var(ddof=1)
-    for _ in range(2):
-        inverse = np.linalg.inv(gram + np.diag(variance * precision))
-        residuals = y - design @ (inverse @ moment)
-        free_rows = len(y) - np.sum(inverse * gram)
-        variance = max(residuals @ residuals / max(free_rows, 1e-6), 1e-8 * y.var())
-    ridge = np.diag(np.where(is_sparse, 0, variance * precision))
-    beta = lasso(gram + ridge, moment, np.where(is_sparse, variance / priors, 0))
-    return beta, variance * inverse, np.sqrt(variance)
+    deviation = F.col("noise_std")
+    if trend_uncertainty:
+        ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
+        variance = F.pow(F.col("slope_std") * ahead, 2) + F.col("slope_drift") * F.pow(ahead, 3) / 3
+        predicted = predicted.withColumn("trend_std", F.sqrt(variance))
+        deviation = F.hypot("noise_std", "trend_std")
+    yhat, margin = F.col("yhat"), NormalDist().inv_cdf(0.5 + coverage / 2) * deviation
+    return predicted.withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
+
+
+def _evaluate(rows: DataFrame) -> DataFrame:
+    """Add the components and their sum to rows that hold a model, a date and its regressors."""
+    components = {"trend": _trend(), "weekly": F.get("weekday_effects", F.weekday("ds")), "yearly": _yearly()}
+    for name in (column.removesuffix("_coef") for column in rows.columns if column.endswith("_coef")):
+        components[f"{name}_effect"] = F.col(f"{name}_coef") * (F.col(name) - F.col(f"{name}_centre"))
+    return rows.withColumns(components).withColumn("yhat", sum(map(F.col, components)))
+
+
+def _trend() -> Column:
+    age = F.datediff("ds", "first_ds")
+
+    def add_bend(trend: Column, bend: Column) -> Column:
+        return trend + bend["change"] * F.greatest(age - bend["day"], F.lit(0))
+
+    return F.aggregate("bends", F.col("level") + F.col("slope") * age, add_bend)
+
+
+def _yearly() -> Column:
+    angle = F.unix_date("ds") * (2 * math.pi / YEAR_DAYS)
+
+    def add_wave(total: Column, wave: Column) -> Column:
+        return total + wave["amplitude"] * F.cos(wave["cycles"] * angle - wave["phase"])
+
+    return F.aggregate("yearly_waves", F.lit(0.0), add_wave)

@@ -1,48 +1,44 @@
-"""Holdout experiments with the additive model: several cutoffs, left-out regressors and competing settings."""
+"""Holdout experiments with the additive model: several cutoffs, left-out regressors and rival settings."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive
-from pedalflow.forecasting.additive import ModelSpec
+from pedalflow.forecasting.spec import MIN_YEARLY_SPAN, ModelSpec
 from pedalflow.functions.accuracy import rmse, smape
-from pedalflow.functions.dates import date_literal
-from pedalflow.functions.sql import named, over
-from pedalflow.operators.series import attach_regressors
 
 
-def horizon_forecast(
-    models: DataFrame, regressors: DataFrame, keys: Sequence[str], horizon: int, trend_uncertainty: bool = False
-) -> DataFrame:
-    """Predict the ``horizon`` days after each model's last training day from the regressors of those dates."""
-    frame = attach_regressors(additive.horizon_dates(models, keys, horizon), regressors)
-    return additive.predict(models, frame, keys, trend_uncertainty=trend_uncertainty)
+def accuracy_measures() -> list[Column]:
+    """Aggregates over the predictions that have an actual. The baseline predicts the training mean."""
+    return [
+        F.count("y").alias("scored_days"),
+        smape().alias("smape"),
+        rmse().alias("rmse"),
+        rmse("y", "y_mean").alias("baseline_rmse"),
+    ]
 
 
 def score(forecast: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Accuracy over the rows that have an actual. The baseline predicts the training mean ``y_mean``."""
-    return forecast.groupBy(*keys).agg(
-        *named(scored_days="count(y)", smape=smape(), rmse=rmse(), baseline_rmse=rmse("y", "y_mean"))
-    )
+    """The accuracy measures of each group of predictions."""
+    return forecast.groupBy(*keys).agg(*accuracy_measures())
 
 
 def accuracy_by_week_ahead(forecast: DataFrame) -> DataFrame:
-    """How error and interval coverage develop with the distance from the last training day, over all series."""
+    """How error and interval coverage develop with the distance from the last training day."""
+    y = F.col("y")
+    is_covered = y.between(F.col("yhat_lower"), F.col("yhat_upper"))
     return (
-        forecast.where("y IS NOT NULL")
-        .groupBy(*named(weeks_ahead="int(ceil(datediff(ds, last_ds) / 7))"))
+        forecast.where(y.isNotNull())
+        .groupBy(F.ceil(F.col("days_ahead") / 7).cast("int").alias("weeks_ahead"))
         .agg(
-            *named(
-                scored_days="count(*)",
-                smape=smape(),
-                rmse=rmse(),
-                baseline_rmse=rmse("y", "y_mean"),
-                bias="avg(yhat - y)",
-                coverage="avg(int(y BETWEEN yhat_lower AND yhat_upper))",
-            )
+            *accuracy_measures(),
+            F.avg(F.col("yhat") - y).alias("bias"),
+            F.avg(is_covered.cast("int")).alias("coverage"),
         )
     )
 
@@ -50,13 +46,12 @@ def accuracy_by_week_ahead(forecast: DataFrame) -> DataFrame:
 def rolling_origin_forecast(
     series: DataFrame, keys: Sequence[str], cutoffs: Sequence[date], days: int, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
-    """For each ``cutoff``, predict the series' rows in the ``days`` days from it with a model fitted before it."""
+    """For each ``cutoff``, predict the rows of the ``days`` days from it with a model fitted before it."""
     specs = {cutoff.isoformat(): replace(spec, train_before=cutoff) for cutoff in cutoffs}
-    models = additive.fit_variants(series, keys, specs).selectExpr("*", "date(variant) AS cutoff")
-    scored = _between(series, min(cutoffs), max(cutoffs) + timedelta(days))
+    models = additive.fit_variants(series, keys, specs).withColumn("cutoff", F.to_date("variant"))
     return (
-        additive.predict(models, scored, keys)
-        .where(f"datediff(ds, cutoff) BETWEEN 0 AND {days - 1}")
+        additive.predict(models, _between(series, min(cutoffs), max(cutoffs) + timedelta(days)), keys)
+        .where(F.datediff("ds", "cutoff").between(0, days - 1))
         .select(*keys, "cutoff", "ds", "y", "yhat", "train_days", "y_mean")
     )
 
@@ -66,11 +61,16 @@ def ablate_regressors(
 ) -> DataFrame:
     """Holdout accuracy with 'all' regressors, without each one in turn, and with 'none'."""
     kept = {"all": spec.regressors, "none": ()}
-    kept |= {f"no_{name}": tuple(other for other in spec.regressors if other != name) for name in spec.regressors}
+    for left_out in spec.regressors:
+        kept[f"no_{left_out}"] = tuple(name for name in spec.regressors if name != left_out)
     specs = {variant: replace(spec, regressors=names, train_before=cutoff) for variant, names in kept.items()}
-    forecast = additive.predict(additive.fit_variants(series, keys, specs), _between(series, cutoff, date.max), keys)
-    return score(forecast.where(f"datediff(ds, last_ds) <= {horizon}"), [*keys, "variant"]).selectExpr(
-        "* EXCEPT (baseline_rmse)", f"rmse - max(if(variant = 'all', rmse, NULL)) {over(keys)} AS rmse_change"
+    holdout = _between(series, cutoff, cutoff + timedelta(horizon))
+    forecast = additive.predict(additive.fit_variants(series, keys, specs), holdout, keys)
+    with_all = F.max(F.when(F.col("variant") == "all", F.col("rmse"))).over(Window.partitionBy(*keys))
+    return (
+        score(forecast.where(F.datediff("ds", "last_ds") <= horizon), [*keys, "variant"])
+        .withColumn("rmse_change", F.col("rmse") - with_all)
+        .drop("baseline_rmse")
     )
 
 
@@ -81,31 +81,30 @@ def tune(
     validate_before: date,
     changepoints: Sequence[int] = (0, 5, 25),
     yearly_harmonics: Sequence[int] = (0, 3, 10),
-    min_train_days: int = 730,
 ) -> DataFrame:
     """Validation error of every combination of settings, with each series' best one ``chosen``.
 
-    Ties go to the simpler model. Rows from ``validate_before`` on are never looked at, so they remain a holdout.
+    Ties go to the simpler model, and series too short for yearly terms are left out. Rows from
+    ``validate_before`` on are never looked at, so they remain a holdout.
     """
-    specs: Mapping[str, ModelSpec] = {
-        f"{bends}/{order}": ModelSpec(changepoints=bends, yearly_harmonics=order, train_before=validate_from)
-        for bends in changepoints
-        for order in yearly_harmonics
+    specs = {
+        f"{bends}/{harmonics}": ModelSpec(
+            changepoints=bends, yearly_harmonics=harmonics, train_before=validate_from
+        )
+        for bends, harmonics in product(changepoints, yearly_harmonics)
     }
-    models = additive.fit_variants(series, keys, specs).where(f"train_days >= {min_train_days}")
-    forecast = additive.predict(models, _between(series, validate_from, validate_before), keys)
-    errors = score(forecast, [*keys, "variant"]).select(
-        *keys,
-        *named(
-            changepoints="int(split_part(variant, '/', 1))",
-            yearly_harmonics="int(split_part(variant, '/', 2))",
-            validation_days="scored_days",
-            validation_rmse="rmse",
-        ),
-        "baseline_rmse",
+    parsed = F.split("variant", "/").cast("array<int>")
+    settings = {"changepoints": parsed[0], "yearly_harmonics": parsed[1]}
+    models = additive.fit_variants(series, keys, specs).where(F.col("train_days") >= MIN_YEARLY_SPAN)
+    validation = _between(series, validate_from, validate_before)
+    best_first = Window.partitionBy(*keys).orderBy("validation_rmse", *settings)
+    return (
+        score(additive.predict(models.withColumns(settings), validation, keys), [*keys, *settings])
+        .withColumnsRenamed({"scored_days": "validation_days", "rmse": "validation_rmse"})
+        .withColumn("chosen", F.row_number().over(best_first) == 1)
+        .drop("smape")
     )
-    return errors.selectExpr("*", f"row_number() {over(keys, 'validation_rmse, changepoints, yearly_harmonics')} = 1 AS chosen")
 
 
 def _between(series: DataFrame, start: date, end: date) -> DataFrame:
-    return series.where(f"ds >= {date_literal(start)} AND ds < {date_literal(end)}")
+    return series.where((F.col("ds") >= start) & (F.col("ds") < end))

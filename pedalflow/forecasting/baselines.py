@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from pedalflow.functions.accuracy import mae, rmse, smape
-from pedalflow.functions.dates import date_literal
-from pedalflow.functions.sql import named, over
 from pedalflow.operators.series import split_at
 
 # Rounding noise below this size counts as zero; against an actual of 0 it would be a 200% error.
@@ -16,58 +15,56 @@ NEGLIGIBLE = 1e-9
 
 def weekday_forecast(series: DataFrame, dates: DataFrame, cutoff: date) -> DataFrame:
     """For each date ``ds`` from the cutoff on, ``yhat``: the single series' earlier mean on that weekday."""
-    means = split_at(series, cutoff)[0].groupBy(*named(weekday="weekday(ds)")).agg(*named(yhat="avg(y)"))
-    return split_at(dates, cutoff)[1].selectExpr("ds", "weekday(ds) AS weekday").join(means, "weekday").drop("weekday")
+    weekday = F.weekday("ds").alias("weekday")
+    training, _ = split_at(series, cutoff)
+    _, later = split_at(dates, cutoff)
+    means = training.groupBy(weekday).agg(F.avg("y").alias("yhat"))
+    return later.select("ds", weekday).join(means, "weekday").drop("weekday")
 
 
 def score_weekday_mean(series: DataFrame, keys: Sequence[str], cutoff: date, horizon: int) -> DataFrame:
     """Accuracy of each series' training mean by weekday over the ``horizon`` days from the cutoff."""
-    offset = f"datediff(ds, {date_literal(cutoff)})"
+    y, yhat, offset = F.col("y"), F.col("yhat"), F.datediff("ds", F.lit(cutoff))
     return (
-        series.selectExpr("*", "weekday(ds) AS weekday")
-        .selectExpr("*", f"avg(if({offset} < 0, y, NULL)) {over([*keys, 'weekday'])} AS yhat")
-        .where(f"{offset} BETWEEN 0 AND {horizon - 1} AND yhat IS NOT NULL")
+        series.withColumn("weekday", F.weekday("ds"))
+        .withColumn("yhat", F.avg(F.when(offset < 0, y)).over(Window.partitionBy(*keys, "weekday")))
+        .where(offset.between(0, horizon - 1) & yhat.isNotNull())
         .groupBy(*keys)
         .agg(
-            *named(
-                scored_days="count(*)", zero_pairs="count_if(y = 0 AND yhat = 0)", smape=smape(), mae=mae(), rmse=rmse()
-            )
+            F.count("*").alias("scored_days"),
+            F.count_if((y == 0) & (yhat == 0)).alias("zero_pairs"),
+            smape().alias("smape"),
+            mae().alias("mae"),
+            rmse().alias("rmse"),
         )
     )
 
 
 def score_linear_trend(series: DataFrame, keys: Sequence[str], cutoff: date, horizon: int) -> DataFrame:
-    """Each series' least-squares line over days from the cutoff, and its accuracy after the last training day."""
-    whole = over(keys)
-    lined = series.select(
-        *keys, "y", *named(x=f"datediff(ds, {date_literal(cutoff)})", known=f"if(ds < {date_literal(cutoff)}, y, NULL)")
-    ).select(
-        "*",
-        *named(
-            train_days=f"count(known) {whole}",
-            last_x=f"max(if(x < 0, x, NULL)) {whole}",
-            level=f"regr_intercept(known, x) {whole}",
-            growth=f"regr_slope(known, x) {whole}",
-        ),
-    )
+    """Each series' least-squares line over days from the cutoff, and its accuracy after the training days."""
+    x, y = F.datediff("ds", F.lit(cutoff)), F.col("y")
+    known = F.when(x < 0, y)
+    line = {
+        "train_days": F.count(known),
+        "last_x": F.max(F.when(x < 0, x)),
+        "intercept": F.regr_intercept(known, x),
+        "slope": F.regr_slope(known, x),
+    }
     return (
-        lined.where("train_days >= 2")
-        .select(
-            "*",
-            *named(yhat=_snapped("level + growth * x"), actual=f"if(x BETWEEN 0 AND last_x + {horizon}, y, NULL)"),
-        )
+        series.withColumns({name: value.over(Window.partitionBy(*keys)) for name, value in line.items()})
+        .where("train_days >= 2")
+        .withColumn("yhat", _snapped(F.col("intercept") + F.col("slope") * x))
+        .withColumn("actual", F.when(x.between(0, F.col("last_x") + horizon), y))
         .groupBy(*keys, "train_days")
         .agg(
-            *named(
-                intercept=_snapped("max(level)"),
-                slope=_snapped("max(growth)"),
-                scored_days="count(actual)",
-                smape=smape("actual"),
-                rmse=_snapped(rmse("actual")),
-            )
+            _snapped(F.max("intercept")).alias("intercept"),
+            _snapped(F.max("slope")).alias("slope"),
+            F.count("actual").alias("scored_days"),
+            smape("actual").alias("smape"),
+            _snapped(rmse("actual")).alias("rmse"),
         )
     )
 
 
-def _snapped(value: str) -> str:
-    return f"if(abs({value}) <= {NEGLIGIBLE}, 0D, {value})"
+def _snapped(value: Column) -> Column:
+    return F.when(F.abs(value) <= NEGLIGIBLE, 0.0).otherwise(value)

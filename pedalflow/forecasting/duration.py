@@ -5,79 +5,95 @@ including those on unseen routes. Each route then adds its own mean residual, sh
 has few trips. On the log scale the prediction is near the median, so rides of days do not distort it.
 """
 
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pedalflow.forecasting.linear import COEFFICIENTS_SCHEMA, INTERCEPT, linear_predictor
 from pedalflow.functions.dates import is_weekend
-from pedalflow.functions.sql import named
 from pedalflow.operators.trips import with_distance
-from pedalflow.runtime import broadcast_if_small, checkpointed
+from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import ROUTE
 from pedalflow.sources.tables import Table
 
+ROUTES_SCHEMA = "start_station_id string, end_station_id string, residual double"
+# What the model knows of a trip besides its route. Flags keep the training table small.
+CONDITIONS = ("weekend", "midday", "wet", "warm")
 # Stations further apart than this have a wrong position, such as 0, 0.
 PLAUSIBLE_KM = 100
+# Undocking and docking take about as long as riding this far.
+HANDLING_KM = 0.25
 # A route's own residual gets half its weight at this many trips.
 PRIOR_TRIPS = 5
 
-# What the model knows of a trip besides its route. Few values keep the training table small.
-CONDITIONS = {
-    "weekend": is_weekend("start_date"),
-    "midday": "hour(start_date) BETWEEN 10 AND 15",
-    "wet": "coalesce(prcp >= 1, false)",
-    "warm": "coalesce(tavg >= 15, false)",
-}
-_MEASURED = f"coalesce(start_station_id != end_station_id AND distance_km <= {PLAUSIBLE_KM}, false)"
-FEATURES = {
-    "round_trip": "double(start_station_id = end_station_id)",
-    "measured": f"double({_MEASURED})",
-    "log_distance": f"if({_MEASURED}, ln(distance_km + 0.25), 0)",
-    **{name: f"double({name})" for name in CONDITIONS},
-}
 
-
-def train_duration_model(trips: DataFrame, stations: DataFrame, weather_days: DataFrame, model: Table) -> None:
-    """Store the ``coefficients`` and the ``routes`` table under ``model``, from trips with a positive duration.
+def train_duration_model(
+    trips: DataFrame, stations: DataFrame, weather_days: DataFrame, model: Table
+) -> None:
+    """Store the ``coefficients`` and the ``routes`` under ``model``, from trips with a positive duration.
 
     The trips are scanned once, into a count and mean per route and conditions. Weighted regression on those
     cells equals regression on the trips.
     """
-    spark = trips.sparkSession
     means = (
         _with_conditions(trips, weather_days)
+        .withColumn("log_duration", F.ln("duration"))
         .groupBy(*ROUTE, *CONDITIONS)
-        .agg(*named(trips="count(ln(duration))", label="avg(ln(duration))"))
+        .agg(F.count("log_duration").alias("trips"), F.avg("log_duration").alias("label"))
         .where("trips > 0")
     )
-    cells = checkpointed(with_distance(means, stations))
-    fitted = []
-    if not cells.isEmpty():
-        examples = cells.select("trips", "label", array_to_vector(*named(x=f"array({', '.join(FEATURES.values())})")).alias("features"))
-        regression = LinearRegression(weightCol="trips", regParam=1e-6, solver="normal").fit(examples)
-        fitted = [("intercept", regression.intercept), *zip(FEATURES, regression.coefficients.toArray().tolist())]
-    coefficients = model.child("coefficients").store(spark.createDataFrame(fitted, "feature string, coef double").coalesce(1))
-    residual = f"sum(trips * (label - ({_log_duration(coefficients)}))) / (sum(trips) + {PRIOR_TRIPS})"
-    model.child("routes").replace(cells.groupBy(*ROUTE).agg(*named(residual=residual)))
+    cells = Table.scratch(model.spark, "duration-cells").store(with_distance(means, stations))
+    coefficients = model.child("coefficients")
+    coefficients.replace(_regression(cells))
+    residuals = F.col("trips") * (F.col("label") - linear_predictor(coefficients, _features()))
+    shrunk = F.sum(residuals) / (F.sum("trips") + PRIOR_TRIPS)
+    model.child("routes").replace(cells.groupBy(*ROUTE).agg(shrunk.alias("residual")))
 
 
-def predict_duration(model: Table, trips: DataFrame, stations: DataFrame, weather_days: DataFrame) -> DataFrame:
+def predict_duration(
+    model: Table, trips: DataFrame, stations: DataFrame, weather_days: DataFrame
+) -> DataFrame:
     """Add ``predicted_duration`` in seconds to trips with a readable start, from a stored model."""
-    spark = trips.sparkSession
-    log_duration = _log_duration(model.child("coefficients").read(spark))
+    log_duration = linear_predictor(model.child("coefficients"), _features()) + F.zeroifnull("residual")
     return (
         with_distance(_with_conditions(trips, weather_days), stations)
-        .join(broadcast_if_small(model.child("routes").read(spark)), list(ROUTE), "left")
-        .select(*trips.columns, *named(predicted_duration=f"exp({log_duration} + coalesce(residual, 0))"))
+        .join(broadcast_if_small(model.child("routes").read(ROUTES_SCHEMA)), list(ROUTE), "left")
+        .select(*trips.columns, F.exp(log_duration).alias("predicted_duration"))
     )
 
 
 def _with_conditions(trips: DataFrame, weather_days: DataFrame) -> DataFrame:
-    dated = trips.selectExpr("*", "date(start_date) AS ds")
-    return dated.join(broadcast_if_small(weather_days), "ds", "left").select("*", *named(**CONDITIONS))
+    weather = broadcast_if_small(weather_days)
+    return trips.join(weather, F.to_date("start_date") == F.col("ds"), "left").withColumns(
+        {
+            "weekend": is_weekend("start_date"),
+            "midday": F.hour("start_date").between(10, 15),
+            "wet": F.zeroifnull("prcp") >= 1,
+            "warm": F.zeroifnull("tavg") >= 15,
+        }
+    )
 
 
-def _log_duration(coefficients: DataFrame) -> str:
-    """The stored coefficients, one row per feature, as a SQL expression."""
-    features = {"intercept": "1", **FEATURES}
-    return " + ".join(f"{coef!r}D * {features[feature]}" for feature, coef in coefficients.collect()) or "0"
+def _features() -> dict[str, Column]:
+    distance = F.col("distance_km")
+    is_round_trip = F.col("start_station_id") == F.col("end_station_id")
+    is_measured = ~is_round_trip & (distance <= PLAUSIBLE_KM)
+    return {
+        "round_trip": is_round_trip.cast("double"),
+        "measured": F.when(is_measured, 1.0).otherwise(0.0),
+        "log_distance": F.when(is_measured, F.ln(distance + HANDLING_KM)).otherwise(0.0),
+        **{name: F.col(name).cast("double") for name in CONDITIONS},
+    }
+
+
+def _regression(cells: DataFrame) -> DataFrame:
+    features, found = _features(), {INTERCEPT: 0.0}
+    if not cells.isEmpty():
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        regression = LinearRegression(weightCol="trips", regParam=1e-6, solver="normal")
+        fitted = regression.fit(assembler.transform(cells.withColumns(features)))
+        found = {INTERCEPT: fitted.intercept, **dict(zip(features, fitted.coefficients.toArray()))}
+    table = pa.table({"feature": list(found), "coef": list(found.values())})
+    return cells.sparkSession.createDataFrame(table, COEFFICIENTS_SCHEMA)

@@ -5,30 +5,40 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.forecasting.additive import CHANGEPOINT_RANGE
 from pedalflow.forecasting.grouped import Columns, fit_each_series
 from pedalflow.forecasting.solvers import lasso, poisson
+from pedalflow.forecasting.spec import CHANGEPOINT_RANGE
 from pedalflow.functions.dates import is_weekend
 from pedalflow.operators.regression import least_squares
 from pedalflow.schemas import REGRESSORS
 
+COUNT_FEATURES = (*REGRESSORS, "weekend")
+COUNT_MODEL_SCHEMA = (
+    "day_count bigint, intercept double, "
+    "prcp_coef double, tavg_coef double, holiday_coef double, weekend_coef double"
+)
+TREND_SCHEMA = (
+    "train_days bigint, y_max bigint, intercept double, slope double, deltas array<double>, objective double"
+)
+
 
 def linear_effects(series: DataFrame, keys: Sequence[str], min_days: int = 30) -> DataFrame:
     """Hires gained or lost per millimetre of rain, per degree and on holidays, by least squares."""
     fits = least_squares(series, keys, "y", REGRESSORS).withColumnRenamed("row_count", "day_count")
-    return fits.where(f"day_count >= {min_days}")
+    return fits.where(F.col("day_count") >= min_days)
 
 
 def proportional_effects(series: DataFrame, keys: Sequence[str], min_days: int = 30) -> DataFrame:
     """Weather, holiday and weekend effects on the log scale, which compare across busy and quiet series.
 
-    This is Poisson regression with a unit ridge penalty. A series without any hire has no finite fit and no row.
+    This is Poisson regression with a unit ridge penalty. A series without any hire has no finite fit, and
+    gets no row.
     """
-    features = [*REGRESSORS, "weekend"]
-    schema = "day_count bigint, intercept double, " + ", ".join(f"{name}_coef double" for name in features)
-    flagged = series.selectExpr("*", f"{is_weekend('ds')} AS weekend")
-    return fit_each_series(flagged, keys, ["y", *features], partial(_fit_counts, features=features, min_days=min_days), schema)
+    flagged = series.withColumn("weekend", is_weekend("ds"))
+    fit = partial(_fit_counts, min_days=min_days)
+    return fit_each_series(flagged, keys, ["y", *COUNT_FEATURES], fit, COUNT_MODEL_SCHEMA)
 
 
 def sparse_trends(
@@ -39,16 +49,17 @@ def sparse_trends(
     Time runs from 0 to 1 and demand is divided by ``y_max``. ``objective`` is half the squared error plus
     ``penalty`` times the summed absolute changes.
     """
-    schema = "train_days bigint, y_max bigint, intercept double, slope double, deltas array<double>, objective double"
     fit = partial(_fit_trend, changepoints=changepoints, penalty=penalty, min_days=min_days)
-    return fit_each_series(series, keys, ["y"], fit, schema)
+    return fit_each_series(series, keys, ["y"], fit, TREND_SCHEMA)
 
 
-def _fit_counts(series: Columns, features: list[str], min_days: int) -> Iterator[dict]:
+def _fit_counts(series: Columns, min_days: int) -> Iterator[dict]:
     y = series["y"]
-    if len(y) >= min_days and y.max() > 0:
-        intercept, *slopes = poisson(np.column_stack([series[name] for name in features]), y)
-        yield {"day_count": len(y), "intercept": intercept} | {f"{name}_coef": b for name, b in zip(features, slopes)}
+    if len(y) < min_days or y.max() <= 0:
+        return
+    intercept, *slopes = poisson(np.column_stack([series[name] for name in COUNT_FEATURES]), y)
+    effects = {f"{name}_coef": slope for name, slope in zip(COUNT_FEATURES, slopes)}
+    yield {"day_count": len(y), "intercept": intercept, **effects}
 
 
 def _fit_trend(series: Columns, changepoints: int, penalty: float, min_days: int) -> Iterator[dict]:

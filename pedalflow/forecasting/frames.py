@@ -1,16 +1,26 @@
-"""Checks on the dates to be predicted, before any model is involved."""
+"""The dates to be predicted, and checks on them before any model is involved."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named
-from pedalflow.operators.series import attach_actuals, extend_dates, split_at
+from pedalflow.operators.series import attach_actuals, attach_regressors, extend_dates, split_at
 from pedalflow.runtime import broadcast_if_small
 
 
-def check_frame(series: DataFrame, weather_days: DataFrame, keys: Sequence[str], cutoff: date, horizon: int) -> DataFrame:
+def build_frame(
+    series: DataFrame, regressors: DataFrame, keys: Sequence[str], cutoff: date, horizon: int
+) -> DataFrame:
+    """Each series' training dates and the ``horizon`` days after them, with the regressors of those dates."""
+    training, _ = split_at(series, cutoff)
+    return attach_regressors(extend_dates(training, keys, horizon), regressors)
+
+
+def check_frame(
+    series: DataFrame, weather_days: DataFrame, keys: Sequence[str], cutoff: date, horizon: int
+) -> DataFrame:
     """The length and gaps of each series' prediction dates, and the readings and actuals that they lack."""
     training, holdout = split_at(series, cutoff)
     return (
@@ -18,13 +28,11 @@ def check_frame(series: DataFrame, weather_days: DataFrame, keys: Sequence[str],
         .join(broadcast_if_small(weather_days), "ds", "left")
         .groupBy(*keys)
         .agg(
-            *named(
-                frame_rows="count(*)",
-                last_ds="max(ds)",
-                skipped_days="datediff(max(ds), min(ds)) + 1 - count(*)",
-                missing_prcp="count_if(prcp IS NULL)",
-                missing_tavg="count_if(tavg IS NULL)",
-                missing_actuals="count_if(is_future AND y IS NULL)",
-            )
+            F.count("*").alias("frame_rows"),
+            F.max("ds").alias("last_ds"),
+            (F.datediff(F.max("ds"), F.min("ds")) + 1 - F.count("*")).alias("skipped_days"),
+            F.count_if(F.isnull("prcp")).alias("missing_prcp"),
+            F.count_if(F.isnull("tavg")).alias("missing_tavg"),
+            F.count_if(F.col("is_future") & F.isnull("y")).alias("missing_actuals"),
         )
     )

@@ -1,38 +1,40 @@
 """Run a NumPy fit on every series of a table, in parallel."""
 
-import sys
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pedalflow.forecasting import solvers
-from pedalflow.functions.sql import quoted
+from pedalflow import forecasting
 from pedalflow.operators.series import by_series
 
 Columns = dict[str, np.ndarray]
 
+# The fitting code travels with the tasks, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(forecasting)
+
 
 def fit_each_series(
-    series: DataFrame, keys: Sequence[str], columns: Sequence[str], fit: Callable[[Columns], Iterable[dict]], schema: str
+    series: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fit: Callable[[Columns], Iterable[dict]],
+    schema: str,
 ) -> DataFrame:
     """Call ``fit`` once per series and return the rows it yields, after the series' keys.
 
     ``fit`` gets ``day`` (days since 1970) and the given columns as float arrays in date order, so its result
     does not depend on row order or partitioning. A series has one row per day, which bounds a task's memory
-    whatever the number of trips. The code is sent with the task, so executors need not have the package.
+    whatever the number of trips.
     """
-    if not keys:
-        raise ValueError("A fit needs at least one series key; give a single series a constant one.")
-    for module in (solvers, sys.modules[getattr(fit, "func", fit).__module__]):
-        cloudpickle.register_pickle_by_value(module)
-    values = [f"double({quoted(name)}) AS {quoted(name)}" for name in columns]
-    inputs = series.selectExpr(*map(quoted, keys), "unix_date(ds) AS day", *values)
-    result = StructType([inputs.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
+    values = (F.col(name).cast("double") for name in columns)
+    inputs = series.select(*keys, F.unix_date("ds").alias("day"), *values)
+    result = StructType([*(inputs.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(result)
 
     def fit_one(rows: pa.Table) -> pa.Table:

@@ -1,44 +1,35 @@
 """Forecasts to plan with: beyond the end of the data, and consistent between stations and the city."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive
-from pedalflow.functions.sql import over, quoted
-from pedalflow.operators.ordered import with_overall
 from pedalflow.runtime import broadcast_if_small
 
 
-def forecast_ahead(
-    models: DataFrame, outlook: DataFrame, keys: Sequence[str], horizon: int, active_days: int = 28
-) -> DataFrame:
-    """Predict the days of ``outlook`` that lie up to ``horizon`` days after the latest training day of any model.
+def forecast_ahead(models: DataFrame, outlook: DataFrame, horizon: int, active_days: int = 28) -> DataFrame:
+    """Predict the days of ``outlook`` up to ``horizon`` days after the latest training day of any model.
 
-    ``outlook`` has one row per ``ds`` with the expected regressors. A series whose history ends ``active_days``
-    or more before that day is taken to be closed and gets no forecast.
+    ``outlook`` has one row per ``ds`` with the expected regressors. A series whose history ends
+    ``active_days`` or more before that day is taken to be closed and gets no forecast.
     """
-    frame = (
-        with_overall(models.select(*keys, "last_ds"), "latest", "max(last_ds)")
-        .where(f"datediff(latest, last_ds) < {active_days}")
-        .selectExpr("*", f"explode(sequence(1, {horizon}, 1)) AS days_ahead")
-        .selectExpr(*map(quoted, keys), "date_add(latest, days_ahead) AS ds", "days_ahead")
-        .join(broadcast_if_small(outlook), "ds")
-    )
-    return additive.predict(models, frame, keys)
+    dated = models.withColumn("latest_ds", models.agg(F.max("last_ds")).scalar())
+    active = dated.where(F.datediff("latest_ds", "last_ds") < active_days)
+    forecast = additive.forecast(active, outlook, horizon, after="latest_ds")
+    return forecast.join(broadcast_if_small(outlook.select("ds")), "ds", "left_semi")
 
 
 def reconcile(parts: DataFrame, whole: DataFrame) -> DataFrame:
     """Scale station forecasts so that each day's ``yhat`` adds up to the city's, and none is negative.
 
-    The inputs' own predictions stay as ``base_yhat`` and ``city_yhat``. If no station has a positive forecast,
-    the day is shared equally. A day's window holds one row per station.
+    The inputs' own predictions stay as ``base_yhat`` and ``city_yhat``. If no station has a positive
+    forecast, the day is shared equally. A day's window holds one row per station.
     """
-    day = over(["ds"])
-    weight = "greatest(base_yhat, 0)"
-    share = f"coalesce(try_divide({weight}, sum({weight}) {day}), 1 / count(*) {day})"
+    day = Window.partitionBy("ds")
+    weight = F.greatest("base_yhat", F.lit(0))
+    share = F.coalesce(F.try_divide(weight, F.sum(weight).over(day)), 1 / F.count("*").over(day))
     return (
         parts.withColumnRenamed("yhat", "base_yhat")
         .join(whole.selectExpr("ds", "yhat AS city_yhat"), "ds")
-        .selectExpr("*", f"greatest(city_yhat, 0) * {share} AS yhat")
+        .withColumn("yhat", F.greatest("city_yhat", F.lit(0)) * share)
     )

@@ -5,27 +5,27 @@ at once. A station contributes only its level, which is shrunk towards the typic
 borrow strength and new ones get a forecast from their first day.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from datetime import date
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pedalflow.forecasting.additive import YEAR_DAYS
 from pedalflow.forecasting.grouped import Columns, fit_each_series
+from pedalflow.forecasting.linear import COEFFICIENTS_SCHEMA, INTERCEPT, linear_predictor
 from pedalflow.forecasting.solvers import poisson
-from pedalflow.functions.sql import named
-from pedalflow.runtime import checkpointed
+from pedalflow.forecasting.spec import YEAR_DAYS
+from pedalflow.operators.groups import with_overall
+from pedalflow.operators.series import by_series
+from pedalflow.runtime import broadcast_if_small
+from pedalflow.schemas import REGRESSORS
 from pedalflow.sources.tables import Table
 
-# The features of a day. Growth is measured from 2020, which keeps the intercept small.
-DAY_FEATURES = {
-    "years": f"datediff(ds, DATE '2020-01-01') / {YEAR_DAYS}D",
-    **{f"weekday_{day}": f"double(weekday(ds) = {day})" for day in range(1, 7)},
-    **{f"{wave}_{k}": f"{wave}(2 * pi() * {k} * unix_date(ds) / {YEAR_DAYS}D)" for k in (1, 2) for wave in ("sin", "cos")},
-    "rain": "log1p(greatest(prcp, 0))",
-    "warmth": "tavg / 10",
-    "is_holiday": "holiday",
-}
+# Growth is measured from this day, which keeps the intercept small.
+GROWTH_ORIGIN = date(2020, 1, 1)
 # A station's level weighs a day half as much after this many days, and starts from this many typical days.
 HALF_LIFE_DAYS = 365
 PRIOR_DAYS = 2
@@ -37,43 +37,59 @@ def train_pooled(series: DataFrame, keys: Sequence[str], model: Table) -> None:
     Given the levels, a Poisson likelihood depends on the rows only through each day's total hires and total
     level. The shared part is therefore fitted on one row per day, however many stations there are.
     """
-    usual = checkpointed(series.groupBy(*keys).agg(*named(usual_y="avg(y)", last_ds="max(ds)")))
-    rows = series.join(usual, list(keys))
+    series, station, features = by_series(series, keys), Window.partitionBy(*keys), _day_features()
     days = (
-        rows.groupBy("ds", "prcp", "tavg", "holiday")
-        .agg(*named(y="sum(y)", exposure="sum(usual_y)"))
-        .select("ds", "y", "exposure", *named(pool="'all'", **DAY_FEATURES))
+        series.withColumn("usual_y", F.avg("y").over(station))
+        .groupBy("ds", *REGRESSORS)
+        .agg(F.sum("y").alias("y"), F.sum("usual_y").alias("exposure"))
+        .withColumns(features)
     )
-    fitted = fit_each_series(days, ["pool"], ["y", "exposure", *DAY_FEATURES], _fit_day_factor, "feature string, coef double")
-    factor = _day_factor(model.child("coefficients").store(fitted.drop("pool")))
-
-    weight = f"pow(0.5, datediff(last_ds, ds) / {HALF_LIFE_DAYS})"
-    sums = checkpointed(rows.groupBy(*keys).agg(*named(hires=f"sum({weight} * y)", days=f"sum({weight} * {factor})")))
-    typical = sums.selectExpr("percentile_approx(try_divide(hires, days), 0.5)").scalar()
-    level = f"(hires + {PRIOR_DAYS} * typical_level) / (days + {PRIOR_DAYS})"
-    model.child("levels").replace(sums.withColumn("typical_level", typical).select(*keys, *named(level=level), "typical_level"))
+    fit = partial(_fit_day_factor, features=list(features))
+    coefficients = fit_each_series(days, [], ["y", "exposure", *features], fit, COEFFICIENTS_SCHEMA)
+    model.child("coefficients").replace(coefficients)
+    model.child("levels").replace(_levels(series, keys, _day_factor(model)))
 
 
 def predict_pooled(model: Table, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``yhat`` from a stored model, and ``cold_start`` for stations that it has not seen."""
-    spark = frame.sparkSession
-    levels = model.child("levels").read(spark)
-    factor = _day_factor(model.child("coefficients").read(spark))
-    return (
-        frame.join(levels.drop("typical_level"), list(keys), "left")
-        .withColumn("typical_level", levels.selectExpr("max(typical_level)").scalar())
-        .select(*frame.columns, *named(cold_start="level IS NULL", yhat=f"coalesce(level, typical_level, 0) * {factor}"))
+    levels = model.child("levels").read()
+    level = F.coalesce("level", levels.agg(F.max("typical_level")).scalar(), F.lit(0.0))
+    return frame.join(broadcast_if_small(levels.select(*keys, "level")), list(keys), "left").select(
+        *frame.columns, F.isnull("level").alias("cold_start"), (level * _day_factor(model)).alias("yhat")
     )
 
 
-def _fit_day_factor(days: Columns) -> Iterator[dict]:
+def _day_features() -> dict[str, Column]:
+    years, weekday = F.datediff("ds", F.lit(GROWTH_ORIGIN)) / YEAR_DAYS, F.weekday("ds")
+    return {
+        "years": years,
+        **{f"weekday_{day}": (weekday == day).cast("double") for day in range(1, 7)},
+        **{f"sine_{cycles}": F.sin(2 * math.pi * cycles * years) for cycles in (1, 2)},
+        **{f"cosine_{cycles}": F.cos(2 * math.pi * cycles * years) for cycles in (1, 2)},
+        "rain": F.log1p(F.greatest("prcp", F.lit(0))),
+        "warmth": F.col("tavg") / 10,
+        "is_holiday": F.col("holiday"),
+    }
+
+
+def _fit_day_factor(days: Columns, features: list[str]) -> Iterator[dict]:
     if days["y"].max() > 0:
-        beta = poisson(np.column_stack([days[name] for name in DAY_FEATURES]), days["y"], days["exposure"])
-        yield from ({"feature": name, "coef": coef} for name, coef in zip(["intercept", *DAY_FEATURES], beta))
+        beta = poisson(np.column_stack([days[name] for name in features]), days["y"], days["exposure"])
+        yield from ({"feature": name, "coef": coef} for name, coef in zip([INTERCEPT, *features], beta))
 
 
-def _day_factor(coefficients: DataFrame) -> str:
-    """The stored coefficients, one row per feature, as a SQL expression."""
-    features = {"intercept": "1", **DAY_FEATURES}
-    terms = [f"{coef!r}D * ({features[feature]})" for feature, coef in coefficients.collect()]
-    return f"exp({' + '.join(terms) or '0'})"
+def _day_factor(model: Table) -> Column:
+    return F.exp(linear_predictor(model.child("coefficients"), _day_features()))
+
+
+def _levels(series: DataFrame, keys: Sequence[str], day_factor: Column) -> DataFrame:
+    age = F.datediff(F.max("ds").over(Window.partitionBy(*keys)), "ds")
+    weight = F.col("weight")
+    sums = (
+        series.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+        .groupBy(*keys)
+        .agg(F.sum(weight * F.col("y")).alias("hires"), F.sum(weight * day_factor).alias("days"))
+    )
+    typical = F.percentile_approx(F.try_divide("hires", "days"), 0.5)
+    level = (F.col("hires") + PRIOR_DAYS * F.col("typical_level")) / (F.col("days") + PRIOR_DAYS)
+    return with_overall(sums, "typical_level", typical).select(*keys, level.alias("level"), "typical_level")

@@ -4,34 +4,28 @@ Unless a query says otherwise, models are fitted before ``CUTOFF`` and judged on
 follow, with the weather as it was observed. Stored tables go to the cluster's shared folder.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive, backtests, baselines, duration, effects, frames, planning, pooled
-from pedalflow.forecasting.additive import ModelSpec
+from pedalflow.forecasting.additive import INTERVAL
 from pedalflow.forecasting.refresh import refresh_models
-from pedalflow.forecasting.study import CUTOFF, HORIZON, INTERVAL, Study, run_backtest, run_study
+from pedalflow.forecasting.spec import CUTOFF, HORIZON, ModelSpec
+from pedalflow.forecasting.study import Backtest, Study, run_backtest, run_study
 from pedalflow.functions.accuracy import smape
-from pedalflow.functions.dates import date_literal, date_text
-from pedalflow.functions.sql import named, over
+from pedalflow.functions.dates import date_text
 from pedalflow.operators.holidays import extend_calendar
-from pedalflow.operators.rollup import daily_totals
-from pedalflow.operators.series import (
-    attach_actuals,
-    attach_regressors,
-    demand_series,
-    extend_dates,
-    split_at,
-    train_and_holdout,
-)
-from pedalflow.operators.trips import split_newest_extract
+from pedalflow.operators.rollup import daily_totals, sum_hires
+from pedalflow.operators.series import attach_actuals, attach_regressors, split_at, train_and_holdout
+from pedalflow.operators.trips import split_off_extract
 from pedalflow.plans.datasets import Datasets
 from pedalflow.runtime import checkpointed
 from pedalflow.schemas import REGRESSORS, ROUTE, STATION
 from pedalflow.sources.tables import Table
 
-CITY = ("area",)
 ROLLING_CUTOFFS = (date(2021, 4, 1), date(2021, 7, 1), date(2021, 10, 1), date(2022, 1, 1))
 ROLLING_DAYS = 90
 VALIDATION_START = date(2021, 10, 1)
@@ -53,15 +47,16 @@ def holiday_calendar_extend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station's training rows and its first ``HORIZON`` holdout rows, with the date as text."""
+    """Every station's training rows and its first 250 holdout rows, with the date as text."""
     rows = train_and_holdout(Datasets(spark, data_dir).series(STATION), STATION, CUTOFF, HORIZON)
-    return rows.selectExpr(*STATION, f"{date_text('ds')} AS ds", "split", "row_no", "y", *REGRESSORS)
+    return rows.select(*STATION, date_text("ds").alias("ds"), "split", "row_no", "y", *REGRESSORS)
 
 
 def prediction_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's dates to predict, its history plus the horizon, with their regressors."""
     data = Datasets(spark, data_dir)
-    return _prediction_frame(data, data.series(STATION)).select(*STATION, "ds", "is_future", *REGRESSORS)
+    frame = frames.build_frame(data.series(STATION), data.regressors, STATION, CUTOFF, HORIZON)
+    return frame.select(*STATION, "ds", "is_future", *REGRESSORS)
 
 
 def prediction_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,54 +66,57 @@ def prediction_frame_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole forecast study on city-wide hires: each horizon day beside its actual, and the overall SMAPE."""
+    """The whole forecast study on city-wide hires: each horizon day beside its actual, and the SMAPE."""
     horizon = _city_study(Datasets(spark, data_dir)).forecast.where("is_future")
-    return horizon.selectExpr("ds", "y", *INTERVAL, f"{smape()} {over(CITY)} AS smape")
+    return horizon.select("ds", "y", *INTERVAL, horizon.agg(smape()).scalar().alias("smape"))
 
 
 def city_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city-wide fit and forecast with actuals, interval and components: the data behind the study's charts."""
-    return _city_study(Datasets(spark, data_dir)).forecast.drop(*CITY, "y_mean")
+    """The city-wide fit and forecast with actuals, interval and components, ready to be charted."""
+    return _city_study(Datasets(spark, data_dir)).forecast.drop("y_mean")
 
 
 def station_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's holdout accuracy against that of predicting its training mean."""
     data, folder = Datasets(spark, data_dir), Table.scratch(spark, "station-backtest")
-    folder.child("series").replace(data.series(STATION))
-    return run_backtest(spark, folder.child("series"), STATION, data.regressors, folder, CUTOFF, HORIZON).scores
+    series = folder.child("series")
+    series.replace(data.series(STATION))
+    return run_backtest(series, data.regressors, folder, Backtest(STATION, CUTOFF, HORIZON)).scores
 
 
 def station_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of the stored station models: their training rows, regressor effects and training error."""
+    training = ("train_days", "first_ds", "last_ds", "y_mean", "y_std")
+    coefficients = (f"{name}_coef" for name in REGRESSORS)
     models = _stored_models(Datasets(spark, data_dir).series(STATION))
-    coefficients = [f"{name}_coef" for name in REGRESSORS]
-    return models.select(*STATION, "train_days", "first_ds", "last_ds", "y_mean", "y_std", *coefficients, "train_rmse")
+    return models.select(*STATION, *training, *coefficients, "train_rmse")
 
 
 def station_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored forecast of every station with 80% intervals, made from stored models, beside the actuals."""
+    """The stored forecast of every station with 80% intervals, made from stored models, and the actuals."""
     forecast = _station_forecast(Datasets(spark, data_dir), trend_uncertainty=False)
     return Table.scratch(spark, "station-forecast").store(forecast.select(*STATION, "ds", "y", *INTERVAL))
 
 
 def forecast_trend_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station forecasts whose 80% intervals widen with the horizon, with the two sources of doubt apart."""
-    return _station_forecast(Datasets(spark, data_dir), trend_uncertainty=True).selectExpr(
-        *STATION, "ds", "datediff(ds, last_ds) AS days_ahead", "y", *INTERVAL, "noise_std", "trend_std"
-    )
+    forecast = _station_forecast(Datasets(spark, data_dir), trend_uncertainty=True)
+    return forecast.select(*STATION, "ds", "days_ahead", "y", *INTERVAL, "noise_std", "trend_std")
 
 
 def forecast_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error, bias and interval coverage of the station forecasts by weeks ahead, to see how far to trust them."""
-    return backtests.accuracy_by_week_ahead(_station_forecast(Datasets(spark, data_dir), trend_uncertainty=True))
+    """Error, bias and coverage of the station forecasts by weeks ahead, to see how far to trust them."""
+    forecast = _station_forecast(Datasets(spark, data_dir), trend_uncertainty=True)
+    return backtests.accuracy_by_week_ahead(forecast)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's fit and forecast as trend, weekly, yearly, weather and holiday effects."""
     data = Datasets(spark, data_dir)
     series = _station_series(data)
-    forecast = additive.predict(_stored_models(series), _prediction_frame(data, series), STATION)
-    return forecast.select(*STATION, "ds", *REGRESSORS, *additive.component_names(ModelSpec()), "yhat")
+    frame = frames.build_frame(series, data.regressors, STATION, CUTOFF, HORIZON)
+    forecast = additive.predict(_stored_models(series), frame, STATION)
+    return forecast.select(*STATION, "ds", *REGRESSORS, *ModelSpec().components, "yhat")
 
 
 def future_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,28 +127,25 @@ def future_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     models = _stored_models(data.series(STATION), before=date.max)
     outlook = attach_regressors(data.weather_days.select("ds"), data.regressors)
-    forecast = planning.forecast_ahead(models, outlook, STATION, HORIZON)
-    return Table.scratch(spark, "future-forecast").store(
-        forecast.select(*STATION, "ds", "days_ahead", *REGRESSORS, *INTERVAL)
-    )
+    forecast = additive.with_interval(planning.forecast_ahead(models, outlook, HORIZON))
+    columns = [*STATION, "ds", "days_ahead", *REGRESSORS, *INTERVAL]
+    return Table.scratch(spark, "future-forecast").store(forecast.select(*columns))
 
 
 def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station forecasts for the ``HORIZON`` days from the cutoff, scaled to add up to the city's forecast."""
+    """Station forecasts for the 250 days from the cutoff, scaled to add up to the city's forecast."""
     data = Datasets(spark, data_dir)
     totals = checkpointed(daily_totals(data.dated_trips, STATION).drop("total_duration"))
-    series = demand_series(totals, data.weather_days, data.bank_holidays, STATION)
-    city_totals = totals.groupBy("start_date").agg(*named(hire_count="sum(hire_count)"))
-    city_series = _as_city(demand_series(city_totals, data.weather_days, data.bank_holidays))
+    stations, city = data.series_of(totals, STATION), data.series_of(sum_hires(totals))
 
-    def from_cutoff(models: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        days = f"sequence({date_literal(CUTOFF)}, {date_literal(CUTOFF + timedelta(HORIZON - 1))})"
-        frame = attach_regressors(models.selectExpr(*keys, f"explode({days}) AS ds"), data.regressors)
-        return additive.predict(models, frame, keys).select(*keys, "ds", "yhat")
+    def from_cutoff(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+        eve = F.lit(CUTOFF - timedelta(1))
+        forecast = additive.forecast(_stored_models(series, keys), data.regressors, HORIZON, after=eve)
+        return forecast.select(*keys, "ds", "yhat")
 
-    parts = attach_actuals(from_cutoff(_stored_models(series), STATION), split_at(series, CUTOFF)[1], STATION)
-    whole = from_cutoff(_stored_models(city_series, CITY), CITY)
-    return planning.reconcile(parts, whole).select(*STATION, "ds", "y", "base_yhat", "city_yhat", "yhat")
+    reconciled = planning.reconcile(from_cutoff(stations, STATION), from_cutoff(city, keys=()))
+    compared = attach_actuals(reconciled, split_at(stations, CUTOFF)[1], STATION)
+    return compared.select(*STATION, "ds", "y", "base_yhat", "city_yhat", "yhat")
 
 
 def pooled_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +158,12 @@ def pooled_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station model table after the newest extract has arrived, showing which models had to be refitted."""
+    """The station model table after the newest extract has arrived, showing which models were refitted."""
     data, table = Datasets(spark, data_dir), Table.scratch(spark, "refreshed-models")
     per_file = checkpointed(daily_totals(data.dated_trips, [*STATION, "source_file"]).drop("total_duration"))
-    for arrived in (split_newest_extract(per_file, data.newest_extract)[0], per_file):
-        totals = arrived.groupBy("start_date", *STATION).agg(*named(hire_count="sum(hire_count)"))
-        models = refresh_models(demand_series(totals, data.weather_days, data.bank_holidays, STATION), STATION, table)
+    history, _ = split_off_extract(per_file, data.newest_extract)
+    refresh_models(data.series_of(sum_hires(history, STATION), STATION), STATION, table)
+    models = refresh_models(data.series_of(sum_hires(per_file, STATION), STATION), STATION, table)
     return models.select(*STATION, "action", "train_days", "last_ds", "y_std", "train_rmse")
 
 
@@ -176,7 +171,8 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's accuracy from four cutoffs a quarter apart, to see whether it holds across seasons."""
     series = _station_series(Datasets(spark, data_dir))
     forecast = backtests.rolling_origin_forecast(series, STATION, ROLLING_CUTOFFS, ROLLING_DAYS)
-    return backtests.score(Table.scratch(spark, "rolling-forecast").store(forecast), [*STATION, "cutoff", "train_days"])
+    stored = Table.scratch(spark, "rolling-forecast").store(forecast)
+    return backtests.score(stored, [*STATION, "cutoff", "train_days"])
 
 
 def regressor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +181,11 @@ def regressor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's validation error by trend flexibility and yearly detail. The chosen settings are stored."""
+    """Each station's validation error by trend flexibility and yearly detail. The choices are stored."""
     series, folder = _station_series(Datasets(spark, data_dir)), Table.scratch(spark, "tuning")
     errors = folder.child("errors").store(backtests.tune(series, STATION, VALIDATION_START, CUTOFF))
-    folder.child("settings").replace(errors.where("chosen").select(*STATION, "changepoints", "yearly_harmonics"))
+    chosen = errors.where("chosen").select(*STATION, "changepoints", "yearly_harmonics")
+    folder.child("settings").replace(chosen)
     return errors
 
 
@@ -204,11 +201,12 @@ def linear_trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_changepoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each station's trend changed slope before the cutoff."""
-    return effects.sparse_trends(split_at(Datasets(spark, data_dir).series(STATION), CUTOFF)[0], STATION)
+    training, _ = split_at(Datasets(spark, data_dir).series(STATION), CUTOFF)
+    return effects.sparse_trends(training, STATION)
 
 
 def weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hires that each station gains or loses per millimetre of rain, per degree and on holidays, over all days."""
+    """Hires that each station gains or loses per millimetre of rain, per degree and on holidays."""
     return effects.linear_effects(Datasets(spark, data_dir).series(STATION), STATION)
 
 
@@ -220,10 +218,10 @@ def poisson_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected ride time of every trip from the cutoff on, from a stored model of the earlier ones."""
     data, model = Datasets(spark, data_dir), Table.scratch(spark, "duration-model")
-    is_training = f"date(start_date) < {date_literal(CUTOFF)}"
-    duration.train_duration_model(data.dated_trips.where(is_training), data.stations, data.weather_days, model)
-    later = data.dated_trips.where(f"NOT ({is_training})").select("rental_id", "start_date", *ROUTE, "duration")
-    return duration.predict_duration(model, later, data.stations, data.weather_days)
+    trips = data.dated_trips.select("rental_id", "start_date", *ROUTE, "duration")
+    is_training = F.to_date("start_date") < CUTOFF
+    duration.train_duration_model(trips.where(is_training), data.stations, data.weather_days, model)
+    return duration.predict_duration(model, trips.where(~is_training), data.stations, data.weather_days)
 
 
 def _station_series(data: Datasets) -> DataFrame:
@@ -231,26 +229,20 @@ def _station_series(data: Datasets) -> DataFrame:
     return Table.scratch(data.spark, "station-series").store(data.series(STATION))
 
 
-def _as_city(series: DataFrame) -> DataFrame:
-    return series.selectExpr(f"'city' AS {CITY[0]}", "*")
-
-
 def _city_study(data: Datasets) -> Study:
     folder = Table.scratch(data.spark, "city-study")
-    series = folder.child("series")
-    series.replace(_as_city(data.series()))
-    return run_study(data.spark, series, CITY, data.weather_days, data.bank_holidays, folder, CUTOFF, HORIZON)
+    series, test = folder.child("series"), Backtest(cutoff=CUTOFF, horizon=HORIZON)
+    series.replace(data.series())
+    return run_study(series, data.weather_days, data.bank_holidays, folder, test)
 
 
-def _stored_models(series: DataFrame, keys: tuple[str, ...] = STATION, before: date = CUTOFF) -> DataFrame:
-    return Table.scratch(series.sparkSession, "models").store(additive.fit(split_at(series, before)[0], keys))
-
-
-def _prediction_frame(data: Datasets, series: DataFrame) -> DataFrame:
-    return attach_regressors(extend_dates(split_at(series, CUTOFF)[0], STATION, HORIZON), data.regressors)
+def _stored_models(series: DataFrame, keys: Sequence[str] = STATION, before: date = CUTOFF) -> DataFrame:
+    training, _ = split_at(series, before)
+    return Table.scratch(series.sparkSession, "models").store(additive.fit(training, keys))
 
 
 def _station_forecast(data: Datasets, trend_uncertainty: bool) -> DataFrame:
-    series = _station_series(data)
-    forecast = backtests.horizon_forecast(_stored_models(series), data.regressors, STATION, HORIZON, trend_uncertainty)
-    return attach_actuals(forecast, split_at(series, CUTOFF)[1], STATION)
+    training, holdout = split_at(_station_series(data), CUTOFF)
+    predicted = additive.forecast(_stored_models(training), data.regressors, HORIZON)
+    forecast = additive.with_interval(predicted, trend_uncertainty=trend_uncertainty)
+    return attach_actuals(forecast, holdout, STATION)

@@ -6,34 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive
-from pedalflow.forecasting.additive import ModelSpec
+from pedalflow.forecasting.spec import ModelSpec
 from pedalflow.runtime import checkpointed
 from pedalflow.sources.tables import Table
 
 
-def refresh_models(series: DataFrame, keys: Sequence[str], table: Table, spec: ModelSpec = ModelSpec()) -> DataFrame:
+def refresh_models(
+    series: DataFrame, keys: Sequence[str], table: Table, spec: ModelSpec = ModelSpec()
+) -> DataFrame:
     """Make ``table`` equal a fresh fit of ``series`` and return it, with the ``action`` taken for each model.
 
     Every model stores a fingerprint of its training rows and settings. It is 'kept' while that matches, so
     late trips, revised weather and new settings all get it 'refitted' without the old series being stored.
     Other series are 'new', and models of series that are gone are dropped.
     """
-    series = checkpointed(series)
+    series, keys = checkpointed(series), list(keys)
     row_hash = F.xxhash64(F.lit(repr(spec)), "ds", "y", *spec.regressors)
     fingerprints = series.groupBy(*keys).agg(F.bit_xor(row_hash).alias("fingerprint"))
-
-    def fitted(wanted: DataFrame) -> DataFrame:
-        return additive.fit(series.join(wanted, list(keys), "left_semi"), keys, spec).join(wanted, list(keys))
-
-    if not table.exists(series.sparkSession):
-        return table.store(fitted(fingerprints.selectExpr("*", "'new' AS action")))
-
-    stored = table.read(series.sparkSession)
-    action = "CASE WHEN fingerprint = known THEN 'kept' WHEN known IS NULL THEN 'new' ELSE 'refitted' END"
-    actions = checkpointed(
-        fingerprints.join(stored.select(*keys, F.expr("fingerprint AS known")), list(keys), "left").selectExpr(
-            "* EXCEPT (known)", f"{action} AS action"
-        )
+    if not table.exists():
+        models = additive.fit(series, keys, spec).join(fingerprints, keys)
+        return table.store(models.withColumn("action", F.lit("new")))
+
+    stored = table.read()
+    known = stored.select(*keys, F.col("fingerprint").alias("known"))
+    action = (
+        F.when(F.isnull("known"), "new")
+        .when(F.col("known") == F.col("fingerprint"), "kept")
+        .otherwise("refitted")
     )
-    kept = stored.drop("fingerprint", "action").join(actions.where("action = 'kept'"), list(keys))
-    return table.store(checkpointed(kept.unionByName(fitted(actions.where("action != 'kept'")))))
+    actions = checkpointed(fingerprints.join(known, keys, "left").withColumn("action", action).drop("known"))
+    kept = stored.drop("fingerprint", "action").join(actions.where("action = 'kept'"), keys)
+    changed = actions.where("action != 'kept'")
+    fitted = additive.fit(series.join(changed, keys, "left_semi"), keys, spec).join(changed, keys)
+    # The kept models are copied out before their table is overwritten.
+    return table.store(checkpointed(kept.unionByName(fitted)))

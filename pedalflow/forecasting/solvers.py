@@ -1,4 +1,4 @@
-"""The two small optimisers that run inside tasks, each on one series of at most a row per day."""
+"""The small optimisers that run inside tasks, each on one series of at most a row per day."""
 
 import numpy as np
 
@@ -34,6 +34,30 @@ def lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray) -> np.ndarr
     return beta
 
 
+def sparse_posterior(
+    design: np.ndarray, y: np.ndarray, priors: np.ndarray, is_sparse: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The most probable coefficients of a linear model, their covariance and the deviation of its noise.
+
+    The first column must be the intercept, and ``priors`` are relative to the mean size of ``y``. A fit with
+    Gaussian priors throughout estimates the noise, which sets the weight of the priors against the data. The
+    final fit then gives the sparse columns a Laplace prior.
+    """
+    if y.min() == y.max():
+        return np.eye(len(priors))[0] * y[0], np.zeros((len(priors), len(priors))), 0.0
+    gram, moment, priors = design.T @ design, design.T @ y, priors * np.abs(y).mean()
+    precision = 1 / np.where(is_sparse, 2 * priors**2, priors**2)
+    variance = y.var(ddof=1)
+    for _ in range(2):
+        inverse = np.linalg.inv(gram + np.diag(variance * precision))
+        residuals = y - design @ (inverse @ moment)
+        free_rows = len(y) - np.sum(inverse * gram)
+        variance = max(residuals @ residuals / max(free_rows, 1e-6), 1e-8 * y.var())
+    ridge = np.diag(np.where(is_sparse, 0, variance * precision))
+    beta = lasso(gram + ridge, moment, np.where(is_sparse, variance / priors, 0))
+    return beta, variance * inverse, np.sqrt(variance)
+
+
 def poisson(features: np.ndarray, counts: np.ndarray, exposure: np.ndarray | float = 1.0) -> np.ndarray:
     """The intercept and slopes of a log-linear count model, with a unit ridge penalty on the slopes.
 

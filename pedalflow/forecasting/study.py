@@ -4,96 +4,100 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive
-from pedalflow.forecasting.additive import MIN_TRAIN_DAYS, ModelSpec
-from pedalflow.forecasting.backtests import horizon_forecast, score
-from pedalflow.functions.dates import date_literal
-from pedalflow.functions.sql import named
+from pedalflow.forecasting.additive import INTERVAL
+from pedalflow.forecasting.backtests import accuracy_measures
+from pedalflow.forecasting.frames import build_frame
+from pedalflow.forecasting.spec import CUTOFF, HORIZON, MIN_TRAIN_DAYS, ModelSpec
 from pedalflow.operators.holidays import flag_holidays
 from pedalflow.operators.profile import describe, missing_counts
-from pedalflow.operators.series import (
-    attach_actuals,
-    attach_regressors,
-    extend_dates,
-    fill_zero,
-    regressor_table,
-    split_at,
-)
+from pedalflow.operators.rollup import merge_rollups, sum_hires
+from pedalflow.operators.series import attach_actuals, demand_series, fill_zero, regressor_table, split_at
 from pedalflow.sources.tables import AnyTable, Table
 
-CUTOFF = date(2022, 1, 1)
-HORIZON = 250
-INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
+
+@dataclass(frozen=True)
+class Backtest:
+    """Which series to fit, on the days before ``cutoff``, and for how many days after those to predict."""
+
+    keys: Sequence[str] = ()
+    cutoff: date = CUTOFF
+    horizon: int = HORIZON
+    spec: ModelSpec = ModelSpec()
 
 
 @dataclass(frozen=True)
 class Study:
-    """The tables of a finished study. ``forecast`` has the actual ``y``, and ``scores`` one row per series."""
+    """The tables of a finished study. ``forecast`` has the actual ``y`` and ``scores`` one row per series."""
 
     models: DataFrame
     forecast: DataFrame
     scores: DataFrame
 
 
-def run_backtest(
-    spark: SparkSession,
-    series_table: AnyTable,
-    keys: Sequence[str],
-    regressors: DataFrame,
-    output: Table,
-    cutoff: date = CUTOFF,
-    horizon: int = HORIZON,
-    spec: ModelSpec = ModelSpec(),
-) -> Study:
-    """Fit every series before the cutoff and score the ``horizon`` days after its last training day.
+def run_backtest(series_table: AnyTable, regressors: DataFrame, output: Table, test: Backtest) -> Study:
+    """Fit every series before the cutoff and score the horizon after its last training day.
 
-    Stores ``models`` and the horizon's ``forecast`` under ``output``. ``regressors`` holds the observed values
-    by date. A series that is too short to fit is reported in the scores and does not fail the job.
+    Stores ``models`` and the horizon's ``forecast`` under ``output``. ``regressors`` holds the observed
+    values by date. A series that is too short to fit is reported in the scores and does not fail the job.
     """
-    series = series_table.read(spark)
-    models = output.child("models").store(additive.fit(series, keys, replace(spec, train_before=cutoff)))
-    compared = attach_actuals(horizon_forecast(models, regressors, keys, horizon), series, keys)
-    forecast = output.child("forecast").store(compared.select(*keys, "ds", "y", *INTERVAL, "y_mean"))
-    return Study(models, forecast, _series_scores(series, forecast, keys, cutoff))
+    series = series_table.read()
+    training, holdout = split_at(series, test.cutoff)
+    models = output.child("models").store(additive.fit(training, test.keys, test.spec))
+    predicted = additive.with_interval(additive.forecast(models, regressors, test.horizon))
+    compared = attach_actuals(predicted, holdout, test.keys)
+    forecast = output.child("forecast").store(compared.select(*test.keys, "ds", "y", *INTERVAL, "y_mean"))
+    return Study(models, forecast, _scores(series, forecast, test))
 
 
 def run_study(
-    spark: SparkSession,
-    series_table: AnyTable,
-    keys: Sequence[str],
-    weather_days: DataFrame,
-    holidays: DataFrame,
-    output: Table,
-    cutoff: date = CUTOFF,
-    horizon: int = HORIZON,
-    spec: ModelSpec = ModelSpec(),
+    series_table: AnyTable, weather_days: DataFrame, holidays: DataFrame, output: Table, test: Backtest
 ) -> Study:
     """A backtest with everything needed to inspect it.
 
-    Stores under ``output`` the ``statistics`` and ``missing`` counts of the series as it was stored; then, with
-    missing values set to zero and holidays flagged, the ``models`` and a ``forecast`` with its components for
-    the training days and the horizon (``is_future``).
+    Stores under ``output`` the ``profile`` of the series as it was stored. Then, with missing values set to
+    zero and holidays flagged, it stores the ``models`` and a ``forecast`` with its components for the
+    training days and the horizon (``is_future``).
     """
-    stored = series_table.read(spark)
+    stored, keys, spec = series_table.read(), test.keys, test.spec
     measures = [name for name in ("y", *spec.regressors) if name in stored.columns]
-    output.child("statistics").replace(describe(stored, measures))
-    output.child("missing").replace(missing_counts(stored))
+    missing = missing_counts(stored.select(*measures)).select("column_name", "total_rows", "missing")
+    output.child("profile").replace(missing.join(describe(stored, measures), "column_name"))
 
     series = flag_holidays(fill_zero(stored, measures), holidays)
-    training, _ = split_at(series, cutoff)
+    training, _ = split_at(series, test.cutoff)
     models = output.child("models").store(additive.fit(training, keys, spec))
-    frame = attach_regressors(extend_dates(training, keys, horizon), regressor_table(weather_days, holidays))
-    columns = [*keys, "ds", "is_future", "y", *spec.regressors, *additive.component_names(spec), *INTERVAL, "y_mean"]
-    compared = attach_actuals(additive.predict(models, frame, keys), series, keys)
+    frame = build_frame(series, regressor_table(weather_days, holidays), keys, test.cutoff, test.horizon)
+    compared = attach_actuals(additive.with_interval(additive.predict(models, frame, keys)), series, keys)
+    columns = [*keys, "ds", "is_future", "y", *spec.regressors, *spec.components, *INTERVAL, "y_mean"]
     forecast = output.child("forecast").store(compared.select(*columns))
-    return Study(models, forecast, _series_scores(series, forecast.where("is_future"), keys, cutoff))
+    return Study(models, forecast, _scores(series, forecast.where("is_future"), test))
 
 
-def _series_scores(series: DataFrame, forecast: DataFrame, keys: Sequence[str], cutoff: date) -> DataFrame:
-    train_days = f"count_if(ds < {date_literal(cutoff)} AND y IS NOT NULL)"
-    sizes = series.groupBy(*keys).agg(
-        *named(status=f"if({train_days} < {MIN_TRAIN_DAYS}, 'too_short', 'ok')", train_days=train_days)
+def study_daily_table(
+    daily_table: AnyTable, weather_days: DataFrame, holidays: DataFrame, output: Table, test: Backtest
+) -> Study:
+    """Run the study on what the loads have stored, without rereading trips.
+
+    Adds the ``series`` and the ``scores`` to the tables under ``output``.
+    """
+    totals, series = sum_hires(merge_rollups(daily_table.read()), test.keys), output.child("series")
+    series.replace(demand_series(totals, weather_days, holidays, test.keys))
+    study = run_study(series, weather_days, holidays, output, test)
+    return replace(study, scores=output.child("scores").store(study.scores))
+
+
+def _scores(series: DataFrame, forecast: DataFrame, test: Backtest) -> DataFrame:
+    """One aggregation over the series' rows and the predictions, so that series without any still appear."""
+    is_training = (F.col("ds") < test.cutoff) & F.isnotnull("y")
+    train_days = F.count_if("is_training")
+    status = F.when(train_days < MIN_TRAIN_DAYS, "too_short").otherwise("ok")
+    return (
+        series.select(*test.keys, is_training.alias("is_training"))
+        .unionByName(forecast, allowMissingColumns=True)
+        .groupBy(*test.keys)
+        .agg(status.alias("status"), train_days.alias("train_days"), *accuracy_measures())
     )
-    return sizes.join(score(forecast, keys), list(keys), "left").fillna(0, ["scored_days"])

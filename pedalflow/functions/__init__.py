@@ -1,6 +1,15 @@
-"""Scalar and aggregate expressions.
+"""Scalar and aggregate column expressions.
 
-Each function takes Spark SQL text, usually a column name, and returns Spark SQL text for ``selectExpr``,
-``where``, ``F.expr`` or ``spark.sql``. Only built-in functions are used, so rows stay in the JVM, and no
-result depends on the session's time zone or ANSI mode.
+Each function takes columns or column names and returns a column. Only built-in functions are used, so rows
+stay in the JVM, and no result depends on the session's time zone or ANSI mode.
 """
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value

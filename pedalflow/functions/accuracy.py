@@ -1,22 +1,31 @@
 """Forecast accuracy. The aggregates skip rows that lack the actual or the prediction."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def percent_error(actual: str = "y", predicted: str = "yhat") -> str:
+from pedalflow.functions import ColumnOrName, as_column
+
+
+def percent_error(actual: ColumnOrName = "y", predicted: ColumnOrName = "yhat") -> Column:
     """Absolute error as a percentage of the two values' mean size: 0 to 200, and 0 when both are 0."""
-    size = f"(abs({actual}) + abs({predicted}))"
-    return f"CASE WHEN {size} = 0 THEN 0D ELSE 200D * (abs({actual} - {predicted}) / {size}) END"
+    size = F.abs(actual) + F.abs(predicted)
+    return F.when(size == 0, 0.0).otherwise(200 * (_absolute_error(actual, predicted) / size))
 
 
-def smape(actual: str = "y", predicted: str = "yhat") -> str:
+def smape(actual: ColumnOrName = "y", predicted: ColumnOrName = "yhat") -> Column:
     """Symmetric mean absolute percentage error."""
-    return f"avg({percent_error(actual, predicted)})"
+    return F.avg(percent_error(actual, predicted))
 
 
-def mae(actual: str = "y", predicted: str = "yhat") -> str:
+def mae(actual: ColumnOrName = "y", predicted: ColumnOrName = "yhat") -> Column:
     """Mean absolute error."""
-    return f"avg(abs({actual} - {predicted}))"
+    return F.avg(_absolute_error(actual, predicted))
 
 
-def rmse(actual: str = "y", predicted: str = "yhat") -> str:
+def rmse(actual: ColumnOrName = "y", predicted: ColumnOrName = "yhat") -> Column:
     """Root mean squared error."""
-    return f"sqrt(avg(pow({actual} - {predicted}, 2)))"
+    return F.sqrt(F.avg(F.pow(_absolute_error(actual, predicted), 2)))
+
+
+def _absolute_error(actual: ColumnOrName, predicted: ColumnOrName) -> Column:
+    return F.abs(as_column(actual) - as_column(predicted))

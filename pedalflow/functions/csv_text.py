@@ -1,35 +1,36 @@
 """CSV held in a column, where ``from_csv`` does not apply because every file has its own width."""
 
-BYTE_ORDER_MARK = r"\A\x{FEFF}"
-LINE_BREAKS = r"(?:\r?\n)++"
-FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
-# One field and the comma after it. Possessive quantifiers keep the match linear on long fields.
-FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from pedalflow.functions import ColumnOrName
 
-def header_line(content: str) -> str:
-    """The first non-empty line, without a byte order mark; null if there is none."""
-    return f"nullif(regexp_extract({content}, r'{FIRST_LINE}', 1), '')"
+BYTE_ORDER_MARK = r"\A\x{FEFF}"
+LINE_BREAK = r"\r?\n"
+FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+# One field and the comma after it; the group is the field without its outer quotes. Possessive quantifiers
+# keep the match linear on long fields.
+FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|[^,]*+)"?,'
 
 
-def lines(content: str) -> str:
-    """All non-empty lines, the header first."""
-    text = f"regexp_replace({content}, r'{BYTE_ORDER_MARK}', '')"
-    return f"array_remove(split({text}, r'{LINE_BREAKS}'), '')"
+def lines(content: ColumnOrName) -> Column:
+    """All non-empty lines, the header first, without a byte order mark."""
+    return F.array_remove(F.split(F.regexp_replace(content, BYTE_ORDER_MARK, ""), LINE_BREAK), "")
 
 
-def raw_fields(line: str) -> str:
-    """The fields of one line, still quoted. Empty fields count, trailing ones too."""
-    return f"regexp_extract_all(concat({line}, ','), r'{FIELD}', 1)"
+def fields(line: ColumnOrName) -> Column:
+    """The fields of one line, with inner quotes still doubled. Empty fields count, trailing ones too."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD))
 
 
-def field_value(field: str) -> str:
-    """A field without its quoting, untrimmed; null if it is empty."""
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {is_quoted} THEN {unquoted} ELSE {field} END"""
+def field_value(field: ColumnOrName) -> Column:
+    """The untrimmed text that a field stands for; null if it is empty."""
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
 
 
-def header_names(line: str) -> str:
-    """The column names of a header line in lower case, with '' for an unnamed column."""
-    return f"transform({raw_fields(line)}, field -> coalesce(lower({field_value('field')}), ''))"
+def header_names(content: ColumnOrName) -> Column:
+    """The fields of the first non-empty line with ASCII letters in lower case; null without such a line."""
+    header = F.nullif(F.regexp_extract(content, FIRST_LINE, 1), F.lit(""))
+    return fields(F.translate(header, ascii_uppercase, ascii_lowercase))

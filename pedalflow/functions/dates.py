@@ -1,52 +1,61 @@
 """Calendar arithmetic on dates and wall-clock times."""
 
-from datetime import date
-
-MINUTES_PER_DAY = 1440
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from pedalflow.functions import ColumnOrName, as_column
 
-def date_literal(day: date) -> str:
-    """A Python date as a SQL literal."""
-    return f"DATE '{day.isoformat()}'"
+MINUTES_PER_DAY = 1440
 
 
-def date_text(day: str) -> str:
+def date_text(day: ColumnOrName) -> Column:
     """``yyyy-MM-dd``, which sorts like the date itself."""
-    return f"string(date({day}))"
+    return F.to_date(day).cast("string")
 
 
-def month_text(day: str) -> str:
+def month_text(day: ColumnOrName) -> Column:
     """``yyyy-MM``."""
-    return f"left({date_text(day)}, 7)"
+    return date_text(day).substr(1, 7)
 
 
-def year_text(day: str) -> str:
+def year_text(day: ColumnOrName) -> Column:
     """``yyyy``."""
-    return f"left({date_text(day)}, 4)"
+    return date_text(day).substr(1, 4)
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the month, a cheaper grouping key than its text."""
-    return f"trunc(date({day}), 'month')"
+    return F.trunc(F.to_date(day), "month")
 
 
-def is_weekend(day: str) -> str:
+def is_weekend(day: ColumnOrName) -> Column:
     """True on Saturdays and Sundays."""
-    return f"(weekday({day}) >= 5)"
+    return F.weekday(day) >= 5
 
 
-def epoch_minute(time: str) -> str:
+def epoch_minute(time: ColumnOrName) -> Column:
     """Wall-clock minutes since 1970, so that differences ignore daylight saving."""
-    return f"bigint(CAST({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS INTERVAL MINUTE))"
+    return (as_column(time) - _epoch()).cast("interval minute").cast("bigint")
+
+
+def time_of_minute(minute: ColumnOrName) -> Column:
+    """The inverse of ``epoch_minute``."""
+    return _epoch() + as_column(minute).cast("interval minute")
 
 
-def easter_sunday(year: str) -> str:
+def easter_sunday(year: ColumnOrName) -> Column:
     """Gregorian Easter: the first Sunday after the paschal full moon, which follows from the epact."""
-    golden_number = f"({year} % 19 + 1)"
-    century = f"({year} div 100 + 1)"
-    skipped_leap_days = f"(3 * {century} div 4 - 12)"
-    moon_correction = f"((8 * {century} + 5) div 25 - 5)"
-    epact = f"pmod(11 * {golden_number} + 20 + {moon_correction} - {skipped_leap_days}, 30)"
-    adjusted = f"{epact} + int({epact} = 24 OR ({epact} = 25 AND {golden_number} > 11))"
-    full_moon = f"date_add(make_date({year}, 3, 21), int(pmod(23 - ({adjusted}), 30)))"
-    return f"next_day({full_moon}, 'Sunday')"
+    year = as_column(year)
+    golden_number = year % 19 + 1
+    century = F.floor(year / 100) + 1
+    skipped_leap_days = F.floor(3 * century / 4) - 12
+    moon_correction = F.floor((8 * century + 5) / 25) - 5
+    epact = F.pmod(11 * golden_number + 20 + moon_correction - skipped_leap_days, 30)
+    is_shifted = (epact == 24) | ((epact == 25) & (golden_number > 11))
+    days_to_full_moon = F.pmod(23 - epact - is_shifted.cast("int"), 30).cast("int")
+    equinox = F.make_date(year, F.lit(3), F.lit(21))
+    return F.next_day(F.date_add(equinox, days_to_full_moon), "Sunday")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -1,40 +1,47 @@
 """Station positions, which the tables store as the text ``"<latitude>, <longitude>"``."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pedalflow.functions import ColumnOrName, as_column
 from pedalflow.functions.parsing import NUMBER_PATTERN, readable_number
 
 EARTH_RADIUS_KM = 6371
+SEPARATOR = ", "
 
 
-def location_text(latitude: str, longitude: str) -> str:
+def location_text(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
     """Both coordinates verbatim; null if either is null."""
-    return f"concat({latitude}, ', ', {longitude})"
+    return F.concat(latitude, F.lit(SEPARATOR), longitude)
 
 
-def plain_decimal(text: str) -> str:
+def plain_decimal(text: ColumnOrName) -> Column:
     """A readable number in its shortest plain form: ``51.500`` gives ``51.5`` and ``+0`` gives ``0.0``.
 
     The digits are trimmed as text, because Spark prints a double near zero with an exponent.
     """
-    trimmed = rf"regexp_replace({text}, r'^ *\+?(-?)0*(\d+)\.?(\d*?)0* *\z', '$1$2.$3')"
-    return rf"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN regexp_replace({trimmed}, r'\.\z', '.0') END"
+    trimmed = F.regexp_replace(text, r"^ *\+?(-?)0*(\d+)\.?(\d*?)0* *\z", "$1$2.$3")
+    return F.when(as_column(text).rlike(NUMBER_PATTERN), F.regexp_replace(trimmed, r"\.\z", ".0"))
 
 
-def latitude_of(location: str) -> str:
+def latitude_of(location: ColumnOrName) -> Column:
     """The number before the first separator of a location."""
-    return readable_number(f"substring_index({location}, ', ', 1)")
+    return readable_number(F.substring_index(location, SEPARATOR, 1))
 
 
-def longitude_of(location: str) -> str:
+def longitude_of(location: ColumnOrName) -> Column:
     """The number after the first separator of a location."""
-    return readable_number(f"get(split({location}, ', ', 2), 1)")
-
-
-def great_circle_km(from_latitude: str, from_longitude: str, to_latitude: str, to_longitude: str) -> str:
-    """Haversine distance between two positions in degrees; null if a coordinate is null."""
-    haversine = (
-        f"pow(sin(radians({to_latitude} - {from_latitude}) / 2), 2)"
-        f" + cos(radians({from_latitude})) * cos(radians({to_latitude}))"
-        f" * pow(sin(radians({to_longitude} - {from_longitude}) / 2), 2)"
-    )
-    angle = f"2 * asin(sqrt(least(1D, greatest(0D, {haversine}))))"
-    return f"CASE WHEN ({haversine}) IS NOT NULL THEN {EARTH_RADIUS_KM} * {angle} END"
+    return readable_number(F.get(F.split(location, SEPARATOR, 2), 1))
+
+
+def great_circle_km(origin: Column, destination: Column) -> Column:
+    """Haversine distance between two structs of ``latitude`` and ``longitude``; null if any part is null."""
+
+    def haversine(coordinate: str) -> Column:
+        return F.pow(F.sin(F.radians(destination[coordinate] - origin[coordinate]) / 2), 2)
+
+    narrowing = F.cos(F.radians(origin["latitude"])) * F.cos(F.radians(destination["latitude"]))
+    central = haversine("latitude") + narrowing * haversine("longitude")
+    # Rounding can push the value just outside 0 to 1.
+    clamped = F.least(F.greatest(central, F.lit(0.0)), F.lit(1.0))
+    return F.when(central.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamped)))

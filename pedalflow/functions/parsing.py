@@ -1,41 +1,46 @@
 """Strict readers for CSV text. A value in any other form reads as null and never fails a job."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pedalflow.functions import ColumnOrName, as_column
+
 # Java patterns for dd/MM/yyyy HH:mm, yyyy-MM-dd and a plain decimal number padded with spaces.
 TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d\z"
 DATE_PATTERN = r"^(?!0000)\d\d\d\d-\d\d-\d\d\z"
 NUMBER_PATTERN = r"^ *[+-]?\d+(?:\.\d*)? *\z"
 
 
-def _if_matches(text: str, pattern: str, value: str) -> str:
-    return f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END"
-
-
-def readable_time(text: str) -> str:
+def readable_time(text: ColumnOrName) -> Column:
     """Wall-clock time from exactly ``dd/MM/yyyy HH:mm``.
 
-    The text is cast in ISO order, because Spark's lenient pattern parser goes through the session's zone
-    and would move times that fall into a daylight-saving gap.
+    The text is cast in ISO order, because ``try_to_timestamp`` goes through the session's zone and would
+    move times that fall into a daylight-saving gap.
     """
-    year, month, day, clock = (f"substr({text}, {span})" for span in ("7, 4", "4, 2", "1, 2", "11, 6"))
-    iso = f"concat({year}, '-', {month}, '-', {day}, {clock})"
-    return _if_matches(text, TIME_PATTERN, f"try_cast({iso} AS timestamp_ntz)")
+    text = as_column(text)
+    day_and_clock = F.concat(text.substr(1, 2), text.substr(11, 6))
+    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), day_and_clock)
+    return F.when(text.rlike(TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
-def readable_day(text: str) -> str:
+def readable_day(text: ColumnOrName) -> Column:
     """The calendar day of a readable time."""
-    return f"date({readable_time(text)})"
+    return F.to_date(readable_time(text))
 
 
-def readable_date(text: str) -> str:
+def readable_date(text: ColumnOrName) -> Column:
     """A real day from exactly ``yyyy-MM-dd``."""
-    return _if_matches(text, DATE_PATTERN, f"try_cast({text} AS date)")
+    text = as_column(text)
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
-def readable_number(text: str, data_type: str = "double") -> str:
+def readable_number(text: ColumnOrName, data_type: str = "double") -> Column:
     """A signed decimal number. Exponents, decimal commas, ``NaN`` and words are unreadable."""
-    return _if_matches(text, NUMBER_PATTERN, f"try_cast({text} AS {data_type})")
+    text = as_column(text)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(data_type))
 
 
-def readable_duration(text: str) -> str:
+def readable_duration(text: ColumnOrName) -> Column:
     """A readable number with its fraction cut off, if that fits 32 bits."""
-    return _if_matches(text, NUMBER_PATTERN, f"try_cast(substring_index({text}, '.', 1) AS int)")
+    text = as_column(text)
+    return F.when(text.rlike(NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast("int"))

@@ -1,16 +1,18 @@
 """Check rows against a declared table schema."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+import operator
+from functools import reduce
 
-from pedalflow.functions.sql import quoted
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def split_incomplete(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The rows that have every required field of ``schema``, and the rows that lack one."""
-    required = [f"{quoted(field.name)} IS NOT NULL" for field in schema if not field.nullable]
-    complete = " AND ".join(required) or "true"
-    return rows.where(complete), rows.where(f"NOT ({complete})")
+    present = (F.isnotnull(field.name) for field in schema if not field.nullable)
+    is_complete = reduce(operator.and_, present, F.lit(True))
+    return rows.where(is_complete), rows.where(~is_complete)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -18,11 +20,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     missing = [name for name in schema.names if name not in rows.columns]
     if missing:
         raise ValueError(f"The rows lack the declared fields {', '.join(missing)}.")
-    return rows.selectExpr(*map(_conformed, schema))
+    return rows.select(*map(_conformed, schema))
 
 
-def _conformed(field: StructField) -> str:
-    value = f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})"
+def _conformed(field: StructField) -> Column:
+    value = F.col(field.name).cast(field.dataType)
     if not field.nullable:
-        value = f"coalesce({value}, raise_error('The required field {field.name} is null.'))"
-    return f"{value} AS {quoted(field.name)}"
+        value = F.coalesce(value, F.raise_error(f"The required field {field.name} is null."))
+    return value.alias(field.name)

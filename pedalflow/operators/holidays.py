@@ -1,8 +1,9 @@
 """The public holiday calendar of England, derived by rule, and the holiday flag."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pedalflow.functions.dates import easter_sunday, is_weekend
+from pedalflow.functions.dates import date_text, easter_sunday, is_weekend
 from pedalflow.runtime import broadcast_if_small
 
 # Proclaimed departures from the rules since 1995: the usual day and the day it moved to, then extra days.
@@ -13,7 +14,15 @@ MOVED_HOLIDAYS = {
     "2020-05-04": "2020-05-08",
     "2022-05-30": "2022-06-02",
 }
-EXTRA_HOLIDAYS = ("1999-12-31", "2002-06-03", "2011-04-29", "2012-06-05", "2022-06-03", "2022-09-19", "2023-05-08")
+EXTRA_HOLIDAYS = [
+    "1999-12-31",
+    "2002-06-03",
+    "2011-04-29",
+    "2012-06-05",
+    "2022-06-03",
+    "2022-09-19",
+    "2023-05-08",
+]
 
 
 def holidays_by_rule(years: DataFrame) -> DataFrame:
@@ -22,55 +31,53 @@ def holidays_by_rule(years: DataFrame) -> DataFrame:
     A fixed-date holiday on a weekend stays, and the next free weekday is added. Christmas Day and Boxing
     Day are neighbours, so together their substitutes are always the days two later.
     """
-    anchors = years.selectExpr(
-        "year",
-        "make_date(year, 1, 1) AS new_year",
-        f"{easter_sunday('year')} AS easter",
-        "make_date(year, 12, 25) AS christmas",
-        "make_date(year, 12, 26) AS boxing_day",
-    )
+
+    def day(month: int, day_of_month: int) -> Column:
+        return F.make_date("year", F.lit(month), F.lit(day_of_month))
+
+    new_year, christmas, boxing_day = day(1, 1), day(12, 25), day(12, 26)
     regular = [
-        "new_year",
-        "date_sub(easter, 2)",
-        "date_add(easter, 1)",
-        "next_day(make_date(year, 4, 30), 'Monday')",
-        "next_day(make_date(year, 5, 24), 'Monday')",
-        "next_day(make_date(year, 8, 24), 'Monday')",
-        "christmas",
-        "boxing_day",
+        new_year,
+        F.date_sub("easter", 2),
+        F.date_add("easter", 1),
+        F.next_day(day(4, 30), "Monday"),
+        F.next_day(day(5, 24), "Monday"),
+        F.next_day(day(8, 24), "Monday"),
+        christmas,
+        boxing_day,
     ]
     substitutes = [
-        f"CASE WHEN {is_weekend('new_year')} THEN next_day(new_year, 'Monday') END",
-        f"CASE WHEN {is_weekend('christmas')} THEN date_add(christmas, 2) END",
-        f"CASE WHEN {is_weekend('boxing_day')} THEN date_add(boxing_day, 2) END",
+        F.when(is_weekend(new_year), F.next_day(new_year, "Monday")),
+        F.when(is_weekend(christmas), F.date_add(christmas, 2)),
+        F.when(is_weekend(boxing_day), F.date_add(boxing_day, 2)),
     ]
+    is_substitute = F.col("rule") >= len(regular)
     return (
-        anchors.selectExpr(f"posexplode(array({', '.join(regular + substitutes)})) AS (rule, holiday_date)")
+        years.withColumn("easter", easter_sunday("year"))
+        .select(F.posexplode(F.array(*regular, *substitutes)).alias("rule", "holiday_date"))
         .where("holiday_date IS NOT NULL")
-        .selectExpr("holiday_date", "1 AS holiday", f"rule >= {len(regular)} AS is_substitute")
+        .select("holiday_date", F.lit(1).alias("holiday"), is_substitute.alias("is_substitute"))
     )
 
 
 def proclaimed_holidays(years: DataFrame) -> DataFrame:
-    """The holidays by rule of the given years, with the proclaimed moves and extra days applied."""
-    moves = " ".join(f"WHEN DATE '{usual}' THEN DATE '{moved}'" for usual, moved in MOVED_HOLIDAYS.items())
-    moved = holidays_by_rule(years).selectExpr(
-        f"CASE holiday_date {moves} ELSE holiday_date END AS holiday_date", "holiday", "is_substitute"
-    )
-    extra_days = ", ".join(f"DATE '{day}'" for day in EXTRA_HOLIDAYS)
-    extra = years.selectExpr(f"explode(filter(array({extra_days}), day -> year(day) = year))", "1", "false")
-    return moved.union(extra)
+    """Each ``holiday_date`` of the given years by rule, with the proclaimed moves and extra days applied."""
+    moved = holidays_by_rule(years).select(date_text("holiday_date").alias("day")).replace(MOVED_HOLIDAYS)
+    in_year = F.filter(F.lit(EXTRA_HOLIDAYS), lambda day: F.year(day) == F.col("year"))
+    return moved.union(years.select(F.explode(in_year))).select(F.to_date("day").alias("holiday_date"))
 
 
-def england_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+def england_holidays(spark: SparkSession, first_year: int = 1995, last_year: int = 2100) -> DataFrame:
     """The holiday calendar for a range of years, for callers that have none of their own."""
-    return proclaimed_holidays(spark.range(first_year, last_year + 1).selectExpr("int(id) AS year"))
+    years = spark.range(first_year, last_year + 1, numPartitions=1).selectExpr("int(id) AS year")
+    return proclaimed_holidays(years)
 
 
 def extend_calendar(holidays: DataFrame, years: int = 10) -> DataFrame:
     """The holidays by rule of the years after the last one that ``holidays`` covers."""
-    last = holidays.selectExpr("year(max(holiday_date)) AS last_year")
-    return holidays_by_rule(last.selectExpr(f"explode(sequence(last_year + 1, last_year + {years}, 1)) AS year"))
+    last_year = F.year(F.max("holiday_date"))
+    following = holidays.agg(F.sequence(last_year + 1, last_year + years, F.lit(1)).alias("years"))
+    return holidays_by_rule(following.select(F.explode("years").alias("year")))
 
 
 def holiday_flags(holidays: DataFrame) -> DataFrame:

@@ -1,34 +1,51 @@
-"""Row-level changes to partitioned tables. Only affected partitions are touched, and repeating a change
-has no further effect, so a failed job can simply be run again. A table takes one writer at a time.
+"""Row-level changes to partitioned tables.
+
+Only affected partitions are touched, and repeating a change has no further effect, so a failed job can
+simply be run again.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named
-from pedalflow.runtime import cached
+from pedalflow.runtime import broadcast_if_small, cached, estimated_bytes
 from pedalflow.sources.tables import Table
 
 SHARD = "shard"
+SHARD_BYTES = 32 * 1024 * 1024
 
 
-def with_shard(rows: DataFrame, key: str, shards: int) -> DataFrame:
-    """Add the partition column ``shard``, a hash of the SQL expression ``key``.
+@dataclass(frozen=True)
+class Sharding:
+    """How a table without a natural partition is split into folders. It is fixed for the life of the table.
 
-    The number of shards must stay the same for the life of a table.
+    Attributes:
+        key: The text column whose hash picks the folder.
+        count: The greatest number of folders.
+        block_digits: Keys that differ only in this many last characters share a folder.
     """
-    return rows.selectExpr("*", f"int(pmod(xxhash64({key}), {shards})) AS {SHARD}")
 
+    key: str
+    count: int
+    block_digits: int = 0
 
-def with_rental_shard(rows: DataFrame, shards: int, block_digits: int) -> DataFrame:
-    """Shard by rental id, keeping ids together that differ only in their last ``block_digits`` characters.
+    @classmethod
+    def sized_for(cls, rows: DataFrame, key: str, most: int = 65536) -> "Sharding":
+        """Enough shards that rewriting one is cheap in a table about as large as ``rows``."""
+        return cls(key, min(max(math.ceil(estimated_bytes(rows) / SHARD_BYTES), 1), most))
+
+    def assign(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Add the partition column ``shard`` to rows that are bound for ``table``."""
+        table.require_layout(f"{self.key}-{self.count}-{self.block_digits}")
+        block = F.left(self.key, F.length(self.key) - self.block_digits)
+        return rows.withColumn(SHARD, F.pmod(F.xxhash64(block), self.count).cast("int"))
 
-    Ids are issued in sequence, so an extract falls into few shards; any other numbering still spreads evenly.
-    Make a block about as large as a delivery.
-    """
-    return with_shard(rows, f"left(rental_id, length(rental_id) - {block_digits})", shards)
+
+# Rental ids are issued in sequence, so an extract falls into few blocks. Any other numbering spreads evenly.
+BY_RENTAL = Sharding("rental_id", 4096, block_digits=5)
 
 
 def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
@@ -40,25 +57,25 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> Data
 def merge_partitions(
     table: Table, changes: DataFrame, partition: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Rewrite each partition that has changes as ``combine(stored, changes)``, creating the table if absent."""
-    spark = changes.sparkSession
-    if not table.exists(spark):
-        table.replace_partitions(combine(changes.limit(0), changes), partition)
-        return
-    # Spark 4.1 cannot cache a streaming batch that is still sorted by its aggregation; a shuffle drops the order.
-    with cached(changes.hint("rebalance")) as changes:
-        stored = in_partitions_of(table.read(spark, changes.schema), changes, partition)
-        table.replace_partitions(combine(stored, changes), partition)
+    """Rewrite each partition that has changes as ``combine(stored, changes)``. An absent table is created.
+
+    ``changes`` is read more than once, so it should be stored or cheap to compute.
+    """
+    stored = table.read(changes.schema)
+    if table.exists():
+        stored = in_partitions_of(stored, changes, partition)
+    table.replace_partitions(combine(stored, changes), partition)
 
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], partition: str) -> None:
-    """Update the rows whose non-null ``keys`` are in ``changes`` and insert the rest.
+    """Replace the rows whose non-null ``keys`` are in ``changes`` and insert the rest.
 
     The partition must follow from the keys, so that a row never moves between folders.
     """
 
     def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        return stored.join(newer, list(keys), "left_anti").unionByName(newer)
+        changed = broadcast_if_small(newer.select(*keys))
+        return stored.join(changed, list(keys), "left_anti").unionByName(newer)
 
     merge_partitions(table, changes, partition, newer_wins)
 
@@ -67,29 +84,29 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, partition:
     """Swap whole groups of stored rows, such as all trips of one file, for ``rows``.
 
     ``groups`` has one row per group and partition to clear: the partition column and the group's keys. A
-    partition is rewritten only if it holds such a group, so new groups cost no more than an append.
+    partition is rewritten only if it holds such a group, so new groups cost little more than an append.
     """
-    spark = rows.sparkSession
-    if table.exists(spark):
+    if table.exists():
         with cached(groups):
-            stored = in_partitions_of(table.read(spark, rows.schema), groups, partition)
+            stored = in_partitions_of(table.read(rows.schema), groups, partition)
             _clear_groups(table, stored, groups, partition)
     table.append(rows, partition)
 
 
 def _clear_groups(table: Table, stored: DataFrame, groups: DataFrame, partition: str) -> None:
-    marked = stored.join(groups.selectExpr("*", "true AS outdated"), groups.columns, "left")
-    affected = (
+    outdated = broadcast_if_small(groups.withColumn("outdated", F.lit(True)))
+    marked = stored.join(outdated, groups.columns, "left")
+    has_survivors = dict(
         marked.groupBy(partition)
-        .agg(*named(outdated="count(outdated)", kept="count_if(outdated IS NULL)"))
-        .where("outdated > 0")
+        .agg(F.bool_or("outdated").alias("is_affected"), F.bool_or(F.isnull("outdated")))
+        .where("is_affected")
+        .drop("is_affected")
         .collect()
     )
-    thinned = [row[partition] for row in affected if row.kept]
+    thinned = [value for value, survivors in has_survivors.items() if survivors]
     if thinned:
-        kept = marked.where(F.col(partition).isin(thinned)).where("outdated IS NULL").select(*stored.columns)
-        table.replace_partitions(kept, partition)
+        kept = marked.where(F.col(partition).isin(thinned) & F.isnull("outdated"))
+        table.replace_partitions(kept.select(*stored.columns), partition)
     # An overwrite only reaches partitions that it has rows for, so emptied ones are written one by one.
-    for row in affected:
-        if not row.kept:
-            table.child(f"{partition}={row[partition]}").replace(stored.drop(partition).limit(0))
+    for value in has_survivors.keys() - thinned:
+        table.child(f"{partition}={value}").replace(stored.drop(partition).limit(0))

@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
-from pedalflow.functions.sql import named, over, quoted
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 # A block holds at most this many distinct integers, and 32-bit values fill at most this many blocks.
 BLOCK_WIDTH = 65536
@@ -20,65 +19,67 @@ def rank_values(counts: DataFrame, keys: Sequence[str], block_width: float = BLO
     Adds ``rank_end``, the number of values up to and including the row's own, and the group's ``total`` and
     ``mean``. Rows with a null value, including one helper row per block, take no rank.
     """
-    histogram = counts.selectExpr(
-        "*", f"floor(value / {block_width}) AS block", "if(value IS NULL, 0, count) AS weight"
+    value, group = F.col("value"), Window.partitionBy(*keys)
+    histogram = counts.withColumns(
+        {"block": F.floor(value / block_width), "weight": F.nvl2(value, "count", F.lit(0))}
     )
-    blocks = histogram.groupBy(*keys, "block").agg(*named(size="sum(weight)", mass="sum(double(value) * weight)"))
-    starts = blocks.selectExpr(
-        *map(quoted, keys),
-        "block",
-        f"sum(size) {over(keys, 'block')} - size AS weight",
-        f"sum(size) {over(keys)} AS group_total",
-        f"sum(mass) {over(keys)} AS group_mass",
+    helpers = (
+        histogram.groupBy(*keys, "block")
+        .agg(F.sum("weight").alias("size"), F.sum(value.cast("double") * F.col("weight")).alias("mass"))
+        .select(
+            *keys,
+            "block",
+            (F.sum("size").over(group.orderBy("block")) - F.col("size")).alias("weight"),
+            F.sum("size").over(group).alias("total"),
+            F.try_divide(F.sum("mass").over(group), F.sum("size").over(group)).alias("mean"),
+        )
     )
     # A block's helper row sorts first, so running aggregates hand its figures to the rows after it.
-    so_far = over([*keys, "block"], "value NULLS FIRST", "ROWS UNBOUNDED PRECEDING")
-    return histogram.unionByName(starts, allowMissingColumns=True).selectExpr(
-        "* EXCEPT (block, weight, group_total, group_mass)",
-        f"sum(weight) {so_far} AS rank_end",
-        f"max(group_total) {so_far} AS total",
-        f"max(try_divide(group_mass, group_total)) {so_far} AS mean",
+    so_far = Window.partitionBy(*keys, "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return histogram.unionByName(helpers, allowMissingColumns=True).select(
+        *counts.columns,
+        F.sum("weight").over(so_far).alias("rank_end"),
+        F.max("total").over(so_far).alias("total"),
+        F.max("mean").over(so_far).alias("mean"),
     )
 
 
-def exact_quantile(share: float) -> str:
+def exact_quantile(share: float) -> Column:
     """Aggregate over ``rank_values``: the value at zero-based position ``share * (n - 1)``, interpolated."""
-    position = f"({share}D * (total - 1))"
-    below = f"min(CASE WHEN rank_end > floor({position}) THEN double(value) END)"
-    above = f"min(CASE WHEN rank_end > ceil({position}) THEN double(value) END)"
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+    value, rank_end = F.col("value").cast("double"), F.col("rank_end")
+    position = share * (F.col("total") - 1)
+    below = F.min(F.when(rank_end > F.floor(position), value))
+    above = F.min(F.when(rank_end > F.ceil(position), value))
+    return below + (above - below) * F.max(position % 1)
 
 
-def describe_by(rows: DataFrame, keys: Sequence[str], column: str, block_width: float = BLOCK_WIDTH) -> DataFrame:
+def describe_by(
+    rows: DataFrame, keys: Sequence[str], column: str, block_width: float = BLOCK_WIDTH
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of one column, skipping null and NaN."""
-    counts = rows.groupBy(*keys, *named(value=f"nanvl(double({quoted(column)}), NULL)")).count()
+    counts = rows.groupBy(*keys, _without_nan(F.col(column).cast("double")).alias("value")).count()
+    squared_deviations = F.sum(F.col("count") * F.pow(F.col("value") - F.col("mean"), 2))
     return (
         rank_values(counts, keys, block_width)
         .groupBy(*keys)
         .agg(
-            *named(
-                value_count="coalesce(max(total), 0)",
-                mean="max(mean)",
-                std="sqrt(try_divide(sum(count * pow(value - mean, 2)), max(total) - 1))",
-                min_value="min(value)",
-                p25=exact_quantile(0.25),
-                p50=exact_quantile(0.5),
-                p75=exact_quantile(0.75),
-                max_value="max(value)",
-            )
+            F.coalesce(F.max("total"), F.lit(0)).alias("value_count"),
+            F.max("mean").alias("mean"),
+            F.sqrt(F.try_divide(squared_deviations, F.max("total") - 1)).alias("std"),
+            F.min("value").alias("min_value"),
+            exact_quantile(0.25).alias("p25"),
+            exact_quantile(0.5).alias("p50"),
+            exact_quantile(0.75).alias("p75"),
+            F.max("value").alias("max_value"),
         )
     )
 
 
 def describe(rows: DataFrame, columns: Sequence[str], block_width: float = BLOCK_WIDTH) -> DataFrame:
     """The statistics of ``describe_by`` with one row per ``column_name``, even for an empty table."""
-
-    def stacked(table: DataFrame, values: Sequence[str]) -> DataFrame:
-        pairs = ", ".join(f"{name!r}, double({value})" for name, value in zip(columns, values))
-        return table.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_name, value)")
-
-    placeholders = stacked(rows.sparkSession.range(0, 1, numPartitions=1), ["NULL"] * len(columns))
-    values = stacked(rows, [quoted(name) for name in columns]).union(placeholders)
+    nulls = rows.sparkSession.range(1, numPartitions=1).select(*(F.lit(None) for _ in columns))
+    numbers = rows.select(*(F.col(name).cast("double") for name in columns)).union(nulls)
+    values = numbers.unpivot([], list(columns), "column_name", "value")
     return describe_by(values, ["column_name"], "value", block_width)
 
 
@@ -89,18 +90,25 @@ def missing_counts(rows: DataFrame, parsed_from: Mapping[str, str] | None = None
     present counts as ``unreadable``; the raw columns get no row of their own.
     """
     parsed_from = parsed_from or {}
-    counters = []
-    for name, data_type in rows.dtypes:
-        if name in parsed_from.values():
-            continue
-        value = f"nanvl({quoted(name)}, NULL)" if data_type in ("float", "double") else quoted(name)
-        lost = f"count({quoted(parsed_from[name])}) - count({value})" if name in parsed_from else "0L"
-        counters.append(
-            f"struct({name!r} AS column_name, count(*) AS total_rows,"
-            f" count(*) - count({value}) AS missing, {lost} AS unreadable)"
-        )
+
+    def counters(name: str, data_type: str) -> Column:
+        present = F.count(_without_nan(F.col(name)) if data_type in ("float", "double") else name)
+        delivered = F.count(parsed_from[name]) if name in parsed_from else present
+        return F.struct(F.lit(name), present, delivered)
+
+    measured = [counters(*column) for column in rows.dtypes if column[0] not in parsed_from.values()]
     return (
-        rows.selectExpr(f"array({', '.join(counters)}) AS counters")
-        .selectExpr("inline(counters)")
-        .selectExpr("*", "try_divide(missing, total_rows) AS missing_share")
+        rows.agg(F.count("*").alias("total_rows"), F.array(*measured).alias("counters"))
+        .selectExpr("total_rows", "inline(counters) AS (column_name, present, delivered)")
+        .selectExpr(
+            "column_name",
+            "total_rows",
+            "total_rows - present AS missing",
+            "delivered - present AS unreadable",
+            "try_divide(missing, total_rows) AS missing_share",
+        )
     )
+
+
+def _without_nan(value: Column) -> Column:
+    return F.nanvl(value, F.lit(None))

@@ -1,55 +1,81 @@
 """Ordinary least squares per group, from aggregated moments."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
-
-from pedalflow.functions.sql import named, quoted
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # A regressor depends on the earlier ones if they leave less than this share of its variance.
 DEPENDENCE = 1e-10
 
 
 def least_squares(rows: DataFrame, keys: Sequence[str], target: str, regressors: Sequence[str]) -> DataFrame:
-    """``row_count``, ``intercept``, ``<regressor>_coef`` and ``r_squared`` per group, for columns without nulls.
+    """``row_count``, ``intercept``, ``<regressor>_coef`` and ``r_squared`` per group, from non-null columns.
 
     One aggregation yields the covariances, so a group may be of any size, and Gaussian elimination then runs
     on them as column expressions. A constant regressor gets 0. If the others are linearly dependent, all
     results but the count are null.
     """
-    variables = [f"double({quoted(name)})" for name in (*regressors, target)]
-    y = len(regressors)
-    moments = rows.groupBy(*keys).agg(
-        *named(
-            row_count="count(*)",
-            **{f"mean_{i}": f"avg({value})" for i, value in enumerate(variables)},
-            **{
-                f"cov0_{i}_{j}": f"covar_pop({variables[i]}, {variables[j]})"
-                for i, j in combinations_with_replacement(range(y + 1), 2)
-            },
-        )
-    )
-    # cov<k>_<i>_<j> is what remains of a covariance once the first k regressors are accounted for.
-    for k in range(y):
-        remaining = {
-            f"cov{k + 1}_{i}_{j}": f"cov{k}_{i}_{j} - {_ratio(f'cov{k}_{k}_{i} * cov{k}_{k}_{j}', f'cov{k}_{k}_{k}')}"
-            for i, j in combinations_with_replacement(range(k + 1, y + 1), 2)
-        }
-        moments = moments.select("*", *named(**remaining))
-    for k in reversed(range(y)):
-        unexplained = " - ".join([f"cov{k}_{k}_{y}", *(f"cov{k}_{k}_{j} * coef_{j}" for j in range(k + 1, y))])
-        moments = moments.selectExpr("*", f"{_ratio(unexplained, f'cov{k}_{k}_{k}')} AS coef_{k}")
-
-    independent = " AND ".join(f"cov{k}_{k}_{k} >= {DEPENDENCE} * cov0_{k}_{k}" for k in range(y))
+    variables = [*regressors, target]
+    fits = _moments(rows, keys, variables)
+    for done, pivot in enumerate(regressors, start=1):
+        fits = _eliminate(fits, pivot, variables[done:])
+    for solved, name in reversed(list(enumerate(regressors, start=1))):
+        explained = sum(_covariance(name, later) * _coefficient(later) for later in regressors[solved:])
+        coefficient = _ratio(_covariance(name, target) - explained, _covariance(name, name))
+        fits = fits.withColumn(f"{name}_coef", coefficient)
+
+    at_means = sum(_coefficient(name) * F.col(f"{name}_mean") for name in regressors)
     results = {
-        "intercept": " - ".join([f"mean_{y}", *(f"coef_{k} * mean_{k}" for k in range(y))]),
-        **{f"{name}_coef": f"coef_{k}" for k, name in enumerate(regressors)},
-        "r_squared": f"1 - try_divide(cov{y}_{y}_{y}, cov0_{y}_{y})",
+        "intercept": F.col(f"{target}_mean") - at_means,
+        **{f"{name}_coef": _coefficient(name) for name in regressors},
+        "r_squared": 1 - F.try_divide(_covariance(target, target), f"{target}_variance"),
+    }
+    has_own_part = (_covariance(name, name) >= DEPENDENCE * F.col(f"{name}_variance") for name in regressors)
+    is_solvable = reduce(operator.and_, has_own_part)
+    solutions = (F.when(is_solvable, value).alias(name) for name, value in results.items())
+    return fits.select(*keys, "row_count", *solutions)
+
+
+def _moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Means, variances and covariances. Those of a constant are exactly 0, whatever the rounding."""
+    varies = {name: F.min(name) < F.max(name) for name in variables}
+    covariances = {
+        (first, second): F.when(varies[first] & varies[second], F.covar_pop(first, second)).otherwise(0.0)
+        for first, second in combinations_with_replacement(variables, 2)
+    }
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        *(F.avg(name).alias(f"{name}_mean") for name in variables),
+        *(covariances[name, name].alias(f"{name}_variance") for name in variables),
+        *(value.alias(_pair_name(*pair)) for pair, value in covariances.items()),
+    )
+
+
+def _eliminate(moments: DataFrame, pivot: str, others: Sequence[str]) -> DataFrame:
+    """Reduce the covariances of ``others`` to what ``pivot`` does not account for."""
+    weights = {name: _ratio(_covariance(pivot, name), _covariance(pivot, pivot)) for name in others}
+    remaining = {
+        _pair_name(first, second): _covariance(first, second) - weights[first] * _covariance(pivot, second)
+        for first, second in combinations_with_replacement(others, 2)
     }
-    guarded = {name: f"CASE WHEN {independent} THEN {value} END" for name, value in results.items()}
-    return moments.select(*keys, "row_count", *named(**guarded))
+    return moments.withColumns(remaining)
+
+
+def _pair_name(first: str, second: str) -> str:
+    return f"{first}_with_{second}"
+
+
+def _covariance(first: str, second: str) -> Column:
+    return F.col(_pair_name(first, second))
+
+
+def _coefficient(regressor: str) -> Column:
+    return F.col(f"{regressor}_coef")
 
 
-def _ratio(dividend: str, divisor: str) -> str:
-    return f"coalesce(try_divide({dividend}, {divisor}), 0)"
+def _ratio(dividend: Column, divisor: Column) -> Column:
+    return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -2,21 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import listed, named
 from pedalflow.operators.trips import where_readable
 from pedalflow.operators.weather import attach_weather
 
 STATION_DAY = ("start_date", "start_station_id")
-
-# How two partial rollups of one station and day combine.
-_COMBINE = {
-    "start_station_name": "max(start_station_name)",
-    "start_location": "max(start_location)",
-    "total_duration": "sum(total_duration)",
-    "hire_count": "sum(hire_count)",
-}
+LABELS = ("start_station_name", "start_location")
+TOTALS = ("total_duration", "hire_count")
 
 
 def daily_totals(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -24,8 +18,8 @@ def daily_totals(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     An overnight trip counts wholly on its start day. A trip without a rental id adds ride time but no hire.
     """
-    return trips.groupBy(*named(start_date="date(start_date)"), *keys).agg(
-        *named(total_duration="sum(duration)", hire_count="count(rental_id)")
+    return trips.groupBy(F.to_date("start_date").alias("start_date"), *keys).agg(
+        F.sum("duration").alias("total_duration"), F.count("rental_id").alias("hire_count")
     )
 
 
@@ -35,17 +29,19 @@ def daily_rollup(trips: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     A maximum of text forces Spark to sort. Trips are therefore summed by hash with the text in the key, and
     only those few sums are sorted.
     """
-    by_label = daily_totals(trips, ["start_station_id", "start_station_name", "start_location", *per])
-    return by_label.groupBy(*STATION_DAY, *per).agg(*named(**_COMBINE))
+    by_label = daily_totals(trips, ["start_station_id", *LABELS, *per])
+    return by_label.groupBy(*STATION_DAY, *per).agg(*_greatest(*LABELS), *_summed(*TOTALS))
 
 
-def daily_table_rows(trips: DataFrame, weather: DataFrame, per: Sequence[str] = ("source_file",)) -> DataFrame:
+def daily_table_rows(
+    trips: DataFrame, weather: DataFrame, per: Sequence[str] = ("source_file",)
+) -> DataFrame:
     """Rows for the daily table: each file rolled up alone, then the day's weather, then the file's name.
 
     Keeping files apart makes the table the same however they are grouped into loads.
     """
     rows = attach_weather(daily_rollup(where_readable(trips, "start_date"), per), weather)
-    return rows.selectExpr(f"* EXCEPT ({listed(per)})", *per) if per else rows
+    return rows.select(*(f"`{name}`" for name in rows.columns if name not in per), *per)
 
 
 def merge_rollups(daily: DataFrame) -> DataFrame:
@@ -53,8 +49,20 @@ def merge_rollups(daily: DataFrame) -> DataFrame:
 
     Rows that share day, station and file come from repeated weather or a repeated load, and count once.
     """
-    weather = {"tavg": "max(tavg)", "prcp": "max(prcp)"}
-    per_file = daily.groupBy(*STATION_DAY, "source_file").agg(
-        *named(**{name: f"max({name})" for name in _COMBINE}, **weather)
+    per_file = daily.groupBy(*STATION_DAY, "source_file").agg(*_greatest(*LABELS, *TOTALS, "tavg", "prcp"))
+    return per_file.groupBy(*STATION_DAY).agg(
+        *_greatest(*LABELS), *_summed(*TOTALS), *_greatest("tavg", "prcp"), F.count("*").alias("files")
     )
-    return per_file.groupBy(*STATION_DAY).agg(*named(**_COMBINE, **weather, files="count(*)"))
+
+
+def sum_hires(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add finer daily totals up to ``hire_count`` per ``start_date`` and ``keys``."""
+    return totals.groupBy("start_date", *keys).agg(*_summed("hire_count"))
+
+
+def _greatest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]
+
+
+def _summed(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

@@ -7,11 +7,12 @@ day however many trips it stands for. With no keys, the table is a single series
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from pedalflow.functions.dates import date_literal
-from pedalflow.functions.sql import named, over, quoted
+from pedalflow.functions import ColumnOrName
 from pedalflow.operators.holidays import flag_holidays, holiday_flags
+from pedalflow.operators.weather import READINGS
 from pedalflow.runtime import broadcast_if_small, task_count
 from pedalflow.schemas import REGRESSORS
 
@@ -25,11 +26,11 @@ def demand_series(
     idle day between its first and last. The single city-wide series does not: a day without any trip is a
     gap in the data, not a day without demand.
     """
-    weather = broadcast_if_small(weather_days.select("ds", "prcp", "tavg"))
-    series = totals.selectExpr(*map(quoted, keys), "start_date AS ds", "hire_count AS y").join(weather, "ds")
+    weather = broadcast_if_small(weather_days.select("ds", *READINGS))
+    series = totals.withColumnsRenamed({"start_date": "ds", "hire_count": "y"}).join(weather, "ds")
     if keys:
         series = fill_idle_days(series, keys).join(weather, "ds")
-    return fill_zero(flag_holidays(series, holidays), REGRESSORS).select(*keys, "ds", "y", *REGRESSORS)
+    return fill_zero(flag_holidays(series, holidays), READINGS).select(*keys, "ds", "y", *REGRESSORS)
 
 
 def by_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,18 +38,22 @@ def by_series(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Daily counts are few bytes but much work, so adaptive execution alone would give them too few tasks.
     """
-    return series.repartition(task_count(series.sparkSession), *keys)
+    return series.repartition(task_count(series.sparkSession), *keys) if keys else series
+
+
+def in_date_order(keys: Sequence[ColumnOrName]) -> WindowSpec:
+    """A window over each series, ordered by ``ds``."""
+    return Window.partitionBy(*keys).orderBy("ds")
 
 
 def fill_idle_days(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, ``ds`` and ``y`` of every day from each series' first to its last, with 0 in the gaps."""
-    keys_sql = [quoted(key) for key in keys]
-    days_to_next = f"coalesce(datediff(lead(ds) {over(keys, 'ds')}, ds), 1)"
+    idle_days = F.coalesce(F.datediff(F.lead("ds").over(in_date_order(keys)), "ds") - 1, F.lit(0))
     return (
         by_series(series, keys)
-        .selectExpr(*keys_sql, "ds", "y", f"{days_to_next} AS days")
-        .selectExpr("*", "explode(sequence(0, days - 1)) AS idle")
-        .selectExpr(*keys_sql, "date_add(ds, idle) AS ds", "if(idle = 0, y, 0) AS y")
+        .withColumn("idle_days", idle_days)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .select(*keys, F.date_add("ds", "offset").alias("ds"), F.expr("if(offset = 0, y, 0) AS y"))
     )
 
 
@@ -59,17 +64,21 @@ def fill_zero(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def split_at(series: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The training rows, strictly before the cutoff, and the holdout rows from it on."""
-    return series.where(f"ds < {date_literal(cutoff)}"), series.where(f"ds >= {date_literal(cutoff)}")
+    is_training = F.col("ds") < cutoff
+    return series.where(is_training), series.where(~is_training)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], count: int, order: str = "ds", rank: str = "rank") -> DataFrame:
-    """The first ``count`` rows of each series by ``order``, numbered from 1 in the column ``rank``."""
-    return rows.selectExpr("*", f"row_number() {over(keys, order)} AS {rank}").where(f"{rank} <= {count}")
+def first_rows(
+    rows: DataFrame, keys: Sequence[str], count: int, order: Sequence[ColumnOrName], rank: str = "rank"
+) -> DataFrame:
+    """The first ``count`` rows of each group by ``order``, numbered from 1 in the column ``rank``."""
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(rank) <= count)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], count: int, day: str = "ds") -> DataFrame:
     """The latest ``count`` rows of each series, with ``recency`` 1 for the latest."""
-    return first_rows(rows, keys, count, f"{quoted(day)} DESC", "recency")
+    return first_rows(rows, keys, count, [F.desc(day)], "recency")
 
 
 def train_and_holdout(series: DataFrame, keys: Sequence[str], cutoff: date, holdout_rows: int) -> DataFrame:
@@ -77,30 +86,32 @@ def train_and_holdout(series: DataFrame, keys: Sequence[str], cutoff: date, hold
 
     One window counts both kinds, where a union of the two halves would compute the series twice.
     """
-    is_holdout = f"ds >= {date_literal(cutoff)}"
-    numbered = series.selectExpr(
-        "*",
-        f"if({is_holdout}, 'holdout', 'train') AS split",
-        f"row_number() {over(keys, 'ds')} AS row_no",
-        f"count_if({is_holdout}) {over(keys, 'ds', 'ROWS UNBOUNDED PRECEDING')} AS holdout_no",
+    is_holdout = F.col("ds") >= cutoff
+    numbered = series.withColumns(
+        {
+            "split": F.when(is_holdout, "holdout").otherwise("train"),
+            "row_no": F.row_number().over(in_date_order(keys)),
+            "holdout_no": F.count_if(is_holdout).over(in_date_order(keys)),
+        }
     )
-    return numbered.where(f"holdout_no <= {holdout_rows}").drop("holdout_no")
+    return numbered.where(F.col("holdout_no") <= holdout_rows).drop("holdout_no")
 
 
 def extend_dates(history: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """Each series' dates, followed by the ``horizon`` days after its last one, marked ``is_future``."""
-    keys_sql = [quoted(key) for key in keys]
+    is_last = F.lead("ds").over(in_date_order(keys)).isNull()
     return (
-        history.selectExpr(*keys_sql, "ds", f"lead(ds) {over(keys, 'ds')} IS NULL AS is_last")
-        .selectExpr("*", f"explode(sequence(0, if(is_last, {horizon}, 0))) AS ahead")
-        .selectExpr(*keys_sql, "date_add(ds, ahead) AS ds", "ahead > 0 AS is_future")
+        by_series(history, keys)
+        .select(*keys, "ds", F.when(is_last, horizon).otherwise(0).alias("reach"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "reach")))
+        .select(*keys, F.date_add("ds", "ahead").alias("ds"), F.expr("ahead > 0 AS is_future"))
     )
 
 
 def regressor_table(weather_days: DataFrame, holidays: DataFrame) -> DataFrame:
     """What is known of ``prcp``, ``tavg`` and ``holiday`` for each date that has weather or is a holiday."""
     days = weather_days.unionByName(holiday_flags(holidays), allowMissingColumns=True)
-    return days.groupBy("ds").agg(*named(**{name: f"max({name})" for name in REGRESSORS}))
+    return days.groupBy("ds").agg(*(F.max(name).alias(name) for name in REGRESSORS))
 
 
 def attach_regressors(dates: DataFrame, regressors: DataFrame) -> DataFrame:

@@ -5,19 +5,16 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.geo import great_circle_km, latitude_of, location_text, longitude_of
 from pedalflow.functions.parsing import readable_duration, readable_time
-from pedalflow.functions.sql import named, quoted
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import TRIP_COLUMNS
 
+ENDS = ("start", "end")
+
 
 def type_trips(raw: DataFrame, drop_missing_duration: bool = False) -> DataFrame:
     """Read the duration and both times. Unreadable values become null and ids stay text."""
-    typed = _in_trip_order(
-        raw,
-        duration=readable_duration("duration"),
-        start_date=readable_time("start_date"),
-        end_date=readable_time("end_date"),
-    )
+    readers = {"duration": readable_duration, "start_date": readable_time, "end_date": readable_time}
+    typed = _in_trip_order(raw.withColumns({name: read(name) for name, read in readers.items()}))
     return where_readable(typed, "duration") if drop_missing_duration else typed
 
 
@@ -27,10 +24,8 @@ def locate_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     Ids match as exact text. A trip with a null or unlisted id at either end is dropped, and an id that is
     listed twice doubles its trips; ``pedalflow.quality`` reports both.
     """
-    locations = broadcast_if_small(
-        stations.selectExpr("id", f"{location_text('latitude', 'longitude')} AS location")
-    )
-    for end in ("start", "end"):
+    locations = broadcast_if_small(stations.select("id", location_text("latitude", "longitude")))
+    for end in ENDS:
         trips = trips.join(locations.toDF(f"{end}_station_id", f"{end}_location"), f"{end}_station_id")
     return _in_trip_order(trips)
 
@@ -47,37 +42,34 @@ def where_readable(trips: DataFrame, *columns: str) -> DataFrame:
     times. It does not push filters through a generator, so the value passes through one first.
     """
     for column in columns:
-        trips = trips.withColumn(column, F.expr(f"explode(array({column}))")).where(f"{column} IS NOT NULL")
+        trips = trips.withColumn(column, F.explode(F.array(column))).where(F.isnotnull(column))
     return trips
 
 
 def station_listings(stations: DataFrame) -> DataFrame:
     """One row per listed ``id`` with its number of ``listings``, ready to be joined to trips."""
-    return broadcast_if_small(stations.where("id IS NOT NULL").groupBy("id").agg(*named(listings="count(*)")))
+    return broadcast_if_small(stations.where("id IS NOT NULL").groupBy("id").count().toDF("id", "listings"))
 
 
 def with_distance(routes: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``distance_km`` between the start and end station, each at its greatest listed location."""
-    positions = broadcast_if_small(
-        stations.groupBy("id")
-        .agg(*named(location=f"max({location_text('latitude', 'longitude')})"))
-        .selectExpr("id", latitude_of("location"), longitude_of("location"))
-    )
-    coordinates = []
-    for end in ("start", "end"):
-        coordinates += [f"{end}_latitude", f"{end}_longitude"]
-        routes = routes.join(positions.toDF(f"{end}_station_id", *coordinates[-2:]), f"{end}_station_id", "left")
-    return routes.selectExpr("*", f"{great_circle_km(*coordinates)} AS distance_km").drop(*coordinates)
-
-
-def split_newest_extract(rows: DataFrame, newest: str | None) -> tuple[DataFrame, DataFrame]:
-    """The rows of all other extracts, and those of the extract named ``newest``."""
-    is_newest = F.col("source_file").eqNullSafe(newest)
-    return rows.where(~is_newest), rows.where(is_newest)
-
-
-def _in_trip_order(rows: DataFrame, **replaced: str) -> DataFrame:
-    present = rows.columns
-    names = [name for name in TRIP_COLUMNS if name in present]
-    names += [name for name in present if name not in TRIP_COLUMNS]
-    return rows.selectExpr(*(f"{replaced[name]} AS {name}" if name in replaced else quoted(name) for name in names))
+    location = F.max(location_text("latitude", "longitude"))
+    position = F.struct(latitude_of(location).alias("latitude"), longitude_of(location).alias("longitude"))
+    positions = broadcast_if_small(stations.groupBy("id").agg(position))
+    placed = routes
+    for end in ENDS:
+        station = f"{end}_station_id"
+        placed = placed.join(positions.toDF(station, f"{end}_position"), station, "left")
+    distance = great_circle_km(F.col("start_position"), F.col("end_position"))
+    return placed.select(*routes.columns, distance.alias("distance_km"))
+
+
+def split_off_extract(rows: DataFrame, source_file: str | None) -> tuple[DataFrame, DataFrame]:
+    """The rows of all other extracts, and those of the named one."""
+    is_named = F.col("source_file").eqNullSafe(source_file)
+    return rows.where(~is_named), rows.where(is_named)
+
+
+def _in_trip_order(rows: DataFrame) -> DataFrame:
+    known = [name for name in TRIP_COLUMNS if name in rows.columns]
+    return rows.select(*known, *(name for name in rows.columns if name not in known))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.parsing import readable_date, readable_number
-from pedalflow.functions.sql import named
 from pedalflow.runtime import broadcast_if_small
 
+READINGS = ("prcp", "tavg")
+
 
 def attach_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Add every weather column but the date to rows keyed by ``start_date``.
@@ -14,26 +15,16 @@ def attach_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     ``prcp`` and ``tavg`` become floats and the others stay text. A day without weather is dropped, and a
     day that the weather file repeats is repeated.
     """
-    typed = weather.withColumns(
-        {
-            "date": F.expr(readable_date("date")),
-            "prcp": F.expr(readable_number("prcp", "float")),
-            "tavg": F.expr(readable_number("tavg", "float")),
-        }
-    )
-    return daily.join(broadcast_if_small(typed.withColumnRenamed("date", "start_date")), "start_date")
+    readings = {name: readable_number(name, "float") for name in READINGS}
+    typed = weather.withColumns({"start_date": readable_date("date"), **readings}).drop("date")
+    return daily.join(broadcast_if_small(typed), "start_date")
 
 
 def weather_by_day(weather: DataFrame) -> DataFrame:
     """One row per readable date ``ds``: its greatest readable ``prcp`` and ``tavg``, and ``weather_rows``."""
+    greatest = (F.max(readable_number(name)).alias(name) for name in READINGS)
     return (
-        weather.groupBy(*named(ds=readable_date("date")))
-        .agg(
-            *named(
-                prcp=f"max({readable_number('prcp')})",
-                tavg=f"max({readable_number('tavg')})",
-                weather_rows="count(*)",
-            )
-        )
+        weather.groupBy(readable_date("date").alias("ds"))
+        .agg(*greatest, F.count("*").alias("weather_rows"))
         .where("ds IS NOT NULL")
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 
 from pedalflow.functions.geo import plain_decimal
-from pedalflow.functions.sql import named
 from pedalflow.operators.conform import conform, split_incomplete
 from pedalflow.operators.trips import enrich_trips
 from pedalflow.schemas import BACKFILL_SCHEMA
@@ -19,9 +18,8 @@ def run_backfill(
     The declared schema keeps calendar days rather than times and requires a rental id; records without one
     replace the content of ``rejects``, as raw text. Coordinates are normalised as numbers.
     """
-    stations = read_stations(spark, station_file).select(
-        "id", *named(latitude=plain_decimal("latitude"), longitude=plain_decimal("longitude"))
-    )
+    coordinates = {name: plain_decimal(name) for name in ("latitude", "longitude")}
+    stations = read_stations(spark, station_file).withColumns(coordinates)
     complete, incomplete = split_incomplete(extracts.read(spark), BACKFILL_SCHEMA)
     # The rejects go first: that pass opens every file, so a broken one fails before the table is cleared.
     rejects.replace(incomplete.hint("rebalance"))

@@ -1,13 +1,11 @@
 """Later extracts repeat or correct earlier rentals. Keep the current version and show what it changes."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pedalflow.functions.sql import listed, named
-from pedalflow.operators.merge import SHARD, merge_partitions, with_rental_shard
-from pedalflow.operators.trips import type_trips
-from pedalflow.quality.trips import rows_of_repeated_rentals
+from pedalflow.operators.groups import rows_of_repeated
+from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, merge_partitions
+from pedalflow.operators.trips import type_trips, where_readable
 from pedalflow.sources.tables import Table
 
 RENTAL_SCHEMA = (
@@ -15,65 +13,80 @@ RENTAL_SCHEMA = (
     "end_date timestamp_ntz, end_station_id string, source_file string"
 )
 # The greatest row in this order is a rental's current version. Null is lowest.
-PRECEDENCE = ("source_file", "end_date", "start_date", "duration", "bike_id", "start_station_id", "end_station_id")
+PRECEDENCE = (
+    "source_file",
+    "end_date",
+    "start_date",
+    "duration",
+    "bike_id",
+    "start_station_id",
+    "end_station_id",
+)
+# What the daily totals take from a report of a rental. Within one extract the greatest report counts.
+REPORT = ("start_date", "duration", "start_station_id")
 
 
-def merge_rentals(delivery: DataFrame, rentals: Table, rejects: Table, shards: int = 4096, block_digits: int = 5) -> None:
-    """Merge whole extracts into a table with one current row per rental, in any order and any number of times.
+def merge_rentals(
+    delivery: DataFrame, rentals: Table, rejects: Table, sharding: Sharding = BY_RENTAL
+) -> None:
+    """Merge whole extracts into a table with one current row per rental, in any order and however often.
 
-    Only the shards that the delivery falls into are rewritten; see ``with_rental_shard``. Rows without a
-    rental id are set aside in ``rejects``, once per extract.
+    Only the shards that the delivery falls into are rewritten. Rows without a rental id are set aside in
+    ``rejects``, once per extract.
     """
     _set_aside(delivery.where("rental_id IS NULL"), rejects)
     versions = type_trips(delivery.where("rental_id IS NOT NULL")).select("rental_id", *PRECEDENCE)
-    changes = with_rental_shard(versions, shards, block_digits)
-    merge_partitions(rentals, changes, SHARD, lambda stored, new: _current(stored.unionByName(new)))
-
-
-def read_rentals(spark: SparkSession, rentals: Table) -> DataFrame:
-    """The table that ``merge_rentals`` keeps."""
-    return rentals.read(spark, RENTAL_SCHEMA)
+    merge_partitions(rentals, sharding.assign(versions, rentals), SHARD, _greatest_versions)
 
 
 def restated_totals(hires: DataFrame) -> DataFrame:
     """The station days whose count or ride time differs between rentals' first and last reports.
 
-    Only repeated rentals can change anything, so versions are chosen among those few rows. The totals count
+    Only repeated rentals can change anything, so reports are chosen among those few rows. The totals count
     every row and then correct for the repeats: each repeated row is taken out and its rental's chosen
-    version is put back.
+    report is put back.
     """
     rentals = hires.where("rental_id IS NOT NULL")
-    repeats = type_trips(rows_of_repeated_rentals(rentals))
-    version = "struct(start_date, duration, start_station_id)"
+    repeats = type_trips(rows_of_repeated(rentals, "rental_id"))
     chosen = (
         repeats.groupBy("rental_id", "source_file")
-        .agg(*named(version=f"max({version})"))
+        .agg(F.max(F.struct(*REPORT)).alias("report"))
         .groupBy("rental_id")
-        .agg(*named(first="min_by(version, source_file)", last="max_by(version, source_file)"))
-        .selectExpr("stack(2, first, 1, 0, last, 0, 1) AS (version, old, new)")
-    )
-    entries = chosen.union(type_trips(rentals).selectExpr(version, "1", "1")).union(
-        repeats.selectExpr(version, "-1", "-1")
+        .agg(F.min_by("report", "source_file").alias("old"), F.max_by("report", "source_file").alias("new"))
+        .selectExpr("stack(2, old, 1, 0, new, 0, 1) AS (report, old_weight, new_weight)")
+        .select("report.*", "old_weight", "new_weight")
     )
-    totals = entries.groupBy(*named(start_date="date(version.start_date)", start_station_id="version.start_station_id")).agg(
-        *named(
-            old_count="sum(old)",
-            new_count="sum(new)",
-            old_duration="coalesce(sum(old * bigint(version.duration)), 0)",
-            new_duration="coalesce(sum(new * bigint(version.duration)), 0)",
+    entries = chosen.union(_weighted(type_trips(rentals), 1)).union(_weighted(repeats, -1))
+    return (
+        where_readable(entries.where("start_station_id IS NOT NULL"), "start_date")
+        .groupBy(F.to_date("start_date").alias("start_date"), "start_station_id")
+        .agg(
+            F.sum("old_weight").alias("old_count"),
+            F.sum("new_weight").alias("new_count"),
+            _ride_time("old_weight").alias("old_duration"),
+            _ride_time("new_weight").alias("new_duration"),
         )
+        .where("old_count != new_count OR old_duration != new_duration")
     )
-    differs = "old_count != new_count OR old_duration != new_duration"
-    return totals.where(f"if(start_date IS NULL OR start_station_id IS NULL, false, {differs})")
 
 
-def _current(versions: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
-    greatest = versions.groupBy("rental_id", SHARD).agg(*named(winner=f"max(struct({listed(precedence)}))"))
-    return greatest.select("rental_id", "winner.*", SHARD)
+def _greatest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    return (
+        stored.unionByName(delivered)
+        .groupBy("rental_id", SHARD)
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
+        .select("rental_id", "winner.*", SHARD)
+    )
 
 
 def _set_aside(rows: DataFrame, rejects: Table) -> None:
-    if rejects.exists(rows.sparkSession):
-        known = rejects.read(rows.sparkSession, "source_file string").distinct()
-        rows = rows.join(known, "source_file", "left_anti").select(*rows.columns)
-    rejects.append(rows.hint("rebalance"))
+    known = rejects.read("source_file string").distinct()
+    rejects.append(rows.join(known, "source_file", "left_anti").select(*rows.columns).hint("rebalance"))
+
+
+def _weighted(trips: DataFrame, weight: int) -> DataFrame:
+    return trips.select(*REPORT, F.lit(weight).alias("old_weight"), F.lit(weight).alias("new_weight"))
+
+
+def _ride_time(weight: str) -> Column:
+    return F.coalesce(F.sum(F.col("duration").cast("bigint") * F.col(weight)), F.lit(0))

@@ -47,4 +47,8 @@ class Datasets(Archive):
 
     def series(self, keys: Sequence[str] = ()) -> DataFrame:
         """Daily demand per ``keys``, or city-wide without any."""
-        return demand_series(daily_totals(self.dated_trips, keys), self.weather_days, self.bank_holidays, keys)
+        return self.series_of(daily_totals(self.dated_trips, keys), keys)
+
+    def series_of(self, totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The demand series of given daily totals, with the archive's weather and holidays."""
+        return demand_series(totals, self.weather_days, self.bank_holidays, keys)

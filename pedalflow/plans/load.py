@@ -1,6 +1,10 @@
 """The regular load: append CSV extracts to the trip table and their rollups to the daily table."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.rollup import daily_table_rows
 from pedalflow.operators.trips import enrich_trips
@@ -8,21 +12,43 @@ from pedalflow.sources.extracts import Extracts, read_stations, read_weather
 from pedalflow.sources.tables import AnyTable
 
 
+@dataclass(frozen=True)
+class Targets:
+    """The two tables that every kind of load fills, whether it is run by hand or triggered by an arrival."""
+
+    trips: AnyTable
+    daily: AnyTable
+
+    def load(
+        self,
+        raw: DataFrame,
+        stations: DataFrame,
+        weather: DataFrame,
+        load_id: str,
+        per: Sequence[str] = ("source_file",),
+    ) -> tuple[DataFrame, DataFrame]:
+        """Append located trips, then their daily rollup ``per`` file, and return both as stored.
+
+        The rollup reads the trips just stored. The text is thus parsed once without being cached, and the
+        tables agree even if the inputs change meanwhile. Repeating a ``load_id`` replaces that load's rows,
+        which completes a load that failed between its two writes.
+        """
+        trips = self.trips.append_load(enrich_trips(raw, stations), load_id)
+        return trips, self.daily.append_load(daily_table_rows(trips, weather, per), load_id)
+
+
 def run_load(
     spark: SparkSession,
     extracts: Extracts,
     station_file: str,
     weather_file: str,
-    trip_table: AnyTable,
-    daily_table: AnyTable,
+    targets: Targets,
+    load_id: str | None = None,
 ) -> None:
     """Load one extract or many. Absent tables are created and stored rows are kept.
 
-    Each extract is rolled up alone, so loading files together or one by one gives the same tables. The
-    extracts are scanned once per table rather than cached: the rollup needs fewer columns, and a cache
-    would have to hold the whole load.
+    Each extract is rolled up alone, so loading files together or one by one gives the same tables. Give a
+    scheduled run a ``load_id`` to make retries safe; without one, every call is a new load.
     """
-    trips = enrich_trips(extracts.read(spark), read_stations(spark, station_file))
-    daily = daily_table_rows(trips, read_weather(spark, weather_file))
-    trip_table.append(trips.drop("source_file"))
-    daily_table.append(daily)
+    stations, weather = read_stations(spark, station_file), read_weather(spark, weather_file)
+    targets.load(extracts.read(spark), stations, weather, load_id or uuid.uuid4().hex)

@@ -1,6 +1,7 @@
 """The trip table split by start month, so that readers and new extracts touch only the months they need."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.functions.dates import month_text
 from pedalflow.operators.merge import replace_groups
@@ -8,6 +9,7 @@ from pedalflow.schemas import TRIP_SCHEMA
 from pedalflow.sources.tables import Table
 
 MONTH = "start_month"
+MONTHLY_SCHEMA = f"{TRIP_SCHEMA}, source_file string, {MONTH} string"
 
 
 def add_extracts(trips: DataFrame, table: Table) -> None:
@@ -16,10 +18,5 @@ def add_extracts(trips: DataFrame, table: Table) -> None:
     A new extract only adds files to the months it has trips in. An extract that is already stored replaces
     its own rows in those months, so adding it again changes nothing.
     """
-    rows = trips.selectExpr("*", f"coalesce({month_text('start_date')}, 'unknown') AS {MONTH}")
+    rows = trips.withColumn(MONTH, F.coalesce(month_text("start_date"), F.lit("unknown")))
     replace_groups(table, rows, rows.select(MONTH, "source_file").distinct(), MONTH)
-
-
-def read_monthly_trips(spark: SparkSession, table: Table) -> DataFrame:
-    """The table that ``add_extracts`` keeps. Filters on ``start_month`` skip the other folders."""
-    return table.read(spark, f"{TRIP_SCHEMA}, source_file string, {MONTH} string")

@@ -1,10 +1,11 @@
 """Keep a table with one row per day and station up to date from the daily table's per-file rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.operators.merge import upsert
-from pedalflow.operators.rollup import STATION_DAY, merge_rollups
-from pedalflow.runtime import checkpointed
+from pedalflow.operators.merge import in_partitions_of
+from pedalflow.operators.rollup import merge_rollups
+from pedalflow.runtime import broadcast_if_small, cached
 from pedalflow.sources.tables import Table
 
 MERGED_SCHEMA = (
@@ -21,11 +22,9 @@ def merge_delivery(daily: DataFrame, delivered: DataFrame, merged: Table) -> Non
     The days that the delivery touches are merged afresh from all their per-file rows, instead of adding to
     stored totals. Delivering a file twice or in another order therefore changes nothing.
     """
-    days = checkpointed(delivered.select("start_date").distinct())
-    rows = merge_rollups(daily.join(days, "start_date", "left_semi"))
-    upsert(merged, rows.selectExpr("*", f"year(start_date) AS {YEAR}"), STATION_DAY, YEAR)
-
-
-def read_merged(spark: SparkSession, merged: Table) -> DataFrame:
-    """The table that ``merge_delivery`` keeps."""
-    return merged.read(spark, MERGED_SCHEMA)
+    with cached(delivered.select("start_date", F.year("start_date").alias(YEAR)).distinct()) as days:
+        stored = in_partitions_of(merged.read(f"{MERGED_SCHEMA}, {YEAR} int"), days, YEAR)
+        touched = broadcast_if_small(days.select("start_date"))
+        fresh = merge_rollups(daily.join(touched, "start_date", "left_semi"))
+        kept = stored.join(touched, "start_date", "left_anti")
+        merged.replace_partitions(kept.unionByName(fresh.withColumn(YEAR, F.year("start_date"))), YEAR)

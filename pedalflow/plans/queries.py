@@ -7,11 +7,12 @@ in the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named
+from pedalflow.operators.merge import Sharding
 from pedalflow.operators.rollup import daily_rollup, daily_table_rows
-from pedalflow.operators.trips import split_newest_extract, type_trips
+from pedalflow.operators.trips import split_off_extract, type_trips
 from pedalflow.plans import corrections, monthly, partials, reuploads
 from pedalflow.plans.datasets import Datasets
+from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import UPLOAD
 from pedalflow.sources.tables import Table
 from pedalflow.sources.uploads import is_watched, parse_uploads
@@ -42,19 +43,19 @@ def merge_daily_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day and station, merged from the stored per-file rollups without rereading trips."""
     data, folder = Datasets(spark, data_dir), Table.scratch(spark, "daily-partials")
     daily, merged = folder.child("daily").store(data.daily), folder.child("merged")
-    history, newest = split_newest_extract(daily, data.newest_extract)
+    history, newest = split_off_extract(daily, data.newest_extract)
     partials.merge_delivery(history, history, merged)
     partials.merge_delivery(daily, newest, merged)
-    return partials.read_merged(spark, merged)
+    return merged.read(partials.MERGED_SCHEMA)
 
 
 def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per rental, after later extracts have repeated or corrected earlier ones."""
     data, folder = Datasets(spark, data_dir), Table.scratch(spark, "rentals")
     rentals = folder.child("current")
-    for delivery in split_newest_extract(data.hires, data.newest_extract):
+    for delivery in split_off_extract(data.hires, data.newest_extract):
         corrections.merge_rentals(delivery, rentals, folder.child("rejects"))
-    return corrections.read_rentals(spark, rentals)
+    return rentals.read(corrections.RENTAL_SCHEMA)
 
 
 def daily_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,21 +67,26 @@ def replace_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of each watched upload's current version, after first versions and then re-uploads."""
     data, folder = Datasets(spark, data_dir), Table.scratch(spark, "reuploads")
     uploads, trips = data.hire_files.where(is_watched()), folder.child("trips")
-    first_versions = uploads.groupBy("object_name").agg(*named(object_version="min(object_version)"))
+    sharding = Sharding.sized_for(uploads, "object_name")
+    earliest = uploads.groupBy("object_name").agg(F.min("object_version").alias("object_version"))
+    first_versions = broadcast_if_small(folder.child("first-versions").store(earliest))
     for how in ("left_semi", "left_anti"):
         delivery = uploads.join(first_versions, list(UPLOAD), how)
-        reuploads.apply_uploads(delivery, data.stations, trips, folder.child("versions"))
-    return reuploads.read_current_trips(spark, trips)
+        reuploads.apply_uploads(delivery, data.stations, trips, folder.child("versions"), sharding)
+    return trips.read(reuploads.UPLOADED_TRIP_SCHEMA)
 
 
 def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each month of the monthly trip table, and how much the newest extract added to it."""
     data, table = Datasets(spark, data_dir), Table.scratch(spark, "monthly-trips")
-    for delivery in split_newest_extract(data.trips, data.newest_extract):
+    for delivery in split_off_extract(data.trips, data.newest_extract):
         monthly.add_extracts(delivery, table)
     return (
-        monthly.read_monthly_trips(spark, table)
-        .withColumn("added", F.col("source_file") == data.newest_extract)
+        table.read(monthly.MONTHLY_SCHEMA)
         .groupBy(monthly.MONTH)
-        .agg(*named(trip_rows="count(*)", added_rows="count_if(added)", total_duration="sum(duration)"))
+        .agg(
+            F.count("*").alias("trip_rows"),
+            F.count_if(F.col("source_file") == data.newest_extract).alias("added_rows"),
+            F.sum("duration").alias("total_duration"),
+        )
     )

@@ -1,44 +1,41 @@
 """Let a re-uploaded extract replace the trips of its earlier version instead of doubling them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.functions.sql import named
-from pedalflow.operators.merge import SHARD, replace_groups, with_shard
+from pedalflow.operators.merge import SHARD, Sharding, replace_groups
 from pedalflow.operators.trips import enrich_trips
-from pedalflow.runtime import checkpointed
-from pedalflow.schemas import TRIP_SCHEMA, UPLOAD, UPLOAD_KEY_SCHEMA
+from pedalflow.runtime import broadcast_if_small
+from pedalflow.schemas import TRIP_SCHEMA, UPLOAD, UPLOAD_SCHEMA
 from pedalflow.sources.tables import Table
 from pedalflow.sources.uploads import has_required_headers, parse_uploads
 
+UPLOADED_TRIP_SCHEMA = f"{TRIP_SCHEMA}, {UPLOAD_SCHEMA}"
+
 
 def apply_uploads(
-    uploads: DataFrame, stations: DataFrame, trip_table: Table, version_log: Table, shards: int = 16
+    uploads: DataFrame, stations: DataFrame, trip_table: Table, version_log: Table, sharding: Sharding
 ) -> None:
     """Load each name's greatest usable version, unless that one or a later one is loaded already.
 
     A version with a bad header replaces nothing. One without records still removes its predecessor's trips,
     which is why versions are logged in a table of their own. The log is written last, so a run that fails
-    part-way is completed by the next. Choose ``shards`` so that rewriting one is cheap.
+    part-way is completed by the next. ``sharding`` must be by ``object_name``.
     """
-    usable = uploads.where(has_required_headers()).selectExpr(*UPLOAD, "false AS loaded")
-    logged = version_log.read(uploads.sparkSession, UPLOAD_KEY_SCHEMA).selectExpr("*", "true AS loaded")
-    newer = checkpointed(
-        usable.union(logged)
-        .groupBy("object_name")
-        .agg(*named(object_version="max(object_version)", current="max(if(loaded, object_version, NULL))"))
-        .where("object_version IS DISTINCT FROM current")
-        .drop("current")
-    )
-    trips = enrich_trips(parse_uploads(uploads.join(newer, list(UPLOAD), "left_semi")), stations)
-    replace_groups(
-        trip_table,
-        with_shard(trips, "object_name", shards),
-        with_shard(newer.select("object_name"), "object_name", shards),
-        SHARD,
-    )
+    newer = Table.scratch(trip_table.spark, "new-versions").store(_newer_versions(uploads, version_log))
+    current = uploads.join(broadcast_if_small(newer), list(UPLOAD), "left_semi")
+    trips = sharding.assign(enrich_trips(parse_uploads(current), stations), trip_table)
+    replace_groups(trip_table, trips, sharding.assign(newer.select("object_name"), trip_table), SHARD)
     version_log.append(newer)
 
 
-def read_current_trips(spark: SparkSession, trip_table: Table) -> DataFrame:
-    """The table that ``apply_uploads`` keeps: trips with the name and version they came in."""
-    return trip_table.read(spark, f"{TRIP_SCHEMA}, {UPLOAD_KEY_SCHEMA}")
+def _newer_versions(uploads: DataFrame, version_log: Table) -> DataFrame:
+    usable = uploads.where(has_required_headers()).select(*UPLOAD)
+    logged = version_log.read(UPLOAD_SCHEMA).withColumn("loaded", F.col("object_version"))
+    return (
+        usable.unionByName(logged, allowMissingColumns=True)
+        .groupBy("object_name")
+        .agg(F.max("object_version").alias("object_version"), F.max("loaded").alias("loaded"))
+        .where("object_version IS DISTINCT FROM loaded")
+        .drop("loaded")
+    )

@@ -1,15 +1,12 @@
 """Disagreements between the station list and the stations that trips name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.functions.parsing import readable_day, readable_number, readable_time
-from pedalflow.functions.sql import named
 from pedalflow.operators.trips import station_listings
 from pedalflow.runtime import checkpointed
 
-# Spreadsheets pad ids with spaces or zeros and turn them into decimals.
-_REPAIRED_ID = r"trim(LEADING '0' FROM regexp_replace(trim(station_id), r'\.0\z', ''))"
-
 
 def unlisted_stations(hires: DataFrame, stations: DataFrame) -> DataFrame:
     """The station ids that make the load lose trips, each with the listed id it probably stands for."""
@@ -17,41 +14,37 @@ def unlisted_stations(hires: DataFrame, stations: DataFrame) -> DataFrame:
     unlisted = (
         _trip_ends(hires)
         .join(listed_ids.toDF("station_id"), "station_id", "left_anti")
-        .selectExpr("*", f"{readable_day('start_date')} AS start_day")
+        .withColumn("start_day", readable_day("start_date"))
         .groupBy("station_id")
         .agg(
-            *named(
-                station_name="max(station_name)",
-                start_rows="count_if(is_start)",
-                end_rows="count_if(NOT is_start)",
-                first_day="min(start_day)",
-                last_day="max(start_day)",
-            )
+            F.max("station_name").alias("station_name"),
+            F.count_if("is_start").alias("start_rows"),
+            F.count_if(~F.col("is_start")).alias("end_rows"),
+            F.min("start_day").alias("first_day"),
+            F.max("start_day").alias("last_day"),
         )
     )
-    return (
-        unlisted.selectExpr("*", f"{_REPAIRED_ID} AS id")
-        .join(listed_ids.selectExpr("id", "id AS likely_id"), "id", "left")
-        .drop("id")
-    )
+    return unlisted.join(listed_ids.toDF("likely_id"), _repaired("station_id") == F.col("likely_id"), "left")
 
 
 def audit_station_list(hires: DataFrame, stations: DataFrame) -> DataFrame:
     """For each listed id: whether it multiplies trips, blanks their location or sees no use."""
-    listings = stations.where("id IS NOT NULL").groupBy("id").agg(
-        *named(
-            listings="count(*)",
-            positions=f"count(DISTINCT {readable_number('latitude')}, {readable_number('longitude')})",
-        )
-    )
-    use = (
-        hires.selectExpr("explode(array(start_station_id, nullif(end_station_id, start_station_id))) AS id")
+    positions = F.count_distinct(readable_number("latitude"), readable_number("longitude"))
+    listed = (
+        stations.where("id IS NOT NULL")
         .groupBy("id")
-        .agg(*named(hire_rows="count(*)"))
+        .agg(F.count("*").alias("listings"), positions.alias("positions"))
+    )
+    named_ids = F.array("start_station_id", F.nullif("end_station_id", "start_station_id"))
+    use = hires.select(F.explode(named_ids).alias("id")).groupBy("id").agg(F.count("*").alias("hire_rows"))
+    status = (
+        F.when(F.col("positions") > 1, "conflicting")
+        .when(F.col("listings") > 1, "repeated")
+        .when(F.col("positions") == 0, "no_position")
+        .when(F.col("hire_rows") == 0, "unused")
+        .otherwise("ok")
     )
-    status = """CASE WHEN positions > 1 THEN 'conflicting' WHEN listings > 1 THEN 'repeated'
-        WHEN positions = 0 THEN 'no_position' WHEN hire_rows = 0 THEN 'unused' ELSE 'ok' END"""
-    return listings.join(use, "id", "left").fillna(0, ["hire_rows"]).selectExpr("*", f"{status} AS status")
+    return listed.join(use, "id", "left").fillna(0, ["hire_rows"]).withColumn("status", status)
 
 
 def name_history(hires: DataFrame) -> DataFrame:
@@ -63,24 +56,33 @@ def name_history(hires: DataFrame) -> DataFrame:
     names = checkpointed(
         _trip_ends(hires)
         .where("station_name IS NOT NULL")
-        .selectExpr("station_id", "station_name", f"{readable_time('time')} AS seen")
+        .withColumn("seen", readable_time("time"))
         .groupBy("station_id", "station_name")
-        .agg(*named(sightings="count(seen)", first_seen="min(seen)", last_seen="max(seen)"))
+        .agg(
+            F.count("seen").alias("sightings"),
+            F.min("seen").alias("first_seen"),
+            F.max("seen").alias("last_seen"),
+        )
         .where("sightings > 0")
     )
     leaders = names.groupBy("station_id").agg(
-        *named(latest="max(struct(last_seen, station_name)).station_name", greatest="max(station_name)")
+        F.max(F.struct("last_seen", "station_name"))["station_name"].alias("latest"),
+        F.max("station_name").alias("greatest"),
     )
     return names.join(leaders, "station_id").selectExpr(
-        "* EXCEPT (latest, greatest)", "station_name = latest AS is_latest", "station_name = greatest AS is_greatest"
+        *names.columns, "station_name = latest AS is_latest", "station_name = greatest AS is_greatest"
     )
 
 
+def _repaired(station_id: str) -> Column:
+    """An id without what spreadsheets add to it: spaces, a decimal ``.0`` and leading zeros."""
+    return F.ltrim(F.regexp_replace(F.trim(station_id), r"\.0\z", ""), F.lit("0"))
+
+
 def _trip_ends(hires: DataFrame) -> DataFrame:
     """One row for each end of a raw trip that has a station id."""
-    ends = ", ".join(
-        f"struct({end}_station_id AS station_id, {end}_station_name AS station_name,"
-        f" {end}_date AS time, {end == 'start'} AS is_start)"
-        for end in ("start", "end")
-    )
-    return hires.selectExpr("start_date", f"inline(array({ends}))").where("station_id IS NOT NULL")
+    ends = """stack(2,
+        start_station_id, start_station_name, start_date, true,
+        end_station_id, end_station_name, end_date, false
+    ) AS (station_id, station_name, time, is_start)"""
+    return hires.selectExpr("start_date", ends).where("station_id IS NOT NULL")

@@ -1,34 +1,30 @@
 """Faults in the raw trip records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.functions.parsing import readable_day, readable_duration, readable_time
-from pedalflow.functions.sql import listed, named
+from pedalflow.operators.groups import rows_of_repeated
 from pedalflow.operators.profile import missing_counts
 from pedalflow.operators.trips import enrich_trips, station_listings
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import RAW_TRIP_COLUMNS
 
-# Each fault of a raw trip, in the order in which they are reported.
-FAULTS = {
-    "no_rental_id": "rental_id IS NULL",
-    "bad_duration": f"{readable_duration('duration')} IS NULL",
-    "bad_start": "start_day IS NULL",
-    "bad_end": f"{readable_time('end_date')} IS NULL",
-    "unknown_start_station": "start_listings IS NULL",
-    "unknown_end_station": "end_listings IS NULL",
-    "no_weather": "start_day IS NOT NULL AND weather_rows IS NULL",
-}
-
 
 def faulty_trips(hires: DataFrame, stations: DataFrame, weather_days: DataFrame) -> DataFrame:
     """The raw trips that the load would drop, leave uncounted or partly blank, with all their ``reasons``."""
-    reasons = ", ".join(f"CASE WHEN {condition} THEN '{name}' END" for name, condition in FAULTS.items())
-    return (
-        _with_matches(hires, stations, weather_days)
-        .selectExpr(*hires.columns, f"concat_ws(',', {reasons}) AS reasons")
-        .where("reasons != ''")
-    )
+    faults = {
+        "no_rental_id": F.isnull("rental_id"),
+        "bad_duration": readable_duration("duration").isNull(),
+        "bad_start": F.isnull("start_day"),
+        "bad_end": readable_time("end_date").isNull(),
+        "unknown_start_station": F.isnull("start_listings"),
+        "unknown_end_station": F.isnull("end_listings"),
+        "no_weather": _lacks_weather(),
+    }
+    reasons = F.concat_ws(",", *(F.when(applies, reason) for reason, applies in faults.items()))
+    matched = _with_matches(hires, stations, weather_days)
+    return matched.select(*hires.columns, reasons.alias("reasons")).where("reasons != ''")
 
 
 def reconcile_load(hires: DataFrame, stations: DataFrame, weather_days: DataFrame) -> DataFrame:
@@ -36,55 +32,49 @@ def reconcile_load(hires: DataFrame, stations: DataFrame, weather_days: DataFram
 
     Each raw row is weighted by the number of trips it becomes, so one pass explains both tables.
     """
-    weighted = _with_matches(hires, stations, weather_days).selectExpr(
-        "*", "coalesce(start_listings * end_listings, 0) AS trips"
-    )
-    return weighted.groupBy("source_file").agg(
-        *named(
-            raw_rows="count(*)",
-            dropped_rows="count_if(trips = 0)",
-            extra_rows="sum(greatest(trips - 1, 0))",
-            trip_rows="sum(trips)",
-            undated_rows=f"sum(if({FAULTS['bad_start']}, trips, 0))",
-            no_weather_rows=f"sum(if({FAULTS['no_weather']}, trips, 0))",
-            no_id_rows="sum(if(weather_rows IS NOT NULL AND rental_id IS NULL, trips, 0))",
-            daily_hires="sum(if(rental_id IS NULL, 0, trips * coalesce(weather_rows, 0)))",
-        )
-    )
-
+    trips = F.zeroifnull(F.col("start_listings") * F.col("end_listings"))
+    has_weather, has_id = F.isnotnull("weather_rows"), F.isnotnull("rental_id")
 
-def rows_of_repeated_rentals(hires: DataFrame) -> DataFrame:
-    """All rows whose rental id occurs more than once.
+    def total(amount: Column, where: Column) -> Column:
+        return F.sum(F.when(where, amount).otherwise(0))
 
-    Repeats are rare, so they are found on the id column alone before any wide row is aggregated.
-    """
-    repeated = hires.groupBy("rental_id").count().where("count > 1")
-    return hires.join(repeated, "rental_id", "left_semi")
+    return (
+        _with_matches(hires, stations, weather_days)
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(trips == 0).alias("dropped_rows"),
+            total(trips - 1, where=trips > 1).alias("extra_rows"),
+            F.sum(trips).alias("trip_rows"),
+            total(trips, where=F.isnull("start_day")).alias("undated_rows"),
+            total(trips, where=_lacks_weather()).alias("no_weather_rows"),
+            total(trips, where=has_weather & ~has_id).alias("no_id_rows"),
+            total(trips * F.col("weather_rows"), where=has_weather & has_id).alias("daily_hires"),
+        )
+    )
 
 
 def summarise_repeats(hires: DataFrame) -> DataFrame:
     """Each rental that appending would store more than once. Several ``versions`` mean it was corrected."""
-    details = [name for name in RAW_TRIP_COLUMNS if name != "rental_id"]
+    details = F.struct(*(name for name in RAW_TRIP_COLUMNS if name != "rental_id"))
     return (
-        rows_of_repeated_rentals(hires)
+        rows_of_repeated(hires, "rental_id")
         .groupBy("rental_id")
         .agg(
-            *named(
-                copies="count(*)",
-                files="count(DISTINCT source_file)",
-                versions=f"count(DISTINCT struct({listed(details)}))",
-                first_file="min(source_file)",
-                last_file="max(source_file)",
-            )
+            F.count("*").alias("copies"),
+            F.count_distinct("source_file").alias("files"),
+            F.count_distinct(details).alias("versions"),
+            F.min("source_file").alias("first_file"),
+            F.max("source_file").alias("last_file"),
         )
     )
 
 
 def missing_trip_values(hires: DataFrame, stations: DataFrame) -> DataFrame:
     """Missing values per column of the trip table, and how many of them were lost in typing."""
-    raw_copies = {name: f"raw_{name}" for name in ("duration", "start_date", "end_date")}
-    raw = hires.select(*RAW_TRIP_COLUMNS, *named(**{copy: name for name, copy in raw_copies.items()}))
-    return missing_counts(enrich_trips(raw, stations), parsed_from=raw_copies)
+    copies = {name: f"raw_{name}" for name in ("duration", "start_date", "end_date")}
+    raw = hires.select(*RAW_TRIP_COLUMNS, *(F.col(name).alias(copy) for name, copy in copies.items()))
+    return missing_counts(enrich_trips(raw, stations), parsed_from=copies)
 
 
 def _with_matches(hires: DataFrame, stations: DataFrame, weather_days: DataFrame) -> DataFrame:
@@ -92,8 +82,12 @@ def _with_matches(hires: DataFrame, stations: DataFrame, weather_days: DataFrame
     listings = station_listings(stations)
     weather = broadcast_if_small(weather_days.selectExpr("ds AS start_day", "weather_rows"))
     return (
-        hires.selectExpr("*", f"{readable_day('start_date')} AS start_day")
+        hires.withColumn("start_day", readable_day("start_date"))
         .join(listings.toDF("start_station_id", "start_listings"), "start_station_id", "left")
         .join(listings.toDF("end_station_id", "end_listings"), "end_station_id", "left")
         .join(weather, "start_day", "left")
     )
+
+
+def _lacks_weather() -> Column:
+    return F.isnotnull("start_day") & F.isnull("weather_rows")

@@ -1,39 +1,41 @@
 """Checks on uploaded files and on the notifications that announce them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pedalflow.functions.csv_text import header_line, header_names, lines, raw_fields
-from pedalflow.functions.sql import named
+from pedalflow.functions.csv_text import fields, header_names, lines
 from pedalflow.schemas import TRIP_HEADERS, UPLOAD
 from pedalflow.sources.notifications import finished_uploads
-from pedalflow.sources.uploads import WATCHED_PREFIX, is_watched, missing_headers
+from pedalflow.sources.uploads import REQUIRED_NAMES, WATCHED_PREFIX, is_watched
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:
     """Each upload's header ``status``, the required columns it lacks, and its records of the wrong width."""
-    usual_names = ", ".join(repr(header.lower()) for header in TRIP_HEADERS)
-    measured = uploads.select(
-        *UPLOAD,
-        *named(
-            names=header_names(header_line("content")),
-            missing=missing_headers(),
-            widths=f"transform({lines('content')}, line -> size({raw_fields('line')}))",
-        ),
+    names, header_width = F.col("names"), F.get("widths", 0)
+    widths = F.transform(lines("content"), lambda line: F.array_size(fields(line)))
+    missing = F.concat_ws(",", *(_unless_named(header, names) for header in TRIP_HEADERS))
+    status = (
+        F.when(names.isNull(), "empty")
+        .when(missing != "", "missing_columns")
+        .when(names != F.lit(REQUIRED_NAMES), "other_layout")
+        .otherwise("ok")
     )
-    return measured.select(
+    counts = {
+        "records": F.greatest(F.array_size("widths") - 1, F.lit(0)),
+        "short_records": F.array_size(F.filter("widths", lambda width: width < header_width)),
+        "long_records": F.array_size(F.filter("widths", lambda width: width > header_width)),
+    }
+    return uploads.withColumns({"names": header_names("content"), "widths": widths}).select(
         *UPLOAD,
-        *named(
-            status=f"""CASE WHEN names IS NULL THEN 'empty' WHEN size(missing) > 0 THEN 'missing_columns'
-                WHEN names != array({usual_names}) THEN 'other_layout' ELSE 'ok' END""",
-            missing_columns="array_join(missing, ',')",
-            records="greatest(size(widths) - 1L, 0L)",
-            short_records="bigint(size(filter(widths, width -> width < widths[0])))",
-            long_records="bigint(size(filter(widths, width -> width > widths[0])))",
-        ),
+        status.alias("status"),
+        missing.alias("missing_columns"),
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
     )
 
 
-def audit_announcements(events: DataFrame, stored_names: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
+def audit_announcements(
+    events: DataFrame, stored_names: DataFrame, prefix: str = WATCHED_PREFIX
+) -> DataFrame:
     """The watched objects and whether they would be loaded never, without data, repeatedly or just once.
 
     ``stored_names`` has one column that names the objects in the store, any number of times each.
@@ -42,19 +44,25 @@ def audit_announcements(events: DataFrame, stored_names: DataFrame, prefix: str
         finished_uploads(events, prefix)
         .groupBy("object_name")
         .agg(
-            *named(
-                deliveries="count(*)",
-                messages="count(DISTINCT message_id)",
-                uploads="count(DISTINCT object_version)",
-                last_published="max(publish_time)",
-            )
+            F.count("*").alias("deliveries"),
+            F.count_distinct("message_id").alias("messages"),
+            F.count_distinct("object_version").alias("uploads"),
+            F.max("publish_time").alias("last_published"),
         )
     )
     stored = stored_names.toDF("object_name").where(is_watched(prefix=prefix)).distinct()
-    status = """CASE WHEN deliveries IS NULL THEN 'unannounced' WHEN is_stored IS NULL THEN 'no_data'
-        WHEN deliveries > 1 THEN 'repeated' ELSE 'ok' END"""
+    status = (
+        F.when(F.isnull("deliveries"), "unannounced")
+        .when(F.isnull("is_stored"), "no_data")
+        .when(F.col("deliveries") > 1, "repeated")
+        .otherwise("ok")
+    )
     return (
-        announced.join(stored.selectExpr("*", "true AS is_stored"), "object_name", "full")
-        .selectExpr("object_name", f"{status} AS status", "deliveries", "messages", "uploads", "last_published")
+        announced.join(stored.withColumn("is_stored", F.lit(True)), "object_name", "full")
+        .select("object_name", status.alias("status"), "deliveries", "messages", "uploads", "last_published")
         .fillna(0)
     )
+
+
+def _unless_named(header: str, names: Column) -> Column:
+    return F.when(F.array_contains(names, header.lower()), None).otherwise(header)

@@ -2,18 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="pedalflow-", ignore_cleanup_errors=True)
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,18 +48,40 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which follows from file sizes and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if its estimated size is within the limit.
 
     A larger side, or one of unknown size, is left to a shuffle join with adaptive skew handling.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.hint("broadcast") if size <= limit_bytes else rows
+    return rows.hint("broadcast") if estimated_bytes(rows) <= limit_bytes else rows
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that adaptive execution cannot size: model fits and streaming state.
+    """Partitions for work that adaptive execution cannot size, such as model fits: at most one per core."""
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
-    This is ``spark.sql.shuffle.partitions`` where that was set, and otherwise one per core.
-    """
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply SQL settings for one block and then restore what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="pedalflow-", ignore_cleanup_errors=True)

@@ -43,6 +43,7 @@ TRIP_COLUMNS = tuple(BACKFILL_SCHEMA.names)
 STATION = ("start_station_id",)
 ROUTE = ("start_station_id", "end_station_id")
 UPLOAD = ("object_name", "object_version")
+UPLOAD_SCHEMA = "object_name string, object_version bigint"
 REGRESSORS = ("prcp", "tavg", "holiday")
 
 
@@ -51,14 +52,15 @@ def text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-HIRES_SCHEMA = text_schema(*RAW_TRIP_COLUMNS, "source_file")
-STATIONS_SCHEMA = text_schema("id", "name", "latitude", "longitude", "docks_count", "install_date")
-WEATHER_SCHEMA = text_schema("date", "tavg", "tmin", "tmax", "prcp", "wspd")
-HOLIDAYS_SCHEMA = "holiday_date date, holiday_name string"
-UPLOAD_KEY_SCHEMA = "object_name string, object_version bigint"
-UPLOADS_SCHEMA = f"{UPLOAD_KEY_SCHEMA}, content string"
-EVENTS_SCHEMA = (
-    "message_id bigint, publish_time timestamp_ntz, "
-    "attributes struct<bucket_id: string, object_id: string, event_type: string>, "
-    "object_version bigint, payload string"
-)
+ARCHIVE_SCHEMAS = {
+    "hires": text_schema(*RAW_TRIP_COLUMNS, "source_file"),
+    "hire_files": f"{UPLOAD_SCHEMA}, content string",
+    "upload_events": (
+        "message_id bigint, publish_time timestamp_ntz, "
+        "attributes struct<bucket_id: string, object_id: string, event_type: string>, "
+        "object_version bigint, payload string"
+    ),
+    "stations": text_schema("id", "name", "latitude", "longitude", "docks_count", "install_date"),
+    "weather": text_schema("date", "tavg", "tmin", "tmax", "prcp", "wspd"),
+    "bank_holidays": "holiday_date date, holiday_name string",
+}

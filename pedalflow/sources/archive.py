@@ -4,9 +4,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from pedalflow import schemas
+from pedalflow.schemas import ARCHIVE_SCHEMAS
 
 
 @dataclass
@@ -19,32 +18,39 @@ class Archive:
     @cached_property
     def hires(self) -> DataFrame:
         """Trip records as text, each with the ``source_file`` it came in."""
-        return self._read("hires", schemas.HIRES_SCHEMA)
+        return self.read("hires")
 
     @cached_property
     def hire_files(self) -> DataFrame:
         """Every uploaded version of the depot extracts, as unparsed CSV text."""
-        return self._read("hire_files", schemas.UPLOADS_SCHEMA)
+        return self.read("hire_files")
 
     @cached_property
     def upload_events(self) -> DataFrame:
         """Notifications from the object store, one row per delivery."""
-        return self._read("upload_events", schemas.EVENTS_SCHEMA)
+        return self.read("upload_events")
 
     @cached_property
     def stations(self) -> DataFrame:
         """The station list as text."""
-        return self._read("stations", schemas.STATIONS_SCHEMA)
+        return self.read("stations")
 
     @cached_property
     def weather(self) -> DataFrame:
         """City-wide daily weather as text."""
-        return self._read("weather", schemas.WEATHER_SCHEMA)
+        return self.read("weather")
 
     @cached_property
     def bank_holidays(self) -> DataFrame:
         """The public holiday calendar, one row per day."""
-        return self._read("bank_holidays", schemas.HOLIDAYS_SCHEMA)
+        return self.read("bank_holidays")
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def read(self, name: str) -> DataFrame:
+        """A table as it stands now."""
+        return self.spark.read.schema(ARCHIVE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def read_stream(self, name: str) -> DataFrame:
+        """A table as a stream of the files it has and those that are added to it."""
+        # A file stream refuses the path of a single file, but takes a glob that matches a file or a folder.
+        glob = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(ARCHIVE_SCHEMAS[name]).parquet(glob)

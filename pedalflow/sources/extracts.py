@@ -1,12 +1,16 @@
 """Headered CSV files: trip extracts, the station list and the weather. Every column is read as text."""
 
+import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pedalflow.functions.sql import named, quoted
 from pedalflow.schemas import TRIP_HEADERS, text_schema
 
 # Quotes are escaped by doubling. Without enforceSchema, a file whose header differs from the schema
@@ -20,34 +24,39 @@ class Extracts:
 
     Attributes:
         path: Where the extracts are. Subfolders are included.
-        in_parts: Each extract is a folder ``source_file=<name>`` of one or more files, which is how Spark
-            exports an extract too large for one task. Otherwise each file is an extract, named by its path.
+        in_parts: Each extract is a folder ``source_file=<name>`` of files in the usual layout, which is how
+            Spark exports an extract too large for one task. Otherwise each file is one, named by its URI.
         multiline: Allow line breaks inside quoted fields. Spark then cannot split a file between tasks.
+        mixed_layouts: Allow headers to differ from file to file, at the cost of a first pass over the files.
     """
 
     path: str
     in_parts: bool = False
     multiline: bool = False
+    mixed_layouts: bool = False
+
+    def __post_init__(self) -> None:
+        if self.in_parts and self.mixed_layouts:
+            raise ValueError("Extracts in parts must all have the usual layout.")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Read all extracts. Plain files may order their columns freely and carry extra ones."""
-        if self.in_parts:
-            return self._raw_trips(spark.read.csv(self.path, self._usual_schema(), **self._options()))
-        layouts = self._files_by_header(spark)
-        if not layouts:
-            return self._raw_trips(spark.read.csv(self.path, self._usual_schema(), **self._options()))
-        paths = layouts if len(layouts) > 1 else [self.path]
-        scans = (self._raw_trips(spark.read.csv(path, **self._options())) for path in paths)
+        """Read all extracts. Columns are found by header name, ignoring case, order and extra columns."""
+        schema = self._usual_schema() if self.in_parts else None
+        layouts = self._files_by_header(spark) if self.mixed_layouts else [self.path]
+        scans = (self._raw_trips(spark.read.csv(paths, schema, **self._options())) for paths in layouts)
         return reduce(DataFrame.unionByName, scans)
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """Read extracts as they arrive. They must have the usual nine columns in the usual order."""
+        if self.mixed_layouts:
+            raise ValueError("A stream of extracts must have the usual layout.")
         if self.in_parts and files_per_batch:
             raise ValueError("files_per_batch would split an extract's parts between batches.")
         reader = spark.readStream.schema(self._usual_schema()).options(**self._options())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._raw_trips(reader.csv(self.path))
+        # By default Spark skips a file whose modification time is a week behind the newest it has seen.
+        return self._raw_trips(reader.option("maxFileAge", "36500d").csv(self.path))
 
     def _options(self) -> dict:
         return {**CSV_OPTIONS, "multiLine": self.multiline, "recursiveFileLookup": not self.in_parts}
@@ -56,45 +65,48 @@ class Extracts:
         return text_schema(*TRIP_HEADERS, *(["source_file"] if self.in_parts else []))
 
     def _files_by_header(self, spark: SparkSession) -> list[list[str]]:
-        """File paths grouped by header line. Only each file's first split is read."""
+        """The files' paths, grouped by header line. Only each file's first split is read."""
         headers = (
             spark.read.text(self.path, recursiveFileLookup=True)
             .where("_metadata.file_block_start = 0 AND trim(value) != ''")
             .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
             .groupBy("uri")
-            .agg(*named(header="min_by(value, position)"))
-            .selectExpr("header", _decoded("uri"))
+            .agg(F.min_by("value", "position"))
         )
-        files: dict[str, list[str]] = {}
-        for header, path in headers.toLocalIterator():
-            files.setdefault(header, []).append(path)
-        return list(files.values())
+        files = defaultdict(list)
+        for uri, header in headers.toLocalIterator():
+            files[header].append(_literal_glob(unquote(uri)))
+        return list(files.values()) if len(files) > 1 else [[self.path]]
 
     def _raw_trips(self, rows: DataFrame) -> DataFrame:
         _require_columns(rows, TRIP_HEADERS, self.path)
-        source = "coalesce(source_file, '')" if self.in_parts else _decoded("_metadata.file_path")
-        renamed = (f"{quoted(header)} AS {name}" for header, name in TRIP_HEADERS.items())
-        return rows.selectExpr(*renamed, f"{source} AS source_file")
+        source = F.coalesce("source_file", F.lit("")) if self.in_parts else F.col("_metadata.file_path")
+        return rows.select(*TRIP_HEADERS, source).toDF(*TRIP_HEADERS.values(), "source_file")
 
 
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """The id and coordinates of every listed station."""
     columns = ("id", "latitude", "longitude")
-    return _require_columns(spark.read.csv(path, multiLine=True, **CSV_OPTIONS), columns, path).select(*columns)
+    return _read_dimension(spark, path, columns).select(*columns)
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """Daily weather with all of its columns, of which ``date``, ``prcp`` and ``tavg`` are required."""
-    return _require_columns(spark.read.csv(path, multiLine=True, **CSV_OPTIONS), ("date", "prcp", "tavg"), path)
+    return _read_dimension(spark, path, ("date", "prcp", "tavg"))
 
 
-def _decoded(uri: str) -> str:
-    return f"url_decode(replace({uri}, '+', '%2B'))"
+def _read_dimension(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
+    rows = spark.read.csv(path, multiLine=True, **CSV_OPTIONS)
+    _require_columns(rows, required, path)
+    return rows
 
 
-def _require_columns(rows: DataFrame, required, path: str) -> DataFrame:
+def _require_columns(rows: DataFrame, required: Iterable[str], path: str) -> None:
     present = {name.lower() for name in rows.columns}
     missing = [name for name in required if name.lower() not in present]
     if missing:
         raise ValueError(f"A header in {path} lacks {', '.join(missing)}; it has {', '.join(rows.columns)}.")
-    return rows
+
+
+def _literal_glob(path: str) -> str:
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

@@ -1,43 +1,40 @@
 """Notifications from the object store. These functions take a table or a stream alike."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pedalflow.sources.uploads import WATCHED_PREFIX, is_watched
 
 # The event type that announces a finished upload.
 UPLOAD_FINISHED = "OBJECT_FINALIZE"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def finished_uploads(events: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
     """One row per delivered announcement of a finished upload under ``prefix``."""
-    return (
-        events.where(f"attributes.event_type = '{UPLOAD_FINISHED}'")
-        .where(is_watched("attributes.object_id", prefix))
-        .selectExpr(
-            "attributes.object_id AS object_name",
-            "object_version",
-            "message_id",
-            "publish_time",
-            "concat(attributes.bucket_id, '/', attributes.object_id) AS input_file",
-            "payload",
-        )
+    is_finished = F.col("attributes.event_type") == UPLOAD_FINISHED
+    return events.where(is_finished & is_watched("attributes.object_id", prefix)).select(
+        F.col("attributes.object_id").alias("object_name"),
+        "object_version",
+        "message_id",
+        "publish_time",
+        F.concat("attributes.bucket_id", F.lit("/"), "attributes.object_id").alias("input_file"),
+        "payload",
     )
 
 
 def with_object_details(announcements: DataFrame) -> DataFrame:
     """Replace the JSON payload by ``size_bytes`` and ``content_type``, both null if it is malformed."""
     # Read as a one-element array, so that text after the object is an error instead of being ignored.
-    parsed = """from_json(
-        concat('[', payload, ']'),
-        'array<struct<size: string, contentType: string>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    is_object = r"payload RLIKE r'(?s)^\s*\{.*\}\s*\z' AND size(parsed) = 1"
+    wrapped = F.concat(F.lit("["), "payload", F.lit("]"))
+    parsed = F.from_json(wrapped, "array<struct<size: string, contentType: string>>", _STRICT_JSON)
+    is_object = F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*\z") & (F.array_size("parsed") == 1)
+    size = F.col("details.size")
     return (
-        announcements.selectExpr("*", f"{parsed} AS parsed")
-        .selectExpr("* EXCEPT (payload, parsed)", f"CASE WHEN {is_object} THEN parsed[0] END AS details")
-        .selectExpr(
-            "* EXCEPT (details)",
-            r"CASE WHEN details.size RLIKE r'^\d+\z' THEN try_cast(details.size AS bigint) END AS size_bytes",
-            "details.contentType AS content_type",
-        )
+        announcements.withColumn("parsed", parsed)
+        .withColumn("details", F.when(is_object, F.get("parsed", 0)))
+        .withColumn("size_bytes", F.when(size.rlike(r"^\d+\z"), size.try_cast("bigint")))
+        .withColumn("content_type", F.col("details.contentType"))
+        .drop("payload", "parsed", "details")
     )

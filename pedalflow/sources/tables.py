@@ -1,22 +1,29 @@
-"""Where jobs keep their results: a folder of files, or a table in the session's catalog."""
+"""Where jobs keep their results: a folder of files, or a table in the session's catalog.
 
+A table takes one writer at a time. Tables that grow by loads keep each load in a partition of its own, which
+is what makes a repeated load harmless.
+"""
+
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pedalflow.functions.sql import quoted
 from pedalflow.runtime import scratch_folder
 
 LOAD_ID = "load_id"
 
+Schema = StructType | str
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path, in any format that Spark can write."""
+    """A table at a path, in any file format that Spark can write."""
 
+    spark: SparkSession
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -24,40 +31,41 @@ class Table:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Table":
         """A new table in the cluster's shared folder."""
-        return cls(scratch_folder(spark, label))
+        return cls(spark, scratch_folder(spark, label))
 
     def child(self, name: str) -> "Table":
         """The table in a subfolder, with the same format and options."""
-        return Table(f"{self.path}/{name}", self.format, self.options)
+        return Table(self.spark, f"{self.path}/{name}", self.format, self.options)
 
-    def exists(self, spark: SparkSession) -> bool:
+    def exists(self) -> bool:
         """Whether any write has committed data here."""
-        return self._holds(spark, "[!_.]*")
+        return self._holds("[!_.]*")
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
-        """The stored rows. A schema selects its columns, and makes a table that holds nothing read as empty."""
+    def read(self, schema: Schema | None = None) -> DataFrame:
+        """The stored rows. A schema selects its columns, and lets a table without data read as empty."""
         if schema is None:
-            return self._load(spark).drop(LOAD_ID)
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if not self.exists(spark):
-            return spark.createDataFrame([], schema).limit(0)
-        return self._load(spark, schema).selectExpr(*map(quoted, schema.names))
+            return self._load().drop(LOAD_ID)
+        schema = _parsed(schema)
+        if not self.exists():
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self._load(schema).select(*schema.names)
 
-    def read_other_loads(self, spark: SparkSession, schema: StructType, load_id: str) -> DataFrame:
-        """The rows of all loads but one, so that a replayed load does not see its own first attempt."""
-        return self._load(spark, schema).where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
+    def read_other_loads(self, schema: StructType, load_id: str) -> DataFrame:
+        """The rows of all loads but one, so that a repeated load does not see its own first attempt."""
+        rows = self.read(StructType([*schema, StructField(LOAD_ID, StringType())]))
+        return rows.where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
     def append(self, rows: DataFrame, partition: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
-        if self._holds(rows.sparkSession, f"{LOAD_ID}=*"):
-            raise ValueError(f"{self.path} is written by a stream; rows appended beside it would not be read.")
+        if self._holds(f"{LOAD_ID}=*"):
+            raise ValueError(f"{self.path} grows by loads; rows appended beside them would not be read.")
         self._writer(rows, partition).save(self.path, mode="append")
 
-    def append_once(self, rows: DataFrame, load_id: str, partition: str | None = None) -> DataFrame:
-        """Add rows in a folder of their own, where a replayed load replaces its first attempt, and return them."""
-        if self._holds(rows.sparkSession, "part-*"):
-            raise ValueError(f"{self.path} was written by a batch job; load folders would hide its rows.")
-        return self.child(f"{LOAD_ID}={load_id}").store(rows, partition)
+    def append_load(self, rows: DataFrame, load_id: str, partition: str | None = None) -> DataFrame:
+        """Add rows as one load, which replaces any earlier attempt at it, and return them as stored."""
+        if self._holds("part-*"):
+            raise ValueError(f"{self.path} holds rows outside any load, which a load would hide.")
+        return self.child(f"{LOAD_ID}={_checked(load_id)}").store(rows, partition)
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -73,36 +81,57 @@ class Table:
     def store(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace the table and return it as read back."""
         self.replace(rows, partition)
-        return self._load(rows.sparkSession, rows.schema)
+        return self._load(rows.schema)
+
+    def require_layout(self, layout: str) -> None:
+        """Note on a new table how its rows are spread over folders, and refuse another layout later."""
+        marker = self._hadoop_path(f"_layout-{layout}")
+        if self._holds(marker.getName()):
+            return
+        if self._holds("_layout-*"):
+            raise ValueError(f"{self.path} was not created with the layout {layout}.")
+        self._file_system().mkdirs(marker)
 
-    def _load(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        return spark.read.load(self.path, self.format, schema, **self.options)
+    def _load(self, schema: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(self.path, self.format, schema, **self.options)
 
     def _writer(self, rows: DataFrame, partition: str | None) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
         return writer.format(self.format).options(**self.options)
 
-    def _holds(self, spark: SparkSession, pattern: str) -> bool:
-        glob = spark._jvm.org.apache.hadoop.fs.Path(self.path, pattern)
-        return bool(glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob))
+    def _holds(self, pattern: str) -> bool:
+        return bool(self._file_system().globStatus(self._hadoop_path(pattern)))
+
+    def _hadoop_path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)
+
+    def _file_system(self):
+        return self._hadoop_path(".").getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A named table in the session's catalog, for jobs that only append or replace."""
+    """A named table or view in the session's catalog, for the loads, the backfill and forecast inputs."""
 
+    spark: SparkSession
     name: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """The stored rows."""
-        return spark.table(self.name)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is absent."""
-        rows.write.saveAsTable(self.name, self.format, "append", **self.options)
+        return self.spark.table(self.name).drop(LOAD_ID)
+
+    def append_load(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add rows as one load, which replaces any earlier attempt at it, and return them as stored."""
+        empty = rows.limit(0).withColumn(LOAD_ID, F.lit(load_id))
+        empty.write.saveAsTable(self.name, self.format, "ignore", partitionBy=LOAD_ID, **self.options)
+        target = f"IDENTIFIER(:name) PARTITION ({LOAD_ID} = '{_checked(load_id)}')"
+        statement = f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, {"name": self.name}, rows=rows)
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -110,3 +139,13 @@ class CatalogTable:
 
 
 AnyTable = Table | CatalogTable
+
+
+def _parsed(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _checked(load_id: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
+        raise ValueError(f"A load id may hold only letters, digits, '_' and '-', not {load_id!r}.")
+    return load_id

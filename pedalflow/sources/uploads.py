@@ -4,15 +4,15 @@ Depots lay their files out differently, so each upload's columns are bound by it
 here works row by row and needs no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.csv_text import field_value, header_line, header_names, lines, raw_fields
-from pedalflow.schemas import TRIP_HEADERS, UPLOAD
+from pedalflow.functions.csv_text import field_value, fields, header_names, lines
+from pedalflow.schemas import RAW_TRIP_COLUMNS, TRIP_HEADERS, UPLOAD
 
+# The folder of the object store whose uploads trigger loads.
 WATCHED_PREFIX = "hires/"
-
-_REQUIRED_HEADERS = "array(" + ", ".join(f"'{header}'" for header in TRIP_HEADERS) + ")"
+REQUIRED_NAMES = [header.lower() for header in TRIP_HEADERS]
 
 
 def is_watched(name: str = "object_name", prefix: str = WATCHED_PREFIX) -> Column:
@@ -20,27 +20,10 @@ def is_watched(name: str = "object_name", prefix: str = WATCHED_PREFIX) -> Colum
     return F.col(name).startswith(prefix)
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder as uploads, named by path and versioned by modification time."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(
-        "path AS object_name", "unix_micros(modificationTime) AS object_version", "string(content) AS content"
-    )
-
-
-def missing_headers(content: str = "content") -> str:
-    """SQL for the array of required names that a file's header lacks, in their usual order."""
-    names = f"coalesce({header_names(header_line(content))}, array())"
-    return f"transform(array({names}), names -> {_lacking('names')})[0]"
-
-
-def _lacking(names: str) -> str:
-    return f"filter({_REQUIRED_HEADERS}, header -> NOT array_contains({names}, lower(header)))"
-
-
-def has_required_headers(content: str = "content") -> str:
-    """SQL that is true if a file's header has all nine required names."""
-    return f"size({missing_headers(content)}) = 0"
+def has_required_headers() -> Column:
+    """Whether the header of an upload's ``content`` has all nine required names."""
+    missing = F.array_except(F.lit(REQUIRED_NAMES), header_names("content"))
+    return F.array_size(missing).eqNullSafe(0)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -48,20 +31,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
     A name given twice binds to its first column. Fields that a short record lacks are null.
     """
-    headed = uploads.where(has_required_headers()).selectExpr(
-        *UPLOAD, "content", f"{header_names(header_line('content'))} AS names"
-    )
-    bound = headed.selectExpr(
-        *UPLOAD,
-        "content",
-        f"transform({_REQUIRED_HEADERS}, header -> int(array_position(names, lower(header))) - 1) AS at",
-    )
+    headed = uploads.where(has_required_headers()).withColumn("names", header_names("content"))
+    positions = F.array(*(F.array_position("names", name) for name in REQUIRED_NAMES)).cast("array<int>")
     # Splitting inside the generator keeps later filters from splitting each line once per predicate.
-    split_lines = f"transform({lines('content')}, line -> {raw_fields('line')})"
-    records = bound.selectExpr(*UPLOAD, "at", f"posexplode({split_lines}) AS (line_no, fields)")
-    columns = list(TRIP_HEADERS.values())
-    return (
-        records.where("line_no > 0")
-        .selectExpr(*UPLOAD, *(f"get(fields, at[{index}]) AS {name}" for index, name in enumerate(columns)))
-        .selectExpr(*UPLOAD, *(f"{field_value(name)} AS {name}" for name in columns))
+    split_lines = F.posexplode(F.transform(lines("content"), fields)).alias("line_no", "fields")
+    records = headed.withColumn("positions", positions).select(*UPLOAD, "positions", split_lines)
+    values = (
+        field_value(F.try_element_at("fields", F.get("positions", index))).alias(name)
+        for index, name in enumerate(RAW_TRIP_COLUMNS)
     )
+    return records.where("line_no > 0").select(*UPLOAD, *values)

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.operators.rollup import daily_table_rows
-from pedalflow.operators.trips import enrich_trips
+from pedalflow.plans.load import Targets
 from pedalflow.sources.extracts import Extracts, read_stations, read_weather
-from pedalflow.sources.tables import Table
 from pedalflow.streaming.runner import StreamRun
 
 
@@ -15,21 +13,17 @@ def start_arrival_load(
     watched: Extracts,
     station_file: str,
     weather_file: str,
-    trip_table: Table,
-    daily_table: Table,
+    targets: Targets,
     run: StreamRun,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append each new file's trips, with their ``source_file``, and its daily rollup.
+    """Append each new file's trips and its daily rollup. Files that were loaded before a restart are skipped.
 
     Stations and weather are read anew for every batch. If the job fails between its two writes, the restart
     replays that batch over its first attempt, so neither table gains or loses a row.
     """
 
     def store(raw: DataFrame, load_id: str) -> None:
-        trips = enrich_trips(raw, read_stations(spark, station_file))
-        daily = daily_table_rows(trips, read_weather(spark, weather_file))
-        trip_table.append_once(trips, load_id)
-        daily_table.append_once(daily, load_id)
+        targets.load(raw, read_stations(spark, station_file), read_weather(spark, weather_file), load_id)
 
     return run.start(watched.read_stream(spark, files_per_batch), store)

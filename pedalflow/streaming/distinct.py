@@ -1,32 +1,32 @@
 """Suppress records that overlapping or re-sent extracts deliver again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.operators.merge import SHARD, in_partitions_of, with_rental_shard
-from pedalflow.schemas import RAW_TRIP_COLUMNS
+from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, in_partitions_of
+from pedalflow.schemas import RAW_TRIP_COLUMNS, text_schema
 from pedalflow.sources.tables import Table
 from pedalflow.streaming.runner import StreamRun
 
+RECORDS_SCHEMA = text_schema(*RAW_TRIP_COLUMNS)
+
 
 def start_distinct_records(
-    raw: DataFrame, records: Table, run: StreamRun, shards: int = 4096, block_digits: int = 5
+    raw: DataFrame, records: Table, run: StreamRun, sharding: Sharding = BY_RENTAL
 ) -> StreamingQuery:
-    """Append each raw record when it is first seen. Records without a rental id cannot be told apart and all pass.
+    """Append each raw record when it is first seen. Those without a rental id cannot be recognised and pass.
 
-    A copy may come at any later time, so streaming state would have to hold every record ever seen. The stored
-    table serves as that memory instead. It is sharded by rental id, and a batch is compared, exactly, with
-    just the shards that it falls into.
+    A copy may come at any later time, so streaming state would have to hold every record ever seen. The
+    stored table serves as that memory instead: a batch is compared, exactly, with the shards it falls into.
     """
-    same_record = " AND ".join(f"new.{name} <=> seen.{name}" for name in RAW_TRIP_COLUMNS)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        fresh = batch.where("rental_id IS NOT NULL").distinct()
-        if records.exists(batch.sparkSession):
-            seen = in_partitions_of(records.read_other_loads(batch.sparkSession, batch.schema, load_id), batch, SHARD)
-            seen = seen.where("rental_id IS NOT NULL")
-            fresh = fresh.alias("new").join(seen.alias("seen"), F.expr(same_record), "left_anti")
-        records.append_once(fresh.union(batch.where("rental_id IS NULL")), load_id, SHARD)
-
-    return run.start(with_rental_shard(raw.select(*RAW_TRIP_COLUMNS), shards, block_digits), store)
+        identified = batch.where("rental_id IS NOT NULL")
+        seen = records.read_other_loads(batch.schema, load_id).where("rental_id IS NOT NULL")
+        if records.exists():
+            seen = in_partitions_of(seen, identified, SHARD)
+        # Copies within the batch collapse before the comparison, which then has no hot key.
+        fresh = identified.distinct().subtract(seen)
+        records.append_load(fresh.union(batch.where("rental_id IS NULL")), load_id, SHARD)
+
+    return run.start(sharding.assign(raw.select(*RAW_TRIP_COLUMNS), records), store)

@@ -1,11 +1,12 @@
 """Live reports on the data and on the forecasts: how late trips are reported, and how a forecast holds up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.functions.accuracy import percent_error
 from pedalflow.functions.parsing import readable_day
-from pedalflow.functions.sql import named, over
+from pedalflow.operators.rollup import daily_totals
 from pedalflow.operators.trips import enrich_trips, where_readable
 from pedalflow.sources.notifications import finished_uploads
 from pedalflow.sources.tables import AnyTable, Table
@@ -15,59 +16,55 @@ LAG_SCHEMA = "lag_days int, trip_rows bigint, cumulative_share double"
 SCORES_SCHEMA = "ds date, y bigint, yhat double, error_pct double, running_smape double"
 
 
-def start_arrival_lag(raw: DataFrame, events: DataFrame, summaries: Table, lags: Table, run: StreamRun) -> StreamingQuery:
+def start_arrival_lag(raw: DataFrame, events: DataFrame, lags: Table, run: StreamRun) -> StreamingQuery:
     """Keep the distribution of days between a trip's start and the first announcement of its file.
 
     Either stream may be ahead, and an earlier announcement may still turn up, so joining the streams would
-    keep every trip in state. Each batch is instead reduced to ``summaries`` by file and day, from which the
-    distribution is rebuilt.
+    keep every trip in state. Each batch is instead reduced to counts by file and day, which are kept beside
+    the checkpoint, and the distribution is rebuilt from those.
     """
-    trips = raw.selectExpr("source_file", f"{readable_day('start_date')} AS start_day")
+    summaries = Table(raw.sparkSession, run.checkpoint).child("summaries")
+    trips = raw.select("source_file", readable_day("start_date").alias("start_day"))
     announced = finished_uploads(events, prefix="").selectExpr("object_name AS source_file", "publish_time")
 
     def store(batch: DataFrame, load_id: str) -> None:
         summary = batch.groupBy("source_file", "start_day").agg(
-            *named(trip_rows="count(start_day)", arrival_day="date(min(publish_time))")
+            F.count("start_day").alias("trip_rows"), F.to_date(F.min("publish_time")).alias("announced")
         )
-        summaries.append_once(summary, load_id)
-        lags.replace(lag_distribution(summaries.read(batch.sparkSession, summary.schema)))
+        summaries.append_load(summary, load_id)
+        lags.replace(_lag_distribution(summaries.read(summary.schema)))
 
     return run.start(trips.unionByName(announced, allowMissingColumns=True), store)
 
 
-def lag_distribution(summaries: DataFrame) -> DataFrame:
-    """Trips by days of lag, with the share reported by then. The window sees one row per distinct lag."""
-    arrivals = summaries.where("arrival_day IS NOT NULL").groupBy("source_file").agg(*named(arrived="min(arrival_day)"))
-    return (
-        summaries.where("trip_rows > 0")
-        .join(arrivals, "source_file")
-        .groupBy(*named(lag_days="datediff(arrived, start_day)"))
-        .agg(*named(trip_rows="sum(trip_rows)"))
-        .selectExpr("*", f"sum(trip_rows) {over([], 'lag_days')} / sum(trip_rows) {over([])} AS cumulative_share")
-    )
-
-
 def start_forecast_monitor(
     raw: DataFrame, stations: DataFrame, forecast: AnyTable, scores: Table, run: StreamRun
 ) -> StreamingQuery:
     """Score a stored city-wide forecast (``ds``, ``yhat``) against the hires that have arrived so far.
 
-    A late trip changes the running score of every later day, so each batch rewrites the scores whole. They are
-    one row per forecast day.
+    A late trip changes the running score of every later day, so each batch rewrites the scores whole. They
+    are one row per forecast day.
     """
-    hires = (
-        where_readable(enrich_trips(raw, stations), "start_date")
-        .groupBy(*named(ds="date(start_date)"))
-        .agg(*named(y="count(rental_id)"))
-    )
+    totals = daily_totals(where_readable(enrich_trips(raw, stations), "start_date"))
 
     def store(actuals: DataFrame, _: str) -> None:
-        scores.replace(running_scores(actuals.join(forecast.read(actuals.sparkSession).select("ds", "yhat"), "ds")))
+        days = actuals.join(forecast.read().select("ds", "yhat"), "ds")
+        errors = days.withColumn("error_pct", percent_error())
+        scores.replace(errors.withColumn("running_smape", F.avg("error_pct").over(Window.orderBy("ds"))))
 
-    return run.start(hires, store, "complete")
+    return run.start_stateful(totals.selectExpr("start_date AS ds", "hire_count AS y"), store, "complete")
 
 
-def running_scores(days: DataFrame) -> DataFrame:
-    """Each day's percentage error, and the SMAPE of all days up to it."""
-    errors = days.selectExpr("ds", "y", "yhat", f"{percent_error()} AS error_pct")
-    return errors.selectExpr("*", f"avg(error_pct) {over([], 'ds')} AS running_smape")
+def _lag_distribution(summaries: DataFrame) -> DataFrame:
+    """Trips by days of lag, with the share reported by then. The window sees one row per distinct lag."""
+    announcements = summaries.where("announced IS NOT NULL")
+    arrivals = announcements.groupBy("source_file").agg(F.min("announced").alias("arrival_day"))
+    trip_rows = F.sum("trip_rows")
+    share_so_far = trip_rows.over(Window.orderBy("lag_days")) / trip_rows.over(Window.partitionBy())
+    return (
+        summaries.where("trip_rows > 0")
+        .join(arrivals, "source_file")
+        .groupBy(F.datediff("arrival_day", "start_day").alias("lag_days"))
+        .agg(trip_rows.alias("trip_rows"))
+        .withColumn("cumulative_share", share_so_far)
+    )

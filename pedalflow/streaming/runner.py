@@ -1,14 +1,17 @@
 """Start a stream with a checkpoint and a function that stores each batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.runtime import task_count
+from pedalflow.operators.merge import upsert
+from pedalflow.runtime import SHUFFLE_PARTITIONS, session_settings, task_count
+from pedalflow.sources.tables import Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Stores the rows of one batch under a load id.
+Store = Callable[[DataFrame, str], object]
 
 
 @dataclass(frozen=True)
@@ -19,34 +22,49 @@ class StreamRun:
         checkpoint: Shared folder for the stream's progress and state. Use the same one to resume.
         interval: Time between batches, such as ``"1 minute"``. Without it, the stream works off what has
             arrived and stops.
+        state_partitions: How many ways the state of a new checkpoint is split; by default one per core.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, store: Store, mode: str = "append") -> StreamingQuery:
         """Call ``store(rows, load_id)`` for each batch.
 
         A replayed batch gets the same load id. Batches of other checkpoints never do, although their batch
         numbers also start at 0.
         """
-        spark = stream.sparkSession
+        context = stream.sparkSession.sparkContext
 
         def store_batch(rows: DataFrame, batch_id: int) -> None:
-            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(rows, f"{stream_id}-{batch_id:08}")
+            store(rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id:08}")
 
-        writer = (
+        return (
             stream.writeStream.outputMode(mode)
             .foreachBatch(store_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**({"processingTime": self.interval} if self.interval else {"availableNow": True}))
+            .start()
         )
-        if spark.conf.get(_PARTITIONS, None):
-            return writer.start()
+
+    def start_stateful(self, stream: DataFrame, store: Store, mode: str) -> StreamingQuery:
+        """Like ``start``, for a stream that aggregates or drops duplicates.
+
+        Each batch's output is first staged beside the checkpoint. The state is then updated once however
+        often ``store`` reads the rows, and their true size is known to the joins that follow.
+        """
+        spark = stream.sparkSession
+        staged = Table(spark, self.checkpoint).child("staged")
         # A stream copies the session's settings when it starts, and never coalesces its state partitions.
-        spark.conf.set(_PARTITIONS, task_count(spark))
-        try:
-            return writer.start()
-        finally:
-            spark.conf.unset(_PARTITIONS)
+        with session_settings(spark, {SHUFFLE_PARTITIONS: self.state_partitions or task_count(spark)}):
+            return self.start(stream, lambda rows, load_id: store(staged.store(rows), load_id), mode)
+
+    def start_upserts(
+        self, totals: DataFrame, table: Table, keys: Sequence[str], partition: str
+    ) -> StreamingQuery:
+        """Keep ``table`` equal to a streaming aggregate by ``keys``.
+
+        A batch hands over the new totals of the keys it changed, and storing those is harmless to repeat.
+        """
+        return self.start_stateful(totals, lambda rows, _: upsert(table, rows, keys, partition), "update")

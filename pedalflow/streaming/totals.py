@@ -1,14 +1,10 @@
-"""Live totals over a stream of raw trips, which late extracts correct in place.
-
-Each job is a streaming aggregation in update mode. A batch hands over the new totals of the keys it changed,
-and upserting absolute values is harmless to repeat.
-"""
+"""Live totals over a stream of raw trips, which late extracts correct in place."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.functions.sql import named
-from pedalflow.operators.merge import SHARD, upsert, with_shard
+from pedalflow.operators.merge import SHARD, Sharding
 from pedalflow.operators.trips import enrich_trips, type_trips, where_readable
 from pedalflow.schemas import STATION
 from pedalflow.sources.tables import Table
@@ -18,7 +14,11 @@ DAILY_TOTALS_SCHEMA = "start_date date, hire_count bigint, total_duration bigint
 ROLLING_DEMAND_SCHEMA = (
     "start_station_id string, window_start date, window_end date, hire_count bigint, total_duration bigint"
 )
-LAST_DOCK_SCHEMA = "bike_id string, station_id string, last_docked timestamp_ntz, rides bigint, total_duration bigint"
+LAST_DOCK_SCHEMA = (
+    "bike_id string, station_id string, last_docked timestamp_ntz, rides bigint, total_duration bigint"
+)
+YEAR = "start_year"
+BY_BIKE = Sharding("bike_id", 4)
 
 
 def start_daily_totals(raw: DataFrame, stations: DataFrame, totals: Table, run: StreamRun) -> StreamingQuery:
@@ -29,46 +29,38 @@ def start_daily_totals(raw: DataFrame, stations: DataFrame, totals: Table, run:
     """
     days = (
         where_readable(enrich_trips(raw, stations), "start_date")
-        .groupBy(*named(start_date="date(start_date)"))
+        .groupBy(F.to_date("start_date").alias("start_date"))
         .agg(
-            *named(
-                hire_count="count(rental_id)",
-                total_duration="sum(duration)",
-                station_count="bigint(size(collect_set(start_station_id)))",
-            )
+            F.count("rental_id").alias("hire_count"),
+            F.sum("duration").alias("total_duration"),
+            F.array_size(F.collect_set("start_station_id")).cast("bigint").alias("station_count"),
         )
-        .selectExpr("*", "year(start_date) AS start_year")
     )
-    return run.start(days, lambda changed, _: upsert(totals, changed, ["start_date"], "start_year"), "update")
+    return run.start_upserts(days.withColumn(YEAR, F.year("start_date")), totals, ["start_date"], YEAR)
 
 
 def start_rolling_demand(raw: DataFrame, windows: Table, run: StreamRun, days: int = 7) -> StreamingQuery:
     """Keep each station's hires over windows of ``days`` calendar days, one beginning on every day."""
-    keys = [*STATION, "window_start"]
-    hires = where_readable(type_trips(raw.where("rental_id IS NOT NULL AND start_station_id IS NOT NULL")), "start_date")
+    hires = where_readable(type_trips(raw.dropna(subset=["rental_id", *STATION])), "start_date")
     demand = (
-        hires.selectExpr(*STATION, "date(start_date) AS day", "duration")
-        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_in")
-        .groupBy(*STATION, *named(window_start="date_sub(day, days_in)"))
-        .agg(*named(hire_count="count(*)", total_duration="sum(duration)"))
-        .selectExpr("*", f"date_add(window_start, {days}) AS window_end", "year(window_start) AS start_year")
+        hires.withColumn("days_in", F.explode(F.lit(list(range(days)))))
+        .groupBy(*STATION, F.date_sub(F.to_date("start_date"), "days_in").alias("window_start"))
+        .agg(F.count("*").alias("hire_count"), F.sum("duration").alias("total_duration"))
+        .withColumns({"window_end": F.date_add("window_start", days), YEAR: F.year("window_start")})
     )
-    return run.start(demand, lambda changed, _: upsert(windows, changed, keys, "start_year"), "update")
+    return run.start_upserts(demand, windows, [*STATION, "window_start"], YEAR)
 
 
-def start_last_dock(raw: DataFrame, bikes: Table, run: StreamRun, shards: int = 8) -> StreamingQuery:
+def start_last_dock(
+    raw: DataFrame, bikes: Table, run: StreamRun, sharding: Sharding = BY_BIKE
+) -> StreamingQuery:
     """Keep where and when each bike last docked, and its rides so far. An earlier ride never moves a bike."""
-    docked = where_readable(type_trips(raw.where("bike_id IS NOT NULL AND end_station_id IS NOT NULL")), "end_date")
-    current = (
-        docked.groupBy("bike_id")
-        .agg(
-            *named(
-                dock="max(struct(end_date AS last_docked, end_station_id AS station_id))",
-                rides="count(*)",
-                total_duration="sum(duration)",
-            )
-        )
-        .select("bike_id", "dock.*", "rides", "total_duration")
+    docked = where_readable(type_trips(raw.dropna(subset=["bike_id", "end_station_id"])), "end_date")
+    last_dock = F.max(F.struct("end_date", "end_station_id"))
+    current = docked.groupBy("bike_id").agg(
+        last_dock["end_station_id"].alias("station_id"),
+        last_dock["end_date"].alias("last_docked"),
+        F.count("*").alias("rides"),
+        F.sum("duration").alias("total_duration"),
     )
-    sharded = with_shard(current, "bike_id", shards)
-    return run.start(sharded, lambda changed, _: upsert(bikes, changed, ["bike_id"], SHARD), "update")
+    return run.start_upserts(sharding.assign(current, bikes), bikes, ["bike_id"], SHARD)

@@ -1,86 +1,94 @@
 """Act on the object store's notifications: request one load per finished upload, or carry the load out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.functions.sql import named
-from pedalflow.operators.merge import SHARD, upsert, with_shard
-from pedalflow.operators.rollup import daily_table_rows
-from pedalflow.operators.trips import enrich_trips
-from pedalflow.runtime import checkpointed
-from pedalflow.schemas import UPLOAD
+from pedalflow.operators.merge import SHARD, Sharding
+from pedalflow.plans.load import Targets
+from pedalflow.runtime import broadcast_if_small
+from pedalflow.schemas import UPLOAD, UPLOAD_SCHEMA
+from pedalflow.sources.archive import Archive
 from pedalflow.sources.notifications import finished_uploads, with_object_details
 from pedalflow.sources.tables import AnyTable, Table
 from pedalflow.sources.uploads import WATCHED_PREFIX, has_required_headers, parse_uploads
 from pedalflow.streaming.runner import StreamRun
 
 REQUESTS_SCHEMA = (
-    "object_name string, object_version bigint, message_id bigint, publish_time timestamp_ntz, "
+    f"{UPLOAD_SCHEMA}, message_id bigint, publish_time timestamp_ntz, "
     "input_file string, size_bytes bigint, content_type string"
 )
 LOAD_LOG_SCHEMA = (
-    "object_name string, object_version bigint, status string, "
+    f"{UPLOAD_SCHEMA}, status string, "
     "trip_rows bigint, daily_rows bigint, hire_count bigint, total_duration bigint"
 )
+BY_OBJECT = Sharding("object_name", 4)
 
 
 def start_load_requests(
-    events: DataFrame, requests: Table, run: StreamRun, prefix: str = WATCHED_PREFIX, shards: int = 8
+    events: DataFrame,
+    requests: Table,
+    run: StreamRun,
+    prefix: str = WATCHED_PREFIX,
+    sharding: Sharding = BY_OBJECT,
 ) -> StreamingQuery:
     """Keep one load request per finished upload, described by its earliest message whenever that arrives."""
+    message = F.struct("publish_time", "message_id", "input_file", "size_bytes", "content_type")
     earliest = (
         with_object_details(finished_uploads(events, prefix))
         .groupBy(*UPLOAD)
-        .agg(*named(first="min(struct(publish_time, message_id, input_file, size_bytes, content_type))"))
-        .select(*UPLOAD, "first.*")
+        .agg(F.min(message).alias("message"))
+        .select(*UPLOAD, "message.*")
     )
-    sharded = with_shard(earliest, "object_name", shards)
-    return run.start(sharded, lambda changed, _: upsert(requests, changed, UPLOAD, SHARD), "update")
+    return run.start_upserts(sharding.assign(earliest, requests), requests, UPLOAD, SHARD)
 
 
 def start_upload_load(
     events: DataFrame,
-    objects: AnyTable,
-    stations: AnyTable,
-    weather: AnyTable,
-    trip_table: Table,
-    daily_table: Table,
-    load_log: Table,
+    store: Archive,
+    targets: Targets,
+    load_log: AnyTable,
     run: StreamRun,
     prefix: str = WATCHED_PREFIX,
 ) -> StreamingQuery:
-    """Fetch each newly announced upload from ``objects``, append it to both tables and log the outcome.
+    """Fetch each newly announced upload from ``store``, append it to both tables and log the outcome.
 
     An upload is 'loaded', 'rejected' for a bad header or 'absent' from the store; none of these stops the
-    stream. Repeated messages load nothing twice, while a new version of a name is a new upload.
+    stream. Repeated messages load nothing twice, while a new version of a name is a new upload. Stations
+    and weather are read anew for every batch.
     """
-    spark = events.sparkSession
 
-    def store(announced: DataFrame, load_id: str) -> None:
-        announced = checkpointed(announced)
-        fetched = checkpointed(objects.read(spark).join(announced, list(UPLOAD), "left_semi"))
-        trips = trip_table.append_once(enrich_trips(parse_uploads(fetched), stations.read(spark)), load_id)
-        daily = daily_table.append_once(daily_table_rows(trips, weather.read(spark), per=UPLOAD), load_id)
-        load_log.append_once(_outcomes(announced, fetched, trips, daily), load_id)
+    def load(announced: DataFrame, load_id: str) -> None:
+        fetched = _fetch(store.read("hire_files"), announced)
+        stations, weather = store.read("stations"), store.read("weather")
+        trips, daily = targets.load(parse_uploads(fetched), stations, weather, load_id, per=UPLOAD)
+        load_log.append_load(_outcomes(announced, fetched, trips, daily), load_id)
+
+    return run.start_stateful(finished_uploads(events, prefix).select(*UPLOAD).distinct(), load, "append")
+
 
-    return run.start(finished_uploads(events, prefix).select(*UPLOAD).dropDuplicates(), store)
+def _fetch(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted uploads. Versions grow with time, so their range lets the scan skip all older files."""
+    least, greatest = wanted.agg(F.min("object_version"), F.max("object_version")).first()
+    candidates = uploads.where(F.col("object_version").between(least, greatest))
+    return candidates.join(broadcast_if_small(wanted), list(UPLOAD), "left_semi")
 
 
 def _outcomes(announced: DataFrame, fetched: DataFrame, trips: DataFrame, daily: DataFrame) -> DataFrame:
     """What became of each announced upload, counted from the rows that were actually stored."""
     facts = announced
     for more in (
-        fetched.selectExpr(*UPLOAD, f"{has_required_headers()} AS usable"),
-        trips.selectExpr(*UPLOAD, "true AS is_trip"),
+        fetched.select(*UPLOAD, has_required_headers().alias("is_usable")),
+        trips.select(*UPLOAD, F.lit(True).alias("is_trip")),
         daily.select(*UPLOAD, "hire_count", "total_duration"),
     ):
         facts = facts.unionByName(more, allowMissingColumns=True)
-    return facts.groupBy(*UPLOAD).agg(
-        *named(
-            status="CASE bool_or(usable) WHEN true THEN 'loaded' WHEN false THEN 'rejected' ELSE 'absent' END",
-            trip_rows="count(is_trip)",
-            daily_rows="count(hire_count)",
-            hire_count="coalesce(sum(hire_count), 0)",
-            total_duration="coalesce(sum(total_duration), 0)",
-        )
+    is_usable = F.bool_or("is_usable")
+    outcomes = facts.groupBy(*UPLOAD).agg(
+        F.when(is_usable, "loaded").when(~is_usable, "rejected").otherwise("absent").alias("status"),
+        F.count("is_trip").alias("trip_rows"),
+        F.count("hire_count").alias("daily_rows"),
+        F.sum("hire_count").alias("hire_count"),
+        F.sum("total_duration").alias("total_duration"),
     )
+    return outcomes.fillna(0, ["hire_count", "total_duration"])
