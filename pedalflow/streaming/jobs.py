@@ -18,9 +18,8 @@ def upload_requests(data: Datasets, output: Table, run: StreamRun) -> StreamingQ
 
 def upload_load(data: Datasets, output: Table, run: StreamRun) -> StreamingQuery:
     """Each announced upload loaded into the subfolders trips and daily, with its outcome in log."""
-    store = uploads.ObjectStore(data.table("hire_files"), data.table("stations"), data.table("weather"))
     targets, log = Targets(output.child("trips"), output.child("daily")), output.child("log")
-    return uploads.start_upload_load(data.read_stream("upload_events"), store, targets, log, run)
+    return uploads.start_upload_load(data.read_stream("upload_events"), data, targets, log, run)
 
 
 def distinct_trips(data: Datasets, output: Table, run: StreamRun) -> StreamingQuery:
