@@ -1,77 +1,85 @@
-"""Where bikes gather in the long run: PageRank over the graph of trips between stations."""
+"""Where bikes gather in the long run: PageRank over the graph of trips between stations.
+
+The scores solve ``score = 1 + damping * inflow``. What leaks away at stations without departures would be
+spread evenly, like the constant 1, so it only changes the scale, and scaling the scores to a sum of 1 gives
+the long-run shares.
+"""
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.runtime import cached, checkpointed, task_count
+from pedalflow.runtime import checkpointed
 from pedalflow.schemas import ROUTE
 
-STEPS_PER_CHECK = 5
-EDGES_PER_TASK = 100_000
-# Up to this many stations, the scores are broadcast and a step shuffles nothing.
-BROADCAST_STATIONS = 100_000
+ROUTES_PER_BLOCK = 1_000_000
 
 
 def flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    broadcast_stations: int = BROADCAST_STATIONS,
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, routes_per_block: int = ROUTES_PER_BLOCK
 ) -> DataFrame:
     """Each station's ``departures``, ``arrivals`` and long-run ``flow_share``.
 
     With probability ``damping`` a bike follows one of its station's departing trips; otherwise, or if there
-    are none, it goes to any station. Trips are reduced to weighted edges once, and power iteration runs on
-    those until a step changes no score by more than the relative ``tolerance``.
+    are none, it goes to any station.
+
+    Trips are reduced to routes once, and stations are hashed into blocks of about ``routes_per_block``
+    arriving routes. Each step settles all blocks in parallel, given the inflow from the others (block Jacobi
+    iteration), until no score changes by more than the relative ``tolerance``. Flow within a block thus
+    costs no shuffles.
     """
     routes = checkpointed(trips.groupBy(*ROUTE).count())
+    blocks = routes.count() // routes_per_block + 1
     stations = checkpointed(_station_totals(routes))
-    station_count, route_count = stations.agg(F.count("*"), F.zeroifnull(F.sum("routes"))).first()
-    tasks = min(route_count // EDGES_PER_TASK + 1, task_count(trips.sparkSession))
-    scores = stations.selectExpr("array(station_id) AS node", "1D AS score")
-    # Every step shrinks the summed error by the damping factor, which bounds the number of steps.
-    most_steps = math.log(tolerance * (1 - damping) / (2 * station_count + 2), damping)
-    with cached(_edges(routes, stations, station_count).repartition(tasks, "target")) as edges:
-        for _ in range(math.ceil(most_steps / STEPS_PER_CHECK)):
-            scores = checkpointed(_iterate(edges, scores, damping, station_count <= broadcast_stations))
-            if scores.where(F.abs(F.col("before") / F.col("score") - 1) > tolerance).isEmpty():
-                break
-    ranked = stations.join(scores, F.array("station_id") == F.col("node"))
-    share = F.col("score") / ranked.agg(F.sum("score")).scalar()
-    return ranked.select("station_id", "departures", "arrivals", share.alias("flow_share"))
+    links = _links(routes, stations).withColumn("block", F.pmod(F.xxhash64("target"), blocks))
+    # Each sweep shrinks the error by the damping factor, which bounds both the inner and the outer loop.
+    sweeps = math.ceil(math.log(tolerance * (1 - damping), damping))
+    scores = stations.withColumn("score", F.lit(1 / (1 - damping)))
+    for _ in range(sweeps):
+        scores = checkpointed(_settle_blocks(links, scores, damping, sweeps))
+        if blocks == 1 or scores.where(F.col("change") > tolerance).isEmpty():
+            break
+    share = (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("flow_share")
+    return stations.join(scores, "station_id").select(*stations.columns, share)
 
 
 def _station_totals(routes: DataFrame) -> DataFrame:
-    ends = """stack(2,
-        start_station_id, count, 0L, 1,
-        end_station_id, 0L, count, 0
-    ) AS (station_id, departures, arrivals, routes)"""
-    totals = (F.sum(name).alias(name) for name in ("departures", "arrivals", "routes"))
+    ends = "stack(2, start_station_id, count, 0L, end_station_id, 0L, count) AS (station_id, leaving, arriving)"
+    totals = F.sum("leaving").alias("departures"), F.sum("arriving").alias("arrivals")
     return routes.selectExpr(ends).groupBy("station_id").agg(*totals)
 
 
-def _edges(routes: DataFrame, stations: DataFrame, station_count: int) -> DataFrame:
-    """Transition probabilities as ``node``, ``target`` and ``share``.
+def _links(routes: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ``share`` of each station's departures that go to ``target``.
 
-    A node is an array of one station id. The empty array is a pool: stations without departures hand their
-    bikes to it, and it spreads them over all stations, which avoids an edge for every such pair. An unused
-    loop at every station lets a step see the station's own earlier score.
+    An unused loop at every station brings it, and its last score, into its block even if nothing arrives.
     """
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("start_station_id"))
-    ridden = routes.select(*map(F.array, ROUTE), share)
-    station, pool = F.array("station_id"), F.array().cast("array<string>")
-    loops = stations.select(station, station, F.lit(0.0))
-    to_pool = stations.select(station, pool, (F.col("departures") == 0).cast("double"))
-    from_pool = stations.select(pool, station, F.lit(1 / max(station_count, 1)))
-    return ridden.union(loops).union(to_pool).union(from_pool).toDF("node", "target", "share")
-
-
-def _iterate(edges: DataFrame, scores: DataFrame, damping: float, broadcast: bool) -> DataFrame:
-    score = (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("score")
-    before = F.max(F.when(F.col("node") == F.col("target"), F.col("score"))).alias("before")
-    for _ in range(STEPS_PER_CHECK):
-        joined = edges.join(scores.hint("broadcast") if broadcast else scores, "node")
-        scores = joined.groupBy("target").agg(score, before).withColumnRenamed("target", "node")
-    return scores
+    ridden = routes.toDF("station_id", "target", "trips").join(stations, "station_id")
+    loops = stations.select("station_id", "station_id", F.lit(0.0))
+    return ridden.selectExpr("station_id", "target", "trips / departures AS share").union(loops)
+
+
+def _settle_blocks(links: DataFrame, scores: DataFrame, damping: float, sweeps: int) -> DataFrame:
+    """Each station's next ``score`` and its relative ``change``."""
+
+    def settle(block: pa.Table) -> pa.Table:
+        members = pc.unique(block["target"])
+        source = pc.index_in(block["station_id"], members).fill_null(-1).to_numpy()
+        target = pc.index_in(block["target"], members).to_numpy()
+        weight, last = damping * block["share"].to_numpy(), block["score"].to_numpy()
+        inside = source >= 0
+        from_outside = 1 + np.bincount(target, weight * last * ~inside)
+        source, target, weight = source[inside], target[inside], weight[inside]
+        before = np.empty(len(members))
+        before[source] = last[inside]
+        score = before
+        for _ in range(sweeps):
+            score = from_outside + np.bincount(target, weight * score[source])
+        return pa.table({"station_id": members, "score": score, "change": np.abs(before / score - 1)})
+
+    carried = links.join(scores.select("station_id", "score"), "station_id")
+    return carried.groupBy("block").applyInArrow(settle, "station_id string, score double, change double")

@@ -42,6 +42,9 @@ def sparse_posterior(
     The first column must be the intercept, and ``priors`` are relative to the mean size of ``y``. A fit with
     Gaussian priors throughout estimates the noise, which sets the weight of the priors against the data. The
     final fit then gives the sparse columns a Laplace prior.
+
+    That prior's weight falls with the square of the noise, so in a busy, steady series it would let chance
+    pick columns. The penalty is therefore never less than the pull that noise alone exerts on such a column.
     """
     if y.min() == y.max():
         return np.eye(len(priors))[0] * y[0], np.zeros((len(priors), len(priors))), 0.0
@@ -53,9 +56,10 @@ def sparse_posterior(
         residuals = y - design @ (inverse @ moment)
         free_rows = len(y) - np.sum(inverse * gram)
         variance = max(residuals @ residuals / max(free_rows, 1e-6), 1e-8 * y.var())
-    ridge = np.diag(np.where(is_sparse, 0, variance * precision))
-    beta = lasso(gram + ridge, moment, np.where(is_sparse, variance / priors, 0))
-    return beta, variance * inverse, np.sqrt(variance)
+    gram = gram + np.diag(np.where(is_sparse, 0, variance * precision))
+    chance_pull = np.sqrt(variance * _unexplained_square(gram, is_sparse))
+    penalty = np.where(is_sparse, np.maximum(variance / priors, chance_pull), 0)
+    return lasso(gram, moment, penalty), variance * inverse, np.sqrt(variance)
 
 
 def poisson(features: np.ndarray, counts: np.ndarray, exposure: np.ndarray | float = 1.0) -> np.ndarray:
@@ -81,3 +85,12 @@ def poisson(features: np.ndarray, counts: np.ndarray, exposure: np.ndarray | flo
         if np.abs(step).max() < 1e-10:
             break
     return beta
+
+
+def _unexplained_square(gram: np.ndarray, chosen: np.ndarray) -> float:
+    """The mean squared length of the chosen columns once all other columns are regressed out of them."""
+    if not chosen.any():
+        return 0.0
+    shared = gram[~chosen][:, chosen]
+    explained = np.sum(shared * np.linalg.solve(gram[~chosen][:, ~chosen], shared), axis=0)
+    return max(np.mean(np.diag(gram)[chosen] - explained), 0.0)

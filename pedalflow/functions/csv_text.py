@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pedalflow.functions import ColumnOrName
 
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
-LINE_BREAK = r"\r?\n"
 FIRST_LINE = r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
-# One field and the comma after it; the group is the field without its outer quotes. Possessive quantifiers
-# keep the match linear on long fields.
-FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|[^,]*+)"?,'
+# One field and the comma after it; the group is the field without its outer quotes. Atomic groups keep the
+# match linear on long fields.
+FIELD = r'"?((?<=")(?>[^"]*)(?:""(?>[^"]*))*+(?=",)|[^,]*)"?,'
 
 
 def lines(content: ColumnOrName) -> Column:
     """All non-empty lines, the header first, without a byte order mark."""
-    return F.array_remove(F.split(F.regexp_replace(content, BYTE_ORDER_MARK, ""), LINE_BREAK), "")
+    text = F.replace(F.regexp_replace(content, BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(text, "\n"), "")
 
 
 def fields(line: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions import ColumnOrName, as_column
 
 # Java patterns for dd/MM/yyyy HH:mm, yyyy-MM-dd and a plain decimal number padded with spaces.
-TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d\z"
+TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d\d\d\d (?:[01]\d|2[0-3]):[0-5]\d\z"
 DATE_PATTERN = r"^(?!0000)\d\d\d\d-\d\d-\d\d\z"
 NUMBER_PATTERN = r"^ *[+-]?\d+(?:\.\d*)? *\z"
 
@@ -17,15 +17,12 @@ def readable_time(text: ColumnOrName) -> Column:
     The text is cast in ISO order, because ``try_to_timestamp`` goes through the session's zone and would
     move times that fall into a daylight-saving gap.
     """
-    text = as_column(text)
-    day_and_clock = F.concat(text.substr(1, 2), text.substr(11, 6))
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), day_and_clock)
-    return F.when(text.rlike(TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+    return _parsed_time(text, "timestamp_ntz")
 
 
 def readable_day(text: ColumnOrName) -> Column:
     """The calendar day of a readable time."""
-    return F.to_date(readable_time(text))
+    return _parsed_time(text, "date")
 
 
 def readable_date(text: ColumnOrName) -> Column:
@@ -44,3 +41,11 @@ def readable_duration(text: ColumnOrName) -> Column:
     """A readable number with its fraction cut off, if that fits 32 bits."""
     text = as_column(text)
     return F.when(text.rlike(NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast("int"))
+
+
+def _parsed_time(text: ColumnOrName, data_type: str) -> Column:
+    """Reorder the text as bytes, which Spark slices by offset instead of counting characters, and cast it."""
+    text = as_column(text)
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    iso = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2), raw.substr(11, 6))
+    return F.when(text.rlike(TIME_PATTERN), iso.cast("string").try_cast(data_type))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.csv_text import fields, header_names, lines
+from pedalflow.functions.csv_text import fields, lines
 from pedalflow.schemas import TRIP_HEADERS, UPLOAD
 from pedalflow.sources.notifications import finished_uploads
-from pedalflow.sources.uploads import REQUIRED_NAMES, WATCHED_PREFIX, is_watched
+from pedalflow.sources.uploads import REQUIRED_NAMES, WATCHED_PREFIX, is_watched, with_header_names
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def audit_files(uploads: DataFrame) -> DataFrame:
         "short_records": F.array_size(F.filter("widths", lambda width: width < header_width)),
         "long_records": F.array_size(F.filter("widths", lambda width: width > header_width)),
     }
-    return uploads.withColumns({"names": header_names("content"), "widths": widths}).select(
+    measured = with_header_names(uploads).withColumn("widths", widths)
+    return measured.select(
         *UPLOAD,
         status.alias("status"),
         missing.alias("missing_columns"),

@@ -68,7 +68,9 @@ class Table:
         return self.child(f"{LOAD_ID}={_checked(load_id)}").store(rows, partition)
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table. A mistyped path that holds other files is refused."""
+        if self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}"):
+            raise ValueError(f"{self.path} is not a table: it holds files that Spark did not write there.")
         self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame, partition: str) -> None:
@@ -101,7 +103,10 @@ class Table:
         return writer.format(self.format).options(**self.options)
 
     def _holds(self, pattern: str) -> bool:
-        return bool(self._file_system().globStatus(self._hadoop_path(pattern)))
+        return self._count(pattern) > 0
+
+    def _count(self, pattern: str) -> int:
+        return len(self._file_system().globStatus(self._hadoop_path(pattern)) or ())
 
     def _hadoop_path(self, name: str):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)

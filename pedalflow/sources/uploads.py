@@ -1,13 +1,14 @@
 """Uploads: small extracts held whole, as rows of ``object_name``, ``object_version`` and ``content``.
 
-Depots lay their files out differently, so each upload's columns are bound by its own header. Everything
-here works row by row and needs no shuffle.
+Depots lay their files out differently, so each upload's columns are bound by its own header. Uploads
+are parsed independently of each other, in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.csv_text import field_value, fields, header_names, lines
+from pedalflow.runtime import spread_if_small
 from pedalflow.schemas import RAW_TRIP_COLUMNS, TRIP_HEADERS, UPLOAD
 
 # The folder of the object store whose uploads trigger loads.
@@ -26,12 +27,17 @@ def has_required_headers() -> Column:
     return F.array_size(missing).eqNullSafe(0)
 
 
+def with_header_names(uploads: DataFrame) -> DataFrame:
+    """Add the header's lower-case ``names``. Text compresses so well that a small table is spread first."""
+    return spread_if_small(uploads, *UPLOAD).withColumn("names", header_names("content"))
+
+
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row of raw trip text per record of each upload that has the required headers.
 
     A name given twice binds to its first column. Fields that a short record lacks are null.
     """
-    headed = uploads.where(has_required_headers()).withColumn("names", header_names("content"))
+    headed = with_header_names(uploads.where(has_required_headers()))
     positions = F.array(*(F.array_position("names", name) for name in REQUIRED_NAMES)).cast("array<int>")
     # Splitting inside the generator keeps later filters from splitting each line once per predicate.
     split_lines = F.posexplode(F.transform(lines("content"), fields)).alias("line_no", "fields")

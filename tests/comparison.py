@@ -1,5 +1,6 @@
-"""Compare Spark results with DuckDB's over the same archive."""
+"""Compare Spark results with each other, and with DuckDB's over the same archive."""
 
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -8,15 +9,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pedalflow.schemas import ARCHIVE_SCHEMAS
 from pedalflow.sql_checks import with_shared_tables
 
-TABLES = ("hires", "hire_files", "upload_events", "stations", "weather", "bank_holidays")
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """The result of a statement over views of the archive's tables, each a file or a folder of files."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{Path(data_dir, f'{name}.parquet')}'")
+        for name in ARCHIVE_SCHEMAS:
+            path = Path(data_dir, f"{name}.parquet")
+            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(statement))
 
 
@@ -30,9 +32,19 @@ def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def bag(rows: DataFrame, *columns: str) -> Counter:
+    """How often each row occurs, as tuples of the given columns or of all."""
+    return Counter(map(tuple, rows.select(*columns or "*").collect()))
+
+
+def values(rows: DataFrame) -> list:
+    """The values of the only column, in row order."""
+    return [value for (value,) in rows.collect()]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows in any order; floating-point values may differ by rounding."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
@@ -41,6 +53,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         found, wanted = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert found.is_null().equals(wanted.is_null()), field.name
-            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:
             assert found.equals(wanted), field.name
