@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalflow.functions.dates import MINUTES_PER_DAY, epoch_minute, time_of_minute
 from pedalflow.functions.parsing import readable_time
 from pedalflow.operators.groups import CROWDED_ROWS, distinct_with_previous, frequent_keys
-from pedalflow.operators.trips import station_listings, where_readable
+from pedalflow.operators.trips import join_stations, station_listings, where_readable
 from pedalflow.schemas import ROUTE
 
 # A longer ride is taken for a clock fault.
@@ -22,7 +22,7 @@ def relocations(hires: DataFrame, stations: DataFrame, crowded_rows: int = CROWD
     known = hires.where("bike_id IS NOT NULL")
     listed_ids = station_listings(stations).select("id")
     for station in ROUTE:
-        known = known.join(listed_ids.toDF(station), station, "left_semi")
+        known = join_stations(known, station, listed_ids, "left_semi")
     rides = distinct_with_previous(
         _timed(known, "bike_id", *ROUTE),
         key="bike_id",

@@ -20,7 +20,10 @@ ROUTES_PER_BLOCK = 1_000_000
 
 
 def flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, routes_per_block: int = ROUTES_PER_BLOCK
+    trips: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    routes_per_block: int = ROUTES_PER_BLOCK,
 ) -> DataFrame:
     """Each station's ``departures``, ``arrivals`` and long-run ``flow_share``.
 
@@ -48,8 +51,11 @@ def flow_rank(
 
 
 def _station_totals(routes: DataFrame) -> DataFrame:
-    ends = "stack(2, start_station_id, count, 0L, end_station_id, 0L, count) AS (station_id, leaving, arriving)"
-    totals = F.sum("leaving").alias("departures"), F.sum("arriving").alias("arrivals")
+    ends = """stack(2,
+        start_station_id, count, 0L,
+        end_station_id, 0L, count
+    ) AS (station_id, departures, arrivals)"""
+    totals = (F.sum(name).alias(name) for name in ("departures", "arrivals"))
     return routes.selectExpr(ends).groupBy("station_id").agg(*totals)
 
 

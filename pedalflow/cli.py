@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from urllib.parse import parse_qsl
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +18,11 @@ from pedalflow.registry import QUERIES, STREAMS
 from pedalflow.schemas import STATION
 from pedalflow.session import build_session
 from pedalflow.sources.extracts import Extracts, read_weather
-from pedalflow.sources.tables import AnyTable, CatalogTable, Table
+from pedalflow.sources.tables import AnyTable, CatalogTable, ConnectorTable, Table
 from pedalflow.streaming.arrivals import start_arrival_load
 from pedalflow.streaming.runner import StreamRun
 
-CATALOG_PREFIX = "table:"
-TABLE_HELP = f"a path, or {CATALOG_PREFIX}<name> for a table in the catalog"
+TABLE_HELP = "a path, table:<name> in the catalog, or connector:<format>?<option>=<value>&..."
 
 OPTIONS = {
     "--input": {"required": True, "help": "file, folder or glob of CSV trip extracts"},
@@ -49,20 +49,18 @@ OPTIONS = {
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append CSV extracts to the trip table and the daily table."""
-    extracts = Extracts(args.input, multiline=args.multiline, mixed_layouts=args.mixed_layouts)
-    run_load(spark, extracts, args.stations, args.weather, _targets(spark, args), args.load_id)
+    run_load(spark, _extracts(args), args.stations, args.weather, _targets(spark, args), args.load_id)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the trip table from a whole folder of extracts."""
-    extracts = Extracts(args.input, multiline=args.multiline, mixed_layouts=args.mixed_layouts)
     trips, rejects = (_table(spark, target, args.format) for target in (args.trip_table, args.rejects))
-    run_backfill(spark, extracts, args.stations, trips, rejects)
+    run_backfill(spark, _extracts(args), args.stations, trips, rejects)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each extract as it lands in a folder."""
-    watched, run = Extracts(args.input, multiline=args.multiline), StreamRun(args.checkpoint, args.interval)
+    watched, run = _extracts(args), StreamRun(args.checkpoint, args.interval)
     start_arrival_load(
         spark, watched, args.stations, args.weather, _targets(spark, args), run, args.files_per_batch
     ).awaitTermination()
@@ -112,11 +110,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.formatter_class = argparse.RawDescriptionHelpFormatter
             command.epilog = "\n".join(f"{name}: {_summary(named[name])}" for name in named)
 
-    inputs = ("--input", "--multiline", "--stations")
+    inputs = ("--input", "--multiline", "--mixed-layouts", "--stations")
     tables = ("--weather", "--trip-table", "--daily-table")
     backtest = ("--per-station", "--cutoff", "--horizon")
-    add(load, *inputs, *tables, "--mixed-layouts", "--load-id")
-    add(backfill, *inputs, "--trip-table", "--rejects", "--mixed-layouts")
+    add(load, *inputs, *tables, "--load-id")
+    add(backfill, *inputs, "--trip-table", "--rejects")
     add(watch, *inputs, *tables, "--checkpoint", "--interval", "--files-per-batch")
     add(forecast, "--daily-table", "--weather", "--output", "--holidays", *backtest)
     add(query, "--archive", "--save", named=QUERIES)
@@ -134,9 +132,17 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
+def _extracts(args: argparse.Namespace) -> Extracts:
+    return Extracts(args.input, multiline=args.multiline, mixed_layouts=args.mixed_layouts)
+
+
 def _table(spark: SparkSession, target: str, table_format: str) -> AnyTable:
-    if target.startswith(CATALOG_PREFIX):
-        return CatalogTable(spark, target.removeprefix(CATALOG_PREFIX), table_format)
+    kind, _, address = target.partition(":")
+    if kind == "table":
+        return CatalogTable(spark, address, table_format)
+    if kind == "connector":
+        connector, _, options = address.partition("?")
+        return ConnectorTable(spark, connector, dict(parse_qsl(options)))
     return Table(spark, target, table_format)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pedalflow.forecasting import additive
 from pedalflow.forecasting.spec import MIN_YEARLY_SPAN, ModelSpec
 from pedalflow.functions.accuracy import rmse, smape
+from pedalflow.operators.series import attach_regressors
 
 
 def accuracy_measures() -> list[Column]:
@@ -74,6 +75,15 @@ def ablate_regressors(
     )
 
 
+def compare_outlook(
+    models: DataFrame, holdout: DataFrame, outlook: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Accuracy on the same days by ``weather``: the holdout's own, 'observed', and the outlook's 'normal'."""
+    observed = holdout.withColumn("weather", F.lit("observed"))
+    normal = attach_regressors(holdout.select(*keys, "ds", "y", F.lit("normal").alias("weather")), outlook)
+    return score(additive.predict(models, observed.unionByName(normal), keys), [*keys, "weather"])
+
+
 def tune(
     series: DataFrame,
     keys: Sequence[str],

@@ -1,21 +1,40 @@
 """Forecasts to plan with: beyond the end of the data, and consistent between stations and the city."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive
+from pedalflow.operators.holidays import extend_calendar, flag_holidays
+from pedalflow.operators.weather import normal_weather
 from pedalflow.runtime import broadcast_if_small
 
 
-def forecast_ahead(models: DataFrame, outlook: DataFrame, horizon: int, active_days: int = 28) -> DataFrame:
-    """Predict the days of ``outlook`` up to ``horizon`` days after the latest training day of any model.
+def normal_outlook(
+    weather_days: DataFrame, holidays: DataFrame, latest: date | None, horizon: int
+) -> DataFrame:
+    """Regressors for the ``horizon`` days after ``latest``, from nothing that is unknown on that day.
+
+    The weather is what has been normal for the time of year. Holidays beyond the calendar follow the rules.
+    """
+    ahead = weather_days.sparkSession.range(1, horizon + 1, numPartitions=1)
+    dates = ahead.select(F.date_add(F.lit(latest), F.col("id").cast("int")).alias("ds"))
+    calendar = holidays.unionByName(extend_calendar(holidays), allowMissingColumns=True)
+    return flag_holidays(normal_weather(weather_days.where(F.col("ds") <= F.lit(latest)), dates), calendar)
+
+
+def forecast_ahead(
+    models: DataFrame, outlook: DataFrame, latest: date | None, horizon: int, active_days: int = 28
+) -> DataFrame:
+    """Predict the days of ``outlook`` up to ``horizon`` days after ``latest``, the last day with data.
 
     ``outlook`` has one row per ``ds`` with the expected regressors. A series whose history ends
     ``active_days`` or more before that day is taken to be closed and gets no forecast.
     """
-    dated = models.withColumn("latest_ds", models.agg(F.max("last_ds")).scalar())
-    active = dated.where(F.datediff("latest_ds", "last_ds") < active_days)
-    forecast = additive.forecast(active, outlook, horizon, after="latest_ds")
+    active = models.where(F.datediff(F.lit(latest), "last_ds") < active_days)
+    predicted = additive.forecast(active, outlook, horizon, after=F.lit(latest))
+    forecast = additive.with_interval(predicted, trend_uncertainty=True)
     return forecast.join(broadcast_if_small(outlook.select("ds")), "ds", "left_semi")
 
 

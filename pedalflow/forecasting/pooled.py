@@ -26,6 +26,9 @@ from pedalflow.sources.tables import Table
 
 # Growth is measured from this day, which keeps the intercept small.
 GROWTH_ORIGIN = date(2020, 1, 1)
+# The effect of temperature levels off this far from a mild day, so a faulty reading cannot make it explode.
+MILD_DEGREES = 10
+WARMTH_RANGE_DEGREES = 20
 # A station's level weighs a day half as much after this many days, and starts from this many typical days.
 HALF_LIFE_DAYS = 365
 PRIOR_DAYS = 2
@@ -67,7 +70,7 @@ def _day_features() -> dict[str, Column]:
         **{f"sine_{cycles}": F.sin(2 * math.pi * cycles * years) for cycles in (1, 2)},
         **{f"cosine_{cycles}": F.cos(2 * math.pi * cycles * years) for cycles in (1, 2)},
         "rain": F.log1p(F.greatest("prcp", F.lit(0))),
-        "warmth": F.col("tavg") / 10,
+        "warmth": F.tanh((F.col("tavg") - MILD_DEGREES) / WARMTH_RANGE_DEGREES),
         "is_holiday": F.col("holiday"),
     }
 

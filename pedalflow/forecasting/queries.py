@@ -29,6 +29,7 @@ from pedalflow.sources.tables import Table
 ROLLING_CUTOFFS = (date(2021, 4, 1), date(2021, 7, 1), date(2021, 10, 1), date(2022, 1, 1))
 ROLLING_DAYS = 90
 VALIDATION_START = date(2021, 10, 1)
+FUTURE_COLUMNS = (*STATION, "ds", "days_ahead", *REGRESSORS, *INTERVAL)
 
 
 def city_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +126,27 @@ def future_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The weather table runs past the last trip and serves as the outlook.
     """
     data = Datasets(spark, data_dir)
-    models = _stored_models(data.series(STATION), before=date.max)
+    models, latest = _current_models(data)
     outlook = attach_regressors(data.weather_days.select("ds"), data.regressors)
-    forecast = additive.with_interval(planning.forecast_ahead(models, outlook, HORIZON))
-    columns = [*STATION, "ds", "days_ahead", *REGRESSORS, *INTERVAL]
-    return Table.scratch(spark, "future-forecast").store(forecast.select(*columns))
+    forecast = planning.forecast_ahead(models, outlook, latest, HORIZON)
+    return Table.scratch(spark, "future-forecast").store(forecast.select(*FUTURE_COLUMNS))
+
+
+def normal_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each active station's next 250 days in normal weather, for planning beyond any weather outlook."""
+    data = Datasets(spark, data_dir)
+    models, latest = _current_models(data)
+    outlook = planning.normal_outlook(data.weather_days, data.bank_holidays, latest, HORIZON)
+    return planning.forecast_ahead(models, checkpointed(outlook), latest, HORIZON).select(*FUTURE_COLUMNS)
+
+
+def normal_weather_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's accuracy with 'observed' and with 'normal' weather: how much hindsight flatters it."""
+    data = Datasets(spark, data_dir)
+    training, holdout = split_at(_station_series(data), CUTOFF)
+    normal = planning.normal_outlook(data.weather_days, data.bank_holidays, CUTOFF - timedelta(1), HORIZON)
+    scored, _ = split_at(holdout, CUTOFF + timedelta(HORIZON))
+    return backtests.compare_outlook(_stored_models(training), scored, normal, STATION)
 
 
 def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +258,12 @@ def _stored_models(series: DataFrame, keys: Sequence[str] = STATION, before: dat
     return Table.scratch(series.sparkSession, "models").store(additive.fit(training, keys))
 
 
+def _current_models(data: Datasets) -> tuple[DataFrame, date | None]:
+    """Station models trained on all history, and the last day of that history."""
+    series = _station_series(data)
+    return _stored_models(series, before=date.max), series.agg(F.max("ds")).first()[0]
+
+
 def _station_forecast(data: Datasets, trend_uncertainty: bool) -> DataFrame:
     training, holdout = split_at(_station_series(data), CUTOFF)
     predicted = additive.forecast(_stored_models(training), data.regressors, HORIZON)

@@ -48,10 +48,14 @@ def merge_rollups(daily: DataFrame) -> DataFrame:
     """Combine the daily table's per-file rows into one row per day and station, counting the ``files``.
 
     Rows that share day, station and file come from repeated weather or a repeated load, and count once.
+    The rows are rollups already, so one shuffle by station and day serves both steps.
     """
-    per_file = daily.groupBy(*STATION_DAY, "source_file").agg(*_greatest(*LABELS, *TOTALS, "tavg", "prcp"))
-    return per_file.groupBy(*STATION_DAY).agg(
-        *_greatest(*LABELS), *_summed(*TOTALS), *_greatest("tavg", "prcp"), F.count("*").alias("files")
+    return (
+        daily.repartition(*STATION_DAY)
+        .groupBy(*STATION_DAY, "source_file")
+        .agg(*_greatest(*LABELS, *TOTALS, "tavg", "prcp"))
+        .groupBy(*STATION_DAY)
+        .agg(*_greatest(*LABELS), *_summed(*TOTALS), *_greatest("tavg", "prcp"), F.count("*").alias("files"))
     )
 
 

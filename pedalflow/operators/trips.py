@@ -18,6 +18,17 @@ def type_trips(raw: DataFrame, drop_missing_duration: bool = False) -> DataFrame
     return where_readable(typed, "duration") if drop_missing_duration else typed
 
 
+def join_stations(rows: DataFrame, on: str, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the other columns of ``stations`` to the rows whose column ``on`` equals its ``id`` as exact text.
+
+    Spark looks up an integer key several times faster than a text key. The join is therefore keyed by hash,
+    and the texts are compared as a range, which keeps them out of the key.
+    """
+    used, listed = F.col(on), F.col("listed_id")
+    is_same = (F.hash(used) == F.hash(listed)) & used.between(listed, listed)
+    return rows.join(stations.withColumnRenamed("id", "listed_id"), is_same, how).drop("listed_id")
+
+
 def locate_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``start_location`` and ``end_location`` from the station list.
 
@@ -26,7 +37,7 @@ def locate_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """
     locations = broadcast_if_small(stations.select("id", location_text("latitude", "longitude")))
     for end in ENDS:
-        trips = trips.join(locations.toDF(f"{end}_station_id", f"{end}_location"), f"{end}_station_id")
+        trips = join_stations(trips, f"{end}_station_id", locations.toDF("id", f"{end}_location"))
     return _in_trip_order(trips)
 
 
@@ -58,8 +69,7 @@ def with_distance(routes: DataFrame, stations: DataFrame) -> DataFrame:
     positions = broadcast_if_small(stations.groupBy("id").agg(position))
     placed = routes
     for end in ENDS:
-        station = f"{end}_station_id"
-        placed = placed.join(positions.toDF(station, f"{end}_position"), station, "left")
+        placed = join_stations(placed, f"{end}_station_id", positions.toDF("id", f"{end}_position"), "left")
     distance = great_circle_km(F.col("start_position"), F.col("end_position"))
     return placed.select(*routes.columns, distance.alias("distance_km"))
 

@@ -28,3 +28,15 @@ def weather_by_day(weather: DataFrame) -> DataFrame:
         .agg(*greatest, F.count("*").alias("weather_rows"))
         .where("ds IS NOT NULL")
     )
+
+
+def normal_weather(weather_days: DataFrame, dates: DataFrame, reach: int = 7) -> DataFrame:
+    """For each ``ds`` of ``dates``, the mean readings within ``reach`` days of that time of year."""
+    season = F.dayofyear("ds")
+    normals = (
+        weather_days.withColumn("offset", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .groupBy(F.pmod(season + F.col("offset"), 365).alias("season"))
+        .agg(*(F.avg(name).alias(name) for name in READINGS))
+    )
+    # There are at most 365 normals.
+    return dates.join(F.broadcast(normals), season % 365 == F.col("season"), "left").select("ds", *READINGS)

@@ -1,4 +1,4 @@
-"""Flaws in the two tables that describe days, weather and holidays, weighed by the hires they affect."""
+"""Days with flawed weather, a wrong holiday flag or no trips at all, weighed by the hires they affect."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,30 @@ def flawed_weather_days(dated_trips: DataFrame, weather_days: DataFrame) -> Data
     )
 
 
+def days_without_trips(city_series: DataFrame, weather_days: DataFrame, weeks: int = 2) -> DataFrame:
+    """The weather days inside the history on which no trip started, as after an outage or a lost extract.
+
+    Station series count such a day as idle. ``usual_hires`` estimates what is missing from the same weekday
+    up to ``weeks`` weeks before and after.
+    """
+    known = checkpointed(city_series.select("ds", "y"))
+    first, last = (known.agg(bound("ds")).scalar() for bound in (F.min, F.max))
+    offset = F.explode(F.lit([7 * week for week in range(-weeks, weeks + 1)]))
+    nearby = known.withColumn("offset", offset).select(F.date_add("ds", "offset").alias("ds"), "offset", "y")
+    return (
+        weather_days.where(F.col("ds").between(first, last))
+        .join(nearby, "ds", "left")
+        .groupBy("ds")
+        .agg(
+            F.count("y").alias("comparison_days"),
+            F.avg("y").alias("usual_hires"),
+            F.bool_or(F.col("offset").eqNullSafe(0)).alias("has_trips"),
+        )
+        .where("NOT has_trips")
+        .drop("has_trips")
+    )
+
+
 def audit_holidays(dated_trips: DataFrame, holidays: DataFrame) -> DataFrame:
     """Compare a supplied calendar with the rules, for every year that has trips.
 

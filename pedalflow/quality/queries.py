@@ -31,6 +31,11 @@ def missing_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.missing_trip_values(data.hires, data.stations)
 
 
+def duration_clock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file, whether the reported durations agree with the start and end times."""
+    return trips.check_durations(Datasets(spark, data_dir).hires)
+
+
 def unknown_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station ids that trips use but the station list lacks."""
     data = Datasets(spark, data_dir)
@@ -54,6 +59,12 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.flawed_weather_days(data.dated_trips, data.weather_days)
 
 
+def missing_trip_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside the history without any trip, and the hires that such a day usually has."""
+    data = Datasets(spark, data_dir)
+    return calendar.days_without_trips(data.series(), data.weather_days)
+
+
 def holiday_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied holiday calendar checked against the rules, with the hires on each day in question."""
     data = Datasets(spark, data_dir)

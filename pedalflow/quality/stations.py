@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.parsing import readable_day, readable_number, readable_time
-from pedalflow.operators.trips import station_listings
+from pedalflow.operators.trips import join_stations, station_listings
 from pedalflow.runtime import checkpointed
 
 
@@ -12,8 +12,7 @@ def unlisted_stations(hires: DataFrame, stations: DataFrame) -> DataFrame:
     """The station ids that make the load lose trips, each with the listed id it probably stands for."""
     listed_ids = station_listings(stations).select("id")
     unlisted = (
-        _trip_ends(hires)
-        .join(listed_ids.toDF("station_id"), "station_id", "left_anti")
+        join_stations(_trip_ends(hires), "station_id", listed_ids, "left_anti")
         .withColumn("start_day", readable_day("start_date"))
         .groupBy("station_id")
         .agg(

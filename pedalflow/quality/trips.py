@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.functions.dates import epoch_minute
 from pedalflow.functions.parsing import readable_day, readable_duration, readable_time
 from pedalflow.operators.groups import rows_of_repeated
 from pedalflow.operators.profile import missing_counts
-from pedalflow.operators.trips import enrich_trips, station_listings
+from pedalflow.operators.trips import ENDS, enrich_trips, join_stations, station_listings, type_trips
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import RAW_TRIP_COLUMNS
 
@@ -77,16 +78,37 @@ def missing_trip_values(hires: DataFrame, stations: DataFrame) -> DataFrame:
     return missing_counts(enrich_trips(raw, stations), parsed_from=copies)
 
 
+def check_durations(hires: DataFrame) -> DataFrame:
+    """Count each file's records by how their duration compares with the time between their start and end.
+
+    Times are cut to the minute, so within 60 seconds the two are 'consistent'. An hour apart points to a
+    'clock_change', and any other gap is 'conflicting'. A missing duration is 'recoverable' if the times are
+    in order. ``excess_seconds`` is how much more ride time the durations report than the clocks.
+    """
+    elapsed = 60 * (epoch_minute("end_date") - epoch_minute("start_date"))
+    excess = F.col("duration") - F.col("elapsed")
+    finding = (
+        F.when(F.abs(excess) < 60, "consistent")
+        .when(F.abs(F.abs(excess) - 3600) < 60, "clock_change")
+        .when(excess.isNotNull(), "conflicting")
+        .when(F.col("elapsed") >= 0, "recoverable")
+        .otherwise("unverifiable")
+    )
+    return (
+        type_trips(hires)
+        .withColumn("elapsed", elapsed)
+        .groupBy("source_file", finding.alias("finding"))
+        .agg(F.count("*").alias("raw_rows"), F.sum(excess).alias("excess_seconds"))
+    )
+
+
 def _with_matches(hires: DataFrame, stations: DataFrame, weather_days: DataFrame) -> DataFrame:
     """Add how many station and weather rows each raw trip matches, null for none, without multiplying it."""
     listings = station_listings(stations)
     weather = broadcast_if_small(weather_days.selectExpr("ds AS start_day", "weather_rows"))
-    return (
-        hires.withColumn("start_day", readable_day("start_date"))
-        .join(listings.toDF("start_station_id", "start_listings"), "start_station_id", "left")
-        .join(listings.toDF("end_station_id", "end_listings"), "end_station_id", "left")
-        .join(weather, "start_day", "left")
-    )
+    for end in ENDS:
+        hires = join_stations(hires, f"{end}_station_id", listings.toDF("id", f"{end}_listings"), "left")
+    return hires.withColumn("start_day", readable_day("start_date")).join(weather, "start_day", "left")
 
 
 def _lacks_weather() -> Column:

@@ -9,6 +9,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every batch of a stream compiles the same code, and more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -16,6 +18,8 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing trips costs far more than opening their files, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

@@ -1,5 +1,6 @@
 """Headered CSV files: trip extracts, the station list and the weather. Every column is read as text."""
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable
@@ -9,13 +10,21 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from pedalflow.schemas import TRIP_HEADERS, text_schema
+from pedalflow.schemas import ARCHIVE_SCHEMAS, TRIP_HEADERS, text_schema
 
 # Quotes are escaped by doubling. Without enforceSchema, a file whose header differs from the schema
 # fails the read instead of having its columns silently swapped.
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+log = logging.getLogger(__name__)
+
+
+class MissingColumnsError(ValueError):
+    """A file's header lacks a required name."""
 
 
 @dataclass(frozen=True)
@@ -41,22 +50,28 @@ class Extracts:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all extracts. Columns are found by header name, ignoring case, order and extra columns."""
-        schema = self._usual_schema() if self.in_parts else None
-        layouts = self._files_by_header(spark) if self.mixed_layouts else [self.path]
-        scans = (self._raw_trips(spark.read.csv(paths, schema, **self._options())) for paths in layouts)
-        return reduce(DataFrame.unionByName, scans)
+        layouts = _files_by_header(spark, [self.path]) if self.mixed_layouts else [[self.path]]
+        return reduce(DataFrame.unionByName, (self._scan(spark, paths) for paths in layouts))
 
     def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """Read extracts as they arrive. They must have the usual nine columns in the usual order."""
-        if self.mixed_layouts:
-            raise ValueError("A stream of extracts must have the usual layout.")
-        if self.in_parts and files_per_batch:
-            raise ValueError("files_per_batch would split an extract's parts between batches.")
-        reader = spark.readStream.schema(self._usual_schema()).options(**self._options())
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark skips a file whose modification time is a week behind the newest it has seen.
-        return self._raw_trips(reader.option("maxFileAge", "36500d").csv(self.path))
+        return self._raw_trips(self._watch(spark, files_per_batch).csv(self.path, self._usual_schema()))
+
+    def arriving_files(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the ``uri`` of each new file, unopened, for ``read_usable`` to read by the batch."""
+        files = self._watch(spark, files_per_batch).load(self.path, "binaryFile", FILE_SCHEMA)
+        return files.selectExpr("_metadata.file_path AS uri")
+
+    def read_usable(self, files: DataFrame) -> DataFrame:
+        """Read a batch of ``arriving_files`` by their own headers. Unusable ones are logged and skipped."""
+        spark = files.sparkSession
+        raw = spark.createDataFrame([], ARCHIVE_SCHEMAS["hires"]).limit(0)
+        for paths in _files_by_header(spark, [_glob_of(uri) for (uri,) in files.collect()]):
+            try:
+                raw = raw.unionByName(self._scan(spark, paths))
+            except MissingColumnsError as error:
+                log.error("Not loaded: %s. %s", ", ".join(paths), error)
+        return raw
 
     def _options(self) -> dict:
         return {**CSV_OPTIONS, "multiLine": self.multiline, "recursiveFileLookup": not self.in_parts}
@@ -64,22 +79,19 @@ class Extracts:
     def _usual_schema(self) -> StructType:
         return text_schema(*TRIP_HEADERS, *(["source_file"] if self.in_parts else []))
 
-    def _files_by_header(self, spark: SparkSession) -> list[list[str]]:
-        """The files' paths, grouped by header line. Only each file's first split is read."""
-        headers = (
-            spark.read.text(self.path, recursiveFileLookup=True)
-            .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-            .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
-            .groupBy("uri")
-            .agg(F.min_by("value", "position"))
-        )
-        files = defaultdict(list)
-        for uri, header in headers.toLocalIterator():
-            files[header].append(_literal_glob(unquote(uri)))
-        return list(files.values()) if len(files) > 1 else [[self.path]]
+    def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        rows = spark.read.csv(paths, self._usual_schema() if self.in_parts else None, **self._options())
+        _require_columns(rows, TRIP_HEADERS, paths[0])
+        return self._raw_trips(rows)
+
+    def _watch(self, spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+        if self.in_parts and files_per_batch:
+            raise ValueError("files_per_batch would split an extract's parts between batches.")
+        # By default Spark skips a file whose modification time is a week behind the newest it has seen.
+        reader = spark.readStream.options(**self._options(), maxFileAge="36500d")
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
     def _raw_trips(self, rows: DataFrame) -> DataFrame:
-        _require_columns(rows, TRIP_HEADERS, self.path)
         source = F.coalesce("source_file", F.lit("")) if self.in_parts else F.col("_metadata.file_path")
         return rows.select(*TRIP_HEADERS, source).toDF(*TRIP_HEADERS.values(), "source_file")
 
@@ -105,8 +117,29 @@ def _require_columns(rows: DataFrame, required: Iterable[str], path: str) -> Non
     present = {name.lower() for name in rows.columns}
     missing = [name for name in required if name.lower() not in present]
     if missing:
-        raise ValueError(f"A header in {path} lacks {', '.join(missing)}; it has {', '.join(rows.columns)}.")
+        raise MissingColumnsError(f"The header of {path} lacks {', '.join(missing)}; it has {rows.columns}.")
+
 
+def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files' paths, grouped by header line. Only each file's first split is read.
 
-def _literal_glob(path: str) -> str:
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+    One row per file is fetched, which is no more than the listing that Spark holds to plan any scan.
+    """
+    if not paths:
+        return []
+    headers = (
+        spark.read.text(paths, recursiveFileLookup=True)
+        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
+        .groupBy("uri")
+        .agg(F.min_by("value", "position"))
+    )
+    files = defaultdict(list)
+    for uri, header in headers.toLocalIterator():
+        files[header].append(_glob_of(uri))
+    return list(files.values()) or [paths]
+
+
+def _glob_of(uri: str) -> str:
+    """A pattern that matches this one file."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))

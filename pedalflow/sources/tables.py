@@ -1,4 +1,4 @@
-"""Where jobs keep their results: a folder of files, or a table in the session's catalog.
+"""Where jobs keep their results: a folder of files, the session's catalog or a store behind a connector.
 
 A table takes one writer at a time. Tables that grow by loads keep each load in a partition of its own, which
 is what makes a repeated load harmless.
@@ -143,7 +143,43 @@ class CatalogTable:
         rows.write.saveAsTable(self.name, self.format, "overwrite", **self.options)
 
 
-AnyTable = Table | CatalogTable
+@dataclass(frozen=True)
+class ConnectorTable:
+    """A table in a warehouse or database, addressed by the format name and options of its Spark connector."""
+
+    spark: SparkSession
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self._load().drop(LOAD_ID)
+
+    def append_load(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add rows as one load and return them as stored.
+
+        Connectors cannot replace part of a table, so a load that already has rows is not written again. That
+        is exact if the connector commits a write as a whole; otherwise delete a failed load before a retry.
+        """
+        tagged, is_this_load = rows.withColumn(LOAD_ID, F.lit(_checked(load_id))), F.col(LOAD_ID) == load_id
+        # Appending nothing creates an absent table.
+        self._save(tagged.limit(0), "append")
+        if self._load().where(is_this_load).isEmpty():
+            self._save(tagged, "append")
+        return self._load().where(is_this_load).drop(LOAD_ID)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._save(rows, "overwrite")
+
+    def _load(self) -> DataFrame:
+        return self.spark.read.format(self.format).options(**self.options).load()
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        rows.write.format(self.format).options(**self.options).save(mode=mode)
+
+
+AnyTable = Table | CatalogTable | ConnectorTable
 
 
 def _parsed(schema: Schema) -> StructType:

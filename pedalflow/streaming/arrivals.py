@@ -21,9 +21,15 @@ def start_arrival_load(
 
     Stations and weather are read anew for every batch. If the job fails between its two writes, the restart
     replays that batch over its first attempt, so neither table gains or loses a row.
+
+    A file in an unusual layout stops the stream, unless ``watched`` allows mixed layouts. Each file is then
+    read by its own header, and one that lacks a required column is logged without holding up the others.
     """
 
     def store(raw: DataFrame, load_id: str) -> None:
         targets.load(raw, read_stations(spark, station_file), read_weather(spark, weather_file), load_id)
 
+    if watched.mixed_layouts:
+        arrivals = watched.arriving_files(spark, files_per_batch)
+        return run.start(arrivals, lambda files, load_id: store(watched.read_usable(files), load_id))
     return run.start(watched.read_stream(spark, files_per_batch), store)

@@ -24,7 +24,8 @@ def long_run_shares(trips: pd.DataFrame, damping: float = 0.85) -> pd.DataFrame:
 
 def test_flow_shares_are_the_stationary_distribution(result, medium_archive):
     expected = long_run_shares(select(medium_archive, "SELECT start_station_id, end_station_id FROM trips"))
-    np.testing.assert_allclose(result("station_flow_rank").set_index("station_id").sort_index(), expected, 1e-9)
+    found = result("station_flow_rank").set_index("station_id").sort_index()
+    np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
 @pytest.mark.parametrize("routes_per_block", [2, 100])
@@ -44,7 +45,8 @@ def test_approximate_quantiles_are_within_half_a_percent_of_their_rank(result, m
         for percent in (25, 50, 75, 99):
             estimate, slack = estimates.at[group, f"p{percent}"], 0.005 + 1 / len(durations)
             assert (durations == estimate).any()
-            assert (durations < estimate).mean() - slack <= percent / 100 <= (durations <= estimate).mean() + slack
+            assert (durations < estimate).mean() <= percent / 100 + slack
+            assert (durations <= estimate).mean() >= percent / 100 - slack
 
 
 def test_bikes_seen_in_several_months_count_once(result, medium_archive):
@@ -68,8 +70,9 @@ def test_each_station_lies_nearest_to_the_centre_of_its_own_cluster(result, medi
 
     assert list(found.cluster_id.unique()) == [0, 1, 2, 3]
     centres = np.stack([profiles[found.cluster_id == cluster].mean(axis=0) for cluster in range(4)])
-    np.testing.assert_allclose(found.distance, np.linalg.norm(profiles - centres[found.cluster_id], axis=1), atol=1e-9)
-    assert (found.distance <= np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1) + 1e-6).all()
+    distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
+    np.testing.assert_allclose(found.distance, distances[range(len(found)), found.cluster_id], atol=1e-9)
+    assert (found.distance <= distances.min(axis=1) + 1e-6).all()
     assert np.sum(found.distance**2) <= 0.6 * np.sum((profiles - profiles.mean(axis=0)) ** 2)
 
 

@@ -30,10 +30,12 @@ STATIONS = [
     ("14", "Unused", "51.53", "-0.16", "9", None),
     (None, "No id", "51.54", "-0.17", "9", None),
 ]
+HOLIDAYS = [(date(2021, 12, 18), "Fair"), (date(2021, 12, 25), "Christmas"), (date(2022, 1, 1), "New Year")]
 USED_IDS = ["1", "1", "1", "2", "9", "10", "11", "12", "13"]
-NAMES = ["Alpha, South", 'The "Old" Market', " padded ", "Çaliscot", "ｚ", "🚲 Yard", "back\\", "two\nlines"]
+NAMES = ["Alpha, South", 'The "Old" Market', " padded ", "Çaliscot", "ｚ", "🚲 Yard", "back\\", "#1"]
+BROKEN_NAMES = [None, "two\nlines", "two\r\nlines", "two\rlines"]
 ODD_IDS = [None, "01", "1.0", "2 ", "0", "99"]
-ODD_DURATIONS = [None, "0", "-60", " 90 ", "12.7", "+5.", ".5", "1e3", "\t7", "n/a", "2147483647", "2147483648"]
+ODD_DURATIONS = [None, "0", "-6", " 9 ", "12.7", "+5.", ".5", "1e3", "\t7", "x", str(2**31 - 1), str(2**31)]
 ODD_TIMES = [
     None,
     "n/a",
@@ -70,15 +72,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     """Five months around the forecast cutoff with every kind of flaw, and hot keys in every column."""
     chance = random.Random(7)
     hires = _hires(chance, 1500)
-    uploads = _uploads([row[:-1] for row in _hires(chance, 200) if "two\nlines" not in row])
-    announced = [upload[:2] for upload in uploads[1:]] + [(name, 1) for name in sorted({h[-1] for h in hires})[1:]]
+    uploads = _uploads([row[:-1] for row in _hires(chance, 200) if "lines" not in str(row)])
+    extracts = sorted({row[-1] for row in hires})
+    announced = [upload[:2] for upload in uploads[1:]] + [(name, 1) for name in extracts[1:]]
     return {
         "hires": hires,
         "hire_files": uploads,
         "upload_events": _events(chance, [*announced, ("hires/absent.csv", 1)]),
         "stations": STATIONS,
         "weather": _weather(chance),
-        "bank_holidays": [(date(2021, 12, 25), "Christmas"), (date(2021, 12, 18), "Fair"), (date(2022, 1, 1), "New Year")],
+        "bank_holidays": HOLIDAYS,
     }
 
 
@@ -91,7 +94,7 @@ def _hires(chance: random.Random, count: int) -> list[tuple]:
 
     def dock(time: datetime) -> tuple:
         text = mostly(f"{time:%d/%m/%Y %H:%M}", ODD_TIMES)
-        return text, mostly(chance.choice(USED_IDS), ODD_IDS), mostly(chance.choice(NAMES), [None])
+        return text, mostly(chance.choice(USED_IDS), ODD_IDS), mostly(chance.choice(NAMES), BROKEN_NAMES)
 
     hires = []
     for number in range(count):
@@ -102,11 +105,12 @@ def _hires(chance: random.Random, count: int) -> list[tuple]:
             mostly(60 * minutes + number % 7, ODD_DURATIONS),
             mostly(often("0", f"b{number % 40}"), [None]),
         )
-        extract = often("hires/0 large.csv", f"hires/{start:%Y/%m}.csv")
+        extract = often("hires/0 dépôt [a=1].csv", f"hires/{start:%Y/%m}.csv")
         hires.append((*ride, *dock(start + timedelta(minutes=minutes)), *dock(start), extract))
     resent = [(*row[:-1], "hires/late 100%.csv") for row in chance.sample(hires, count // 30)]
     corrected = [(row[0], *other[1:]) for row, other in zip(chance.sample(hires, count // 30), resent)]
-    return hires + chance.sample(hires, count // 30) + resent + corrected
+    stray_lines = [(*TRIP_HEADERS, hires[0][-1]), (*[None] * 9, hires[0][-1])]
+    return hires + chance.sample(hires, count // 30) + resent + corrected + stray_lines
 
 
 def _weather(chance: random.Random) -> list[tuple]:
@@ -127,6 +131,7 @@ def _uploads(records: list[tuple]) -> list[tuple]:
 
     header = list(TRIP_HEADERS)
     lower_case = [name.lower() for name in header]
+    widened = [["x", *row, "1"] for row in records[90:110]]
     return [
         ("hires/plain.csv", 1, text(header, *records[:20])),
         ("hires/plain.csv", 2, text(header, *records[10:40], records[10]).rstrip("\n")),
@@ -135,7 +140,7 @@ def _uploads(records: list[tuple]) -> list[tuple]:
         ("hires/emptied.csv", 5, text(header)),
         ("hires/old/marked.csv", 6, "\ufeff" + text([], header, *records[50:70], [], header, end="\r\n")),
         ("hires/reversed.csv", 7, text(*(row[::-1] for row in [lower_case, *records[70:90]]))),
-        ("hires/wide.csv", 8, text(["", *header, "Duration"], *(["x", *row, "1"] for row in records[90:110]))),
+        ("hires/wide.csv", 8, text(["", *header, "Duration"], *widened)),
         ("hires/ragged.csv", 9, text(header, records[110][:4], [*records[111], "", ""], [" "], [""] * 9)),
         ("hires/padded.csv", 10, text([f" {name}" for name in header], records[112])),
         ("hires/empty.csv", 11, ""),
@@ -149,7 +154,8 @@ def _events(chance: random.Random, uploads: list[tuple]) -> list[tuple]:
     events = []
     for message_id, ((name, version), kind) in enumerate(zip(uploads * 4, kinds)):
         published = FIRST_DAY + timedelta(days=chance.randrange(0, 2 * DAYS, 40), microseconds=1)
-        attributes = {"bucket_id": chance.choice(["lake", "lake", None]), "object_id": name, "event_type": kind}
+        bucket = chance.choice(["lake", "lake", None])
+        attributes = {"bucket_id": bucket, "object_id": name, "event_type": kind}
         payload = chance.choice([f'{{"size": "{message_id}", "contentType": "text/csv"}}'] * 4 + ODD_PAYLOADS)
         events.append((message_id, published, attributes, version, payload))
     return [*events[3:], *events[::5], (-1, FIRST_DAY, {"event_type": "OBJECT_FINALIZE"}, 1, None)]

@@ -29,8 +29,8 @@ def planted() -> pd.DataFrame:
         weekly=50 * np.sin(2 * np.pi * day / 7),
         yearly=120 * np.cos(2 * np.pi * day / 365.25),
     )
-    noise = np.random.default_rng(0).normal(0, 10, len(day))
-    return parts.assign(y=parts.eval("trend + weekly + yearly + 12 * tavg - 30 * prcp - 200 * holiday") + noise)
+    signal = parts.eval("trend + weekly + yearly + 12 * tavg - 30 * prcp - 200 * holiday")
+    return parts.assign(y=signal + np.random.default_rng(0).normal(0, 10, len(day)))
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +40,15 @@ def series(spark):
 
 def test_planted_effects_and_components_are_recovered(series, planted):
     table = series(planted)
-    found = frame(additive.with_interval(additive.predict(additive.fit(table, KEYS, SPEC), table, KEYS)), "ds")
+    models = additive.fit(table, KEYS, SPEC)
+    found = frame(additive.with_interval(additive.predict(models, table, KEYS)), "ds")
     coefficients = found.loc[0, ["prcp_coef", "tavg_coef", "holiday_coef", "noise_std"]]
     assert list(coefficients) == pytest.approx([-30, 12, -200, 10], rel=0.05)
     np.testing.assert_allclose(found[["weekly", "yearly"]], planted[["weekly", "yearly"]], atol=5)
     assert np.ptp(found.trend - planted.trend) < 15
     np.testing.assert_allclose(found[SPEC.components].sum(axis=1), found.yhat)
-    assert found.y.between(found.yhat_lower, found.yhat_upper).tail(250).mean() == pytest.approx(0.8, abs=0.08)
+    is_covered = found.y.between(found.yhat_lower, found.yhat_upper)
+    assert is_covered.tail(250).mean() == pytest.approx(0.8, abs=0.08)
 
 
 def test_a_model_ignores_row_order_other_series_and_the_holdout(series, planted):
@@ -100,7 +102,8 @@ def test_a_refresh_refits_only_changed_series_and_equals_a_fresh_fit(series, pla
     assert set(bag(models, "id", "action")) == {("a", "kept"), ("b", "refitted"), ("d", "new")}
     fresh = additive.fit(latest, KEYS)
     assert models.select(*fresh.columns).sort("id").collect() == fresh.sort("id").collect()
-    assert bag(refresh_models(latest, KEYS, folder, ModelSpec(changepoints=0)), "action") == {("refitted",): 3}
+    with_new_settings = refresh_models(latest, KEYS, folder, ModelSpec(changepoints=0))
+    assert bag(with_new_settings, "action") == {("refitted",): 3}
 
 
 @pytest.mark.parametrize("setting", [{"changepoints": -1}, {"weekly_harmonics": 4}, {"effect_prior": 0}])

@@ -18,6 +18,10 @@ def stations(medium_archive) -> dict[str, pd.DataFrame]:
     return dict(iter(series.sort_values("ds").groupby(STATION)))
 
 
+def used_for(stations: dict[str, pd.DataFrame], least_days: int) -> set[str]:
+    return {station for station, days in stations.items() if len(days) >= least_days and days.y.any()}
+
+
 def with_constant(*columns) -> np.ndarray:
     return np.column_stack([np.ones(len(columns[0])), *columns])
 
@@ -47,7 +51,7 @@ def test_weather_regression_equals_least_squares(result, stations):
 
 def test_count_models_minimise_their_penalised_loss(result, stations):
     fits = result("poisson_demand_fit").set_index(STATION).drop(columns="day_count")
-    assert set(fits.index) == {station for station, days in stations.items() if len(days) >= 30 and days.y.any()}
+    assert set(fits.index) == used_for(stations, least_days=30)
     for station, fit in fits.iterrows():
         days = stations[station]
         assert_poisson_optimum(days[[*REGRESSORS, "weekend"]], days.y, fit.to_numpy())
@@ -56,7 +60,7 @@ def test_count_models_minimise_their_penalised_loss(result, stations):
 def test_sparse_trends_minimise_their_objective(result, stations):
     fits = result("trend_changepoints").set_index(STATION)
     training = {station: days[days.ds < CUTOFF] for station, days in stations.items()}
-    assert set(fits.index) == {station for station, days in training.items() if len(days) >= 100 and days.y.any()}
+    assert set(fits.index) == used_for(training, least_days=100)
     for station, fit in fits.iterrows():
         days = training[station]
         age = np.array([(day - days.ds.iloc[0]).days for day in days.ds])
@@ -64,7 +68,8 @@ def test_sparse_trends_minimise_their_objective(result, stations):
         design = with_constant(time, *(np.maximum(time - 0.8 * j / 25, 0) for j in range(1, 26)))
         beta, penalty = np.r_[fit.intercept, fit.slope, fit.deltas], np.r_[0, 0, [0.2] * 25]
         assert_lasso_optimum(design, scaled, beta, penalty)
-        assert fit.objective == pytest.approx(np.sum((scaled - design @ beta) ** 2) / 2 + penalty @ np.abs(beta))
+        residuals = scaled - design @ beta
+        assert fit.objective == pytest.approx(residuals @ residuals / 2 + penalty @ np.abs(beta))
 
 
 @pytest.mark.parametrize("seed", range(10))

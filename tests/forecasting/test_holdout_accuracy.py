@@ -39,8 +39,8 @@ def smape(actual, predicted) -> float:
     return np.mean(200 * abs(actual - predicted) / (abs(actual) + abs(predicted)))
 
 
-def squared_error(scores: pd.DataFrame, column: str, days: str = "scored_days") -> float:
-    return (scores[column] ** 2 * scores[days]).sum()
+def squared_error(scores: pd.DataFrame, column: str) -> float:
+    return (scores[column] ** 2 * scores.scored_days).sum()
 
 
 def coverage(forecast: pd.DataFrame) -> float:
@@ -50,7 +50,8 @@ def coverage(forecast: pd.DataFrame) -> float:
 
 
 def test_the_city_forecast_beats_the_training_mean(result, medium_archive):
-    city, forecast = select(medium_archive, "FROM city_series").set_index("ds").y, result("city_forecast_backtest")
+    city = select(medium_archive, "FROM city_series").set_index("ds").y
+    forecast = result("city_forecast_backtest")
     training, scored = city[city.index < CUTOFF], forecast.dropna(subset="y")
     assert sorted(forecast.ds) == [training.index.max() + timedelta(day + 1) for day in range(HORIZON)]
     np.testing.assert_array_equal(forecast.y, city.reindex(forecast.ds))
@@ -62,11 +63,13 @@ def test_the_city_forecast_beats_the_training_mean(result, medium_archive):
 def test_the_city_chart_shows_the_same_forecast(result):
     chart = result("city_forecast_components").sort_values("ds")
     np.testing.assert_allclose(chart[ModelSpec().components].sum(axis=1), chart.yhat)
-    np.testing.assert_allclose(chart[chart.is_future].yhat, result("city_forecast_backtest").sort_values("ds").yhat)
+    backtest = result("city_forecast_backtest").sort_values("ds")
+    np.testing.assert_allclose(chart[chart.is_future].yhat, backtest.yhat)
 
 
 def test_models_describe_their_training_rows_and_find_the_weather_effects(models, series):
-    training = series[series.ds < CUTOFF].groupby(STATION).filter(lambda rows: len(rows) >= 2).groupby(STATION)
+    long_enough = series[series.ds < CUTOFF].groupby(STATION).filter(lambda rows: len(rows) >= 2)
+    training = long_enough.groupby(STATION)
     described = training.agg(train_days=("y", "size"), first_ds=("ds", "min"), last_ds=("ds", "max"))
     pd.testing.assert_frame_equal(models[described.columns], described)
     np.testing.assert_allclose(models[["y_mean", "y_std"]].T, [training.y.mean(), training.y.std(ddof=0)])
@@ -113,7 +116,8 @@ def test_components_add_up_and_keep_their_form(result, models):
     np.testing.assert_allclose(parts[ModelSpec().components].sum(axis=1), parts.yhat, atol=1e-9)
     assert not parts.holiday_effect[parts.holiday == 0].any()
     future = parts.groupby(STATION).tail(HORIZON)
-    np.testing.assert_allclose(future.yhat, result("station_forecast_intervals").sort_values(STATION_DAY).yhat)
+    forecast = result("station_forecast_intervals").sort_values(STATION_DAY)
+    np.testing.assert_allclose(future.yhat, forecast.yhat)
     for station, days in future.groupby(STATION):
         model = models.loc[station]
         np.testing.assert_allclose(np.diff(days.trend, 2), 0, atol=1e-9)
@@ -125,12 +129,31 @@ def test_components_add_up_and_keep_their_form(result, models):
 def test_the_future_forecast_covers_active_stations_at_a_plausible_level(result, series, medium_archive):
     forecast, latest = result("future_demand_forecast"), series.ds.max()
     active = series.groupby(STATION).filter(lambda rows: len(rows) > 1 and (latest - rows.ds.max()).days < 28)
-    outlook = [day for day in select(medium_archive, "FROM weather_days").ds if 0 < (day - latest).days <= HORIZON]
+    outlook = select(medium_archive, f"FROM weather_days WHERE ds - DATE '{latest}' BETWEEN 1 AND 250").ds
     assert (set(forecast[STATION]), set(forecast.ds)) == (set(active[STATION]), set(outlook))
     assert len(forecast) == active[STATION].nunique() * len(outlook)
     assert 0.5 <= forecast.yhat.mean() / active.y[active.ds > latest - timedelta(365)].mean() <= 1.5
 
 
+def test_the_normal_weather_forecast_runs_past_the_weather_and_the_calendar(result, medium_archive):
+    forecast = result("normal_weather_forecast")
+    assert set(forecast[STATION]) == set(result("future_demand_forecast")[STATION])
+    assert (forecast.groupby(STATION).size() == HORIZON).all()
+    good_friday = forecast[forecast.ds == date(2023, 4, 7)].iloc[0]
+    around = select(medium_archive, "FROM weather_days WHERE abs(dayofyear(ds) - 97) <= 7")
+    expected = [around.prcp.mean(), around.tavg.mean(), 1]
+    assert list(good_friday[["prcp", "tavg", "holiday"]]) == pytest.approx(expected)
+
+
+def test_unknown_weather_costs_accuracy_but_still_beats_the_mean(result, established):
+    scores = result("normal_weather_backtest").set_index(["weather", STATION])
+    observed, normal = (scores.loc[weather].reindex(established) for weather in ("observed", "normal"))
+    backtest = result("station_forecast_backtest").set_index(STATION).reindex(established)
+    np.testing.assert_allclose(observed.rmse, backtest.rmse)
+    assert squared_error(observed, "rmse") < squared_error(normal, "rmse")
+    assert squared_error(normal, "rmse") < squared_error(normal, "baseline_rmse")
+
+
 def test_reconciled_stations_add_up_to_the_city_forecast(result):
     reconciled = result("reconciled_forecast")
     city = result("city_forecast_backtest").set_index("ds").yhat.sort_index()
@@ -151,7 +174,8 @@ def test_the_pooled_model_beats_station_means_and_serves_new_stations(result, se
 
 
 def test_accuracy_holds_from_every_cutoff(result, series, established):
-    scores = result("rolling_origin_backtest").set_index(STATION).loc[established]
+    scores = result("rolling_origin_backtest").set_index(STATION)
+    scores = scores[scores.index.isin(established)]
     assert scores.cutoff.nunique() == 4
     for row in scores.head(8).itertuples():
         offsets = pd.Series([(day - row.cutoff).days for day in series.ds[series[STATION] == row.Index]])
@@ -164,7 +188,7 @@ def test_regressors_improve_the_forecast(result, established):
     backtest = result("station_forecast_backtest").dropna().sort_values(STATION)
     assert len(scores) == 5 * len(backtest)
     np.testing.assert_allclose(scores.loc["all", ["smape", "rmse"]], backtest[["smape", "rmse"]])
-    np.testing.assert_allclose(scores.rmse_change["none"], scores.rmse["none"] - scores.rmse["all"], atol=1e-12)
+    np.testing.assert_allclose(scores.rmse["all"] + scores.rmse_change["none"], scores.rmse["none"])
     with_all, with_none = (scores.loc[variant].reindex(established) for variant in ("all", "none"))
     assert squared_error(with_all, "rmse") < squared_error(with_none, "rmse")
 
@@ -175,13 +199,13 @@ def test_tuning_chooses_the_least_validation_error(result, series, established):
     assert tried.chosen.equals(~tried[STATION].duplicated())
     validation_days = series[series.ds.between(date(2021, 10, 1), date(2021, 12, 31))].groupby(STATION).size()
     assert tried.validation_days.equals(tried[STATION].map(validation_days))
-    chosen = tried[tried.chosen & tried[STATION].isin(established)]
-    errors = [squared_error(chosen, column, "validation_days") for column in ("validation_rmse", "baseline_rmse")]
-    assert errors[0] < errors[1]
+    chosen = tried[tried.chosen & tried[STATION].isin(established)].eval("scored_days = validation_days")
+    assert squared_error(chosen, "validation_rmse") < squared_error(chosen, "baseline_rmse")
 
 
 def test_ride_times_are_predicted_better_than_by_the_median(result, medium_archive):
-    trips, predicted = select(medium_archive, "SELECT ds, duration FROM dated_trips"), result("trip_duration_model")
+    trips = select(medium_archive, "SELECT ds, duration FROM dated_trips")
+    predicted = result("trip_duration_model")
     assert len(predicted) == (trips.ds >= CUTOFF).sum()
     assert (predicted.predicted_duration > 0).all()
     median = trips.duration[(trips.ds < CUTOFF) & (trips.duration > 0)].median()

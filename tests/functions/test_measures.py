@@ -25,7 +25,7 @@ def test_minutes_are_counted_on_the_wall_clock(rows):
 
 
 def test_coordinates_print_in_their_shortest_plain_form(rows):
-    cases = {"51.500": "51.5", "0": "0.0", " +007. ": "7.0", "-0.000010": "-0.00001", "100": "100.0", "x": None}
+    cases = {"51.500": "51.5", "0": "0.0", " +07. ": "7.0", "-0.000010": "-0.00001", "10": "10.0", "x": None}
     assert values(rows("text string", *zip(cases)).select(geo.plain_decimal("text"))) == list(cases.values())
 
 

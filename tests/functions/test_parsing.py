@@ -35,8 +35,8 @@ def expected_duration(text: str | None) -> int | None:
 
 @pytest.mark.parametrize("zone, ansi", [("Europe/London", "true"), ("America/Sao_Paulo", "false")])
 def test_times_read_alike_in_every_session(spark, read, zone, ansi):
-    valid = "29/02/2020 23:59"
-    mutations = [valid[:at] + typo + valid[at + 1 :] for at, typo in product(range(17), [*"0139 -/:T.+\n", ""])]
+    valid, typos = "29/02/2020 23:59", [*"0139 -/:T.+\n", ""]
+    mutations = [valid[:at] + typo + valid[at + 1 :] for at, typo in product(range(17), typos)]
     texts = [*ODD_TIMES, *mutations, "04/11/2018 00:30", "01/01/0000 00:00"]
     times = [expected_time(text) for text in texts]
     with session_settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):

@@ -21,7 +21,8 @@ def test_upsert_replaces_and_inserts_and_leaves_other_partitions_alone(rows, fol
 
 def test_a_group_can_be_replaced_by_nothing(rows, folder):
     folder.append(rows(SCHEMA, ("a", 1, 0), ("a", 1, 0), ("b", 1, 0), ("c", 1, 1)), "part")
-    replace_groups(folder, rows(SCHEMA, ("a", 2, 0)), rows("key string, part int", ("a", 0), ("c", 1)), "part")
+    groups = rows("key string, part int", ("a", 0), ("c", 1))
+    replace_groups(folder, rows(SCHEMA, ("a", 2, 0)), groups, "part")
     assert bag(folder.read(SCHEMA)) == {("a", 2, 0): 1, ("b", 1, 0): 1}
 
 

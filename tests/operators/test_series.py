@@ -30,7 +30,7 @@ def holidays(rows):
 
 @pytest.fixture(scope="module")
 def gappy(rows):
-    return rows("id string, ds date", *(("a", day(n)) for n in (9, -1, 0, -4, 5)), ("late", day(3)))
+    return rows("id string, ds date", *(("a", day(n)) for n in (9, -1, 0, -4, 5)), ("b", day(3)))
 
 
 def test_a_station_series_has_zeros_on_idle_days_and_gaps_without_weather(rows, weather, holidays):
@@ -53,17 +53,17 @@ def test_the_holdout_starts_at_the_cutoff_and_counts_rows(gappy):
         ("a", day(-1), "train", 2),
         ("a", day(0), "holdout", 3),
         ("a", day(5), "holdout", 4),
-        ("late", day(3), "holdout", 1),
+        ("b", day(3), "holdout", 1),
     ]
 
 
 def test_last_rows_are_taken_per_series(gappy):
-    assert set(bag(ops.last_rows(gappy, ["id"], 2))) == {("a", day(9), 1), ("a", day(5), 2), ("late", day(3), 1)}
+    assert set(bag(ops.last_rows(gappy, ["id"], 2))) == {("a", day(9), 1), ("a", day(5), 2), ("b", day(3), 1)}
 
 
 def test_the_horizon_follows_the_last_day_of_each_series(gappy):
     future = ops.extend_dates(gappy, ["id"], horizon=2).where("is_future")
-    assert set(bag(future, "id", "ds")) == {("a", day(10)), ("a", day(11)), ("late", day(4)), ("late", day(5))}
+    assert set(bag(future, "id", "ds")) == {("a", day(10)), ("a", day(11)), ("b", day(4)), ("b", day(5))}
 
 
 def test_regressors_are_matched_by_date_and_a_holiday_needs_no_weather(rows, weather, holidays):

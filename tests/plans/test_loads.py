@@ -21,7 +21,10 @@ def targets(folder):
 
 @pytest.fixture
 def load(spark, files, targets):
-    return lambda path, load_id=None: run_load(spark, Extracts(path), files.stations, files.weather, targets, load_id)
+    def load_path(path, load_id=None):
+        run_load(spark, Extracts(path), files.stations, files.weather, targets, load_id)
+
+    return load_path
 
 
 @pytest.mark.parametrize("together", [True, False])
@@ -39,7 +42,8 @@ def test_a_trip_is_typed_and_located(files, load, targets):
     load(files.add_extract("a.csv", FIRST_EXTRACT))
     start = (datetime(2021, 12, 31, 7, 0), "3", "Gamma", None)
     end = (datetime(2021, 12, 31, 7, 1), "2", "Beta", "51.52, -0.12")
-    assert bag(targets.trips.read().where("bike_id = 'b7'"), *TRIP_COLUMNS) == {("7", 12, "b7", *start, *end): 1}
+    trip = targets.trips.read().where("bike_id = 'b7'")
+    assert bag(trip, *TRIP_COLUMNS) == {("7", 12, "b7", *start, *end): 1}
 
 
 def test_repeated_stations_multiply_trips_and_repeated_weather_repeats_days(files, load, targets):
@@ -58,7 +62,7 @@ def test_only_a_named_load_is_safe_to_repeat(files, load, targets, load_id, copi
     assert targets.trips.read().count() == targets.daily.read().count() == copies
 
 
-def test_the_backfill_replaces_the_table_and_sets_rows_without_an_id_aside(spark, files, folder, load, targets):
+def test_the_backfill_replaces_the_table_and_rejects_missing_ids(spark, files, folder, load, targets):
     load(files.write("earlier.csv", SECOND_EXTRACT))
     files.add_extract("a.csv", FIRST_EXTRACT)
     for _ in range(2):

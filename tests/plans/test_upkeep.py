@@ -43,13 +43,15 @@ def test_the_greatest_usable_version_of_an_upload_wins(data, folder, deliveries)
     trips, log, sharding = folder.child("trips"), folder.child("log"), Sharding("object_name", 3)
     watched = data.hire_files.where("startswith(object_name, 'hires/')")
     for versions in deliveries:
-        reuploads.apply_uploads(watched.where(f"object_version {versions}"), data.stations, trips, log, sharding)
+        delivery = watched.where(f"object_version {versions}")
+        reuploads.apply_uploads(delivery, data.stations, trips, log, sharding)
     assert_as_stated(trips.read(reuploads.UPLOADED_TRIP_SCHEMA), data, queries.replace_reuploaded_files)
 
 
 def test_an_extract_touches_only_the_months_it_has_trips_in(data, folder):
     def files_of(month: str) -> set:
-        return {(path, path.stat().st_mtime_ns) for path in Path(folder.path, f"start_month={month}").iterdir()}
+        partition = Path(folder.path, f"start_month={month}")
+        return {(path, path.stat().st_mtime_ns) for path in partition.iterdir()}
 
     others, january = split_off_extract(data.trips, "hires/2022/01.csv")
     monthly.add_extracts(others, folder)

@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from pedalflow.sources.tables import CatalogTable, Table
+from pedalflow.sources.tables import CatalogTable, ConnectorTable, Table
 from tests.comparison import bag
 
 SCHEMA = "name string, amount int"
@@ -31,6 +31,16 @@ def test_replace_leaves_nothing_of_earlier_loads(rows, table):
     assert bag(table.read()) == {("new", 2): 1}
 
 
+def test_a_connector_table_keeps_the_first_attempt_at_a_load(spark, rows, folder):
+    table = ConnectorTable(spark, "orc", {"path": folder.path})
+    table.append_load(rows(SCHEMA, ("kept", 1)), "first")
+    table.append_load(rows(SCHEMA, ("attempt", 1)), "second")
+    assert bag(table.append_load(rows(SCHEMA, ("retry", 2)), "second")) == {("attempt", 1): 1}
+    assert bag(table.read()) == {("kept", 1): 1, ("attempt", 1): 1}
+    table.replace(rows(SCHEMA, ("new", 2)))
+    assert bag(table.read()) == {("new", 2): 1}
+
+
 def test_an_absent_table_reads_as_empty_under_a_schema(folder):
     assert not folder.exists()
     assert folder.read(SCHEMA).collect() == []

@@ -26,8 +26,8 @@ def targets(folder):
 
 @pytest.fixture
 def start(spark, files, folder, targets):
-    def start_stream(tables=targets, files_per_batch=None, interval=None, checkpoint="checkpoint"):
-        watched, run = Extracts(files.extracts), StreamRun(folder.child(checkpoint).path, interval)
+    def start_stream(tables=targets, files_per_batch=None, interval=None, checkpoint="checkpoint", **layout):
+        watched, run = Extracts(files.extracts, **layout), StreamRun(folder.child(checkpoint).path, interval)
         return start_arrival_load(spark, watched, files.stations, files.weather, tables, run, files_per_batch)
 
     return start_stream
@@ -59,6 +59,19 @@ def test_a_failure_between_the_two_writes_is_made_good(spark, files, start, targ
     assert_both_extracts_loaded_once(targets)
 
 
+def test_mixed_layouts_load_by_header_and_a_foreign_file_holds_up_nothing(files, start, targets, caplog):
+    files.add_extract("empty.csv", "")
+    start(mixed_layouts=True).awaitTermination()
+    files.add_extract("stations.csv", STATIONS)
+    start(mixed_layouts=True).awaitTermination()
+    reordered = SECOND_EXTRACT.replace("Duration,Bike Id", "BIKE ID,Duration").replace("240,b10", "b10,240")
+    files.add_extract("b [copy].csv", reordered)
+    files.add_extract("a.csv", FIRST_EXTRACT)
+    start(mixed_layouts=True).awaitTermination()
+    assert_both_extracts_loaded_once(targets)
+    assert "hires/stations.csv lacks Rental Id" in caplog.text
+
+
 def test_a_running_stream_uses_the_station_list_as_it_stands(files, start, targets):
     files.add_extract("before.csv", SECOND_EXTRACT)
     query = start(interval="100 milliseconds")

@@ -37,9 +37,10 @@ def finished(message_id, published, name, version=1):
     return message_id, published, attributes, version, f'{{"size": "{message_id}"}}'
 
 
+WEATHER_DAYS = ("2021-12-27", "2021-12-30", "2022-01-03", "2022-01-10")
 FIRST = {
     "stations": STATIONS,
-    "weather": [(day, "5", None, None, "0", None) for day in ("2021-12-27", "2021-12-30", "2022-01-03", "2022-01-10")],
+    "weather": [(day, "5", None, None, "0", None) for day in WEATHER_DAYS],
     "hires": [
         hire("1", "27/12/2021", "1", "1", "hires/a.csv"),
         hire("2", "10/01/2022", "1", "2", "hires/a.csv"),
@@ -71,7 +72,8 @@ SECOND = {
 def follow(spark, tmp_path, folder):
     def follow_both_deliveries(job):
         archive, checkpoint = tmp_path / "archive", str(tmp_path / "checkpoint")
-        job(Datasets(spark, write_archive(archive, **FIRST)), folder, StreamRun(checkpoint)).awaitTermination()
+        data = Datasets(spark, write_archive(archive, **FIRST))
+        job(data, folder, StreamRun(checkpoint)).awaitTermination()
         data = Datasets(spark, write_archive(archive, **SECOND))
         with pytest.raises(StreamingQueryException, match="lost before the commit"):
             job(data, folder, FailingRun(checkpoint)).awaitTermination()

@@ -33,7 +33,7 @@ def test_watch_and_then_backfill(files, inputs, folder):
     inputs["trip_table"] = trips.path
     run("watch", **inputs, weather=files.weather, daily_table=daily.path, checkpoint=checkpoint.path)
     assert bag(daily.read().drop("source_file")) == DAILY_ROWS
-    run("backfill", **inputs, rejects=rejects.path)
+    run("backfill", **inputs, rejects=f"connector:parquet?path={rejects.path}")
     assert (trips.read().count(), rejects.read().count()) == (7, 1)
 
 

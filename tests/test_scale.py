@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from pedalflow import runtime
 from pedalflow.analytics.fleet import relocations
+from pedalflow.operators.trips import join_stations
 from pedalflow.plans.datasets import Datasets
 from pedalflow.registry import QUERIES
 from pedalflow.sql_checks import check_sql
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_sql, values
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -46,6 +47,14 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark, small_archive, pl
         assert join in plan_of(data.hires.join(stations, F.col("start_station_id") == F.col("id")))
 
 
+def test_station_ids_with_the_same_hash_do_not_match(spark, rows):
+    ids = spark.range(300_000).selectExpr("string(id) AS id")
+    by_hash = ids.groupBy(F.hash("id")).agg(F.min("id").alias("used"), F.max("id").alias("listed"))
+    _, used, listed = by_hash.where("used != listed").first()
+    trips, stations = rows("station string", [used], [listed], [None]), rows("id string", [listed], [None])
+    assert values(join_stations(trips, "station", stations)) == [listed]
+
+
 @pytest.mark.parametrize("crowded_rows", [1, 100])
 def test_a_crowded_bike_id_gives_the_same_moves_when_cut_into_slices(spark, odd_archive, crowded_rows):
     data = Datasets(spark, odd_archive)
