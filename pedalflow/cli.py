@@ -3,24 +3,12 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
-from urllib.parse import parse_qsl
-
-from pyspark.sql import SparkSession
 
+from pedalflow import commands
 from pedalflow.forecasting.spec import CUTOFF, HORIZON
-from pedalflow.forecasting.study import Backtest, study_daily_table
-from pedalflow.operators.holidays import england_holidays
-from pedalflow.operators.weather import weather_by_day
-from pedalflow.plans.backfill import run_backfill
-from pedalflow.plans.datasets import Datasets
-from pedalflow.plans.load import Targets, run_load
 from pedalflow.registry import QUERIES, STREAMS
-from pedalflow.schemas import STATION
 from pedalflow.session import build_session
-from pedalflow.sources.extracts import Extracts, read_weather
-from pedalflow.sources.tables import AnyTable, CatalogTable, ConnectorTable, Table
-from pedalflow.streaming.arrivals import start_arrival_load
-from pedalflow.streaming.runner import StreamRun
+from pedalflow.sources.extracts import MissingColumnsError
 
 TABLE_HELP = "a path, table:<name> in the catalog, or connector:<format>?<option>=<value>&..."
 
@@ -33,7 +21,9 @@ OPTIONS = {
     "--trip-table": {"required": True, "help": TABLE_HELP},
     "--daily-table": {"required": True, "help": TABLE_HELP},
     "--rejects": {"required": True, "help": f"where records without a rental id go: {TABLE_HELP}"},
-    "--load-id": {"help": "name of this load; running it again replaces its rows instead of doubling them"},
+    "--load-id": {"help": "name of this load; running it again does not double its rows"},
+    "--after-load": {"help": "merge only the days that the load of this name touched (default: all)"},
+    "--shards": {"type": int, "default": 256, "help": "folders of the table, fixed for good (%(default)s)"},
     "--checkpoint": {"required": True, "help": "shared folder for progress and state"},
     "--interval": {"help": "time between batches, such as '1 minute' (default: catch up and stop)"},
     "--files-per-batch": {"type": int, "help": "most files to load at once"},
@@ -41,110 +31,57 @@ OPTIONS = {
     "--per-station": {"action": "store_true", "help": "one model per start station instead of one in all"},
     "--cutoff": {"type": date.fromisoformat, "default": CUTOFF, "help": "first day held out (%(default)s)"},
     "--horizon": {"type": int, "default": HORIZON, "help": "days to predict (%(default)s)"},
+    "--models": {"required": True, "help": "folder of the model table"},
     "--archive": {"required": True, "help": "folder with the raw Parquet tables"},
     "--output": {"required": True, "help": "folder for the results"},
     "--save": {"help": f"replace this table with the result instead of showing it: {TABLE_HELP}"},
+    "--format": {"default": "parquet", "help": "format of stored tables (%(default)s)"},
 }
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append CSV extracts to the trip table and the daily table."""
-    run_load(spark, _extracts(args), args.stations, args.weather, _targets(spark, args), args.load_id)
-
-
-def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the trip table from a whole folder of extracts."""
-    trips, rejects = (_table(spark, target, args.format) for target in (args.trip_table, args.rejects))
-    run_backfill(spark, _extracts(args), args.stations, trips, rejects)
-
-
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load each extract as it lands in a folder."""
-    watched, run = _extracts(args), StreamRun(args.checkpoint, args.interval)
-    start_arrival_load(
-        spark, watched, args.stations, args.weather, _targets(spark, args), run, args.files_per_batch
-    ).awaitTermination()
-
-
-def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit demand from the daily table, predict a horizon and score it."""
-    holidays = _table(spark, args.holidays, args.format).read() if args.holidays else england_holidays(spark)
-    study = study_daily_table(
-        _table(spark, args.daily_table, args.format),
-        weather_by_day(read_weather(spark, args.weather)),
-        holidays,
-        Table(spark, args.output, args.format),
-        Backtest(STATION if args.per_station else (), args.cutoff, args.horizon),
-    )
-    study.scores.show(truncate=False)
-
-
-def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named report, model or upkeep job on an archive."""
-    result = QUERIES[args.name](spark, args.archive)
-    if args.save:
-        _table(spark, args.save, args.format).replace(result)
-    else:
-        result.show()
-
-
-def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow an archive and keep a named live table up to date."""
-    output, run = Table(spark, args.output, args.format), StreamRun(args.checkpoint, args.interval)
-    STREAMS[args.name](Datasets(spark, args.archive), output, run).awaitTermination()
-
-
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("pedalflow", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(job: Callable, *options: str, named: dict[str, Callable] | None = None) -> None:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command = subparsers.add_parser(job.__name__.replace("_", "-"), help=_summary(job))
+        command.description = _summary(job)
         command.set_defaults(job=job)
-        for option in options:
+        for option in (*options, "--format"):
             command.add_argument(option, **OPTIONS[option])
-        command.add_argument("--format", default="parquet", help="format of stored tables (%(default)s)")
         if named:
             command.add_argument("name", choices=named, metavar="name", help="one of the names below")
             command.formatter_class = argparse.RawDescriptionHelpFormatter
             command.epilog = "\n".join(f"{name}: {_summary(named[name])}" for name in named)
 
-    inputs = ("--input", "--multiline", "--mixed-layouts", "--stations")
-    tables = ("--weather", "--trip-table", "--daily-table")
-    backtest = ("--per-station", "--cutoff", "--horizon")
-    add(load, *inputs, *tables, "--load-id")
-    add(backfill, *inputs, "--trip-table", "--rejects")
-    add(watch, *inputs, *tables, "--checkpoint", "--interval", "--files-per-batch")
-    add(forecast, "--daily-table", "--weather", "--output", "--holidays", *backtest)
-    add(query, "--archive", "--save", named=QUERIES)
-    add(stream, "--archive", "--output", "--checkpoint", "--interval", named=STREAMS)
+    extracts = ("--input", "--multiline", "--mixed-layouts")
+    loading = (*extracts, "--stations", "--weather", "--trip-table", "--daily-table")
+    regressors = ("--weather", "--holidays")
+    add(commands.load, *loading, "--load-id")
+    add(commands.watch, *loading, "--checkpoint", "--interval", "--files-per-batch")
+    add(commands.backfill, *extracts, "--stations", "--trip-table", "--rejects")
+    add(commands.merge_daily, "--daily-table", "--output", "--after-load")
+    add(commands.merge_months, *extracts, "--stations", "--output")
+    add(commands.merge_rentals, *extracts, "--output", "--shards")
+    add(commands.merge_uploads, "--archive", "--output", "--shards")
+    add(commands.backtest, "--daily-table", *regressors, "--output", "--per-station", "--cutoff", "--horizon")
+    add(commands.train, "--daily-table", *regressors, "--models")
+    add(commands.predict, "--models", *regressors, "--horizon", "--save")
+    add(commands.query, "--archive", "--save", named=QUERIES)
+    add(commands.stream, "--archive", "--output", "--checkpoint", "--interval", named=STREAMS)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's arguments."""
-    args = build_parser().parse_args(argv)
-    args.job(build_session(f"pedalflow {args.job.__name__}"), args)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        args.job(build_session(f"pedalflow {args.job.__name__}"), args)
+    except MissingColumnsError as error:
+        parser.exit(1, f"pedalflow: {error}\n")
 
 
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
-
-
-def _extracts(args: argparse.Namespace) -> Extracts:
-    return Extracts(args.input, multiline=args.multiline, mixed_layouts=args.mixed_layouts)
-
-
-def _table(spark: SparkSession, target: str, table_format: str) -> AnyTable:
-    kind, _, address = target.partition(":")
-    if kind == "table":
-        return CatalogTable(spark, address, table_format)
-    if kind == "connector":
-        connector, _, options = address.partition("?")
-        return ConnectorTable(spark, connector, dict(parse_qsl(options)))
-    return Table(spark, target, table_format)
-
-
-def _targets(spark: SparkSession, args: argparse.Namespace) -> Targets:
-    return Targets(_table(spark, args.trip_table, args.format), _table(spark, args.daily_table, args.format))

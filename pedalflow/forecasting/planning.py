@@ -1,5 +1,6 @@
 """Forecasts to plan with: beyond the end of the data, and consistent between stations and the city."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -7,8 +8,12 @@ from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive
 from pedalflow.operators.holidays import extend_calendar, flag_holidays
-from pedalflow.operators.weather import normal_weather
-from pedalflow.runtime import broadcast_if_small
+from pedalflow.operators.weather import READINGS, normal_weather
+from pedalflow.runtime import broadcast_if_small, checkpointed
+from pedalflow.schemas import REGRESSORS
+
+# What a forecast beyond the data shows for each series.
+PLAN_COLUMNS = ("ds", "days_ahead", *REGRESSORS, *additive.INTERVAL)
 
 
 def normal_outlook(
@@ -38,6 +43,24 @@ def forecast_ahead(
     return forecast.join(broadcast_if_small(outlook.select("ds")), "ds", "left_semi")
 
 
+def forecast_next(
+    models: DataFrame, weather_days: DataFrame, holidays: DataFrame, keys: Sequence[str], horizon: int
+) -> DataFrame:
+    """Predict every one of the ``horizon`` days after the models' history.
+
+    Readings that ``weather_days`` has for those days serve as the outlook, and normal weather fills the rest.
+    """
+    (latest,) = models.agg(F.max("last_ds")).first()
+    expected = weather_days.select("ds", F.struct(*READINGS).alias("expected"))
+    outlook = (
+        normal_outlook(weather_days, holidays, latest, horizon)
+        .join(broadcast_if_small(expected), "ds", "left")
+        .withColumns({name: F.coalesce(f"expected.{name}", name) for name in READINGS})
+        .drop("expected")
+    )
+    return forecast_ahead(models, checkpointed(outlook), latest, horizon).select(*keys, *PLAN_COLUMNS)
+
+
 def reconcile(parts: DataFrame, whole: DataFrame) -> DataFrame:
     """Scale station forecasts so that each day's ``yhat`` adds up to the city's, and none is negative.
 

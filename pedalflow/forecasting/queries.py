@@ -29,7 +29,6 @@ from pedalflow.sources.tables import Table
 ROLLING_CUTOFFS = (date(2021, 4, 1), date(2021, 7, 1), date(2021, 10, 1), date(2022, 1, 1))
 ROLLING_DAYS = 90
 VALIDATION_START = date(2021, 10, 1)
-FUTURE_COLUMNS = (*STATION, "ds", "days_ahead", *REGRESSORS, *INTERVAL)
 
 
 def city_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,18 +125,18 @@ def future_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The weather table runs past the last trip and serves as the outlook.
     """
     data = Datasets(spark, data_dir)
-    models, latest = _current_models(data)
+    series = _station_series(data)
+    (latest,) = series.agg(F.max("ds")).first()
     outlook = attach_regressors(data.weather_days.select("ds"), data.regressors)
-    forecast = planning.forecast_ahead(models, outlook, latest, HORIZON)
-    return Table.scratch(spark, "future-forecast").store(forecast.select(*FUTURE_COLUMNS))
+    forecast = planning.forecast_ahead(_stored_models(series, before=date.max), outlook, latest, HORIZON)
+    return Table.scratch(spark, "future-forecast").store(forecast.select(*STATION, *planning.PLAN_COLUMNS))
 
 
 def normal_weather_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active station's next 250 days in normal weather, for planning beyond any weather outlook."""
+    """Each active station's next 250 days, with seasonal normal weather where the outlook ends."""
     data = Datasets(spark, data_dir)
-    models, latest = _current_models(data)
-    outlook = planning.normal_outlook(data.weather_days, data.bank_holidays, latest, HORIZON)
-    return planning.forecast_ahead(models, checkpointed(outlook), latest, HORIZON).select(*FUTURE_COLUMNS)
+    models = _stored_models(data.series(STATION), before=date.max)
+    return planning.forecast_next(models, data.weather_days, data.bank_holidays, STATION, HORIZON)
 
 
 def normal_weather_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,12 +257,6 @@ def _stored_models(series: DataFrame, keys: Sequence[str] = STATION, before: dat
     return Table.scratch(series.sparkSession, "models").store(additive.fit(training, keys))
 
 
-def _current_models(data: Datasets) -> tuple[DataFrame, date | None]:
-    """Station models trained on all history, and the last day of that history."""
-    series = _station_series(data)
-    return _stored_models(series, before=date.max), series.agg(F.max("ds")).first()[0]
-
-
 def _station_forecast(data: Datasets, trend_uncertainty: bool) -> DataFrame:
     training, holdout = split_at(_station_series(data), CUTOFF)
     predicted = additive.forecast(_stored_models(training), data.regressors, HORIZON)

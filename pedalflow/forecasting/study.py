@@ -78,15 +78,19 @@ def run_study(
     return Study(models, forecast, _scores(series, forecast.where("is_future"), test))
 
 
+def series_from_daily(
+    daily: DataFrame, weather_days: DataFrame, holidays: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The demand series from the per-file rows that the loads have stored, without rereading trips."""
+    return demand_series(sum_hires(merge_rollups(daily), keys), weather_days, holidays, keys)
+
+
 def study_daily_table(
     daily_table: AnyTable, weather_days: DataFrame, holidays: DataFrame, output: Table, test: Backtest
 ) -> Study:
-    """Run the study on what the loads have stored, without rereading trips.
-
-    Adds the ``series`` and the ``scores`` to the tables under ``output``.
-    """
-    totals, series = sum_hires(merge_rollups(daily_table.read()), test.keys), output.child("series")
-    series.replace(demand_series(totals, weather_days, holidays, test.keys))
+    """Run the study on the daily table, and add the ``series`` and the ``scores`` to ``output``."""
+    series = output.child("series")
+    series.replace(series_from_daily(daily_table.read(), weather_days, holidays, test.keys))
     study = run_study(series, weather_days, holidays, output, test)
     return replace(study, scores=output.child("scores").store(study.scores))
 

@@ -23,7 +23,7 @@ class Sharding:
     """How a table without a natural partition is split into folders. It is fixed for the life of the table.
 
     Attributes:
-        key: The text column whose hash picks the folder.
+        key: The column whose text is hashed to pick the folder.
         count: The greatest number of folders.
         block_digits: Keys that differ only in this many last characters share a folder.
     """
@@ -40,7 +40,8 @@ class Sharding:
     def assign(self, rows: DataFrame, table: Table) -> DataFrame:
         """Add the partition column ``shard`` to rows that are bound for ``table``."""
         table.require_layout(f"{self.key}-{self.count}-{self.block_digits}")
-        block = F.left(self.key, F.length(self.key) - self.block_digits)
+        text = F.col(self.key).cast("string")
+        block = F.left(text, F.length(text) - self.block_digits)
         return rows.withColumn(SHARD, F.pmod(F.xxhash64(block), self.count).cast("int"))
 
 

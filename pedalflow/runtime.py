@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return _local_folder().name
 
@@ -64,8 +64,12 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for work that adaptive execution cannot size, such as model fits: at most one per core."""
-    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    """Partitions for work that adaptive execution cannot size, such as model fits and streaming state.
+
+    One machine needs no more than it has cores. A cluster's cores are no guide, since it may still grow.
+    """
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(partitions, spark.sparkContext.defaultParallelism) if _is_local(spark) else partitions
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
@@ -90,6 +94,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.set(key, value)
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="pedalflow-", ignore_cleanup_errors=True)

@@ -137,7 +137,7 @@ def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     files = defaultdict(list)
     for uri, header in headers.toLocalIterator():
         files[header].append(_glob_of(uri))
-    return list(files.values()) or [paths]
+    return list(files.values()) if len(files) > 1 else [paths]
 
 
 def _glob_of(uri: str) -> str:

@@ -50,6 +50,10 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self._load(schema).select(*schema.names)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load."""
+        return self._partition_of(load_id).read()
+
     def read_other_loads(self, schema: StructType, load_id: str) -> DataFrame:
         """The rows of all loads but one, so that a repeated load does not see its own first attempt."""
         rows = self.read(StructType([*schema, StructField(LOAD_ID, StringType())]))
@@ -65,11 +69,11 @@ class Table:
         """Add rows as one load, which replaces any earlier attempt at it, and return them as stored."""
         if self._holds("part-*"):
             raise ValueError(f"{self.path} holds rows outside any load, which a load would hide.")
-        return self.child(f"{LOAD_ID}={_checked(load_id)}").store(rows, partition)
+        return self._partition_of(load_id).store(rows, partition)
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
         """Make ``rows`` the whole content of the table. A mistyped path that holds other files is refused."""
-        if self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}"):
+        if self._holds_other_files():
             raise ValueError(f"{self.path} is not a table: it holds files that Spark did not write there.")
         self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
@@ -94,6 +98,9 @@ class Table:
             raise ValueError(f"{self.path} was not created with the layout {layout}.")
         self._file_system().mkdirs(marker)
 
+    def _partition_of(self, load_id: str) -> "Table":
+        return self.child(f"{LOAD_ID}={_checked(load_id)}")
+
     def _load(self, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.load(self.path, self.format, schema, **self.options)
 
@@ -105,6 +112,10 @@ class Table:
     def _holds(self, pattern: str) -> bool:
         return self._count(pattern) > 0
 
+    def _holds_other_files(self) -> bool:
+        is_file = self._file_system().isFile(self._hadoop_path("."))
+        return is_file or self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}")
+
     def _count(self, pattern: str) -> int:
         return len(self._file_system().globStatus(self._hadoop_path(pattern)) or ())
 
@@ -128,6 +139,10 @@ class CatalogTable:
         """The stored rows."""
         return self.spark.table(self.name).drop(LOAD_ID)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load."""
+        return self.spark.table(self.name).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+
     def append_load(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add rows as one load, which replaces any earlier attempt at it, and return them as stored."""
         empty = rows.limit(0).withColumn(LOAD_ID, F.lit(load_id))
@@ -136,7 +151,7 @@ class CatalogTable:
         statement = f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, {"name": self.name}, rows=rows)
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        return self.read_load(load_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -155,18 +170,22 @@ class ConnectorTable:
         """The stored rows."""
         return self._load().drop(LOAD_ID)
 
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows of one load."""
+        return self._load().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+
     def append_load(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add rows as one load and return them as stored.
 
         Connectors cannot replace part of a table, so a load that already has rows is not written again. That
         is exact if the connector commits a write as a whole; otherwise delete a failed load before a retry.
         """
-        tagged, is_this_load = rows.withColumn(LOAD_ID, F.lit(_checked(load_id))), F.col(LOAD_ID) == load_id
+        tagged = rows.withColumn(LOAD_ID, F.lit(_checked(load_id)))
         # Appending nothing creates an absent table.
         self._save(tagged.limit(0), "append")
-        if self._load().where(is_this_load).isEmpty():
+        if self.read_load(load_id).isEmpty():
             self._save(tagged, "append")
-        return self._load().where(is_this_load).drop(LOAD_ID)
+        return self.read_load(load_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""

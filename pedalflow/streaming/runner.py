@@ -22,7 +22,7 @@ class StreamRun:
         checkpoint: Shared folder for the stream's progress and state. Use the same one to resume.
         interval: Time between batches, such as ``"1 minute"``. Without it, the stream works off what has
             arrived and stops.
-        state_partitions: How many ways the state of a new checkpoint is split; by default one per core.
+        state_partitions: How many ways the state of a new checkpoint is split; by default like a shuffle.
     """
 
     checkpoint: str

@@ -22,7 +22,8 @@ LOAD_LOG_SCHEMA = (
     f"{UPLOAD_SCHEMA}, status string, "
     "trip_rows bigint, daily_rows bigint, hire_count bigint, total_duration bigint"
 )
-BY_OBJECT = Sharding("object_name", 4)
+# Stores number versions by the microsecond, so new uploads share a folder and older folders stay untouched.
+BY_VERSION = Sharding("object_version", 64, block_digits=13)
 
 
 def start_load_requests(
@@ -30,7 +31,7 @@ def start_load_requests(
     requests: Table,
     run: StreamRun,
     prefix: str = WATCHED_PREFIX,
-    sharding: Sharding = BY_OBJECT,
+    sharding: Sharding = BY_VERSION,
 ) -> StreamingQuery:
     """Keep one load request per finished upload, described by its earliest message whenever that arrives."""
     message = F.struct("publish_time", "message_id", "input_file", "size_bytes", "content_type")

@@ -137,7 +137,9 @@ def test_the_future_forecast_covers_active_stations_at_a_plausible_level(result,
 
 def test_the_normal_weather_forecast_runs_past_the_weather_and_the_calendar(result, medium_archive):
     forecast = result("normal_weather_forecast")
-    assert set(forecast[STATION]) == set(result("future_demand_forecast")[STATION])
+    with_readings = result("future_demand_forecast").query("prcp != 0 and tavg != 0")
+    both = with_readings.merge(forecast, "left", STATION_DAY)
+    np.testing.assert_allclose(both.yhat_x, both.yhat_y)
     assert (forecast.groupby(STATION).size() == HORIZON).all()
     good_friday = forecast[forecast.ds == date(2023, 4, 7)].iloc[0]
     around = select(medium_archive, "FROM weather_days WHERE abs(dayofyear(ds) - 97) <= 7")

@@ -21,7 +21,7 @@ def test_a_repeated_load_replaces_only_its_own_rows(rows, table):
     table.append_load(rows(SCHEMA, ("kept", 1)), "first")
     table.append_load(rows(SCHEMA, ("attempt", 1)), "second")
     stored = table.append_load(rows(SCHEMA, ("retry", 2)), "second")
-    assert bag(stored) == {("retry", 2): 1}
+    assert bag(stored) == bag(table.read_load("second")) == {("retry", 2): 1}
     assert bag(table.read()) == {("kept", 1): 1, ("retry", 2): 1}
 
 
@@ -61,7 +61,8 @@ def test_a_load_id_cannot_leave_its_table(rows, table):
         table.append_load(rows(SCHEMA), "../other")
 
 
-def test_a_folder_of_other_files_is_not_replaced(spark, rows, files):
+@pytest.mark.parametrize("mistyped", [".", "stations.csv"])
+def test_other_files_are_not_replaced(spark, rows, files, mistyped):
     with pytest.raises(ValueError, match="not a table"):
-        Table(spark, str(files.folder)).replace(rows(SCHEMA, ("a", 1)))
+        Table(spark, str(files.folder / mistyped)).replace(rows(SCHEMA, ("a", 1)))
     assert (files.folder / "stations.csv").exists()

@@ -1,11 +1,13 @@
 """The command line, run inside the tests' session."""
 
+from datetime import date
+
 import pytest
 
 from pedalflow.cli import main
 from pedalflow.registry import QUERIES
 from tests.comparison import bag
-from tests.sample_files import DAILY_ROWS, FIRST_EXTRACT, LOADED_BIKES, SECOND_EXTRACT
+from tests.sample_files import DAILY_ROWS, FIRST_EXTRACT, LOADED_BIKES, SECOND_EXTRACT, WEATHER
 
 
 def run(*words: str, **options: str) -> None:
@@ -19,11 +21,11 @@ def inputs(files) -> dict[str, str]:
     return {"input": files.extracts, "stations": files.stations}
 
 
-def test_load_into_the_catalog_and_forecast_from_it(spark, files, inputs, folder):
+def test_load_into_the_catalog_and_backtest_from_it(spark, files, inputs, folder):
     daily = {"weather": files.weather, "daily_table": "table:cli_daily"}
     run("load", **inputs, **daily, trip_table="table:cli_trips")
     assert bag(spark.table("cli_trips"), "bike_id") == LOADED_BIKES
-    run("forecast", **daily, output=folder.path, horizon="3")
+    run("backtest", **daily, output=folder.path, horizon="3")
     assert bag(folder.child("series").read(), "y") == {(4,): 1, (1,): 1}
     assert bag(folder.child("forecast").read(), "is_future") == {(False,): 2, (True,): 3}
 
@@ -37,6 +39,50 @@ def test_watch_and_then_backfill(files, inputs, folder):
     assert (trips.read().count(), rejects.read().count()) == (7, 1)
 
 
+def test_load_train_and_predict(files, inputs, folder):
+    trips, daily, models, plan = map(folder.child, ["trips", "daily", "models", "plan"])
+    run("load", **inputs, weather=files.weather, trip_table=trips.path, daily_table=daily.path)
+    inputs["input"] = files.write("next-day.csv", SECOND_EXTRACT.replace("30/12", "31/12"))
+    run("load", **inputs, weather=files.weather, trip_table=trips.path, daily_table=daily.path)
+    run("train", daily_table=daily.path, weather=files.weather, models=models.path)
+    outlook = files.write("outlook.csv", WEATHER + "2022-01-01,3,,1\n")
+    run("predict", models=models.path, weather=outlook, horizon="4", save=plan.path)
+    assert sorted(bag(plan.read(), "start_station_id", "ds", "tavg", "holiday")) == [
+        ("1", date(2022, 1, 1), 3, 1),
+        ("1", date(2022, 1, 2), 9.375, 0),
+        ("1", date(2022, 1, 3), 9.375, 1),
+        ("1", date(2022, 1, 4), 9.375, 0),
+    ]
+
+
+def test_merge_the_daily_table_after_each_load(files, inputs, folder):
+    trips, daily, merged = map(folder.child, ["trips", "daily", "merged"])
+    tables = {"weather": files.weather, "trip_table": trips.path, "daily_table": daily.path}
+    for name in "ab":
+        run("load", **inputs | {"input": f"{files.extracts}/{name}.csv"}, **tables, load_id=name)
+        run("merge-daily", daily_table=daily.path, output=merged.path, after_load=name)
+    assert bag(merged.read(), "hire_count", "files") == {(3, 2): 1, (1, 1): 2}
+
+
+def test_merge_extracts_by_month_and_by_rental(inputs, folder):
+    run("merge-months", **inputs, output=folder.child("months").path)
+    run("merge-rentals", input=inputs["input"], output=folder.path)
+    assert bag(folder.child("months").read(), "bike_id") == LOADED_BIKES
+    assert (folder.child("current").read().count(), folder.child("rejects").read().count()) == (9, 1)
+
+
+def test_merge_uploads_logs_the_versions_in_use(odd_archive, folder):
+    run("merge-uploads", archive=odd_archive, output=folder.path, shards="2")
+    versions = dict(bag(folder.child("versions").read()).keys())
+    assert (versions["hires/plain.csv"], versions["hires/emptied.csv"]) == (2, 5)
+
+
+def test_a_foreign_file_ends_the_command_with_a_message(files, folder, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("merge-rentals", input=files.stations, output=folder.path)
+    assert "lacks Rental Id" in capsys.readouterr().err
+
+
 def test_a_named_query_and_a_named_stream_agree(odd_archive, folder):
     batch, live, checkpoint = map(folder.child, ["batch", "live", "checkpoint"])
     run("query", "daily_station_rollup", archive=odd_archive, save=batch.path)
