@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pedalflow.functions.dates import month_start, month_text, year_text
 from pedalflow.functions.geo import latitude_of, longitude_of
 from pedalflow.operators.groups import with_overall
-from pedalflow.operators.rollup import daily_totals
 from pedalflow.operators.series import first_rows, last_rows
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import STATION
@@ -32,9 +31,9 @@ def map_points(daily: DataFrame) -> DataFrame:
     return with_overall(totals, "all_hires", F.sum("hire_count")).select(*totals.columns, share)
 
 
-def latest_days(dated_trips: DataFrame, days: int = 5) -> DataFrame:
+def latest_days(station_days: DataFrame, days: int = 5) -> DataFrame:
     """Each station's latest days with a trip, and how far each lies behind the latest day of any station."""
-    latest = last_rows(daily_totals(dated_trips, STATION), STATION, days, "start_date")
+    latest = last_rows(station_days, STATION, days, "start_date")
     days_behind = F.datediff("newest", "start_date").alias("days_behind")
     return with_overall(latest, "newest", F.max("start_date")).select(
         *STATION, "start_date", "recency", "hire_count", "total_duration", days_behind
@@ -63,13 +62,13 @@ def calendar_totals(dated_trips: DataFrame) -> DataFrame:
     )
 
 
-def top_stations_by_month(dated_trips: DataFrame, places: int = 10) -> DataFrame:
+def top_stations_by_month(station_days: DataFrame, places: int = 10) -> DataFrame:
     """The busiest start stations of each month, with their growth since the same month a year earlier."""
     year_ago = Window.partitionBy(*STATION, F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
     counts = (
-        dated_trips.where("rental_id IS NOT NULL")
+        station_days.where("hire_count > 0")
         .groupBy(month_start("start_date").alias("month"), *STATION)
-        .agg(F.count("*").alias("hire_count"))
+        .agg(F.sum("hire_count").alias("hire_count"))
         .withColumn("year_ago_count", F.coalesce(F.sum("hire_count").over(year_ago), F.lit(0)))
     )
     return first_rows(counts, ["month"], places, [F.desc("hire_count"), *STATION], "place").select(

@@ -21,7 +21,7 @@ def duration_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recent days of every station, to check that loads are fresh."""
-    return demand.latest_days(Datasets(spark, data_dir).dated_trips)
+    return demand.latest_days(Datasets(spark, data_dir).totals(STATION))
 
 
 def station_map_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def demand_calendar_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest start stations of each month, compared with a year earlier."""
-    return demand.top_stations_by_month(Datasets(spark, data_dir).dated_trips)
+    return demand.top_stations_by_month(Datasets(spark, data_dir).totals(STATION))
 
 
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pedalflow.forecasting.study import Backtest, Study, run_backtest, run_study
 from pedalflow.functions.accuracy import smape
 from pedalflow.functions.dates import date_text
 from pedalflow.operators.holidays import extend_calendar
-from pedalflow.operators.rollup import daily_totals, sum_hires
+from pedalflow.operators.rollup import PER_FILE, sum_hires
 from pedalflow.operators.series import attach_actuals, attach_regressors, split_at, train_and_holdout
 from pedalflow.operators.trips import split_off_extract
 from pedalflow.plans.datasets import Datasets
@@ -151,7 +151,7 @@ def normal_weather_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station forecasts for the 250 days from the cutoff, scaled to add up to the city's forecast."""
     data = Datasets(spark, data_dir)
-    totals = checkpointed(daily_totals(data.dated_trips, STATION).drop("total_duration"))
+    totals = checkpointed(data.totals(STATION).drop("total_duration"))
     stations, city = data.series_of(totals, STATION), data.series_of(sum_hires(totals))
 
     def from_cutoff(series: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -176,7 +176,7 @@ def pooled_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_refresh_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station model table after the newest extract has arrived, showing which models were refitted."""
     data, table = Datasets(spark, data_dir), Table.scratch(spark, "refreshed-models")
-    per_file = checkpointed(daily_totals(data.dated_trips, [*STATION, "source_file"]).drop("total_duration"))
+    per_file = checkpointed(data.totals([*STATION, *PER_FILE]).drop("total_duration"))
     history, _ = split_off_extract(per_file, data.newest_extract)
     refresh_models(data.series_of(sum_hires(history, STATION), STATION), STATION, table)
     models = refresh_models(data.series_of(sum_hires(per_file, STATION), STATION), STATION, table)

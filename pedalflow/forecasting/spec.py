@@ -5,6 +5,7 @@ from datetime import date
 
 from pedalflow.schemas import REGRESSORS
 
+# The first day that a backtest holds out, and the number of days that it predicts.
 CUTOFF = date(2022, 1, 1)
 HORIZON = 250
 

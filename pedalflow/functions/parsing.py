@@ -17,12 +17,25 @@ def readable_time(text: ColumnOrName) -> Column:
     The text is cast in ISO order, because ``try_to_timestamp`` goes through the session's zone and would
     move times that fall into a daylight-saving gap.
     """
-    return _parsed_time(text, "timestamp_ntz")
+    text = as_column(text)
+    return F.when(text.rlike(TIME_PATTERN), _in_iso_order(text).try_cast("timestamp_ntz"))
 
 
 def readable_day(text: ColumnOrName) -> Column:
     """The calendar day of a readable time."""
-    return _parsed_time(text, "date")
+    text = as_column(text)
+    return F.when(text.rlike(TIME_PATTERN), day_of_text(text))
+
+
+def day_text(text: ColumnOrName) -> Column:
+    """The ``dd/MM/yyyy`` of a well-formed time, which is a cheaper grouping key than ``readable_day``."""
+    text = as_column(text)
+    return F.when(text.rlike(TIME_PATTERN), text.cast("binary").substr(1, 10).cast("string"))
+
+
+def day_of_text(text: ColumnOrName) -> Column:
+    """The calendar day that a ``day_text`` stands for; null if there is no such day."""
+    return _in_iso_order(as_column(text)).try_cast("date")
 
 
 def readable_date(text: ColumnOrName) -> Column:
@@ -43,9 +56,8 @@ def readable_duration(text: ColumnOrName) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast("int"))
 
 
-def _parsed_time(text: ColumnOrName, data_type: str) -> Column:
-    """Reorder the text as bytes, which Spark slices by offset instead of counting characters, and cast it."""
-    text = as_column(text)
+def _in_iso_order(text: Column) -> Column:
+    """Put the year first. The text is cut as bytes, which Spark finds without counting characters."""
     raw, dash = text.cast("binary"), F.lit(b"-")
-    iso = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2), raw.substr(11, 6))
-    return F.when(text.rlike(TIME_PATTERN), iso.cast("string").try_cast(data_type))
+    day, month, year, clock = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4), raw.substr(11, 6)
+    return F.concat(year, dash, month, dash, day, clock).cast("string")

@@ -5,42 +5,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.operators.trips import where_readable
+from pedalflow.functions.parsing import day_of_text, day_text, readable_duration
+from pedalflow.operators.trips import locate_trips, parsed_once
 from pedalflow.operators.weather import attach_weather
+from pedalflow.schemas import STATION
 
-STATION_DAY = ("start_date", "start_station_id")
+STATION_DAY = ("start_date", *STATION)
 LABELS = ("start_station_name", "start_location")
 TOTALS = ("total_duration", "hire_count")
+# Keeping files apart makes the daily table the same however they are grouped into loads.
+PER_FILE = ("source_file",)
 
 
 def daily_totals(trips: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``total_duration`` and ``hire_count`` per start day and ``keys``.
+    """``total_duration`` and ``hire_count`` of typed trips per start day and ``keys``.
 
     An overnight trip counts wholly on its start day. A trip without a rental id adds ride time but no hire.
     """
-    return trips.groupBy(F.to_date("start_date").alias("start_date"), *keys).agg(
-        F.sum("duration").alias("total_duration"), F.count("rental_id").alias("hire_count")
-    )
+    return _totals(trips, F.to_date("start_date"), keys)
+
+
+def raw_daily_totals(raw: DataFrame, stations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``daily_totals`` of the trips that raw records become, without those that lack a readable start."""
+    return _raw_totals(raw, stations, keys).where("start_date IS NOT NULL")
 
 
 def daily_rollup(trips: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Daily totals per start station and ``per``, with the greatest name and location seen.
+    """Daily totals per start station and ``per``, with the greatest name and location seen."""
+    return _with_greatest_labels(daily_totals(trips, [*STATION, *LABELS, *per]), per)
 
-    A maximum of text forces Spark to sort. Trips are therefore summed by hash with the text in the key, and
-    only those few sums are sorted.
-    """
-    by_label = daily_totals(trips, ["start_station_id", *LABELS, *per])
-    return by_label.groupBy(*STATION_DAY, *per).agg(*_greatest(*LABELS), *_summed(*TOTALS))
 
+def raw_daily_rollup(raw: DataFrame, stations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The ``daily_rollup`` of the trips that raw records become."""
+    return _with_greatest_labels(_raw_totals(raw, stations, [*STATION, *LABELS, *per]), per)
 
-def daily_table_rows(
-    trips: DataFrame, weather: DataFrame, per: Sequence[str] = ("source_file",)
-) -> DataFrame:
-    """Rows for the daily table: each file rolled up alone, then the day's weather, then the file's name.
 
-    Keeping files apart makes the table the same however they are grouped into loads.
-    """
-    rows = attach_weather(daily_rollup(where_readable(trips, "start_date"), per), weather)
+def daily_table_rows(rollup: DataFrame, weather: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Rows for the daily table: a rollup, then the day's weather, then the columns it was made ``per``."""
+    rows = attach_weather(rollup, weather)
     return rows.select(*(f"`{name}`" for name in rows.columns if name not in per), *per)
 
 
@@ -64,6 +66,28 @@ def sum_hires(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return totals.groupBy("start_date", *keys).agg(*_summed("hire_count"))
 
 
+def _totals(trips: DataFrame, day: Column, keys: Sequence[str]) -> DataFrame:
+    return trips.groupBy(day.alias("start_date"), *keys).agg(
+        F.sum("duration").alias("total_duration"), F.count("rental_id").alias("hire_count")
+    )
+
+
+def _raw_totals(raw: DataFrame, stations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Group by the day's text and parse it per group, not per trip. Each impossible day gives a null one."""
+    trips = locate_trips(raw.withColumn("duration", readable_duration("duration")), stations)
+    totals = _totals(trips, day_text("start_date"), keys)
+    return parsed_once(totals.withColumn("start_date", day_of_text("start_date")), "start_date")
+
+
+def _with_greatest_labels(by_label: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Combine totals that differ only in their labels.
+
+    A maximum of text forces Spark to sort. Trips are therefore summed by hash with the text in the key, and
+    only those few sums are sorted.
+    """
+    return by_label.groupBy(*STATION_DAY, *per).agg(*_greatest(*LABELS), *_summed(*TOTALS))
+
+
 def _greatest(*names: str) -> list[Column]:
     return [F.max(name).alias(name) for name in names]
 

@@ -46,14 +46,19 @@ def enrich_trips(raw: DataFrame, stations: DataFrame) -> DataFrame:
     return locate_trips(type_trips(raw), stations)
 
 
-def where_readable(trips: DataFrame, *columns: str) -> DataFrame:
-    """Keep the trips in which the given parsed columns are not null.
+def parsed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, shielded from having a parsed column computed again for each later filter or join.
 
-    Catalyst copies a column's definition into every filter on it, which would parse each text two or three
-    times. It does not push filters through a generator, so the value passes through one first.
+    Catalyst copies a column's definition into every filter that it pushes down, which would parse each text
+    two or three times. It does not push filters through a generator, so the value passes through one.
     """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def where_readable(trips: DataFrame, *columns: str) -> DataFrame:
+    """Keep the trips in which the given parsed columns are not null."""
     for column in columns:
-        trips = trips.withColumn(column, F.explode(F.array(column))).where(F.isnotnull(column))
+        trips = parsed_once(trips, column).where(F.isnotnull(column))
     return trips
 
 

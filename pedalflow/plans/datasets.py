@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from pedalflow.operators.rollup import daily_table_rows, daily_totals
+from pedalflow.operators.rollup import PER_FILE, daily_table_rows, raw_daily_rollup, raw_daily_totals
 from pedalflow.operators.series import demand_series, regressor_table
 from pedalflow.operators.trips import enrich_trips, where_readable
 from pedalflow.operators.weather import weather_by_day
@@ -28,7 +28,7 @@ class Datasets(Archive):
     @cached_property
     def daily(self) -> DataFrame:
         """The rows of the daily table: per-file station rollups with weather."""
-        return daily_table_rows(self.trips, self.weather)
+        return daily_table_rows(self.rollup(PER_FILE), self.weather, PER_FILE)
 
     @cached_property
     def weather_days(self) -> DataFrame:
@@ -43,11 +43,20 @@ class Datasets(Archive):
     @cached_property
     def newest_extract(self) -> str | None:
         """The name of the latest extract, which is the greatest. Finding it scans that one column."""
-        return self.hires.select("source_file").distinct().selectExpr("max(source_file)").first()[0]
+        newest = self.hires.select("source_file").distinct().sort("source_file", ascending=False).first()
+        return newest.source_file if newest else None
+
+    def totals(self, keys: Sequence[str] = ()) -> DataFrame:
+        """Hires and ride time per readable start day and ``keys``."""
+        return raw_daily_totals(self.hires, self.stations, keys)
+
+    def rollup(self, per: Sequence[str] = ()) -> DataFrame:
+        """Totals per start day, start station and ``per``, with the station's name and location."""
+        return raw_daily_rollup(self.hires, self.stations, per)
 
     def series(self, keys: Sequence[str] = ()) -> DataFrame:
         """Daily demand per ``keys``, or city-wide without any."""
-        return self.series_of(daily_totals(self.dated_trips, keys), keys)
+        return self.series_of(self.totals(keys), keys)
 
     def series_of(self, totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """The demand series of given daily totals, with the archive's weather and holidays."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalflow.operators.rollup import daily_table_rows
+from pedalflow.operators.rollup import PER_FILE, daily_rollup, daily_table_rows
 from pedalflow.operators.trips import enrich_trips
 from pedalflow.sources.extracts import Extracts, read_stations, read_weather
 from pedalflow.sources.tables import AnyTable
@@ -25,7 +25,7 @@ class Targets:
         stations: DataFrame,
         weather: DataFrame,
         load_id: str,
-        per: Sequence[str] = ("source_file",),
+        per: Sequence[str] = PER_FILE,
     ) -> tuple[DataFrame, DataFrame]:
         """Append located trips, then their daily rollup ``per`` file, and return both as stored.
 
@@ -34,7 +34,8 @@ class Targets:
         which completes a load that failed between its two writes.
         """
         trips = self.trips.append_load(enrich_trips(raw, stations), load_id)
-        return trips, self.daily.append_load(daily_table_rows(trips, weather, per), load_id)
+        daily = daily_table_rows(daily_rollup(trips, per), weather, per)
+        return trips, self.daily.append_load(daily, load_id)
 
 
 def run_load(

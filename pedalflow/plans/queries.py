@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators.merge import Sharding
-from pedalflow.operators.rollup import daily_rollup, daily_table_rows
+from pedalflow.operators.rollup import daily_table_rows
 from pedalflow.operators.trips import split_off_extract, type_trips
 from pedalflow.plans import corrections, monthly, partials, reuploads
 from pedalflow.plans.datasets import Datasets
@@ -30,13 +30,13 @@ def trips_with_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_station_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trip history per day and start station. Undated trips form one null day per station."""
-    return daily_rollup(Datasets(spark, data_dir).trips)
+    return Datasets(spark, data_dir).rollup()
 
 
 def daily_station_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hires started at each station each day, for how long in total, and in what weather."""
     data = Datasets(spark, data_dir)
-    return daily_table_rows(data.trips, data.weather, per=())
+    return daily_table_rows(data.rollup(), data.weather)
 
 
 def merge_daily_partials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.operators.holidays import proclaimed_holidays
-from pedalflow.operators.rollup import daily_totals
 from pedalflow.runtime import broadcast_if_small, checkpointed
 
 
-def flawed_weather_days(dated_trips: DataFrame, weather_days: DataFrame) -> DataFrame:
+def flawed_weather_days(station_days: DataFrame, weather_days: DataFrame) -> DataFrame:
     """The trip days that are lost ('missing'), doubled ('repeated') or given a false zero ('incomplete')."""
     problem = (
         F.when(F.isnull("weather_rows"), "missing")
         .when(F.col("weather_rows") > 1, "repeated")
         .when(F.isnull("prcp") | F.isnull("tavg"), "incomplete")
     )
+    weather = broadcast_if_small(weather_days.withColumnRenamed("ds", "start_date"))
     return (
-        dated_trips.withColumn("start_date", F.to_date("start_date"))
-        .join(broadcast_if_small(weather_days.withColumnRenamed("ds", "start_date")), "start_date", "left")
+        station_days.join(weather, "start_date", "left")
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
         .groupBy("start_date", "problem", F.zeroifnull("weather_rows").alias("weather_rows"))
-        .agg(
-            F.count("rental_id").alias("hire_count"),
-            F.count_distinct("start_station_id").alias("station_count"),
-        )
+        .agg(F.sum("hire_count").alias("hire_count"), F.count("*").alias("station_count"))
     )
 
 
@@ -52,13 +48,13 @@ def days_without_trips(city_series: DataFrame, weather_days: DataFrame, weeks: i
     )
 
 
-def audit_holidays(dated_trips: DataFrame, holidays: DataFrame) -> DataFrame:
+def audit_holidays(city_days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Compare a supplied calendar with the rules, for every year that has trips.
 
     A day is 'ok' if both call it a holiday, 'unlisted' if the calendar lacks it and 'unexpected' if the rules
     do. ``hire_count`` is the demand that a wrong flag would mislead the forecasts about.
     """
-    days = checkpointed(daily_totals(dated_trips).selectExpr("start_date AS holiday_date", "hire_count"))
+    days = checkpointed(city_days.selectExpr("start_date AS holiday_date", "hire_count"))
     years = days.select(F.year("holiday_date").alias("year")).distinct()
     supplied = holidays.join(years, F.year("holiday_date") == F.col("year"), "left_semi")
     status = F.when(F.isnull("supplied"), "unlisted").when(F.isnull("derived"), "unexpected").otherwise("ok")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.plans.datasets import Datasets
 from pedalflow.quality import calendar, stations, trips, uploads
+from pedalflow.schemas import STATION
 from pedalflow.sources.tables import Table
 
 
@@ -56,7 +57,7 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose hires are lost, doubled or given a false zero by the weather file."""
     data = Datasets(spark, data_dir)
-    return calendar.flawed_weather_days(data.dated_trips, data.weather_days)
+    return calendar.flawed_weather_days(data.totals(STATION), data.weather_days)
 
 
 def missing_trip_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def missing_trip_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied holiday calendar checked against the rules, with the hires on each day in question."""
     data = Datasets(spark, data_dir)
-    return calendar.audit_holidays(data.dated_trips, data.bank_holidays)
+    return calendar.audit_holidays(data.totals(), data.bank_holidays)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.functions.accuracy import percent_error
 from pedalflow.functions.parsing import readable_day
-from pedalflow.operators.rollup import daily_totals
-from pedalflow.operators.trips import enrich_trips, where_readable
+from pedalflow.operators.rollup import raw_daily_totals
 from pedalflow.sources.notifications import finished_uploads
 from pedalflow.sources.tables import AnyTable, Table
 from pedalflow.streaming.runner import StreamRun
@@ -45,7 +44,7 @@ def start_forecast_monitor(
     A late trip changes the running score of every later day, so each batch rewrites the scores whole. They
     are one row per forecast day.
     """
-    totals = daily_totals(where_readable(enrich_trips(raw, stations), "start_date"))
+    totals = raw_daily_totals(raw, stations)
 
     def store(actuals: DataFrame, _: str) -> None:
         days = actuals.join(forecast.read().select("ds", "yhat"), "ds")

@@ -22,8 +22,8 @@ def long_run_shares(trips: pd.DataFrame, damping: float = 0.85) -> pd.DataFrame:
     return pd.DataFrame({"departures": departures, "arrivals": counts.sum(), "flow_share": shares})
 
 
-def test_flow_shares_are_the_stationary_distribution(result, medium_archive):
-    expected = long_run_shares(select(medium_archive, "SELECT start_station_id, end_station_id FROM trips"))
+def test_flow_shares_are_the_stationary_distribution(result, long_archive):
+    expected = long_run_shares(select(long_archive, "SELECT start_station_id, end_station_id FROM trips"))
     found = result("station_flow_rank").set_index("station_id").sort_index()
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
@@ -36,8 +36,8 @@ def test_flow_shares_do_not_depend_on_the_blocks(spark, routes_per_block):
     np.testing.assert_allclose(frame(ranked, "station_id").iloc[:, 1:], long_run_shares(trips, 0.3), 1e-4)
 
 
-def test_approximate_quantiles_are_within_half_a_percent_of_their_rank(result, medium_archive):
-    trips = select(medium_archive, f"SELECT {STATION}, year(ds) AS year, duration FROM dated_trips").dropna()
+def test_approximate_quantiles_are_within_half_a_percent_of_their_rank(result, long_archive):
+    trips = select(long_archive, f"SELECT {STATION}, year(ds) AS year, duration FROM dated_trips").dropna()
     estimates = result("approx_duration_quantiles").set_index([STATION, "start_year"])
     groups = trips.groupby([STATION, "year"]).duration
     assert estimates.value_count.to_dict() == groups.size().to_dict()
@@ -49,9 +49,9 @@ def test_approximate_quantiles_are_within_half_a_percent_of_their_rank(result, m
             assert (durations <= estimate).mean() >= percent / 100 - slack
 
 
-def test_bikes_seen_in_several_months_count_once(result, medium_archive):
+def test_bikes_seen_in_several_months_count_once(result, long_archive):
     exact = select(
-        medium_archive,
+        long_archive,
         f"""SELECT {STATION}, period, count(*) AS trip_rows, count(DISTINCT bike_id) AS bikes
         FROM (SELECT *, unnest([year(ds)::VARCHAR, 'all']) AS period FROM dated_trips)
         WHERE bike_id IS NOT NULL GROUP BY ALL""",
@@ -60,10 +60,10 @@ def test_bikes_seen_in_several_months_count_once(result, medium_archive):
     assert (abs(both.bike_estimate - both.bikes) <= (0.05 * both.bikes).clip(lower=2)).all()
 
 
-def test_each_station_lies_nearest_to_the_centre_of_its_own_cluster(result, medium_archive):
+def test_each_station_lies_nearest_to_the_centre_of_its_own_cluster(result, long_archive):
     found = result("station_usage_clusters").sort_values(STATION)
     slot = "hour(start_date) + if(isodow(ds) > 5, 24, 0) AS slot"
-    trips = select(medium_archive, f"SELECT {STATION}, {slot} FROM dated_trips")
+    trips = select(long_archive, f"SELECT {STATION}, {slot} FROM dated_trips")
     counts = pd.crosstab(trips[STATION], trips.slot).reindex(columns=range(48), fill_value=0).to_numpy()
     busy, profiles = counts[counts.sum(axis=1) >= 100], np.stack(found.profile)
     np.testing.assert_allclose(profiles * found.trip_rows.to_numpy()[:, None], busy)

@@ -40,6 +40,7 @@ ODD_TIMES = [
     None,
     "n/a",
     "31/11/2021 10:00",
+    "10/13/2021 10:00",
     "01/01/2022 24:00",
     "1/1/2022 3:04",
     "01/01/2022 10:00:00",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalflow.registry import QUERIES
 from pedalflow.session import build_session
 from pedalflow.sources.tables import Table
-from tests import archives, sample_files
+from tests import archives, history, sample_files
 
 
 @pytest.fixture(scope="session")
@@ -56,9 +56,12 @@ def small_archive() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
-@pytest.fixture(scope="session")
-def medium_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+@pytest.fixture(scope="session", params=["sample", "made up"])
+def long_archive(request, spark, tmp_path_factory) -> str:
+    """An archive with enough history and demand to fit models on."""
+    if request.param == "sample":
+        return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return archives.write_archive(tmp_path_factory.mktemp("history"), **history.history_tables())
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +75,6 @@ def empty_archive(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def result(spark, medium_archive) -> Callable[[str], pd.DataFrame]:
-    """The result of a named query on the medium archive, computed once for all tests."""
-    return cache(lambda name: QUERIES[name](spark, medium_archive).toArrow().to_pandas())
+def result(spark, long_archive) -> Callable[[str], pd.DataFrame]:
+    """The result of a named query on a long archive, computed once for all tests."""
+    return cache(lambda name: QUERIES[name](spark, long_archive).toArrow().to_pandas())

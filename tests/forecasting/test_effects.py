@@ -13,8 +13,8 @@ STATION = "start_station_id"
 
 
 @pytest.fixture(scope="module")
-def stations(medium_archive) -> dict[str, pd.DataFrame]:
-    series = select(medium_archive, "SELECT *, (isodow(ds) > 5)::INTEGER AS weekend FROM station_series")
+def stations(long_archive) -> dict[str, pd.DataFrame]:
+    series = select(long_archive, "SELECT *, (isodow(ds) > 5)::INTEGER AS weekend FROM station_series")
     return dict(iter(series.sort_values("ds").groupby(STATION)))
 
 

@@ -14,8 +14,8 @@ STATION_DAY = [STATION, "ds"]
 
 
 @pytest.fixture(scope="module")
-def series(medium_archive) -> pd.DataFrame:
-    return select(medium_archive, "FROM station_series")
+def series(long_archive) -> pd.DataFrame:
+    return select(long_archive, "FROM station_series")
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +49,8 @@ def coverage(forecast: pd.DataFrame) -> float:
     return scored.y.between(scored.yhat_lower, scored.yhat_upper).mean()
 
 
-def test_the_city_forecast_beats_the_training_mean(result, medium_archive):
-    city = select(medium_archive, "FROM city_series").set_index("ds").y
+def test_the_city_forecast_beats_the_training_mean(result, long_archive):
+    city = select(long_archive, "FROM city_series").set_index("ds").y
     forecast = result("city_forecast_backtest")
     training, scored = city[city.index < CUTOFF], forecast.dropna(subset="y")
     assert sorted(forecast.ds) == [training.index.max() + timedelta(day + 1) for day in range(HORIZON)]
@@ -126,23 +126,23 @@ def test_components_add_up_and_keep_their_form(result, models):
         assert (model.last_ds - model.first_ds).days >= 730 or not days.yearly.any()
 
 
-def test_the_future_forecast_covers_active_stations_at_a_plausible_level(result, series, medium_archive):
+def test_the_future_forecast_covers_active_stations_at_a_plausible_level(result, series, long_archive):
     forecast, latest = result("future_demand_forecast"), series.ds.max()
     active = series.groupby(STATION).filter(lambda rows: len(rows) > 1 and (latest - rows.ds.max()).days < 28)
-    outlook = select(medium_archive, f"FROM weather_days WHERE ds - DATE '{latest}' BETWEEN 1 AND 250").ds
+    outlook = select(long_archive, f"FROM weather_days WHERE ds - DATE '{latest}' BETWEEN 1 AND 250").ds
     assert (set(forecast[STATION]), set(forecast.ds)) == (set(active[STATION]), set(outlook))
     assert len(forecast) == active[STATION].nunique() * len(outlook)
     assert 0.5 <= forecast.yhat.mean() / active.y[active.ds > latest - timedelta(365)].mean() <= 1.5
 
 
-def test_the_normal_weather_forecast_runs_past_the_weather_and_the_calendar(result, medium_archive):
+def test_the_normal_weather_forecast_runs_past_the_weather_and_the_calendar(result, long_archive):
     forecast = result("normal_weather_forecast")
     with_readings = result("future_demand_forecast").query("prcp != 0 and tavg != 0")
     both = with_readings.merge(forecast, "left", STATION_DAY)
     np.testing.assert_allclose(both.yhat_x, both.yhat_y)
     assert (forecast.groupby(STATION).size() == HORIZON).all()
     good_friday = forecast[forecast.ds == date(2023, 4, 7)].iloc[0]
-    around = select(medium_archive, "FROM weather_days WHERE abs(dayofyear(ds) - 97) <= 7")
+    around = select(long_archive, "FROM weather_days WHERE abs(dayofyear(ds) - 97) <= 7")
     expected = [around.prcp.mean(), around.tavg.mean(), 1]
     assert list(good_friday[["prcp", "tavg", "holiday"]]) == pytest.approx(expected)
 
@@ -205,8 +205,8 @@ def test_tuning_chooses_the_least_validation_error(result, series, established):
     assert squared_error(chosen, "validation_rmse") < squared_error(chosen, "baseline_rmse")
 
 
-def test_ride_times_are_predicted_better_than_by_the_median(result, medium_archive):
-    trips = select(medium_archive, "SELECT ds, duration FROM dated_trips")
+def test_ride_times_are_predicted_better_than_by_the_median(result, long_archive):
+    trips = select(long_archive, "SELECT ds, duration FROM dated_trips")
     predicted = result("trip_duration_model")
     assert len(predicted) == (trips.ds >= CUTOFF).sum()
     assert (predicted.predicted_duration > 0).all()

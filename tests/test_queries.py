@@ -1,6 +1,11 @@
-"""Every named query against its SQL, and on archives that are full of flaws or hold nothing."""
+"""Every named query on a sample archive, on one that is full of flaws and on one that holds nothing."""
 
+import math
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from pedalflow.registry import QUERIES
 from pedalflow.sql_checks import check_sql, sql_file
@@ -11,24 +16,46 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark) -> dict[tuple[str, str], Future]:
+    """The queries that the selected tests need, run several at a time because each leaves most cores idle."""
+
+    def run(name: str, data_dir: str) -> tuple[DataFrame, pa.Table]:
+        rows = QUERIES[name](spark, data_dir)
+        return rows, rows.toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = {(case["name"], case["archive"]): request.getfixturevalue(case["archive"]) for case in selected}
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, archive): pool.submit(run, name, folder) for (name, archive), folder in cases.items()}
+
+
 @pytest.mark.parametrize("archive", ["small_archive", "odd_archive", "empty_archive"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, capsys, name, archive):
-    data_dir = request.getfixturevalue(archive)
-    rows = QUERIES[name](spark, data_dir)
-    assert_same_table(rows.toArrow(), run_sql(data_dir, check_sql(QUERIES[name])))
-    rows.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_query_matches_its_sql(runs, request, name, archive):
+    _, table = runs[name, archive].result()
+    assert_same_table(table, run_sql(request.getfixturevalue(archive), check_sql(QUERIES[name])))
 
 
+@pytest.mark.parametrize("archive", ["odd_archive"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_estimates_stay_finite_on_flawed_input(spark, odd_archive, name):
-    table = QUERIES[name](spark, odd_archive).toArrow()
-    numbers = [value for column in table.columns for value in column.to_pylist() if isinstance(value, float)]
-    assert all(abs(number) < float("inf") for number in numbers)
+def test_estimates_stay_finite_on_flawed_input(runs, name, archive):
+    _, table = runs[name, archive].result()
+    cells = (value for column in table.columns for value in column.to_pylist())
+    assert all(math.isfinite(value) for value in cells if isinstance(value, float))
 
 
+@pytest.mark.parametrize("archive", ["empty_archive"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_nothing_is_estimated_from_an_empty_archive(spark, empty_archive, name):
-    assert QUERIES[name](spark, empty_archive).collect() == []
+def test_nothing_is_estimated_from_nothing(runs, name, archive):
+    _, table = runs[name, archive].result()
+    assert table.num_rows == 0
+
+
+@pytest.mark.parametrize("archive", ["odd_archive"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_result_comes_from_a_cross_join_or_row_by_row_python(runs, capsys, name, archive):
+    rows, _ = runs[name, archive].result()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

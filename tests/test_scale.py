@@ -39,6 +39,11 @@ def test_a_demand_series_reads_only_the_trip_columns_it_needs(spark, small_archi
     assert [scan for scan in scans if "rental_id" in scan] == [needed]
 
 
+@pytest.mark.parametrize("name", ["daily_station_weather", "train_holdout_split", "hour_of_week_profile"])
+def test_a_start_time_is_checked_only_once(spark, small_archive, plan_of, name):
+    assert plan_of(QUERIES[name](spark, small_archive), "formatted").count("RLIKE(start_date") == 1
+
+
 @pytest.mark.parametrize("limit_bytes, join", [(10**7, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_within_the_size_limit(spark, small_archive, plan_of, limit_bytes, join):
     data = Datasets(spark, small_archive)
