@@ -35,7 +35,7 @@ OPTIONS = {
     "--archive": {"required": True, "help": "folder with the raw Parquet tables"},
     "--output": {"required": True, "help": "folder for the results"},
     "--save": {"help": f"replace this table with the result instead of showing it: {TABLE_HELP}"},
-    "--format": {"default": "parquet", "help": "format of stored tables (%(default)s)"},
+    "--format": {"choices": ["parquet", "orc"], "default": "parquet", "help": "file format of the tables"},
 }
 
 

@@ -28,7 +28,10 @@ from pedalflow.streaming.runner import StreamRun
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Append CSV extracts to the trip table and the daily table."""
-    run_load(spark, _extracts(args), args.stations, args.weather, _targets(spark, args), args.load_id)
+    targets = _targets(spark, args)
+    load_id = run_load(spark, _extracts(args), args.stations, args.weather, targets, args.load_id)
+    trips, daily = (table.read_load(load_id).count() for table in (targets.trips, targets.daily))
+    print(f"Load {load_id} stored {trips} trips and {daily} daily rows.")
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.runtime import broadcast_if_small, cached, estimated_bytes
+from pedalflow.runtime import broadcast_if_small, cached, checkpointed, estimated_bytes
 from pedalflow.sources.tables import Table
 
 SHARD = "shard"
@@ -50,9 +50,8 @@ BY_RENTAL = Sharding("rental_id", 4096, block_digits=5)
 
 
 def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
-    """Prune a stored table to the partitions that ``rows`` fall into. One value per folder is collected."""
-    values = [value for (value,) in rows.select(partition).distinct().collect()]
-    return stored.where(F.col(partition).isin(values))
+    """Prune a stored table to the partitions that ``rows`` fall into."""
+    return stored.where(F.col(partition).isin(_partitions(rows, partition)))
 
 
 def merge_partitions(
@@ -90,24 +89,24 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, partition:
     if table.exists():
         with cached(groups):
             stored = in_partitions_of(table.read(rows.schema), groups, partition)
-            _clear_groups(table, stored, groups, partition)
+            outdated = broadcast_if_small(groups)
+            if affected := _partitions(stored.join(outdated, groups.columns, "left_semi"), partition):
+                kept, rows = stored.join(outdated, groups.columns, "left_anti"), checkpointed(rows)
+                _rewrite(table, rows.unionByName(kept), partition, affected)
+                rows = rows.where(~F.col(partition).isin(affected))
     table.append(rows, partition)
 
 
-def _clear_groups(table: Table, stored: DataFrame, groups: DataFrame, partition: str) -> None:
-    outdated = broadcast_if_small(groups.withColumn("outdated", F.lit(True)))
-    marked = stored.join(outdated, groups.columns, "left")
-    has_survivors = dict(
-        marked.groupBy(partition)
-        .agg(F.bool_or("outdated").alias("is_affected"), F.bool_or(F.isnull("outdated")))
-        .where("is_affected")
-        .drop("is_affected")
-        .collect()
-    )
-    thinned = [value for value, survivors in has_survivors.items() if survivors]
-    if thinned:
-        kept = marked.where(F.col(partition).isin(thinned) & F.isnull("outdated"))
-        table.replace_partitions(kept.select(*stored.columns), partition)
-    # An overwrite only reaches partitions that it has rows for, so emptied ones are written one by one.
-    for value in has_survivors.keys() - thinned:
-        table.child(f"{partition}={value}").replace(stored.drop(partition).limit(0))
+def _partitions(rows: DataFrame, partition: str) -> set:
+    """The values of a partition column, of which there is one per folder."""
+    return {value for (value,) in rows.select(partition).distinct().collect()}
+
+
+def _rewrite(table: Table, rows: DataFrame, partition: str, values: set) -> None:
+    """Make the given partitions hold exactly their share of ``rows``."""
+    rows = rows.where(F.col(partition).isin(values))
+    emptied = values - _partitions(rows, partition)
+    table.replace_partitions(rows, partition)
+    # An overwrite only reaches partitions that it has rows for, so one left without any is cleared apart.
+    for value in emptied:
+        table.child(f"{partition}={value}").replace(rows.drop(partition).limit(0))

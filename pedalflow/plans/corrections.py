@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pedalflow.operators.groups import rows_of_repeated
 from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, merge_partitions
 from pedalflow.operators.trips import type_trips, where_readable
+from pedalflow.runtime import checkpointed
 from pedalflow.sources.tables import Table
 
 RENTAL_SCHEMA = (
@@ -47,7 +48,8 @@ def restated_totals(hires: DataFrame) -> DataFrame:
     report is put back.
     """
     rentals = hires.where("rental_id IS NOT NULL")
-    repeats = type_trips(rows_of_repeated(rentals, "rental_id"))
+    repeated = type_trips(rows_of_repeated(rentals, "rental_id"))
+    repeats = checkpointed(repeated.select("rental_id", "source_file", *REPORT))
     chosen = (
         repeats.groupBy("rental_id", "source_file")
         .agg(F.max(F.struct(*REPORT)).alias("report"))

@@ -45,11 +45,13 @@ def run_load(
     weather_file: str,
     targets: Targets,
     load_id: str | None = None,
-) -> None:
-    """Load one extract or many. Absent tables are created and stored rows are kept.
+) -> str:
+    """Load one extract or many and return the load's id. Absent tables are created and stored rows are kept.
 
     Each extract is rolled up alone, so loading files together or one by one gives the same tables. Give a
     scheduled run a ``load_id`` to make retries safe; without one, every call is a new load.
     """
     stations, weather = read_stations(spark, station_file), read_weather(spark, weather_file)
-    targets.load(extracts.read(spark), stations, weather, load_id or uuid.uuid4().hex)
+    load_id = load_id or uuid.uuid4().hex
+    targets.load(extracts.read(spark), stations, weather, load_id)
+    return load_id

@@ -75,7 +75,7 @@ def name_history(hires: DataFrame) -> DataFrame:
 
 def _repaired(station_id: str) -> Column:
     """An id without what spreadsheets add to it: spaces, a decimal ``.0`` and leading zeros."""
-    return F.ltrim(F.regexp_replace(F.trim(station_id), r"\.0\z", ""), F.lit("0"))
+    return F.regexp_replace(F.trim(station_id), r"^0+|\.0\z", "")
 
 
 def _trip_ends(hires: DataFrame) -> DataFrame:

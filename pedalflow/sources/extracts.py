@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pedalflow.schemas import ARCHIVE_SCHEMAS, TRIP_HEADERS, text_schema
+from pedalflow.sources.files import is_file
 
-# Quotes are escaped by doubling. Without enforceSchema, a file whose header differs from the schema
-# fails the read instead of having its columns silently swapped.
+# Quotes are escaped by doubling. Without enforceSchema, a file whose header differs from the schema fails the
+# read instead of having its columns silently swapped. That check also trips over unnamed columns, so it is
+# left out where headers cannot differ.
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -80,7 +82,9 @@ class Extracts:
         return text_schema(*TRIP_HEADERS, *(["source_file"] if self.in_parts else []))
 
     def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        rows = spark.read.csv(paths, self._usual_schema() if self.in_parts else None, **self._options())
+        schema = self._usual_schema() if self.in_parts else None
+        has_one_header = self.mixed_layouts or is_file(spark, self.path)
+        rows = spark.read.options(**self._options()).csv(paths, schema, enforceSchema=has_one_header)
         _require_columns(rows, TRIP_HEADERS, paths[0])
         return self._raw_trips(rows)
 
@@ -108,7 +112,7 @@ def read_weather(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_dimension(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
-    rows = spark.read.csv(path, multiLine=True, **CSV_OPTIONS)
+    rows = spark.read.options(**CSV_OPTIONS).csv(path, multiLine=True, enforceSchema=is_file(spark, path))
     _require_columns(rows, required, path)
     return rows
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pedalflow.runtime import scratch_folder
+from pedalflow.sources.files import count_matches, is_file, make_folder
 
 LOAD_ID = "load_id"
 
@@ -21,7 +22,7 @@ Schema = StructType | str
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path, in any file format that Spark can write."""
+    """A table at a path, in a file format that keeps its schema, such as Parquet or ORC."""
 
     spark: SparkSession
     path: str
@@ -73,7 +74,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
         """Make ``rows`` the whole content of the table. A mistyped path that holds other files is refused."""
-        if self._holds_other_files():
+        if is_file(self.spark, self.path) or self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}"):
             raise ValueError(f"{self.path} is not a table: it holds files that Spark did not write there.")
         self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
@@ -91,12 +92,12 @@ class Table:
 
     def require_layout(self, layout: str) -> None:
         """Note on a new table how its rows are spread over folders, and refuse another layout later."""
-        marker = self._hadoop_path(f"_layout-{layout}")
-        if self._holds(marker.getName()):
+        marker = f"_layout-{layout}"
+        if self._holds(marker):
             return
         if self._holds("_layout-*"):
             raise ValueError(f"{self.path} was not created with the layout {layout}.")
-        self._file_system().mkdirs(marker)
+        make_folder(self.spark, f"{self.path}/{marker}")
 
     def _partition_of(self, load_id: str) -> "Table":
         return self.child(f"{LOAD_ID}={_checked(load_id)}")
@@ -112,18 +113,8 @@ class Table:
     def _holds(self, pattern: str) -> bool:
         return self._count(pattern) > 0
 
-    def _holds_other_files(self) -> bool:
-        is_file = self._file_system().isFile(self._hadoop_path("."))
-        return is_file or self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}")
-
     def _count(self, pattern: str) -> int:
-        return len(self._file_system().globStatus(self._hadoop_path(pattern)) or ())
-
-    def _hadoop_path(self, name: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)
-
-    def _file_system(self):
-        return self._hadoop_path(".").getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return count_matches(self.spark, f"{self.path}/{pattern}")
 
 
 @dataclass(frozen=True)

@@ -19,11 +19,12 @@ def test_upsert_replaces_and_inserts_and_leaves_other_partitions_alone(rows, fol
     assert set(Path(folder.path, "part=1").iterdir()) == untouched
 
 
-def test_a_group_can_be_replaced_by_nothing(rows, folder):
+def test_groups_are_added_replaced_and_emptied_in_one_call(rows, folder):
     folder.append(rows(SCHEMA, ("a", 1, 0), ("a", 1, 0), ("b", 1, 0), ("c", 1, 1)), "part")
-    groups = rows("key string, part int", ("a", 0), ("c", 1))
-    replace_groups(folder, rows(SCHEMA, ("a", 2, 0)), groups, "part")
-    assert bag(folder.read(SCHEMA)) == {("a", 2, 0): 1, ("b", 1, 0): 1}
+    groups = rows("key string, part int", ("a", 0), ("c", 1), ("d", 2))
+    for _ in range(2):
+        replace_groups(folder, rows(SCHEMA, ("a", 2, 0), ("d", 2, 2)), groups, "part")
+        assert bag(folder.read(SCHEMA)) == {("a", 2, 0): 1, ("b", 1, 0): 1, ("d", 2, 2): 1}
 
 
 def test_neighbouring_ids_share_a_shard(rows, folder):

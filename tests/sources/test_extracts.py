@@ -11,11 +11,13 @@ from tests.sample_files import HEADER
 RECORD = ("007", "60", "b1", "01/01/2022 00:01", "2", " Beta ", "01/01/2022 00:00", "01", "Alpha")
 USUAL = f"{HEADER}\n{','.join(RECORD)}\n"
 REVERSED = f"note,{','.join(reversed(TRIP_HEADERS)).lower()}\nx,{','.join(reversed(RECORD))}\n"
+FROM_A_SPREADSHEET = "\ufeff" + USUAL.replace("\n", ",,\r\n")
 
 
-@pytest.mark.parametrize("text", [USUAL, REVERSED, "\ufeff" + USUAL.replace("\n", "\r\n")])
-def test_columns_are_found_by_name_and_stay_text(spark, files, text):
-    raw = Extracts(files.add_extract("a.csv", text)).read(spark)
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("text", [USUAL, REVERSED, FROM_A_SPREADSHEET])
+def test_columns_are_found_by_name_and_stay_text(spark, files, text, multiline):
+    raw = Extracts(files.add_extract("a.csv", text), multiline=multiline).read(spark)
     assert bag(raw, *RAW_TRIP_COLUMNS) == {RECORD: 1}
 
 
@@ -47,6 +49,18 @@ def test_a_missing_column_is_named(spark, files):
         read_weather(spark, files.write("dry.csv", "date,tavg\n2022-01-01,4\n"))
 
 
+def test_weather_may_have_an_unnamed_column(spark, files):
+    path = files.write("indexed.csv", ",date,tavg,prcp\n0,2022-01-01,4,1\n")
+    assert bag(read_weather(spark, path)) == {("0", "2022-01-01", "4", "1"): 1}
+
+
+def test_weather_files_with_differing_headers_are_refused(spark, files):
+    files.write("weather/2021.csv", "date,tavg,prcp\n2021-01-01,4,1\n")
+    files.write("weather/2022.csv", "date,prcp,tavg\n2022-01-01,1,4\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_weather(spark, str(files.folder / "weather")).collect()
+
+
 def test_only_top_level_members_of_a_whole_json_object_count(rows):
     cases = {
         '{"size": "12", "contentType": "text/csv"}': (12, "text/csv"),

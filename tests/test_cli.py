@@ -55,13 +55,14 @@ def test_load_train_and_predict(files, inputs, folder):
     ]
 
 
-def test_merge_the_daily_table_after_each_load(files, inputs, folder):
+def test_merge_the_daily_table_after_each_load(files, inputs, folder, capsys):
     trips, daily, merged = map(folder.child, ["trips", "daily", "merged"])
     tables = {"weather": files.weather, "trip_table": trips.path, "daily_table": daily.path}
     for name in "ab":
         run("load", **inputs | {"input": f"{files.extracts}/{name}.csv"}, **tables, load_id=name)
         run("merge-daily", daily_table=daily.path, output=merged.path, after_load=name)
     assert bag(merged.read(), "hire_count", "files") == {(3, 2): 1, (1, 1): 2}
+    assert "Load a stored 7 trips and 3 daily rows." in capsys.readouterr().out
 
 
 def test_merge_extracts_by_month_and_by_rental(inputs, folder):
