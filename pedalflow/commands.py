@@ -87,12 +87,13 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Keep one model per station, refitting those whose history in the daily table has changed."""
     daily = _table(spark, args.daily_table, args.format).read()
     series = series_from_daily(daily, *_weather_and_holidays(spark, args), STATION)
-    refresh_models(series, STATION, Table(spark, args.models)).groupBy("action").count().show()
+    models = refresh_models(series, STATION, Table(spark, args.models, args.format))
+    models.groupBy("action").count().show()
 
 
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Forecast the days after the models' history, with normal weather where the weather file has none."""
-    models = Table(spark, args.models).read()
+    models = Table(spark, args.models, args.format).read()
     _deliver(forecast_next(models, *_weather_and_holidays(spark, args), STATION, args.horizon), args)
 
 

@@ -1,6 +1,7 @@
 """The paths that only large or skewed data takes, and the shape of the plans that read every trip."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,12 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert runtime.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir", ""))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_session_settings_are_restored_after_a_failure(spark):
     before = spark.conf.get(runtime.SHUFFLE_PARTITIONS)
     with pytest.raises(OSError), runtime.session_settings(spark, {runtime.SHUFFLE_PARTITIONS: 3}):
