@@ -33,9 +33,9 @@ class Sharding:
     block_digits: int = 0
 
     @classmethod
-    def sized_for(cls, rows: DataFrame, key: str, most: int = 65536) -> "Sharding":
+    def sized_for(cls, rows: DataFrame, key: str, least: int = 8, most: int = 65536) -> "Sharding":
         """Enough shards that rewriting one is cheap in a table about as large as ``rows``."""
-        return cls(key, min(max(math.ceil(estimated_bytes(rows) / SHARD_BYTES), 1), most))
+        return cls(key, min(max(math.ceil(estimated_bytes(rows) / SHARD_BYTES), least), most))
 
     def assign(self, rows: DataFrame, table: Table) -> DataFrame:
         """Add the partition column ``shard`` to rows that are bound for ``table``."""
