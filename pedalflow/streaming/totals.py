@@ -43,8 +43,9 @@ def start_rolling_demand(raw: DataFrame, windows: Table, run: StreamRun, days: i
     """Keep each station's hires over windows of ``days`` calendar days, one beginning on every day."""
     hires = where_readable(type_trips(raw.dropna(subset=["rental_id", *STATION])), "start_date")
     demand = (
-        hires.withColumn("days_in", F.explode(F.lit(list(range(days)))))
-        .groupBy(*STATION, F.date_sub(F.to_date("start_date"), "days_in").alias("window_start"))
+        hires.withColumn("start_day", F.to_date("start_date"))
+        .withColumn("days_in", F.explode(F.lit(list(range(days)))))
+        .groupBy(*STATION, F.date_sub("start_day", "days_in").alias("window_start"))
         .agg(F.count("*").alias("hire_count"), F.sum("duration").alias("total_duration"))
         .withColumns({"window_end": F.date_add("window_start", days), YEAR: F.year("window_start")})
     )

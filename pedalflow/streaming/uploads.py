@@ -65,7 +65,22 @@ def start_upload_load(
         trips, daily = targets.load(parse_uploads(fetched), stations, weather, load_id, per=UPLOAD)
         load_log.append_load(_outcomes(announced, fetched, trips, daily), load_id)
 
-    return run.start_stateful(finished_uploads(events, prefix).select(*UPLOAD).distinct(), load, "append")
+    return run.start_stateful(_newly_announced(finished_uploads(events, prefix)), load, "update")
+
+
+def _newly_announced(announcements: DataFrame) -> DataFrame:
+    """Each upload once, in the batch that first announces it.
+
+    Dropping duplicates would send every copy of a message to one task, whereas an aggregate combines them
+    before the shuffle. An upload is new as long as all its announcements have come in the same batch.
+    """
+    return (
+        announcements.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*UPLOAD)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*UPLOAD)
+    )
 
 
 def _fetch(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
