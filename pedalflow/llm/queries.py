@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from pedalflow.llm.block_search import quantize, top_k_search
 from pedalflow.llm.html_extraction import extract_main_text
 from pedalflow.llm.language_id import identify_language, train_language_model
+from pedalflow.llm.licenses import scan_licenses
+from pedalflow.llm.line_dedup import remove_duplicate_lines
+from pedalflow.llm.lm_scoring import score_documents, train_scoring_model
+from pedalflow.llm.mixing import mixing_rates
+from pedalflow.llm.recipe import MIXTURE, content_classifier, packing_manifest, read_table
 from pedalflow.llm.simhash import near_duplicate_groups
 
 
@@ -14,11 +19,37 @@ def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
 
 
+def lm_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability, by a model that never saw the seventh of them that is held out."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _is_held_out(folds=7)
+    model = train_scoring_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.total).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's share in each domain, and how often it is drawn into the mixed corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    classifier = content_classifier(docs, read_table(spark, sf_dir, "labels"))
+    shares = (F.col("posteriors")[k].alias(f"p_{name}") for k, name in enumerate(classifier.domains))
+    rates = mixing_rates(docs, classifier, MIXTURE)
+    return rates.select("doc_id", "source", "n_tokens", *shares, "rate", "copies")
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or nearly repeat an earlier one."""
+    cleaned = remove_duplicate_lines(read_table(spark, sf_dir, "documents"))
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", "text", "n_chars", "n_lines", n_removed, "removed_lines")
+
+
 def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the quarter of them that is held out."""
     docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _is_held_out(folds=4))
@@ -33,9 +64,15 @@ def exact_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of a data folder."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return packing_manifest(read_table(spark, sf_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licenses, and the passages that state them."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    return scanned.select("doc_id", F.size("licenses").alias("n_licenses"), "licenses", "matches")
 
 
 def _is_held_out(folds: int) -> Column:
