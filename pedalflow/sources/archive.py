@@ -1,19 +1,24 @@
 """The raw archive: a folder with one Parquet table for each kind of input."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.schemas import ARCHIVE_SCHEMAS
+from pedalflow.sources.files import file_stream
 
 
 @dataclass
 class Archive:
-    """Lazy access to ``<folder>/<name>.parquet``. Schemas are declared, so opening a table runs no job."""
+    """Lazy access to ``<folder>/<name>.parquet``. Schemas are declared, so opening a table runs no job.
+
+    With ``bytes_per_batch``, streams work off a backlog in batches of that size, so a failure repeats only one.
+    """
 
     spark: SparkSession
     folder: str
+    bytes_per_batch: int | None = field(default=None, kw_only=True)
 
     @cached_property
     def hires(self) -> DataFrame:
@@ -53,4 +58,5 @@ class Archive:
         """A table as a stream of the files it has and those that are added to it."""
         # A file stream refuses the path of a single file, but takes a glob that matches a file or a folder.
         glob = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ARCHIVE_SCHEMAS[name]).parquet(glob)
+        reader = file_stream(self.spark, bytes_per_batch=self.bytes_per_batch)
+        return reader.schema(ARCHIVE_SCHEMAS[name]).parquet(glob)

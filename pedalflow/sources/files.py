@@ -1,6 +1,16 @@
-"""The few questions about paths that Spark's readers cannot answer, asked of the same file systems."""
+"""Streams of files, and the few things about paths that Spark's readers and writers cannot do."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of every new file, whatever its age. Either limit defers files to later batches and drops none."""
+    # By default Spark skips a file whose modification time is a week behind the newest it has seen.
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.options(**{name: value for name, value in options.items() if value})
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -1,8 +1,9 @@
 """Live tables after two deliveries, of which the second brings old rows and is stored twice.
 
-All rows are made up for the tests.
+The files of the second are dated years back, as after a restore. All rows are made up for the tests.
 """
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -74,7 +75,10 @@ def follow(spark, tmp_path, folder):
         archive, checkpoint = tmp_path / "archive", str(tmp_path / "checkpoint")
         data = Datasets(spark, write_archive(archive, **FIRST))
         job(data, folder, StreamRun(checkpoint)).awaitTermination()
+        delivered = set(archive.glob("*/*"))
         data = Datasets(spark, write_archive(archive, **SECOND))
+        for restored in set(archive.glob("*/*")) - delivered:
+            os.utime(restored, (10**9, 10**9))
         with pytest.raises(StreamingQueryException, match="lost before the commit"):
             job(data, folder, FailingRun(checkpoint)).awaitTermination()
         job(data, folder, StreamRun(checkpoint)).awaitTermination()
