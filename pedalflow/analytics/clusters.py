@@ -1,5 +1,7 @@
 """Group stations by the daily rhythm of their hires, such as commuter, leisure and night use."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pedalflow.runtime import checkpointed
 from pedalflow.schemas import STATION
 
 HOURS = 24
+MOST_ITERATIONS = 300
 
 
 def usage_profiles(dated_trips: DataFrame, min_trips: int = 100) -> DataFrame:
@@ -39,8 +42,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 2)
     if wanted < 2:
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = points.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=wanted, initSteps=3, tol=0.0, maxIter=300)
+    k_means = KMeans(k=wanted, initSteps=3, tol=0.0, maxIter=MOST_ITERATIONS)
     best = min((k_means.setSeed(seed).fit(points) for seed in range(restarts)), key=_looseness)
+    if best.summary.numIter >= MOST_ITERATIONS:
+        warnings.warn(f"Stations still changed clusters after {MOST_ITERATIONS} iterations.", stacklevel=2)
     assigned = best.transform(points)
     leaders = assigned.groupBy("prediction").agg(F.min("start_station_id").alias("least")).collect()
     order = [row.prediction for row in sorted(leaders, key=lambda row: row.least)]

@@ -6,46 +6,48 @@ the long-run shares.
 """
 
 import math
+import warnings
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.runtime import checkpointed
+from pedalflow.runtime import BROADCAST_LIMIT_BYTES, cached, checkpointed, task_count
 from pedalflow.schemas import ROUTE
 
-ROUTES_PER_BLOCK = 1_000_000
+SWEEPS_PER_CHECKPOINT = 6
+# What a station's score takes in a broadcast, besides the text of its id.
+SCORE_BYTES = 32
 
 
-def flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    routes_per_block: int = ROUTES_PER_BLOCK,
-) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each station's ``departures``, ``arrivals`` and long-run ``flow_share``.
 
     With probability ``damping`` a bike follows one of its station's departing trips; otherwise, or if there
     are none, it goes to any station.
 
-    Trips are reduced to routes once, and stations are hashed into blocks of about ``routes_per_block``
-    arriving routes. Each step settles all blocks in parallel, given the inflow from the others (block Jacobi
-    iteration), until no score changes by more than the relative ``tolerance``. Flow within a block thus
-    costs no shuffles.
+    Trips are reduced to routes, which are partitioned by their end once and stay there. A sweep sends the
+    scores to them, by broadcast if they are few, and sums each station's inflow in place. Every few sweeps
+    the scores are checkpointed, until none has changed by more than the relative ``tolerance``.
     """
     routes = checkpointed(trips.groupBy(*ROUTE).count())
-    blocks = routes.count() // routes_per_block + 1
     stations = checkpointed(_station_totals(routes))
-    links = _links(routes, stations).withColumn("block", F.pmod(F.xxhash64("target"), blocks))
-    # Each sweep shrinks the error by the damping factor, which bounds both the inner and the outer loop.
-    sweeps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    scores = stations.withColumn("score", F.lit(1 / (1 - damping)))
-    for _ in range(sweeps):
-        scores = checkpointed(_settle_blocks(links, scores, damping, sweeps))
-        if blocks == 1 or scores.where(F.col("change") > tolerance).isEmpty():
-            break
+    (score_bytes,) = stations.agg(F.sum(F.octet_length("station_id") + SCORE_BYTES)).first()
+    strategy = "broadcast" if (score_bytes or 0) <= BROADCAST_LIMIT_BYTES else "merge"
+    # Each sweep shrinks the error at least by the damping factor, so this many get to rounding error.
+    most_sweeps = math.ceil(math.log(1e-16 * (1 - damping), damping))
+    scores = stations.select("station_id", F.lit(1 / (1 - damping)).alias("score"))
+    with cached(_links(routes, stations).repartition(task_count(trips.sparkSession), "target")) as links:
+        for _ in range(0, most_sweeps, SWEEPS_PER_CHECKPOINT):
+            before = scores
+            for _ in range(SWEEPS_PER_CHECKPOINT):
+                scores = _sweep(links, scores.hint(strategy), damping)
+            scores = checkpointed(scores)
+            change, scale = _progress(stations, before, scores, damping)
+            if change is None or change <= tolerance:
+                break
+            scores = scores.withColumn("score", F.col("score") * scale)
+        else:
+            warnings.warn(f"Flow scores still changed by {change:.1e} after {most_sweeps} sweeps.", stacklevel=2)
     share = (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("flow_share")
     return stations.join(scores, "station_id").select(*stations.columns, share)
 
@@ -62,30 +64,23 @@ def _station_totals(routes: DataFrame) -> DataFrame:
 def _links(routes: DataFrame, stations: DataFrame) -> DataFrame:
     """The ``share`` of each station's departures that go to ``target``.
 
-    An unused loop at every station brings it, and its last score, into its block even if nothing arrives.
+    An unused loop at every station gives it a score even if nothing arrives.
     """
     ridden = routes.toDF("station_id", "target", "trips").join(stations, "station_id")
     loops = stations.select("station_id", "station_id", F.lit(0.0))
     return ridden.selectExpr("station_id", "target", "trips / departures AS share").union(loops)
 
 
-def _settle_blocks(links: DataFrame, scores: DataFrame, damping: float, sweeps: int) -> DataFrame:
-    """Each station's next ``score`` and its relative ``change``."""
-
-    def settle(block: pa.Table) -> pa.Table:
-        members = pc.unique(block["target"])
-        source = pc.index_in(block["station_id"], members).fill_null(-1).to_numpy()
-        target = pc.index_in(block["target"], members).to_numpy()
-        weight, last = damping * block["share"].to_numpy(), block["score"].to_numpy()
-        inside = source >= 0
-        from_outside = 1 + np.bincount(target, weight * last * ~inside)
-        source, target, weight = source[inside], target[inside], weight[inside]
-        before = np.empty(len(members))
-        before[source] = last[inside]
-        score = before
-        for _ in range(sweeps):
-            score = from_outside + np.bincount(target, weight * score[source])
-        return pa.table({"station_id": members, "score": score, "change": np.abs(before / score - 1)})
-
-    carried = links.join(scores.select("station_id", "score"), "station_id")
-    return carried.groupBy("block").applyInArrow(settle, "station_id string, score double, change double")
+def _sweep(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    inflow = F.sum(F.col("share") * F.col("score"))
+    return links.join(scores, "station_id").groupBy("target").agg(1 + damping * inflow).toDF("station_id", "score")
+
+
+def _progress(stations: DataFrame, before: DataFrame, after: DataFrame, damping: float) -> tuple[float, float]:
+    """The greatest relative change of a score, and the factor at which as much score leaks as is added.
+
+    The sum of all scores is what sweeps correct most slowly, and that factor corrects it at once.
+    """
+    leaking = F.when(F.col("departures") > 0, 1 - damping).otherwise(1) * F.col("score")
+    compared = stations.join(before.toDF("station_id", "before"), "station_id").join(after, "station_id")
+    return compared.agg(F.max(F.abs(F.col("before") / F.col("score") - 1)), F.count("*") / F.sum(leaking)).first()

@@ -1,7 +1,16 @@
-"""The small optimisers that run inside tasks, each on one series of at most a row per day."""
+"""The small optimisers that run inside tasks, each on one series of at most a row per day.
+
+One that runs out of steps warns in the executor's log and returns its best so far, so that a single series
+cannot fail the fit of all others.
+"""
+
+import warnings
 
 import numpy as np
 
+LASSO_STEPS_PER_COLUMN = 100
+NEWTON_STEPS = 200
+
 
 def lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Minimise ``b'Gb / 2 - m'b + sum(penalty * |b|)`` exactly, by an active-set method.
@@ -14,7 +23,7 @@ def lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray) -> np.ndarr
     gram = gram + np.diag(1e-12 * np.diag(gram) * (penalty > 0))
     active = penalty == 0
     beta, sign = np.zeros(len(moment)), np.zeros(len(moment))
-    for _ in range(100 * len(moment)):
+    for _ in range(LASSO_STEPS_PER_COLUMN * len(moment)):
         target = np.zeros(len(moment))
         target[active] = np.linalg.solve(gram[active][:, active], (moment - penalty * sign)[active])
         crossing = np.flatnonzero(target * sign < 0)
@@ -29,8 +38,9 @@ def lasso(gram: np.ndarray, moment: np.ndarray, penalty: np.ndarray) -> np.ndarr
         gain = np.where(active, 0, np.abs(pull) - penalty * (1 + 1e-7))
         admitted = gain.argmax()
         if gain[admitted] <= 0:
-            break
+            return beta
         sign[admitted], active[admitted] = np.sign(pull[admitted]), True
+    warnings.warn("The sparse fit ran out of steps before it was optimal.", stacklevel=2)
     return beta
 
 
@@ -70,7 +80,7 @@ def poisson(features: np.ndarray, counts: np.ndarray, exposure: np.ndarray | flo
     design = np.column_stack([np.ones(len(counts)), features])
     ridge = np.r_[0.0, np.ones(features.shape[1])]
     beta = np.r_[np.log(counts.mean() / np.mean(exposure)), np.zeros(features.shape[1])]
-    for _ in range(200):
+    for _ in range(NEWTON_STEPS):
         expected = exposure * np.exp(design @ beta)
         gradient = design.T @ (expected - counts) + ridge * beta
         step = -np.linalg.solve((design.T * expected) @ design + np.diag(ridge), gradient)
@@ -83,7 +93,8 @@ def poisson(features: np.ndarray, counts: np.ndarray, exposure: np.ndarray | flo
             step /= 2
         beta += step
         if np.abs(step).max() < 1e-10:
-            break
+            return beta
+    warnings.warn("The count model ran out of steps before it converged.", stacklevel=2)
     return beta
 
 

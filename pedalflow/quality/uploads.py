@@ -1,19 +1,19 @@
 """Checks on uploaded files and on the notifications that announce them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.csv_text import fields, lines
-from pedalflow.schemas import TRIP_HEADERS, UPLOAD
+from pedalflow.functions.csv_text import fields, header_names, lines
+from pedalflow.schemas import UPLOAD
 from pedalflow.sources.notifications import finished_uploads
-from pedalflow.sources.uploads import REQUIRED_NAMES, WATCHED_PREFIX, is_watched, with_header_names
+from pedalflow.sources.uploads import REQUIRED_NAMES, WATCHED_PREFIX, is_watched, missing_headers
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:
     """Each upload's header ``status``, the required columns it lacks, and its records of the wrong width."""
     names, header_width = F.col("names"), F.get("widths", 0)
     widths = F.transform(lines("content"), lambda line: F.array_size(fields(line)))
-    missing = F.concat_ws(",", *(_unless_named(header, names) for header in TRIP_HEADERS))
+    missing = missing_headers(names)
     status = (
         F.when(names.isNull(), "empty")
         .when(missing != "", "missing_columns")
@@ -25,7 +25,7 @@ def audit_files(uploads: DataFrame) -> DataFrame:
         "short_records": F.array_size(F.filter("widths", lambda width: width < header_width)),
         "long_records": F.array_size(F.filter("widths", lambda width: width > header_width)),
     }
-    measured = with_header_names(uploads).withColumn("widths", widths)
+    measured = uploads.withColumns({"names": header_names("content"), "widths": widths})
     return measured.select(
         *UPLOAD,
         status.alias("status"),
@@ -63,7 +63,3 @@ def audit_announcements(
         .select("object_name", status.alias("status"), "deliveries", "messages", "uploads", "last_published")
         .fillna(0)
     )
-
-
-def _unless_named(header: str, names: Column) -> Column:
-    return F.when(F.array_contains(names, header.lower()), None).otherwise(header)

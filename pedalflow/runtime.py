@@ -9,8 +9,6 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-# By default, Spark gives a scan task at least this much of a file.
-LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -72,12 +70,6 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if _is_local(spark) else partitions
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share costly rows among all cores if their files are too small for a scan to keep those busy."""
-    tasks = task_count(rows.sparkSession)
-    return rows.repartition(tasks, *keys) if estimated_bytes(rows) < tasks * LEAST_SPLIT_BYTES else rows
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings for one block and then restore what the session had."""
@@ -95,7 +87,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @cache

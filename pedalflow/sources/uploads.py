@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.csv_text import field_value, fields, header_names, lines
-from pedalflow.runtime import spread_if_small
 from pedalflow.schemas import RAW_TRIP_COLUMNS, TRIP_HEADERS, UPLOAD
 
 # The folder of the object store whose uploads trigger loads.
@@ -27,9 +26,15 @@ def has_required_headers() -> Column:
     return F.array_size(missing).eqNullSafe(0)
 
 
-def with_header_names(uploads: DataFrame) -> DataFrame:
-    """Add the header's lower-case ``names``. Text compresses so well that a small table is spread first."""
-    return spread_if_small(uploads, *UPLOAD).withColumn("names", header_names("content"))
+def missing_headers(names: Column) -> Column:
+    """The required names that a header's lower-case ``names`` lack, joined by commas."""
+    lacking = (F.when(F.array_contains(names, each.lower()), None).otherwise(each) for each in TRIP_HEADERS)
+    return F.concat_ws(",", *lacking)
+
+
+def header_positions(names: Column) -> Column:
+    """Where each required name first occurs in a header, counted from 1."""
+    return F.array(*(F.array_position(names, name) for name in REQUIRED_NAMES)).cast("array<int>")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -37,8 +42,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
     A name given twice binds to its first column. Fields that a short record lacks are null.
     """
-    headed = with_header_names(uploads.where(has_required_headers()))
-    positions = F.array(*(F.array_position("names", name) for name in REQUIRED_NAMES)).cast("array<int>")
+    headed = uploads.where(has_required_headers()).withColumn("names", header_names("content"))
+    positions = header_positions(F.col("names"))
     # Splitting inside the generator keeps later filters from splitting each line once per predicate.
     split_lines = F.posexplode(F.transform(lines("content"), fields)).alias("line_no", "fields")
     records = headed.withColumn("positions", positions).select(*UPLOAD, "positions", split_lines)

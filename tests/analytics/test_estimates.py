@@ -4,12 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pedalflow.analytics import ranking
 from pedalflow.analytics.clusters import cluster_profiles
-from pedalflow.analytics.ranking import flow_rank
 from pedalflow.schemas import ROUTE
 from tests.comparison import frame, select
 
 STATION = "start_station_id"
+# It has a cycle, a dead end, a station that nobody rides to and one that nobody leaves.
+ODD_GRAPH = pd.DataFrame(map(list, ["ab", "ab", "bc", "ca", "cd", "ea", "ff"]), columns=ROUTE)
 
 
 def long_run_shares(trips: pd.DataFrame, damping: float = 0.85) -> pd.DataFrame:
@@ -28,12 +30,16 @@ def test_flow_shares_are_the_stationary_distribution(result, long_archive):
     np.testing.assert_allclose(found, expected, rtol=1e-9)
 
 
-@pytest.mark.parametrize("routes_per_block", [2, 100])
-def test_flow_shares_do_not_depend_on_the_blocks(spark, routes_per_block):
-    """The graph has a cycle, a dead end, a station that nobody rides to and one that nobody leaves."""
-    trips = pd.DataFrame(map(list, ["ab", "ab", "bc", "ca", "cd", "ea", "ff"]), columns=ROUTE)
-    ranked = flow_rank(spark.createDataFrame(trips), 0.3, tolerance=1e-4, routes_per_block=routes_per_block)
-    np.testing.assert_allclose(frame(ranked, "station_id").iloc[:, 1:], long_run_shares(trips, 0.3), 1e-4)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_flow_shares_do_not_depend_on_how_the_scores_travel(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ranking, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    ranked = ranking.flow_rank(spark.createDataFrame(ODD_GRAPH), 0.3, tolerance=1e-4)
+    np.testing.assert_allclose(frame(ranked, "station_id").iloc[:, 1:], long_run_shares(ODD_GRAPH, 0.3), 1e-4)
+
+
+def test_a_ranking_that_runs_out_of_sweeps_says_so(spark):
+    with pytest.warns(UserWarning, match="still changed"):
+        ranking.flow_rank(spark.createDataFrame(ODD_GRAPH), 0.001, tolerance=0)
 
 
 def test_approximate_quantiles_are_within_half_a_percent_of_their_rank(result, long_archive):
