@@ -8,7 +8,7 @@ evaluates built-in expressions, so it needs neither Python nor the training rows
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 
 from pedalflow.forecasting.estimation import fit_specs
 from pedalflow.forecasting.grouped import fit_each_series
-from pedalflow.forecasting.spec import YEAR_DAYS, ModelSpec
+from pedalflow.forecasting.spec import COVERAGE, YEAR_DAYS, ModelSpec
 from pedalflow.functions import ColumnOrName
 from pedalflow.operators.series import attach_regressors
 from pedalflow.runtime import broadcast_if_small
 
 INTERVAL = ("yhat", "yhat_lower", "yhat_upper")
+DOUBTS = ("noise_std", "trend_std", "misfit_std")
 
 # A model row also has <regressor>_coef and <regressor>_centre. Days are counted from first_ds, and
 # slope_drift is the variance that the slope gained per day during training.
 MODEL_SCHEMA = """
     variant string, train_days bigint, first_ds date, last_ds date, y_mean double, y_std double,
     train_rmse double, noise_std double, level double, slope double, slope_std double, slope_drift double,
-    bends array<struct<day: double, change: double>>,
+    misfit_share double, bends array<struct<day: double, change: double>>,
     weekday_effects array<double>,
     yearly_waves array<struct<cycles: int, amplitude: double, phase: double>>"""
 
@@ -73,32 +74,36 @@ def forecast(
     return _evaluate(attach_regressors(days, regressors))
 
 
-def with_interval(predicted: DataFrame, coverage: float = 0.8, trend_uncertainty: bool = False) -> DataFrame:
-    """Add ``yhat_lower`` and ``yhat_upper``, which cover the daily noise.
+def with_interval(predicted: DataFrame, coverage: float = COVERAGE, trend_uncertainty: bool = True) -> DataFrame:
+    """Add ``yhat_lower`` and ``yhat_upper``. They cover the daily noise, and after the last training day also:
 
-    With ``trend_uncertainty`` they also cover ``trend_std``, which grows after the last training day: the
-    final slope is only an estimate, and it goes on changing as much as it did in the past.
+    - ``trend_std``, unless it is turned off: the final slope is only an estimate, and it goes on changing as
+      much as it did in the past;
+    - ``misfit_std``: what trial forecasts within the training days missed by beyond those two. It is a share of
+      the trend's level, counted as at least one hire and never as less than on the last training day.
     """
-    deviation = F.col("noise_std")
+    ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
+    level = F.greatest("trend", _trend("last_ds"), F.lit(1.0))
+    doubts = {"misfit_std": F.when(ahead > 0, F.col("misfit_share") * level).otherwise(0.0)}
     if trend_uncertainty:
-        ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
         variance = F.pow(F.col("slope_std") * ahead, 2) + F.col("slope_drift") * F.pow(ahead, 3) / 3
-        predicted = predicted.withColumn("trend_std", F.sqrt(variance))
-        deviation = F.hypot("noise_std", "trend_std")
+        doubts["trend_std"] = F.sqrt(variance)
+    predicted, deviation = predicted.withColumns(doubts), reduce(F.hypot, doubts, F.col("noise_std"))
     yhat, margin = F.col("yhat"), NormalDist().inv_cdf(0.5 + coverage / 2) * deviation
     return predicted.withColumns({"yhat_lower": yhat - margin, "yhat_upper": yhat + margin})
 
 
 def _evaluate(rows: DataFrame) -> DataFrame:
     """Add the components and their sum to rows that hold a model, a date and its regressors."""
-    components = {"trend": _trend(), "weekly": F.get("weekday_effects", F.weekday("ds")), "yearly": _yearly()}
+    weekly = F.get("weekday_effects", F.weekday("ds"))
+    components = {"trend": _trend("ds"), "weekly": weekly, "yearly": _yearly()}
     for name in (column.removesuffix("_coef") for column in rows.columns if column.endswith("_coef")):
         components[f"{name}_effect"] = F.col(f"{name}_coef") * (F.col(name) - F.col(f"{name}_centre"))
     return rows.withColumns(components).withColumn("yhat", sum(map(F.col, components)))
 
 
-def _trend() -> Column:
-    age = F.datediff("ds", "first_ds")
+def _trend(day: str) -> Column:
+    age = F.datediff(day, "first_ds")
 
     def add_bend(trend: Column, bend: Column) -> Column:
         return trend + bend["change"] * F.greatest(age - bend["day"], F.lit(0))

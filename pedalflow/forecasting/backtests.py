@@ -48,7 +48,7 @@ def rolling_origin_forecast(
     series: DataFrame, keys: Sequence[str], cutoffs: Sequence[date], days: int, spec: ModelSpec = ModelSpec()
 ) -> DataFrame:
     """For each ``cutoff``, predict the rows of the ``days`` days from it with a model fitted before it."""
-    specs = {cutoff.isoformat(): replace(spec, train_before=cutoff) for cutoff in cutoffs}
+    specs = {cutoff.isoformat(): replace(spec, train_before=cutoff, trials=0) for cutoff in cutoffs}
     models = additive.fit_variants(series, keys, specs).withColumn("cutoff", F.to_date("variant"))
     return (
         additive.predict(models, _between(series, min(cutoffs), max(cutoffs) + timedelta(days)), keys)
@@ -64,7 +64,8 @@ def ablate_regressors(
     kept = {"all": spec.regressors, "none": ()}
     for left_out in spec.regressors:
         kept[f"no_{left_out}"] = tuple(name for name in spec.regressors if name != left_out)
-    specs = {variant: replace(spec, regressors=names, train_before=cutoff) for variant, names in kept.items()}
+    spec = replace(spec, train_before=cutoff, trials=0)
+    specs = {variant: replace(spec, regressors=names) for variant, names in kept.items()}
     holdout = _between(series, cutoff, cutoff + timedelta(horizon))
     forecast = additive.predict(additive.fit_variants(series, keys, specs), holdout, keys)
     with_all = F.max(F.when(F.col("variant") == "all", F.col("rmse"))).over(Window.partitionBy(*keys))
@@ -99,7 +100,7 @@ def tune(
     """
     specs = {
         f"{bends}/{harmonics}": ModelSpec(
-            changepoints=bends, yearly_harmonics=harmonics, train_before=validate_from
+            changepoints=bends, yearly_harmonics=harmonics, train_before=validate_from, trials=0
         )
         for bends, harmonics in product(changepoints, yearly_harmonics)
     }

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -10,8 +11,11 @@ from pedalflow.forecasting.grouped import Columns
 from pedalflow.forecasting.solvers import sparse_posterior
 from pedalflow.forecasting.spec import (
     CHANGEPOINT_RANGE,
+    COVERAGE,
+    HORIZON,
     MIN_TRAIN_DAYS,
     MIN_YEARLY_SPAN,
+    TRIAL_SPACING,
     YEAR_DAYS,
     ModelSpec,
 )
@@ -33,8 +37,44 @@ def fit_specs(series: Columns, specs: Mapping[str, ModelSpec], regressors: Seque
         rows = (series["day"] < (spec.train_before - EPOCH).days) & ~np.isnan(series["y"])
         if rows.sum() >= MIN_TRAIN_DAYS:
             values = {name: np.nan_to_num(series[name][rows]) for name in spec.regressors}
-            model = _fit(series["day"][rows], series["y"][rows], values, spec)
-            yield {"variant": variant} | no_effects | model
+            training = series["day"][rows], series["y"][rows], values, spec
+            yield {"variant": variant, "misfit_share": _misfit_share(*training)} | no_effects | _fit(*training)
+
+
+def _misfit_share(days: np.ndarray, y: np.ndarray, regressors: Columns, spec: ModelSpec) -> float:
+    """The error, as a share of the level, that intervals need on top of noise and trend doubt to hold.
+
+    Residuals understate the errors of a forecast: the fit has seen those days, noise grows with demand, and no
+    model has quite the right shape. Trial models therefore forecast later training days that they have not seen.
+    """
+    needed = []
+    for origin in days[-1] - TRIAL_SPACING * np.arange(1, spec.trials + 1):
+        seen, unseen = days <= origin, (days > origin) & (days <= origin + HORIZON)
+        if seen.sum() < TRIAL_SPACING:
+            break
+        model = _fit(days[seen], y[seen], {name: values[seen] for name, values in regressors.items()}, spec)
+        yhat, variance, level = _forecast(model, days, regressors)
+        excess = ((y - yhat) / NormalDist().inv_cdf(0.5 + COVERAGE / 2)) ** 2 - variance
+        needed.extend((np.sqrt(excess.clip(min=0)) / level)[unseen])
+    return np.quantile(needed, COVERAGE) if needed else 0.0
+
+
+def _forecast(model: dict, days: np.ndarray, regressors: Columns) -> tuple[np.ndarray, ...]:
+    """A trial model's prediction, its variance and its level, as ``additive`` computes them for stored ones."""
+    age, last_age = days - (model["first_ds"] - EPOCH).days, (model["last_ds"] - model["first_ds"]).days
+
+    def trend(at: np.ndarray | int) -> np.ndarray:
+        bends = (bend["change"] * np.maximum(at - bend["day"], 0) for bend in model["bends"])
+        return model["level"] + model["slope"] * at + sum(bends)
+
+    yhat = trend(age) + model["weekday_effects"][(days + EPOCH.weekday()) % 7]
+    for wave in model["yearly_waves"]:
+        yhat += wave["amplitude"] * np.cos(wave["cycles"] * days * 2 * np.pi / YEAR_DAYS - wave["phase"])
+    for name, values in regressors.items():
+        yhat += model.get(f"{name}_coef", 0) * (values - model.get(f"{name}_centre", 0))
+    ahead = np.maximum(age - last_age, 0.0)
+    variance = model["noise_std"] ** 2 + (model["slope_std"] * ahead) ** 2 + model["slope_drift"] * ahead**3 / 3
+    return yhat, variance, np.maximum(trend(age), max(trend(last_age), 1))
 
 
 def _fit(days: np.ndarray, y: np.ndarray, regressors: Columns, spec: ModelSpec) -> dict:

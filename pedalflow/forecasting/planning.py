@@ -39,7 +39,7 @@ def forecast_ahead(
     """
     active = models.where(F.datediff(F.lit(latest), "last_ds") < active_days)
     predicted = additive.forecast(active, outlook, horizon, after=F.lit(latest))
-    forecast = additive.with_interval(predicted, trend_uncertainty=True)
+    forecast = additive.with_interval(predicted)
     return forecast.join(broadcast_if_small(outlook.select("ds")), "ds", "left_semi")
 
 

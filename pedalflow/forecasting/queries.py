@@ -94,19 +94,19 @@ def station_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecast of every station with 80% intervals, made from stored models, and the actuals."""
-    forecast = _station_forecast(Datasets(spark, data_dir), trend_uncertainty=False)
+    forecast = _station_forecast(Datasets(spark, data_dir))
     return Table.scratch(spark, "station-forecast").store(forecast.select(*STATION, "ds", "y", *INTERVAL))
 
 
 def forecast_trend_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station forecasts whose 80% intervals widen with the horizon, with the two sources of doubt apart."""
-    forecast = _station_forecast(Datasets(spark, data_dir), trend_uncertainty=True)
-    return forecast.select(*STATION, "ds", "days_ahead", "y", *INTERVAL, "noise_std", "trend_std")
+    """Station forecasts whose 80% intervals widen with the horizon, with the sources of doubt apart."""
+    forecast = _station_forecast(Datasets(spark, data_dir))
+    return forecast.select(*STATION, "ds", "days_ahead", "y", *INTERVAL, *additive.DOUBTS)
 
 
 def forecast_accuracy_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error, bias and coverage of the station forecasts by weeks ahead, to see how far to trust them."""
-    forecast = _station_forecast(Datasets(spark, data_dir), trend_uncertainty=True)
+    forecast = _station_forecast(Datasets(spark, data_dir))
     return backtests.accuracy_by_week_ahead(forecast)
 
 
@@ -257,8 +257,8 @@ def _stored_models(series: DataFrame, keys: Sequence[str] = STATION, before: dat
     return Table.scratch(series.sparkSession, "models").store(additive.fit(training, keys))
 
 
-def _station_forecast(data: Datasets, trend_uncertainty: bool) -> DataFrame:
+def _station_forecast(data: Datasets) -> DataFrame:
     training, holdout = split_at(_station_series(data), CUTOFF)
     predicted = additive.forecast(_stored_models(training), data.regressors, HORIZON)
-    forecast = additive.with_interval(predicted, trend_uncertainty=trend_uncertainty)
+    forecast = additive.with_interval(predicted)
     return attach_actuals(forecast, holdout, STATION)

@@ -15,6 +15,10 @@ MIN_TRAIN_DAYS = 2
 MIN_YEARLY_SPAN = 730
 # Changepoints lie in this first share of the history, so that the final slope rests on the rest.
 CHANGEPOINT_RANGE = 0.8
+# The share of actuals that an interval should hold.
+COVERAGE = 0.8
+# Trial forecasts start this many days apart, and need at least as many days to train on.
+TRIAL_SPACING = 90
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,8 @@ class ModelSpec:
         changepoint_prior: Laplace scale of each change in the growth per year.
         effect_prior: Standard deviation of a weekly term, of the first yearly harmonic (the k-th gets a
             k-th of it), and of the effect of a flag or of one deviation of any other regressor.
+        trials: Forecasts from earlier quarters of the training days whose errors set the width of intervals.
+            Each costs a fit, so models that need no interval can do without.
     """
 
     regressors: tuple[str, ...] = REGRESSORS
@@ -44,9 +50,10 @@ class ModelSpec:
     slope_prior: float = 0.3
     changepoint_prior: float = 0.1
     effect_prior: float = 0.2
+    trials: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.changepoints, self.yearly_harmonics) < 0 or not 0 <= self.weekly_harmonics <= 3:
+        if min(self.changepoints, self.yearly_harmonics, self.trials) < 0 or not 0 <= self.weekly_harmonics <= 3:
             raise ValueError("Counts of terms cannot be negative, and a week has at most 3 harmonics.")
         if min(self.slope_prior, self.changepoint_prior, self.effect_prior) <= 0:
             raise ValueError("Priors must be positive.")

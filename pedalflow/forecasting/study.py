@@ -48,7 +48,7 @@ def run_backtest(series_table: AnyTable, regressors: DataFrame, output: Table, t
     training, holdout = split_at(series, test.cutoff)
     models = output.child("models").store(additive.fit(training, test.keys, test.spec))
     predicted = additive.forecast(models, regressors, test.horizon)
-    compared = attach_actuals(additive.with_interval(predicted, trend_uncertainty=True), holdout, test.keys)
+    compared = attach_actuals(additive.with_interval(predicted), holdout, test.keys)
     forecast = output.child("forecast").store(compared.select(*test.keys, "ds", "y", *INTERVAL, "y_mean"))
     return Study(models, forecast, _scores(series, forecast, test))
 
@@ -71,7 +71,7 @@ def run_study(
     training, _ = split_at(series, test.cutoff)
     models = output.child("models").store(additive.fit(training, keys, spec))
     frame = build_frame(series, regressor_table(weather_days, holidays), keys, test.cutoff, test.horizon)
-    predicted = additive.with_interval(additive.predict(models, frame, keys), trend_uncertainty=True)
+    predicted = additive.with_interval(additive.predict(models, frame, keys))
     compared = attach_actuals(predicted, series, keys)
     columns = [*keys, "ds", "is_future", "y", *spec.regressors, *spec.components, *INTERVAL, "y_mean"]
     forecast = output.child("forecast").store(compared.select(*columns))

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pedalflow.forecasting import additive
+from pedalflow.forecasting import additive, solvers
 from pedalflow.forecasting.refresh import refresh_models
 from pedalflow.forecasting.spec import CUTOFF, ModelSpec
 from pedalflow.forecasting.study import Backtest, run_backtest, run_study
@@ -41,7 +41,7 @@ def series(spark):
 def test_planted_effects_and_components_are_recovered(series, planted):
     table = series(planted)
     models = additive.fit(table, KEYS, SPEC)
-    found = frame(additive.with_interval(additive.predict(models, table, KEYS)), "ds")
+    found = frame(additive.with_interval(additive.predict(models, table, KEYS), trend_uncertainty=False), "ds")
     coefficients = found.loc[0, ["prcp_coef", "tavg_coef", "holiday_coef", "noise_std"]]
     assert list(coefficients) == pytest.approx([-30, 12, -200, 10], rel=0.05)
     np.testing.assert_allclose(found[["weekly", "yearly"]], planted[["weekly", "yearly"]], atol=5)
@@ -51,6 +51,31 @@ def test_planted_effects_and_components_are_recovered(series, planted):
     assert is_covered.tail(250).mean() == pytest.approx(0.8, abs=0.08)
 
 
+def test_intervals_hold_for_growing_series_of_thousands_of_hires_a_day(series, planted):
+    """Seasons, noise and spells of good and bad weeks all scale with demand, which the model does not assume."""
+    chance, day = np.random.default_rng(1), np.arange(len(planted))
+
+    def busy(name: str) -> pd.DataFrame:
+        spells = np.convolve(chance.normal(0, 0.01, len(day)), np.ones(30), "same")
+        swings = planted.eval("weekly / 500 + yearly / 600 - 0.02 * prcp") + chance.normal(0, 0.06, len(day))
+        return planted.assign(id=name, y=chance.poisson(3000 * np.exp(day / 1500 + swings + spells)) * 1.0)
+
+    table = series(*map(busy, "abcdefghijkl"))
+    found = frame(additive.with_interval(additive.predict(additive.fit(table, KEYS, SPEC), table, KEYS)), "ds")
+    future = found[found.ds >= CUTOFF]
+    assert 0.7 <= future.y.between(future.yhat_lower, future.yhat_upper).mean() <= 0.9
+    assert (abs(future.y - future.yhat) <= 1.28 * future.noise_std).mean() < 0.6
+
+
+def test_solvers_that_run_out_of_steps_say_so(monkeypatch):
+    monkeypatch.setattr(solvers, "LASSO_STEPS_PER_COLUMN", 0)
+    monkeypatch.setattr(solvers, "NEWTON_STEPS", 1)
+    with pytest.warns(UserWarning, match="sparse fit ran out"):
+        solvers.lasso(np.eye(2), np.ones(2), np.full(2, 0.5))
+    with pytest.warns(UserWarning, match="count model ran out"):
+        solvers.poisson(np.array([[0.0], [1.0]]), np.array([1.0, 9.0]))
+
+
 def test_a_model_ignores_row_order_other_series_and_the_holdout(series, planted):
     disturbed = planted.assign(y=planted.y.where(planted.ds < CUTOFF, -1.0)).sample(frac=1, random_state=0)
     crowd = series(disturbed, planted.assign(id="b", y=5.0)).repartition(5)

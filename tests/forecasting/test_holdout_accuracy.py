@@ -57,7 +57,7 @@ def test_the_city_forecast_beats_the_training_mean(result, long_archive):
     np.testing.assert_array_equal(forecast.y, city.reindex(forecast.ds))
     np.testing.assert_allclose(forecast.smape, smape(scored.y, scored.yhat))
     assert rmse(scored.y, scored.yhat) <= 0.85 * rmse(scored.y, training.mean())
-    assert coverage(forecast) > 0.5
+    assert 0.7 <= coverage(forecast) <= 0.9
 
 
 def test_the_city_chart_shows_the_same_forecast(result):
