@@ -48,19 +48,28 @@ def days_without_trips(city_series: DataFrame, weather_days: DataFrame, weeks: i
     )
 
 
-def audit_holidays(city_days: DataFrame, holidays: DataFrame) -> DataFrame:
+def audit_holidays(city_days: DataFrame, weather_days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Compare a supplied calendar with the rules, for every year that has trips.
 
     A day is 'ok' if both call it a holiday, 'unlisted' if the calendar lacks it and 'unexpected' if the rules
-    do. ``hire_count`` is the demand that a wrong flag would mislead the forecasts about.
+    do. ``hire_count`` is the demand that a wrong flag would mislead the forecasts about. Forecasts see only
+    trips on days with weather, so the holidays of a year without such a trip, as 1970 after a clock was reset,
+    are 'unused' whatever the calendar says.
     """
     days = checkpointed(city_days.selectExpr("start_date AS holiday_date", "hire_count"))
-    years = days.select(F.year("holiday_date").alias("year")).distinct()
-    supplied = holidays.join(years, F.year("holiday_date") == F.col("year"), "left_semi")
-    status = F.when(F.isnull("supplied"), "unlisted").when(F.isnull("derived"), "unexpected").otherwise("ok")
+    year = F.year("holiday_date")
+    with_weather = days.join(broadcast_if_small(weather_days), F.col("holiday_date") == F.col("ds"), "left")
+    years = with_weather.groupBy(year.alias("year")).agg((F.count("ds") > 0).alias("is_used"))
+    status = (
+        F.when(~F.col("is_used"), "unused")
+        .when(F.isnull("supplied"), "unlisted")
+        .when(F.isnull("derived"), "unexpected")
+        .otherwise("ok")
+    )
     return (
-        supplied.withColumn("supplied", F.lit(True))
+        holidays.withColumn("supplied", F.lit(True))
         .join(proclaimed_holidays(years).withColumn("derived", F.lit(True)), "holiday_date", "full")
+        .join(years, year == F.col("year"))
         .join(days, "holiday_date", "left")
         .select("holiday_date", "holiday_name", status.alias("status"), "hire_count")
         .fillna(0, ["hire_count"])

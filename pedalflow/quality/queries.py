@@ -69,7 +69,7 @@ def missing_trip_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied holiday calendar checked against the rules, with the hires on each day in question."""
     data = Datasets(spark, data_dir)
-    return calendar.audit_holidays(data.totals(), data.bank_holidays)
+    return calendar.audit_holidays(data.totals(), data.weather_days, data.bank_holidays)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

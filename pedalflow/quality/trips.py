@@ -11,6 +11,10 @@ from pedalflow.operators.trips import ENDS, enrich_trips, join_stations, station
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import RAW_TRIP_COLUMNS
 
+# A dock's clock starts again in this year when it is reset. No ride takes as long as a leap year.
+RESET_YEAR = 1970
+LONGEST_RIDE_SECONDS = 366 * 24 * 3600
+
 
 def faulty_trips(hires: DataFrame, stations: DataFrame, weather_days: DataFrame) -> DataFrame:
     """The raw trips that the load would drop, leave uncounted or partly blank, with all their ``reasons``."""
@@ -84,11 +88,16 @@ def check_durations(hires: DataFrame) -> DataFrame:
     Times are cut to the minute, so within 60 seconds the two are 'consistent'. An hour apart points to a
     'clock_change', and any other gap is 'conflicting'. A missing duration is 'recoverable' if the times are
     in order. ``excess_seconds`` is how much more ride time the durations report than the clocks.
+
+    A time from a reset clock, or two that lie over a year apart, are a 'clock_fault'. Such clocks say nothing
+    about the duration, so those rows are counted but add no excess.
     """
     elapsed = 60 * (epoch_minute("end_date") - epoch_minute("start_date"))
     excess = F.col("duration") - F.col("elapsed")
+    was_reset = (F.year("start_date") == RESET_YEAR) | (F.year("end_date") == RESET_YEAR)
     finding = (
-        F.when(F.abs(excess) < 60, "consistent")
+        F.when(was_reset | (F.abs("elapsed") > LONGEST_RIDE_SECONDS), "clock_fault")
+        .when(F.abs(excess) < 60, "consistent")
         .when(F.abs(F.abs(excess) - 3600) < 60, "clock_change")
         .when(excess.isNotNull(), "conflicting")
         .when(F.col("elapsed") >= 0, "recoverable")
@@ -99,6 +108,7 @@ def check_durations(hires: DataFrame) -> DataFrame:
         .withColumn("elapsed", elapsed)
         .groupBy("source_file", finding.alias("finding"))
         .agg(F.count("*").alias("raw_rows"), F.sum(excess).alias("excess_seconds"))
+        .withColumn("excess_seconds", F.when(F.col("finding") != "clock_fault", F.col("excess_seconds")))
     )
 
 
