@@ -23,6 +23,7 @@ def refresh_models(
     series, keys = checkpointed(series), list(keys)
     row_hash = F.xxhash64(F.lit(repr(spec)), "ds", "y", *spec.regressors)
     fingerprints = series.groupBy(*keys).agg(F.bit_xor(row_hash).alias("fingerprint"))
+    table.recover()
     if not table.exists():
         models = additive.fit(series, keys, spec).join(fingerprints, keys)
         return table.store(models.withColumn("action", F.lit("new")))
@@ -38,5 +39,5 @@ def refresh_models(
     kept = stored.drop("fingerprint", "action").join(actions.where("action = 'kept'"), keys)
     changed = actions.where("action != 'kept'")
     fitted = additive.fit(series.join(changed, keys, "left_semi"), keys, spec).join(changed, keys)
-    # The kept models are copied out before their table is overwritten.
-    return table.store(checkpointed(kept.unionByName(fitted)))
+    table.rewrite(kept.unionByName(fitted))
+    return table.read()

@@ -5,10 +5,10 @@ simply be run again.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.runtime import broadcast_if_small, cached, checkpointed, estimated_bytes
@@ -16,6 +16,9 @@ from pedalflow.sources.tables import Table
 
 SHARD = "shard"
 SHARD_BYTES = 32 * 1024 * 1024
+SPREAD_WAYS = 8
+# The size of the filter that narrows a table to a delivery's keys: at most 2**19 words, so it can be broadcast.
+FILTER_BITS = 2**25
 
 
 @dataclass(frozen=True)
@@ -26,11 +29,13 @@ class Sharding:
         key: The column whose text is hashed to pick the folder.
         count: The greatest number of folders.
         block_digits: Keys that differ only in this many last characters share a folder.
+        spread_by: Columns whose hash spreads each such block over several folders, in case one is crowded.
     """
 
     key: str
     count: int
     block_digits: int = 0
+    spread_by: tuple[str, ...] = ()
 
     @classmethod
     def sized_for(cls, rows: DataFrame, key: str, least: int = 8, most: int = 65536) -> "Sharding":
@@ -39,10 +44,31 @@ class Sharding:
 
     def assign(self, rows: DataFrame, table: Table) -> DataFrame:
         """Add the partition column ``shard`` to rows that are bound for ``table``."""
-        table.require_layout(f"{self.key}-{self.count}-{self.block_digits}")
+        table.require_layout("-".join(map(str, [self.key, self.count, self.block_digits, *self.spread_by])))
+        way = [F.pmod(F.xxhash64(*self.spread_by), SPREAD_WAYS)] if self.spread_by else []
+        return rows.withColumn(SHARD, F.pmod(F.xxhash64(self._block(), *way), self.count).cast("int"))
+
+    def narrow(self, stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        """The stored rows that have a key of ``delivery``, and few others, picked without shuffling any.
+
+        Only the delivery's shards are read, and their rows pass a Bloom filter of its keys. The filter also
+        holds the keys' blocks, which still tell rows apart when a huge delivery has set most other bits.
+        """
+        bits = [F.pmod(F.xxhash64(value), FILTER_BITS).cast("int") for value in (self._block(), self.key)]
+        marks = delivery.select(F.posexplode(F.array(*bits)).alias("kind", "bit"))
+        # Blocks and keys use the even and the odd words, so that neither can fill the other's.
+        words = marks.groupBy(F.expr("shiftright(bit, 7) * 2 + kind AS word_no")).agg(
+            F.expr("bit_or(shiftleft(1L, bit % 64)) AS word")
+        )
+        stored = in_partitions_of(stored, delivery, SHARD)
+        for kind, bit in enumerate(bits):
+            is_set = (F.col("word_no") == F.shiftright(bit, 7) * 2 + kind) & (F.getbit("word", bit % 64) == 1)
+            stored = stored.join(F.broadcast(words), is_set, "left_semi")
+        return stored
+
+    def _block(self) -> Column:
         text = F.col(self.key).cast("string")
-        block = F.left(text, F.length(text) - self.block_digits)
-        return rows.withColumn(SHARD, F.pmod(F.xxhash64(block), self.count).cast("int"))
+        return F.left(text, F.length(text) - self.block_digits)
 
 
 # Rental ids are issued in sequence, so an extract falls into few blocks. Any other numbering spreads evenly.
@@ -54,46 +80,32 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> Data
     return stored.where(F.col(partition).isin(_partitions(rows, partition)))
 
 
-def merge_partitions(
-    table: Table, changes: DataFrame, partition: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Rewrite each partition that has changes as ``combine(stored, changes)``. An absent table is created.
-
-    ``changes`` is read more than once, so it should be stored or cheap to compute.
-    """
-    stored = table.read(changes.schema)
-    if table.exists():
-        stored = in_partitions_of(stored, changes, partition)
-    table.replace_partitions(combine(stored, changes), partition)
-
-
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], partition: str) -> None:
-    """Replace the rows whose non-null ``keys`` are in ``changes`` and insert the rest.
+    """Replace the rows whose non-null ``keys`` are in ``changes`` and append the rest.
 
-    The partition must follow from the keys, so that a row never moves between folders.
+    The partition must follow from the keys, so that a row never moves between folders. ``changes`` is read
+    more than once, so it should be stored or cheap to compute.
     """
-
-    def newer_wins(stored: DataFrame, newer: DataFrame) -> DataFrame:
-        changed = broadcast_if_small(newer.select(*keys))
-        return stored.join(changed, list(keys), "left_anti").unionByName(newer)
-
-    merge_partitions(table, changes, partition, newer_wins)
+    replace_groups(table, changes, changes.select(partition, *keys), partition)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame, partition: str) -> None:
     """Swap whole groups of stored rows, such as all trips of one file, for ``rows``.
 
     ``groups`` has one row per group and partition to clear: the partition column and the group's keys. A
-    partition is rewritten only if it holds such a group, so new groups cost little more than an append.
+    partition is rewritten only if it holds such a group, which its key columns alone tell. New groups thus
+    cost little more than an append and leave all earlier files alone. An absent table is created.
     """
+    table.recover()
     if table.exists():
         with cached(groups):
             stored = in_partitions_of(table.read(rows.schema), groups, partition)
             outdated = broadcast_if_small(groups)
             if affected := _partitions(stored.join(outdated, groups.columns, "left_semi"), partition):
-                kept, rows = stored.join(outdated, groups.columns, "left_anti"), checkpointed(rows)
-                _rewrite(table, rows.unionByName(kept), partition, affected)
-                rows = rows.where(~F.col(partition).isin(affected))
+                rows, is_affected = checkpointed(rows), F.col(partition).isin(affected)
+                kept = stored.where(is_affected).join(outdated, groups.columns, "left_anti")
+                _rewrite(table, rows.where(is_affected), kept, partition, affected)
+                rows = rows.where(~is_affected)
     table.append(rows, partition)
 
 
@@ -102,11 +114,11 @@ def _partitions(rows: DataFrame, partition: str) -> set:
     return {value for (value,) in rows.select(partition).distinct().collect()}
 
 
-def _rewrite(table: Table, rows: DataFrame, partition: str, values: set) -> None:
-    """Make the given partitions hold exactly their share of ``rows``."""
-    rows = rows.where(F.col(partition).isin(values))
-    emptied = values - _partitions(rows, partition)
-    table.replace_partitions(rows, partition)
+def _rewrite(table: Table, added: DataFrame, kept: DataFrame, partition: str, values: set) -> None:
+    """Make the given partitions hold exactly the added and the kept rows."""
+    if emptied := values - _partitions(added, partition):
+        emptied -= _partitions(kept.where(F.col(partition).isin(emptied)), partition)
+    table.rewrite(added.unionByName(kept), partition)
     # An overwrite only reaches partitions that it has rows for, so one left without any is cleared apart.
     for value in emptied:
-        table.child(f"{partition}={value}").replace(rows.drop(partition).limit(0))
+        table.child(f"{partition}={value}").replace(added.drop(partition).limit(0))

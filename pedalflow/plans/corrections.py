@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.operators.groups import rows_of_repeated
-from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, merge_partitions
+from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, upsert
 from pedalflow.operators.trips import type_trips, where_readable
 from pedalflow.runtime import checkpointed
-from pedalflow.sources.tables import Table
+from pedalflow.sources.tables import Table, staged_copy
 
 RENTAL_SCHEMA = (
     "rental_id string, duration int, bike_id string, start_date timestamp_ntz, start_station_id string, "
@@ -32,12 +32,21 @@ def merge_rentals(
 ) -> None:
     """Merge whole extracts into a table with one current row per rental, in any order and however often.
 
-    Only the shards that the delivery falls into are rewritten. Rows without a rental id are set aside in
-    ``rejects``, once per extract.
+    New rentals are appended, and a shard is rewritten only if one of its rentals has really changed. Rows
+    without a rental id are set aside in ``rejects``, once per extract.
     """
     _set_aside(delivery.where("rental_id IS NULL"), rejects)
     versions = type_trips(delivery.where("rental_id IS NOT NULL")).select("rental_id", *PRECEDENCE)
-    merge_partitions(rentals, sharding.assign(versions, rentals), SHARD, _greatest_versions)
+    greatest = versions.groupBy("rental_id").agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
+    latest = sharding.assign(greatest.select("rental_id", "winner.*"), rentals)
+    rentals.recover()
+    if not rentals.exists():
+        rentals.append(latest, SHARD)
+        return
+    with staged_copy(latest) as delivered:
+        stored = sharding.narrow(rentals.read(delivered.schema), delivered)
+        with staged_copy(_later_than(stored, delivered)) as changes:
+            upsert(rentals, changes, ["rental_id"], SHARD)
 
 
 def restated_totals(hires: DataFrame) -> DataFrame:
@@ -72,13 +81,11 @@ def restated_totals(hires: DataFrame) -> DataFrame:
     )
 
 
-def _greatest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(delivered)
-        .groupBy("rental_id", SHARD)
-        .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
-        .select("rental_id", "winner.*", SHARD)
-    )
+def _later_than(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered rentals that are new or take precedence over their stored version."""
+    current = stored.select("rental_id", F.struct(*PRECEDENCE).alias("current"))
+    compared = delivered.join(current, "rental_id", "left")
+    return compared.where(F.isnull("current") | (F.struct(*PRECEDENCE) > F.col("current"))).drop("current")
 
 
 def _set_aside(rows: DataFrame, rejects: Table) -> None:

@@ -22,9 +22,13 @@ def merge_delivery(daily: DataFrame, delivered: DataFrame, merged: Table) -> Non
     The days that the delivery touches are merged afresh from all their per-file rows, instead of adding to
     stored totals. Delivering a file twice or in another order therefore changes nothing.
     """
+    merged.recover()
     with cached(delivered.select("start_date", F.year("start_date").alias(YEAR)).distinct()) as days:
         stored = in_partitions_of(merged.read(f"{MERGED_SCHEMA}, {YEAR} int"), days, YEAR)
         touched = broadcast_if_small(days.select("start_date"))
-        fresh = merge_rollups(daily.join(touched, "start_date", "left_semi"))
+        # A range reaches the scan, which then skips the files of other weeks.
+        first, last = days.agg(F.min("start_date"), F.max("start_date")).first()
+        nearby = daily.where(F.col("start_date").between(first, last))
+        fresh = merge_rollups(nearby.join(touched, "start_date", "left_semi"))
         kept = stored.join(touched, "start_date", "left_anti")
-        merged.replace_partitions(kept.unionByName(fresh.withColumn(YEAR, F.year("start_date"))), YEAR)
+        merged.rewrite(kept.unionByName(fresh.withColumn(YEAR, F.year("start_date"))), YEAR)

@@ -1,5 +1,9 @@
 """Streams of files, and the few things about paths that Spark's readers and writers cannot do."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -25,12 +29,28 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(located) or ())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and any parents that it lacks."""
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new folder with a unique name after ``prefix``. It is removed when the block succeeds, and only then."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    yield path
+    file_system.delete(located, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

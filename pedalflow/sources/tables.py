@@ -5,15 +5,16 @@ is what makes a repeated load harmless.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pedalflow.runtime import scratch_folder
-from pedalflow.sources.files import count_matches, is_file, make_folder
+from pedalflow.runtime import scratch_folder, session_settings, shared_folder
+from pedalflow.sources.files import count_matches, is_file, make_folder, matching_paths, own_folder
 
 LOAD_ID = "load_id"
 
@@ -43,7 +44,10 @@ class Table:
         return self._holds("[!_.]*")
 
     def read(self, schema: Schema | None = None) -> DataFrame:
-        """The stored rows. A schema selects its columns, and lets a table without data read as empty."""
+        """The stored rows, with every column that any load brought.
+
+        A schema selects its columns instead, and lets a table without data read as empty.
+        """
         if schema is None:
             return self._load().drop(LOAD_ID)
         schema = _parsed(schema)
@@ -55,35 +59,57 @@ class Table:
         """The rows of one load."""
         return self._partition_of(load_id).read()
 
-    def read_other_loads(self, schema: StructType, load_id: str) -> DataFrame:
+    def read_loads(self) -> DataFrame:
+        """The stored rows, each with its ``load_id``."""
+        return self._load(StructType([*self.read().schema, StructField(LOAD_ID, StringType())]))
+
+    def read_other_loads(self, schema: Schema, load_id: str) -> DataFrame:
         """The rows of all loads but one, so that a repeated load does not see its own first attempt."""
-        rows = self.read(StructType([*schema, StructField(LOAD_ID, StringType())]))
+        rows = self.read(StructType([*_parsed(schema), StructField(LOAD_ID, StringType())]))
         return rows.where(F.col(LOAD_ID) != load_id).drop(LOAD_ID)
 
     def append(self, rows: DataFrame, partition: str | None = None) -> None:
         """Add rows, creating the table if it is absent."""
-        if self._holds(f"{LOAD_ID}=*"):
+        self.recover()
+        if partition != LOAD_ID and self._holds(f"{LOAD_ID}=*"):
             raise ValueError(f"{self.path} grows by loads; rows appended beside them would not be read.")
         self._writer(rows, partition).save(self.path, mode="append")
 
     def append_load(self, rows: DataFrame, load_id: str, partition: str | None = None) -> DataFrame:
         """Add rows as one load, which replaces any earlier attempt at it, and return them as stored."""
+        self.recover()
         if self._holds("part-*"):
             raise ValueError(f"{self.path} holds rows outside any load, which a load would hide.")
         return self._partition_of(load_id).store(rows, partition)
 
+    def replace_loads(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Make ``rows`` the table's only load, which others can follow, and return them as stored."""
+        self.replace(rows.limit(0).withColumn(LOAD_ID, F.lit(_checked(load_id))), LOAD_ID)
+        return self.append_load(rows, load_id)
+
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
         """Make ``rows`` the whole content of the table. A mistyped path that holds other files is refused."""
-        if is_file(self.spark, self.path) or self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}"):
-            raise ValueError(f"{self.path} is not a table: it holds files that Spark did not write there.")
-        self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        self.recover()
+        self._overwrite(rows, partition)
 
-    def replace_partitions(self, rows: DataFrame, partition: str) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the files of all others alone.
+    def rewrite(self, rows: DataFrame, partition: str | None = None) -> None:
+        """Replace the table, or only the partitions that ``rows`` fall into, by rows that may come from it.
 
-        Spark swaps the folders after every task has succeeded, so ``rows`` may come from this table.
+        The rows are first written in full to a hidden folder beside the table. If the job is killed while it
+        copies them over the old ones, ``recover`` finishes from there, so no stored row is ever lost.
         """
-        self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        with own_folder(self.spark, self._staging_prefix()) as folder:
+            staged = Table(self.spark, f"{folder}/rows").store(rows)
+            with own_folder(self.spark, f"{folder}/ready-{partition or ''}"):
+                self._publish(staged, partition)
+
+    def recover(self) -> None:
+        """Finish a ``rewrite`` that was interrupted. A job must call this before it reads rows to rewrite."""
+        for marker in matching_paths(self.spark, f"{self._staging_prefix()}-*/ready-*"):
+            folder, _, name = marker.rpartition("/")
+            if not count_matches(self.spark, f"{folder}/done"):
+                self._publish(self.spark.read.parquet(f"{folder}/rows"), name.split("-")[1] or None)
+                make_folder(self.spark, f"{folder}/done")
 
     def store(self, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace the table and return it as read back."""
@@ -103,7 +129,23 @@ class Table:
         return self.child(f"{LOAD_ID}={_checked(load_id)}")
 
     def _load(self, schema: StructType | None = None) -> DataFrame:
-        return self.spark.read.load(self.path, self.format, schema, **self.options)
+        may_differ = schema is None and self._count(f"{LOAD_ID}=*") > 0
+        return self.spark.read.load(self.path, self.format, schema, **{"mergeSchema": may_differ, **self.options})
+
+    def _staging_prefix(self) -> str:
+        parent, slash, name = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}.{name}.staged"
+
+    def _publish(self, rows: DataFrame, partition: str | None) -> None:
+        if partition:
+            self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        else:
+            self._overwrite(rows, None)
+
+    def _overwrite(self, rows: DataFrame, partition: str | None) -> None:
+        if is_file(self.spark, self.path) or self._count("[!_.]*") > self._count("{part-*,[!_.]*=*}"):
+            raise ValueError(f"{self.path} is not a table: it holds files that Spark did not write there.")
+        self._writer(rows, partition).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def _writer(self, rows: DataFrame, partition: str | None) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -144,6 +186,12 @@ class CatalogTable:
         self.spark.catalog.refreshTable(self.name)
         return self.read_load(load_id)
 
+    def replace_loads(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Make ``rows`` the table's only load, which others can follow, and return them as stored."""
+        tagged = rows.withColumn(LOAD_ID, F.lit(_checked(load_id)))
+        tagged.write.saveAsTable(self.name, self.format, "overwrite", partitionBy=LOAD_ID, **self.options)
+        return self.read_load(load_id)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         rows.write.saveAsTable(self.name, self.format, "overwrite", **self.options)
@@ -178,6 +226,11 @@ class ConnectorTable:
             self._save(tagged, "append")
         return self.read_load(load_id)
 
+    def replace_loads(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Make ``rows`` the table's only load, which others can follow, and return them as stored."""
+        self.replace(rows.withColumn(LOAD_ID, F.lit(_checked(load_id))))
+        return self.read_load(load_id)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._save(rows, "overwrite")
@@ -192,6 +245,20 @@ class ConnectorTable:
 AnyTable = Table | CatalogTable | ConnectorTable
 
 
+@contextmanager
+def staged_copy(rows: DataFrame, flag: str | None = None) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into Parquet in the shared folder, for the actions of one block.
+
+    The two values of a boolean ``flag`` are kept apart, so that either kind of row can be read alone.
+    """
+    spark = rows.sparkSession
+    with own_folder(spark, f"{shared_folder(spark)}/staged") as folder:
+        # With a writer open for each value, tasks need not sort their rows.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3} if flag else {}):
+            rows.write.parquet(f"{folder}/rows", partitionBy=flag)
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _parsed(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, in_partitions_of
-from pedalflow.runtime import BROADCAST_LIMIT_BYTES, estimated_bytes
+from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding
 from pedalflow.schemas import RAW_TRIP_COLUMNS, text_schema
 from pedalflow.sources.tables import Table
 from pedalflow.streaming.runner import StreamRun
@@ -19,24 +18,16 @@ def start_distinct_records(
     """Append each raw record when it is first seen. Those without a rental id cannot be recognised and pass.
 
     A copy may come at any later time, so streaming state would have to hold every record ever seen. The
-    stored table serves as that memory instead: a batch is compared, exactly, with the shards it falls into.
+    stored table serves as that memory instead: a batch is compared, exactly, with the records of its rentals.
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
         identified = batch.where("rental_id IS NOT NULL")
         seen = records.read_other_loads(batch.schema, load_id).where("rental_id IS NOT NULL")
         if records.exists():
-            seen = _possible_copies(seen, identified)
+            seen = sharding.narrow(seen, identified)
         # Copies within the batch collapse before the comparison, which then has no hot key.
         fresh = identified.distinct().subtract(seen)
         records.append_load(fresh.union(batch.where("rental_id IS NULL")), load_id, SHARD)
 
     return run.start(sharding.assign(raw.select(*RAW_TRIP_COLUMNS), records), store)
-
-
-def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored shards that the batch falls into. A small batch picks its rentals out before any shuffle."""
-    shards = in_partitions_of(stored, batch, SHARD)
-    if estimated_bytes(batch) > BROADCAST_LIMIT_BYTES:
-        return shards
-    return shards.join(F.broadcast(batch.select("rental_id")), "rental_id", "left_semi")

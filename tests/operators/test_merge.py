@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from pedalflow.operators.merge import SHARD, Sharding, replace_groups, upsert
+from pedalflow.sources.tables import Table
 from tests.comparison import bag, values
 
 SCHEMA = "key string, amount int, part int"
@@ -19,6 +20,34 @@ def test_upsert_replaces_and_inserts_and_leaves_other_partitions_alone(rows, fol
     assert set(Path(folder.path, "part=1").iterdir()) == untouched
 
 
+def test_new_keys_leave_all_earlier_files_alone(rows, folder):
+    upsert(folder, rows(SCHEMA, ("a", 1, 0)), ["key"], "part")
+    earlier = set(Path(folder.path).glob("*/part-*"))
+    upsert(folder, rows(SCHEMA, ("b", 1, 0)), ["key"], "part")
+    assert earlier < set(Path(folder.path).glob("*/part-*"))
+
+
+def test_a_write_that_is_killed_while_it_swaps_folders_loses_no_row(spark, rows, folder):
+    class KilledTable(Table):
+        def _publish(self, rows, partition):
+            Table(spark, f"{self.path}/part=0").replace(rows.drop(partition).limit(0))
+            raise OSError("killed with the old rows gone and the new ones not yet in place")
+
+    upsert(folder, rows(SCHEMA, ("a", 1, 0), ("b", 1, 0), ("c", 1, 1)), ["key"], "part")
+    with pytest.raises(OSError, match="killed"):
+        upsert(KilledTable(spark, folder.path), rows(SCHEMA, ("a", 2, 0)), ["key"], "part")
+    assert bag(folder.read(SCHEMA)) == {("c", 1, 1): 1}
+    for change in [("a", 2, 0), ("b", 3, 0), ("d", 4, 1)]:
+        upsert(folder, rows(SCHEMA, change), ["key"], "part")
+    assert sorted(bag(folder.read(SCHEMA)).elements()) == [("a", 2, 0), ("b", 3, 0), ("c", 1, 1), ("d", 4, 1)]
+
+
+def test_a_table_is_narrowed_to_the_keys_of_a_delivery(spark, folder):
+    sharding = Sharding("key", 2, block_digits=3)
+    stored = sharding.assign(spark.range(5000).selectExpr("string(id) AS key"), folder)
+    assert sorted(values(sharding.narrow(stored, stored.where("key IN ('7', '4100')"))[["key"]])) == ["4100", "7"]
+
+
 def test_groups_are_added_replaced_and_emptied_in_one_call(rows, folder):
     folder.append(rows(SCHEMA, ("a", 1, 0), ("a", 1, 0), ("b", 1, 0), ("c", 1, 1)), "part")
     groups = rows("key string, part int", ("a", 0), ("c", 1), ("d", 2))

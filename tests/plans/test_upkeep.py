@@ -30,6 +30,15 @@ def test_an_earlier_extract_never_overwrites_a_correction(data, folder):
     assert bag(rejects.read(), *data.hires.columns) == bag(data.hires.where("rental_id IS NULL"))
 
 
+def test_new_and_unchanged_rentals_leave_all_earlier_files_alone(data, folder):
+    rentals, rejects = folder.child("rentals"), folder.child("rejects")
+    corrections.merge_rentals(data.hires.where("rental_id NOT LIKE '%3'"), rentals, rejects)
+    earlier = set(Path(rentals.path).glob("*/part-*"))
+    corrections.merge_rentals(data.hires, rentals, rejects)
+    assert earlier < set(Path(rentals.path).glob("*/part-*"))
+    assert_as_stated(rentals.read(corrections.RENTAL_SCHEMA), data, queries.upsert_trip_corrections)
+
+
 def test_partial_rollups_merge_in_any_order(data, folder):
     daily, merged = folder.child("daily").store(data.daily), folder.child("merged")
     history, newest = split_off_extract(daily, data.newest_extract)

@@ -66,3 +66,18 @@ def test_other_files_are_not_replaced(spark, rows, files, mistyped):
     with pytest.raises(ValueError, match="not a table"):
         Table(spark, str(files.folder / mistyped)).replace(rows(SCHEMA, ("a", 1)))
     assert (files.folder / "stations.csv").exists()
+
+
+def test_loads_can_follow_one_that_replaced_everything(rows, table):
+    table.replace(rows("name string", ["loose"]))
+    table.replace_loads(rows(SCHEMA, ("rebuilt", 1)), "rebuild")
+    table.append_load(rows(SCHEMA, ("later", 2)), "next")
+    assert bag(table.read()) == {("rebuilt", 1): 1, ("later", 2): 1}
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_column_that_a_later_load_brings_is_read(spark, rows, folder, file_format):
+    table = Table(spark, folder.path, file_format)
+    table.append_load(rows(SCHEMA, ("early", 1)), "007")
+    table.append_load(rows(f"{SCHEMA}, snow string", ("late", 2, "deep")), "008")
+    assert bag(table.read_loads()) == {("early", 1, None, "007"): 1, ("late", 2, "deep", "008"): 1}
