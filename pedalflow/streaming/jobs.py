@@ -38,7 +38,7 @@ def rolling_week_demand(data: Datasets, output: Table, run: StreamRun) -> Stream
 
 
 def bike_last_dock(data: Datasets, output: Table, run: StreamRun) -> StreamingQuery:
-    """Where each bike last docked and how much it has been ridden."""
+    """Where each bike last docked and how much it has been ridden; its row with the most rides is current."""
     return totals.start_last_dock(data.read_stream("hires"), output, run)
 
 

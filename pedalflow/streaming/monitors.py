@@ -9,7 +9,8 @@ from pedalflow.functions.parsing import readable_day
 from pedalflow.operators.rollup import raw_daily_totals
 from pedalflow.sources.notifications import finished_uploads
 from pedalflow.sources.tables import AnyTable, Table
-from pedalflow.streaming.runner import StreamRun
+from pedalflow.streaming.levels import add_batch, read_up_to
+from pedalflow.streaming.runner import StreamRun, batch_number
 
 LAG_SCHEMA = "lag_days int, trip_rows bigint, cumulative_share double"
 SCORES_SCHEMA = "ds date, y bigint, yhat double, error_pct double, running_smape double"
@@ -20,18 +21,17 @@ def start_arrival_lag(raw: DataFrame, events: DataFrame, lags: Table, run: Strea
 
     Either stream may be ahead, and an earlier announcement may still turn up, so joining the streams would
     keep every trip in state. Each batch is instead reduced to counts by file and day, which are kept beside
-    the checkpoint, and the distribution is rebuilt from those.
+    the checkpoint and compacted at intervals, and the distribution is rebuilt from those.
     """
     summaries = Table(raw.sparkSession, run.checkpoint).child("summaries")
     trips = raw.select("source_file", readable_day("start_date").alias("start_day"))
     announced = finished_uploads(events, prefix="").selectExpr("object_name AS source_file", "publish_time")
 
     def store(batch: DataFrame, load_id: str) -> None:
-        summary = batch.groupBy("source_file", "start_day").agg(
-            F.count("start_day").alias("trip_rows"), F.to_date(F.min("publish_time")).alias("announced")
-        )
-        summaries.append_load(summary, load_id)
-        lags.replace(_lag_distribution(summaries.read(summary.schema)))
+        is_trip, day = F.isnotnull("start_day").cast("int"), F.to_date("publish_time")
+        summary = _summarised(batch.withColumns({"trip_rows": is_trip, "announced": day}))
+        add_batch(summaries, summary, batch_number(load_id), _summarised)
+        lags.replace(_lag_distribution(read_up_to(summaries, summary.schema, batch_number(load_id))))
 
     return run.start(trips.unionByName(announced, allowMissingColumns=True), store)
 
@@ -54,6 +54,11 @@ def start_forecast_monitor(
     return run.start_stateful(totals.selectExpr("start_date AS ds", "hire_count AS y"), store, "complete")
 
 
+def _summarised(rows: DataFrame) -> DataFrame:
+    totals = F.sum("trip_rows").alias("trip_rows"), F.min("announced").alias("announced")
+    return rows.groupBy("source_file", "start_day").agg(*totals)
+
+
 def _lag_distribution(summaries: DataFrame) -> DataFrame:
     """Trips by days of lag, with the share reported by then. The window sees one row per distinct lag."""
     announcements = summaries.where("announced IS NOT NULL")

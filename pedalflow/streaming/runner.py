@@ -14,6 +14,11 @@ from pedalflow.sources.tables import Table
 Store = Callable[[DataFrame, str], object]
 
 
+def batch_number(load_id: str) -> int:
+    """The number, from 0, of the batch that a stream stores under this load id."""
+    return int(load_id.rpartition("-")[2])
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs.

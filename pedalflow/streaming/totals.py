@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pedalflow.operators.merge import SHARD, Sharding
 from pedalflow.operators.trips import enrich_trips, type_trips, where_readable
 from pedalflow.schemas import STATION
 from pedalflow.sources.tables import Table
-from pedalflow.streaming.runner import StreamRun
+from pedalflow.streaming.levels import add_batch
+from pedalflow.streaming.runner import StreamRun, batch_number
 
 DAILY_TOTALS_SCHEMA = "start_date date, hire_count bigint, total_duration bigint, station_count bigint"
 ROLLING_DEMAND_SCHEMA = (
@@ -18,7 +18,6 @@ LAST_DOCK_SCHEMA = (
     "bike_id string, station_id string, last_docked timestamp_ntz, rides bigint, total_duration bigint"
 )
 YEAR = "start_year"
-BY_BIKE = Sharding("bike_id", 4)
 
 
 def start_daily_totals(raw: DataFrame, stations: DataFrame, totals: Table, run: StreamRun) -> StreamingQuery:
@@ -52,10 +51,12 @@ def start_rolling_demand(raw: DataFrame, windows: Table, run: StreamRun, days: i
     return run.start_upserts(demand, windows, [*STATION, "window_start"], YEAR)
 
 
-def start_last_dock(
-    raw: DataFrame, bikes: Table, run: StreamRun, sharding: Sharding = BY_BIKE
-) -> StreamingQuery:
-    """Keep where and when each bike last docked, and its rides so far. An earlier ride never moves a bike."""
+def start_last_dock(raw: DataFrame, bikes: Table, run: StreamRun) -> StreamingQuery:
+    """Keep where and when each bike last docked, and its rides so far. An earlier ride never moves a bike.
+
+    A batch adds the new rows of the bikes that it changed, and rows that those supersede are compacted away
+    at intervals. ``current_docks`` reads the one current row of each bike.
+    """
     docked = where_readable(type_trips(raw.dropna(subset=["bike_id", "end_station_id"])), "end_date")
     last_dock = F.max(F.struct("end_date", "end_station_id"))
     current = docked.groupBy("bike_id").agg(
@@ -64,4 +65,18 @@ def start_last_dock(
         F.count("*").alias("rides"),
         F.sum("duration").alias("total_duration"),
     )
-    return run.start_upserts(sharding.assign(current, bikes), bikes, ["bike_id"], SHARD)
+
+    def store(changed: DataFrame, load_id: str) -> None:
+        add_batch(bikes, changed, batch_number(load_id), _latest_rows)
+
+    return run.start_stateful(current, store, "update")
+
+
+def current_docks(bikes: Table) -> DataFrame:
+    """The current row of each bike in a table that ``start_last_dock`` keeps."""
+    return _latest_rows(bikes.read(LAST_DOCK_SCHEMA))
+
+
+def _latest_rows(versions: DataFrame) -> DataFrame:
+    """Every change adds a ride, so a bike's latest row is the one with the most."""
+    return versions.groupBy("bike_id").agg(F.max_by(F.struct("*"), "rides").alias("latest")).select("latest.*")

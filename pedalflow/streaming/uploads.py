@@ -10,7 +10,7 @@ from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import UPLOAD, UPLOAD_SCHEMA
 from pedalflow.sources.archive import Archive
 from pedalflow.sources.notifications import finished_uploads, with_object_details
-from pedalflow.sources.tables import AnyTable, Table
+from pedalflow.sources.tables import Table, staged_copy
 from pedalflow.sources.uploads import WATCHED_PREFIX, has_required_headers, parse_uploads
 from pedalflow.streaming.runner import StreamRun
 
@@ -22,8 +22,8 @@ LOAD_LOG_SCHEMA = (
     f"{UPLOAD_SCHEMA}, status string, "
     "trip_rows bigint, daily_rows bigint, hire_count bigint, total_duration bigint"
 )
-# Stores number versions by the microsecond, so new uploads share a folder and older folders stay untouched.
-BY_VERSION = Sharding("object_version", 64, block_digits=13)
+# Where a store numbers versions by the microsecond, new uploads share a few folders and leave the rest alone.
+BY_VERSION = Sharding("object_version", 64, block_digits=13, spread_by=UPLOAD)
 
 
 def start_load_requests(
@@ -48,7 +48,7 @@ def start_upload_load(
     events: DataFrame,
     store: Archive,
     targets: Targets,
-    load_log: AnyTable,
+    load_log: Table,
     run: StreamRun,
     prefix: str = WATCHED_PREFIX,
 ) -> StreamingQuery:
@@ -57,37 +57,24 @@ def start_upload_load(
     An upload is 'loaded', 'rejected' for a bad header or 'absent' from the store; none of these stops the
     stream. Repeated messages load nothing twice, while a new version of a name is a new upload. Stations
     and weather are read anew for every batch.
-    """
-
-    def load(announced: DataFrame, load_id: str) -> None:
-        fetched = _fetch(store.read("hire_files"), announced)
-        stations, weather = store.read("stations"), store.read("weather")
-        trips, daily = targets.load(parse_uploads(fetched), stations, weather, load_id, per=UPLOAD)
-        load_log.append_load(_outcomes(announced, fetched, trips, daily), load_id)
-
-    return run.start_stateful(_newly_announced(finished_uploads(events, prefix)), load, "update")
-
 
-def _newly_announced(announcements: DataFrame) -> DataFrame:
-    """Each upload once, in the batch that first announces it.
-
-    Dropping duplicates would send every copy of a message to one task, whereas an aggregate combines them
-    before the shuffle. An upload is new as long as all its announcements have come in the same batch.
+    The log is the memory of what has been loaded, so the stream keeps no state. A batch writes it last and
+    ignores its own entries, so a replay loads the same uploads over its first attempt.
     """
-    return (
-        announcements.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*UPLOAD)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*UPLOAD)
-    )
-
 
-def _fetch(uploads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted uploads. Versions grow with time, so their range lets the scan skip all older files."""
-    least, greatest = wanted.agg(F.min("object_version"), F.max("object_version")).first()
-    candidates = uploads.where(F.col("object_version").between(least, greatest))
-    return candidates.join(broadcast_if_small(wanted), list(UPLOAD), "left_semi")
+    def load(messages: DataFrame, load_id: str) -> None:
+        least, greatest = messages.agg(F.min("object_version"), F.max("object_version")).first()
+        # Where versions grow with time, their range lets both scans skip all older files.
+        in_range = F.col("object_version").between(least, greatest)
+        logged = load_log.read_other_loads(UPLOAD_SCHEMA, load_id).where(in_range)
+        with staged_copy(messages.distinct().join(logged, list(UPLOAD), "left_anti")) as announced:
+            uploads = store.read("hire_files").where(in_range)
+            with staged_copy(uploads.join(broadcast_if_small(announced), list(UPLOAD), "left_semi")) as fetched:
+                stations, weather = store.read("stations"), store.read("weather")
+                trips, daily = targets.load(parse_uploads(fetched), stations, weather, load_id, per=UPLOAD)
+                load_log.append_load(_outcomes(announced, fetched, trips, daily), load_id)
+
+    return run.start(finished_uploads(events, prefix).select(*UPLOAD), load)
 
 
 def _outcomes(announced: DataFrame, fetched: DataFrame, trips: DataFrame, daily: DataFrame) -> DataFrame:

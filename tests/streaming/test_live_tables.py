@@ -108,8 +108,8 @@ def test_every_hire_lies_in_seven_windows(follow):
 
 
 def test_an_earlier_ride_adds_to_a_bike_but_does_not_move_it(follow):
-    bikes = stored(follow(jobs.bike_last_dock), totals.LAST_DOCK_SCHEMA)
-    assert bikes == [("bike", "2", datetime(2022, 1, 10, 8, 1), 7, 420)]
+    bikes = totals.current_docks(follow(jobs.bike_last_dock))
+    assert bag(bikes) == {("bike", "2", datetime(2022, 1, 10, 8, 1), 7, 420): 1}
 
 
 def test_copies_are_suppressed_but_corrections_and_rows_without_an_id_pass(follow):
@@ -141,3 +141,13 @@ def test_each_announced_upload_is_loaded_once_and_logged(follow):
         ("hires/b.csv", 1, "rejected", 0, 0, 0, 0),
     ]
     assert output.child("trips").read().count() == output.child("daily").read().count() == 1
+
+
+def test_a_byte_limit_defers_files_and_drops_none(spark, tmp_path, folder):
+    for delivery in (FIRST, SECOND):
+        archive = write_archive(tmp_path / "archive", **delivery)
+    data = Datasets(spark, archive, bytes_per_batch=1)
+    stream = jobs.bike_last_dock(data, folder, StreamRun(str(tmp_path / "checkpoint")))
+    stream.awaitTermination()
+    assert sorted(progress.numInputRows for progress in stream.recentProgress) == [3, 4]
+    assert totals.current_docks(folder).first().rides == 7
