@@ -56,6 +56,11 @@ def readable_duration(text: ColumnOrName) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), F.substring_index(text, ".", 1).try_cast("int"))
 
 
+def plain_id(text: ColumnOrName) -> Column:
+    """An id without what spreadsheets add to it: spaces, a decimal ``.0`` and leading zeros."""
+    return F.regexp_replace(F.trim(text), r"^0+|\.0\z", "")
+
+
 def _in_iso_order(text: Column) -> Column:
     """Put the year first. The text is cut as bytes, which Spark finds without counting characters."""
     raw, dash = text.cast("binary"), F.lit(b"-")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
-def split_incomplete(rows: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The rows that have every required field of ``schema``, and the rows that lack one."""
+def is_complete(schema: StructType) -> Column:
+    """Whether a row has every required field of ``schema``."""
     present = (F.isnotnull(field.name) for field in schema if not field.nullable)
-    is_complete = reduce(operator.and_, present, F.lit(True))
-    return rows.where(is_complete), rows.where(~is_complete)
+    return reduce(operator.and_, present, F.lit(True))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

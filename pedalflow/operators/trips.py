@@ -41,6 +41,14 @@ def locate_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return _in_trip_order(trips)
 
 
+def unlocated_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows, unchanged, that ``locate_trips`` drops."""
+    listings, matched = station_listings(stations), trips
+    for end in ENDS:
+        matched = join_stations(matched, f"{end}_station_id", listings.toDF("id", f"{end}_listings"), "left")
+    return matched.where("start_listings IS NULL OR end_listings IS NULL").select(*trips.columns)
+
+
 def enrich_trips(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """The rows of the trip table, followed by whatever other columns ``raw`` carries."""
     return locate_trips(type_trips(raw), stations)

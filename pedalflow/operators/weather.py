@@ -9,15 +9,18 @@ from pedalflow.runtime import broadcast_if_small
 READINGS = ("prcp", "tavg")
 
 
+def typed_weather(weather: DataFrame) -> DataFrame:
+    """The weather with its date as ``start_date`` and with ``prcp`` and ``tavg`` as floats. Others stay text."""
+    readings = {name: readable_number(name, "float") for name in READINGS}
+    return weather.withColumns({"start_date": readable_date("date"), **readings}).drop("date")
+
+
 def attach_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Add every weather column but the date to rows keyed by ``start_date``.
 
-    ``prcp`` and ``tavg`` become floats and the others stay text. A day without weather is dropped, and a
-    day that the weather file repeats is repeated.
+    A day without weather is dropped, and a day that the weather file repeats is repeated.
     """
-    readings = {name: readable_number(name, "float") for name in READINGS}
-    typed = weather.withColumns({"start_date": readable_date("date"), **readings}).drop("date")
-    return daily.join(broadcast_if_small(typed), "start_date")
+    return daily.join(broadcast_if_small(typed_weather(weather)), "start_date")
 
 
 def weather_by_day(weather: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 
 from pedalflow.functions.geo import plain_decimal
-from pedalflow.operators.conform import conform, split_incomplete
+from pedalflow.operators.conform import conform, is_complete
 from pedalflow.operators.trips import enrich_trips
 from pedalflow.schemas import BACKFILL_SCHEMA
 from pedalflow.sources.extracts import Extracts, read_stations
-from pedalflow.sources.tables import AnyTable
+from pedalflow.sources.tables import AnyTable, staged_copy
 
 
 def run_backfill(
@@ -17,10 +17,12 @@ def run_backfill(
 
     The declared schema keeps calendar days rather than times and requires a rental id; records without one
     replace the content of ``rejects``, as raw text. Coordinates are normalised as numbers.
+
+    The extracts are read once, into a staged copy, so a broken one fails the job before any table changes.
     """
     coordinates = {name: plain_decimal(name) for name in ("latitude", "longitude")}
     stations = read_stations(spark, station_file).withColumns(coordinates)
-    complete, incomplete = split_incomplete(extracts.read(spark), BACKFILL_SCHEMA)
-    # The rejects go first: that pass opens every file, so a broken one fails before the table is cleared.
-    rejects.replace(incomplete.hint("rebalance"))
-    trip_table.replace(conform(enrich_trips(complete, stations), BACKFILL_SCHEMA))
+    flagged = extracts.read(spark).withColumn("complete", is_complete(BACKFILL_SCHEMA))
+    with staged_copy(flagged, "complete") as raw:
+        rejects.replace(raw.where("NOT complete").drop("complete").hint("rebalance"))
+        trip_table.replace(conform(enrich_trips(raw.where("complete"), stations), BACKFILL_SCHEMA))

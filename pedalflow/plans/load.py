@@ -1,23 +1,33 @@
 """The regular load: append CSV extracts to the trip table and their rollups to the daily table."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.operators.rollup import PER_FILE, daily_rollup, daily_table_rows
-from pedalflow.operators.trips import enrich_trips
+from pedalflow.operators.trips import enrich_trips, unlocated_trips
 from pedalflow.sources.extracts import Extracts, read_stations, read_weather
-from pedalflow.sources.tables import AnyTable
+from pedalflow.sources.tables import AnyTable, staged_copy
+
+REBUILD_ID = "rebuild"
+
+# Puts rows into a table and returns them as stored.
+Write = Callable[[AnyTable, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Targets:
-    """The two tables that every kind of load fills, whether it is run by hand or triggered by an arrival."""
+    """The two tables that every kind of load fills, whether it is run by hand or triggered by an arrival.
+
+    If ``dropped`` is given, the raw rows with a null or unlisted station id are set aside there.
+    """
 
     trips: AnyTable
     daily: AnyTable
+    dropped: AnyTable | None = None
 
     def load(
         self,
@@ -33,9 +43,29 @@ class Targets:
         tables agree even if the inputs change meanwhile. Repeating a ``load_id`` replaces that load's rows,
         which completes a load that failed between its two writes.
         """
-        trips = self.trips.append_load(enrich_trips(raw, stations), load_id)
-        daily = daily_table_rows(daily_rollup(trips, per), weather, per)
-        return trips, self.daily.append_load(daily, load_id)
+
+        def append(table: AnyTable, rows: DataFrame) -> DataFrame:
+            return table.append_load(rows, load_id)
+
+        with staged_copy(raw) if self.dropped else nullcontext(raw) as parsed:
+            return self._fill(parsed, stations, weather, per, append)
+
+    def rebuild(self, raw: DataFrame, stations: DataFrame, weather: DataFrame) -> None:
+        """Replace all that the tables hold by one load of ``raw``, which is staged before any of them changes."""
+
+        def replace(table: AnyTable, rows: DataFrame) -> DataFrame:
+            return table.replace_loads(rows, REBUILD_ID)
+
+        with staged_copy(raw) as parsed:
+            self._fill(parsed, stations, weather, PER_FILE, replace)
+
+    def _fill(
+        self, raw: DataFrame, stations: DataFrame, weather: DataFrame, per: Sequence[str], write: Write
+    ) -> tuple[DataFrame, DataFrame]:
+        if self.dropped:
+            write(self.dropped, unlocated_trips(raw, stations).hint("rebalance"))
+        trips = write(self.trips, enrich_trips(raw, stations))
+        return trips, write(self.daily, daily_table_rows(daily_rollup(trips, per), weather, per))
 
 
 def run_load(
@@ -55,3 +85,14 @@ def run_load(
     load_id = load_id or uuid.uuid4().hex
     targets.load(extracts.read(spark), stations, weather, load_id)
     return load_id
+
+
+def run_rebuild(
+    spark: SparkSession, extracts: Extracts, station_file: str, weather_file: str, targets: Targets
+) -> None:
+    """Replace the live tables by a fresh load of a whole folder. Ordinary loads can go on appending to them.
+
+    Nothing that the tables held survives, so running twice, or again after an interruption, equals once.
+    """
+    stations, weather = read_stations(spark, station_file), read_weather(spark, weather_file)
+    targets.rebuild(extracts.read(spark), stations, weather)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pedalflow.operators.merge import Sharding
 from pedalflow.operators.rollup import daily_table_rows
 from pedalflow.operators.trips import split_off_extract, type_trips
-from pedalflow.plans import corrections, monthly, partials, reuploads
+from pedalflow.plans import corrections, monthly, partials, recovery, reuploads
 from pedalflow.plans.datasets import Datasets
+from pedalflow.plans.load import Targets
 from pedalflow.runtime import broadcast_if_small
 from pedalflow.schemas import UPLOAD
 from pedalflow.sources.tables import Table
@@ -90,3 +91,12 @@ def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("duration").alias("total_duration"),
         )
     )
+
+
+def dropped_trip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that a load drops for a miswritten station id and a repair wins back, with their raw ids."""
+    data, folder = Datasets(spark, data_dir), Table.scratch(spark, "recovery")
+    targets = Targets(*map(folder.child, ["trips", "daily", "dropped"]))
+    targets.load(data.hires, data.stations, data.weather, "archive")
+    recovered = recovery.recover_dropped(targets.dropped, data.stations, data.weather, targets, folder)
+    return recovered.drop("came_with")

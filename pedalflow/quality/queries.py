@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalflow.plans.datasets import Datasets
-from pedalflow.quality import calendar, stations, trips, uploads
+from pedalflow.quality import calendar, rebuilds, stations, trips, uploads
 from pedalflow.schemas import STATION
 from pedalflow.sources.tables import Table
 
@@ -82,3 +82,9 @@ def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
     stored_names = data.hires.select("source_file").union(data.hire_files.select("object_name"))
     return uploads.audit_announcements(data.upload_events, stored_names)
+
+
+def rebuild_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per loaded file, whether the store still has it and which trips a rebuild would lose for good."""
+    data = Datasets(spark, data_dir)
+    return rebuilds.rebuild_losses(data.hires, data.stations, data.upload_events)

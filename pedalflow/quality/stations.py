@@ -1,9 +1,9 @@
 """Disagreements between the station list and the stations that trips name."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.parsing import readable_day, readable_number, readable_time
+from pedalflow.functions.parsing import plain_id, readable_day, readable_number, readable_time
 from pedalflow.operators.trips import join_stations, station_listings
 from pedalflow.runtime import checkpointed
 
@@ -23,7 +23,7 @@ def unlisted_stations(hires: DataFrame, stations: DataFrame) -> DataFrame:
             F.max("start_day").alias("last_day"),
         )
     )
-    return unlisted.join(listed_ids.toDF("likely_id"), _repaired("station_id") == F.col("likely_id"), "left")
+    return unlisted.join(listed_ids.toDF("likely_id"), plain_id("station_id") == F.col("likely_id"), "left")
 
 
 def audit_station_list(hires: DataFrame, stations: DataFrame) -> DataFrame:
@@ -73,11 +73,6 @@ def name_history(hires: DataFrame) -> DataFrame:
     )
 
 
-def _repaired(station_id: str) -> Column:
-    """An id without what spreadsheets add to it: spaces, a decimal ``.0`` and leading zeros."""
-    return F.regexp_replace(F.trim(station_id), r"^0+|\.0\z", "")
-
-
 def _trip_ends(hires: DataFrame) -> DataFrame:
     """One row for each end of a raw trip that has a station id."""
     ends = """stack(2,

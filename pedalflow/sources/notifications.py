@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pedalflow.sources.uploads import WATCHED_PREFIX, is_watched
 
-# The event type that announces a finished upload.
+# The event types that announce a finished upload and the removal of one.
 UPLOAD_FINISHED = "OBJECT_FINALIZE"
+UPLOAD_DELETED = "OBJECT_DELETE"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,6 +25,14 @@ def finished_uploads(events: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFra
     )
 
 
+def object_states(events: DataFrame) -> DataFrame:
+    """Each announced ``object_name`` and whether its greatest version ``is_deleted``, in any order of messages."""
+    kind = F.col("attributes.event_type")
+    latest = F.max(F.struct("object_version", (kind == UPLOAD_DELETED).alias("is_deleted")))
+    objects = events.where(kind.isin(UPLOAD_FINISHED, UPLOAD_DELETED)).groupBy("attributes.object_id")
+    return objects.agg(latest["is_deleted"]).toDF("object_name", "is_deleted")
+
+
 def with_object_details(announcements: DataFrame) -> DataFrame:
     """Replace the JSON payload by ``size_bytes`` and ``content_type``, both null if it is malformed."""
     # Read as a one-element array, so that text after the object is an error instead of being ignored.

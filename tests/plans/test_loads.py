@@ -7,9 +7,10 @@ import pytest
 from pedalflow.operators.conform import conform
 from pedalflow.operators.rollup import merge_rollups
 from pedalflow.plans.backfill import run_backfill
-from pedalflow.plans.load import Targets, run_load
+from pedalflow.plans.load import Targets, run_load, run_rebuild
 from pedalflow.schemas import BACKFILL_SCHEMA, TRIP_COLUMNS
 from pedalflow.sources.extracts import Extracts
+from pedalflow.sources.tables import Table
 from tests.comparison import bag
 from tests.sample_files import DAILY_ROWS, FIRST_EXTRACT, LOADED_BIKES, SECOND_EXTRACT, STATIONS, WEATHER
 
@@ -62,6 +63,28 @@ def test_only_a_named_load_is_safe_to_repeat(files, load, targets, load_id, copi
     assert targets.trips.read().count() == targets.daily.read().count() == copies
 
 
+def test_a_new_weather_column_reaches_the_daily_table(files, load, targets):
+    load(files.add_extract("a.csv", SECOND_EXTRACT), "first")
+    files.write("weather.csv", "date,tavg,prcp,snow\n2021-12-30,1,2,deep\n")
+    load(files.add_extract("b.csv", SECOND_EXTRACT), "second")
+    assert bag(targets.daily.read(), "wind", "snow") == {("12.1", None): 1, (None, "deep"): 1}
+
+
+def test_an_interrupted_rebuild_is_finished_by_a_retry_and_loads_can_follow(spark, files, load, targets):
+    class UnreachableTable(Table):
+        def append_load(self, *_):
+            raise OSError("the store is unreachable")
+
+    load(files.write("stale.csv", SECOND_EXTRACT.replace("b10", "stale")))
+    inputs = Extracts(files.add_extract("a.csv", FIRST_EXTRACT)), files.stations, files.weather
+    with pytest.raises(OSError, match="unreachable"):
+        run_rebuild(spark, *inputs, Targets(targets.trips, UnreachableTable(spark, targets.daily.path)))
+    run_rebuild(spark, *inputs, targets)
+    load(files.write("later.csv", SECOND_EXTRACT))
+    assert bag(targets.trips.read(), "bike_id") == LOADED_BIKES
+    assert bag(targets.daily.read().drop("source_file")) == DAILY_ROWS
+
+
 def test_the_backfill_replaces_the_table_and_rejects_missing_ids(spark, files, folder, load, targets):
     load(files.write("earlier.csv", SECOND_EXTRACT))
     files.add_extract("a.csv", FIRST_EXTRACT)
