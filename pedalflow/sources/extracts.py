@@ -1,28 +1,26 @@
 """Headered CSV files: trip extracts, the station list and the weather. Every column is read as text."""
 
-import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from pedalflow.functions.csv_text import header_names
 from pedalflow.schemas import ARCHIVE_SCHEMAS, TRIP_HEADERS, text_schema
-from pedalflow.sources.files import is_file
+from pedalflow.sources.files import file_stream, is_file
+from pedalflow.sources.uploads import header_positions, missing_headers
 
 # Quotes are escaped by doubling. Without enforceSchema, a file whose header differs from the schema fails the
 # read instead of having its columns silently swapped. That check also trips over unnamed columns, so it is
 # left out where headers cannot differ.
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-log = logging.getLogger(__name__)
+NO_HEADER = "has no readable header"
 
 
 class MissingColumnsError(ValueError):
@@ -38,7 +36,7 @@ class Extracts:
         in_parts: Each extract is a folder ``source_file=<name>`` of files in the usual layout, which is how
             Spark exports an extract too large for one task. Otherwise each file is one, named by its URI.
         multiline: Allow line breaks inside quoted fields. Spark then cannot split a file between tasks.
-        mixed_layouts: Allow headers to differ from file to file, at the cost of a first pass over the files.
+        mixed_layouts: Let ``read`` bind each file by its own header, at the cost of a first pass over them.
     """
 
     path: str
@@ -52,28 +50,50 @@ class Extracts:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read all extracts. Columns are found by header name, ignoring case, order and extra columns."""
-        layouts = _files_by_header(spark, [self.path]) if self.mixed_layouts else [[self.path]]
-        return reduce(DataFrame.unionByName, (self._scan(spark, paths) for paths in layouts))
+        if self.mixed_layouts:
+            raw, lacking = self._read_by_header(spark, [self.path])
+            for uri, names in lacking.items():
+                if names:
+                    raise MissingColumnsError(f"The header of {uri} lacks {names}.")
+            return raw
+        schema = self._usual_schema() if self.in_parts else None
+        reader = spark.read.options(**self._options())
+        rows = reader.csv(self.path, schema, enforceSchema=is_file(spark, self.path))
+        _require_columns(rows, TRIP_HEADERS, self.path)
+        return self._raw_trips(rows)
 
-    def read_stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession) -> DataFrame:
         """Read extracts as they arrive. They must have the usual nine columns in the usual order."""
-        return self._raw_trips(self._watch(spark, files_per_batch).csv(self.path, self._usual_schema()))
-
-    def arriving_files(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """A stream with the ``uri`` of each new file, unopened, for ``read_usable`` to read by the batch."""
-        files = self._watch(spark, files_per_batch).load(self.path, "binaryFile", FILE_SCHEMA)
+        return self._raw_trips(file_stream(spark).options(**self._options()).csv(self.path, self._usual_schema()))
+
+    def arriving_files(
+        self, spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int | None
+    ) -> DataFrame:
+        """A stream with the ``uri`` of each new file that has any bytes, unopened, for ``read_files``."""
+        reader = file_stream(spark, files_per_batch, bytes_per_batch)
+        files = reader.load(self.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
         return files.selectExpr("_metadata.file_path AS uri")
 
-    def read_usable(self, files: DataFrame) -> DataFrame:
-        """Read a batch of ``arriving_files`` by their own headers. Unusable ones are logged and skipped."""
-        spark = files.sparkSession
+    def read_files(self, spark: SparkSession, uris: list[str]) -> tuple[DataFrame, dict[str, str]]:
+        """The records of the usable files, each bound by its own header, and why each other one is not."""
+        raw, lacking = self._read_by_header(spark, list(map(_glob_of, uris)))
+        headless = {uri: NO_HEADER for uri in uris if uri not in lacking}
+        return raw, headless | {uri: f"lacks {names}" for uri, names in lacking.items() if names}
+
+    def _read_by_header(self, spark: SparkSession, paths: list[str]) -> tuple[DataFrame, dict[str, str]]:
+        """One scan for each placing of the required columns, and the names that each headed file lacks."""
+        layouts, lacking = defaultdict(list), {}
+        for uri, positions, missing in _headers(spark, paths).toLocalIterator() if paths else ():
+            lacking[uri] = missing
+            if not missing:
+                layouts[tuple(positions)].append(_glob_of(uri))
         raw = spark.createDataFrame([], ARCHIVE_SCHEMAS["hires"]).limit(0)
-        for paths in _files_by_header(spark, [_glob_of(uri) for (uri,) in files.collect()]):
-            try:
-                raw = raw.unionByName(self._scan(spark, paths))
-            except MissingColumnsError as error:
-                log.error("Not loaded: %s. %s", ", ".join(paths), error)
-        return raw
+        for positions, files in layouts.items():
+            names = dict(zip(positions, TRIP_HEADERS))
+            schema = text_schema(*(names.get(place, f"unused_{place}") for place in range(1, max(names) + 1)))
+            rows = spark.read.options(**self._options()).csv(files, schema, enforceSchema=True)
+            raw = raw.unionByName(self._raw_trips(rows))
+        return raw, lacking
 
     def _options(self) -> dict:
         return {**CSV_OPTIONS, "multiLine": self.multiline, "recursiveFileLookup": not self.in_parts}
@@ -81,20 +101,6 @@ class Extracts:
     def _usual_schema(self) -> StructType:
         return text_schema(*TRIP_HEADERS, *(["source_file"] if self.in_parts else []))
 
-    def _scan(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        schema = self._usual_schema() if self.in_parts else None
-        has_one_header = self.mixed_layouts or is_file(spark, self.path)
-        rows = spark.read.options(**self._options()).csv(paths, schema, enforceSchema=has_one_header)
-        _require_columns(rows, TRIP_HEADERS, paths[0])
-        return self._raw_trips(rows)
-
-    def _watch(self, spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-        if self.in_parts and files_per_batch:
-            raise ValueError("files_per_batch would split an extract's parts between batches.")
-        # By default Spark skips a file whose modification time is a week behind the newest it has seen.
-        reader = spark.readStream.options(**self._options(), maxFileAge="36500d")
-        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
     def _raw_trips(self, rows: DataFrame) -> DataFrame:
         source = F.coalesce("source_file", F.lit("")) if self.in_parts else F.col("_metadata.file_path")
         return rows.select(*TRIP_HEADERS, source).toDF(*TRIP_HEADERS.values(), "source_file")
@@ -124,24 +130,20 @@ def _require_columns(rows: DataFrame, required: Iterable[str], path: str) -> Non
         raise MissingColumnsError(f"The header of {path} lacks {', '.join(missing)}; it has {rows.columns}.")
 
 
-def _files_by_header(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """The files' paths, grouped by header line. Only each file's first split is read.
+def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For each file with a readable header, where the required names are and which are missing.
 
-    One row per file is fetched, which is no more than the listing that Spark holds to plan any scan.
+    Only first splits are read. A row per file is no more than the listing that Spark holds to plan any scan.
     """
-    if not paths:
-        return []
-    headers = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    return (
+        spark.read.option("ignoreCorruptFiles", True)
+        .text(paths, recursiveFileLookup=True)
+        .where("_metadata.file_block_start = 0 AND value != ''")
         .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
         .groupBy("uri")
-        .agg(F.min_by("value", "position"))
+        .agg(header_names(F.min_by("value", "position")).alias("names"))
+        .select("uri", header_positions(F.col("names")), missing_headers(F.col("names")))
     )
-    files = defaultdict(list)
-    for uri, header in headers.toLocalIterator():
-        files[header].append(_glob_of(uri))
-    return list(files.values()) if len(files) > 1 else [paths]
 
 
 def _glob_of(uri: str) -> str:

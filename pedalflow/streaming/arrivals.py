@@ -1,11 +1,22 @@
 """Load trip files as they land in a watched folder."""
 
+import logging
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.plans.load import Targets
-from pedalflow.sources.extracts import Extracts, read_stations, read_weather
-from pedalflow.streaming.runner import StreamRun
+from pedalflow.sources.extracts import NO_HEADER, Extracts, read_stations, read_weather
+from pedalflow.sources.tables import Table
+from pedalflow.streaming.runner import StreamRun, batch_number
+
+OUTCOME_SCHEMA = "source_file string, status string, reason string"
+# The names of a batch's files are collected to plan its scans, so a batch always has a limit.
+FILES_PER_BATCH = 10_000
+
+log = logging.getLogger(__name__)
 
 
 def start_arrival_load(
@@ -16,20 +27,48 @@ def start_arrival_load(
     targets: Targets,
     run: StreamRun,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+    outcomes: Table | None = None,
 ) -> StreamingQuery:
     """Append each new file's trips and its daily rollup. Files that were loaded before a restart are skipped.
 
-    Stations and weather are read anew for every batch. If the job fails between its two writes, the restart
-    replays that batch over its first attempt, so neither table gains or loses a row.
+    Every file stands alone: it is bound by its own header, and an unusable one holds up no other. ``outcomes``,
+    by default a subfolder of the checkpoint, records each as 'loaded', or as 'rejected' with the reason.
+    Extracts in parts are Spark's own exports, so they are neither checked nor split between batches.
 
-    A file in an unusual layout stops the stream, unless ``watched`` allows mixed layouts. Each file is then
-    read by its own header, and one that lacks a required column is logged without holding up the others.
+    Stations and weather are read anew for every batch. If the job fails between its writes, the restart
+    replays that batch over its first attempt, so no table gains or loses a row.
     """
+    outcomes = outcomes or Table(spark, run.checkpoint).child("outcomes")
 
-    def store(raw: DataFrame, load_id: str) -> None:
+    def load(raw: DataFrame, load_id: str) -> None:
         targets.load(raw, read_stations(spark, station_file), read_weather(spark, weather_file), load_id)
 
-    if watched.mixed_layouts:
-        arrivals = watched.arriving_files(spark, files_per_batch)
-        return run.start(arrivals, lambda files, load_id: store(watched.read_usable(files), load_id))
-    return run.start(watched.read_stream(spark, files_per_batch), store)
+    def load_each(files: DataFrame, load_id: str) -> None:
+        uris = [uri for (uri,) in files.collect()]
+        raw, reasons = watched.read_files(spark, uris)
+        load(raw, load_id)
+        for uri, reason in reasons.items():
+            log.error("Not loaded: %s %s.", uri, reason)
+        columns = {"source_file": uris, "reason": [reasons.get(uri) for uri in uris]}
+        opened = spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+        known = opened.select("source_file").union(outcomes.read_other_loads("source_file string", load_id))
+        empty = _listed_files(spark, run, load_id).subtract(known).withColumn("reason", F.lit(NO_HEADER))
+        status = F.when(F.isnull("reason"), "loaded").otherwise("rejected").alias("status")
+        outcomes.append_load(opened.union(empty).select("source_file", status, "reason").repartition(1), load_id)
+
+    if watched.in_parts:
+        if files_per_batch or bytes_per_batch:
+            raise ValueError("A limit per batch would split an extract's parts between batches.")
+        return run.start(watched.read_stream(spark), load)
+    if not bytes_per_batch:
+        files_per_batch = files_per_batch or FILES_PER_BATCH
+    return run.start(watched.arriving_files(spark, files_per_batch, bytes_per_batch), load_each)
+
+
+def _listed_files(spark: SparkSession, run: StreamRun, load_id: str) -> DataFrame:
+    """A batch's files as its checkpoint lists them, which is the only trace of those without a single byte."""
+    batch = batch_number(load_id)
+    listing = f"{run.checkpoint}/sources/0/{{{batch},{batch}.compact}}"
+    entries = spark.read.json(listing, "path string, batchId bigint").where(F.col("batchId") == batch)
+    return entries.select(F.regexp_replace("path", "^(\\w+):///", "$1:/").alias("source_file"))

@@ -59,16 +59,25 @@ def test_a_failure_between_the_two_writes_is_made_good(spark, files, start, targ
     assert_both_extracts_loaded_once(targets)
 
 
-def test_mixed_layouts_load_by_header_and_a_foreign_file_holds_up_nothing(files, start, targets, caplog):
-    files.add_extract("empty.csv", "")
-    start(mixed_layouts=True).awaitTermination()
-    files.add_extract("stations.csv", STATIONS)
-    start(mixed_layouts=True).awaitTermination()
+def test_files_load_by_their_own_header_and_a_foreign_one_holds_up_nothing(files, folder, start, targets, caplog):
+    files.add_extract("no bytes.csv", "")
+    start().awaitTermination()
     reordered = SECOND_EXTRACT.replace("Duration,Bike Id", "BIKE ID,Duration").replace("240,b10", "b10,240")
     files.add_extract("b [copy].csv", reordered)
     files.add_extract("a.csv", FIRST_EXTRACT)
-    start(mixed_layouts=True).awaitTermination()
+    files.add_extract("stations.csv", STATIONS)
+    files.add_extract("broken.csv.gz", "made up: not compressed at all")
+    for _ in range(2):
+        start().awaitTermination()
     assert_both_extracts_loaded_once(targets)
+    outcomes = folder.child("checkpoint/outcomes").read()
+    assert bag(outcomes.selectExpr("substring_index(source_file, '/', -1)", "status", "left(reason, 15)")) == {
+        ("a.csv", "loaded", None): 1,
+        ("b%20%5Bcopy%5D.csv", "loaded", None): 1,
+        ("stations.csv", "rejected", "lacks Rental Id"): 1,
+        ("no%20bytes.csv", "rejected", "has no readable"): 1,
+        ("broken.csv.gz", "rejected", "has no readable"): 1,
+    }
     assert "hires/stations.csv lacks Rental Id" in caplog.text
 
 
