@@ -6,6 +6,7 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pedalflow.forecasting import city
 from pedalflow.forecasting.planning import forecast_next
 from pedalflow.forecasting.refresh import refresh_models
 from pedalflow.forecasting.study import Backtest, series_from_daily, study_daily_table
@@ -13,14 +14,14 @@ from pedalflow.operators.holidays import england_holidays
 from pedalflow.operators.merge import BY_RENTAL, Sharding
 from pedalflow.operators.trips import enrich_trips
 from pedalflow.operators.weather import weather_by_day
-from pedalflow.plans import corrections, monthly, partials, reuploads
+from pedalflow.plans import corrections, monthly, partials, recovery, restatement, reuploads
 from pedalflow.plans.backfill import run_backfill
 from pedalflow.plans.datasets import Datasets
-from pedalflow.plans.load import Targets, run_load
+from pedalflow.plans.load import Targets, run_load, run_rebuild
 from pedalflow.registry import QUERIES, STREAMS
 from pedalflow.schemas import STATION
 from pedalflow.sources.extracts import Extracts, read_stations, read_weather
-from pedalflow.sources.tables import AnyTable, CatalogTable, ConnectorTable, Table
+from pedalflow.sources.tables import AnyTable, CatalogTable, ConnectorTable, Table, staged_copy
 from pedalflow.sources.uploads import is_watched
 from pedalflow.streaming.arrivals import start_arrival_load
 from pedalflow.streaming.runner import StreamRun
@@ -35,15 +36,36 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Load each extract as it lands in a folder."""
+    """Load each extract as it lands in a folder, by its own header, and pass over unusable ones."""
     watched, run = _extracts(args), StreamRun(args.checkpoint, args.interval)
+    limits = args.files_per_batch, args.bytes_per_batch
+    outcomes = Table(spark, args.outcomes, args.format) if args.outcomes else None
     start_arrival_load(
-        spark, watched, args.stations, args.weather, _targets(spark, args), run, args.files_per_batch
+        spark, watched, args.stations, args.weather, _targets(spark, args), run, *limits, outcomes
     ).awaitTermination()
 
 
+def rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace the trip table and the daily table from a folder of extracts, so that loads can follow."""
+    run_rebuild(spark, _extracts(args), args.stations, args.weather, _targets(spark, args))
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Add the dropped trips whose station ids can be repaired to both tables."""
+    stations, weather = read_stations(spark, args.stations), read_weather(spark, args.weather)
+    dropped = Table(spark, args.dropped_rows, args.format)
+    trips = recovery.recover_dropped(dropped, stations, weather, _targets(spark, args), _output(spark, args))
+    print(f"{trips.count()} trips have been recovered so far.")
+
+
+def catch_up_weather(spark: SparkSession, args: Namespace) -> None:
+    """Add and restate the days of the daily table whose weather has changed."""
+    actions = restatement.catch_up_weather(_targets(spark, args), read_weather(spark, args.weather))
+    actions.groupBy("action").count().show()
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the trip table from a whole folder of extracts."""
+    """Replace a trip table of calendar days, under a declared schema, from a whole folder of extracts."""
     trips, rejects = (_table(spark, target, args.format) for target in (args.trip_table, args.rejects))
     run_backfill(spark, _extracts(args), args.stations, trips, rejects)
 
@@ -97,6 +119,19 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     _deliver(forecast_next(models, *_weather_and_holidays(spark, args), STATION, args.horizon), args)
 
 
+def train_city(spark: SparkSession, args: Namespace) -> None:
+    """Fit the one city-wide model on the daily table up to a cutoff, and store it."""
+    daily = _table(spark, args.daily_table, args.format).read()
+    with staged_copy(series_from_daily(daily, *_weather_and_holidays(spark, args), keys=())) as series:
+        city.train_city_model(series, args.cutoff, Table(spark, args.models, args.format))
+
+
+def predict_city(spark: SparkSession, args: Namespace) -> None:
+    """Predict the city-wide model's training days and a horizon after them."""
+    model = Table(spark, args.models, args.format)
+    _deliver(city.predict_city(model, *_weather_and_holidays(spark, args), args.horizon), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report or study on an archive."""
     _deliver(QUERIES[args.name](spark, args.archive), args)
@@ -105,11 +140,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow an archive and keep a named live table up to date."""
     run = StreamRun(args.checkpoint, args.interval)
-    STREAMS[args.name](Datasets(spark, args.archive), _output(spark, args), run).awaitTermination()
+    data = Datasets(spark, args.archive, bytes_per_batch=args.bytes_per_batch)
+    STREAMS[args.name](data, _output(spark, args), run).awaitTermination()
 
 
 def _extracts(args: Namespace) -> Extracts:
-    return Extracts(args.input, multiline=args.multiline, mixed_layouts=args.mixed_layouts)
+    return Extracts(args.input, args.in_parts, args.multiline, args.mixed_layouts)
 
 
 def _weather_and_holidays(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -128,7 +164,8 @@ def _table(spark: SparkSession, target: str, table_format: str) -> AnyTable:
 
 
 def _targets(spark: SparkSession, args: Namespace) -> Targets:
-    return Targets(_table(spark, args.trip_table, args.format), _table(spark, args.daily_table, args.format))
+    trips, daily = (_table(spark, target, args.format) for target in (args.trip_table, args.daily_table))
+    return Targets(trips, daily, Table(spark, args.keep_dropped, args.format) if args.keep_dropped else None)
 
 
 def _output(spark: SparkSession, args: Namespace) -> Table:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.forecasting import additive, backtests, baselines, duration, effects, frames, planning, pooled
 from pedalflow.forecasting.additive import INTERVAL
+from pedalflow.forecasting.city import predict_city, train_city_model
 from pedalflow.forecasting.refresh import refresh_models
 from pedalflow.forecasting.spec import CUTOFF, HORIZON, ModelSpec
 from pedalflow.forecasting.study import Backtest, Study, run_backtest, run_study
@@ -76,6 +77,14 @@ def city_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _city_study(Datasets(spark, data_dir)).forecast.drop("y_mean")
 
 
+def city_model_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored city-wide forecast of the training days and the horizon, made from the stored model alone."""
+    data, folder = Datasets(spark, data_dir), Table.scratch(spark, "city-model")
+    train_city_model(folder.child("series").store(data.series()), CUTOFF, folder.child("model"))
+    forecast = predict_city(folder.child("model"), data.weather_days, data.bank_holidays, HORIZON)
+    return folder.child("forecast").store(forecast)
+
+
 def station_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's holdout accuracy against that of predicting its training mean."""
     data, folder = Datasets(spark, data_dir), Table.scratch(spark, "station-backtest")

@@ -67,6 +67,13 @@ def test_the_city_chart_shows_the_same_forecast(result):
     np.testing.assert_allclose(chart[chart.is_future].yhat, backtest.yhat)
 
 
+def test_the_stored_city_model_predicts_its_history_and_the_same_horizon(result):
+    stored = result("city_model_train_predict").sort_values("ds", ignore_index=True)
+    chart = result("city_forecast_components").sort_values("ds", ignore_index=True)
+    pd.testing.assert_frame_equal(stored, chart[stored.columns])
+    assert stored.is_future.sum() == HORIZON
+
+
 def test_models_describe_their_training_rows_and_find_the_weather_effects(models, series):
     long_enough = series[series.ds < CUTOFF].groupby(STATION).filter(lambda rows: len(rows) >= 2)
     training = long_enough.groupby(STATION)

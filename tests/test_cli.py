@@ -55,6 +55,23 @@ def test_load_train_and_predict(files, inputs, folder):
     ]
 
 
+def test_rebuild_repair_and_then_train_and_predict_the_city(files, inputs, folder):
+    trips, daily, dropped, model, plan = map(folder.child, ["trips", "daily", "dropped", "model", "plan"])
+    tables = {"weather": files.weather, "trip_table": trips.path, "daily_table": daily.path}
+    run("rebuild", **inputs, **tables, keep_dropped=dropped.path)
+    run("recover", dropped_rows=dropped.path, stations=files.stations, **tables, output=folder.path)
+    files.write("weather.csv", WEATHER + "2022-01-01,3,0,1\n")
+    run("catch-up-weather", **tables)
+    assert bag(daily.read().groupBy("start_date").sum("hire_count")) == {
+        (date(2021, 12, 30), 5): 1,
+        (date(2021, 12, 31), 1): 1,
+        (date(2022, 1, 1), 1): 1,
+    }
+    run("train-city", daily_table=daily.path, weather=files.weather, models=model.path)
+    run("predict-city", models=model.path, weather=files.weather, horizon="3", save=plan.path)
+    assert bag(plan.read(), "is_future") == {(False,): 2, (True,): 3}
+
+
 def test_merge_the_daily_table_after_each_load(files, inputs, folder, capsys):
     trips, daily, merged = map(folder.child, ["trips", "daily", "merged"])
     tables = {"weather": files.weather, "trip_table": trips.path, "daily_table": daily.path}
