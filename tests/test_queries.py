@@ -2,45 +2,57 @@
 
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
 
 from pedalflow.registry import QUERIES
 from pedalflow.sql_checks import check_sql, sql_file
 from tests.comparison import assert_same_table, run_sql
+from tests.executed_plans import UNSCALABLE_OPERATORS, executed_operators
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_file(query).exists()]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def runs(request, spark) -> dict[tuple[str, str], Future]:
-    """The queries that the selected tests need, run several at a time because each leaves most cores idle."""
+class Runs(NamedTuple):
+    """The result of each query and archive, and the operators that each query ran on the odd archive."""
+
+    results: dict[tuple[str, str], Future]
+    operators: dict[str, set[str]]
 
-    def run(name: str, data_dir: str) -> tuple[DataFrame, pa.Table]:
-        rows = QUERIES[name](spark, data_dir)
-        return rows, rows.toArrow()
 
+@pytest.fixture(scope="module")
+def runs(request, spark, tmp_path_factory) -> Runs:
+    """The queries that the selected tests need, run several at a time because each leaves most cores idle."""
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     cases = {(case["name"], case["archive"]): request.getfixturevalue(case["archive"]) for case in selected}
-    with ThreadPoolExecutor(4) as pool:
-        return {(name, archive): pool.submit(run, name, folder) for (name, archive), folder in cases.items()}
+
+    def run(name: str, archive: str) -> pa.Table:
+        spark.sparkContext.setJobDescription(name)
+        return QUERIES[name](spark, cases[name, archive]).toArrow()
+
+    def run_on(*archives: str) -> dict[tuple[str, str], Future]:
+        with ThreadPoolExecutor(4) as pool:
+            return {case: pool.submit(run, *case) for case in cases if case[1] in archives}
+
+    with executed_operators(spark, tmp_path_factory.mktemp("events")) as operators:
+        on_odd = run_on("odd_archive")
+    return Runs(on_odd | run_on("small_archive", "empty_archive"), operators)
 
 
 @pytest.mark.parametrize("archive", ["small_archive", "odd_archive", "empty_archive"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(runs, request, name, archive):
-    _, table = runs[name, archive].result()
+    table = runs.results[name, archive].result()
     assert_same_table(table, run_sql(request.getfixturevalue(archive), check_sql(QUERIES[name])))
 
 
 @pytest.mark.parametrize("archive", ["odd_archive"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_estimates_stay_finite_on_flawed_input(runs, name, archive):
-    _, table = runs[name, archive].result()
+    table = runs.results[name, archive].result()
     cells = (value for column in table.columns for value in column.to_pylist())
     assert all(math.isfinite(value) for value in cells if isinstance(value, float))
 
@@ -48,14 +60,17 @@ def test_estimates_stay_finite_on_flawed_input(runs, name, archive):
 @pytest.mark.parametrize("archive", ["empty_archive"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_nothing_is_estimated_from_nothing(runs, name, archive):
-    _, table = runs[name, archive].result()
+    table = runs.results[name, archive].result()
     assert table.num_rows == 0
 
 
 @pytest.mark.parametrize("archive", ["odd_archive"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_result_comes_from_a_cross_join_or_row_by_row_python(runs, capsys, name, archive):
-    rows, _ = runs[name, archive].result()
-    rows.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_no_step_of_a_query_is_a_cross_join_or_row_by_row_python(runs, name, archive):
+    assert any(operator.startswith("Scan parquet") for operator in runs.operators[name])
+    assert not runs.operators[name] & UNSCALABLE_OPERATORS
+
+
+@pytest.mark.parametrize("name, archive", [("city_demand_series", "odd_archive")])
+def test_the_steps_before_a_stored_result_are_seen(runs, name, archive):
+    assert {"WriteFiles", "BroadcastHashJoin"} <= runs.operators[name]

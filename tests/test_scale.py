@@ -68,12 +68,18 @@ def test_a_crowded_bike_id_gives_the_same_moves_when_cut_into_slices(spark, odd_
     assert_same_table(relocations(data.hires, data.stations, crowded_rows).toArrow(), expected)
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
-    assert runtime.scratch_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir", ""))
-
-
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path_factory):
+    shared = tmp_path_factory.getbasetemp() / "shared"
+    assert runtime.scratch_folder(spark, "test").startswith(f"{shared}/test-")
+    before = set(shared.glob("*/rdd-*"))
+    kept = runtime.checkpointed(spark.range(3))
+    assert set(shared.glob("*/rdd-*")) - before
+    assert kept.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
