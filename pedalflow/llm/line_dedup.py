@@ -21,6 +21,7 @@ from pedalflow.llm.staging import broadcast_if_few, bucket_count, staged
 from pedalflow.llm.tiles import covering_tiles, disjoint_tiles
 
 THRESHOLD = 0.8
+BLANK = rf"\A(?:{WHITE_SPACE})?\z"
 TILE_ENTRIES = 400_000
 FIRST_CANDIDATES = 4
 CANDIDATE_GROWTH = 32
@@ -61,9 +62,19 @@ def remove_duplicate_lines(
     return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def drop_duplicate_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Like ``remove_duplicate_lines``, but adding no columns and without the documents that lose all words."""
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.col("n_chars"))
+    is_emptied = (F.size("removed_lines") > 0) & F.col("text").rlike(BLANK)
+    # A filter would be pushed below the cleaning and repeat it, so the generator drops the rows instead.
+    return remove_duplicate_lines(packed, threshold).select(F.inline(F.when(~is_emptied, F.array(row))))
+
+
 def _cleaned(lines: Column, surviving: Column) -> Column:
     numbers = F.transform(lines, lambda _, number: number)
-    is_blank = f"\\A(?:{WHITE_SPACE})?\\z"
 
     def without(removed: Column) -> Column:
         text = F.array_join(F.transform(F.array_except(numbers, removed), lambda kept: lines[kept]), "\n")
@@ -73,7 +84,7 @@ def _cleaned(lines: Column, surviving: Column) -> Column:
             removed.alias("removed_lines"),
         )
 
-    return let(F.filter(F.array_except(numbers, surviving), lambda gone: ~lines[gone].rlike(is_blank)), without)
+    return let(F.filter(F.array_except(numbers, surviving), lambda gone: ~lines[gone].rlike(BLANK)), without)
 
 
 def _lines_with_earlier_match(docs: DataFrame, sets: DataFrame, threshold: Fraction, side: int) -> DataFrame:
