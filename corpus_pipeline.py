@@ -5,10 +5,9 @@ return the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pedalflow.llm.language_id import keep_identified, train_language_model
-from pedalflow.llm.line_dedup import remove_duplicate_lines
+from pedalflow.llm.line_dedup import drop_duplicate_lines
 from pedalflow.llm.mixing import mix_corpus
 from pedalflow.llm.recipe import MIXTURE, content_classifier, packing_manifest, read_table
 from pedalflow.llm.simhash import drop_near_duplicates
@@ -22,8 +21,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat or nearly repeat an earlier one, and the documents that had no others."""
-    is_emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return remove_duplicate_lines(docs).where(~is_emptied).select(*docs.columns)
+    return drop_duplicate_lines(docs)
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
