@@ -23,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared", numbered=False)),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
