@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.columns import let, text_or_empty
 
-AFTER_SENTENCE = r"(?<=[.!?] )"
+AFTER_SENTENCE = r"(?<=[.!?] )(?!\z)"
 # One hexadecimal hash in eight sorts before this one, which is the mean length of a section in paragraphs.
 SECTION_END = "2"
 

@@ -19,7 +19,8 @@ def root(text: str) -> str:
 
     sections = [[]]
     for line in text.split("\n"):
-        sections[-1].append(digest("paragraph", [digest("sentence", [s]) for s in re.split("(?<=[.!?] )", line)]))
+        sentences = re.split("(?<=[.!?] )(?=.)", line)
+        sections[-1].append(digest("paragraph", [digest("sentence", [text]) for text in sentences]))
         if not line or sections[-1][-1][0] in "01":
             sections.append([])
     return digest("root", [digest("section", section) for section in sections if section])
