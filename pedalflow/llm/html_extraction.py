@@ -2,11 +2,12 @@
 
 Articles have much text per tag and menus little. Each line's ratio is smoothed with its neighbours', and the
 smoothed values are clustered into a sparse and a dense class. The dense lines then pick the content region,
-whose edges are moved out to those of the enclosing element so that a short first or last paragraph stays.
-Text in links, and in elements that the page marks as menus, adverts, comments and the like, counts as none.
+whose edges are moved out over blocks of the same kind so that a short first or last paragraph stays. Text in
+links, and in elements that the page marks as menus, adverts, comments and the like, counts as none.
 """
 
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ from pedalflow.llm.html_lines import Element, Line, parse_lines
 
 SMOOTHING_LINES = 1.0
 # Elements that structure a text from within, and so never delimit a region.
-TEXT_STRUCTURE = frozenset(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody tfoot thead tr "
-    "ul".split()
-)
-# Dense text counts this many times if the page declares it to be part of an article.
+TEXT_STRUCTURE = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# Elements without a class that pages use for anything, so that being alike says nothing about them.
+PLAIN_KINDS = (("div", None), ("td", None))
+# Dense text counts this many times if the page declares it part of an article, or if it follows the headline.
 ARTICLE_WEIGHT = 5
+HEADLINE_WEIGHT = 4
 # A like element beside the region continues it if it has this share of the region's dense text.
 CONTINUATION_SHARE = 0.2
 # A line with more than this share of its characters in links is navigation.
@@ -40,8 +41,8 @@ def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataF
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:
-        raw = htmls.fill_null("").cast(pa.large_binary())
-        return pa.array((main_text(html.as_py().decode(errors="replace"), sigma) for html in raw), pa.string())
+        decoded = (raw.as_py().decode(errors="replace") for raw in htmls.fill_null("").cast(pa.binary()))
+        return pa.array([main_text(html, sigma) for html in decoded], pa.string())
 
     return pages.withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -56,8 +57,8 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     levels = np.log1p(ratios)
     smoothed = gaussian_smoothing(levels, sigma)
     is_dense = (ratios > 0) & (np.maximum(levels, smoothed) >= cluster_threshold(smoothed))
-    regions = _content_regions(lines, elements, is_dense)
-    return " ".join(lines[number].text for region in regions for number in region if ratios[number])
+    is_content = _Regions(lines, elements, ratios > 0, is_dense).content()
+    return " ".join(line.text for line in compress(lines, is_content))
 
 
 def gaussian_smoothing(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -81,14 +82,15 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
-    """The marked elements and all inside them, except wrappers that hold the headline and most of the text."""
+    """The marked elements and all inside them, except those that wrap the article and most of the text."""
     chars = offsets_of([len(line.text) for line in lines])
-    headlines = offsets_of([line.element.tag == "h1" for line in lines])
+    first_article = next((each.start for each in elements if each.is_article and each.lines), None)
+    openings = offsets_of([line.element.tag == "h1" or n == first_article for n, line in enumerate(lines)])
 
     def is_wrapper(element: Element) -> bool:
-        has_headline = headlines[element.stop] > headlines[element.start]
+        has_opening = openings[element.stop] > openings[element.start]
         has_most_text = 2 * (chars[element.stop] - chars[element.start]) > chars[-1]
-        return has_headline and has_most_text and element.tag not in ("aside", "footer", "header", "nav")
+        return has_opening and has_most_text and element.tag not in ("aside", "footer", "header", "nav")
 
     furniture = set()
     for element in elements:
@@ -108,29 +110,81 @@ def _tag_ratios(lines: list[Line], furniture: set[Element]) -> np.ndarray:
     return np.array([ratio(line) for line in lines])
 
 
-def _content_regions(lines: list[Line], elements: list[Element], is_dense: np.ndarray) -> list[range]:
-    """The lines of the element with the most dense text, widened to its article or to its continuations."""
-    dense_chars = is_dense * np.array([len(line.text) for line in lines])
-    article_of, container_of = {None: None}, {}
-    for element in elements:
-        article_of[element] = element if element.is_article else article_of[element.parent]
-        is_paragraph = element.stop - element.start == 1 and element.parent and not element.is_article
-        is_inner = is_paragraph or element.tag in TEXT_STRUCTURE
-        container_of[element] = container_of[element.parent] if is_inner else element
-    votes = Counter()
-    for line, chars in zip(lines, dense_chars.tolist()):
-        votes[container_of[line.element]] += chars * (ARTICLE_WEIGHT if article_of[line.element] else 1)
-    core = max(votes, key=votes.get)
-    if (article := article_of[core]) and article.tag == "article":
-        return [range(article.start, article.stop)]
-
-    def continues(element: Element) -> bool:
-        is_alike = element.parent is core.parent and element.kind == core.kind
-        least = 1 if core.tag == "section" else CONTINUATION_SHARE * votes[core]
-        # Plain divisions are all alike, so their likeness says nothing.
-        return is_alike and core.kind not in (("div", None), ("td", None)) and votes[element] >= least
-
-    regions = [range(part.start, part.stop) for part in elements if part is core or continues(part)]
-    before = regions[0].start - 1
-    has_headline_before = before >= 0 and lines[before].element.tag == "h1"
-    return [range(before, before + 1), *regions] if has_headline_before else regions
+class _Regions:
+    """Grows the dense lines of one page into its content."""
+
+    def __init__(
+        self, lines: list[Line], elements: list[Element], has_text: np.ndarray, is_dense: np.ndarray
+    ) -> None:
+        self._lines, self._has_text = lines, has_text
+        self._dense_chars = is_dense * np.array([len(line.text) for line in lines])
+        self._dense_before = offsets_of(self._dense_chars).tolist()
+        headlines = (n for n, line in enumerate(lines) if line.element.tag == "h1" and has_text[n])
+        self._headline = next(headlines, len(lines))
+        self._article_of, self._container_of = {None: None}, {}
+        for element in elements:
+            self._article_of[element] = element if element.is_article else self._article_of[element.parent]
+            is_paragraph = len(element.lines) == 1 and element.parent and not element.is_article
+            is_inner = is_paragraph or element.tag in TEXT_STRUCTURE
+            self._container_of[element] = self._container_of[element.parent] if is_inner else element
+
+    def content(self) -> np.ndarray:
+        """Which lines belong to the article around the core, or else to the core and its continuations."""
+        core, chosen = self._core(), np.zeros(len(self._lines), bool)
+        if (article := self._article_of[core]) and article.tag == "article":
+            chosen[article.start : article.stop] = True
+        else:
+            for part in self._continuations(core):
+                chosen[self._text_flow(part)] = True
+            if self._headline == np.flatnonzero(self._has_text[: chosen.argmax()]).max(initial=-1):
+                chosen[self._headline] = True
+        for insert in self._inserts(core):
+            chosen[insert.start] = False
+        return chosen & self._has_text
+
+    def _core(self) -> Element:
+        """The element whose own paragraphs have the most dense text."""
+        votes, after_headline = Counter(), None
+        for number in np.flatnonzero(self._dense_chars):
+            element = self._lines[number].element
+            weight = ARTICLE_WEIGHT if self._article_of[element] else 1
+            votes[self._container_of[element]] += weight * self._dense_chars[number]
+            if number > self._headline and not after_headline:
+                after_headline = self._container_of[element]
+        return max(votes, key=lambda each: votes[each] * (HEADLINE_WEIGHT if each is after_headline else 1))
+
+    def _continuations(self, core: Element) -> list[Element]:
+        if not core.parent or core.kind in PLAIN_KINDS:
+            return [core]
+        least = 1 if core.tag == "section" else CONTINUATION_SHARE * self._dense_in(core)
+        alike = (each for each in core.parent.children if each.kind == core.kind)
+        return [each for each in alike if self._dense_in(each) >= least]
+
+    def _text_flow(self, container: Element) -> slice:
+        """From the first to the last line that is the container's own text, a paragraph or a usual block."""
+        usual = self._usual_kind(container)
+
+        def is_text(block: Element) -> bool:
+            is_usual = block.kind == usual and (usual not in PLAIN_KINDS or self._dense_in(block) > 0)
+            return is_usual or block.tag in TEXT_STRUCTURE
+
+        numbers = [number for block in container.children if is_text(block) for number in block.lines]
+        numbers += [number for number in container.lines if self._lines[number].element is container]
+        numbers = [number for number in numbers if self._has_text[number]]
+        return slice(min(numbers), max(numbers) + 1) if numbers else slice(container.start, container.stop)
+
+    def _inserts(self, core: Element) -> list[Element]:
+        """Where the text is set in paragraphs, a styled box with one bare line is not part of it."""
+        boxes = (each for each in core.children if each.tag == "div" and each.kind not in PLAIN_KINDS)
+        bare = [box for box in boxes if len(box.lines) == 1 and self._lines[box.start].element is box]
+        return bare if bare and self._usual_kind(core)[0] == "p" else []
+
+    def _usual_kind(self, container: Element) -> tuple:
+        """The kind of block that holds most of the dense text of the container's own paragraphs."""
+        totals = Counter()
+        for block in container.children:
+            totals[block.kind] += self._dense_in(block) * (self._container_of[block] is container)
+        return max(+totals, key=totals.get, default=("", None))
+
+    def _dense_in(self, element: Element) -> int:
+        return self._dense_before[element.stop] - self._dense_before[element.start]

@@ -1,11 +1,11 @@
 """Turn the events of the standard library's HTML parser into lines of text with their tag counts.
 
-A line is what a browser would show as one block, so minified and indented pages give the same lines.
+A line ends where a browser would break it, so minified and indented pages give the same lines.
 """
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Elements by how they are laid out: within a line, without content, or not shown as text at all.
@@ -33,10 +33,11 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment comments "
-    "consent cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
+    "ad adbox ads adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs byline "
+    "comment comments consent cookie cookies copyright disclaimer discussion foot footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo "
+    "recommended related replies reply responses share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar topbar".split()
 )
 # Class names such as "has-sidebar" or "tag-social" describe the content instead of marking furniture.
 DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
@@ -59,11 +60,16 @@ class Element:
     is_article: bool = False
     start: int = 0
     stop: int = 0
+    children: list["Element"] = field(default_factory=list)
+
+    @property
+    def lines(self) -> range:
+        return range(self.start, self.stop)
 
 
 @dataclass
 class Line:
-    """A block of text, the element it lies in, its characters inside links and the tags that lead up to it."""
+    """A block of text, the element it lies in, its characters inside links and the tags leading up to it."""
 
     text: str
     element: Element
@@ -99,7 +105,7 @@ class _LineParser(HTMLParser):
         if tag in INLINE:
             self._start_inline(tag, attributes)
         elif tag in VOID:
-            self._pieces.append(" ")
+            self._end_line()
         else:
             self._start_element(tag, attributes)
         self._tags += 1
@@ -152,6 +158,7 @@ class _LineParser(HTMLParser):
             start=len(self.lines),
         )
         self._open_tags[tag] += 1
+        self._current.parent.children.append(self._current)
         self.elements.append(self._current)
 
     def _close_element(self) -> str:
@@ -174,7 +181,7 @@ class _LineParser(HTMLParser):
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:

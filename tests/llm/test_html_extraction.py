@@ -38,6 +38,21 @@ LAYOUTS = {
         f"<article><header><h1>Late ferry</h1><p>by Somebody</p></header>{STORY.partition('</h1>')[2]}"
         f"<ul>{MENU}</ul><form><p>{CHATTER}</p></form></article>"
     ),
+    "line breaks": (
+        f"<div>{CHATTER}</div><div>Late ferry<br>{FIRST}<br><br>Nobody asked.<br>{SECOND}<br>End.</div>"
+        "<div>Est. 1900</div>"
+    ),
+    "nothing around the story": (
+        f'<div class="x1">{CHATTER}</div><ul>{MENU}</ul>{STORY}'
+        f'<div class="x2"><p>{CHATTER}</p><p>{CHATTER}</p></div><div class="x3"><p>Est. 1900</p></div>'
+    ),
+    "an unmarked insert and longer comments": (
+        f"<div>{STORY.replace('<p>Nobody', f'<div class=q7>{CHATTER}</div><p>Nobody')}</div>"
+        f"<div>{f'<p>{CHATTER}</p>' * 6}</div>"
+    ),
+    "divisions as paragraphs": (
+        f"<div>{STORY.replace('<p>', '<div class=t>').replace('</p>', '</div>')}<div class=u>Print</div></div>"
+    ),
     "sections": (
         f"<h1>Late ferry</h1><section><p>{FIRST}</p><p>Nobody asked.</p></section><div>Buy!</div>"
         f"<section><p>{SECOND}</p><p>End.</p></section>"
