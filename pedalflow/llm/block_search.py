@@ -74,7 +74,9 @@ def top_k_search(
     shards = max(math.ceil(cores / groups), math.ceil(documents.count() / layout.shard_rows))
 
     def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int"))
+        # Ranges of ids stay together, so that blocks keep whatever neighbouring documents have in common.
+        id_range = F.expr(f"vec_id DIV {layout.block_rows}")
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(id_range), F.lit(own_count)).cast("int"))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
     asked = dealt(queries, "group", groups, "shard", shards).groupBy("group", "shard")
