@@ -49,7 +49,8 @@ def pack_pieces(
 
     dealt = lengths.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard")
     places = dealt.applyInArrow(place, f"{row} bigint, sequence_id bigint, offset bigint")
-    return numbered.join(places, row, "left").drop(row)
+    # Packed again after a lost executor, a shard could come out differently from the part already joined.
+    return numbered.join(staged(places), row, "left").drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
