@@ -8,7 +8,7 @@ the long-run shares.
 import math
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pedalflow.runtime import BROADCAST_LIMIT_BYTES, cached, checkpointed, task_count
@@ -47,7 +47,7 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
                 break
             scores = scores.withColumn("score", F.col("score") * scale)
         else:
-            warnings.warn(f"Flow scores still changed by {change:.1e} after {most_sweeps} sweeps.", stacklevel=2)
+            warnings.warn(f"Scores still changed by {change:.1e} after {most_sweeps} sweeps.", stacklevel=2)
     share = (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("flow_share")
     return stations.join(scores, "station_id").select(*stations.columns, share)
 
@@ -73,14 +73,16 @@ def _links(routes: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _sweep(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
     inflow = F.sum(F.col("share") * F.col("score"))
-    return links.join(scores, "station_id").groupBy("target").agg(1 + damping * inflow).toDF("station_id", "score")
+    by_target = links.join(scores, "station_id").groupBy("target")
+    return by_target.agg(1 + damping * inflow).toDF("station_id", "score")
 
 
-def _progress(stations: DataFrame, before: DataFrame, after: DataFrame, damping: float) -> tuple[float, float]:
+def _progress(stations: DataFrame, before: DataFrame, after: DataFrame, damping: float) -> Row:
     """The greatest relative change of a score, and the factor at which as much score leaks as is added.
 
     The sum of all scores is what sweeps correct most slowly, and that factor corrects it at once.
     """
     leaking = F.when(F.col("departures") > 0, 1 - damping).otherwise(1) * F.col("score")
     compared = stations.join(before.toDF("station_id", "before"), "station_id").join(after, "station_id")
-    return compared.agg(F.max(F.abs(F.col("before") / F.col("score") - 1)), F.count("*") / F.sum(leaking)).first()
+    change = F.abs(F.col("before") / F.col("score") - 1)
+    return compared.agg(F.max(change), F.count("*") / F.sum(leaking)).first()

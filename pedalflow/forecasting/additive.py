@@ -74,13 +74,15 @@ def forecast(
     return _evaluate(attach_regressors(days, regressors))
 
 
-def with_interval(predicted: DataFrame, coverage: float = COVERAGE, trend_uncertainty: bool = True) -> DataFrame:
-    """Add ``yhat_lower`` and ``yhat_upper``. They cover the daily noise, and after the last training day also:
+def with_interval(
+    predicted: DataFrame, coverage: float = COVERAGE, trend_uncertainty: bool = True
+) -> DataFrame:
+    """Add ``yhat_lower`` and ``yhat_upper``. They cover the daily noise, and after the training days also:
 
     - ``trend_std``, unless it is turned off: the final slope is only an estimate, and it goes on changing as
       much as it did in the past;
-    - ``misfit_std``: what trial forecasts within the training days missed by beyond those two. It is a share of
-      the trend's level, counted as at least one hire and never as less than on the last training day.
+    - ``misfit_std``: what trial forecasts within the training days missed by beyond those two. It is a share
+      of the trend's level, counted as at least one hire and never as less than on the last training day.
     """
     ahead = F.greatest(F.datediff("ds", "last_ds"), F.lit(0))
     level = F.greatest("trend", _trend("last_ds"), F.lit(1.0))

@@ -38,14 +38,16 @@ def fit_specs(series: Columns, specs: Mapping[str, ModelSpec], regressors: Seque
         if rows.sum() >= MIN_TRAIN_DAYS:
             values = {name: np.nan_to_num(series[name][rows]) for name in spec.regressors}
             training = series["day"][rows], series["y"][rows], values, spec
-            yield {"variant": variant, "misfit_share": _misfit_share(*training)} | no_effects | _fit(*training)
+            model = _fit(*training) | {"misfit_share": _misfit_share(*training)}
+            yield {"variant": variant} | no_effects | model
 
 
 def _misfit_share(days: np.ndarray, y: np.ndarray, regressors: Columns, spec: ModelSpec) -> float:
     """The error, as a share of the level, that intervals need on top of noise and trend doubt to hold.
 
-    Residuals understate the errors of a forecast: the fit has seen those days, noise grows with demand, and no
-    model has quite the right shape. Trial models therefore forecast later training days that they have not seen.
+    Residuals understate the errors of a forecast: the fit has seen those days, noise grows with demand, and
+    no model has quite the right shape. Trial models therefore forecast later training days that they have not
+    seen.
     """
     needed = []
     for origin in days[-1] - TRIAL_SPACING * np.arange(1, spec.trials + 1):
@@ -60,7 +62,7 @@ def _misfit_share(days: np.ndarray, y: np.ndarray, regressors: Columns, spec: Mo
 
 
 def _forecast(model: dict, days: np.ndarray, regressors: Columns) -> tuple[np.ndarray, ...]:
-    """A trial model's prediction, its variance and its level, as ``additive`` computes them for stored ones."""
+    """A trial model's prediction, variance and level, as ``additive`` computes them for stored ones."""
     age, last_age = days - (model["first_ds"] - EPOCH).days, (model["last_ds"] - model["first_ds"]).days
 
     def trend(at: np.ndarray | int) -> np.ndarray:
@@ -73,8 +75,8 @@ def _forecast(model: dict, days: np.ndarray, regressors: Columns) -> tuple[np.nd
     for name, values in regressors.items():
         yhat += model.get(f"{name}_coef", 0) * (values - model.get(f"{name}_centre", 0))
     ahead = np.maximum(age - last_age, 0.0)
-    variance = model["noise_std"] ** 2 + (model["slope_std"] * ahead) ** 2 + model["slope_drift"] * ahead**3 / 3
-    return yhat, variance, np.maximum(trend(age), max(trend(last_age), 1))
+    trend_variance = (model["slope_std"] * ahead) ** 2 + model["slope_drift"] * ahead**3 / 3
+    return yhat, model["noise_std"] ** 2 + trend_variance, np.maximum(trend(age), max(trend(last_age), 1))
 
 
 def _fit(days: np.ndarray, y: np.ndarray, regressors: Columns, spec: ModelSpec) -> dict:

@@ -78,7 +78,7 @@ def city_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_model_train_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored city-wide forecast of the training days and the horizon, made from the stored model alone."""
+    """The stored city-wide forecast of the training days and the horizon, from the stored model alone."""
     data, folder = Datasets(spark, data_dir), Table.scratch(spark, "city-model")
     train_city_model(folder.child("series").store(data.series()), CUTOFF, folder.child("model"))
     forecast = predict_city(folder.child("model"), data.weather_days, data.bank_holidays, HORIZON)

@@ -53,7 +53,8 @@ class ModelSpec:
     trials: int = 4
 
     def __post_init__(self) -> None:
-        if min(self.changepoints, self.yearly_harmonics, self.trials) < 0 or not 0 <= self.weekly_harmonics <= 3:
+        counts = self.changepoints, self.weekly_harmonics, self.yearly_harmonics, self.trials
+        if min(counts) < 0 or self.weekly_harmonics > 3:
             raise ValueError("Counts of terms cannot be negative, and a week has at most 3 harmonics.")
         if min(self.slope_prior, self.changepoint_prior, self.effect_prior) <= 0:
             raise ValueError("Priors must be positive.")

@@ -17,7 +17,7 @@ from pedalflow.sources.tables import Table
 SHARD = "shard"
 SHARD_BYTES = 32 * 1024 * 1024
 SPREAD_WAYS = 8
-# The size of the filter that narrows a table to a delivery's keys: at most 2**19 words, so it can be broadcast.
+# The filter that narrows a table to a delivery's keys has at most 2**19 words, so it can be broadcast.
 FILTER_BITS = 2**25
 
 

@@ -10,7 +10,7 @@ READINGS = ("prcp", "tavg")
 
 
 def typed_weather(weather: DataFrame) -> DataFrame:
-    """The weather with its date as ``start_date`` and with ``prcp`` and ``tavg`` as floats. Others stay text."""
+    """The weather with its date as ``start_date`` and ``prcp`` and ``tavg`` as floats. Others stay text."""
     readings = {name: readable_number(name, "float") for name in READINGS}
     return weather.withColumns({"start_date": readable_date("date"), **readings}).drop("date")
 

@@ -51,7 +51,7 @@ class Targets:
             return self._fill(parsed, stations, weather, per, append)
 
     def rebuild(self, raw: DataFrame, stations: DataFrame, weather: DataFrame) -> None:
-        """Replace all that the tables hold by one load of ``raw``, which is staged before any of them changes."""
+        """Replace all that the tables hold by one load of ``raw``, which is staged before any changes."""
 
         def replace(table: AnyTable, rows: DataFrame) -> DataFrame:
             return table.replace_loads(rows, REBUILD_ID)

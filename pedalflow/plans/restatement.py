@@ -1,7 +1,7 @@
 """Bring the daily table up to date from the stored trips, without reading any extract again.
 
-These jobs change rows of earlier loads, so both tables must be at a path. The unit of change is one day of one
-load, which has had one version of the weather.
+These jobs change rows of earlier loads, so both tables must be at a path. The unit of change is one day of
+one load, which has had one version of the weather.
 """
 
 from pyspark.sql import DataFrame
@@ -24,8 +24,8 @@ def catch_up_weather(targets: Targets, weather: DataFrame) -> DataFrame:
     """Make the daily table what the loads would have made with ``weather``, and return each day's ``action``.
 
     A day is 'added' if it had no weather before, 'removed' if it has none now, 'restated' if its weather rows
-    differ in any load, and otherwise 'kept'. Only the loads with a changed day are written to, so applying the
-    same weather again changes nothing. Finding those days reads one column of the trips.
+    differ in any load, and otherwise 'kept'. Only the loads with a changed day are written to, so applying
+    the same weather again changes nothing. Finding those days reads one column of the trips.
     """
     trips, typed = _trips_by_load(targets), typed_weather(weather)
     daily = targets.daily.read_loads()
@@ -46,11 +46,12 @@ def catch_up_weather(targets: Targets, weather: DataFrame) -> DataFrame:
 
 
 def restate_days(targets: Targets, weather: DataFrame, days: DataFrame) -> None:
-    """Roll the stored trips of each given ``load_id`` and ``start_date`` up afresh, in place of their daily rows."""
+    """Replace the daily rows of each given ``load_id`` and ``start_date`` by a fresh rollup of its trips."""
     trips = _trips_by_load(targets)
     per = _origin_columns(trips)
     with staged_copy(days.select(*LOAD_DAY).distinct()) as changed:
-        affected = in_partitions_of(trips, changed, LOAD_ID).join(broadcast_if_small(changed), LOAD_DAY, "semi")
+        loads = in_partitions_of(trips, changed, LOAD_ID)
+        affected = loads.join(broadcast_if_small(changed), LOAD_DAY, "left_semi")
         fresh = daily_table_rows(daily_rollup(affected, per), weather, per)
         replace_groups(targets.daily, fresh, changed, LOAD_ID)
 

@@ -53,8 +53,8 @@ def audit_holidays(city_days: DataFrame, weather_days: DataFrame, holidays: Data
 
     A day is 'ok' if both call it a holiday, 'unlisted' if the calendar lacks it and 'unexpected' if the rules
     do. ``hire_count`` is the demand that a wrong flag would mislead the forecasts about. Forecasts see only
-    trips on days with weather, so the holidays of a year without such a trip, as 1970 after a clock was reset,
-    are 'unused' whatever the calendar says.
+    trips on days with weather, so the holidays of a year without such a trip, as 1970 after a clock was
+    reset, are 'unused' whatever the calendar says.
     """
     days = checkpointed(city_days.selectExpr("start_date AS holiday_date", "hire_count"))
     year = F.year("holiday_date")

@@ -1,4 +1,4 @@
-"""What a rebuild from the object store would lose, since the store may have deleted extracts after their load."""
+"""What a rebuild would lose, since the object store may have deleted extracts after they were loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pedalflow.sources.tables import Table
 
 
 def rebuild_losses(hires: DataFrame, stations: DataFrame, events: DataFrame) -> DataFrame:
-    """Each loaded file's ``status`` in the store, its trips, and how many of them and which days would be lost.
+    """Each loaded file's ``status`` in the store, its trips, and how many of them would be lost, and when.
 
-    A file is 'present', 'deleted', or 'unknown' if no message names it. A trip is lost if its file is deleted,
-    unless another file that is not has a trip of the same rental. The rentals at risk are found first, so
-    while they are few, the surviving trips are only scanned and never shuffled.
+    A file is 'present', 'deleted', or 'unknown' if no message names it. A trip is lost if its file is
+    deleted, unless another file that is not has a trip of the same rental. The rentals at risk are found
+    first, so while they are few, the surviving trips are only scanned and never shuffled.
     """
     folder, trips = Table.scratch(hires.sparkSession, "rebuild-losses"), enrich_trips(hires, stations)
     states = object_states(events).withColumnRenamed("object_name", "source_file")
@@ -30,9 +30,9 @@ def rebuild_losses(hires: DataFrame, stations: DataFrame, events: DataFrame) ->
         .agg(F.count("*").alias("lost_rows"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
     surviving = trips.join(deleted, "source_file", "left_anti").select("rental_id")
-    saved = surviving.join(broadcast_if_small(at_risk.select("rental_id")), "rental_id", "left_semi").distinct()
+    saved = surviving.join(broadcast_if_small(at_risk.select("rental_id")), "rental_id", "left_semi")
     losses = (
-        at_risk.join(saved, "rental_id", "left_anti")
+        at_risk.join(saved.distinct(), "rental_id", "left_anti")
         .groupBy("source_file")
         .agg(F.sum("lost_rows"), F.min("first_day"), F.max("last_day"))
         .toDF("source_file", "lost_rows", "first_lost_day", "last_lost_day")

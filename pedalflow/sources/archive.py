@@ -13,7 +13,8 @@ from pedalflow.sources.files import file_stream
 class Archive:
     """Lazy access to ``<folder>/<name>.parquet``. Schemas are declared, so opening a table runs no job.
 
-    With ``bytes_per_batch``, streams work off a backlog in batches of that size, so a failure repeats only one.
+    With ``bytes_per_batch``, streams work off a backlog in batches of that size, so a failure repeats only
+    one.
     """
 
     spark: SparkSession

@@ -64,7 +64,8 @@ class Extracts:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Read extracts as they arrive. They must have the usual nine columns in the usual order."""
-        return self._raw_trips(file_stream(spark).options(**self._options()).csv(self.path, self._usual_schema()))
+        reader = file_stream(spark).options(**self._options())
+        return self._raw_trips(reader.csv(self.path, self._usual_schema()))
 
     def arriving_files(
         self, spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int | None

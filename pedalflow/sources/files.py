@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamReader
 def file_stream(
     spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = None
 ) -> DataStreamReader:
-    """A reader of every new file, whatever its age. Either limit defers files to later batches and drops none."""
+    """A reader of every new file, whatever its age. A limit defers files to later batches and drops none."""
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
+    reader = spark.readStream.options(**{name: limit for name, limit in limits.items() if limit})
     # By default Spark skips a file whose modification time is a week behind the newest it has seen.
-    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
-    return spark.readStream.options(**{name: value for name, value in options.items() if value})
+    return reader.option("maxFileAge", "36500d")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -43,7 +44,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
-    """A new folder with a unique name after ``prefix``. It is removed when the block succeeds, and only then."""
+    """A new folder named uniquely after ``prefix``. It is removed if the block succeeds, and only then."""
     path = f"{prefix}-{uuid.uuid4().hex}"
     file_system, located = _locate(spark, path)
     file_system.mkdirs(located)

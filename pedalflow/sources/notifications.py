@@ -26,7 +26,7 @@ def finished_uploads(events: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFra
 
 
 def object_states(events: DataFrame) -> DataFrame:
-    """Each announced ``object_name`` and whether its greatest version ``is_deleted``, in any order of messages."""
+    """Each announced ``object_name`` and whether its greatest version ``is_deleted``."""
     kind = F.col("attributes.event_type")
     latest = F.max(F.struct("object_version", (kind == UPLOAD_DELETED).alias("is_deleted")))
     objects = events.where(kind.isin(UPLOAD_FINISHED, UPLOAD_DELETED)).groupBy("attributes.object_id")

@@ -130,7 +130,8 @@ class Table:
 
     def _load(self, schema: StructType | None = None) -> DataFrame:
         may_differ = schema is None and self._count(f"{LOAD_ID}=*") > 0
-        return self.spark.read.load(self.path, self.format, schema, **{"mergeSchema": may_differ, **self.options})
+        reader = self.spark.read.option("mergeSchema", may_differ)
+        return reader.load(self.path, self.format, schema, **self.options)
 
     def _staging_prefix(self) -> str:
         parent, slash, name = self.path.rstrip("/").rpartition("/")

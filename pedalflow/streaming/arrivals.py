@@ -32,9 +32,10 @@ def start_arrival_load(
 ) -> StreamingQuery:
     """Append each new file's trips and its daily rollup. Files that were loaded before a restart are skipped.
 
-    Every file stands alone: it is bound by its own header, and an unusable one holds up no other. ``outcomes``,
-    by default a subfolder of the checkpoint, records each as 'loaded', or as 'rejected' with the reason.
-    Extracts in parts are Spark's own exports, so they are neither checked nor split between batches.
+    Every file stands alone: it is bound by its own header, and an unusable one holds up no other.
+    ``outcomes``, by default a subfolder of the checkpoint, records each as 'loaded', or as 'rejected' with
+    the reason. Extracts in parts are Spark's own exports, so they are neither checked nor split between
+    batches.
 
     Stations and weather are read anew for every batch. If the job fails between its writes, the restart
     replays that batch over its first attempt, so no table gains or loses a row.
@@ -48,14 +49,7 @@ def start_arrival_load(
         uris = [uri for (uri,) in files.collect()]
         raw, reasons = watched.read_files(spark, uris)
         load(raw, load_id)
-        for uri, reason in reasons.items():
-            log.error("Not loaded: %s %s.", uri, reason)
-        columns = {"source_file": uris, "reason": [reasons.get(uri) for uri in uris]}
-        opened = spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
-        known = opened.select("source_file").union(outcomes.read_other_loads("source_file string", load_id))
-        empty = _listed_files(spark, run, load_id).subtract(known).withColumn("reason", F.lit(NO_HEADER))
-        status = F.when(F.isnull("reason"), "loaded").otherwise("rejected").alias("status")
-        outcomes.append_load(opened.union(empty).select("source_file", status, "reason").repartition(1), load_id)
+        _record(outcomes, load_id, dict.fromkeys(uris) | reasons, _listed_files(spark, run, load_id))
 
     if watched.in_parts:
         if files_per_batch or bytes_per_batch:
@@ -66,8 +60,21 @@ def start_arrival_load(
     return run.start(watched.arriving_files(spark, files_per_batch, bytes_per_batch), load_each)
 
 
+def _record(outcomes: Table, load_id: str, reasons: dict[str, str | None], listed: DataFrame) -> None:
+    """Store an outcome for each opened file, with any reason against it, and for each one only listed."""
+    for uri, reason in reasons.items():
+        if reason:
+            log.error("Not loaded: %s %s.", uri, reason)
+    columns = [pa.array(values, pa.string()) for values in (reasons.keys(), reasons.values())]
+    opened = outcomes.spark.createDataFrame(pa.table(columns, ["source_file", "reason"]))
+    known = opened.select("source_file").union(outcomes.read_other_loads("source_file string", load_id))
+    files = opened.union(listed.subtract(known).withColumn("reason", F.lit(NO_HEADER)))
+    status = F.when(F.isnull("reason"), "loaded").otherwise("rejected").alias("status")
+    outcomes.append_load(files.select("source_file", status, "reason").hint("rebalance"), load_id)
+
+
 def _listed_files(spark: SparkSession, run: StreamRun, load_id: str) -> DataFrame:
-    """A batch's files as its checkpoint lists them, which is the only trace of those without a single byte."""
+    """A batch's files as its checkpoint lists them, which is the only trace of those without any bytes."""
     batch = batch_number(load_id)
     listing = f"{run.checkpoint}/sources/0/{{{batch},{batch}.compact}}"
     entries = spark.read.json(listing, "path string, batchId bigint").where(F.col("batchId") == batch)

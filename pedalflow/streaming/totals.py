@@ -79,4 +79,5 @@ def current_docks(bikes: Table) -> DataFrame:
 
 def _latest_rows(versions: DataFrame) -> DataFrame:
     """Every change adds a ride, so a bike's latest row is the one with the most."""
-    return versions.groupBy("bike_id").agg(F.max_by(F.struct("*"), "rides").alias("latest")).select("latest.*")
+    latest = F.max_by(F.struct("*"), "rides").alias("latest")
+    return versions.groupBy("bike_id").agg(latest).select("latest.*")

@@ -68,8 +68,8 @@ def start_upload_load(
         in_range = F.col("object_version").between(least, greatest)
         logged = load_log.read_other_loads(UPLOAD_SCHEMA, load_id).where(in_range)
         with staged_copy(messages.distinct().join(logged, list(UPLOAD), "left_anti")) as announced:
-            uploads = store.read("hire_files").where(in_range)
-            with staged_copy(uploads.join(broadcast_if_small(announced), list(UPLOAD), "left_semi")) as fetched:
+            uploads, wanted = store.read("hire_files").where(in_range), broadcast_if_small(announced)
+            with staged_copy(uploads.join(wanted, list(UPLOAD), "left_semi")) as fetched:
                 stations, weather = store.read("stations"), store.read("weather")
                 trips, daily = targets.load(parse_uploads(fetched), stations, weather, load_id, per=UPLOAD)
                 load_log.append_load(_outcomes(announced, fetched, trips, daily), load_id)

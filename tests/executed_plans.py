@@ -13,7 +13,7 @@ UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @contextmanager
 def executed_operators(spark: SparkSession, folder: Path) -> Iterator[dict[str, set[str]]]:
-    """The operators of all plans that run in the block, by job description. It is filled when the block ends."""
+    """The operators of all plans that run in the block, by job description, filled in when it ends."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings, location = context.getConf(), jvm.java.net.URI(folder.as_uri())
     settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")

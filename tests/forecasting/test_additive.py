@@ -41,7 +41,8 @@ def series(spark):
 def test_planted_effects_and_components_are_recovered(series, planted):
     table = series(planted)
     models = additive.fit(table, KEYS, SPEC)
-    found = frame(additive.with_interval(additive.predict(models, table, KEYS), trend_uncertainty=False), "ds")
+    predicted = additive.predict(models, table, KEYS)
+    found = frame(additive.with_interval(predicted, trend_uncertainty=False), "ds")
     coefficients = found.loc[0, ["prcp_coef", "tavg_coef", "holiday_coef", "noise_std"]]
     assert list(coefficients) == pytest.approx([-30, 12, -200, 10], rel=0.05)
     np.testing.assert_allclose(found[["weekly", "yearly"]], planted[["weekly", "yearly"]], atol=5)
@@ -52,7 +53,7 @@ def test_planted_effects_and_components_are_recovered(series, planted):
 
 
 def test_intervals_hold_for_growing_series_of_thousands_of_hires_a_day(series, planted):
-    """Seasons, noise and spells of good and bad weeks all scale with demand, which the model does not assume."""
+    """Seasons, noise and spells of good and bad weeks all scale with demand, unlike in the model."""
     chance, day = np.random.default_rng(1), np.arange(len(planted))
 
     def busy(name: str) -> pd.DataFrame:
@@ -61,7 +62,8 @@ def test_intervals_hold_for_growing_series_of_thousands_of_hires_a_day(series, p
         return planted.assign(id=name, y=chance.poisson(3000 * np.exp(day / 1500 + swings + spells)) * 1.0)
 
     table = series(*map(busy, "abcdefghijkl"))
-    found = frame(additive.with_interval(additive.predict(additive.fit(table, KEYS, SPEC), table, KEYS)), "ds")
+    models = additive.fit(table, KEYS, SPEC)
+    found = frame(additive.with_interval(additive.predict(models, table, KEYS)), "ds")
     future = found[found.ds >= CUTOFF]
     assert 0.7 <= future.y.between(future.yhat_lower, future.yhat_upper).mean() <= 0.9
     assert (abs(future.y - future.yhat) <= 1.28 * future.noise_std).mean() < 0.6

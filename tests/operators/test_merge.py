@@ -45,7 +45,8 @@ def test_a_write_that_is_killed_while_it_swaps_folders_loses_no_row(spark, rows,
 def test_a_table_is_narrowed_to_the_keys_of_a_delivery(spark, folder):
     sharding = Sharding("key", 2, block_digits=3)
     stored = sharding.assign(spark.range(5000).selectExpr("string(id) AS key"), folder)
-    assert sorted(values(sharding.narrow(stored, stored.where("key IN ('7', '4100')"))[["key"]])) == ["4100", "7"]
+    narrowed = sharding.narrow(stored, delivery=stored.where("key IN ('7', '4100')"))
+    assert bag(narrowed, "key") == {("7",): 1, ("4100",): 1}
 
 
 def test_groups_are_added_replaced_and_emptied_in_one_call(rows, folder):

@@ -59,7 +59,7 @@ def test_a_failure_between_the_two_writes_is_made_good(spark, files, start, targ
     assert_both_extracts_loaded_once(targets)
 
 
-def test_files_load_by_their_own_header_and_a_foreign_one_holds_up_nothing(files, folder, start, targets, caplog):
+def test_each_file_is_bound_by_its_header_or_rejected_alone(files, folder, start, targets, caplog):
     files.add_extract("no bytes.csv", "")
     start().awaitTermination()
     reordered = SECOND_EXTRACT.replace("Duration,Bike Id", "BIKE ID,Duration").replace("240,b10", "b10,240")
@@ -71,7 +71,8 @@ def test_files_load_by_their_own_header_and_a_foreign_one_holds_up_nothing(files
         start().awaitTermination()
     assert_both_extracts_loaded_once(targets)
     outcomes = folder.child("checkpoint/outcomes").read()
-    assert bag(outcomes.selectExpr("substring_index(source_file, '/', -1)", "status", "left(reason, 15)")) == {
+    name = "substring_index(source_file, '/', -1)"
+    assert bag(outcomes.selectExpr(name, "status", "left(reason, 15)")) == {
         ("a.csv", "loaded", None): 1,
         ("b%20%5Bcopy%5D.csv", "loaded", None): 1,
         ("stations.csv", "rejected", "lacks Rental Id"): 1,
