@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared folder and read back."""
+    """Apply all stages to the folder's documents. Each result goes to the shared folder and is read back."""
     docs, folder = read_table(spark, sf_dir, "documents"), Table.scratch(spark, "corpus")
     for name, stage in STAGES:
         docs = folder.child(name).store(stage(spark, docs, sf_dir))
