@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with block-max pruning, after Mallia, Suel and Tonellotto (2024).
 
 Documents are cut into blocks of consecutive ids. A block keeps its vectors, the forward index, and the
-greatest weight of each term. Summed under a query's weights, these maxima bound every score in the block. Each
-query visits blocks from the highest bound down and stops once a bound falls below its k-th score. Weights may
-be negative, so each dimension makes two terms: itself and its opposite.
+greatest weight of each term. Summed under a query's weights, these maxima bound every score in the block.
+Each query visits blocks from the highest bound down and stops once a bound falls below its k-th score.
+Weights may be negative, so each dimension makes two terms: itself and its opposite.
 
 How much is skipped depends on the data: most blocks for sparse vectors or where neighbouring ids are alike,
 and almost none for dense random vectors. The result is exact either way.
@@ -44,7 +44,7 @@ class SearchLayout:
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component as an integer; null if it is null, not finite or out of range."""
+    """``floor(scale * x)`` of each component; null if it is null, not finite or out of range."""
 
     def rounded_down(component: Column) -> Column:
         scaled = component.cast("double") * scale
@@ -58,11 +58,11 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best documents as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. A query never finds
-    the document with its own id, ties go to the smaller id, and a query with fewer candidates gets them all.
-    A shorter vector counts as padded with zeros. Rows take no part if their id, their vector or a component
-    is null, or if the vector is so long that a score could overflow. Rows that share an id count once, with
-    the least of their vectors. If either table is empty, so is the result.
+    Both tables have ``vec_id`` and an integer array ``vector``; other columns are ignored. A query never
+    finds the document with its own id, ties go to the smaller id, and a query with fewer candidates gets them
+    all. A shorter vector counts as padded with zeros. Rows take no part if their id, their vector or a
+    component is null, or if the vector is so long that a score could overflow. Rows that share an id count
+    once, with the least of their vectors. If either table is empty, so is the result.
 
     Neither side is broadcast: every group of queries meets every shard of documents in a task of its own.
     """
@@ -127,7 +127,7 @@ class BlockIndex:
         weights = np.maximum(np.hstack([queries, -queries]), 0).astype(float)
         return weights @ (self.maxima + 1e-9 * np.abs(self.maxima)).T
 
-    def _score(self, ids: np.ndarray, queries: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score(self, ids: np.ndarray, queries: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
         found = self.ids[blocks].reshape(len(ids), -1)
         vectors = self.forward[blocks].reshape(*found.shape, -1)
         scores = (vectors @ queries[:, :, None])[:, :, 0].astype(np.int64)
@@ -152,8 +152,8 @@ def _search_shard(queries: pa.Table, documents: pa.Table, k: int, block_rows: in
         for start in range(0, len(queries), QUERIES_AT_ONCE):
             part = slice(start, start + QUERIES_AT_ONCE)
             found[part], scores[part], _ = index.search(query_ids[part], asked[part], k)
-    query, place = np.nonzero(scores != NO_SCORE)
-    return pa.table({"query_id": query_ids[query], "vec_id": found[query, place], "score": scores[query, place]})
+    hits = np.nonzero(scores != NO_SCORE)
+    return pa.table({"query_id": query_ids[hits[0]], "vec_id": found[hits], "score": scores[hits]})
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -19,7 +19,7 @@ MOST_DOMAINS = 64
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The domains, the log of their shares of the labels, and a table of log likelihood ratios per feature."""
+    """The domains, the log of their numbers of examples, and log likelihood ratios per feature."""
 
     domains: tuple[str, ...]
     log_priors: tuple[float, ...]
@@ -74,13 +74,15 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier, *keys: str)
         sums.withColumn("logits", F.array(*logits))
         .withColumn("odds", odds)
         .withColumn("total", total)
-        .select(*keys, "rows", "n_tokens", F.transform("odds", lambda x: x / F.col("total")).alias("posteriors"))
+        .withColumn("posteriors", F.transform("odds", lambda own: own / F.col("total")))
+        .select(*keys, "rows", "n_tokens", "posteriors")
     )
 
 
 def _features(docs: DataFrame, *kept: str) -> DataFrame:
     """One row per feature: each distinct word, how repetitive the text is, and how long its words are."""
-    words = docs.select(*kept, words_of(text_or_empty()).alias("words"), F.octet_length("text").alias("bytes"))
+    text = text_or_empty()
+    words = docs.select(*kept, words_of(text).alias("words"), F.octet_length(text).alias("bytes"))
     n_tokens = F.size("words").cast("bigint").alias("n_tokens")
     texts = words.select(*kept, "bytes", n_tokens, F.array_distinct("words").alias("words"))
     variety = F.floor(F.try_divide(20 * F.size("words"), "n_tokens"))

@@ -33,8 +33,8 @@ class Network(NamedTuple):
         # Update gates start between half open and nearly shut, so that units remember over different spans.
         inputs[:, 0] -= np.linspace(0, 1.5, units, dtype=np.float32)
         inputs[:, :, PAD] = 0
-        scale = units**-0.5
-        return cls(inputs, noise(scale, 2, 3, units, units), noise(scale, 2, labels, units), noise(0, labels, 1))
+        recurrent, output = noise(units**-0.5, 2, 3, units, units), noise(units**-0.5, 2, labels, units)
+        return cls(inputs, recurrent, output, np.zeros((labels, 1), np.float32))
 
 
 class _Step(NamedTuple):

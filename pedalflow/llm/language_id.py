@@ -70,7 +70,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
-    """Learn from ``text`` and ``lang``. Rows with a null or 'und' language, or without a letter, are left out.
+    """Learn from ``text`` and ``lang``, leaving out rows with a null or 'und' language or without a letter.
 
     The same rows give the same model however they are ordered or partitioned.
     """

@@ -19,8 +19,8 @@ NOTICES = {
     "CC0-1.0": ("CC0 1.0 Universal", "under CC0 1.0"),
     "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v. 2.0"),
     "GFDL-1.3": ("Free Documentation License, Version 1.3",),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "under the GPLv2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "under the GPLv3"),
+    "GPL-2.0": ("GNU General Public License version 2", "GNU General Public License v2.0", "under the GPLv2"),
+    "GPL-3.0": ("GNU General Public License version 3", "GNU General Public License v3.0", "under the GPLv3"),
     "ISC": ("the ISC License",),
     "LGPL-2.1": ("Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("Lesser General Public License, version 3", "under the LGPLv3"),
@@ -60,15 +60,16 @@ GRANTS = {
     ),
     "BSD-2-Clause": _BSD_GRANT,
     "BSD-3-Clause": (
-        f"{_BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be used "
-        "to endorse or promote products derived from this software without specific prior written permission."
+        f"{_BSD_GRANT} Neither the name of the copyright holder nor the names of its contributors may be "
+        "used to endorse or promote products derived from this software without specific prior written "
+        "permission."
     ),
     "GPL-2.0": _GNU_GRANT.format(name="General", version="2"),
     "GPL-3.0": _GNU_GRANT.format(name="General", version="3"),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-        "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
-        "copies."
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+        "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+        "in all copies."
     ),
     "LGPL-2.1": _GNU_GRANT.format(name="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_GRANT.format(name="Lesser General", version="3"),

@@ -24,6 +24,7 @@ from pedalflow.llm.staging import broadcast_if_few, staged
 WORD = r"\p{L}+|[0-9](?:[0-9.]*[0-9])?"
 # The templates' shingles and bands go to every task, so their text is bounded.
 MOST_TEMPLATE_CHARS = 1_000_000
+_SHINGLED_TEMPLATES = "array<struct<license: string, shingles: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,14 @@ class LicenseScan:
     collision_probability: float = 0.999
 
     def __post_init__(self) -> None:
-        if not (0 < self.stride <= self.window and 0 < self.containment <= 1):
-            raise ValueError("Windows must leave no gaps, and containment must be above 0 and at most 1.")
+        if not (0 < self.stride < self.window and 0 < self.containment <= 1):
+            raise ValueError("Windows must overlap, and containment must be above 0 and at most 1.")
 
     @property
     def bands(self) -> int:
         """The fewest bands that give the required probability."""
         per_band = (2 * self.window - 1) ** -self.band_rows
-        return 1 if per_band == 1 else math.ceil(math.log1p(-self.collision_probability) / math.log1p(-per_band))
+        return math.ceil(math.log1p(-self.collision_probability) / math.log1p(-per_band))
 
 
 def scan_licenses(
@@ -81,7 +82,7 @@ def scan_licenses(
     candidates = staged(hits.groupBy(key).agg(F.collect_set(F.struct("template", "start")).alias(found)))
 
     entries = catalog.select("license", _shingles(F.col("words"), scan).alias("shingles")).collect()
-    shingled = constant([row.asDict() for row in entries], "array<struct<license: string, shingles: array<string>>>")
+    shingled = constant([row.asDict() for row in entries], _SHINGLED_TEMPLATES)
     shingles = let(_words(text_or_empty()), lambda words: _shingles(words, scan))
     verified = let(shingles, lambda own: _verified(own, F.col(found), shingled, scan))
     return (
@@ -113,16 +114,17 @@ def _band_keys(texts: DataFrame, owner: str, scan: LicenseScan) -> DataFrame:
     def shingle_hash(place: int) -> Column:
         # A window that runs past the end repeats the last shingle, which changes no minimum.
         start = F.least(F.col("start") + place, last)
-        return F.xxhash64(*(F.get("words", start + word) for word in range(scan.shingle_words)))
+        words = (F.get("words", start + word) for word in range(scan.shingle_words))
+        return F.xxhash64(*words).alias(f"shingle_{place}")
 
     def minimum(row: int) -> Column:
         seed = F.col("band") * scan.band_rows + row
-        hashes = [F.xxhash64(F.col(f"shingle_{place}").bitwiseXOR(seed)) for place in range(scan.window)]
-        return F.least(*hashes) if scan.window > 1 else hashes[0]
+        shingles = (F.col(f"shingle_{place}") for place in range(scan.window))
+        return F.least(*(F.xxhash64(shingle.bitwiseXOR(seed)) for shingle in shingles))
 
     return (
         texts.select(owner, "words", F.explode(starts).alias("start"))
-        .select(owner, "start", *(shingle_hash(place).alias(f"shingle_{place}") for place in range(scan.window)))
+        .select(owner, "start", *map(shingle_hash, range(scan.window)))
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(scan.bands - 1))))
         .select(owner, "start", F.xxhash64(*map(minimum, range(scan.band_rows))).alias("band_key"))
     )
@@ -131,33 +133,40 @@ def _band_keys(texts: DataFrame, owner: str, scan: LicenseScan) -> DataFrame:
 def _verified(shingles: Column, hits: Column, templates: Column, scan: LicenseScan) -> Column:
     """The best span of each retrieved template, where it holds enough of the template's shingles."""
 
-    def best_span(number: Column) -> Column:
-        template = templates[number]
-        length = F.size(template["shingles"])
+    def verify(number: Column) -> Column:
         windows = F.filter(hits, lambda hit: hit["template"] == number)["start"]
         places = F.flatten(F.transform(windows, lambda start: F.sequence(start, start + scan.window - 1)))
+        return _best_span(shingles, F.array_distinct(places), templates[number], scan)
 
-        def against(wanted: Column) -> Column:
-            def span(start: Column) -> Column:
-                held = F.slice(shingles, start + 1, F.ceil(length / scan.containment).cast("int"))
-                return F.struct(F.size(F.array_except(wanted, held)).alias("missing"), start.alias("start"))
+    spans = F.transform(F.array_distinct(hits["template"]), verify)
+    return F.filter(spans, lambda span: span["containment"] >= scan.containment)
 
-            def match(best: Column) -> Column:
-                return F.struct(
-                    best["start"].alias("first_word"),
-                    (F.least(best["start"] + length, F.size(shingles)) + scan.shingle_words - 2).alias("last_word"),
-                    template["license"].alias("license"),
-                    ((F.size(wanted) - best["missing"]) / F.size(wanted)).alias("containment"),
-                    (F.size(wanted) - 2 * best["missing"]).alias("evidence"),
-                )
 
-            starts = F.filter(F.array_distinct(places), lambda at: F.array_contains(wanted, F.get(shingles, at)))
-            return let(F.array_min(F.transform(starts, span)), match)
+def _best_span(shingles: Column, places: Column, template: Column, scan: LicenseScan) -> Column:
+    """Of the spans that begin at one of ``places`` with a shingle of the template, the one holding most."""
+    length = F.size(template["shingles"])
+    # A span may be longer than its template by as much as it may lack of it, which allows for inserted words.
+    reach = F.ceil(length / scan.containment).cast("int")
 
-        return let(F.array_distinct(template["shingles"]), against)
+    def against(wanted: Column) -> Column:
+        def span(start: Column) -> Column:
+            missing = F.array_except(wanted, F.slice(shingles, start + 1, reach))
+            return F.struct(F.size(missing).alias("missing"), start.alias("start"))
 
-    spans = F.transform(F.array_distinct(hits["template"]), best_span)
-    return F.filter(spans, lambda span: span["containment"] >= scan.containment)
+        def match(best: Column) -> Column:
+            last_shingle = F.least(best["start"] + length, F.size(shingles)) - 1
+            return F.struct(
+                best["start"].alias("first_word"),
+                (last_shingle + scan.shingle_words - 1).alias("last_word"),
+                template["license"].alias("license"),
+                ((F.size(wanted) - best["missing"]) / F.size(wanted)).alias("containment"),
+                (F.size(wanted) - 2 * best["missing"]).alias("evidence"),
+            )
+
+        starts = F.filter(places, lambda place: F.array_contains(wanted, F.get(shingles, place)))
+        return let(F.array_min(F.transform(starts, span)), match)
+
+    return let(F.array_distinct(template["shingles"]), against)
 
 
 def _strongest(matches: Column) -> Column:
@@ -165,8 +174,9 @@ def _strongest(matches: Column) -> Column:
 
     def is_beaten(ours: Column) -> Column:
         def beats(theirs: Column) -> Column:
-            overlaps = (theirs["first_word"] <= ours["last_word"]) & (ours["first_word"] <= theirs["last_word"])
-            return overlaps & (theirs["license"] != ours["license"]) & (theirs["evidence"] > ours["evidence"])
+            is_apart = (theirs["first_word"] > ours["last_word"]) | (ours["first_word"] > theirs["last_word"])
+            is_rival = ~is_apart & (theirs["license"] != ours["license"])
+            return is_rival & (theirs["evidence"] > ours["evidence"])
 
         return F.exists(matches, beats)
 

@@ -74,7 +74,7 @@ def train_scoring_model(docs: DataFrame, training: LmTraining = LmTraining()) ->
     weights = np.zeros((training.table_rows, training.width), np.float32)
     for number in range(training.rounds):
         shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), weights, mass))
-        texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.rounds)) == number).select("text")
+        texts = docs.where(F.pmod(F.xxhash64("doc_id", "text"), training.rounds) == number).select("text")
         descend = partial(_local_update, shared, training.rate / (1 + number))
         updates = summed_over_tasks(texts, descend, (training.table_rows, training.width + 1), np.float16)
         weights = weights + updates[:, :-1] / np.maximum(updates[:, -1:], 1)
@@ -123,7 +123,9 @@ def _unpacked(shared: Broadcast) -> tuple[Vocabulary, MaxEnt]:
     return Vocabulary(**fields), MaxEnt(weights, mass)
 
 
-def _examples(tokens: Tokens, units: np.ndarray, counts: np.ndarray, maxent: MaxEnt) -> tuple[np.ndarray, ...]:
+def _examples(
+    tokens: Tokens, units: np.ndarray, counts: np.ndarray, maxent: MaxEnt
+) -> tuple[np.ndarray, np.ndarray]:
     """The feature rows and the unit of each token. As context, a rare word is known only by its unit."""
     words, shapes = np.where(counts > 0, tokens.keys, units + 1), tokens.keys % SHAPES
     rows = maxent.feature_rows(words[tokens.places], shapes[tokens.places], tokens.per_text)

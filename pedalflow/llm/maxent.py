@@ -38,7 +38,8 @@ class MaxEnt:
         positions = ranges(0, per_text)
         part, width = len(self.weights) // FEATURES, len(self.mass)
         rows = np.empty((FEATURES, len(words)), np.int64)
-        for feature, (values, lags) in enumerate([*((words, lags) for lags in WORD_FEATURES), (shapes + 1, (1,))]):
+        features = [*((words, lags) for lags in WORD_FEATURES), (shapes + 1, (1,))]
+        for feature, (values, lags) in enumerate(features):
             hashed = np.zeros(len(words), np.uint64)
             for lag in lags:
                 hashed ^= np.where(positions >= lag, np.roll(values, lag), 0).view(np.uint64)

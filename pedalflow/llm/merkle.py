@@ -18,7 +18,7 @@ SECTION_END = "2"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Add the ``tree`` of each whole text and its root as ``fingerprint``, in place of columns of those names.
+    """Add the ``tree`` of each whole text and its root as ``fingerprint``, replacing columns of those names.
 
     Rows are handled alone, so repeated rows and nulls elsewhere pass through. A null text is an empty one.
     """
@@ -35,7 +35,7 @@ def merkle_tree(text: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of nodes that two trees have in common: 1 only for equal texts, 0 if no sentence is shared."""
+    """The share of nodes that two trees have in common: 1 only for equal texts, 0 if no sentence is."""
 
     def dice(ours: Column, theirs: Column) -> Column:
         return 2 * F.size(F.array_intersect(ours, theirs)) / (F.size(ours) + F.size(theirs))
@@ -47,8 +47,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """The paragraphs that were removed or added between two fingerprinted versions of a corpus.
 
     The columns are ``doc_id``, ``change`` ('removed' or 'added'), and the ``section``, ``paragraph`` and
-    ``n_chars`` in the version that has it. Only documents whose roots differ are opened, and of those only the
-    sections that differ. A paragraph that merely moved is not reported. A document in one version only is
+    ``n_chars`` in the version that has it. Only documents whose roots differ are opened, and of those only
+    the sections that differ. A paragraph that merely moved is not reported. A document in one version only is
     removed or added whole. Rows without an id are left out, and a repeated id counts once, by its least root.
     """
 
@@ -60,7 +60,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     sections = trees.select("doc_id", "change", F.posexplode("tree.sections").alias("section", "node"))
     paragraphs = _unmatched(sections, "section").withColumn("node", F.explode("node.paragraphs"))
     edited = _unmatched(paragraphs, "node.number")
-    return edited.select("doc_id", "change", "section", F.col("node.number").alias("paragraph"), "node.n_chars")
+    number = F.col("node.number").alias("paragraph")
+    return edited.select("doc_id", "change", "section", number, "node.n_chars")
 
 
 def _unmatched(nodes: DataFrame, position: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pedalflow.llm.domains import DomainClassifier, domain_posteriors
 from pedalflow.llm.staging import broadcast_if_few, staged
 
 MOST_SOURCES = 10_000
-# Documents of one source whose posteriors agree to this many decimals share a rate, and so one row of the fit.
+# Documents of one source whose posteriors agree to this many decimals share a rate and one row of the fit.
 POSTERIOR_DECIMALS = 3
 PROFILES_PER_TASK = 1_000_000
 # A document's memberships sum to 2, which bounds the curvature; any step below 1 converges.
@@ -63,10 +63,10 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
 
     ``copies`` is the rate rounded up or down by a hash of the id and the text, so that it has the rate as its
     mean and reruns agree. Null ids, texts and sources are allowed. Repeated rows each count and get the same
-    result. A document without words adds nothing to any total and gets no copies. If the targets cannot be met
-    within ``max_rate``, the rates come as close as they can. A table without rows gives one without rows.
+    result. A document without words adds nothing to any total and gets no copies. If the targets cannot be
+    met within ``max_rate``, the rates come as close as they can. A table without rows gives one without rows.
     """
-    identity = F.struct(document_key()["doc"].alias("doc"), document_key()["variant"].alias("variant"), "source")
+    identity = document_key().withField("source", F.col("source"))
     texts = docs.select(identity.alias("key"), "text").select("key.*", "text")
     members = staged(domain_posteriors(texts, classifier, "doc", "variant", "source"))
     members = members.withColumn("tokens", F.col("rows") * F.col("n_tokens"))

@@ -54,10 +54,11 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, its ``length``, and the ``offsets`` where pieces start."""
+    """One row per sequence: its ``ids`` end to end, its ``length``, and the ``offsets`` of its pieces."""
     parts = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     sequences = parts.agg(
-        F.sum("length").alias("length"), F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+        F.sum("length").alias("length"),
+        F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"),
     )
     ids = F.aggregate("parts", F.lit(b""), lambda so_far, part: F.concat(so_far, part["ids"]))
     return sequences.select("sequence_id", ids.alias("ids"), "length", F.col("parts.offset").alias("offsets"))

@@ -1,7 +1,7 @@
 """Group near copies by SimHash (Charikar, 2002), and keep one document of each group.
 
-Documents need ``doc_id`` and ``text``. A text that is null or has no words gets the fingerprint zero and links
-like any other. Texts of any length are hashed whole, and a table without rows gives one without rows.
+Documents need ``doc_id`` and ``text``. A text that is null or has no words gets the fingerprint zero and
+links like any other. Texts of any length are hashed whole, and a table without rows gives one without rows.
 """
 
 import numpy as np

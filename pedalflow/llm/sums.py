@@ -1,4 +1,4 @@
-"""Add up a table of fixed size that every task fills from its own rows, such as hashed counts or gradients."""
+"""Add up a table of fixed size that every task fills from its rows, such as hashed counts or gradients."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator

@@ -86,7 +86,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def frequent_vocabulary(counts: DataFrame, most_tokens: int, unit_count: int) -> Vocabulary:
-    """Collect at most ``most_tokens`` of the most frequent tokens and share ``unit_count`` units among all."""
+    """Collect up to ``most_tokens`` of the most frequent tokens and share ``unit_count`` units among all."""
     level = F.floor(8 * F.log2("count")).alias("level")
     histogram = (
         counts.groupBy(level, F.pmod("key", F.lit(SHARED_UNITS)).alias("shared"))

@@ -33,7 +33,8 @@ def test_ties_and_large_weights_are_ranked_exactly_across_many_tiles(rows, scale
     table = rows(VECTORS, *enumerate(vectors.tolist()))
     found = top_k_search(table.where("vec_id % 7 = 0"), table, 6, SearchLayout(2, 25, 15))
     ranked = ((query, enumerate(best_of_all(vectors, query, 6), 1)) for query in range(0, 300, 7))
-    assert sorted(bag(found).elements()) == [(query, rank, *hit) for query, hits in ranked for rank, hit in hits]
+    expected = [(query, rank, *hit) for query, hits in ranked for rank, hit in hits]
+    assert sorted(bag(found).elements()) == expected
 
 
 def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
@@ -41,7 +42,8 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     vectors = np.repeat(chance.integers(-99, 99, (100, 24)), 32, axis=0) + chance.integers(-5, 5, (3200, 24))
     asked = np.arange(0, 3200, 160)
     ids, scores, scored = BlockIndex(np.arange(3200), vectors, 16).search(asked, vectors[asked], 5)
-    assert [list(zip(*row)) for row in zip(ids, scores)] == [best_of_all(vectors, query, 5) for query in asked]
+    found = [list(zip(*row)) for row in zip(ids, scores)]
+    assert found == [best_of_all(vectors, query, 5) for query in asked]
     assert scored < 0.05 * len(asked) * 200
 
 
@@ -49,7 +51,8 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(rows):
     embeddings = rows(
         "vec_id bigint, embedding array<float>",
         *[(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [-1.0, 1.0, 9.0])],
-        *[(None, [1.0]), (4, None), (5, [1.0, None]), (6, [np.nan]), (7, [-np.inf]), (8, [1e30]), (9, [1e12])],
+        *[(None, [1.0]), (4, None), (5, [1.0, None])],
+        *[(6, [np.nan]), (7, [-np.inf]), (8, [1e30]), (9, [1e12])],
     )
     table = embeddings.withColumns({"vector": quantize(F.col("embedding"), 256), "shard": F.lit("mine")})
     found = top_k_search(table.where("vec_id IN (0, 5, 6)"), table, 5)

@@ -51,13 +51,14 @@ LAYOUTS = {
         f"<div>{f'<p>{CHATTER}</p>' * 6}</div>"
     ),
     "divisions as paragraphs": (
-        f"<div>{STORY.replace('<p>', '<div class=t>').replace('</p>', '</div>')}<div class=u>Print</div></div>"
+        f"<div>{STORY.replace('<p>', '<div class=t>').replace('</p>', '</div>')}<div class=u>Top</div></div>"
     ),
     "sections": (
         f"<h1>Late ferry</h1><section><p>{FIRST}</p><p>Nobody asked.</p></section><div>Buy!</div>"
         f"<section><p>{SECOND}</p><p>End.</p></section>"
     ),
 }
+TAGS = sorted(set(re.findall(r"<[^>]*>", "".join(LAYOUTS.values()))))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -74,7 +75,7 @@ def test_the_article_is_found_in_any_layout_with_or_without_indentation(layout):
         ("<p>un<b>broken</b>\n\t word<br>next</p>", "unbroken word next"),
         ("<p><b>never closed<br><p>and cut off", "never closed and cut off"),
         ('<script>var t="</p>no";</script><style>p{}</style><!-- no --><p>yes</p>', "yes"),
-        ('<p>shown <span hidden>not <span>this</span> or this</span>too<p style="display: none">no', "shown too"),
+        ('<p>seen <span hidden>not <span>this</span> or it</span>too<p style="display:none">no', "seen too"),
         ("<p>a picture <svg><title>no</title></svg>stays in line</p>", "a picture stays in line"),
         (f"<![strange[ x ]]></div></p><p>kept &#{'9' * 5000};</p>", "kept \N{REPLACEMENT CHARACTER}"),
         (f'<nav>{MENU}</nav><div class="ad">{CHATTER}</div><article></article>', ""),
@@ -87,7 +88,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + [*"<>&a ", "<![", "<svg>"])))
+@given(st.lists(st.sampled_from([*TAGS, *"<>&a ", "<![", "<svg>", FIRST])))
 def test_any_tag_soup_gives_a_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
@@ -101,7 +102,8 @@ def test_smoothing_keeps_a_level_and_clustering_splits_at_the_gap():
 
 def test_odd_rows_pass_through_and_long_pages_are_read_whole(rows):
     schema, long_page = "page_id bigint, html string, text int", f"<p>{FIRST}</p>" * 6000
-    pages = rows(schema, (1, "<p>🚲</p>", 0), (1, "<p>🚲</p>", 0), (None, None, 0), (2, "", 0), (3, long_page, 0))
+    odd = [(1, "<p>🚲</p>", 0), (1, "<p>🚲</p>", 0), (None, None, 0), (2, "", 0)]
+    pages = rows(schema, *odd, (3, long_page, 0))
     long_text = " ".join([FIRST] * 6000)
     assert bag(extract_main_text(pages), "page_id", "text", "n_chars") == {
         (1, "🚲", 1): 2,

@@ -6,18 +6,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow.llm import gru, queries
-from pedalflow.llm.language_id import LanguageTraining, identify_language, keep_identified, train_language_model
+from pedalflow.llm.language_id import (
+    LanguageTraining,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
 from tests.comparison import bag, frame
 
 QUICK = LanguageTraining(sample_size=300, units=8, steps=120)
-# Two made-up languages with the same letters in opposite orders, which only a network with memory tells apart.
+# Two made-up languages with the same letters in opposite orders; only a network with memory tells them apart.
 FORWARD, BACKWARD = "abc", "cba"
 
 
 @pytest.fixture(scope="module")
 def labelled(rows):
     texts = [(name * size, name) for name in (FORWARD, BACKWARD) for size in range(5, 60)]
-    return rows("text string, lang string", *texts, (None, "xx"), ("12 34", "xx"), ("abc", None), ("a", "und"))
+    unusable = [(None, "xx"), ("12 34", "xx"), ("abc", None), ("a", "und")]
+    return rows("text string, lang string", *texts, *unusable)
 
 
 @pytest.fixture(scope="module")

@@ -31,7 +31,10 @@ def best_containment(text: str, template: str) -> float:
 
 def test_every_standard_wording_names_its_own_license_without_python(spark, corpus, tmp_path):
     chance, templates = random.Random(0), standard_templates()
-    texts = [" ".join([*filler(chance, n % 13), each.text, *filler(chance, n % 3)]) for n, each in enumerate(templates)]
+    texts = [
+        " ".join([*filler(chance, number % 13), template.text, *filler(chance, number % 3)])
+        for number, template in enumerate(templates)
+    ]
     with executed_operators(spark, tmp_path) as operators:
         found = frame(scan_licenses(corpus(*texts)), "doc_id")
     assert list(map(list, found.licenses)) == [[each.license] for each in templates]
@@ -47,7 +50,8 @@ def test_edited_passages_match_exactly_as_by_brute_force(corpus):
         texts.append("\n * ".join([*filler(chance, chance.randrange(50)), *passage, *filler(chance, 9)]))
     found = frame(scan_licenses(corpus(*texts), [Template("MIT", GRANTS["MIT"])]), "doc_id")
     best = [best_containment(text, GRANTS["MIT"]) for text in texts]
-    assert [[each["containment"] for each in own] for own in found.matches] == [[b] * (b >= 0.8) for b in best]
+    containments = [[match["containment"] for match in matches] for matches in found.matches]
+    assert containments == [[share] if share >= 0.8 else [] for share in best]
     assert 10 < sum(b >= 0.8 for b in best) < 50
 
 
@@ -64,12 +68,13 @@ def test_positions_several_licenses_and_look_alikes(corpus):
         ),
         "doc_id",
     )
-    assert list(map(list, found.licenses)) == [["CC-BY-SA-4.0", "LicenseRef-All-Rights-Reserved"], [], [], ["MIT"]]
+    both = ["CC-BY-SA-4.0", "LicenseRef-All-Rights-Reserved"]
+    assert list(map(list, found.licenses)) == [both, [], [], ["MIT"]]
     assert [(each["first_word"], each["last_word"]) for each in found.matches[0]] == [(2, 4), (6, 9)]
 
 
 def test_odd_rows_are_clean_and_keep_their_columns(odd_docs, no_docs):
-    scanned = scan_licenses(odd_docs.withColumn("matches", F.lit(1))).select("licenses", "matches", "candidates")
+    scanned = scan_licenses(odd_docs.withColumn("matches", F.lit(1)))[["licenses", "matches", "candidates"]]
     assert list(map(tuple, scanned.collect())) == [([], [], "mine")] * len(ODD_DOCUMENTS)
     assert scan_licenses(no_docs).count() == 0
 
@@ -77,4 +82,5 @@ def test_odd_rows_are_clean_and_keep_their_columns(odd_docs, no_docs):
 @pytest.mark.parametrize("scan", [LicenseScan(), LicenseScan(window=3, stride=2, band_rows=2)])
 def test_the_bands_give_the_required_collision_probability(scan):
     per_band = (2 * scan.window - 1) ** -scan.band_rows
-    assert 1 - (1 - per_band) ** scan.bands >= scan.collision_probability > 1 - (1 - per_band) ** (scan.bands - 1)
+    with_one_fewer, with_all = (1 - (1 - per_band) ** bands for bands in (scan.bands - 1, scan.bands))
+    assert with_one_fewer < scan.collision_probability <= with_all

@@ -17,7 +17,7 @@ SMALL = {"width": 16, "table_rows": 4096, "rounds": 1}
 
 
 def counted(training: list[str | None], texts: list[str | None]) -> list[tuple[int, int, float]]:
-    """The tokens, known tokens and add-one score of each text. No word is empty, so that stands for the end."""
+    """The tokens, known tokens and add-one score of each text. The empty word stands for the end."""
     counts = Counter(token for text in training for token in [*words(text), ""])
     mass = counts.total() + len(counts) + 1
     tokens = [[counts[token] for token in [*words(text), ""]] for text in texts]

@@ -11,6 +11,7 @@ from tests.comparison import bag, values
 from tests.llm.corpora import ODD_DOCUMENTS
 
 PARAGRAPHS = [f"Paragraph {number} begins. It ends with {number}." for number in range(200)]
+WHOLE = "\n".join(PARAGRAPHS)
 
 
 def root(text: str) -> str:
@@ -28,21 +29,22 @@ def root(text: str) -> str:
 
 def test_odd_rows_get_the_root_of_their_whole_text(odd_docs, no_docs):
     found = fingerprint_documents(odd_docs.withColumn("tree", F.lit(1)))
-    assert bag(found, "doc_id", "fingerprint") == Counter((row[0], root(row[1] or "")) for row in ODD_DOCUMENTS)
+    expected = Counter((doc_id, root(text or "")) for doc_id, text, *_ in ODD_DOCUMENTS)
+    assert bag(found, "doc_id", "fingerprint") == expected
     assert fingerprint_documents(no_docs).count() == 0
 
 
 def test_any_difference_changes_the_root(corpus):
-    texts = ["a\nb", "b\na", "a\n\nb", "a\nb\n", "a b", "a. b", "a.  b", "a\nb\nb", "A\nb", "\n".join(PARAGRAPHS)]
+    texts = ["a\nb", "b\na", "a\n\nb", "a\nb\n", "a b", "a. b", "a.  b", "a\nb\nb", "A\nb", WHOLE]
     found = values(fingerprint_documents(corpus(*texts)).select("fingerprint"))
     assert found == list(map(root, texts)) and len(set(found)) == len(texts)
 
 
 def test_likeness_follows_the_share_that_is_left(rows):
-    whole = "\n".join(PARAGRAPHS)
-    others = [whole, "\n".join(["New.", *PARAGRAPHS]), "\n".join(PARAGRAPHS[:100]), "Something else."]
-    pairs = rows("left string, right string", *((whole, other) for other in others))
-    same, inserted, halved, unrelated = values(pairs.select(likeness(*map(merkle_tree, map(F.col, pairs.columns)))))
+    others = [WHOLE, "\n".join(["New.", *PARAGRAPHS]), "\n".join(PARAGRAPHS[:100]), "Something else."]
+    pairs = rows("left string, right string", *((WHOLE, other) for other in others))
+    shares = pairs.select(likeness(merkle_tree(F.col("left")), merkle_tree(F.col("right"))))
+    same, inserted, halved, unrelated = values(shares)
     assert same == 1 > inserted > 0.99 > 0.7 > halved > 0.6 > unrelated == 0
 
 
@@ -51,9 +53,10 @@ def test_differing_branches_lead_to_the_edited_paragraphs(rows):
         return fingerprint_documents(rows("doc_id bigint, text string", *docs))
 
     edited = [*PARAGRAPHS[:20], "Inserted.", *PARAGRAPHS[20:150], "Rewritten.", *PARAGRAPHS[151:]]
-    before = version((1, "\n".join(PARAGRAPHS)), (2, "same"), (2, "same"), (3, "x\nx"), (4, "gone"), (None, "a"))
+    before = version((1, WHOLE), (2, "same"), (2, "same"), (3, "x\nx"), (4, "gone"), (None, "a"))
     after = version((1, "\n".join(edited)), (2, "same"), (3, "x"), (5, None), (None, "b"))
-    assert sorted(bag(locate_edits(before, after), "doc_id", "change", "paragraph", "n_chars").elements()) == [
+    edits = bag(locate_edits(before, after), "doc_id", "change", "paragraph", "n_chars")
+    assert sorted(edits.elements()) == [
         (1, "added", 20, 9),
         (1, "added", 151, 10),
         (1, "removed", 150, len(PARAGRAPHS[150])),

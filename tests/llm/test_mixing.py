@@ -48,7 +48,8 @@ def test_expected_and_drawn_tokens_meet_the_targets_without_python(spark, docs,
     for draws, tolerance in [(found.rate, 0.005), (found.copies, 0.08)]:
         tokens = draws * found.n_tokens
         np.testing.assert_allclose(tokens @ posteriors, 30_000, tolerance)
-        np.testing.assert_allclose(tokens.groupby(found.source, dropna=False).sum(), [15e3, 30e3, 15e3], tolerance)
+        by_source = tokens.groupby(found.source, dropna=False).sum()
+        np.testing.assert_allclose(by_source, [15_000, 30_000, 15_000], tolerance)
 
 
 def test_rates_stop_at_their_bounds_and_an_unfinished_fit_says_so(docs, classifier):
@@ -62,7 +63,8 @@ def test_rates_stop_at_their_bounds_and_an_unfinished_fit_says_so(docs, classifi
 def test_odd_rows_are_repeated_or_dropped_with_their_own_columns(odd_docs, rows):
     unlabelled = train_domain_classifier(odd_docs, rows(LABELS), DOMAINS)
     docs = odd_docs.withColumns({"rate": F.lit("mine"), "copies": F.lit("mine")})
-    mixed = mix_corpus(docs, unlabelled, Mixture(dict.fromkeys(DOMAINS, 1), {"a": 1}, tokens=10**6, max_rate=3))
+    mixture = Mixture(dict.fromkeys(DOMAINS, 1), {"a": 1}, tokens=10**6, max_rate=3)
+    mixed = mix_corpus(docs, unlabelled, mixture)
     assert mixed.columns == docs.columns
     from_a = {row: count for row, count in bag(mixed, "source", "doc_id", "copies").items() if row[0] == "a"}
     assert from_a == {("a", 1, "mine"): 6, ("a", None, "mine"): 3, ("a", -7, "mine"): 3}

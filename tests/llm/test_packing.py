@@ -30,7 +30,7 @@ def plain_pieces(docs: list[tuple], path: str, capacity: int) -> list[tuple]:
     for doc_id, text, *_ in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], TOKEN_ID)
         starts = enumerate(range(0, len(ids), capacity))
-        pieces += [(doc_id, number, start, ids[start : start + capacity].tobytes()) for number, start in starts]
+        pieces += [(doc_id, number, start, ids[start:][:capacity].tobytes()) for number, start in starts]
     return pieces
 
 
@@ -47,7 +47,8 @@ def test_the_query_places_every_piece_without_gaps_in_few_sequences(spark, small
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, corpus, name, by_word):
     docs = odd_docs.unionByName(corpus(TRICKY_TEXT), allowMissingColumns=True)
-    placed = pack_pieces(cut_into_pieces(docs, Encoding(vocabulary(name), 1, by_word), 64), 64, shard_pieces=900)
+    pieces = cut_into_pieces(docs, Encoding(vocabulary(name), 1, by_word), 64)
+    placed = pack_pieces(pieces, 64, shard_pieces=900)
     sequences = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(placed).collect()}
     read_back = Counter(
         (row.doc_id, row.piece, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])
@@ -58,7 +59,8 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, corpus, name,
 
 
 def test_lengths_that_cannot_be_placed_get_nulls_and_other_columns_stay(rows, no_docs, corpus):
-    pieces = rows("length int, row string, offset string", *((size, "mine", "") for size in (5, 5, None, 0, 11)))
+    lengths = (5, 5, None, 0, 11)
+    pieces = rows("length int, row string, offset string", *((length, "mine", "") for length in lengths))
     found = bag(pack_pieces(pieces, 10), "row", "sequence_id", "offset")
     assert found == {("mine", 0, 0): 1, ("mine", 0, 5): 1, ("mine", None, None): 3}
     encoding = Encoding(vocabulary(), 1, by_word=True)

@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, rows, small_archive,
 
     assert all(list(result.columns) == docs.columns for result in kept)
     assert set(identified.doc_id) == {*sample_docs.doc_id, 1001, 1002, 1003, 1004}
-    assert list(without_repeats.query("doc_id > 1000").text) == [" ".join(fresh[:9]), planted[3][1], planted[4][1]]
+    left_of_planted = list(without_repeats.query("doc_id > 1000").text)
+    assert left_of_planted == [" ".join(fresh[:9]), planted[3][1], planted[4][1]]
     assert (without_repeats.n_chars == without_repeats.text.str.len()).all()
     assert set(without_repeats.doc_id) - set(distinct.doc_id) == {1004}
     assert set(mixed.text) < set(distinct.text) and mixed.doc_id.duplicated().any()
@@ -42,7 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, rows, small_archive,
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_docs, small_archive):
-    docs = odd_docs.withColumns(dict.fromkeys(["n_lines", "removed_lines", "lang_pred", "rate"], F.lit("mine")))
+    outputs = ["n_lines", "removed_lines", "lang_pred", "rate"]
+    docs = odd_docs.withColumns(dict.fromkeys(outputs, F.lit("mine")))
     *filters, (_, packing) = corpus_pipeline.STAGES
     for _, stage in filters:
         result = stage(spark, docs, small_archive)

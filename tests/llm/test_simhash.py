@@ -47,9 +47,11 @@ def test_groups_of_odd_rows_and_near_copies_equal_brute_force(odd_docs, rows):
     assert len(set(root.values())) < len(distinct) - 20
 
     def name(bits: int) -> int | None:
-        return min((id_ for id_, other in hashed if id_ is not None and root[other] == root[bits]), default=None)
+        group = {doc_id for doc_id, other in hashed if root[other] == root[bits]}
+        return min(group - {None}, default=None)
 
-    assert bag(near_duplicate_groups(docs)) == Counter((id_, f"{bits:016x}", name(bits)) for id_, bits in hashed)
+    expected = Counter((doc_id, f"{bits:016x}", name(bits)) for doc_id, bits in hashed)
+    assert bag(near_duplicate_groups(docs)) == expected
 
 
 @pytest.mark.parametrize("distance, tile_side", [(1, 10_000), (3, 64), (6, 10_000)])
