@@ -1,5 +1,6 @@
 """Tokenize documents with a given vocabulary and cut those that are longer than a training sequence."""
 
+import os
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pedalflow.llm.arrays import as_bytes, as_lists, bounded_slices, offsets_of, owners_of, ranges
+from pedalflow.llm.arrays import as_bytes, as_lists, offsets_of, owners_of, ranges
 from pedalflow.llm.sums import Batches
 from pedalflow.llm.words import distinct_words, split_words, text_slices
 
 TOKEN_ID = np.dtype("<u4")
-PARTS_AT_ONCE = 500_000
+SLICE_BYTES = 8 * 1024 * 1024
+REMEMBERED_WORDS = 700_000
 # The tokenizer needs far more memory than its input, so it gets little at a time.
 ENCODED_BYTES_AT_ONCE = 16 * 1024
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -28,7 +30,7 @@ class Encoding:
     Attributes:
         tokenizer_file: A vocabulary in the JSON format of the ``tokenizers`` library, on the submitting machine.
         end_id: The id that follows each document.
-        by_word: Encode each distinct word of a batch once, which is several times faster. It gives the same
+        by_word: Encode words one by one and reuse their ids, which is several times faster. It gives the same
             ids only if the tokenizer splits at white space and drops it.
     """
 
@@ -44,35 +46,55 @@ def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataF
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds the end id. Rows are
     handled alone, so null ids and repeated rows pass through; other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Path(encoding.tokenizer_file).read_text("utf-8"))
+    vocabulary = Path(encoding.tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def cut(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        # A worker keeps its copy of a broadcast between the tasks of a job, and with it the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"], encoding.by_word)
         for batch in batches:
-            texts = batch["text"].fill_null("")
-            parts, part_counts = split_words(texts) if encoding.by_word else (texts, np.ones(len(texts), int))
-            distinct, places = distinct_words(parts)
-            encoded, first_parts = _encode(tokenizer, distinct), offsets_of(part_counts)
-            for rows in bounded_slices(part_counts, PARTS_AT_ONCE):
-                own = encoded.take(places[first_parts[rows.start] : first_parts[rows.stop]])
-                bounds = own.offsets.to_numpy()[offsets_of(part_counts[rows])]
-                ids = np.insert(own.flatten().to_numpy(), bounds[1:], encoding.end_id)
-                yield _pieces(batch["doc_id"][rows], ids, np.diff(bounds) + 1, capacity)
+            for rows in text_slices(batch["text"], SLICE_BYTES):
+                ids, bounds = shared.value["encoder"].encode(batch["text"][rows])
+                ended = np.insert(ids, bounds[1:], encoding.end_id)
+                yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    """The list of ids of each text."""
-    lists = [as_lists(np.empty(0, TOKEN_ID), np.empty(0, int))]
-    for part in text_slices(texts, ENCODED_BYTES_AT_ONCE):
-        raw = texts[part].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        strings = [text.decode(errors="replace") for text in raw]
-        ids = [encoded.ids for encoded in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        lists.append(as_lists(np.fromiter(chain.from_iterable(ids), TOKEN_ID), list(map(len, ids))))
-    return pa.concat_arrays(lists)
+class Encoder:
+    """A tokenizer inside a task. By word, it remembers the ids of the first ``most_words`` that it meets."""
+
+    def __init__(self, vocabulary: str, by_word: bool, most_words: int = REMEMBERED_WORDS) -> None:
+        # Spark gives a task one core, and the tokenizer's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._by_word, self._most_words = Tokenizer.from_str(vocabulary), by_word, most_words
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._words = pa.array([], pa.string())
+        self._word_ids = self._id_lists(self._words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the offsets at which the texts start and end."""
+        if not self._by_word:
+            lists = self._id_lists(texts.fill_null(""))
+            return lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        words, word_counts = split_words(texts.cast(pa.string()))
+        known = len(self._words)
+        distinct, places = distinct_words(pa.concat_arrays([self._words, words]))
+        word_ids = pa.concat_arrays([self._word_ids, self._id_lists(distinct[known:])])
+        self._words, self._word_ids = distinct[: self._most_words], word_ids[: self._most_words]
+        lists = word_ids.take(places[known:])
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[offsets_of(word_counts)]
+
+    def _id_lists(self, texts: pa.Array) -> pa.Array:
+        lists = [as_lists(np.empty(0, TOKEN_ID), np.empty(0, int))]
+        raw = texts.cast(pa.large_binary())
+        for part in text_slices(raw, ENCODED_BYTES_AT_ONCE):
+            strings = [text.decode("utf-8", "replace") for text in raw[part].to_numpy(zero_copy_only=False)]
+            ids = [each.ids for each in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            lists.append(as_lists(np.fromiter(chain.from_iterable(ids), TOKEN_ID), list(map(len, ids))))
+        return pa.concat_arrays(lists)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, token_counts: np.ndarray, capacity: int) -> pa.RecordBatch:
