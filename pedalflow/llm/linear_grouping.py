@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from pedalflow.llm.arrays import offsets_of
 
-GROUPS = 128
+GROUPS = 256
 # An item is large if at most this many of its length fit in a bin.
 LARGE_PER_BIN = 3
 _TOLERANCE = 1e-9
