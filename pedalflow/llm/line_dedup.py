@@ -18,11 +18,13 @@ from pedalflow.llm.columns import WHITE_SPACE, document_key, let, unused_name, w
 from pedalflow.llm.line_sets import LINE, RARITY_SLOTS, distinct_line_sets, line_tokens
 from pedalflow.llm.prefix_index import pack_entries, tile_candidates
 from pedalflow.llm.staging import broadcast_if_few, bucket_count, staged
-from pedalflow.llm.tiles import covering_tiles, disjoint_tiles
+from pedalflow.llm.tiles import covering_tiles, crowded_buckets, disjoint_tiles
 
 THRESHOLD = 0.8
 BLANK = rf"\A(?:{WHITE_SPACE})?\z"
 TILE_ENTRIES = 400_000
+# An ordinary bucket fills only part of a tile, so that it takes a really crowded token to split one.
+BUCKETS_PER_TILE = 8
 FIRST_CANDIDATES = 4
 CANDIDATE_GROWTH = 32
 
@@ -101,17 +103,19 @@ def _lines_with_earlier_match(docs: DataFrame, sets: DataFrame, threshold: Fract
 
 def _candidates(sets: DataFrame, threshold: Fraction, limit: int, side: int) -> DataFrame:
     """Distinct pairs of a ``line`` and an ``earlier`` one, which is null where the search was cut short."""
-    buckets = bucket_count(sets.sparkSession, sets.agg(F.sum(F.size("prefix"))).first()[0] or 0, side // 2)
+    (entries,) = sets.agg(F.sum(F.size("prefix"))).first()
+    buckets = bucket_count(sets.sparkSession, entries or 0, side // BUCKETS_PER_TILE)
+    tokens = sets.select("is_probe", F.lit(True).alias("is_target"), F.explode("prefix").alias("token"))
+    crowded = crowded_buckets(tokens.withColumn("bucket", F.pmod("token", F.lit(buckets))), side)
     packets = sets.mapInArrow(
         lambda batches: (pack_entries(batch, buckets) for batch in batches),
-        "bucket bigint, is_probe boolean, count bigint, entries binary",
+        "bucket bigint, is_probe boolean, entries binary",
     ).withColumn("is_target", F.lit(True))
-    sizing = {"side": side, "salt": F.xxhash64("entries"), "weight": F.col("count")}
     # In the first round all lines probe, and copying them across a crowded bucket would be quadratic.
     if limit == FIRST_CANDIDATES:
-        tiles = disjoint_tiles(packets, **sizing)
+        tiles = disjoint_tiles(packets, crowded, F.xxhash64("entries"))
     else:
-        tiles = covering_tiles(packets, **sizing).withColumn("is_partial", F.lit(False))
+        tiles = covering_tiles(packets, crowded, F.xxhash64("entries")).withColumn("is_partial", F.lit(False))
     pairs = tiles.groupBy("bucket", "tile").applyInArrow(
         lambda tile: tile_candidates(tile, threshold, limit), f"line {LINE}, earlier {LINE}"
     )

@@ -23,7 +23,7 @@ from pedalflow.llm.words import distinct_words, hashes_of, split_words, text_sli
 # Lines sort by their document's key and then by their number in it.
 LINE = "struct<doc: bigint, variant: bigint, line_no: int>"
 RARITY_SLOTS = 2**22
-SIGNATURE_WORDS = 4
+SIGNATURE_WORDS = 3
 _SKETCH = f"digest bigint, size int, signature binary, prefix array<int>, line {LINE}"
 
 
@@ -47,10 +47,14 @@ def distinct_line_sets(docs: DataFrame, threshold: Fraction, rarity_slots: int =
 
 def line_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """All ``tokens`` of each ``line`` that is asked for. Few lines need them, so they are read again."""
-    numbered = docs.select(document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    key = F.struct("line.doc", "line.variant").alias("key")
+    numbers = staged(lines.groupBy(key).agg(F.collect_set("line.line_no").alias("numbers")))
     wanted = (
-        numbered.select(F.struct("key.doc", "key.variant", "line_no").alias("line"), "text")
-        .join(broadcast_if_few(staged(lines.distinct())), "line", "left_semi")
+        docs.select(document_key().alias("key"), "text")
+        .join(broadcast_if_few(numbers, F.size("numbers")), "key")
+        .select("key", "numbers", F.split("text", "\n").alias("texts"))
+        .withColumn("line_no", F.explode("numbers"))
+        .selectExpr("struct(key.doc, key.variant, line_no) AS line", "texts[line_no] AS text")
         .dropDuplicates(["line"])
     )
     words = words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
@@ -63,8 +67,8 @@ def _frequency_levels(docs: DataFrame, slots: int) -> np.ndarray:
 
     def count(batches: Batches) -> np.ndarray:
         counts = np.zeros(slots, np.float32)
-        for batch in batches:
-            distinct, places = distinct_words(split_words(pc.ascii_lower(batch["text"]))[0])
+        for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
+            distinct, places = distinct_words(split_words(pc.ascii_lower(texts))[0])
             np.add.at(counts, _slots(hashes_of(distinct), slots), np.bincount(places).astype(np.float32))
         return counts
 

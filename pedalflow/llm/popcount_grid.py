@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pedalflow.llm.arrays import bounded_slices, ranges
 from pedalflow.llm.components import stars
 from pedalflow.llm.staging import bucket_count
-from pedalflow.llm.tiles import covering_tiles
+from pedalflow.llm.tiles import covering_tiles, crowded_buckets
 
 SEGMENTS = 32
 LOW_BIT_OF_EACH_SEGMENT = 0x5555_5555_5555_5555
@@ -40,7 +40,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_side: int
     points = fingerprints.select("bits", _bit_counts(F.col("bits")).alias("point"))
     visits = points.select("*", F.inline(F.array(*_visits(F.col("point"), max_distance)))).dropna()
     rows = visits.withColumns({"bucket": F.pmod("cell", F.lit(buckets)), "is_probe": F.lit(True)})
-    tiles = covering_tiles(rows, tile_side, salt=F.xxhash64("bits"), weight=F.lit(1))
+    tiles = covering_tiles(rows, crowded_buckets(rows, tile_side), salt=F.xxhash64("bits"))
     return tiles.groupBy("bucket", "tile").applyInArrow(
         lambda tile: _link_tile(tile, max_distance), "node bigint, parent bigint"
     )

@@ -37,8 +37,8 @@ def pack_entries(sets: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     entries["token"] = tokens[order]
     entries["position"] = ranges(sets["first_position"].to_numpy(), lengths)[order]
     packets, counts = np.unique(packets, return_counts=True)
-    columns = {"bucket": packets // 2, "is_probe": packets % 2 == 1, "count": counts}
-    return pa.record_batch(columns | {"entries": as_bytes(entries, counts)})
+    packed = as_bytes(entries, counts)
+    return pa.record_batch({"bucket": packets // 2, "is_probe": packets % 2 == 1, "entries": packed})
 
 
 def tile_candidates(tile: pa.Table, threshold: Fraction, limit: int) -> pa.Table:

@@ -1,8 +1,7 @@
 """Split the buckets of a similarity join so that no task has to hold a crowded one.
 
 Rows come with a ``bucket`` and the flags ``is_probe`` and ``is_target``; a row may be both. The functions
-here add a ``tile`` to group by along with the bucket. A tile has about ``side`` probes and as many targets at
-most, where a row counts by its ``weight``. ``salt`` spreads the rows of a bucket.
+here add a ``tile`` to group by along with the bucket, and spread the rows of a crowded bucket by ``salt``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,17 @@ from pyspark.sql import functions as F
 from pedalflow.llm.staging import broadcast_if_few, staged
 
 
-def covering_tiles(rows: DataFrame, side: int, salt: Column, weight: Column) -> DataFrame:
+def crowded_buckets(members: DataFrame, side: int) -> DataFrame:
+    """The buckets with more than ``side`` probes or targets, and how many ways to split each of the two."""
+
+    def slices(role: str) -> Column:
+        return F.greatest(F.ceil(F.count_if(f"is_{role}") / side), F.lit(1)).alias(f"{role}_slices")
+
+    sizes = members.groupBy("bucket").agg(slices("probe"), slices("target"))
+    return broadcast_if_few(staged(sizes.where("probe_slices * target_slices > 1")))
+
+
+def covering_tiles(rows: DataFrame, crowded: DataFrame, salt: Column) -> DataFrame:
     """Tiles in which each probe meets each target of its bucket exactly once.
 
     The tiles of a crowded bucket form a table: a probe is copied along one row and a target down one column.
@@ -21,7 +30,7 @@ def covering_tiles(rows: DataFrame, side: int, salt: Column, weight: Column) ->
     along_row = F.when(F.col("is_probe"), F.sequence(row * width, (row + 1) * width - 1))
     down_column = F.when(F.col("is_target"), F.sequence(column, height * width - 1, width))
     tiles = F.array_union(along_row.otherwise(F.array()), down_column.otherwise(F.array()))
-    placed = _with_slices(rows, side, weight).withColumn(
+    placed = _with_slices(rows, crowded).withColumn(
         "tile", F.explode(F.when(height * width > 1, tiles).otherwise(F.array(F.lit(0))))
     )
     roles = {
@@ -31,21 +40,13 @@ def covering_tiles(rows: DataFrame, side: int, salt: Column, weight: Column) ->
     return placed.withColumns(roles).select(*rows.columns, "tile")
 
 
-def disjoint_tiles(rows: DataFrame, side: int, salt: Column, weight: Column) -> DataFrame:
+def disjoint_tiles(rows: DataFrame, crowded: DataFrame, salt: Column) -> DataFrame:
     """Tiles without copies. Where ``is_partial``, a probe meets only some of its bucket's targets."""
     slices = F.greatest("probe_slices", "target_slices")
-    return _with_slices(rows, side, weight).select(
+    return _with_slices(rows, crowded).select(
         *rows.columns, F.pmod(salt, slices).alias("tile"), (slices > 1).alias("is_partial")
     )
 
 
-def _with_slices(rows: DataFrame, side: int, weight: Column) -> DataFrame:
-    """Add how many ways each side of the row's bucket has to be split."""
-
-    def slices(role: str) -> Column:
-        needed = F.ceil(F.sum(F.when(F.col(f"is_{role}"), weight)) / side)
-        return F.greatest(needed, F.lit(1)).alias(f"{role}_slices")
-
-    sizes = rows.groupBy("bucket").agg(slices("probe"), slices("target"))
-    crowded = broadcast_if_few(staged(sizes.where("probe_slices * target_slices > 1")))
+def _with_slices(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     return rows.join(crowded, "bucket", "left").fillna(1, ["probe_slices", "target_slices"])

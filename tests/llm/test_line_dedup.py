@@ -36,7 +36,7 @@ def texts_with_near_copies() -> list[str]:
     return ["\n".join(map(" ".join, lines[start : start + 5])) for start in range(0, len(lines), 5)]
 
 
-@pytest.mark.parametrize("threshold, slots, tile_entries", [("0.8", 4096, 10**5), ("0.6", 7, 300)])
+@pytest.mark.parametrize("threshold, slots, tile_entries", [("0.8", 4096, 10**5), ("0.6", 7, 64)])
 def test_exactly_the_lines_with_an_earlier_match_go(corpus, threshold, slots, tile_entries):
     texts = texts_with_near_copies()
     found = frame(remove_duplicate_lines(corpus(*texts), float(threshold), slots, tile_entries), "doc_id")
