@@ -10,10 +10,13 @@ from pedalflow.llm.columns import text_or_empty, words_of
 from pedalflow.llm.staging import staged
 
 SAMPLE_SIZE = 20_000
-# Features hash into this many slots, which bounds the table of weights that is broadcast.
-FEATURE_SLOTS = 2**18
-# A feature must occur about this often before its own counts outweigh the belief that it says nothing.
-SMOOTHING = 30
+# Only this many of the strongest features are kept, which bounds the table of weights that is broadcast.
+MOST_FEATURES = 100_000
+# Log ratios are shrunk by this and by their standard error. Otherwise the many words that lean slightly one
+# way, by chance or because a domain's texts are shorter, would outvote the few that tell.
+SHRINKAGE = 0.7
+# A trait of the whole text counts as this many words.
+TRAIT_WEIGHT = 3
 MOST_DOMAINS = 64
 
 
@@ -31,14 +34,15 @@ def train_domain_classifier(
 ) -> DomainClassifier:
     """Learn the ``domains`` from the texts of at most ``sample_size`` labels (``doc_id``, ``domain``).
 
-    Labels with a null id or another domain are left out, and a repeated one counts once. A domain without
-    examples is all but never predicted; without any examples, all domains are equally likely.
+    Labels with a null id or another domain are left out, and repeated labels or texts count once. A domain
+    without examples is never predicted; without any examples, all domains are equally likely.
     """
     if not 0 < len(domains) <= MOST_DOMAINS:
         raise ValueError(f"There must be 1 to {MOST_DOMAINS} domains, not {len(domains)}.")
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(*domains))
     sample = usable.select("doc_id", "domain").distinct().orderBy(F.xxhash64("doc_id"), "domain")
-    examples = docs.select("doc_id", "text").join(F.broadcast(staged(sample.limit(sample_size))), "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(staged(sample.limit(sample_size))), "doc_id")
+    examples = staged(labelled.select("domain", "text").distinct())
     tallies = [F.count_if(F.col("domain") == name).alias(f"n{k}") for k, name in enumerate(domains)]
     documents = examples.agg(*tallies).first()
     counts = staged(_features(examples, "domain").groupBy("feature").agg(*tallies))
@@ -46,13 +50,16 @@ def train_domain_classifier(
     totals = [total or 0 for total in counts.agg(*map(F.sum, own)).first()]
 
     def log_ratio(count: Column, total: int) -> Column:
-        if not total:
-            return F.lit(0.0)
-        return F.log((count * (sum(totals) / total) + SMOOTHING) / (sum(own) + SMOOTHING))
-
-    ratios = (log_ratio(count, total).alias(f"w{k}") for k, (count, total) in enumerate(zip(own, totals)))
+        expected = sum(own) * (total / max(sum(totals), 1))
+        ratio = F.log((count + 1) / (expected + 1))
+        margin = SHRINKAGE + 1 / F.sqrt(F.greatest(count, expected) + 1)
+        return F.signum(ratio) * F.greatest(F.abs(ratio) - margin, F.lit(0.0))
+
+    ratios = [log_ratio(count, total).alias(f"w{k}") for k, (count, total) in enumerate(zip(own, totals))]
+    strength = sum(F.abs(f"w{k}") for k in range(len(domains)))
+    telling = counts.select("feature", *ratios).where(strength > 0).orderBy(strength.desc(), "feature")
     log_priors = tuple(math.log(count) if count else -1e9 for count in documents)
-    return DomainClassifier(domains, log_priors, counts.select("feature", *ratios))
+    return DomainClassifier(domains, log_priors, staged(telling.limit(MOST_FEATURES)))
 
 
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier, *keys: str) -> DataFrame:
@@ -80,14 +87,22 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier, *keys: str)
 
 
 def _features(docs: DataFrame, *kept: str) -> DataFrame:
-    """One row per feature: each distinct word, how repetitive the text is, and how long its words are."""
+    """One row per feature: each distinct word, and the text's variety, word length and share of signs."""
     text = text_or_empty()
-    words = docs.select(*kept, words_of(text).alias("words"), F.octet_length(text).alias("bytes"))
-    n_tokens = F.size("words").cast("bigint").alias("n_tokens")
-    texts = words.select(*kept, "bytes", n_tokens, F.array_distinct("words").alias("words"))
-    variety = F.floor(F.try_divide(20 * F.size("words"), "n_tokens"))
-    word_length = F.floor(F.try_divide(2 * F.col("bytes").cast("bigint"), "n_tokens"))
-    # These hold a space, so no word can be mistaken for them.
-    traits = F.array(F.format_string("variety %s", variety), F.format_string("word length %s", word_length))
-    listed = texts.select(*kept, "n_tokens", F.posexplode(F.concat(traits, "words")).alias("place", "name"))
-    return listed.withColumn("feature", F.pmod(F.xxhash64("name"), F.lit(FEATURE_SLOTS))).drop("name")
+    signs = F.regexp_count(text, F.lit(r"\p{Punct}")).alias("signs")
+    words = docs.select(*kept, words_of(text).alias("words"), F.octet_length(text).alias("bytes"), signs)
+    n_tokens = F.size("words").cast("bigint")
+    texts = words.withColumns({"n_tokens": n_tokens, "words": F.array_distinct("words")})
+
+    def trait(name: str, amount: Column, per: str, steps: float) -> Column:
+        # The space keeps any word from being mistaken for it.
+        return F.format_string(f"{name} %s", F.floor(F.try_divide(amount * steps, per)))
+
+    traits = [
+        trait("variety", F.size("words"), "n_tokens", 20.0),
+        trait("length", F.col("bytes"), "n_tokens", 2.0),
+        trait("signs", F.col("signs"), "bytes", 20.0),
+    ]
+    names = F.concat(F.array(*traits * TRAIT_WEIGHT), "words")
+    listed = texts.select(*kept, "n_tokens", F.posexplode(names).alias("place", "name"))
+    return listed.withColumn("feature", F.xxhash64("name")).drop("name")

@@ -1,13 +1,16 @@
 """Mixing a made-up corpus of two topics, some of whose documents belong to both."""
 
+import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pedalflow.llm.domains import train_domain_classifier
+from pedalflow.llm.domains import domain_posteriors, train_domain_classifier
 from pedalflow.llm.mixing import Mixture, mix_corpus, mixing_rates
+from pedalflow.llm.recipe import content_classifier, read_table
 from tests.comparison import bag, frame
 from tests.executed_plans import executed_operators
 
@@ -23,7 +26,7 @@ def docs(rows):
     def text(topic: str) -> str:
         return " ".join(f"{topic}{chance.randrange(30)}" for _ in range(chance.randint(20, 60)))
 
-    topics = ["other", "sport", "sport", *["foods"] * 7]
+    topics = ["other", "sport", "sport", *["meals"] * 7]
     made_up = ((n, text(topics[n % 10]), chance.choice(["hot"] * 4 + ["cold", None])) for n in range(2000))
     return rows("doc_id bigint, text string, source string", *made_up).coalesce(2)
 
@@ -35,6 +38,19 @@ def classifier(docs, rows):
     return train_domain_classifier(docs, rows(LABELS, *labels, *odd), DOMAINS, sample_size=400)
 
 
+def test_the_classifier_predicts_held_out_labels(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    corpus, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    classifier = content_classifier(corpus, labels.where("doc_id % 4 != 0"))
+    found = frame(domain_posteriors(corpus.where("doc_id % 4 = 0"), classifier, "doc_id"), "doc_id")
+    found = found.merge(pd.read_parquet(f"{folder}/labels.parquet"))
+    # A document can be labelled both toxic and of low quality, and then either prediction is right.
+    holds = {"low_quality": found.quality == 0, "toxic": found.toxic == 1}
+    holds["clean"] = ~holds["low_quality"] & ~holds["toxic"]
+    is_right = np.choose(np.stack(found.posteriors).argmax(axis=1), list(map(holds.get, classifier.domains)))
+    assert min(is_right[members].mean() for members in holds.values()) > 0.9
+
+
 def test_expected_and_drawn_tokens_meet_the_targets_without_python(spark, docs, classifier, tmp_path):
     mixture = Mixture({"food": 1, "sport": 1}, {"hot": 2, "cold": 1, None: 1}, tokens=60_000)
     with executed_operators(spark, tmp_path) as operators:
