@@ -72,7 +72,8 @@ def drop_duplicate_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
         row = row.withField("n_chars", F.col("n_chars"))
     is_emptied = (F.size("removed_lines") > 0) & F.col("text").rlike(BLANK)
     # A filter would be pushed below the cleaning and repeat it, so the generator drops the rows instead.
-    return remove_duplicate_lines(packed, threshold).select(F.inline(F.when(~is_emptied, F.array(row))))
+    kept = F.explode(F.when(~is_emptied, F.array(row))).alias("kept")
+    return remove_duplicate_lines(packed, threshold).select(kept).select("kept.*")
 
 
 def _cleaned(lines: Column, surviving: Column) -> Column:
