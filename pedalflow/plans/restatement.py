@@ -76,6 +76,6 @@ def _origin_columns(trips: DataFrame) -> list[str]:
 
 
 def _weather_digests(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, a ``digest`` of the other columns that ignores the order of rows and columns but not repeats."""
+    """Per key, a ``digest`` of the other columns that ignores the order of rows and columns, not repeats."""
     readings = F.to_json(F.struct(*(f"`{name}`" for name in sorted(set(rows.columns) - set(keys)))))
     return rows.groupBy(*keys).agg(F.sum(F.xxhash64(readings).cast("decimal(20)")).alias("digest"))
