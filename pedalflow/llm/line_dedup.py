@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.columns import WHITE_SPACE, document_key, let, unused_name, with_fields
-from pedalflow.llm.line_sets import LINE, RARITY_SLOTS, distinct_line_sets, line_tokens
+from pedalflow.llm.line_sets import LINE, RARITY_SLOTS, distinct_line_sets, line_tokens, numbers_by_document
 from pedalflow.llm.prefix_index import pack_entries, tile_candidates
 from pedalflow.llm.staging import broadcast_if_few, bucket_count, staged
 from pedalflow.llm.tiles import covering_tiles, crowded_buckets, disjoint_tiles
@@ -26,7 +26,7 @@ TILE_ENTRIES = 400_000
 # An ordinary bucket fills only part of a tile, so that it takes a really crowded token to split one.
 BUCKETS_PER_TILE = 8
 FIRST_CANDIDATES = 4
-CANDIDATE_GROWTH = 32
+CANDIDATE_GROWTH = 64
 
 
 def remove_duplicate_lines(
@@ -38,13 +38,14 @@ def remove_duplicate_lines(
     """Every row with its ``text`` cleaned and ``n_chars``, ``n_lines`` and ``removed_lines`` to match.
 
     A line goes if its words, with A-Z in lower case, have a Jaccard similarity of at least ``threshold`` with
-    those of any earlier line, whether or not that one stays. Lines are in order of ``doc_id``, nulls last, and
-    then of their place. A hash of the text orders documents with equal ids; rows that repeat both id and text
-    are one document and get the same result. Blank lines stay, and a null text stays null and has no lines.
-
-    ``n_lines`` counts the lines before cleaning, and ``removed_lines`` lists the numbers, from 0, of those that
-    went. Columns with these names are replaced and all others kept. The last two arguments size the table of
-    word counts and the tasks; they never change the result.
+    those of any earlier line, whether or not that one stays. Lines are in order of ``doc_id``, nulls last,
+    and then of their place. A hash of the text orders documents with equal ids; rows that repeat both id and
+    text are one document and get the same result. Blank lines stay, and a null text stays null and has no
+    lines.
+
+    ``n_lines`` counts the lines before cleaning, and ``removed_lines`` lists the numbers, from 0, of those
+    that went. Columns with these names are replaced and all others kept. The last two arguments size the
+    table of word counts and the tasks; they never change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
@@ -52,12 +53,8 @@ def remove_duplicate_lines(
     sets = distinct_line_sets(docs, exact, rarity_slots)
     matched = broadcast_if_few(_lines_with_earlier_match(docs, sets, exact, tile_entries))
     key, kept = unused_name(docs, "key"), unused_name(docs, "kept")
-    survivors = (
-        sets.join(matched, "line", "left_anti")
-        .groupBy(F.struct("line.doc", "line.variant").alias(key))
-        .agg(F.collect_list("line.line_no").alias(kept))
-    )
-    joined = docs.withColumn(key, document_key()).join(staged(survivors), key, "left")
+    survivors = numbers_by_document(sets.join(matched, "line", "left_anti")).toDF(key, kept)
+    joined = docs.withColumn(key, document_key()).join(survivors, key, "left")
     lines = F.coalesce(F.split("text", "\n"), F.array())
     cleaned = let(lines, lambda each: _cleaned(each, F.coalesce(kept, F.array())))
     rewritten = with_fields(joined, cleaned).drop(key, kept)
@@ -65,7 +62,7 @@ def remove_duplicate_lines(
 
 
 def drop_duplicate_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Like ``remove_duplicate_lines``, but adding no columns and without the documents that lose all words."""
+    """Like ``remove_duplicate_lines``, but adding no columns and without documents that lose all words."""
     packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -92,7 +89,8 @@ def _cleaned(lines: Column, surviving: Column) -> Column:
 
 def _lines_with_earlier_match(docs: DataFrame, sets: DataFrame, threshold: Fraction, side: int) -> DataFrame:
     matched = sets.select("line").limit(0)
-    searching, limit = sets.withColumns({"first_position": F.lit(0), "is_probe": F.lit(True)}), FIRST_CANDIDATES
+    searching = sets.withColumns({"first_position": F.lit(0), "is_probe": F.lit(True)})
+    limit = FIRST_CANDIDATES
     while True:
         outcomes = _verify(docs, _candidates(searching, threshold, limit, side), threshold)
         matched = matched.union(outcomes.where("is_matched").select("line"))
@@ -135,7 +133,8 @@ def _verify(docs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame
         pairs.where("earlier IS NULL").select("line"), allowMissingColumns=True
     )
     outcomes = verdicts.groupBy("line").agg(
-        (F.count_if("is_similar") > 0).alias("is_matched"), F.bool_or(F.isnull("is_similar")).alias("has_more")
+        (F.count_if("is_similar") > 0).alias("is_matched"),
+        F.bool_or(F.isnull("is_similar")).alias("has_more"),
     )
     return staged(outcomes)
 
@@ -144,6 +143,6 @@ def _narrowed_to(undecided: DataFrame, sets: DataFrame) -> DataFrame:
     """The entries, one per row, under the prefix tokens of the undecided lines. Only those lines probe."""
     probing = broadcast_if_few(undecided.withColumn("is_probe", F.lit(True)))
     tokens = staged(sets.join(probing, "line").select(F.explode("prefix").alias("token")).distinct())
-    entries = sets.select("line", "size", "signature", F.posexplode("prefix").alias("first_position", "token"))
+    entries = sets.select("*", F.posexplode("prefix").alias("first_position", "token"))
     shared = entries.join(broadcast_if_few(tokens), "token").join(probing, "line", "left").fillna(False)
     return staged(shared.withColumn("prefix", F.array("token")).drop("token"))

@@ -18,12 +18,14 @@ from pedalflow.llm.arrays import as_bytes, as_lists, offsets_of, owners_of, rang
 from pedalflow.llm.columns import document_key, words_of
 from pedalflow.llm.staging import broadcast_if_few, staged
 from pedalflow.llm.sums import Batches, summed_over_tasks
-from pedalflow.llm.words import distinct_words, hashes_of, split_words, text_slices
+from pedalflow.llm.words import hash_words, text_slices
 
 # Lines sort by their document's key and then by their number in it.
 LINE = "struct<doc: bigint, variant: bigint, line_no: int>"
 RARITY_SLOTS = 2**22
 SIGNATURE_WORDS = 3
+# Slices this small keep their arrays of words in the processor's cache.
+SLICE_BYTES = 512 * 1024
 _SKETCH = f"digest bigint, size int, signature binary, prefix array<int>, line {LINE}"
 
 
@@ -37,7 +39,7 @@ def distinct_line_sets(docs: DataFrame, threshold: Fraction, rarity_slots: int =
 
     def sketch(batches: Batches) -> Batches:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], SLICE_BYTES):
                 yield _sketch_lines(batch[part], rarity.value, threshold)
 
     lines = docs.select(document_key().alias("key"), "text").mapInArrow(sketch, _SKETCH)
@@ -45,10 +47,15 @@ def distinct_line_sets(docs: DataFrame, threshold: Fraction, rarity_slots: int =
     return staged(firsts.drop("digest"))
 
 
+def numbers_by_document(lines: DataFrame) -> DataFrame:
+    """Each document's ``key`` with the distinct ``numbers`` of its lines among the given ones."""
+    grouped = lines.groupBy("line.doc", "line.variant").agg(F.collect_set("line.line_no").alias("numbers"))
+    return staged(grouped.select(F.struct("doc", "variant").alias("key"), "numbers"))
+
+
 def line_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """All ``tokens`` of each ``line`` that is asked for. Few lines need them, so they are read again."""
-    key = F.struct("line.doc", "line.variant").alias("key")
-    numbers = staged(lines.groupBy(key).agg(F.collect_set("line.line_no").alias("numbers")))
+    numbers = numbers_by_document(lines)
     wanted = (
         docs.select(document_key().alias("key"), "text")
         .join(broadcast_if_few(numbers, F.size("numbers")), "key")
@@ -66,10 +73,11 @@ def _frequency_levels(docs: DataFrame, slots: int) -> np.ndarray:
     """How often the words of each slot occur in all texts, on a logarithmic scale that fits a byte."""
 
     def count(batches: Batches) -> np.ndarray:
-        counts = np.zeros(slots, np.float32)
-        for texts in (batch["text"][part] for batch in batches for part in text_slices(batch["text"])):
-            distinct, places = distinct_words(split_words(pc.ascii_lower(texts))[0])
-            np.add.at(counts, _slots(hashes_of(distinct), slots), np.bincount(places).astype(np.float32))
+        counts = np.zeros(slots, np.uint32)
+        for batch in batches:
+            for part in text_slices(batch["text"], SLICE_BYTES):
+                hashes, _ = hash_words(pc.ascii_lower(batch["text"][part]))
+                np.add.at(counts, _slots(hashes, slots), np.uint32(1))
         return counts
 
     counts = summed_over_tasks(docs.select("text"), count, (slots,), np.float32)
@@ -109,12 +117,15 @@ def _sketch_lines(docs: pa.RecordBatch, levels: np.ndarray, threshold: Fraction)
 
 def _tokens_by_rarity(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all lines, end to end and rarest first within each, and how many each line has."""
-    words, word_counts = split_words(lines)
-    distinct, places = distinct_words(words)
-    hashes = hashes_of(distinct)
-    order = np.argsort(levels[_slots(hashes, len(levels))].astype(np.uint64) << 56 | hashes >> 8)
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    coded = np.sort(owners_of(word_counts) << 32 | ranks[places])
-    coded = coded[np.diff(coded, prepend=-1) != 0]
-    return hashes[order][coded & 0xFFFFFFFF], np.bincount(coded >> 32, minlength=len(lines))
+    hashes, word_counts = hash_words(lines)
+    line = owners_of(word_counts)
+    ranks = levels[_slots(hashes, len(levels))].astype(np.uint64) << 56 | hashes >> 8
+    # One key sorts far faster than two. The line number displaces the rank's last bits, which seldom matter.
+    spare = len(lines).bit_length()
+    order = np.argsort(line.view(np.uint64) << (64 - spare) | ranks >> spare)
+    same_line, ordered = line[1:] == line[:-1], ranks[order]
+    if (same_line & (ordered[1:] < ordered[:-1])).any():
+        order = np.lexsort((ranks, line))
+    hashes, is_first = hashes[order], np.ones(len(line), bool)
+    is_first[1:] = ~same_line | (hashes[1:] != hashes[:-1])
+    return hashes[is_first], np.bincount(line[is_first], minlength=len(lines))

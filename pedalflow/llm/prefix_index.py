@@ -15,7 +15,13 @@ from pedalflow.llm.line_sets import SIGNATURE_WORDS
 
 LINE_FIELDS = [("doc", "<i8"), ("variant", "<i8"), ("line_no", "<i4")]
 ENTRY = np.dtype(
-    [*LINE_FIELDS, ("size", "<i4"), ("token", "<i4"), ("position", "<i4"), ("signature", "<u8", SIGNATURE_WORDS)]
+    [
+        *LINE_FIELDS,
+        ("size", "<i4"),
+        ("position", "<i4"),
+        ("token", "<i4"),
+        ("signature", "<u8", SIGNATURE_WORDS),
+    ]
 )
 FIRST_SCAN = 64
 PAIRS_AT_ONCE = 200_000
@@ -32,7 +38,7 @@ def pack_entries(sets: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     lengths, tokens = pc.list_value_length(sets["prefix"]).to_numpy(), sets["prefix"].flatten().to_numpy()
     owners = owners_of(lengths)
     packets = tokens.astype(np.int64) % buckets * 2 + sets["is_probe"].to_numpy(zero_copy_only=False)[owners]
-    order = np.argsort(packets)
+    order = np.argsort(packets.astype(np.min_scalar_type(2 * buckets)), kind="stable")
     entries = lines.take(owners[order])
     entries["token"] = tokens[order]
     entries["position"] = ranges(sets["first_position"].to_numpy(), lengths)[order]
@@ -85,7 +91,7 @@ def _scan(probes: np.ndarray, targets: np.ndarray, threshold: Fraction, limit: i
 
 
 def _length_filter(probes: np.ndarray, targets: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, ...]:
-    """The range of targets with each probe's token and a size that the rest of the probe could still match."""
+    """The range of targets with each probe's token and a size that the probe's rest could still match."""
     top, bottom = threshold.as_integer_ratio()
     size, keys = probes["size"].astype(np.int64), _sort_keys(targets["token"], targets["size"])
     least, greatest = -(-size * top // bottom), (size - probes["position"]) * (top + bottom) // top - size

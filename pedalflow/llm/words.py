@@ -13,6 +13,7 @@ from pedalflow.llm.arrays import bounded_slices, offsets_of
 # The seed of Spark's own xxhash64, so both sides hash a text alike.
 HASH_SEED = 42
 SLICE_BYTES = 4 * 1024 * 1024
+LONG_WORD_BYTES = 64
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
@@ -20,10 +21,10 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
-def bytes_of(texts: pa.Array) -> np.ndarray:
+def bytes_of(texts: pa.Array, separator: bytes = b"") -> np.ndarray:
     """The UTF-8 bytes of all texts, end to end."""
-    values = texts.fill_null("").cast(pa.large_binary())
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), pa.scalar(b"", values.type))
+    together = pa.ListArray.from_arrays([0, len(texts)], texts.fill_null("").cast(pa.large_binary()))
+    joined = pc.binary_join(together, pa.scalar(separator, pa.large_binary()))
     return np.frombuffer(joined[0].as_buffer(), np.uint8)
 
 
@@ -52,3 +53,33 @@ def hashes_of(texts: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each text's UTF-8 bytes."""
     values = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh64_intdigest, values, repeat(HASH_SEED)), np.uint64, len(values))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``split_words`` but with a 64-bit hash for each word, which is much faster than cutting them out.
+
+    All words are read together, eight bytes at a time. Only the few long ones are hashed one by one.
+    """
+    data = np.pad(bytes_of(texts, separator=b" "), (1, 8), constant_values=ord(" "))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    hashes, longer = _mixed(lengths.astype(np.uint64)), slice(None)
+    for read in range(0, LONG_WORD_BYTES, 8):
+        bits_past_end = 8 * np.maximum(read + 8 - lengths[longer], 0).view(np.uint64)
+        hashes[longer] = _mixed(hashes[longer] ^ (eight_bytes_from[starts[longer] + read] << bits_past_end))
+        longer = np.flatnonzero(lengths > read + 8)
+    for word in longer:
+        hashes[word] = xxhash.xxh64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.diff(np.searchsorted(starts, offsets_of(byte_lengths(texts) + 1)))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble in place with the finaliser of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values

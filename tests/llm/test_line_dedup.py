@@ -31,7 +31,8 @@ def texts_with_near_copies() -> list[str]:
         line = chance.choice(lines)
         changes = chance.choice([0, 1, 1, len(line) // 9, len(line) // 6])
         kept = chance.sample(line, max(len(line) - chance.randint(0, changes), 0))
-        lines.append([word.upper() for word in kept] + random_words(len(lines), chance.randint(0, changes), 200))
+        added = random_words(len(lines), chance.randint(0, changes), 200)
+        lines.append([word.upper() for word in kept] + added)
     chance.shuffle(lines)
     return ["\n".join(map(" ".join, lines[start : start + 5])) for start in range(0, len(lines), 5)]
 
@@ -71,4 +72,5 @@ def test_odd_rows_keep_their_columns_and_get_their_defined_results(odd_docs):
 
 def test_tables_without_any_words_come_back_as_they_are(no_docs, corpus):
     assert remove_duplicate_lines(no_docs, rarity_slots=16).count() == 0
-    assert bag(remove_duplicate_lines(corpus(None, "\n"), rarity_slots=16), "text") == {(None,): 1, ("\n",): 1}
+    cleaned = remove_duplicate_lines(corpus(None, "\n"), rarity_slots=16)
+    assert bag(cleaned, "text") == {(None,): 1, ("\n",): 1}
