@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +17,7 @@ from pedalflow.llm.sums import Batches
 from pedalflow.llm.words import distinct_words, split_words, text_slices
 
 TOKEN_ID = np.dtype("<u4")
-SLICE_BYTES = 8 * 1024 * 1024
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_000_000
 # The tokenizer needs far more memory than its input, so it gets little at a time.
 ENCODED_BYTES_AT_ONCE = 16 * 1024
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -28,7 +28,7 @@ class Encoding:
     """How a text becomes token ids.
 
     Attributes:
-        tokenizer_file: A vocabulary in the JSON format of the ``tokenizers`` library, on the submitting machine.
+        tokenizer_file: A vocabulary in the JSON format of ``tokenizers``, on the submitting machine.
         end_id: The id that follows each document.
         by_word: Encode words one by one and reuse their ids, which is several times faster. It gives the same
             ids only if the tokenizer splits at white space and drops it.
@@ -54,16 +54,17 @@ def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataF
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["vocabulary"], encoding.by_word)
         for batch in batches:
-            for rows in text_slices(batch["text"], SLICE_BYTES):
+            for rows in text_slices(batch["text"]):
                 ids, bounds = shared.value["encoder"].encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], encoding.end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _PIECES)
 
 
 class Encoder:
-    """A tokenizer inside a task. By word, it remembers the ids of the first ``most_words`` that it meets."""
+    """A tokenizer inside a task. By word, it remembers the ids of words until it has ``most_words``."""
 
     def __init__(self, vocabulary: str, by_word: bool, most_words: int = REMEMBERED_WORDS) -> None:
         # Spark gives a task one core, and the tokenizer's own threads would only compete for it.
@@ -71,8 +72,7 @@ class Encoder:
         self._tokenizer, self._by_word, self._most_words = Tokenizer.from_str(vocabulary), by_word, most_words
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._id_lists(self._words)
+        self._memory = self._word_table(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets at which the texts start and end."""
@@ -80,13 +80,18 @@ class Encoder:
             lists = self._id_lists(texts.fill_null(""))
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words, word_counts = split_words(texts.cast(pa.string()))
-        known = len(self._words)
-        distinct, places = distinct_words(pa.concat_arrays([self._words, words]))
-        word_ids = pa.concat_arrays([self._word_ids, self._id_lists(distinct[known:])])
-        self._words, self._word_ids = distinct[: self._most_words], word_ids[: self._most_words]
-        lists = word_ids.take(places[known:])
+        distinct, places = distinct_words(words)
+        known = self._memory.filter(pc.is_in(self._memory["word"], distinct))
+        new = self._word_table(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
+        if len(self._memory) < self._most_words:
+            self._memory = pa.concat_tables([self._memory, new])
+        table = pa.concat_tables([known, new])
+        lists = table["ids"].combine_chunks().take(pc.index_in(distinct, table["word"]).take(places))
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[offsets_of(word_counts)]
 
+    def _word_table(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "ids": self._id_lists(words)})
+
     def _id_lists(self, texts: pa.Array) -> pa.Array:
         lists = [as_lists(np.empty(0, TOKEN_ID), np.empty(0, int))]
         raw = texts.cast(pa.large_binary())
