@@ -44,7 +44,7 @@ def round_up(descending: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarra
     return sizes[::-1], demand[::-1]
 
 
-def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
     """Configurations as columns of counts per size, and how often to use each to need the fewest bins.
 
     This is the simplex method with columns generated by a knapsack (Gilmore and Gomory, 1961).

@@ -1,7 +1,8 @@
 """Link 64-bit fingerprints within a Hamming distance by a range join on their per-segment bit counts.
 
 A fingerprint is cut into 32 segments of two bits, and the numbers of bits set in them are its coordinates on
-a grid. Flipping a bit moves the point by one step, so Manhattan distance is a lower bound of Hamming distance.
+a grid. Flipping a bit moves the point by one step, so Manhattan distance is a lower bound of Hamming
+distance.
 
 Far too many cells lie within three steps in 32 dimensions to visit them all. The axes are therefore shared
 among ``max_distance // 2 + 1`` grids: two points in range are at most one step apart on at least one of them.
