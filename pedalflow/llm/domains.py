@@ -1,31 +1,33 @@
 """A naive Bayes classifier of documents into domains, trained and applied with Spark's own functions."""
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.columns import text_or_empty, words_of
+from pedalflow.llm.columns import constant, let, text_or_empty, words_of
 from pedalflow.llm.staging import staged
 
 SAMPLE_SIZE = 20_000
 # Only this many of the strongest features are kept, which bounds the table of weights that is broadcast.
 MOST_FEATURES = 100_000
-# Log ratios are shrunk by this and by their standard error. Otherwise the many words that lean slightly one
-# way, by chance or because a domain's texts are shorter, would outvote the few that tell.
+# A log ratio within this and its standard error counts as zero, and one just beyond it is shrunk. Otherwise
+# the many words that lean one way by chance, or since a domain's texts are short, would outvote telling ones.
 SHRINKAGE = 0.7
 # A trait of the whole text counts as this many words.
 TRAIT_WEIGHT = 3
 MOST_DOMAINS = 64
+CALIBRATION_STEPS = 10
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The domains, the log of their numbers of examples, and log likelihood ratios per feature."""
+    """The domains, the logit of each for a text without evidence, and log likelihood ratios per feature."""
 
     domains: tuple[str, ...]
-    log_priors: tuple[float, ...]
+    intercepts: tuple[float, ...]
     weights: DataFrame
 
 
@@ -41,10 +43,10 @@ def train_domain_classifier(
         raise ValueError(f"There must be 1 to {MOST_DOMAINS} domains, not {len(domains)}.")
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(*domains))
     sample = usable.select("doc_id", "domain").distinct().orderBy(F.xxhash64("doc_id"), "domain")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(staged(sample.limit(sample_size))), "doc_id")
+    sample = staged(sample.limit(sample_size))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = staged(labelled.select("domain", "text").distinct())
     tallies = [F.count_if(F.col("domain") == name).alias(f"n{k}") for k, name in enumerate(domains)]
-    documents = examples.agg(*tallies).first()
     counts = staged(_features(examples, "domain").groupBy("feature").agg(*tallies))
     own = [F.col(f"n{k}") for k in range(len(domains))]
     totals = [total or 0 for total in counts.agg(*map(F.sum, own)).first()]
@@ -53,13 +55,15 @@ def train_domain_classifier(
         expected = sum(own) * (total / max(sum(totals), 1))
         ratio = F.log((count + 1) / (expected + 1))
         margin = SHRINKAGE + 1 / F.sqrt(F.greatest(count, expected) + 1)
-        return F.signum(ratio) * F.greatest(F.abs(ratio) - margin, F.lit(0.0))
+        return F.when(F.abs(ratio) > margin, ratio - margin * margin / ratio).otherwise(0.0)
 
     ratios = [log_ratio(count, total).alias(f"w{k}") for k, (count, total) in enumerate(zip(own, totals))]
     strength = sum(F.abs(f"w{k}") for k in range(len(domains)))
     telling = counts.select("feature", *ratios).where(strength > 0).orderBy(strength.desc(), "feature")
-    log_priors = tuple(math.log(count) if count else -1e9 for count in documents)
-    return DomainClassifier(domains, log_priors, staged(telling.limit(MOST_FEATURES)))
+    weights = staged(telling.limit(MOST_FEATURES))
+    keyed = examples.withColumn("example", F.xxhash64("text"))
+    scored = staged(_evidence(keyed, weights, len(domains), "domain", "example"))
+    return DomainClassifier(domains, _calibrated_intercepts(scored, domains), weights)
 
 
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier, *keys: str) -> DataFrame:
@@ -67,23 +71,46 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier, *keys: str)
 
     Rows with equal keys must have equal texts. Tokens are words, and a null text is an empty one.
     """
-    evidence = [F.sum(f"w{k}").alias(f"w{k}") for k in range(len(classifier.domains))]
-    sums = (
-        _features(docs, *keys)
-        .join(F.broadcast(classifier.weights), "feature", "left")
-        .groupBy(*keys, "n_tokens")
-        .agg(F.count_if(F.col("place") == 0).alias("rows"), *evidence)
-    )
-    logits = (F.zeroifnull(f"w{k}") / F.col("rows") + prior for k, prior in enumerate(classifier.log_priors))
-    odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
-    total = F.aggregate("odds", F.lit(0.0), lambda so_far, value: so_far + value)
-    return (
-        sums.withColumn("logits", F.array(*logits))
-        .withColumn("odds", odds)
-        .withColumn("total", total)
-        .withColumn("posteriors", F.transform("odds", lambda own: own / F.col("total")))
-        .select(*keys, "rows", "n_tokens", "posteriors")
-    )
+    scored = _evidence(docs, classifier.weights, len(classifier.domains), *keys)
+    return scored.select(*keys, "rows", "n_tokens", _posteriors(classifier.intercepts).alias("posteriors"))
+
+
+def _evidence(docs: DataFrame, weights: DataFrame, domain_count: int, *keys: str) -> DataFrame:
+    """The summed weights of each text's features, by domain."""
+    rows = F.count_if(F.col("place") == 0)
+    evidence = F.array(*(F.coalesce(F.sum(f"w{k}"), F.lit(0.0)) / rows for k in range(domain_count)))
+    weighted = _features(docs, *keys).join(F.broadcast(weights), "feature", "left")
+    return weighted.groupBy(*keys, "n_tokens").agg(rows.alias("rows"), evidence.alias("evidence"))
+
+
+def _posteriors(intercepts: Sequence[float]) -> Column:
+    def softmax(logits: Column) -> Column:
+        odds = let(F.array_max(logits), lambda top: F.transform(logits, lambda logit: F.exp(logit - top)))
+        return let(odds, normalised)
+
+    def normalised(odds: Column) -> Column:
+        total = F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + value)
+        return let(total, lambda whole: F.transform(odds, lambda own: own / whole))
+
+    shifts = constant(list(intercepts), "array<double>")
+    return let(F.zip_with("evidence", shifts, lambda evidence, shift: evidence + shift), softmax)
+
+
+def _calibrated_intercepts(scored: DataFrame, domains: tuple[str, ...]) -> tuple[float, ...]:
+    """Intercepts under which each domain's posteriors add up to about its number of examples.
+
+    The log priors would not do: naive Bayes counts the words that a text has but not the telling ones that it
+    lacks, so every plain text would keep a share of each domain. Damped Newton steps correct that.
+    """
+    counts = np.array(scored.agg(*(F.count_if(F.col("domain") == name) for name in domains)).first())
+    intercepts = np.where(counts > 0, np.log(counts.clip(min=1)), -1e9 * counts.any())
+    shares = [F.col("posteriors")[k] for k in range(len(domains))]
+    sums = [F.zeroifnull(F.sum(term)) for term in (*shares, *(share * (1 - share) for share in shares))]
+    for _ in range(CALIBRATION_STEPS):
+        totals = scored.select(_posteriors(intercepts).alias("posteriors")).agg(*sums).first()
+        expected, curvature = np.reshape(totals, (2, -1))
+        intercepts += np.clip((counts - expected) / (2 * curvature + 1), -2, 2)
+    return tuple(intercepts.tolist())
 
 
 def _features(docs: DataFrame, *kept: str) -> DataFrame:

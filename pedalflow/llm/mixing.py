@@ -23,10 +23,10 @@ from pedalflow.llm.staging import broadcast_if_few, staged
 MOST_SOURCES = 10_000
 # Documents of one source whose posteriors agree to this many decimals share a rate and one row of the fit.
 POSTERIOR_DECIMALS = 3
-PROFILES_PER_TASK = 1_000_000
 # A document's memberships sum to 2, which bounds the curvature; any step below 1 converges.
 STEP_SIZE = 2 / 3
 STEPS_PER_CHECKPOINT = 8
+NOTABLE_MISS = 0.01
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,8 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     ``copies`` is the rate rounded up or down by a hash of the id and the text, so that it has the rate as its
     mean and reruns agree. Null ids, texts and sources are allowed. Repeated rows each count and get the same
     result. A document without words adds nothing to any total and gets no copies. If the targets cannot be
-    met within ``max_rate``, the rates come as close as they can. A table without rows gives one without rows.
+    met within ``max_rate``, the rates come as close as they can, with a warning. A table without rows gives
+    one without rows.
     """
     identity = document_key().withField("source", F.col("source"))
     texts = docs.select(identity.alias("key"), "text").select("key.*", "text")
@@ -110,8 +111,6 @@ def _fit_rates(
     profiles: DataFrame, sources: list[str | None], domains: tuple[str, ...], mixture: Mixture
 ) -> DataFrame:
     """Add the fitted ``rate``. Rates stay in Spark; a step collects one total per source and domain."""
-    cores = profiles.sparkSession.sparkContext.defaultParallelism
-    profiles = profiles.coalesce(cores + profiles.count() // PROFILES_PER_TASK)
     sizes = _expected_tokens(profiles.withColumn("rate", F.lit(1.0)), len(sources), len(domains))
     available = sizes[: len(sources)].sum()
     budget = available if mixture.tokens is None else mixture.tokens
@@ -131,6 +130,8 @@ def _fit_rates(
             break
     else:
         warnings.warn(f"The mixing rates were still moving after {mixture.max_steps} steps.", stacklevel=3)
+    if (missed := np.abs(totals - targets).max() / max(budget, 1)) > NOTABLE_MISS:
+        warnings.warn(f"The mixture misses a target by {missed:.1%} of its tokens.", stacklevel=3)
     return staged(profiles)
 
 

@@ -10,8 +10,9 @@ from pedalflow.llm.mixing import Mixture
 from pedalflow.llm.packing import pack_pieces
 from pedalflow.llm.pieces import Encoding, cut_into_pieces
 
-# Mostly clean text, with sources weighted by the square root of their size so that none dominates.
-MIXTURE = Mixture(domain_weights={"clean": 0.93, "low_quality": 0.05, "toxic": 0.02}, source_exponent=0.5)
+# Mostly clean text, with sources weighted by the square root of their size so that none dominates. No mixture
+# can hold less of a domain than the classifier suspects in clean text, a few percent if labels are few.
+MIXTURE = Mixture(domain_weights={"clean": 0.9, "low_quality": 0.05, "toxic": 0.05}, source_exponent=0.5)
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -24,8 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def content_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """A classifier into the mixture's domains, from labels with the flags ``quality`` and ``toxic``."""
-    by_quality = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, "clean")
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, by_quality)
+    by_toxicity = F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "clean")
+    domain = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, by_toxicity)
     return train_domain_classifier(docs, labels.withColumn("domain", domain), tuple(MIXTURE.domain_weights))
 
 

@@ -49,6 +49,7 @@ def test_the_classifier_predicts_held_out_labels(spark):
     holds["clean"] = ~holds["low_quality"] & ~holds["toxic"]
     is_right = np.choose(np.stack(found.posteriors).argmax(axis=1), list(map(holds.get, classifier.domains)))
     assert min(is_right[members].mean() for members in holds.values()) > 0.9
+    assert np.stack(found.posteriors)[holds["clean"], classifier.domains.index("toxic")].mean() < 0.03
 
 
 def test_expected_and_drawn_tokens_meet_the_targets_without_python(spark, docs, classifier, tmp_path):
@@ -70,12 +71,13 @@ def test_expected_and_drawn_tokens_meet_the_targets_without_python(spark, docs,
 
 def test_rates_stop_at_their_bounds_and_an_unfinished_fit_says_so(docs, classifier):
     mixture = Mixture({"sport": 1}, {"cold": 1, "absent": 1}, max_rate=2, max_steps=2)
-    with pytest.warns(UserWarning, match="still moving"):
+    with pytest.warns(match="misses a target"), pytest.warns(match="still moving"):
         rates = mixing_rates(docs, classifier, mixture)
     assert set(bag(rates.where("source = 'cold' AND doc_id % 10 = 1"), "rate")) == {(2,)}
     assert set(bag(rates.where("source = 'hot' AND doc_id % 10 = 5"), "rate")) == {(0,)}
 
 
+@pytest.mark.filterwarnings("ignore:The mixture misses")
 def test_odd_rows_are_repeated_or_dropped_with_their_own_columns(odd_docs, rows):
     unlabelled = train_domain_classifier(odd_docs, rows(LABELS), DOMAINS)
     docs = odd_docs.withColumns({"rate": F.lit("mine"), "copies": F.lit("mine")})
