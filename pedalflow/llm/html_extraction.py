@@ -27,6 +27,8 @@ ARTICLE_WEIGHT = 5
 HEADLINE_WEIGHT = 4
 # A like element beside the region continues it if it has this share of the region's dense text.
 CONTINUATION_SHARE = 0.2
+# A headline belongs to the region if it is at most this many lines before it.
+OPENING_LINES = 3
 # A line with more than this share of its characters in links is navigation.
 LINK_SHARE = 0.7
 
@@ -136,29 +138,45 @@ class _Regions:
         else:
             for part in self._continuations(core):
                 chosen[self._text_flow(part)] = True
-            if self._headline == np.flatnonzero(self._has_text[: chosen.argmax()]).max(initial=-1):
-                chosen[self._headline] = True
+            chosen[self._opening(before=chosen.argmax())] = True
         for insert in self._inserts(core):
             chosen[insert.start] = False
         return chosen & self._has_text
 
     def _core(self) -> Element:
         """The element whose own paragraphs have the most dense text."""
-        votes, after_headline = Counter(), None
-        for number in np.flatnonzero(self._dense_chars):
-            element = self._lines[number].element
-            weight = ARTICLE_WEIGHT if self._article_of[element] else 1
-            votes[self._container_of[element]] += weight * self._dense_chars[number]
-            if number > self._headline and not after_headline:
-                after_headline = self._container_of[element]
-        return max(votes, key=lambda each: votes[each] * (HEADLINE_WEIGHT if each is after_headline else 1))
+        dense = np.flatnonzero(self._dense_chars)
+        containers = {number: self._container_of[self._lines[number].element] for number in dense}
+        # What follows the headline may be just a lead, with the body in an element of its own after it.
+        opening = [containers[number] for number in dense[dense > self._headline][:OPENING_LINES]]
+        favoured = {each for each in opening if opening[0] in (each, each.parent)}
+        votes = Counter()
+        for number, container in containers.items():
+            weight = ARTICLE_WEIGHT if self._article_of[container] else 1
+            weight *= HEADLINE_WEIGHT if container in favoured else 1
+            votes[container] += weight * self._dense_chars[number]
+        return max(votes, key=votes.get)
 
     def _continuations(self, core: Element) -> list[Element]:
-        if not core.parent or core.kind in PLAIN_KINDS:
+        """The core and the like elements beside it, from the first to the last that has enough text."""
+        if not core.parent:
             return [core]
-        least = 1 if core.tag == "section" else CONTINUATION_SHARE * self._dense_in(core)
-        alike = (each for each in core.parent.children if each.kind == core.kind)
-        return [each for each in alike if self._dense_in(each) >= least]
+        has_headline = self._headline in core.parent.lines and self._headline not in core.lines
+        is_enclosed = self._article_of[core.parent] or (has_headline and core.parent.tag not in ("", "body"))
+        if core.kind in PLAIN_KINDS and not is_enclosed:
+            return [core]
+        usual = self._usual_kind(core)
+        alike = [each for each in core.parent.children if each.kind == core.kind]
+        amounts = np.array([self._paragraph_text(each)[usual] for each in alike])
+        least = 0 if core.tag == "section" else CONTINUATION_SHARE * amounts[alike.index(core)]
+        places = [alike.index(core), *np.flatnonzero(amounts > least)]
+        return [each for each in alike[min(places) : max(places) + 1] if self._dense_in(each)]
+
+    def _opening(self, before: int) -> list[int]:
+        """The headline and the paragraphs after it, if those few lines are all that precedes the region."""
+        between = [number for number in range(self._headline, before) if self._has_text[number]]
+        lead = [n for n in between[1:] if self._dense_chars[n] and self._lines[n].element.tag == "p"]
+        return between[:1] + lead if len(between) <= OPENING_LINES else []
 
     def _text_flow(self, container: Element) -> slice:
         """From the first to the last line that is the container's own text, a paragraph or a usual block."""
@@ -180,11 +198,15 @@ class _Regions:
         return bare if bare and self._usual_kind(core)[0] == "p" else []
 
     def _usual_kind(self, container: Element) -> tuple:
-        """The kind of block that holds most of the dense text of the container's own paragraphs."""
+        totals = self._paragraph_text(container)
+        return max(totals, key=totals.get, default=("", None))
+
+    def _paragraph_text(self, container: Element) -> Counter:
+        """The dense text of the container's own paragraphs, by their kind."""
         totals = Counter()
         for block in container.children:
             totals[block.kind] += self._dense_in(block) * (self._container_of[block] is container)
-        return max(+totals, key=totals.get, default=("", None))
+        return +totals
 
     def _dense_in(self, element: Element) -> int:
         return self._dense_before[element.stop] - self._dense_before[element.start]

@@ -53,6 +53,14 @@ LAYOUTS = {
     "divisions as paragraphs": (
         f"<div>{STORY.replace('<p>', '<div class=t>').replace('</p>', '</div>')}<div class=u>Top</div></div>"
     ),
+    "plain divisions inside the main element": (
+        f"<main><h1>Late ferry</h1><div><p>{FIRST}</p><p>Nobody asked.</p></div>"
+        f"<div><p>{SECOND}</p><p>End.</p></div><div>{f'<div>{CHATTER}</div>' * 3}</div></main>"
+    ),
+    "a lead before the body": (
+        f"<div><h1>Late ferry</h1><div>by Somebody</div><p>{FIRST}</p>"
+        f"<div><p>Nobody asked.</p><p>{SECOND}</p><p>End.</p></div></div>"
+    ),
     "sections": (
         f"<h1>Late ferry</h1><section><p>{FIRST}</p><p>Nobody asked.</p></section><div>Buy!</div>"
         f"<section><p>{SECOND}</p><p>End.</p></section>"
