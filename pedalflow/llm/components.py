@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.staging import bucket_count, staged
+from pedalflow.llm.staging import bucket_count, staged_small
 
 LINKS_PER_BUCKET = 500_000
 
@@ -17,19 +17,19 @@ def component_roots(links: DataFrame) -> DataFrame:
     links of each bucket of nodes to stars, until nothing moves. Paths halve with each round, and links never
     grow in number. They are dealt by their child, so the children of a huge component stay spread out.
     """
-    links = staged(links.select("node", "parent").distinct())
+    links = staged_small(links.select("node", "parent").distinct())
     buckets = bucket_count(links.sparkSession, links.count(), LINKS_PER_BUCKET)
     while True:
         grandparents = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
         # Adaptive execution splits a hot parent only if both sides of the join come straight from a shuffle.
-        raised = links.join(staged(grandparents), "parent", "left").select(
+        raised = links.join(staged_small(grandparents), "parent", "left").select(
             F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket"),
             "node",
             F.coalesce("grandparent", "parent").alias("parent"),
             F.col("grandparent").isNotNull().alias("moved"),
         )
         schema = "node bigint, parent bigint, moved boolean"
-        links = staged(raised.groupBy("bucket").applyInArrow(_contract, schema))
+        links = staged_small(raised.groupBy("bucket").applyInArrow(_contract, schema))
         if links.where("moved").isEmpty():
             return links.select("node", F.col("parent").alias("root"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.columns import constant, let, text_or_empty, words_of
-from pedalflow.llm.staging import staged
+from pedalflow.llm.staging import staged_small
 
 SAMPLE_SIZE = 20_000
 # Only this many of the strongest features are kept, which bounds the table of weights that is broadcast.
@@ -43,11 +43,11 @@ def train_domain_classifier(
         raise ValueError(f"There must be 1 to {MOST_DOMAINS} domains, not {len(domains)}.")
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("domain").isin(*domains))
     sample = usable.select("doc_id", "domain").distinct().orderBy(F.xxhash64("doc_id"), "domain")
-    sample = staged(sample.limit(sample_size))
+    sample = staged_small(sample.limit(sample_size))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = staged(labelled.select("domain", "text").distinct())
+    examples = staged_small(labelled.select("domain", "text").distinct())
     tallies = [F.count_if(F.col("domain") == name).alias(f"n{k}") for k, name in enumerate(domains)]
-    counts = staged(_features(examples, "domain").groupBy("feature").agg(*tallies))
+    counts = staged_small(_features(examples, "domain").groupBy("feature").agg(*tallies))
     own = [F.col(f"n{k}") for k in range(len(domains))]
     totals = [total or 0 for total in counts.agg(*map(F.sum, own)).first()]
 
@@ -60,9 +60,9 @@ def train_domain_classifier(
     ratios = [log_ratio(count, total).alias(f"w{k}") for k, (count, total) in enumerate(zip(own, totals))]
     strength = sum(F.abs(f"w{k}") for k in range(len(domains)))
     telling = counts.select("feature", *ratios).where(strength > 0).orderBy(strength.desc(), "feature")
-    weights = staged(telling.limit(MOST_FEATURES))
+    weights = staged_small(telling.limit(MOST_FEATURES))
     keyed = examples.withColumn("example", F.xxhash64("text"))
-    scored = staged(_evidence(keyed, weights, len(domains), "domain", "example"))
+    scored = staged_small(_evidence(keyed, weights, len(domains), "domain", "example"))
     return DomainClassifier(domains, _calibrated_intercepts(scored, domains), weights)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pedalflow.llm import gru
 from pedalflow.llm.arrays import offsets_of, owners_of, ranges
 from pedalflow.llm.columns import uniform_draw, unused_name, with_fields
-from pedalflow.llm.staging import broadcast_if_few, staged
+from pedalflow.llm.staging import broadcast_if_few, staged_small
 from pedalflow.llm.words import byte_lengths, bytes_of, text_slices
 
 UNDETERMINED = "und"
@@ -125,7 +125,7 @@ def _sample_excerpts(docs: DataFrame, size: int) -> pa.Table:
         "lang", F.col("text").cast("binary").alias("bytes"), F.xxhash64("text").alias("seed")
     )
     excerpt_count = F.ceil(F.length("bytes") / EXCERPT_BYTES)
-    totals = staged(labelled.groupBy("lang").agg(F.sum(excerpt_count).alias("excerpts")))
+    totals = staged_small(labelled.groupBy("lang").agg(F.sum(excerpt_count).alias("excerpts")))
     return (
         labelled.join(broadcast_if_few(totals), "lang")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes"), F.lit(EXCERPT_BYTES))))

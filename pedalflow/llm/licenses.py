@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.columns import constant, document_key, let, text_or_empty, unused_name
 from pedalflow.llm.license_templates import Template, standard_templates
-from pedalflow.llm.staging import broadcast_if_few, staged
+from pedalflow.llm.staging import broadcast_if_few, staged_small
 
 # Runs of letters, and numbers with their points, so that a version is one word.
 WORD = r"\p{L}+|[0-9](?:[0-9.]*[0-9])?"
@@ -79,7 +79,8 @@ def scan_licenses(
     key, found = unused_name(docs, "key"), unused_name(docs, "candidates")
     texts = docs.select(document_key().alias(key), _words(text_or_empty()).alias("words"))
     hits = _band_keys(texts, key, scan).join(F.broadcast(index), "band_key")
-    candidates = staged(hits.groupBy(key).agg(F.collect_set(F.struct("template", "start")).alias(found)))
+    windows = F.collect_set(F.struct("template", "start"))
+    candidates = staged_small(hits.groupBy(key).agg(windows.alias(found)))
 
     entries = catalog.select("license", _shingles(F.col("words"), scan).alias("shingles")).collect()
     shingled = constant([row.asDict() for row in entries], _SHINGLED_TEMPLATES)

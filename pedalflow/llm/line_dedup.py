@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pedalflow.llm.columns import WHITE_SPACE, document_key, let, unused_name, with_fields
 from pedalflow.llm.line_sets import LINE, RARITY_SLOTS, distinct_line_sets, line_tokens, numbers_by_document
 from pedalflow.llm.prefix_index import pack_entries, tile_candidates
-from pedalflow.llm.staging import broadcast_if_few, bucket_count, staged
+from pedalflow.llm.staging import broadcast_if_few, bucket_count, staged_small
 from pedalflow.llm.tiles import covering_tiles, crowded_buckets, disjoint_tiles
 
 THRESHOLD = 0.8
@@ -118,7 +118,7 @@ def _candidates(sets: DataFrame, threshold: Fraction, limit: int, side: int) ->
     pairs = tiles.groupBy("bucket", "tile").applyInArrow(
         lambda tile: tile_candidates(tile, threshold, limit), f"line {LINE}, earlier {LINE}"
     )
-    return staged(pairs.distinct())
+    return staged_small(pairs.distinct())
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
@@ -136,13 +136,13 @@ def _verify(docs: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame
         (F.count_if("is_similar") > 0).alias("is_matched"),
         F.bool_or(F.isnull("is_similar")).alias("has_more"),
     )
-    return staged(outcomes)
+    return staged_small(outcomes)
 
 
 def _narrowed_to(undecided: DataFrame, sets: DataFrame) -> DataFrame:
     """The entries, one per row, under the prefix tokens of the undecided lines. Only those lines probe."""
     probing = broadcast_if_few(undecided.withColumn("is_probe", F.lit(True)))
-    tokens = staged(sets.join(probing, "line").select(F.explode("prefix").alias("token")).distinct())
+    tokens = staged_small(sets.join(probing, "line").select(F.explode("prefix").alias("token")).distinct())
     entries = sets.select("*", F.posexplode("prefix").alias("first_position", "token"))
     shared = entries.join(broadcast_if_few(tokens), "token").join(probing, "line", "left").fillna(False)
-    return staged(shared.withColumn("prefix", F.array("token")).drop("token"))
+    return staged_small(shared.withColumn("prefix", F.array("token")).drop("token"))

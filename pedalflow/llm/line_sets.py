@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.arrays import as_bytes, as_lists, offsets_of, owners_of, ranges
 from pedalflow.llm.columns import document_key, words_of
-from pedalflow.llm.staging import broadcast_if_few, staged
+from pedalflow.llm.staging import broadcast_if_few, staged, staged_small
 from pedalflow.llm.sums import Batches, summed_over_tasks
 from pedalflow.llm.words import hash_words, text_slices
 
@@ -50,7 +50,7 @@ def distinct_line_sets(docs: DataFrame, threshold: Fraction, rarity_slots: int =
 def numbers_by_document(lines: DataFrame) -> DataFrame:
     """Each document's ``key`` with the distinct ``numbers`` of its lines among the given ones."""
     grouped = lines.groupBy("line.doc", "line.variant").agg(F.collect_set("line.line_no").alias("numbers"))
-    return staged(grouped.select(F.struct("doc", "variant").alias("key"), "numbers"))
+    return staged_small(grouped.select(F.struct("doc", "variant").alias("key"), "numbers"))
 
 
 def line_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def line_tokens(docs: DataFrame, lines: DataFrame) -> DataFrame:
     )
     words = words_of(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
     tokens = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
-    return staged(wanted.select("line", tokens.alias("tokens")))
+    return staged_small(wanted.select("line", tokens.alias("tokens")))
 
 
 def _frequency_levels(docs: DataFrame, slots: int) -> np.ndarray:

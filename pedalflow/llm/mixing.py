@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.columns import constant, document_key, uniform_draw, unused_name
 from pedalflow.llm.domains import DomainClassifier, domain_posteriors
-from pedalflow.llm.staging import broadcast_if_few, staged
+from pedalflow.llm.staging import broadcast_if_few, staged_small
 
 MOST_SOURCES = 10_000
 # Documents of one source whose posteriors agree to this many decimals share a rate and one row of the fit.
@@ -69,7 +69,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     """
     identity = document_key().withField("source", F.col("source"))
     texts = docs.select(identity.alias("key"), "text").select("key.*", "text")
-    members = staged(domain_posteriors(texts, classifier, "doc", "variant", "source"))
+    members = staged_small(domain_posteriors(texts, classifier, "doc", "variant", "source"))
     members = members.withColumn("tokens", F.col("rows") * F.col("n_tokens"))
     sources = _named_sources(members, mixture)
     profile = {
@@ -77,7 +77,7 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
         "shares": F.transform("posteriors", lambda share: F.round(share, POSTERIOR_DECIMALS)),
     }
     members = members.withColumns(profile)
-    profiles = staged(members.groupBy(*profile).agg(F.sum("tokens").alias("tokens")))
+    profiles = staged_small(members.groupBy(*profile).agg(F.sum("tokens").alias("tokens")))
     rates = _fit_rates(profiles, [None, *sources], classifier.domains, mixture).select(*profile, "rate")
 
     key = unused_name(docs, "key")
@@ -124,7 +124,7 @@ def _fit_rates(
         by_source, by_domain = np.split(STEP_SIZE * (totals - targets) / scales, [len(sources)])
         profiles = profiles.withColumn("rate", _projected_step(by_source, by_domain, mixture.max_rate))
         if step % STEPS_PER_CHECKPOINT == 0:
-            profiles = staged(profiles)
+            profiles = staged_small(profiles)
         before, totals = totals, _expected_tokens(profiles, len(sources), len(domains))
         if np.abs(totals - before).max() <= mixture.tolerance * budget:
             break
@@ -132,7 +132,7 @@ def _fit_rates(
         warnings.warn(f"The mixing rates were still moving after {mixture.max_steps} steps.", stacklevel=3)
     if (missed := np.abs(totals - targets).max() / max(budget, 1)) > NOTABLE_MISS:
         warnings.warn(f"The mixture misses a target by {missed:.1%} of its tokens.", stacklevel=3)
-    return staged(profiles)
+    return staged_small(profiles)
 
 
 def _projected_step(by_source: np.ndarray, by_domain: np.ndarray, max_rate: float) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pedalflow.llm.arrays import offsets_of
 from pedalflow.llm.columns import unused_name
 from pedalflow.llm.linear_grouping import GROUPS, pack_lengths
-from pedalflow.llm.staging import staged
+from pedalflow.llm.staging import staged, staged_small
 
 SHARD_PIECES = 32_768
 
@@ -50,7 +50,7 @@ def pack_pieces(
     dealt = lengths.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard")
     places = dealt.applyInArrow(place, f"{row} bigint, sequence_id bigint, offset bigint")
     # Packed again after a lost executor, a shard could come out differently from the part already joined.
-    return numbered.join(staged(places), row, "left").drop(row)
+    return numbered.join(staged_small(places), row, "left").drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pedalflow.llm.arrays import as_lists, offsets_of, owners_of, ranges
 from pedalflow.llm.columns import document_key, unused_name
 from pedalflow.llm.components import component_roots
 from pedalflow.llm.popcount_grid import link_fingerprints
-from pedalflow.llm.staging import staged
+from pedalflow.llm.staging import staged, staged_small
 from pedalflow.llm.words import hashes_of, split_words, text_slices
 
 SHINGLE_WORDS = 3
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     the name is null only if all ids in the group are. Other columns are ignored.
     """
     members = _members(docs, shingle_words, max_distance)
-    names = staged(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    names = staged_small(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0"))
     return members.join(names, "root").select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
@@ -70,9 +70,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     bits = simhash(F.col("text"), shingle_words)
     hashed = staged(docs.select("doc_id", document_key().alias("key"), bits.alias("bits")))
     # Exact copies collapse before the join, however many there are.
-    links = link_fingerprints(staged(hashed.select("bits").distinct()), max_distance)
+    links = link_fingerprints(staged_small(hashed.select("bits").distinct()), max_distance)
     roots = component_roots(links).withColumnRenamed("node", "bits")
-    return staged(hashed.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
+    return staged_small(hashed.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -9,15 +9,29 @@ from pedalflow.runtime import checkpointed, session_settings, task_count
 
 # Rows of a few numbers each; this many make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 400_000
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task that stages a small result takes up to this many shuffle partitions.
+PARTITIONS_PER_SMALL_FILE = 32
+_WHILE_STAGING = {
+    # Nothing can need the shuffles behind a checkpoint again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and have Spark free the shuffles behind them, which nothing can need again."""
-    with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Checkpoint ``rows`` and have Spark free the shuffle files that led to them."""
+    with session_settings(rows.sparkSession, _WHILE_STAGING):
         return checkpointed(rows.select("*"))
 
 
+def staged_small(rows: DataFrame) -> DataFrame:
+    """Like ``staged``, in few files, for the result of a shuffle that is tiny beside the texts."""
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, task_count(spark) // PARTITIONS_PER_SMALL_FILE)
+    return staged(rows.coalesce(files))
+
+
 def broadcast_if_few(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Count staged rows and mark them for broadcast if they are few; more are left to a shuffle join.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pedalflow.llm.arrays import as_bytes, from_bytes
-from pedalflow.llm.staging import staged
+from pedalflow.llm.staging import staged_small
 
 CHUNK_VALUES = 4096
 _CHUNKS = "chunk bigint, values binary"
@@ -41,7 +41,8 @@ def summed_over_tasks(
             values = [total.astype(np.float32).tobytes() for total in totals.values()]
             yield pa.record_batch({"chunk": list(totals), "values": values})
 
-    chunks = staged(rows.mapInArrow(cut, _CHUNKS).repartition("chunk").mapInArrow(add, _CHUNKS)).toArrow()
+    totals = rows.mapInArrow(cut, _CHUNKS).repartition("chunk").mapInArrow(add, _CHUNKS)
+    chunks = staged_small(totals).toArrow()
     if not len(chunks):
         return np.zeros(shape, np.float32)
     return from_bytes(chunks.sort_by("chunk")["values"], np.float32).reshape(shape)

@@ -7,7 +7,7 @@ here add a ``tile`` to group by along with the bucket, and spread the rows of a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.staging import broadcast_if_few, staged
+from pedalflow.llm.staging import broadcast_if_few, staged_small
 
 
 def crowded_buckets(members: DataFrame, side: int) -> DataFrame:
@@ -17,7 +17,7 @@ def crowded_buckets(members: DataFrame, side: int) -> DataFrame:
         return F.greatest(F.ceil(F.count_if(f"is_{role}") / side), F.lit(1)).alias(f"{role}_slices")
 
     sizes = members.groupBy("bucket").agg(slices("probe"), slices("target"))
-    return broadcast_if_few(staged(sizes.where("probe_slices * target_slices > 1")))
+    return broadcast_if_few(staged_small(sizes.where("probe_slices * target_slices > 1")))
 
 
 def covering_tiles(rows: DataFrame, crowded: DataFrame, salt: Column) -> DataFrame:
