@@ -134,7 +134,7 @@ def _require_columns(rows: DataFrame, required: Iterable[str], path: str) -> Non
 def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """For each file with a readable header, where the required names are and which are missing.
 
-    Only first splits are read. A row per file is no more than the listing that Spark holds to plan any scan.
+    No other line is parsed. A row per file is no more than the listing that Spark holds to plan any scan.
     """
     return (
         spark.read.option("ignoreCorruptFiles", True)

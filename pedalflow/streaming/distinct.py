@@ -1,7 +1,6 @@
 """Suppress records that overlapping or re-sent extracts deliver again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding

@@ -1,7 +1,7 @@
 """Find out from Spark's event log which operators ran, in writes and checkpoints as well as in results."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,7 +12,7 @@ UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 
 @contextmanager
-def executed_operators(spark: SparkSession, folder: Path) -> Iterator[dict[str, set[str]]]:
+def executed_operators(spark: SparkSession, folder: Path) -> Iterator[dict[str, Counter]]:
     """The operators of all plans that run in the block, by job description, filled in when it ends."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings, location = context.getConf(), jvm.java.net.URI(folder.as_uri())
@@ -22,7 +22,7 @@ def executed_operators(spark: SparkSession, folder: Path) -> Iterator[dict[str,
     )
     listener.start()
     context.addSparkListener(listener)
-    operators = defaultdict(set)
+    operators = defaultdict(Counter)
     try:
         yield operators
     finally:

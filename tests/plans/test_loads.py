@@ -12,6 +12,7 @@ from pedalflow.schemas import BACKFILL_SCHEMA, TRIP_COLUMNS
 from pedalflow.sources.extracts import Extracts
 from pedalflow.sources.tables import Table
 from tests.comparison import bag
+from tests.executed_plans import executed_operators
 from tests.sample_files import DAILY_ROWS, FIRST_EXTRACT, LOADED_BIKES, SECOND_EXTRACT, STATIONS, WEATHER
 
 
@@ -98,6 +99,14 @@ def test_the_backfill_replaces_the_table_and_rejects_missing_ids(spark, files, f
     assert bag(folder.child("rejects").read(), "bike_id") == {("b6",): 1}
 
 
+def test_the_backfill_scans_the_extracts_once(spark, files, folder, targets, tmp_path):
+    extracts = Extracts(files.add_extract("a.csv", FIRST_EXTRACT))
+    with executed_operators(spark, tmp_path) as operators:
+        run_backfill(spark, extracts, files.stations, targets.trips, folder.child("rejects"))
+    # The other two scans are of the station list, once for each end of a trip.
+    assert sum(counts["Scan csv "] for counts in operators.values()) == 3
+
+
 def test_a_broken_file_fails_the_backfill_before_the_table_is_cleared(spark, files, folder, load, targets):
     load(files.add_extract("a.csv", FIRST_EXTRACT))
     before = bag(targets.trips.read())

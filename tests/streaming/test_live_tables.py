@@ -5,7 +5,9 @@ The files of the second are dated years back, as after a restore. All rows are m
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -151,3 +153,26 @@ def test_a_byte_limit_defers_files_and_drops_none(spark, tmp_path, folder):
     stream.awaitTermination()
     assert sorted(progress.numInputRows for progress in stream.recentProgress) == [3, 4]
     assert totals.current_docks(folder).first().rides == 7
+
+
+@pytest.mark.parametrize("job", [jobs.distinct_trips, jobs.bike_last_dock])
+def test_a_delivery_of_new_keys_writes_only_its_own_rows(spark, tmp_path, folder, job):
+    def deliver(*numbers: str) -> set[Path]:
+        hires = [(number, "60", number, *FIRST["hires"][0][3:]) for number in numbers]
+        data = Datasets(spark, write_archive(tmp_path / "archive", hires=hires))
+        job(data, folder, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+        return set(Path(folder.path).rglob("part-*"))
+
+    deliver(*"1234")
+    earlier = deliver(*"5678")
+    assert sum(pq.read_metadata(path).num_rows for path in deliver("9") - earlier) == 1
+    assert len(bag(folder.read("bike_id string"))) == 9
+
+
+def test_the_lag_summaries_of_many_batches_stay_few(spark, tmp_path, folder):
+    for _ in range(6):
+        archive = write_archive(tmp_path / "archive", **FIRST)
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    jobs.arrival_lag(Datasets(spark, archive, bytes_per_batch=1), folder, run).awaitTermination()
+    assert stored(folder, monitors.LAG_SCHEMA, "lag_days", "trip_rows") == [(10, 12), (24, 6)]
+    assert len(list(Path(run.checkpoint, "summaries").iterdir())) == 3

@@ -1,6 +1,7 @@
 """Every named query on a sample archive, on one that is full of flaws and on one that holds nothing."""
 
 import math
+from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ class Runs(NamedTuple):
     """The result of each query and archive, and the operators that each query ran on the odd archive."""
 
     results: dict[tuple[str, str], Future]
-    operators: dict[str, set[str]]
+    operators: dict[str, Counter]
 
 
 @pytest.fixture(scope="module")
@@ -68,9 +69,9 @@ def test_nothing_is_estimated_from_nothing(runs, name, archive):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_step_of_a_query_is_a_cross_join_or_row_by_row_python(runs, name, archive):
     assert any(operator.startswith("Scan parquet") for operator in runs.operators[name])
-    assert not runs.operators[name] & UNSCALABLE_OPERATORS
+    assert not runs.operators[name].keys() & UNSCALABLE_OPERATORS
 
 
 @pytest.mark.parametrize("name, archive", [("city_demand_series", "odd_archive")])
 def test_the_steps_before_a_stored_result_are_seen(runs, name, archive):
-    assert {"WriteFiles", "BroadcastHashJoin"} <= runs.operators[name]
+    assert {"WriteFiles", "BroadcastHashJoin"} <= runs.operators[name].keys()
