@@ -36,9 +36,9 @@ LINK_SHARE = 0.7
 def extract_main_text(pages: DataFrame, sigma: float = SMOOTHING_LINES) -> DataFrame:
     """Add each page's main ``text`` and its length ``n_chars``, in place of any columns of those names.
 
-    Every row is handled alone, so repeated rows and nulls in other columns pass through. The text is empty
-    if ``html`` is null or has no content. Pages of any length are read whole, and nothing is shuffled.
-    ``sigma`` is the width of the Gaussian in lines.
+    Every row is handled alone, so repeated rows and nulls in other columns pass through. The text is empty if
+    ``html`` is null or has no content. Pages of any length are read whole, the first of equally dense regions
+    wins, and a table without rows gives one without rows. ``sigma`` is the width of the Gaussian in lines.
     """
 
     @F.arrow_udf("string")

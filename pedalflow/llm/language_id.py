@@ -90,7 +90,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read, all of it and row by row, so repeated rows and nulls elsewhere pass through. A text
     that is null or has no letter is 'und' with score 0, as is every text if the model knows no language. Ties
-    go to the language that sorts first. For a mixed text, the score is about the winning language's share.
+    go to the language that sorts first. For a mixed text, the score is about the winning language's share. A
+    table without rows gives one without rows.
     """
     return with_fields(docs, _prediction(model))
 

@@ -66,7 +66,8 @@ def scan_licenses(
     A match has the ``license``, its ``containment``, and the ``first_word`` and ``last_word`` of the span,
     counted from 0. Each template gives its best span, the first of equals. Where spans of different licenses
     overlap, the one with more shingles found and fewer missing wins; if they tie, both stay. Texts that are
-    null, empty or clean get empty lists. Null ids and repeated rows pass through.
+    null, empty or clean get empty lists. Null ids, repeated rows and other columns pass through, and a table
+    without rows gives one without rows.
     """
     templates = standard_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARS:

@@ -41,7 +41,7 @@ def remove_duplicate_lines(
     those of any earlier line, whether or not that one stays. Lines are in order of ``doc_id``, nulls last,
     and then of their place. A hash of the text orders documents with equal ids; rows that repeat both id and
     text are one document and get the same result. Blank lines stay, and a null text stays null and has no
-    lines.
+    lines. Lines of any length are compared whole, and a table without rows gives one without rows.
 
     ``n_lines`` counts the lines before cleaning, and ``removed_lines`` lists the numbers, from 0, of those
     that went. Columns with these names are replaced and all others kept. The last two arguments size the

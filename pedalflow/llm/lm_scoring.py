@@ -87,8 +87,9 @@ def score_documents(docs: DataFrame, model: ScoringModel) -> DataFrame:
 
     The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), ``base_score`` by add-one
     unigram counts, and ``score`` by the model. Tokens that share a unit divide its probability in proportion
-    to count + 1. A null or empty text has one token, its end. Other columns are ignored. A model trained on
-    no rows knows no token and gives every text the base score 0.
+    to count + 1. A null or empty text has one token, its end. Other columns are ignored, and a table without
+    rows gives one without rows. A model trained on no rows knows no token and gives every text the base score
+    0.
     """
     vocabulary, maxent = model.vocabulary, model.maxent
     shared = docs.sparkSession.sparkContext.broadcast((vars(vocabulary), maxent.weights, maxent.mass))

@@ -20,7 +20,8 @@ SECTION_END = "2"
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Add the ``tree`` of each whole text and its root as ``fingerprint``, replacing columns of those names.
 
-    Rows are handled alone, so repeated rows and nulls elsewhere pass through. A null text is an empty one.
+    Rows are handled alone, so repeated rows and nulls elsewhere pass through. A null text is an empty one, a
+    text of any length is hashed whole, and a table without rows gives one without rows.
     """
     return docs.withColumn("tree", merkle_tree(text_or_empty())).withColumn("fingerprint", F.col("tree.hash"))
 

@@ -44,7 +44,8 @@ def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataF
 
     The columns are ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and the ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece that holds the end id. Rows are
-    handled alone, so null ids and repeated rows pass through; other columns are ignored.
+    handled alone, so null ids and repeated rows pass through; other columns are ignored. A table without rows
+    gives one without rows.
     """
     vocabulary = Path(encoding.tokenizer_file).read_text("utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
