@@ -1,7 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that its predecessor kept, and the data folder. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names, and all take a table without rows.
+
+Texts of any length are read whole, and nulls are allowed in every column. A null or empty text is rejected by
+the first stage. Given one directly, the line stage keeps it, the next keeps one of all such texts, mixing
+drops it, and packing stores its end mark. Where only one of several can stay, the smallest id does, nulls
+last. Rows that repeat both id and text collapse with the near copies; mixing may repeat rows again, and each
+is packed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
