@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,10 +92,17 @@ class Extracts:
         for positions, files in layouts.items():
             names = dict(zip(positions, TRIP_HEADERS))
             schema = text_schema(*(names.get(place, f"unused_{place}") for place in range(1, max(names) + 1)))
-            rows = spark.read.options(**self._options()).csv(files, schema, enforceSchema=True)
-            raw = raw.unionByName(self._raw_trips(rows))
+            raw = raw.unionByName(self._raw_trips(self._read_by_position(spark, files, schema)))
         return raw, lacking
 
+    def _read_by_position(self, spark: SparkSession, files: list[str], schema: StructType) -> DataFrame:
+        reader = spark.read.options(**self._options()).option("enforceSchema", True)
+        if self.multiline:
+            return reader.csv(files, schema)
+        # Left to itself, Spark also ends a line at a carriage return in the middle of a field.
+        rows = reader.option("lineSep", "\n").csv(files, schema)
+        return rows.withColumns({name: _without_line_end(F.col(name)) for name in TRIP_HEADERS})
+
     def _options(self) -> dict:
         return {**CSV_OPTIONS, "multiLine": self.multiline, "recursiveFileLookup": not self.in_parts}
 
@@ -138,7 +145,8 @@ def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     return (
         spark.read.option("ignoreCorruptFiles", True)
-        .text(paths, recursiveFileLookup=True)
+        .text(paths, lineSep="\n", recursiveFileLookup=True)
+        .withColumn("value", _without_line_end(F.col("value")))
         .where("_metadata.file_block_start = 0 AND value != ''")
         .selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
         .groupBy("uri")
@@ -147,6 +155,11 @@ def _headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def _without_line_end(text: Column) -> Column:
+    """A line or field without the carriage return of a CRLF; null if it held nothing else."""
+    return F.when(text.endswith("\r"), F.nullif(F.left(text, F.length(text) - 1), F.lit(""))).otherwise(text)
+
+
 def _glob_of(uri: str) -> str:
     """A pattern that matches this one file."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))

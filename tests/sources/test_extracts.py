@@ -2,9 +2,10 @@
 
 import pytest
 
-from pedalflow.schemas import RAW_TRIP_COLUMNS, TRIP_HEADERS
+from pedalflow.schemas import ARCHIVE_SCHEMAS, RAW_TRIP_COLUMNS, TRIP_HEADERS
 from pedalflow.sources.extracts import Extracts, read_weather
 from pedalflow.sources.notifications import with_object_details
+from pedalflow.sources.uploads import parse_uploads
 from tests.comparison import bag
 from tests.sample_files import HEADER
 
@@ -30,6 +31,18 @@ def test_mixed_layouts_are_bound_file_by_file(spark, files):
     assert len(bag(raw, "source_file")) == 2
 
 
+def test_a_file_bound_by_its_header_reads_like_the_same_text_held_as_an_upload(spark, files, rows):
+    start = ",".join(RECORD[:-1])
+    quoted = ",".join(f'"{name}"' for name in TRIP_HEADERS)
+    endings = ['"Alpha, ""South"""', '""', "", " padded ", "lone\rreturn", "Alpha,extra"]
+    lines = ["\ufeff", quoted, *(f"{start},{name}" for name in endings), "", "1,2"]
+    text = "\r\n".join(lines)
+    from_file = Extracts(files.add_extract("a.csv", text), mixed_layouts=True).read(spark)
+    from_upload = parse_uploads(rows(ARCHIVE_SCHEMAS["hire_files"], ("a.csv", 1, text)))
+    assert bag(from_file, *RAW_TRIP_COLUMNS) == bag(from_upload, *RAW_TRIP_COLUMNS)
+    assert from_file.count() == 7
+
+
 def test_differing_headers_fail_instead_of_swapping_columns(spark, files):
     files.add_extract("a.csv", USUAL)
     files.add_extract("b.csv", USUAL.replace("Duration,Bike Id", "Bike Id,Duration"))

@@ -82,6 +82,14 @@ def test_each_file_is_bound_by_its_header_or_rejected_alone(files, folder, start
     assert "hires/stations.csv lacks Rental Id" in caplog.text
 
 
+def test_every_file_of_many_batches_gets_one_outcome(files, folder, start):
+    """Spark compacts its list of files every tenth batch."""
+    for number in range(10):
+        files.add_extract(f"{number}.csv", "")
+    start(files_per_batch=1).awaitTermination()
+    assert list(bag(folder.child("checkpoint/outcomes").read(), "source_file").values()) == [1] * 10
+
+
 def test_a_running_stream_uses_the_station_list_as_it_stands(files, start, targets):
     files.add_extract("before.csv", SECOND_EXTRACT)
     query = start(interval="100 milliseconds")
