@@ -67,9 +67,8 @@ def gradient(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netwo
         from_output = errors[direction].transpose(0, 2, 1) @ network.output[side]
         at_inputs, at_recurrent = _back_through_time(network.recurrent[side], steps, from_output)
         total.recurrent[side] = (steps.before.transpose(0, 2, 1)[:, None] @ at_recurrent).sum(axis=0)
-        is_symbol = symbols[direction].ravel() == np.arange(PAD, dtype=symbols.dtype)[:, None]
-        by_gate = at_inputs.transpose(1, 0, 2, 3).reshape(3, symbols.size, -1)
-        total.inputs[side, :, :PAD] = is_symbol.astype(by_gate.dtype) @ by_gate
+        np.add.at(total.inputs[side].swapaxes(0, 1), symbols[direction], at_inputs.swapaxes(1, 2))
+    total.inputs[:, :, PAD] = 0
     return total
 
 
