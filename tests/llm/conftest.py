@@ -1,12 +1,14 @@
 """Small corpora for the tests. Every text is made up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm import staging
+from pedalflow.runtime import session_settings
 from tests.llm.corpora import CLASHING_NAMES, DOCUMENTS, ODD_DOCUMENTS
 
 
@@ -31,3 +33,11 @@ def no_docs(rows) -> DataFrame:
 @pytest.fixture(scope="session")
 def sample_docs(small_archive) -> pd.DataFrame:
     return pd.read_parquet(f"{small_archive}/documents.parquet").sort_values("doc_id", ignore_index=True)
+
+
+@pytest.fixture
+def shuffle_joins(spark, monkeypatch) -> Iterator[None]:
+    """Make the joins take the path of a corpus too large for any counted side to be broadcast."""
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

@@ -64,7 +64,7 @@ def test_every_position_of_a_long_text_counts_and_other_texts_do_not(model):
     np.testing.assert_allclose(model.probabilities(pa.array(texts)[1:2]), together[1:2], rtol=1e-4)
 
 
-def test_the_model_does_not_depend_on_partitioning(labelled, model):
+def test_the_model_does_not_depend_on_partitioning(labelled, model, shuffle_joins):
     again = train_language_model(labelled.repartition(5), QUICK)
     assert all(map(np.array_equal, again.network, model.network))
 

@@ -41,7 +41,7 @@ def test_every_standard_wording_names_its_own_license_without_python(spark, corp
     assert not [name for names in operators.values() for name in names if "Python" in name or "Arrow" in name]
 
 
-def test_edited_passages_match_exactly_as_by_brute_force(corpus):
+def test_edited_passages_match_exactly_as_by_brute_force(corpus, shuffle_joins):
     chance, texts = random.Random(1), []
     for edits in [*range(10)] * 6:
         passage = GRANTS["MIT"].upper().split()

@@ -45,7 +45,7 @@ def test_exactly_the_lines_with_an_earlier_match_go(corpus, threshold, slots, ti
     assert list(found.n_chars) == list(map(len, found.text))
 
 
-def test_a_match_is_found_behind_many_false_candidates(corpus):
+def test_a_match_is_found_behind_many_false_candidates(corpus, shuffle_joins):
     """The lines are too long for their signatures to tell them apart, and the one match is scanned last."""
     chance, pool = random.Random(1), [f"w{number}" for number in range(3000)]
     decoys = [chance.sample(pool, 1500 + number) for number in range(120)]

@@ -69,7 +69,7 @@ def test_expected_and_drawn_tokens_meet_the_targets_without_python(spark, docs,
         np.testing.assert_allclose(by_source, [15_000, 30_000, 15_000], tolerance)
 
 
-def test_rates_stop_at_their_bounds_and_an_unfinished_fit_says_so(docs, classifier):
+def test_rates_stop_at_their_bounds_and_an_unfinished_fit_says_so(docs, classifier, shuffle_joins):
     mixture = Mixture({"sport": 1}, {"cold": 1, "absent": 1}, max_rate=2, max_steps=2)
     with pytest.warns(match="misses a target"), pytest.warns(match="still moving"):
         rates = mixing_rates(docs, classifier, mixture)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 from pedalflow.llm import queries
 from pedalflow.llm.linear_grouping import best_configurations, pack_lengths, round_up
 from pedalflow.llm.packing import assemble_sequences, pack_pieces
-from pedalflow.llm.pieces import TOKEN_ID, Encoding, cut_into_pieces
+from pedalflow.llm.pieces import TOKEN_ID, Encoder, Encoding, cut_into_pieces
 from tests.comparison import bag, frame
 from tests.llm.corpora import ODD_DOCUMENTS
 
@@ -58,6 +59,14 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, corpus, name,
     assert max(map(len, sequences.values())) == 4 * 64
 
 
+def test_a_full_memory_of_words_changes_no_id():
+    with open(vocabulary(), encoding="utf-8") as file:
+        text = file.read()
+    plain, forgetful = Encoder(text, by_word=False), Encoder(text, by_word=True, most_words=3)
+    for texts in (["one two"], ["two three four", None], [TRICKY_TEXT, "four one"], [TRICKY_TEXT]):
+        assert all(map(np.array_equal, plain.encode(pa.array(texts)), forgetful.encode(pa.array(texts))))
+
+
 def test_lengths_that_cannot_be_placed_get_nulls_and_other_columns_stay(rows, no_docs, corpus):
     lengths = (5, 5, None, 0, 11)
     pieces = rows("length int, row string, offset string", *((length, "mine", "") for length in lengths))

@@ -36,7 +36,7 @@ def within(values: Iterable[int], distance: int) -> list[tuple[int, int]]:
     return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
 
 
-def test_groups_of_odd_rows_and_near_copies_equal_brute_force(odd_docs, rows):
+def test_groups_of_odd_rows_and_near_copies_equal_brute_force(odd_docs, rows, shuffle_joins):
     base = random_words(1, 400)
     edits = [(100 + n, " ".join(base[:n] + ["edit"] + base[n + 1 :])) for n in range(0, 400, 10)]
     edits.append((99, LONG_TEXT + " and a little more"))
