@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.columns import constant, document_key, uniform_draw, unused_name
 from pedalflow.llm.domains import DomainClassifier, domain_posteriors
-from pedalflow.llm.staging import broadcast_if_few, staged_small
+from pedalflow.llm.staging import broadcast_if_few, broadcast_if_within, staged_small, without_estimates
 
-MOST_SOURCES = 10_000
 # Documents of one source whose posteriors agree to this many decimals share a rate and one row of the fit.
 POSTERIOR_DECIMALS = 3
 # A document's memberships sum to 2, which bounds the curvature; any step below 1 converges.
 STEP_SIZE = 2 / 3
-STEPS_PER_CHECKPOINT = 8
 NOTABLE_MISS = 0.01
 
 
@@ -38,11 +36,13 @@ class Mixture:
         source_weights: The share for each source. The key ``None`` covers null and all unnamed sources
             together; without it they get none. By default shares follow ``source_exponent``.
         source_exponent: Default shares are the sources' tokens to this power: 1 keeps them, 0 evens them out.
-            Sources beyond the 10,000 largest count as one.
+            Every source has its own share, however many there are, and so has null.
         tokens: The size of the mixed corpus; by default that of the input.
         max_rate: The most copies of a document that may be expected.
         tolerance: The fit ends when no total moves by more than this share of all tokens in a step.
         max_steps: The fit warns if it has not ended after this many steps.
+        source_tolerance: The fit also goes on while a source moves by more than this share of its own target,
+            since a small source is always within ``tolerance``.
     """
 
     domain_weights: Mapping[str, float]
@@ -52,6 +52,7 @@ class Mixture:
     max_rate: float = 4.0
     tolerance: float = 1e-4
     max_steps: int = 200
+    source_tolerance: float = 1e-3
 
     def __post_init__(self) -> None:
         if min([*self.domain_weights.values(), *(self.source_weights or {}).values(), self.max_rate]) < 0:
@@ -71,14 +72,13 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     texts = docs.select(identity.alias("key"), "text").select("key.*", "text")
     members = staged_small(domain_posteriors(texts, classifier, "doc", "variant", "source"))
     members = members.withColumn("tokens", F.col("rows") * F.col("n_tokens"))
-    sources = _named_sources(members, mixture)
     profile = {
-        "source_no": F.zeroifnull(F.array_position(constant(sources, "array<string>"), F.col("source"))),
+        "group": _source_group(mixture),
         "shares": F.transform("posteriors", lambda share: F.round(share, POSTERIOR_DECIMALS)),
     }
     members = members.withColumns(profile)
     profiles = staged_small(members.groupBy(*profile).agg(F.sum("tokens").alias("tokens")))
-    rates = _fit_rates(profiles, [None, *sources], classifier.domains, mixture).select(*profile, "rate")
+    rates = _fit_rates(profiles, classifier.domains, mixture).select(*profile, "rate")
 
     key = unused_name(docs, "key")
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
@@ -99,67 +99,88 @@ def mix_corpus(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
     return mixing_rates(packed, classifier, mixture).where("copies > 0").select(F.inline(copies))
 
 
-def _named_sources(members: DataFrame, mixture: Mixture) -> list[str]:
-    """The sources that have a weight of their own."""
+def _source_group(mixture: Mixture) -> Column:
+    """The source whose weight covers a row. It is a struct, so that null joins like any other name."""
+    name = F.col("source").cast("string")
     if mixture.source_weights is not None:
-        return [name for name in mixture.source_weights if name is not None]
-    sizes = members.where("source IS NOT NULL").groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(MOST_SOURCES)]
-
-
-def _fit_rates(
-    profiles: DataFrame, sources: list[str | None], domains: tuple[str, ...], mixture: Mixture
-) -> DataFrame:
-    """Add the fitted ``rate``. Rates stay in Spark; a step collects one total per source and domain."""
-    sizes = _expected_tokens(profiles.withColumn("rate", F.lit(1.0)), len(sources), len(domains))
-    available = sizes[: len(sources)].sum()
-    budget = available if mixture.tokens is None else mixture.tokens
-    targets = budget * _target_shares(sizes, sources, domains, mixture)
+        name = F.when(F.array_contains(constant(list(mixture.source_weights), "array<string>"), name), name)
+    return F.struct(name.alias("name"))
+
+
+def _source_weight(mixture: Mixture) -> Column:
+    """The relative weight of a ``group`` of ``size`` tokens."""
+    if mixture.source_weights is None:
+        weight = F.pow("size", F.lit(float(mixture.source_exponent)))
+    else:
+        named = {name: float(weight) for name, weight in mixture.source_weights.items() if name is not None}
+        own = F.try_element_at(constant(named, "map<string, double>"), F.col("group.name"))
+        weight = F.coalesce(own, F.lit(float(mixture.source_weights.get(None, 0))))
+    return F.when(F.col("size") > 0, weight).otherwise(0.0)
+
+
+def _fit_rates(profiles: DataFrame, domains: tuple[str, ...], mixture: Mixture) -> DataFrame:
+    """Add the fitted ``rate``. Rates and sources stay in Spark; a step collects one row of totals."""
+    sources = _source_totals(profiles.withColumn("rate", F.lit(1.0)), len(domains))
+    sources = sources.withColumn("size", F.col("total")).withColumn("weight", _source_weight(mixture))
+    sums = F.sum("size"), F.sum("weight"), F.count("*")
+    sizes, available, all_weights, source_count = _domain_totals(sources, len(domains), *sums)
+    budget = float(available if mixture.tokens is None else mixture.tokens)
+    weights = np.array([mixture.domain_weights.get(name, 0) for name in domains]) * (sizes > 0)
+    targets = budget * weights / (weights.sum() or 1)
+    target = F.col("weight") * (budget / (all_weights or 1))
     # A group that cannot reach its target counts as larger, or its shortfall would outweigh all others.
     scales = np.maximum(sizes, targets / max(mixture.max_rate, 1)).clip(min=1)
-
-    start = min(budget / max(available, 1), mixture.max_rate)
-    profiles, totals = profiles.withColumn("rate", F.lit(float(start))), start * sizes
-    for step in range(1, mixture.max_steps + 1):
-        by_source, by_domain = np.split(STEP_SIZE * (totals - targets) / scales, [len(sources)])
-        profiles = profiles.withColumn("rate", _projected_step(by_source, by_domain, mixture.max_rate))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            profiles = staged_small(profiles)
-        before, totals = totals, _expected_tokens(profiles, len(sources), len(domains))
-        if np.abs(totals - before).max() <= mixture.tolerance * budget:
+    scale = F.greatest("size", F.col("target") / max(mixture.max_rate, 1), F.lit(1.0))
+
+    start = float(min(budget / max(available, 1), mixture.max_rate))
+    profiles, totals = profiles.withColumn("rate", F.lit(start)), start * sizes
+    sources = sources.withColumns({"total": start * F.col("size"), "target": target})
+    excess = F.col("total") - F.col("target")
+    size = F.sum("tokens").alias("size")
+    move = F.abs(F.sum((F.col("rate") - F.col("before")) * F.col("tokens"))).alias("move")
+    figures = F.max("move"), F.max(F.col("move") / _yardstick(budget)), F.max(F.abs(excess))
+    source_miss = _domain_totals(sources, 0, figures[-1])[1]
+    for _ in range(mixture.max_steps):
+        slopes = sources.select("group", (STEP_SIZE * excess / scale).alias("slope"))
+        rate = _projected_step(STEP_SIZE * (totals - targets) / scales, mixture.max_rate)
+        stepped = profiles.join(broadcast_if_within(slopes, source_count), "group")
+        profiles = staged_small(stepped.withColumns({"before": F.col("rate"), "rate": rate}).drop("slope"))
+        sources = _source_totals(profiles, len(domains), size, move)
+        sources = sources.withColumn("weight", _source_weight(mixture)).withColumn("target", target)
+        before = totals
+        totals, source_move, own_move, source_miss = _domain_totals(sources, len(domains), *figures)
+        greatest_move = max(source_move, np.abs(totals - before).max())
+        if greatest_move <= mixture.tolerance * budget and own_move <= mixture.source_tolerance:
             break
     else:
         warnings.warn(f"The mixing rates were still moving after {mixture.max_steps} steps.", stacklevel=3)
-    if (missed := np.abs(totals - targets).max() / max(budget, 1)) > NOTABLE_MISS:
+    if (missed := max(source_miss, np.abs(totals - targets).max()) / max(budget, 1)) > NOTABLE_MISS:
         warnings.warn(f"The mixture misses a target by {missed:.1%} of its tokens.", stacklevel=3)
-    return staged_small(profiles)
+    return profiles
 
 
-def _projected_step(by_source: np.ndarray, by_domain: np.ndarray, max_rate: float) -> Column:
+def _projected_step(by_domain: np.ndarray, max_rate: float) -> Column:
     slopes = constant(by_domain.tolist(), "array<double>")
-    slope = constant(by_source.tolist(), "array<double>")[F.col("source_no")]
-    slope += sum(F.col("shares")[k] * slopes[k] for k in range(len(by_domain)))
+    slope = F.col("slope") + sum(F.col("shares")[k] * slopes[k] for k in range(len(by_domain)))
     return F.least(F.greatest(F.col("rate") - slope, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def _expected_tokens(profiles: DataFrame, source_count: int, domain_count: int) -> np.ndarray:
-    """The tokens that the rates would draw from each source, followed by those from each domain."""
+def _yardstick(budget: float) -> Column:
+    """What a source's total is measured against: its target or, without one, its size up to the budget."""
+    size = F.greatest(F.least("size", F.lit(budget)), F.lit(1.0))
+    return F.when(F.col("target") > 0, F.col("target")).otherwise(size)
+
+
+def _source_totals(profiles: DataFrame, domain_count: int, *others: Column) -> DataFrame:
+    """By source, the tokens that the rates would draw in ``total`` and from each domain, and ``others``."""
     drawn = F.col("rate") * F.col("tokens")
-    sums = [F.sum(drawn), *(F.sum(drawn * F.col("shares")[k]) for k in range(domain_count))]
-    table = np.zeros((source_count, 1 + domain_count))
-    for source_no, *values in profiles.groupBy("source_no").agg(*sums).coalesce(1).collect():
-        table[source_no] = values
-    return np.concatenate([table[:, 0], table[:, 1:].sum(axis=0)])
+    by_domain = (F.sum(drawn * F.col("shares")[k]).alias(f"domain_{k}") for k in range(domain_count))
+    totals = profiles.groupBy("group").agg(F.sum(drawn).alias("total"), *by_domain, *others)
+    return without_estimates(staged_small(totals))
 
 
-def _target_shares(
-    sizes: np.ndarray, sources: list[str | None], domains: tuple[str, ...], mixture: Mixture
-) -> np.ndarray:
-    source_sizes, domain_sizes = np.split(sizes, [len(sources)])
-    if mixture.source_weights is None:
-        source_weights = source_sizes**mixture.source_exponent
-    else:
-        source_weights = np.array([mixture.source_weights.get(name, 0) for name in sources])
-    domain_weights = np.array([mixture.domain_weights.get(name, 0) for name in domains])
-    present = source_weights * (source_sizes > 0), domain_weights * (domain_sizes > 0)
-    return np.concatenate([weights / (weights.sum() or 1) for weights in present])
+def _domain_totals(sources: DataFrame, domain_count: int, *others: Column) -> tuple:
+    """The tokens drawn from each domain as an array, followed by the aggregates ``others``."""
+    sums = (F.sum(f"domain_{k}") for k in range(domain_count))
+    values = [value or 0 for value in sources.agg(*sums, *others).collect()[0]]
+    return np.array(values[:domain_count], float), *values[domain_count:]

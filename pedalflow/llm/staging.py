@@ -38,7 +38,22 @@ def broadcast_if_few(rows: DataFrame, weight: Column | None = None) -> DataFrame
     Rows of varying width count by their ``weight``, such as the length of an array.
     """
     total = rows.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
-    return rows.hint("broadcast") if total <= BROADCAST_ROWS else rows
+    return broadcast_if_within(rows, total)
+
+
+def broadcast_if_within(rows: DataFrame, count: int) -> DataFrame:
+    """Like ``broadcast_if_few``, for rows whose ``count`` is known."""
+    return rows.hint("broadcast") if count <= BROADCAST_ROWS else rows
+
+
+def without_estimates(rows: DataFrame) -> DataFrame:
+    """Staged rows without the size estimate that a checkpoint inherits.
+
+    A join multiplies the estimates of its sides, so a loop that joins rows to their own totals would double
+    the digits of that number at every step, until planning stalls.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 
 
 def bucket_count(spark: SparkSession, rows: int, rows_per_bucket: int) -> int:

@@ -77,6 +77,16 @@ def test_rates_stop_at_their_bounds_and_an_unfinished_fit_says_so(docs, classifi
     assert set(bag(rates.where("source = 'hot' AND doc_id % 10 = 5"), "rate")) == {(0,)}
 
 
+def test_each_of_very_many_sources_gets_its_square_root_share(rows, no_docs):
+    lengths = np.tile([4, 16], 10_000)
+    made_up = ((n, "word " * length, f"host{n}" if n else None) for n, length in enumerate(lengths.tolist()))
+    docs = rows("doc_id bigint, text string, source string", *made_up).coalesce(2)
+    undecided = train_domain_classifier(no_docs, rows(LABELS), DOMAINS)
+    found = frame(mixing_rates(docs, undecided, Mixture(dict.fromkeys(DOMAINS, 1))), "doc_id")
+    targets = lengths.sum() * np.sqrt(lengths) / np.sqrt(lengths).sum()
+    np.testing.assert_allclose(found.rate * found.n_tokens, targets, rtol=0.005)
+
+
 @pytest.mark.filterwarnings("ignore:The mixture misses")
 def test_odd_rows_are_repeated_or_dropped_with_their_own_columns(odd_docs, rows):
     unlabelled = train_domain_classifier(odd_docs, rows(LABELS), DOMAINS)
