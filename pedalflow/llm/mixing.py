@@ -38,7 +38,7 @@ class Mixture:
         source_exponent: Default shares are the sources' tokens to this power: 1 keeps them, 0 evens them out.
             Every source has its own share, however many there are, and so has null.
         tokens: The size of the mixed corpus; by default that of the input.
-        max_rate: The most copies of a document that may be expected.
+        max_rate: The most copies of a document that may be expected; ``math.inf`` for no ceiling.
         tolerance: The fit ends when no total moves by more than this share of all tokens in a step.
         max_steps: The fit warns if it has not ended after this many steps.
         source_tolerance: The fit also goes on while a source moves by more than this share of its own target,
@@ -65,8 +65,8 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     ``copies`` is the rate rounded up or down by a hash of the id and the text, so that it has the rate as its
     mean and reruns agree. Null ids, texts and sources are allowed. Repeated rows each count and get the same
     result. A document without words adds nothing to any total and gets no copies. If the targets cannot be
-    met within ``max_rate``, the rates come as close as they can, with a warning. A table without rows gives
-    one without rows.
+    met within ``max_rate``, the rates come as close as they can, with a warning if any source or domain is
+    off by more than 1% of its own target. A table without rows gives one without rows.
     """
     identity = document_key().withField("source", F.col("source"))
     texts = docs.select(identity.alias("key"), "text").select("key.*", "text")
@@ -95,8 +95,8 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
 def mix_corpus(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """The mixed corpus: each row, with the columns it came with, as often as ``mixing_rates`` says."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
-    copies = F.array_repeat("row", F.col("copies"))
-    return mixing_rates(packed, classifier, mixture).where("copies > 0").select(F.inline(copies))
+    drawn = mixing_rates(packed, classifier, mixture).where("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _source_group(mixture: Mixture) -> Column:
@@ -138,7 +138,8 @@ def _fit_rates(profiles: DataFrame, domains: tuple[str, ...], mixture: Mixture)
     excess = F.col("total") - F.col("target")
     size = F.sum("tokens").alias("size")
     move = F.abs(F.sum((F.col("rate") - F.col("before")) * F.col("tokens"))).alias("move")
-    figures = F.max("move"), F.max(F.col("move") / _yardstick(budget)), F.max(F.abs(excess))
+    yardstick = _yardstick(budget)
+    figures = F.max("move"), F.max(F.col("move") / yardstick), F.max(F.abs(excess) / yardstick)
     source_miss = _domain_totals(sources, 0, figures[-1])[1]
     for _ in range(mixture.max_steps):
         slopes = sources.select("group", (STEP_SIZE * excess / scale).alias("slope"))
@@ -154,8 +155,9 @@ def _fit_rates(profiles: DataFrame, domains: tuple[str, ...], mixture: Mixture)
             break
     else:
         warnings.warn(f"The mixing rates were still moving after {mixture.max_steps} steps.", stacklevel=3)
-    if (missed := max(source_miss, np.abs(totals - targets).max()) / max(budget, 1)) > NOTABLE_MISS:
-        warnings.warn(f"The mixture misses a target by {missed:.1%} of its tokens.", stacklevel=3)
+    yardsticks = np.where(targets > 0, targets, np.minimum(sizes, budget).clip(min=1))
+    if (missed := max(source_miss, (np.abs(totals - targets) / yardsticks).max())) > NOTABLE_MISS:
+        warnings.warn(f"The mixture misses a target of a source or domain by {missed:.1%}.", stacklevel=3)
     return profiles
 
 

@@ -1,5 +1,6 @@
 """The settings and steps that the corpus queries and the corpus pipeline share."""
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from pedalflow.llm.pieces import Encoding, cut_into_pieces
 
 # Mostly clean text, with sources weighted by the square root of their size so that none dominates. No mixture
 # can hold less of a domain than the classifier suspects in clean text, a few percent if labels are few.
-MIXTURE = Mixture(domain_weights={"clean": 0.9, "low_quality": 0.05, "toxic": 0.05}, source_exponent=0.5)
+# Rates have no ceiling, since the smaller a source is, the more copies its share takes.
+MIXTURE = Mixture(
+    domain_weights={"clean": 0.9, "low_quality": 0.05, "toxic": 0.05}, source_exponent=0.5, max_rate=math.inf
+)
 SEQUENCE_TOKENS = 4096
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1

@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.llm.domains import domain_posteriors, train_domain_classifier
 from pedalflow.llm.mixing import Mixture, mix_corpus, mixing_rates
-from pedalflow.llm.recipe import content_classifier, read_table
+from pedalflow.llm.recipe import MIXTURE, content_classifier, read_table
 from tests.comparison import bag, frame
 from tests.executed_plans import executed_operators
 
@@ -87,6 +88,23 @@ def test_each_of_very_many_sources_gets_its_square_root_share(rows, no_docs):
     np.testing.assert_allclose(found.rate * found.n_tokens, targets, rtol=0.005)
 
 
+@pytest.fixture(scope="module")
+def lopsided(rows, no_docs):
+    """Sources of 1 and 40,000 tokens, and a classifier that cannot tell them apart."""
+    docs = rows("doc_id bigint, text string, source string", (0, "word", "tiny"), (1, "w " * 40_000, "huge"))
+    return docs, train_domain_classifier(no_docs, rows(LABELS), DOMAINS)
+
+
+def test_the_production_mixture_raises_a_tiny_source_to_its_target(lopsided):
+    mixed = mix_corpus(*lopsided, replace(MIXTURE, domain_weights=dict.fromkeys(DOMAINS, 1)))
+    assert mixed.where("source = 'tiny'").count() == pytest.approx(40_001 / 201, rel=0.01)
+
+
+def test_a_ceiling_that_holds_back_a_tiny_source_warns(lopsided):
+    with pytest.warns(match="misses a target .* by 98.0%"):
+        mixing_rates(*lopsided, Mixture(dict.fromkeys(DOMAINS, 1), max_rate=4))
+
+
 @pytest.mark.filterwarnings("ignore:The mixture misses")
 def test_odd_rows_are_repeated_or_dropped_with_their_own_columns(odd_docs, rows):
     unlabelled = train_domain_classifier(odd_docs, rows(LABELS), DOMAINS)
