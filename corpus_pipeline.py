@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalflow.llm.language_id import keep_identified, train_language_model
 from pedalflow.llm.line_dedup import drop_duplicate_lines
 from pedalflow.llm.mixing import mix_corpus
-from pedalflow.llm.recipe import MIXTURE, content_classifier, packing_manifest, read_table
+from pedalflow.llm.recipe import MIXTURE, content_classifier, packed_tokens, read_table
 from pedalflow.llm.simhash import drop_near_duplicates
 from pedalflow.sources.tables import Table
 
@@ -41,8 +41,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in training sequences."""
-    return packing_manifest(docs)
+    """Tokenize the documents and lay their pieces, with the token ids, out as training sequences."""
+    return packed_tokens(docs)
 
 
 STAGES = [

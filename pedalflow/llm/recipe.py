@@ -39,6 +39,19 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The vocabulary is read from ``tokenizer_dir``, by default the environment variable ``TOKENIZER_DIR``.
     """
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Like ``packing_manifest``, with each piece's token ``ids``.
+
+    The pieces of a sequence lie together and in order, so their ids, read end to end, are the sequence.
+    """
+    placed = pack_pieces(_checksummed_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_into_pieces(docs, Encoding(path, END_OF_DOCUMENT, by_word=True), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -1,11 +1,17 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import os
 from collections import Counter
+from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pedalflow.llm.packing import assemble_sequences
+from pedalflow.llm.recipe import END_OF_DOCUMENT, TOKENIZER_FILE
 from tests.comparison import bag, frame
 from tests.llm.corpora import DOCUMENTS
 
@@ -56,6 +62,23 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, odd_docs, sma
     assert packing(spark, docs, small_archive).where("piece = 0").count() == docs.count()
 
 
+def test_the_last_stage_stores_every_token_in_its_sequence(spark, corpus, sample_docs, small_archive, folder):
+    packed = corpus_pipeline.sequence_packing(spark, corpus(*sample_docs.text), small_archive)
+    stored = folder.child("packed").store(packed)
+    pieces = stored.collect()
+    sequences = {row.sequence_id: bytes(row.ids) for row in assemble_sequences(stored).collect()}
+    runs = groupby(pieces, lambda piece: piece.sequence_id)
+    assert {number: b"".join(piece.ids for piece in run) for number, run in runs} == sequences
+
+    read_back = [[] for _ in sample_docs.text]
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        read_back[piece.doc_id] += ids[piece.offset :][: piece.length].tolist()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in sample_docs.text)
+    assert read_back == [[*each.ids, END_OF_DOCUMENT] for each in encoded]
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, no_docs, rows, folder):
     folder.child("documents.parquet").replace(no_docs)
     folder.child("labels.parquet").replace(rows("doc_id bigint, quality int, toxic int"))
