@@ -64,10 +64,10 @@ def scan_licenses(
     """Add the sorted ``licenses`` of each whole text and the ``matches`` behind them, replacing such columns.
 
     A match has the ``license``, its ``containment``, and the ``first_word`` and ``last_word`` of the span,
-    counted from 0. Each template gives its best span, the first of equals. Where spans of different licenses
-    overlap, the one with more shingles found and fewer missing wins; if they tie, both stay. Texts that are
-    null, empty or clean get empty lists. Null ids, repeated rows and other columns pass through, and a table
-    without rows gives one without rows.
+    counted from 0. Each template gives a span for every passage that matches it, and these do not overlap.
+    Where spans of different licenses overlap, the one with more shingles found and fewer missing wins; if
+    they tie, both stay. Texts that are null, empty or clean get empty lists. Null ids, repeated rows and
+    other columns pass through, and a table without rows gives one without rows.
     """
     templates = standard_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARS:
@@ -133,27 +133,34 @@ def _band_keys(texts: DataFrame, owner: str, scan: LicenseScan) -> DataFrame:
 
 
 def _verified(shingles: Column, hits: Column, templates: Column, scan: LicenseScan) -> Column:
-    """The best span of each retrieved template, where it holds enough of the template's shingles."""
+    """The separate spans of each retrieved template that hold enough of the template's shingles."""
 
     def verify(number: Column) -> Column:
         windows = F.filter(hits, lambda hit: hit["template"] == number)["start"]
         places = F.flatten(F.transform(windows, lambda start: F.sequence(start, start + scan.window - 1)))
-        return _best_span(shingles, F.array_distinct(places), templates[number], scan)
+        return _spans(shingles, F.array_distinct(places), templates[number], scan)
 
-    spans = F.transform(F.array_distinct(hits["template"]), verify)
-    return F.filter(spans, lambda span: span["containment"] >= scan.containment)
+    return F.flatten(F.transform(F.array_distinct(hits["template"]), verify))
 
 
-def _best_span(shingles: Column, places: Column, template: Column, scan: LicenseScan) -> Column:
-    """Of the spans that begin at one of ``places`` with a shingle of the template, the one holding most."""
+def _spans(shingles: Column, places: Column, template: Column, scan: LicenseScan) -> Column:
+    """The separate spans that begin at one of ``places`` with a shingle of the template and hold enough."""
     length = F.size(template["shingles"])
     # A span may be longer than its template by as much as it may lack of it, which allows for inserted words.
     reach = F.ceil(length / scan.containment).cast("int")
+    words, least = length + scan.shingle_words - 1, scan.containment
 
     def against(wanted: Column) -> Column:
+        def missing(start: Column, within: Column) -> Column:
+            return F.size(F.array_except(wanted, F.slice(shingles, start + 1, within)))
+
         def span(start: Column) -> Column:
-            missing = F.array_except(wanted, F.slice(shingles, start + 1, reach))
-            return F.struct(F.size(missing).alias("missing"), start.alias("start"))
+            # The end of one passage can reach over all of the next, whose own start must win that tie.
+            slack = missing(start, length).alias("slack")
+            return F.struct(missing(start, reach).alias("missing"), slack, start.alias("start"))
+
+        def containment(own: Column) -> Column:
+            return (F.size(wanted) - own["missing"]) / F.size(wanted)
 
         def match(best: Column) -> Column:
             last_shingle = F.least(best["start"] + length, F.size(shingles)) - 1
@@ -161,16 +168,37 @@ def _best_span(shingles: Column, places: Column, template: Column, scan: License
                 best["start"].alias("first_word"),
                 (last_shingle + scan.shingle_words - 1).alias("last_word"),
                 template["license"].alias("license"),
-                ((F.size(wanted) - best["missing"]) / F.size(wanted)).alias("containment"),
+                containment(best).alias("containment"),
                 (F.size(wanted) - 2 * best["missing"]).alias("evidence"),
             )
 
         starts = F.filter(places, lambda place: F.array_contains(wanted, F.get(shingles, place)))
-        return let(F.array_min(F.transform(starts, span)), match)
+        enough = F.filter(F.transform(F.sort_array(starts), span), lambda own: containment(own) >= least)
+        return F.transform(let(enough, lambda spans: _apart(spans, words)), match)
 
     return let(F.array_distinct(template["shingles"]), against)
 
 
+def _apart(spans: Column, words: Column) -> Column:
+    """As many of the spans as fit without overlap. They are ordered by start and each ``words`` long.
+
+    Taking the best first could pick one that straddles two passages. So a pass forwards finds the earliest
+    start of each passage, and a pass backwards takes the best span from there that ends before the next.
+    """
+
+    def open_passage(firsts: Column, start: Column) -> Column:
+        is_inside = start < F.get(firsts, 0) + words
+        return F.when(is_inside, firsts).otherwise(F.concat(F.array(start), firsts))
+
+    def choose(later: Column, first: Column) -> Column:
+        last = F.coalesce(F.get(later, 0)["start"] - words, F.element_at(spans, -1)["start"])
+        best = F.array_min(F.filter(spans, lambda span: span["start"].between(first, last)))
+        return F.concat(F.array(best), later)
+
+    firsts = F.aggregate(spans["start"], F.array().cast("array<int>"), open_passage)
+    return F.aggregate(firsts, F.slice(spans, 1, 0), choose)
+
+
 def _strongest(matches: Column) -> Column:
     """The matches, in order of position, that no overlapping match of another license beats."""
 

@@ -70,7 +70,24 @@ def test_positions_several_licenses_and_look_alikes(corpus):
     )
     both = ["CC-BY-SA-4.0", "LicenseRef-All-Rights-Reserved"]
     assert list(map(list, found.licenses)) == [both, [], [], ["MIT"]]
-    assert [(each["first_word"], each["last_word"]) for each in found.matches[0]] == [(2, 4), (6, 9)]
+    spans = [(each["first_word"], each["last_word"]) for each in found.matches[0]]
+    assert spans == [(2, 4), (6, 9), (10, 12)]
+
+
+def test_a_license_is_found_after_a_longer_one_that_contains_its_wording(corpus):
+    found = scan_licenses(corpus(f"{GRANTS['BSD-3-Clause']} Other parts: {GRANTS['BSD-2-Clause']}")).first()
+    assert [match.license for match in found.matches] == ["BSD-3-Clause", "BSD-2-Clause"]
+
+
+def test_passages_that_follow_each_other_directly_each_match(corpus):
+    whole = GRANTS["MIT"]
+    early, late = whole.replace("charge", "cost"), whole.replace("furnished", "given")
+    texts = f"{whole} {whole} {whole}", f"{early} {whole} {late}", f"{early} {late}"
+    found = frame(scan_licenses(corpus(*texts)), "doc_id")
+    firsts = [[match["first_word"] for match in matches] for matches in found.matches]
+    length = len(shingles(whole)) + 2
+    assert firsts[0] == firsts[1] == [0, length, 2 * length]
+    assert len(firsts[2]) == 2
 
 
 def test_odd_rows_are_clean_and_keep_their_columns(odd_docs, no_docs):
