@@ -124,13 +124,10 @@ def _unpacked(shared: Broadcast) -> tuple[Vocabulary, MaxEnt]:
     return Vocabulary(**fields), MaxEnt(weights, mass)
 
 
-def _examples(
-    tokens: Tokens, units: np.ndarray, counts: np.ndarray, maxent: MaxEnt
-) -> tuple[np.ndarray, np.ndarray]:
-    """The feature rows and the unit of each token. As context, a rare word is known only by its unit."""
-    words, shapes = np.where(counts > 0, tokens.keys, units + 1), tokens.keys % SHAPES
-    rows = maxent.feature_rows(words[tokens.places], shapes[tokens.places], tokens.per_text)
-    return rows, units[tokens.places]
+def _examples(tokens: Tokens, units: np.ndarray, maxent: MaxEnt) -> tuple[np.ndarray, np.ndarray]:
+    """The feature rows and the unit of each token. As context, every word is known by its own key."""
+    words = tokens.keys[tokens.places]
+    return maxent.feature_rows(words, words % SHAPES, tokens.per_text), units[tokens.places]
 
 
 def _local_update(shared: Broadcast, rate: float, batches: Batches) -> np.ndarray:
@@ -140,7 +137,8 @@ def _local_update(shared: Broadcast, rate: float, batches: Batches) -> np.ndarra
     for batch in batches:
         for part in text_slices(batch["text"], SLICE_BYTES):
             tokens = tokenize(batch["text"][part])
-            maxent.learn(*_examples(tokens, *vocabulary.look_up(tokens.keys), maxent), squares, rate)
+            units, _ = vocabulary.look_up(tokens.keys)
+            maxent.learn(*_examples(tokens, units, maxent), squares, rate)
     change = maxent.weights - start.weights
     return np.column_stack([change, change.any(axis=1)])
 
@@ -149,7 +147,7 @@ def _partial_scores(texts: pa.Array, vocabulary: Vocabulary, maxent: MaxEnt) ->
     """Each text's sums as far as the frequent tokens decide them, and the keys of its other tokens."""
     tokens = tokenize(texts)
     distinct_units, distinct_counts = vocabulary.look_up(tokens.keys)
-    rows, units = _examples(tokens, distinct_units, distinct_counts, maxent)
+    rows, units = _examples(tokens, distinct_units, maxent)
     counts = distinct_counts[tokens.places]
     log_units = maxent.log10_probabilities(rows, units) - np.log10(vocabulary.unit_mass[units])
 

@@ -42,6 +42,17 @@ def test_odd_rows_are_counted_exactly_when_most_counts_come_from_the_join(odd_do
     assert np.isfinite(found.score).all()
 
 
+def test_scores_do_not_depend_on_how_many_tokens_the_tasks_know(corpus):
+    """Each of 3,000 rare words is followed by its own one of 150 common words."""
+    chance = random.Random(0)
+    pairs = [f"rare{n} common{n % 150}" for n in range(3000)]
+    docs = corpus(*(" ".join(chance.choices(pairs, k=100)) for _ in range(90)))
+    models = [train_scoring_model(docs, LmTraining(frequent_tokens=most, **SMALL)) for most in (200, 4000)]
+    assert len(models[0].vocabulary.keys) < len(models[1].vocabulary.keys) == models[1].vocabulary.distinct
+    few, every = (frame(score_documents(docs, model), "doc_id").score for model in models)
+    np.testing.assert_allclose(few, every, rtol=1e-6)
+
+
 def test_a_skip_feature_learns_what_bigrams_cannot(corpus):
     """Each text is made of triples whose last word repeats the first, around a word of noise."""
     chance = random.Random(0)
