@@ -1,5 +1,7 @@
 """Demand by station, calendar period, hour and weather. Windows only ever see aggregated rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from pedalflow.functions.dates import month_start, month_text, year_text
 from pedalflow.functions.geo import latitude_of, longitude_of
 from pedalflow.operators.groups import with_overall
 from pedalflow.operators.series import first_rows, last_rows
-from pedalflow.runtime import broadcast_if_small
+from pedalflow.runtime import broadcast_if_small, sized_task_count
 from pedalflow.schemas import STATION
 
 # Degrees per temperature band, and the millimetres of rain from which a day is 'light' or 'heavy'.
@@ -43,23 +45,18 @@ def latest_days(station_days: DataFrame, days: int = 5) -> DataFrame:
 def calendar_totals(dated_trips: DataFrame) -> DataFrame:
     """Totals and exact distinct bikes by month, year and 'all', per station and city-wide (a null station).
 
-    Trips shrink to one row per month, station and bike before they are expanded into the six groupings.
+    A bike seldom leaves a station twice in a month, so grouping before the shuffle would only fill memory.
+    Trips are instead cut down to their measures and dealt over a number of tasks that follows their size.
     """
-    by_bike = dated_trips.groupBy(month_start("start_date").alias("month"), *STATION, "bike_id").agg(*_sums())
-    groupings = [[*period, *place] for period in (["month"], ["year"], []) for place in (STATION, ())]
-    period = F.coalesce(month_text("month"), year_text("year"), F.lit("all"))
-    return (
-        by_bike.withColumn("year", F.trunc("month", "year"))
-        .groupingSets(groupings, "month", "year", *STATION)
-        .agg(
-            F.sum("hires").alias("hire_count"),
-            F.sum("seconds").alias("total_duration"),
-            _mean_duration(),
-            F.count_distinct("bike_id").alias("bike_count"),
-        )
-        .select(period.alias("period"), "*")
-        .drop("month", "year")
-    )
+    rides = dated_trips.select(
+        month_start("start_date").alias("month"),
+        *STATION,
+        "bike_id",
+        F.isnotnull("rental_id").cast("int").alias("hires"),
+        F.col("duration").alias("seconds"),
+        F.isnotnull("duration").cast("int").alias("timed_trips"),
+    ).repartition(sized_task_count(dated_trips), *STATION, "bike_id")
+    return _period_totals(rides, STATION).unionByName(_period_totals(rides, ()), allowMissingColumns=True)
 
 
 def top_stations_by_month(station_days: DataFrame, places: int = 10) -> DataFrame:
@@ -115,6 +112,40 @@ def demand_by_weather(dated_trips: DataFrame, weather_days: DataFrame) -> DataFr
     )
 
 
+def _period_totals(rides: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Totals per ``place`` by month, year and 'all'.
+
+    A bike counts for a period in the first of its months there. Distinct bikes then add up like any other
+    measure, and only the monthly totals are expanded into the three periods.
+    """
+    sums = [F.sum(name).alias(name) for name in ("hires", "seconds", "timed_trips")]
+    is_bike, previous = F.isnotnull("bike_id"), F.col("previous")
+    monthly = (
+        rides.groupBy("month", *place, "bike_id")
+        .agg(*sums)
+        .withColumn("previous", F.lag("month").over(Window.partitionBy(*place, "bike_id").orderBy("month")))
+        .groupBy("month", *place)
+        .agg(
+            *sums,
+            F.count_if(is_bike).alias("bikes"),
+            F.count_if(is_bike & ~F.year(previous).eqNullSafe(F.year("month"))).alias("new_in_year"),
+            F.count_if(is_bike & previous.isNull()).alias("new_ever"),
+        )
+    )
+    periods = {"bikes": month_text("month"), "new_in_year": year_text("month"), "new_ever": F.lit("all")}
+    shares = (F.struct(text.alias("period"), F.col(name).alias("added")) for name, text in periods.items())
+    return (
+        monthly.select("*", F.inline(F.array(*shares)))
+        .groupBy("period", *place)
+        .agg(
+            F.sum("hires").alias("hire_count"),
+            F.sum("seconds").alias("total_duration"),
+            _mean_duration(),
+            F.sum("added").alias("bike_count"),
+        )
+    )
+
+
 def _sums() -> list[Column]:
     """Measures of trips that can be added up again at any coarser level."""
     return [

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared folder, reliable lineage cuts and size-checked broadcasts."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Rows in a sort or a hash table take over ten times the space that they do in compressed files.
+TASK_INPUT_BYTES = 8 * 1024 * 1024
+# The optimizer reports an unknown size as a huge one.
+UNKNOWN_BYTES = 2**50
+MOST_TASKS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +76,17 @@ def task_count(spark: SparkSession) -> int:
     return min(partitions, spark.sparkContext.defaultParallelism) if _is_local(spark) else partitions
 
 
+def sized_task_count(rows: DataFrame) -> int:
+    """Partitions for a shuffle that keeps about every row, so that a task's share does not grow with them.
+
+    The count follows from the sizes of the sources, because estimates of joins are far too high.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    needed = math.ceil(sum(size for size in sizes if size < UNKNOWN_BYTES) / TASK_INPUT_BYTES)
+    return max(min(needed, MOST_TASKS), task_count(rows.sparkSession))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings for one block and then restore what the session had."""

@@ -1,4 +1,4 @@
-"""Find out from Spark's event log which operators ran, in writes and checkpoints as well as in results."""
+"""Find out from Spark's event log what ran, in writes and checkpoints as well as in results."""
 
 import json
 from collections import Counter, defaultdict
@@ -14,6 +14,30 @@ UNSCALABLE_OPERATORS = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 @contextmanager
 def executed_operators(spark: SparkSession, folder: Path) -> Iterator[dict[str, Counter]]:
     """The operators of all plans that run in the block, by job description, filled in when it ends."""
+    operators = defaultdict(Counter)
+    with _logged(spark, folder, "SQLExecutionStart") as events:
+        yield operators
+    for event in events:
+        operators[event["description"]].update(_names(event["sparkPlanInfo"]))
+
+
+@contextmanager
+def executed_tasks(spark: SparkSession, folder: Path) -> Iterator[dict[str, list[int]]]:
+    """For each measure, its value in every task that runs in the block, filled in when it ends."""
+    tasks = defaultdict(list)
+    with _logged(spark, folder, "SparkListenerTaskEnd") as events:
+        yield tasks
+    for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        tasks["rows_scanned"].append(task["Input Metrics"]["Records Read"])
+        tasks["rows_fetched"].append(task["Shuffle Read Metrics"]["Total Records Read"])
+        tasks["rows_shuffled"].append(task["Shuffle Write Metrics"]["Shuffle Records Written"])
+        tasks["bytes_shuffled"].append(task["Shuffle Write Metrics"]["Shuffle Bytes Written"])
+        tasks["bytes_written"].append(task["Output Metrics"]["Bytes Written"])
+        tasks["bytes_returned"].append(task["Result Size"])
+
+
+@contextmanager
+def _logged(spark: SparkSession, folder: Path, kind: str) -> Iterator[list[dict]]:
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings, location = context.getConf(), jvm.java.net.URI(folder.as_uri())
     settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -22,16 +46,15 @@ def executed_operators(spark: SparkSession, folder: Path) -> Iterator[dict[str,
     )
     listener.start()
     context.addSparkListener(listener)
-    operators = defaultdict(Counter)
+    events = []
     try:
-        yield operators
+        yield events
     finally:
         context.listenerBus().waitUntilEmpty(120_000)
         context.removeSparkListener(listener)
         listener.stop()
     with (folder / "plans").open() as log:
-        for event in (json.loads(line) for line in log if "SQLExecutionStart" in line[:100]):
-            operators[event["description"]].update(_names(event["sparkPlanInfo"]))
+        events.extend(json.loads(line) for line in log if kind in line[:100])
 
 
 def _names(node: dict) -> Iterator[str]:

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalflow import runtime
+from pedalflow.analytics.demand import calendar_totals
 from pedalflow.analytics.fleet import relocations
 from pedalflow.operators.trips import join_stations
 from pedalflow.plans.datasets import Datasets
 from pedalflow.registry import QUERIES
 from pedalflow.sql_checks import check_sql
-from tests.comparison import assert_same_table, run_sql, values
+from tests.comparison import assert_same_table, bag, run_sql, values
+from tests.executed_plans import executed_tasks
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -68,6 +70,24 @@ def test_a_crowded_bike_id_gives_the_same_moves_when_cut_into_slices(spark, odd_
     assert_same_table(relocations(data.hires, data.stations, crowded_rows).toArrow(), expected)
 
 
+def test_calendar_totals_neither_multiply_trips_nor_gather_them(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_INPUT_BYTES", 8192, raising=False)
+    trips = folder.store(
+        spark.range(48_000).selectExpr(
+            "string(id) AS rental_id",
+            "60 AS duration",
+            "string(id % 400) AS bike_id",
+            "string(id DIV 400 % 40) AS start_station_id",
+            "make_timestamp_ntz(2020 + id DIV 32000, 1 + id DIV 16000, 1, 8, 0, 0) AS start_date",
+        )
+    )
+    with executed_tasks(spark, tmp_path) as tasks:
+        totals = bag(calendar_totals(trips))
+    assert totals["2020", "7", 800, 48_000, 60, 400] == totals["all", None, 48_000, 2_880_000, 60, 400] == 1
+    assert sum(tasks["rows_shuffled"]) < 2 * 48_000
+    assert max(tasks["rows_fetched"]) < 30_000
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path_factory):
     shared = tmp_path_factory.getbasetemp() / "shared"
     assert runtime.scratch_folder(spark, "test").startswith(f"{shared}/test-")
