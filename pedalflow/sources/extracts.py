@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from pedalflow.functions.csv_text import header_names
 from pedalflow.schemas import ARCHIVE_SCHEMAS, TRIP_HEADERS, text_schema
 from pedalflow.sources.files import file_stream, is_file
-from pedalflow.sources.uploads import header_positions, missing_headers
+from pedalflow.sources.uploads import header_positions, missing_headers, parse_uploads
 
 # Quotes are escaped by doubling. Without enforceSchema, a file whose header differs from the schema fails the
 # read instead of having its columns silently swapped. That check also trips over unnamed columns, so it is
@@ -21,6 +21,9 @@ from pedalflow.sources.uploads import header_positions, missing_headers
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 NO_HEADER = "has no readable header"
+# An arriving file of plain text is read whole up to this size. Any other is scanned, and split if it can be.
+WHOLE_FILE_BYTES = 2 * 1024 * 1024
+COMPRESSED_NAME = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|lzo|snappy|zst|zstd)\z"
 
 
 class MissingColumnsError(ValueError):
@@ -70,10 +73,19 @@ class Extracts:
     def arriving_files(
         self, spark: SparkSession, files_per_batch: int | None, bytes_per_batch: int | None
     ) -> DataFrame:
-        """A stream with the ``uri`` of each new file that has any bytes, unopened, for ``read_files``."""
+        """A stream with the ``uri`` of each new file that has any bytes.
+
+        Small files bring their ``content``, for ``read_contents``. It is null for those that need
+        ``read_files``: large or compressed ones, and all if fields may span lines.
+        """
         reader = file_stream(spark, files_per_batch, bytes_per_batch)
         files = reader.load(self.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-        return files.selectExpr("_metadata.file_path AS uri")
+        uri = F.col("_metadata.file_path")
+        # Only a filter on the length keeps Spark from loading a file.
+        is_small = F.col("length") <= (0 if self.multiline else WHOLE_FILE_BYTES)
+        text = F.when(~uri.rlike(COMPRESSED_NAME), F.col("content").cast("string"))
+        opened = files.where(is_small).select(uri.alias("uri"), text.alias("content"))
+        return opened.unionByName(files.where(~is_small).select(uri.alias("uri")), allowMissingColumns=True)
 
     def read_files(self, spark: SparkSession, uris: list[str]) -> tuple[DataFrame, dict[str, str]]:
         """The records of the usable files, each bound by its own header, and why each other one is not."""
@@ -114,6 +126,19 @@ class Extracts:
         return rows.select(*TRIP_HEADERS, source).toDF(*TRIP_HEADERS.values(), "source_file")
 
 
+def read_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of files held as ``uri`` and ``content``, and each file with any ``reason`` against it.
+
+    Headers are bound inside the tasks, so the files are neither collected nor listed again.
+    """
+    files = files.withColumnRenamed("uri", "source_file")
+    names = F.col("names")
+    lacking = F.concat(F.lit("lacks "), F.nullif(missing_headers(names), F.lit("")))
+    reason = F.when(names.isNull(), NO_HEADER).otherwise(lacking).alias("reason")
+    reasons = files.withColumn("names", header_names("content")).select("source_file", reason)
+    return parse_uploads(files, ["source_file"]).select(*ARCHIVE_SCHEMAS["hires"].names), reasons
+
+
 def read_stations(spark: SparkSession, path: str) -> DataFrame:
     """The id and coordinates of every listed station."""
     columns = ("id", "latitude", "longitude")

@@ -4,6 +4,8 @@ Depots lay their files out differently, so each upload's columns are bound by it
 are parsed independently of each other, in the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def header_positions(names: Column) -> Column:
     return F.array(*(F.array_position(names, name) for name in REQUIRED_NAMES)).cast("array<int>")
 
 
-def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One row of raw trip text per record of each upload that has the required headers.
+def parse_uploads(uploads: DataFrame, keys: Sequence[str] = UPLOAD) -> DataFrame:
+    """One row of ``keys`` and raw trip text per record of each upload that has the required headers.
 
     A name given twice binds to its first column. Fields that a short record lacks are null.
     """
@@ -46,9 +48,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     positions = header_positions(F.col("names"))
     # Splitting inside the generator keeps later filters from splitting each line once per predicate.
     split_lines = F.posexplode(F.transform(lines("content"), fields)).alias("line_no", "fields")
-    records = headed.withColumn("positions", positions).select(*UPLOAD, "positions", split_lines)
+    records = headed.withColumn("positions", positions).select(*keys, "positions", split_lines)
     values = (
         field_value(F.try_element_at("fields", F.get("positions", index))).alias(name)
         for index, name in enumerate(RAW_TRIP_COLUMNS)
     )
-    return records.where("line_no > 0").select(*UPLOAD, *values)
+    return records.where("line_no > 0").select(*keys, *values)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.plans.load import Targets
-from pedalflow.sources.extracts import NO_HEADER, Extracts, read_stations, read_weather
+from pedalflow.runtime import cached, sized_task_count
+from pedalflow.sources.extracts import NO_HEADER, Extracts, read_contents, read_stations, read_weather
 from pedalflow.sources.tables import Table
 from pedalflow.streaming.runner import StreamRun, batch_number
 
 OUTCOME_SCHEMA = "source_file string, status string, reason string"
-# The names of a batch's files are collected to plan its scans, so a batch always has a limit.
+# Spark holds the names of a batch's files to plan its scans, so a batch always has a limit.
 FILES_PER_BATCH = 10_000
 
 log = logging.getLogger(__name__)
@@ -46,10 +47,15 @@ def start_arrival_load(
         targets.load(raw, read_stations(spark, station_file), read_weather(spark, weather_file), load_id)
 
     def load_each(files: DataFrame, load_id: str) -> None:
-        uris = [uri for (uri,) in files.collect()]
-        raw, reasons = watched.read_files(spark, uris)
-        load(raw, load_id)
-        _record(outcomes, load_id, dict.fromkeys(uris) | reasons, _listed_files(spark, run, load_id))
+        with cached(files.repartition(sized_task_count(files), "uri")) as arrived:
+            raw, checked = read_contents(arrived.where("content IS NOT NULL"))
+            uris = [uri for (uri,) in arrived.where("content IS NULL").select("uri").collect()]
+            if uris:
+                scanned, reasons = watched.read_files(spark, uris)
+                raw = raw.unionByName(scanned)
+                checked = checked.unionByName(_as_rows(spark, dict.fromkeys(uris) | reasons))
+            load(raw, load_id)
+            _record(outcomes, load_id, checked, _listed_files(spark, run, load_id))
 
     if watched.in_parts:
         if files_per_batch or bytes_per_batch:
@@ -60,17 +66,21 @@ def start_arrival_load(
     return run.start(watched.arriving_files(spark, files_per_batch, bytes_per_batch), load_each)
 
 
-def _record(outcomes: Table, load_id: str, reasons: dict[str, str | None], listed: DataFrame) -> None:
-    """Store an outcome for each opened file, with any reason against it, and for each one only listed."""
-    for uri, reason in reasons.items():
-        if reason:
-            log.error("Not loaded: %s %s.", uri, reason)
+def _as_rows(spark: SparkSession, reasons: dict[str, str | None]) -> DataFrame:
     columns = [pa.array(values, pa.string()) for values in (reasons.keys(), reasons.values())]
-    opened = outcomes.spark.createDataFrame(pa.table(columns, ["source_file", "reason"]))
+    return spark.createDataFrame(pa.table(columns, ["source_file", "reason"]))
+
+
+def _record(outcomes: Table, load_id: str, opened: DataFrame, listed: DataFrame) -> None:
+    """Store an outcome for each opened file, with any reason against it, and for each one only listed."""
     known = opened.select("source_file").union(outcomes.read_other_loads("source_file string", load_id))
-    files = opened.union(listed.subtract(known).withColumn("reason", F.lit(NO_HEADER)))
+    # A broadcast would gather the names of all earlier files again for every batch.
+    unopened = listed.join(known.hint("merge"), "source_file", "left_anti").distinct()
+    files = opened.union(unopened.withColumn("reason", F.lit(NO_HEADER)))
     status = F.when(F.isnull("reason"), "loaded").otherwise("rejected").alias("status")
-    outcomes.append_load(files.select("source_file", status, "reason").hint("rebalance"), load_id)
+    stored = outcomes.append_load(files.select("source_file", status, "reason").hint("rebalance"), load_id)
+    for uri, reason in stored.where("reason IS NOT NULL").select("source_file", "reason").collect():
+        log.error("Not loaded: %s %s.", uri, reason)
 
 
 def _listed_files(spark: SparkSession, run: StreamRun, load_id: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Loading extracts as they land, across stops and failures."""
 
+import gzip
 import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pedalflow.plans.load import Targets
+from pedalflow.sources import extracts
 from pedalflow.sources.extracts import Extracts
 from pedalflow.sources.tables import Table
 from pedalflow.streaming.arrivals import start_arrival_load
@@ -82,6 +84,28 @@ def test_each_file_is_bound_by_its_header_or_rejected_alone(files, folder, start
     assert "hires/stations.csv lacks Rental Id" in caplog.text
 
 
+def test_small_files_are_not_listed_again_to_be_read(files, start, targets, monkeypatch):
+    for number in range(40):
+        files.add_extract(f"{number}.csv", SECOND_EXTRACT)
+    named = []
+    monkeypatch.setattr(extracts, "_glob_of", lambda uri: named.append(uri) or uri)
+    start().awaitTermination()
+    assert bag(targets.trips.read(), "bike_id") == {("b10",): 40}
+    assert targets.daily.read().count() == 40
+    assert not named
+
+
+def test_small_large_and_compressed_files_load_in_one_batch(files, folder, start, targets, monkeypatch):
+    monkeypatch.setattr(extracts, "WHOLE_FILE_BYTES", 2 * len(SECOND_EXTRACT))
+    files.add_extract("small.csv", SECOND_EXTRACT)
+    files.add_extract("large.csv", FIRST_EXTRACT)
+    files.add_extract("unusable.csv", FIRST_EXTRACT.replace("Duration", "Seconds"))
+    (files.folder / "hires" / "packed.csv.gz").write_bytes(gzip.compress(SECOND_EXTRACT.encode()))
+    start().awaitTermination()
+    assert bag(targets.trips.read(), "bike_id") == {**LOADED_BIKES, ("b10",): 2}
+    assert bag(folder.child("checkpoint/outcomes").read(), "reason") == {(None,): 3, ("lacks Duration",): 1}
+
+
 def test_every_file_of_many_batches_gets_one_outcome(files, folder, start):
     """Spark compacts its list of files every tenth batch."""
     for number in range(10):
