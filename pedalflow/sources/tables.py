@@ -23,12 +23,16 @@ Schema = StructType | str
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path, in a file format that keeps its schema, such as Parquet or ORC."""
+    """A table at a path, in a file format that keeps its schema, such as Parquet or ORC.
+
+    A partitioned write first shuffles each partition's rows together. Turn ``rebalance`` off if they are.
+    """
 
     spark: SparkSession
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = field(default=True, kw_only=True)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Table":
@@ -37,7 +41,7 @@ class Table:
 
     def child(self, name: str) -> "Table":
         """The table in a subfolder, with the same format and options."""
-        return Table(self.spark, f"{self.path}/{name}", self.format, self.options)
+        return Table(self.spark, f"{self.path}/{name}", self.format, self.options, rebalance=self.rebalance)
 
     def exists(self) -> bool:
         """Whether any write has committed data here."""
@@ -150,7 +154,9 @@ class Table:
 
     def _writer(self, rows: DataFrame, partition: str | None) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
+        if partition and self.rebalance:
+            rows = rows.hint("rebalance", partition)
+        writer = rows.write.partitionBy(partition) if partition else rows.write
         return writer.format(self.format).options(**self.options)
 
     def _holds(self, pattern: str) -> bool:

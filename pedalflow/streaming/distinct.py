@@ -1,9 +1,13 @@
 """Suppress records that overlapping or re-sent extracts deliver again."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding
+from pedalflow.runtime import sized_task_count
 from pedalflow.schemas import RAW_TRIP_COLUMNS, text_schema
 from pedalflow.sources.tables import Table
 from pedalflow.streaming.runner import StreamRun
@@ -22,11 +26,20 @@ def start_distinct_records(
 
     def store(batch: DataFrame, load_id: str) -> None:
         identified = batch.where("rental_id IS NOT NULL")
-        seen = records.read_other_loads(batch.schema, load_id).where("rental_id IS NOT NULL")
+        compared = identified.withColumn("is_seen", F.lit(False))
         if records.exists():
+            seen = records.read_other_loads(batch.schema, load_id).where("rental_id IS NOT NULL")
             seen = sharding.narrow(seen, identified)
-        # Copies within the batch collapse before the comparison, which then has no hot key.
-        fresh = identified.distinct().subtract(seen)
-        records.append_load(fresh.union(batch.where("rental_id IS NULL")), load_id, SHARD)
+            compared = compared.unionByName(seen.withColumn("is_seen", F.lit(True)))
+        # One shuffle serves the comparison and the write: ranges keep a shard together unless it is crowded.
+        fresh = (
+            compared.repartitionByRange(sized_task_count(batch), SHARD, *RAW_TRIP_COLUMNS)
+            .groupBy(*batch.columns)
+            .agg(F.max("is_seen").alias("is_seen"))
+            .where("NOT is_seen")
+            .drop("is_seen")
+        )
+        unidentified = batch.where("rental_id IS NULL").hint("rebalance")
+        replace(records, rebalance=False).append_load(fresh.union(unidentified), load_id, SHARD)
 
     return run.start(sharding.assign(raw.select(*RAW_TRIP_COLUMNS), records), store)

@@ -16,6 +16,7 @@ from pedalflow.streaming import distinct, jobs, monitors, totals, uploads
 from pedalflow.streaming.runner import StreamRun
 from tests.archives import STATIONS, write_archive
 from tests.comparison import bag
+from tests.executed_plans import executed_tasks
 from tests.sample_files import SECOND_EXTRACT
 
 
@@ -119,6 +120,17 @@ def test_copies_are_suppressed_but_corrections_and_rows_without_an_id_pass(follo
     assert bag(records, "rental_id") == {("1",): 1, ("2",): 2, ("3",): 1, (None,): 2}
 
 
+def test_a_record_is_shuffled_once_on_its_way_into_the_table(spark, tmp_path, folder):
+    hires = [hire(str(number % 1500 * 997), "03/01/2022", "1", "2", "a.csv") for number in range(2000)]
+    data = Datasets(spark, write_archive(tmp_path / "archive", hires=hires))
+    with executed_tasks(spark, tmp_path) as tasks:
+        jobs.distinct_trips(data, folder, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert folder.read(distinct.RECORDS_SCHEMA).count() == 1500
+    assert sum(tasks["rows_shuffled"]) == len(hires)
+    shards = list(Path(folder.path).glob("*/shard=*"))
+    assert len(list(Path(folder.path).rglob("part-*"))) < 2 * len(shards)
+
+
 def test_an_earlier_announcement_revises_the_lag_of_trips_already_seen(follow):
     lags = stored(follow(jobs.arrival_lag), monitors.LAG_SCHEMA)
     assert lags == [(2, 5, 5 / 7), (9, 1, 6 / 7), (16, 1, 1)]
