@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +103,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.set(key, value)
 
 
+def sized_tasks(rows: DataFrame) -> AbstractContextManager:
+    """For one block, split scans and shuffles finely enough that a task can sort its share of ``rows``."""
+    spark, tasks = rows.sparkSession, sized_task_count(rows)
+    partitions = max(tasks, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return session_settings(spark, {"spark.sql.files.minPartitionNum": tasks, SHUFFLE_PARTITIONS: partitions})
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
