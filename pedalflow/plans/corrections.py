@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pedalflow.operators.groups import rows_of_repeated
 from pedalflow.operators.merge import BY_RENTAL, SHARD, Sharding, upsert
 from pedalflow.operators.trips import type_trips, where_readable
-from pedalflow.runtime import checkpointed
+from pedalflow.runtime import checkpointed, sized_tasks
 from pedalflow.sources.tables import Table, staged_copy
 
 RENTAL_SCHEMA = (
@@ -40,13 +40,15 @@ def merge_rentals(
     greatest = versions.groupBy("rental_id").agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
     latest = sharding.assign(greatest.select("rental_id", "winner.*"), rentals)
     rentals.recover()
-    if not rentals.exists():
-        rentals.append(latest, SHARD)
-        return
-    with staged_copy(latest) as delivered:
-        stored = sharding.narrow(rentals.read(delivered.schema), delivered)
-        with staged_copy(_later_than(stored, delivered)) as changes:
-            upsert(rentals, changes, ["rental_id"], SHARD)
+    # Choosing the greatest version sorts every row of a task, and so does writing the shards.
+    with sized_tasks(delivery):
+        if not rentals.exists():
+            rentals.append(latest, SHARD)
+            return
+        with staged_copy(latest) as delivered:
+            stored = sharding.narrow(rentals.read(delivered.schema), delivered)
+            with staged_copy(_later_than(stored, delivered)) as changes:
+                upsert(rentals, changes, ["rental_id"], SHARD)
 
 
 def restated_totals(hires: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ from pathlib import Path
 
 import pytest
 
+from pedalflow import runtime
 from pedalflow.operators.merge import Sharding
 from pedalflow.operators.trips import split_off_extract
 from pedalflow.plans import corrections, monthly, partials, queries, reuploads
 from pedalflow.plans.datasets import Datasets
 from pedalflow.sql_checks import check_sql
+from tests.archives import write_archive
 from tests.comparison import assert_same_table, bag, run_sql
+from tests.executed_plans import executed_tasks
 
 
 @pytest.fixture
@@ -39,6 +42,18 @@ def test_new_and_unchanged_rentals_leave_all_earlier_files_alone(data, folder):
     assert_as_stated(rentals.read(corrections.RENTAL_SCHEMA), data, queries.upsert_trip_corrections)
 
 
+def test_a_large_delivery_is_merged_by_more_tasks_not_by_larger_ones(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_INPUT_BYTES", 1024, raising=False)
+    for part in range(16):
+        hires = [(f"{part}{number:05}", *[None] * 8, "a.csv") for number in range(100)]
+        archive = write_archive(tmp_path / "archive", hires=hires)
+    two_cores = {"spark.sql.leafNodeDefaultParallelism": 2}
+    with runtime.session_settings(spark, two_cores), executed_tasks(spark, tmp_path) as tasks:
+        corrections.merge_rentals(Datasets(spark, archive).hires, *map(folder.child, ["rentals", "rejects"]))
+    assert folder.child("rentals").read().count() == 1600
+    assert max(tasks["rows_scanned"]) == 100
+
+
 def test_partial_rollups_merge_in_any_order(data, folder):
     daily, merged = folder.child("daily").store(data.daily), folder.child("merged")
     history, newest = split_off_extract(daily, data.newest_extract)
