@@ -1,6 +1,8 @@
 """Tokenize documents with a given vocabulary and cut those that are longer than a training sequence."""
 
+import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pedalflow.llm.arrays import as_bytes, as_lists, offsets_of, owners_of, ranges
+from pedalflow.llm.plain_words import LetterEncoder, has_plain_words, split_plain_words
 from pedalflow.llm.sums import Batches
 from pedalflow.llm.words import distinct_words, split_words, text_slices
 
@@ -65,7 +68,11 @@ def cut_into_pieces(docs: DataFrame, encoding: Encoding, capacity: int) -> DataF
 
 
 class Encoder:
-    """A tokenizer inside a task. By word, it remembers the ids of words until it has ``most_words``."""
+    """A tokenizer inside a task.
+
+    By word, it remembers the ids of up to ``most_words`` plain words, whatever their case and punctuation,
+    and of as many others.
+    """
 
     def __init__(self, vocabulary: str, by_word: bool, most_words: int = REMEMBERED_WORDS) -> None:
         # Spark gives a task one core, and the tokenizer's own threads would only compete for it.
@@ -73,7 +80,9 @@ class Encoder:
         self._tokenizer, self._by_word, self._most_words = Tokenizer.from_str(vocabulary), by_word, most_words
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = self._word_table(pa.array([], pa.string()))
+        self._words, self._letters = _Memory(self._id_lists, most_words), None
+        if by_word and has_plain_words(json.loads(self._tokenizer.to_str())):
+            self._letters = _Memory(LetterEncoder(self._tokenizer).id_lists, most_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets at which the texts start and end."""
@@ -82,16 +91,16 @@ class Encoder:
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words, word_counts = split_words(texts.cast(pa.string()))
         distinct, places = distinct_words(words)
-        known = self._memory.filter(pc.is_in(self._memory["word"], distinct))
-        new = self._word_table(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
-        if len(self._memory) < self._most_words:
-            self._memory = pa.concat_tables([self._memory, new])
-        table = pa.concat_tables([known, new])
-        lists = table["ids"].combine_chunks().take(pc.index_in(distinct, table["word"]).take(places))
+        lists = self._word_ids(distinct).take(places)
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[offsets_of(word_counts)]
 
-    def _word_table(self, words: pa.Array) -> pa.Table:
-        return pa.table({"word": words, "ids": self._id_lists(words)})
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        if self._letters is None:
+            return self._words.id_lists(words)
+        letters, rests = split_plain_words(words)
+        halves = pa.concat_arrays([self._letters.id_lists(letters), self._words.id_lists(rests)])
+        in_turn = halves.take(np.arange(len(halves)).reshape(2, len(words)).T.ravel())
+        return as_lists(in_turn.flatten(), np.diff(in_turn.offsets.to_numpy()[::2]))
 
     def _id_lists(self, texts: pa.Array) -> pa.Array:
         lists = [as_lists(np.empty(0, TOKEN_ID), np.empty(0, int))]
@@ -103,6 +112,28 @@ class Encoder:
         return pa.concat_arrays(lists)
 
 
+class _Memory:
+    """Asks ``encode`` only for the ids of new words, and keeps them until it has ``most_words``."""
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], most_words: int) -> None:
+        self._encode, self._most_words = encode, most_words
+        self._known = self._table(pa.array([], pa.string()))
+
+    def id_lists(self, words: pa.Array) -> pa.Array:
+        distinct, places = distinct_words(words)
+        found = pc.index_in(self._known["word"], distinct)
+        old = found.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        old_ids, learned = self._known["ids"].filter(found.is_valid()), self._table(distinct.take(new))
+        if len(learned) and len(self._known) < self._most_words:
+            self._known = pa.concat_tables([self._known, learned])
+        lists = pa.concat_arrays([*old_ids.chunks, *learned["ids"].chunks])
+        return lists.take(np.argsort(np.concatenate([old, new]))[places])
+
+    def _table(self, words: pa.Array) -> pa.Table:
+        return pa.table({"word": words, "ids": self._encode(words)})
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, token_counts: np.ndarray, capacity: int) -> pa.RecordBatch:
     piece_counts = -(-token_counts // capacity)
     owners, numbers = owners_of(piece_counts), ranges(0, piece_counts)

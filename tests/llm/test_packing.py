@@ -1,9 +1,11 @@
 """Packing: exact round trips through the tokenizer, and the number of sequences against its lower bound."""
 
+import json
 import os
 import zlib
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,56 @@ def test_a_full_memory_of_words_changes_no_id():
         assert all(map(np.array_equal, plain.encode(pa.array(texts)), forgetful.encode(pa.array(texts))))
 
 
+def assert_same_ids_by_word(file: str, *batches: pa.Array) -> None:
+    whole, by_word = Encoder(file, by_word=False), Encoder(file, by_word=True)
+    for texts in batches:
+        assert all(map(np.array_equal, whole.encode(texts), by_word.encode(texts)))
+
+
+def test_new_words_are_encoded_together_and_once_for_all_their_spellings(monkeypatch):
+    asked, encode = [], Tokenizer.encode_batch_fast
+
+    def watched(tokenizer, texts, **options):
+        asked.extend(texts)
+        return encode(tokenizer, texts, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", watched)
+    words = list(map("".join, product("abcdé", repeat=5)))
+    encoder = Encoder(Path(vocabulary()).read_text("utf-8"), by_word=True)
+    for text in (" ".join(words), ", ".join(words).title(), ". ".join(words).upper()):
+        encoder.encode(pa.array([text]))
+    assert Counter(" ".join(asked).split()) == Counter([*words, ",", "."])
+    assert len(asked) < len(words) / 100
+
+
+def test_no_character_changes_its_ids_when_encoded_by_word():
+    characters = list(map(chr, [*range(0x600), *range(0x1E00, 0x2200), 0xFB01, 0x1F600]))
+    shapes = ["{0}", "J{0}", "{0}a.", "A{0}{0}!?", "it{0}s", "a<{0}"]
+    batches = [pa.array([shape.format(each) for each in characters]) for shape in shapes]
+    marked = pa.array(["a<|endoftext|>", "<|ENDOFTEXT|>", "endoftext|>", "dogs' 'S", TRICKY_TEXT])
+    # Broken UTF-8, made up for the test.
+    broken = pa.array([b"caf\xc3 ab\xffcd. \xe2\x82 Ok.", b"a\xc1\x81"]).view(pa.string())
+    wordless = pa.array([None, "", " "])
+    assert_same_ids_by_word(Path(vocabulary()).read_text("utf-8"), wordless, *batches, marked, broken, marked)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda file: file["normalizer"]["normalizers"].pop(),
+        lambda file: file["pre_tokenizer"]["pretokenizers"][0].update(pattern={"Regex": r"\S+"}),
+        lambda file: file["added_tokens"][0].update(content="Wo"),
+        lambda file: file["model"].update(end_of_word_suffix=None),
+        lambda file: file["model"].update(ignore_merges=True),
+    ],
+    ids=["cased", "split at spaces", "added letters", "no word ends", "whole words first"],
+)
+def test_other_tokenizers_keep_their_ids_when_encoded_by_word(change):
+    file = json.loads(Path(vocabulary()).read_text("utf-8"))
+    change(file)
+    assert_same_ids_by_word(json.dumps(file), pa.array(["The Word, the word and the WORD."]))
+
+
 def test_lengths_that_cannot_be_placed_get_nulls_and_other_columns_stay(rows, no_docs, corpus):
     lengths = (5, 5, None, 0, 11)
     pieces = rows("length int, row string, offset string", *((length, "mine", "") for length in lengths))
