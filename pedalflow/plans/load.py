@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pedalflow.operators.rollup import PER_FILE, daily_rollup, daily_table_rows
 from pedalflow.operators.trips import enrich_trips, unlocated_trips
 from pedalflow.sources.extracts import Extracts, read_stations, read_weather
-from pedalflow.sources.tables import AnyTable, staged_copy
+from pedalflow.sources.tables import AnyTable, staged_copy, swap_in_load
 
 REBUILD_ID = "rebuild"
 
@@ -51,12 +51,17 @@ class Targets:
             return self._fill(parsed, stations, weather, per, append)
 
     def rebuild(self, raw: DataFrame, stations: DataFrame, weather: DataFrame) -> None:
-        """Replace all that the tables hold by one load of ``raw``, which is staged before any changes."""
+        """Replace all that the tables hold by one load of ``raw``, which is read in full before any changes.
+
+        It is staged as finished trips, or as raw text if the dropped rows have to be picked from it too.
+        """
 
         def replace(table: AnyTable, rows: DataFrame) -> DataFrame:
+            if table is self.trips and not self.dropped:
+                return swap_in_load(table, rows, REBUILD_ID)
             return table.replace_loads(rows, REBUILD_ID)
 
-        with staged_copy(raw) as parsed:
+        with staged_copy(raw) if self.dropped else nullcontext(raw) as parsed:
             self._fill(parsed, stations, weather, PER_FILE, replace)
 
     def _fill(

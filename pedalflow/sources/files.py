@@ -42,6 +42,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one at ``path``."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def move_file(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into an existing folder on the same file system."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    if not file_system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {folder}.")
+
+
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """A new folder named uniquely after ``prefix``. It is removed if the block succeeds, and only then."""

@@ -5,16 +5,25 @@ is what makes a repeated load harmless.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pedalflow.runtime import scratch_folder, session_settings, shared_folder
-from pedalflow.sources.files import count_matches, is_file, make_folder, matching_paths, own_folder
+from pedalflow.sources.files import (
+    count_matches,
+    is_file,
+    make_file,
+    make_folder,
+    matching_paths,
+    move_file,
+    own_folder,
+)
 
 LOAD_ID = "load_id"
 
@@ -88,7 +97,7 @@ class Table:
 
     def replace_loads(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Make ``rows`` the table's only load, which others can follow, and return them as stored."""
-        self.replace(rows.limit(0).withColumn(LOAD_ID, F.lit(_checked(load_id))), LOAD_ID)
+        self._clear_for_load(rows, load_id)
         return self.append_load(rows, load_id)
 
     def replace(self, rows: DataFrame, partition: str | None = None) -> None:
@@ -132,6 +141,17 @@ class Table:
     def _partition_of(self, load_id: str) -> "Table":
         return self.child(f"{LOAD_ID}={_checked(load_id)}")
 
+    def _clear_for_load(self, rows: DataFrame, load_id: str) -> None:
+        self.replace(rows.limit(0).withColumn(LOAD_ID, F.lit(_checked(load_id))), LOAD_ID)
+
+    def _move_in(self, staged_uris: Iterable[str]) -> None:
+        """Take over staged files, and then do what Spark does at the end of a write."""
+        make_folder(self.spark, self.path)
+        for uri in staged_uris:
+            move_file(self.spark, unquote(uri), self.path)
+        make_file(self.spark, f"{self.path}/_SUCCESS")
+        self.spark.catalog.refreshByPath(self.path)
+
     def _load(self, schema: StructType | None = None) -> DataFrame:
         may_differ = schema is None and self._count(f"{LOAD_ID}=*") > 0
         reader = self.spark.read.option("mergeSchema", may_differ)
@@ -253,17 +273,38 @@ AnyTable = Table | CatalogTable | ConnectorTable
 
 
 @contextmanager
-def staged_copy(rows: DataFrame, flag: str | None = None) -> Iterator[DataFrame]:
+def staged_copy(
+    rows: DataFrame, flag: str | None = None, bound_for: AnyTable | None = None
+) -> Iterator[DataFrame]:
     """Compute ``rows`` once into Parquet in the shared folder, for the actions of one block.
 
     The two values of a boolean ``flag`` are kept apart, so that either kind of row can be read alone.
+    Rows ``bound_for`` a table at a path are staged beside it and in its format, so it can take their files.
     """
     spark = rows.sparkSession
-    with own_folder(spark, f"{shared_folder(spark)}/staged") as folder:
+    if isinstance(bound_for, Table):
+        prefix, file_format, options = bound_for._staging_prefix(), bound_for.format, bound_for.options
+    else:
+        prefix, file_format, options = f"{shared_folder(spark)}/staged", "parquet", {}
+    with own_folder(spark, prefix) as folder:
         # With a writer open for each value, tasks need not sort their rows.
         with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": 3} if flag else {}):
-            rows.write.parquet(f"{folder}/rows", partitionBy=flag)
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            rows.write.save(f"{folder}/rows", file_format, partitionBy=flag, **options)
+        yield spark.read.load(f"{folder}/rows", file_format, rows.schema, **options)
+
+
+def swap_in_load(table: AnyTable, rows: DataFrame, load_id: str) -> DataFrame:
+    """Like ``replace_loads``, but the table keeps its old rows until all new ones are staged.
+
+    A table at a path takes over the staged files, so the rows are written only once. Others copy them.
+    """
+    with staged_copy(rows, bound_for=table) as staged:
+        if not isinstance(table, Table):
+            return table.replace_loads(staged, load_id)
+        load = table._partition_of(load_id)
+        table._clear_for_load(staged, load_id)
+        load._move_in(staged.inputFiles())
+        return load.read(rows.schema)
 
 
 def _parsed(schema: Schema) -> StructType:

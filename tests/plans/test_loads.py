@@ -1,6 +1,8 @@
 """The regular load and the backfill, from CSV files to stored tables."""
 
+import uuid
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -9,11 +11,27 @@ from pedalflow.operators.rollup import merge_rollups
 from pedalflow.plans.backfill import run_backfill
 from pedalflow.plans.load import Targets, run_load, run_rebuild
 from pedalflow.schemas import BACKFILL_SCHEMA, TRIP_COLUMNS
+from pedalflow.sources import tables
 from pedalflow.sources.extracts import Extracts
-from pedalflow.sources.tables import Table
+from pedalflow.sources.files import move_file
+from pedalflow.sources.tables import CatalogTable, ConnectorTable, Table
 from tests.comparison import bag
-from tests.executed_plans import executed_operators
-from tests.sample_files import DAILY_ROWS, FIRST_EXTRACT, LOADED_BIKES, SECOND_EXTRACT, STATIONS, WEATHER
+from tests.executed_plans import executed_operators, executed_tasks
+from tests.sample_files import (
+    DAILY_ROWS,
+    FIRST_EXTRACT,
+    HEADER,
+    LOADED_BIKES,
+    SECOND_EXTRACT,
+    STATIONS,
+    WEATHER,
+)
+
+# Made up for the tests: a thousand copies of one trip; repeated, blank and cut-off records; a wrong header.
+TRIP = SECOND_EXTRACT.removeprefix(f"{HEADER}\n")
+LONG_EXTRACT = f"{HEADER}\n{TRIP * 1000}"
+ODD_EXTRACT = f"{FIRST_EXTRACT}{TRIP * 2},,,,,,,,\n11,,,,2,,,1,\n12,60,b12,,,,,1,\n13,60\n"
+BROKEN_EXTRACT = SECOND_EXTRACT.replace("Duration,Bike Id", "Bike Id,Duration")
 
 
 @pytest.fixture
@@ -21,6 +39,29 @@ def targets(folder):
     return Targets(folder.child("trips"), folder.child("daily"))
 
 
+@pytest.fixture(params=["parquet", "orc", "catalog", "connector"])
+def any_table(request, spark, folder):
+    if request.param == "catalog":
+        return CatalogTable(spark, f"table_{uuid.uuid4().hex}")
+    path = folder.child("all trips+100%25").path
+    if request.param == "connector":
+        return ConnectorTable(spark, "orc", {"path": path})
+    return Table(spark, path, request.param)
+
+
+@pytest.fixture
+def second_move_fails(monkeypatch):
+    moves = []
+
+    def move(*args):
+        moves.append(args)
+        if len(moves) == 2:
+            raise OSError("the store is unreachable")
+        move_file(*args)
+
+    monkeypatch.setattr(tables, "move_file", move)
+
+
 @pytest.fixture
 def load(spark, files, targets):
     def load_path(path, load_id=None):
@@ -86,6 +127,56 @@ def test_an_interrupted_rebuild_is_finished_by_a_retry_and_loads_can_follow(spar
     assert bag(targets.daily.read().drop("source_file")) == DAILY_ROWS
 
 
+def test_a_rebuild_reads_each_trip_once_for_each_table(spark, files, folder, targets, tmp_path):
+    extracts = Extracts(files.add_extract("a.csv", LONG_EXTRACT))
+    with executed_tasks(spark, tmp_path) as tasks:
+        run_rebuild(spark, extracts, files.stations, files.weather, targets)
+    assert 2000 <= sum(tasks["rows_scanned"]) < 2100
+    assert bag(targets.trips.read(), "bike_id") == {("b10",): 1000}
+    assert sorted(path.name for path in Path(folder.path).iterdir()) == ["daily", "trips"]
+
+
+@pytest.mark.parametrize("text", [ODD_EXTRACT, f"{HEADER}\n"], ids=["odd", "empty"])
+def test_a_rebuild_stores_what_a_load_does(spark, files, folder, load, targets, any_table, text):
+    files.write("stations.csv", STATIONS + "2,Beta again,51.53,-0.12\n,No id,1,1\n")
+    inputs = files.stations, files.weather, Targets(any_table, folder.child("rebuilt"))
+    run_load(spark, Extracts(files.write("stale.csv", SECOND_EXTRACT)), *inputs)
+    run_rebuild(spark, Extracts(files.add_extract("a.csv", text)), *inputs)
+    load(files.extracts)
+    assert any_table.read().schema == targets.trips.read().schema
+    assert bag(any_table.read()) == bag(targets.trips.read())
+    assert bag(folder.child("rebuilt").read()) == bag(targets.daily.read())
+
+
+def test_a_rebuild_can_keep_the_dropped_rows(spark, files, folder, targets):
+    files.add_extract("a.csv", FIRST_EXTRACT)
+    files.add_extract("b.csv", SECOND_EXTRACT)
+    keeping = Targets(targets.trips, targets.daily, folder.child("dropped"))
+    run_rebuild(spark, Extracts(files.extracts), files.stations, files.weather, keeping)
+    assert bag(keeping.trips.read(), "bike_id") == LOADED_BIKES
+    assert bag(keeping.dropped.read(), "bike_id") == {("b4",): 1, ("b5",): 1}
+
+
+def test_a_broken_file_fails_the_rebuild_before_a_table_is_cleared(spark, files, load, targets):
+    load(files.add_extract("a.csv", FIRST_EXTRACT))
+    before = bag(targets.trips.read()), bag(targets.daily.read())
+    files.add_extract("b.csv", BROKEN_EXTRACT)
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        run_rebuild(spark, Extracts(files.extracts), files.stations, files.weather, targets)
+    assert (bag(targets.trips.read()), bag(targets.daily.read())) == before
+
+
+def test_a_retry_finishes_a_rebuild_that_moved_only_some_files(spark, files, targets, second_move_fails):
+    files.add_extract("a.csv", FIRST_EXTRACT)
+    files.add_extract("b.csv", SECOND_EXTRACT)
+    inputs = Extracts(files.extracts), files.stations, files.weather, targets
+    with pytest.raises(OSError, match="unreachable"):
+        run_rebuild(spark, *inputs)
+    run_rebuild(spark, *inputs)
+    assert bag(targets.trips.read(), "bike_id") == LOADED_BIKES
+    assert bag(targets.daily.read().drop("source_file")) == DAILY_ROWS
+
+
 def test_the_backfill_replaces_the_table_and_rejects_missing_ids(spark, files, folder, load, targets):
     load(files.write("earlier.csv", SECOND_EXTRACT))
     files.add_extract("a.csv", FIRST_EXTRACT)
