@@ -1,13 +1,21 @@
 """The backfill: rebuild the trip table from a whole folder of extracts under its declared schema."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pedalflow.functions.geo import plain_decimal
 from pedalflow.operators.conform import conform, is_complete
 from pedalflow.operators.trips import enrich_trips
-from pedalflow.schemas import BACKFILL_SCHEMA
+from pedalflow.schemas import ARCHIVE_SCHEMAS, BACKFILL_SCHEMA, ROUTE
 from pedalflow.sources.extracts import Extracts, read_stations
-from pedalflow.sources.tables import AnyTable, staged_copy
+from pedalflow.sources.tables import AnyTable, swap_in_flagged
+
+RECORD_SCHEMA = ARCHIVE_SCHEMAS["hires"]
+# By default, a record with a very long field, as an unclosed quote makes one, would be read back as nulls.
+JSON_OPTIONS = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
 
 
 def run_backfill(
@@ -18,11 +26,28 @@ def run_backfill(
     The declared schema keeps calendar days rather than times and requires a rental id; records without one
     replace the content of ``rejects``, as raw text. Coordinates are normalised as numbers.
 
-    The extracts are read once, into a staged copy, so a broken one fails the job before any table changes.
+    One pass over the extracts stages the finished trips and the rejects, so a broken extract fails the job
+    before any table changes.
     """
     coordinates = {name: plain_decimal(name) for name in ("latitude", "longitude")}
     stations = read_stations(spark, station_file).withColumns(coordinates)
     flagged = extracts.read(spark).withColumn("complete", is_complete(BACKFILL_SCHEMA))
-    with staged_copy(flagged, "complete") as raw:
-        rejects.replace(raw.where("NOT complete").drop("complete").hint("rebalance"))
-        trip_table.replace(conform(enrich_trips(raw.where("complete"), stations), BACKFILL_SCHEMA))
+    with swap_in_flagged(trip_table, _trips_and_rejects(flagged, stations), "complete") as rejected:
+        records = rejected.select(F.from_json("rental_id", RECORD_SCHEMA, JSON_OPTIONS).alias("record"))
+        rejects.replace(records.select("record.*").hint("rebalance"))
+
+
+def _trips_and_rejects(flagged: DataFrame, stations: DataFrame) -> DataFrame:
+    """The finished trips of the ``complete`` records, and one row for each other record.
+
+    One write has one schema, so a reject carries its raw record as JSON in place of the rental id that it
+    lacks. It goes through the lookup under a placeholder station, which neither drops nor multiplies it.
+    """
+    placeholder = F.lit(uuid.uuid4().hex)
+    listing = stations.sparkSession.range(1, numPartitions=1).select(placeholder.alias("id"))
+    if_rejected = {"rental_id": F.to_json(F.struct(RECORD_SCHEMA.names)), **dict.fromkeys(ROUTE, placeholder)}
+    records = flagged.withColumns(
+        {name: F.when(F.col("complete"), F.col(name)).otherwise(value) for name, value in if_rejected.items()}
+    )
+    trips = enrich_trips(records, stations.unionByName(listing, allowMissingColumns=True))
+    return conform(trips, StructType([*BACKFILL_SCHEMA, flagged.schema["complete"]]))

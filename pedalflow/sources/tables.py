@@ -307,6 +307,24 @@ def swap_in_load(table: AnyTable, rows: DataFrame, load_id: str) -> DataFrame:
         return load.read(rows.schema)
 
 
+@contextmanager
+def swap_in_flagged(table: AnyTable, rows: DataFrame, flag: str) -> Iterator[DataFrame]:
+    """Stage ``rows`` and give a block those whose ``flag`` is false. The others then replace the table.
+
+    A table at a path takes over the staged files, so its rows are written only once. Others copy them.
+    """
+    with staged_copy(rows, flag, bound_for=table) as staged:
+        yield staged.where(~F.col(flag)).drop(flag)
+        flagged = staged.where(F.col(flag)).drop(flag)
+        if isinstance(table, Table):
+            # The emptied table must not be marked as complete before its files have arrived.
+            with session_settings(table.spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+                table.replace(flagged.limit(0))
+            table._move_in(uri for uri in staged.inputFiles() if uri.split("/")[-2] == f"{flag}=true")
+        else:
+            table.replace(flagged)
+
+
 def _parsed(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

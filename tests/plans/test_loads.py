@@ -207,6 +207,67 @@ def test_a_broken_file_fails_the_backfill_before_the_table_is_cleared(spark, fil
     assert bag(targets.trips.read()) == before
 
 
+def test_the_backfill_reads_each_trip_once(spark, files, folder, targets, tmp_path):
+    extracts = Extracts(files.add_extract("a.csv", LONG_EXTRACT))
+    with executed_tasks(spark, tmp_path) as tasks:
+        run_backfill(spark, extracts, files.stations, targets.trips, folder.child("rejects"))
+    assert 1000 <= sum(tasks["rows_scanned"]) < 1100
+    assert bag(targets.trips.read(), "bike_id") == {("b10",): 1000}
+    assert sorted(path.name for path in Path(folder.path).iterdir()) == ["rejects", "trips"]
+
+
+def test_the_backfill_keeps_repeated_trips_and_drops_unlocated_ones(spark, files, folder, any_table):
+    files.write("stations.csv", STATIONS + "2,Beta again,51.53,-0.12\n,No id,1,1\n")
+    extracts = Extracts(files.add_extract("a.csv", ODD_EXTRACT))
+    run_backfill(spark, extracts, files.stations, any_table, folder.child("rejects"))
+    assert any_table.read().schema == BACKFILL_SCHEMA.toNullable()
+    copies = {"1": 2, "2": 2, "3": 4, "7": 2, "8": 4, "9": 4, "10": 4, "11": 2}
+    assert bag(any_table.read(), "rental_id") == {(rental,): count for rental, count in copies.items()}
+
+
+def test_rejects_are_kept_verbatim_whatever_their_stations(spark, files, folder, targets):
+    # Corrupted text, made up for the test.
+    names = ["", " padded ", '"a ""quoted"",\nname"', "back\\slash\x01", "Çalolme 🚲", "null", "{}"]
+    records = [f",1.5x,b,junk,{end},,30/12/2021 08:00,1,{name}" for name in names for end in ("2", "99", "")]
+    files.write("stations.csv", STATIONS + "2,Beta again,51.53,-0.12\n,No id,1,1\n")
+    extracts = Extracts(files.add_extract("a.csv", ODD_EXTRACT + "\n".join(records * 2)), multiline=True)
+    run_backfill(spark, extracts, files.stations, targets.trips, folder.child("rejects"))
+    rejects, expected = folder.child("rejects").read(), extracts.read(spark).where("rental_id IS NULL")
+    assert rejects.dtypes == expected.dtypes
+    assert bag(rejects) == bag(expected)
+    assert rejects.count() == 2 * len(records) + 2
+
+
+def test_a_reject_with_a_very_long_field_stays_whole(spark, files, folder, targets):
+    # A runaway field, made up for the test.
+    extracts = Extracts(files.add_extract("a.csv", f"{HEADER}\n,,b1,,,,,,{'x' * 21_000_000}\n"))
+    run_backfill(spark, extracts, files.stations, targets.trips, folder.child("rejects"))
+    rejects = folder.child("rejects").read().selectExpr("bike_id", "length(start_station_name)")
+    assert bag(rejects) == {("b1", 21_000_000): 1}
+
+
+@pytest.mark.parametrize("rejected", [0, 1])
+def test_a_backfill_without_trips_leaves_an_empty_table(spark, files, folder, load, targets, rejected):
+    load(files.write("earlier.csv", SECOND_EXTRACT))
+    extracts = Extracts(files.add_extract("a.csv", f"{HEADER}\n{TRIP.removeprefix('10') * rejected}"))
+    stations = files.write("no stations.csv", "id,latitude,longitude\n")
+    run_backfill(spark, extracts, stations, targets.trips, folder.child("rejects"))
+    assert targets.trips.read().schema == BACKFILL_SCHEMA.toNullable()
+    assert (targets.trips.read().count(), folder.child("rejects").read().count()) == (0, rejected)
+
+
+def test_a_backfill_is_marked_complete_only_with_all_files(spark, files, folder, targets, second_move_fails):
+    files.add_extract("a.csv", FIRST_EXTRACT)
+    files.add_extract("b.csv", SECOND_EXTRACT)
+    inputs = Extracts(files.extracts), files.stations, targets.trips, folder.child("rejects")
+    with pytest.raises(OSError, match="unreachable"):
+        run_backfill(spark, *inputs)
+    assert not Path(targets.trips.path, "_SUCCESS").exists()
+    run_backfill(spark, *inputs)
+    assert Path(targets.trips.path, "_SUCCESS").exists()
+    assert bag(targets.trips.read(), "rental_id") == dict.fromkeys(zip([*"123789", "10"]), 1)
+
+
 def test_the_declared_schema_is_enforced(rows):
     nulls = rows(BACKFILL_SCHEMA.toNullable(), [None] * len(BACKFILL_SCHEMA))
     with pytest.raises(Exception, match="rental_id is null"):
